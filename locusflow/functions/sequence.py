@@ -1,5 +1,6 @@
 """DNA and protein text."""
 
+from collections.abc import Callable
 from itertools import product
 
 from locusflow.functions.text import matches_whole
@@ -35,25 +36,29 @@ def variant_type(reference: str, alternative: str) -> str:
         ELSE 'mnv' END"""
 
 
-def _shared_length(side: str, first: str, second: str) -> str:
-    """Binary search for the longest equal ``left`` or ``right`` part of two texts."""
-    limit = f"least(length({first}), length({second}))"
-    tried = "shared + shiftleft(1, power)"
-    return f"""if({limit} = 0 OR {side}({first}, 1) != {side}({second}, 1), 0, aggregate(
+def subsequence(bases: str, position: str, length: str | None = None) -> str:
+    """``substring`` for long ASCII text. On bytes it seeks, where on text it walks from the start."""
+    return f"string(substring(binary({bases}), {position}{f', {length}' if length else ''}))"
+
+
+def _shared_length(first: str, second: str, part: Callable[[str, str], str]) -> str:
+    """Binary search for the greatest length at which ``part`` of two ASCII texts is equal."""
+    limit = f"least(octet_length({first}), octet_length({second}))"
+    tried = "(shared + shiftleft(1, power))"
+    return f"""if({limit} = 0 OR {part(first, "1")} != {part(second, "1")}, 0, aggregate(
         sequence(length(bin({limit})) - 1, 0, -1), 0,
         (shared, power) -> if(
-            {tried} <= {limit} AND {side}({first}, {tried}) = {side}({second}, {tried}),
-            {tried}, shared)))"""
+            {tried} <= {limit} AND {part(first, tried)} = {part(second, tried)}, {tried}, shared)))"""
 
 
 def shared_prefix_length(first: str, second: str) -> str:
-    """How many leading characters two texts have in common."""
-    return _shared_length("left", first, second)
+    """How many leading letters two sequences have in common."""
+    return _shared_length(first, second, lambda text, n: subsequence(text, "1", n))
 
 
 def shared_suffix_length(first: str, second: str) -> str:
-    """How many trailing characters two texts have in common."""
-    return _shared_length("right", first, second)
+    """How many trailing letters two sequences have in common."""
+    return _shared_length(first, second, lambda text, n: subsequence(text, f"-{n}", n))
 
 
 def rotate_right(text: str, places: str) -> str:

@@ -11,7 +11,7 @@ from locusflow.functions.contigs import (
 from locusflow.functions.sequence import is_bases, upper_bases
 from locusflow.functions.text import matches_whole
 from locusflow.operators.genome import GAP, Genome
-from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.frames import derive, derive_once, summarize
 
 
 def explode_alts(records: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def sequence_alleles(records: DataFrame) -> DataFrame:
 
     ``chrom`` becomes bare, and ``reference`` and ``alternative`` are in upper case.
     """
-    alleles = derive(
+    alleles = derive_once(
         explode_alts(records).where(is_bases("alt")),
         chrom=bare_contig("chrom"),
         reference=upper_bases("ref_allele"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from locusflow.functions.contigs import bare_contig
-from locusflow.functions.sequence import upper_bases
+from locusflow.functions.sequence import subsequence, upper_bases
 from locusflow.functions.text import floor_div
 from locusflow.operators.keyed import CONTIG
 from locusflow.runtime.frames import derive, summarize
@@ -65,8 +65,8 @@ class Genome:
         """
         wanted = _cut_at_tiles(rows, start, end, self.width)
         found = wanted.join(self.tiles, [*CONTIG, "tile_no"], "left")
-        piece = f"""coalesce(
-            substring(bases, piece_offset + 1, piece_length), repeat('{GAP}', piece_length))"""
+        known = subsequence("bases", "piece_offset + 1", "piece_length")
+        piece = f"coalesce({known}, repeat('{GAP}', piece_length))"
         return derive(found, piece=piece).drop("tile_no", "bases", "piece_offset", "piece_length")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.parallel import spread
 from locusflow.runtime.scratch import materialize
 
 CONTIG = ["release", "chrom"]
@@ -35,7 +36,7 @@ def distinct_alleles(rows: DataFrame) -> DataFrame:
     computed on this table and joined back.
     """
     alleles = materialize(rows.selectExpr(*ALLELE).distinct(), "alleles")
-    return derive(alleles, end="start + length(reference) - 1")
+    return derive(spread(alleles, *ALLELE), end="start + length(reference) - 1")
 
 
 def join_by_allele(rows: DataFrame, per_allele: DataFrame, how: str = "inner") -> DataFrame:

@@ -14,11 +14,12 @@ from locusflow.functions.sequence import (
     rotate_right,
     shared_prefix_length,
     shared_suffix_length,
+    subsequence,
     variant_type,
 )
 from locusflow.operators.genome import GAP, Genome
 from locusflow.operators.keyed import CONTIG
-from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.frames import derive, derive_once, summarize, union_all
 from locusflow.runtime.parallel import fits_broadcast
 from locusflow.runtime.scratch import materialize_counted
 
@@ -34,7 +35,7 @@ def normalize_alleles(alleles: DataFrame, genome: Genome) -> DataFrame:
     and all rows. REF is not checked against the genome, and equal alleles stay as they are.
     """
     surplus = "length(reference) - length(alternative)"
-    with_unit = derive(
+    with_unit = derive_once(
         alleles,
         unit=f"""CASE
             WHEN {surplus} > 0 AND endswith(reference, alternative) THEN left(reference, {surplus})
@@ -76,12 +77,13 @@ def _measure_shifts(movable: DataFrame, genome: Genome) -> DataFrame:
 def _first_stop(movable: DataFrame, genome: Genome, reach: int) -> DataFrame:
     """Compare each tile within reach with the repeated unit, and keep the nearest difference."""
     flanks = genome.pieces(movable, f"least(pos - 1, greatest(pos - {reach}, 0))", "pos - 1")
-    passed = "(pos - piece_start - length(piece))"
-    copies = "CAST(length(piece) DIV length(unit) + 1 AS INT)"
+    passed = "(pos - piece_start - octet_length(piece))"
+    copies = "CAST(octet_length(piece) DIV length(unit) + 1 AS INT)"
     expected = derive(flanks, repeated=f"repeat({rotate_right('unit', passed)}, {copies})")
     compared = derive(expected, alike=shared_suffix_length("piece", "repeated"))
-    stop = f"""if(alike < length(piece),
-        struct({passed} + alike AS shift, substring(piece, -alike - 1, 1) AS anchor), NULL)"""
+    anchor = subsequence("piece", "-alike - 1", "1")
+    stop = f"""if(alike < octet_length(piece),
+        struct({passed} + alike AS shift, {anchor} AS anchor), NULL)"""
     return summarize(compared, _MOVABLE, stop=f"min({stop})").selectExpr(*_MOVABLE, "stop.*")
 
 
@@ -121,7 +123,7 @@ def _trim(alleles: DataFrame) -> DataFrame:
     def middle(allele: str) -> str:
         return f"substring({allele}, {head} + 1, length({allele}) - {head} - tail)"
 
-    trimmed = derive(
+    trimmed = derive_once(
         shared,
         start=f"start + {head}",
         reference=middle("reference"),

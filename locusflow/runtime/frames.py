@@ -16,13 +16,16 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
 
 
 def derive_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns so that they are computed once per row, however they are used later.
+    """``derive`` costly columns so that they are computed once per row, however they are used.
 
-    Catalyst copies a projected expression into every filter and join condition on it. It does not
-    move anything across the generator that produces a column.
+    Catalyst copies a projected expression into every filter and join condition on it, and along a
+    chain of projections those copies multiply. It does not look behind a generator, so the columns
+    are passed through one that yields a single row.
     """
-    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    derived = derive(rows, **columns)
+    others = (f"`{name}`" for name in derived.columns if name not in columns)
+    fields = ", ".join(f"`{name}`" for name in columns)
+    return derived.selectExpr(*others, f"inline(array(struct({fields})))")
 
 
 def summarize(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
