@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from locusflow.analytics.common import RARE_BELOW, SAMPLE, carried, trio_calls
 from locusflow.functions.genotypes import is_carrier
-from locusflow.operators.keyed import ALLELE, RECORD_ALLELE
+from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, RECORD_ALLELE
 from locusflow.operators.lookups import MAX_FREQUENCY, with_catalogue_values
 from locusflow.operators.structural.callers import sample_evidence
 from locusflow.operators.structural.effects import transcript_effects
@@ -23,12 +23,12 @@ def _looked_up(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def rare_or_clinical(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -> DataFrame:
     """Each case's alleles that are rare in gnomAD or listed in ClinVar, with their ``carriers``."""
-    candidates = carried(cohort).selectExpr("case_id", *ALLELE, "calls.sample_name AS carriers")
+    candidates = carried(cohort).selectExpr("case_id", *ALLELE_COLUMNS, "calls.sample_name AS carriers")
     return (
         _looked_up(candidates, stored)
         .selectExpr(
             "case_id",
-            *ALLELE,
+            *ALLELE_COLUMNS,
             "greatest(gnomad_exomes_frequency, gnomad_genomes_frequency) AS gnomad_frequency",
             "in_clinvar",
             "carriers",
@@ -50,7 +50,7 @@ def de_novo(cohort: DataFrame, members: DataFrame, min_depth: int = 10, min_qual
     return (
         trio_calls(cohort, members)
         .where(" AND ".join(conditions))
-        .selectExpr("case_id", "child.sample_name", *ALLELE, "child.gt", "child.ad", "child.dp")
+        .selectExpr("case_id", "child.sample_name", *ALLELE_COLUMNS, "child.gt", "child.ad", "child.dp")
     )
 
 
@@ -62,7 +62,7 @@ def recessive(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -
         AND forall(calls, c -> c.affected IS NULL OR c.affected = ({every_copy}))"""
     ).selectExpr(
         "case_id",
-        *ALLELE,
+        *ALLELE_COLUMNS,
         "size(filter(calls, c -> c.affected)) AS n_affected",
         "size(filter(calls, c -> NOT c.affected AND c.zygosity = 'het')) AS n_unaffected_het",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from locusflow.analytics.common import SAMPLE, carried
 from locusflow.functions.genotypes import CARRIER_ZYGOSITIES
 from locusflow.operators.genotypes import explode_calls, with_genotype_counts
-from locusflow.operators.keyed import ALLELE
+from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS
 from locusflow.runtime.frames import derive, summarize
 from locusflow.runtime.scratch import materialize
 
@@ -22,7 +22,7 @@ def allele_frequencies(cohort: DataFrame) -> DataFrame:
     totals = summarize(per_case, ["release"], n_all="count(DISTINCT case_id)")
     counts = summarize(
         per_case.where(f"{' + '.join(CARRIER_COUNTS)} > 0"),
-        ALLELE,
+        ALLELE_COLUMNS,
         **{name: f"sum({name})" for name in CARRIER_COUNTS},
         allele_count="sum(num_het + 2 * num_hom_alt + num_hemi_alt)",
         n_cases="count(*)",
@@ -57,4 +57,4 @@ def newly_listed(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def carrier_counts(cohort: DataFrame) -> DataFrame:
     """Each case and allele that has carriers, with their number."""
-    return carried(cohort).selectExpr("case_id", *ALLELE, "size(calls) AS n_carriers")
+    return carried(cohort).selectExpr("case_id", *ALLELE_COLUMNS, "size(calls) AS n_carriers")

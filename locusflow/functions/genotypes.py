@@ -1,12 +1,26 @@
 """Restating genotypes for one allele, and naming their zygosity."""
 
-from locusflow.functions.text import is_in, is_missing, quote, to_int
+from locusflow.functions.text import is_in, is_missing, quote, string_array, to_int
 
 # In the order of the count columns of the annotated tables.
 ZYGOSITIES = ("hom_alt", "hom_ref", "het", "hemi_alt", "hemi_ref")
 COUNT_COLUMNS = tuple(f"num_{name}" for name in ZYGOSITIES)
 CARRIER_ZYGOSITIES = ("het", "hom_alt", "hemi_alt")
 
+# The zygosity of each genotype that is counted, at a locus with two copies and with one.
+_ZYGOSITY_OF = {
+    "0/1": ("het", "het"),
+    "0/0": ("hom_ref", "hemi_ref"),
+    "1/1": ("hom_alt", "hemi_alt"),
+    "0|1": ("het", "het"),
+    "1|0": ("het", "het"),
+    "0|0": ("hom_ref", "hemi_ref"),
+    "1|1": ("hom_alt", "hemi_alt"),
+    "0": ("hemi_ref", "hemi_ref"),
+    "1": ("hemi_alt", "hemi_alt"),
+}
+_COUNTED = ",".join(_ZYGOSITY_OF)
+
 
 def format_index(keys: str, key: str) -> str:
     """Where a key stands among the FORMAT keys, from 0; -1 if it is absent."""
@@ -24,7 +38,7 @@ def recode_genotype(gt: str, allele_no: str) -> str:
         WHEN try_cast(piece AS INT) = {allele_no} THEN '1'
         ELSE '0' END)"""
     return f"""CASE
-        WHEN {allele_no} = 1 AND {gt} IN ('0/1', '0/0', '1/1', '0|1', '1|0', '0|0', '1|1') THEN {gt}
+        WHEN {allele_no} = 1 AND find_in_set({gt}, '{_COUNTED}') > 0 THEN {gt}
         WHEN contains({gt}, '|') THEN array_join({pieces}, '|')
         ELSE array_join(sort_array({pieces}), '/') END"""
 
@@ -42,13 +56,8 @@ def zygosity(gt: str, single_copy: str) -> str:
 
     Where the sample has a ``single_copy`` of the locus, homozygous calls are hemizygous.
     """
-    return f"""CASE
-        WHEN {gt} IN ('0/1', '0|1', '1|0') THEN 'het'
-        WHEN {gt} IN ('0/0', '0|0') THEN if({single_copy}, 'hemi_ref', 'hom_ref')
-        WHEN {gt} IN ('1/1', '1|1') THEN if({single_copy}, 'hemi_alt', 'hom_alt')
-        WHEN {gt} = '0' THEN 'hemi_ref'
-        WHEN {gt} = '1' THEN 'hemi_alt'
-        ELSE 'none' END"""
+    diploid, haploid = (string_array(["none", *names]) for names in zip(*_ZYGOSITY_OF.values()))
+    return f"if({single_copy}, {haploid}, {diploid})[find_in_set({gt}, '{_COUNTED}')]"
 
 
 def is_carrier(zygosity_name: str) -> str:

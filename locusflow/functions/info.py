@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable
 
-from locusflow.functions.text import quote, split_present
+from locusflow.functions.text import let, quote, split_present
 
 
 def info_value(info: str, key: str) -> str:
@@ -38,6 +38,5 @@ def info_entries(info: str) -> str:
     newest_first = f"""sort_array(transform(
         array_remove({split_present(info, ";")}, ''),
         (entry, i) -> struct(substring_index(entry, '=', 1) AS key, -i AS age, entry AS entry)))"""
-    return f"""transform(
-        array({newest_first}),
-        entries -> filter(entries, (e, i) -> NOT (e.key <=> get(entries, i - 1).key)).entry)[0]"""
+    first_of_key = "filter(entries, (e, i) -> NOT (e.key <=> get(entries, i - 1).key))"
+    return let(f"{first_of_key}.entry", entries=newest_first)

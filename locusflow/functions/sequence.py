@@ -19,8 +19,10 @@ def is_bases(text: str) -> str:
 
 
 def upper_bases(bases: str) -> str:
-    """Bases in upper case, without loading the Unicode tables that ``upper`` needs."""
-    return f"translate({bases}, 'acgtn', 'ACGTN')"
+    """Bases in upper case. ``upper`` would spend seconds per JVM on loading Unicode tables."""
+    for base in "ACGTN":
+        bases = f"replace({bases}, '{base.lower()}', '{base}')"
+    return bases
 
 
 def along_strand(bases: str, strand: str) -> str:

@@ -28,6 +28,16 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {'NULL' if otherwise is None else quote(otherwise)} END"
 
 
+def let(body: str, **values: str) -> str:
+    """``body`` with named values, each computed once and visible to those after it.
+
+    Unlike helper columns, they cost nothing in rows that never reach the expression.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def matches_whole(text: str, pattern: str) -> str:
     """Whether a Java regular expression matches all of ``text``."""
     anchored = rf"\A(?:{pattern})\z"

@@ -25,7 +25,7 @@ TABLE_OF_KIND = {
 CLINVAR_HEADER = ("release", "chromosome", "start", "end", "bin", "reference", "alternative")
 HGMD_HEADER = ("release", "chromosome", "start", "end", "bin", "variation_name")
 
-STORED_ALLELE = ["table_name", *CONTIG, "start", "ref", "alt"]
+STORED_ALLELE = ["start", *CONTIG, "ref", "alt", "table_name"]
 STATEMENT_ORDER = [*INPUT_ORDER, "allele_no"]
 
 # Frequency tables take alleles of up to 1000 bases, the clinical table of up to 999.
@@ -140,7 +140,7 @@ def clinvar_alleles(entries: DataFrame) -> DataFrame:
 
 def hgmd_loci(entries: DataFrame) -> DataFrame:
     """The last complete entry about each locus. Its ``start`` counts from 0, as given."""
-    key = ["table_name", *CONTIG, "start", "end"]
+    key = ["start", "end", *CONTIG, "table_name"]
     loci = last_wins(entries.where("complete").drop("complete"), key, INPUT_ORDER)
     return derive(loci, ref="''", alt="''")
 

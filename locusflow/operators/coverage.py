@@ -7,7 +7,7 @@ from locusflow.functions.genotypes import format_index
 from locusflow.functions.headers import sample_names
 from locusflow.functions.info import info_value
 from locusflow.functions.spans import shared_positions
-from locusflow.functions.text import first_label, to_double, to_long
+from locusflow.functions.text import first_label, let, to_double, to_long
 from locusflow.operators.headers import files_of_kind
 from locusflow.operators.intervals import overlap_join, without_overlaps
 from locusflow.operators.keyed import CONTIG, last_wins
@@ -166,6 +166,6 @@ def _deepest_stretches(parts: str) -> str:
     disjoint = f"size(filter({parts}, (part, i) -> part.lo <= get({parts}, i - 1).hi)) = 0"
     cuts = f"sort_array(array_union({parts}.lo, transform({parts}, part -> part.hi + 1)))"
     deepest = f"array_max(filter({parts}, part -> part.lo <= cut AND cut <= part.hi).cv)"
-    stretches = f"""transform(array({cuts}), cuts -> transform(
-        cuts, (cut, i) -> struct(cut AS lo, get(cuts, i + 1) - 1 AS hi, {deepest} AS cv)))[0]"""
+    stretch = f"struct(cut AS lo, get(cuts, i + 1) - 1 AS hi, {deepest} AS cv)"
+    stretches = let(f"transform(cuts, (cut, i) -> {stretch})", cuts=cuts)
     return f"if({disjoint}, {parts}, filter({stretches}, part -> part.cv IS NOT NULL))"

@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from locusflow.functions.sequence import along_strand, translate_codons
+from locusflow.functions.sequence import along_strand, subsequence, translate_codons
 from locusflow.functions.spans import overlaps
-from locusflow.functions.text import first_label
+from locusflow.functions.text import first_label, let
 from locusflow.operators.transcripts import nearby_transcripts, strand_span
 from locusflow.options import DEFAULT_FLANK
 from locusflow.runtime.frames import derive, derive_once
+from locusflow.runtime.parallel import broadcast_if_small
 
 # Most severe first. A term's severity is its place here, from 1.
 TERMS = (
@@ -45,6 +46,7 @@ LEAST_DAMAGING_SEVERITY = TERMS.index("inframe_deletion") + 1
 # An insertion just outside a transcript still affects its outermost base.
 TOUCHING_FLANK = 1
 
+GROWTH = "(length(alternative) - length(reference))"
 SHARES_FIRST_BASE = "(left(reference, 1) = left(alternative, 1))"
 
 
@@ -90,7 +92,7 @@ def allele_transcript_pairs(
         f"if({inserts}, start + 1, `end`)",
     )
     placed = derive(
-        nearby_transcripts(alleles, transcripts, flank),
+        nearby_transcripts(alleles, broadcast_if_small(transcripts), flank),
         inside=overlaps("start", "`end`", "tx_start", "tx_end"),
         ref_lo=ref_lo,
         ref_hi=ref_hi,
@@ -147,13 +149,16 @@ def with_region_terms(pairs: DataFrame) -> DataFrame:
 def with_coding_effect(pairs: DataFrame) -> DataFrame:
     """Add ``coding_effect``, null outside coding sequence, and with it the final ``terms``.
 
-    Needs ``region_terms`` and the transcript's ``spliced`` sequence. For substitutions it also
-    adds the first touched ``codon_no`` and the touched codons' ``old_residues`` and
-    ``new_residues``. The genome, not REF, gives the bases before the change.
+    Needs ``region_terms`` and the transcript's ``spliced`` sequence. A substitution also gets
+    ``codons``: the ``number`` of the first codon that it touches, and the ``old`` and ``new``
+    residues of all. The genome, not REF, gives the bases before the change.
     """
     in_cds = has_term("region_terms", "coding_sequence_variant")
-    growth = "(length(alternative) - length(reference))"
-    translated = _with_changed_codons(pairs, f"{in_cds} AND {growth} = 0")
+    translated = derive(
+        pairs,
+        codons=f"if({in_cds} AND {GROWTH} = 0, {_changed_codons()}, NULL)",
+        spliced=f"if({in_cds}, spliced, NULL)",
+    )
 
     def stop_only_in(residues: str, other: str) -> str:
         return f"""contains({residues}, '*') AND exists(sequence(1, length({residues})),
@@ -161,54 +166,49 @@ def with_coding_effect(pairs: DataFrame) -> DataFrame:
 
     effect = first_label(
         {
-            "frameshift_variant": f"{growth} % 3 != 0",
-            "inframe_insertion": f"{growth} > 0",
-            "inframe_deletion": f"{growth} < 0",
-            "coding_sequence_variant": "unreadable",
-            "start_lost": "codon_no = 1 AND left(old_residues, 1) != left(new_residues, 1)",
-            "stop_gained": stop_only_in("new_residues", "old_residues"),
-            "stop_lost": stop_only_in("old_residues", "new_residues"),
-            "missense_variant": "old_residues != new_residues",
+            "frameshift_variant": f"{GROWTH} % 3 != 0",
+            "inframe_insertion": f"{GROWTH} > 0",
+            "inframe_deletion": f"{GROWTH} < 0",
+            "coding_sequence_variant": "codons.unreadable",
+            "start_lost": "codons.number = 1 AND left(codons.old, 1) != left(codons.new, 1)",
+            "stop_gained": stop_only_in("codons.new", "codons.old"),
+            "stop_lost": stop_only_in("codons.old", "codons.new"),
+            "missense_variant": "codons.old != codons.new",
         },
         otherwise="synonymous_variant",
     )
-    decided = derive(translated, coding_effect=f"if({in_cds}, {effect}, NULL)").drop("unreadable")
+    decided = derive(translated, coding_effect=f"if({in_cds}, {effect}, NULL)")
     effect_bit = f"shiftleft(1, find_in_set(coding_effect, '{','.join(TERMS)}') - 1)"
     refined = f"(region_terms ^ {term_bit('coding_sequence_variant')}) | {effect_bit}"
     return derive(decided, terms=f"coalesce({refined}, region_terms)")
 
 
-def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """The pairs in which an allele affects coding sequence, with their ``coding_effect``."""
-    pairs = with_region_terms(allele_transcript_pairs(alleles, transcripts.where("coding"), TOUCHING_FLANK))
-    return with_coding_effect(pairs.where(has_term("region_terms", "coding_sequence_variant")))
-
-
-def _with_changed_codons(pairs: DataFrame, is_substitution: str) -> DataFrame:
+def _changed_codons() -> str:
     """Write the new bases into the codons that they touch, which may lie in several exons."""
     lo, hi = "greatest(s.lo, ref_lo, cds_lo)", "least(s.hi, ref_hi, cds_hi)"
-    new_bases = along_strand("alternative", "strand")
-    edited = derive(
-        pairs,
-        edits=f"""if({is_substitution}, transform(
-            filter(segments, s -> s.is_exon AND {lo} <= {hi}),
-            s -> struct(
-                CAST(s.before + {lo} - s.lo - utr5_length AS INT) AS cds_offset,
-                substring({new_bases}, int({lo} - ref_lo + 1), int({hi} - {lo} + 1)) AS bases)), NULL)""",
-    )
-    located = derive(edited, cds_offset="get(edits, 0).cds_offset", put_in="array_join(edits.bases, '')")
+    new_bases = f"""substring(
+        {along_strand("alternative", "strand")}, int({lo} - ref_lo + 1), int({hi} - {lo} + 1))"""
     codon_start = "(cds_offset - cds_offset % 3)"
     n_bases = "(cds_offset % 3 + length(put_in) + 2) DIV 3 * 3"
-    cut = derive(
-        located,
-        old_codons=f"""substring(spliced, int(utr5_length + {codon_start} + 1),
-            int(least({n_bases}, cds_length - {codon_start})))""",
-    )
     new_codons = "overlay(old_codons, put_in, cds_offset % 3 + 1)"
-    return derive(
-        cut,
-        codon_no="cds_offset DIV 3 + 1",
-        unreadable=f"length(old_codons) % 3 != 0 OR contains(concat(old_codons, {new_codons}), 'N')",
-        old_residues=translate_codons("old_codons", "chrom"),
-        new_residues=translate_codons(new_codons, "chrom"),
-    ).drop("edits", "cds_offset", "put_in", "old_codons")
+    return let(
+        f"""struct(
+            cds_offset DIV 3 + 1 AS number,
+            {translate_codons("old_codons", "chrom")} AS old,
+            {translate_codons(new_codons, "chrom")} AS new,
+            length(old_codons) % 3 != 0 OR contains(concat(old_codons, put_in), 'N') AS unreadable)""",
+        exons=f"filter(segments, s -> s.is_exon AND {lo} <= {hi})",
+        cds_offset=f"get(transform(exons, s -> int(s.before + {lo} - s.lo - utr5_length)), 0)",
+        put_in=f"array_join(transform(exons, s -> {new_bases}), '')",
+        old_codons=subsequence(
+            "spliced",
+            f"int(utr5_length + {codon_start} + 1)",
+            f"int(least({n_bases}, cds_length - {codon_start}))",
+        ),
+    )
+
+
+def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """The pairs in which an allele affects coding sequence, with their ``coding_effect``."""
+    pairs = with_region_terms(allele_transcript_pairs(alleles, transcripts.where("coding"), TOUCHING_FLANK))
+    return with_coding_effect(pairs.where(has_term("region_terms", "coding_sequence_variant")))

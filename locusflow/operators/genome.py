@@ -38,12 +38,18 @@ class Genome:
             "bases",
         )
         pieces = _cut_at_tiles(lines, "start_pos", "start_pos + length(bases) - 1", width)
-        text = "substring(bases, CAST(piece_start - start_pos + 1 AS INT), piece_length)"
-        in_order = f"sort_array(collect_list(struct(piece_offset, {upper_bases(text)} AS text)))"
-        bases = f"""aggregate({in_order}, '',
-            (tile, piece) -> concat(rpad(tile, piece.piece_offset, '{GAP}'), piece.text),
+        text = subsequence("bases", "int(piece_start - start_pos + 1)", "piece_length")
+        tiles = summarize(
+            pieces,
+            ["tile_no", *CONTIG],
+            pieces=f"sort_array(collect_list(struct(piece_offset AS at, {upper_bases(text)} AS text)))",
+        )
+        joined = "array_join(pieces.text, '')"
+        padded = f"""aggregate(pieces, '',
+            (tile, piece) -> concat(rpad(tile, piece.at, '{GAP}'), piece.text),
             tile -> rpad(tile, {width}, '{GAP}'))"""
-        return cls(summarize(pieces, [*CONTIG, "tile_no"], bases=bases), width)
+        bases = f"if(octet_length({joined}) = {width}, {joined}, {padded})"
+        return cls(tiles.selectExpr(*CONTIG, "tile_no", f"{bases} AS bases"), width)
 
     def materialized(self) -> Genome:
         """The same genome as a written table, for plans that look up sequence several times."""
@@ -64,7 +70,7 @@ class Genome:
         span or the tile. Positions that the genome lacks read as ``GAP``.
         """
         wanted = _cut_at_tiles(rows, start, end, self.width)
-        found = wanted.join(self.tiles, [*CONTIG, "tile_no"], "left")
+        found = wanted.join(self.tiles, ["tile_no", *CONTIG], "left")
         known = subsequence("bases", "piece_offset + 1", "piece_length")
         piece = f"coalesce({known}, repeat('{GAP}', piece_length))"
         return derive(found, piece=piece).drop("tile_no", "bases", "piece_offset", "piece_length")

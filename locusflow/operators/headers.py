@@ -9,6 +9,12 @@ from locusflow.runtime.frames import derive
 CALL_KINDS = ("small_variants", "sv")
 POPULATION_KINDS = ("exac", "thousand_genomes", "gnomad_exomes", "gnomad_genomes")
 VCF_KINDS = (*CALL_KINDS, "coverage", *POPULATION_KINDS)
+KINDS_OF_VCF_TABLE = {
+    "small_variant_records": ("small_variants",),
+    "sv_records": ("sv",),
+    "coverage_records": ("coverage",),
+    "population_records": POPULATION_KINDS,
+}
 
 
 def files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:

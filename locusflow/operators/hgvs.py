@@ -7,18 +7,19 @@ from locusflow.functions.sequence import (
     along_strand,
     shared_prefix_length,
     shared_suffix_length,
+    subsequence,
     through_first_stop,
     translate_codons,
 )
 from locusflow.functions.spans import overlaps
-from locusflow.operators.effects import SHARES_FIRST_BASE, has_term
+from locusflow.functions.text import let
+from locusflow.operators.effects import GROWTH, SHARES_FIRST_BASE, has_term
 from locusflow.runtime.frames import derive
 
 IS_SNV = "(length(reference) = 1 AND length(alternative) = 1)"
 
 _N_REMOVED = f"(length(reference) - if({SHARES_FIRST_BASE}, 1, 0))"
 _INSERTED = along_strand(f"substring(alternative, if({SHARES_FIRST_BASE}, 2, 1))", "strand")
-_GROWTH = "(length(alternative) - length(reference))"
 _SPLICE_TERMS = ("splice_acceptor_variant", "splice_donor_variant", "splice_region_variant")
 
 
@@ -72,7 +73,7 @@ def with_hgvs_p(pairs: DataFrame) -> DataFrame:
     start, and ``p.?`` a change that cannot be predicted, as at a splice site. It is null for
     non-coding transcripts, outside the transcript and for equal alleles.
     """
-    substitution = "concat('p.', old_residues, codon_no, new_residues)"
+    substitution = "concat('p.', codons.old, codons.number, codons.new)"
     of_snv = f"""CASE coding_effect
         WHEN 'synonymous_variant' THEN 'p.='
         WHEN 'coding_sequence_variant' THEN 'p.?'
@@ -87,53 +88,53 @@ def with_hgvs_p(pairs: DataFrame) -> DataFrame:
             THEN if({has_term("region_terms", *_SPLICE_TERMS)} AND {in_intron}, 'p.?', 'p.=')
         WHEN {IS_SNV} THEN {of_snv}
         WHEN hit_lo < cds_lo AND {_N_REMOVED} > 0 THEN 'p.0?'
-        WHEN hit_lo < cds_lo AND NOT {in_intron} THEN 'p.='
+        WHEN {_N_REMOVED} = 0 AND (hit_lo < cds_lo OR hit_hi > cds_hi) AND NOT {in_intron}
+            THEN 'p.='
         ELSE coalesce({_protein_change()}, 'p.?') END"""
-    return _with_protein_difference(pairs).selectExpr(*pairs.columns, f"{hgvs_p} AS hgvs_p")
+    return derive(pairs, hgvs_p=hgvs_p)
 
 
-def _with_protein_difference(pairs: DataFrame) -> DataFrame:
-    """For longer alleles within one coding exon, translate the transcript without and with them.
+def _protein_change() -> str:
+    """Translate the transcript without and with a longer allele, and name the difference.
 
     Reading starts a few codons before the change, enough to recognise a duplication, and ends at
-    the first stop. ``skipped`` counts the codons before that start, and ``same`` the leading
-    residues in which ``old_protein`` and ``new_protein`` agree. For other pairs all are null.
+    the next stop. The result is null unless the allele lies within one exon.
     """
-    applies = f"coding_effect IS NOT NULL AND NOT {IS_SNV} AND hit_lo >= cds_lo"
-    bases_before = f"""if({applies}, get(transform(
-        filter(segments, s -> s.is_exon AND s.lo <= hit_lo AND hit_hi <= s.hi),
-        s -> int(s.before + hit_lo - s.lo + if({_N_REMOVED} = 0, 1, 0))), 0), NULL)"""
-    framed = derive(
-        derive(pairs, kept_bases=bases_before),
-        skipped="""if(kept_bases IS NULL, NULL,
-            int(greatest((kept_bases - utr5_length - length(alternative)) DIV 3 - 1, 0L)))""",
-    )
-    read_from = "int(utr5_length + 3 * skipped + 1)"
-    changed = f"concat(left(spliced, kept_bases), {_INSERTED}, substring(spliced, kept_bases + {_N_REMOVED} + 1))"
 
     def protein(bases: str) -> str:
-        return translate_codons(through_first_stop(bases, "chrom"), "chrom")
+        return f"concat(lead_in, {translate_codons(through_first_stop(bases, 'chrom'), 'chrom')})"
 
-    with_new = derive(framed, new_protein=protein(f"substring({changed}, {read_from})"))
+    read_from = "int(utr5_length + 3 * skipped + 1)"
+    codon_start = "int(kept_bases - (kept_bases - utr5_length) % 3 + 1)"
+    changed = f"""concat(
+        {subsequence("spliced", codon_start, f"kept_bases - {codon_start} + 1")},
+        {_INSERTED},
+        {subsequence("spliced", f"kept_bases + {_N_REMOVED} + 1")})"""
     # After a frameshift only the first difference matters, so the old protein is cut short.
-    old_length = f"if({_GROWTH} % 3 = 0, length(spliced), 3 * length(new_protein) + 3)"
-    with_old = derive(with_new, old_protein=protein(f"substring(spliced, {read_from}, {old_length})"))
-    aligned = derive(
-        with_old,
-        same=f"if(new_protein IS NULL, NULL, {shared_prefix_length('old_protein', 'new_protein')})",
-        same_tail=f"""if(3 * (length(new_protein) - length(old_protein)) = {_GROWTH},
-            {shared_suffix_length("old_protein", "new_protein")}, 0)""",
-    )
-    tail = "least(same_tail, length(old_protein) - same, length(new_protein) - same)"
-    return derive(
-        aligned,
-        lost=f"substring(old_protein, same + 1, length(old_protein) - same - {tail})",
-        gained=f"substring(new_protein, same + 1, length(new_protein) - same - {tail})",
+    old_length = f"if({GROWTH} % 3 = 0, octet_length(spliced), 3 * length(new_protein) + 3)"
+    stop_remains = f"3 * (length(new_protein) - length(old_protein)) = {GROWTH}"
+    change = let(
+        _name_of_difference(),
+        kept_bases=f"int(s.before + hit_lo - s.lo + if({_N_REMOVED} = 0, 1, 0))",
+        skipped="int(greatest((kept_bases - utr5_length - length(alternative)) DIV 3 - 1, 0L))",
+        lead_in=translate_codons(subsequence("spliced", read_from, f"{codon_start} - {read_from}"), "chrom"),
+        new_protein=protein(changed),
+        old_protein=protein(subsequence("spliced", codon_start, old_length)),
+        same=shared_prefix_length("old_protein", "new_protein"),
+        same_tail=f"""least(
+            if({stop_remains}, {shared_suffix_length("old_protein", "new_protein")}, 0),
+            length(old_protein) - same, length(new_protein) - same)""",
     )
+    exon = "filter(segments, s -> s.is_exon AND s.lo <= hit_lo AND hit_hi <= s.hi)"
+    return f"get(transform({exon}, s -> {change}), 0)"
 
 
-def _protein_change() -> str:
-    """Name the result of ``_with_protein_difference``; null if the proteins cannot be compared."""
+def _name_of_difference() -> str:
+    """How ``new_protein`` differs from ``old_protein``; null if they cannot be compared.
+
+    Both begin after ``skipped`` codons. They agree in their first ``same`` residues and in their
+    last ``same_tail``.
+    """
 
     def residue(index: str) -> str:
         return f"concat(substring(old_protein, {index}, 1), skipped + {index})"
@@ -148,15 +149,15 @@ def _protein_change() -> str:
     first_change = f"'p.', {residue('same + 1')}"
     n_new = "length(new_protein) - same"
     lost_span = residues("same + 1", "same + length(lost)")
-    return f"""CASE
+    name = f"""CASE
         WHEN old_protein = new_protein THEN if(contains(new_protein, '{UNKNOWN_RESIDUE}'), NULL, 'p.=')
         WHEN skipped + same = 0 THEN 'p.0?'
         WHEN {old} IN ('', '{UNKNOWN_RESIDUE}') OR {new} IN ('', '{UNKNOWN_RESIDUE}') THEN NULL
         WHEN {old} = '*' AND lost != ''
             THEN concat({first_change}, {new}, 'ext*', {stop_at(f"{n_new} - 1")})
         WHEN {new} = '*' AND gained != '' THEN concat({first_change}, '*')
-        WHEN {_GROWTH} % 3 != 0 THEN concat({first_change}, {new}, 'fs*', {stop_at(n_new)})
-        WHEN 3 * (length(new_protein) - length(old_protein)) < {_GROWTH}
+        WHEN {GROWTH} % 3 != 0 THEN concat({first_change}, {new}, 'fs*', {stop_at(n_new)})
+        WHEN 3 * (length(new_protein) - length(old_protein)) < {GROWTH}
             THEN concat({first_change}, 'delins', gained)
         WHEN gained = '' THEN concat('p.', {lost_span}, 'del')
         WHEN lost = '' AND endswith(left(old_protein, same), gained)
@@ -164,3 +165,8 @@ def _protein_change() -> str:
         WHEN lost = '' THEN concat('p.', {residues("same", "same + 1")}, 'ins', gained)
         WHEN length(lost) = 1 AND length(gained) = 1 THEN concat({first_change}, gained)
         ELSE concat('p.', {lost_span}, 'delins', gained) END"""
+    return let(
+        name,
+        lost="substring(old_protein, same + 1, length(old_protein) - same - same_tail)",
+        gained="substring(new_protein, same + 1, length(new_protein) - same - same_tail)",
+    )

@@ -34,7 +34,7 @@ def overlap_join(
     first_shared = f"greatest({left_span[0]}, {right_span[0]})"
     return (
         binned(left, left_span)
-        .join(binned(right, right_span), [*on, "_bin"])
+        .join(binned(right, right_span), ["_bin", *on])
         .where(f"{overlaps(*left_span, *right_span)} AND _bin = {join_bin(first_shared, bin_shift)}")
         .drop("_bin")
     )

@@ -9,7 +9,9 @@ from locusflow.runtime.parallel import spread
 from locusflow.runtime.scratch import materialize
 
 CONTIG = ["release", "chrom"]
-ALLELE = [*CONTIG, "start", "reference", "alternative"]
+ALLELE_COLUMNS = [*CONTIG, "start", "reference", "alternative"]
+# The same as a key. Spark sorts on a prefix of the first column, so the most telling one leads.
+ALLELE = ["start", *CONTIG, "reference", "alternative"]
 RECORD = ["file_id", "line_no"]
 RECORD_ALLELE = [*RECORD, "allele_no"]
 INPUT_ORDER = ["file_rank", *RECORD]

@@ -23,7 +23,7 @@ from locusflow.runtime.frames import derive, derive_once, summarize, union_all
 from locusflow.runtime.parallel import fits_broadcast
 from locusflow.runtime.scratch import materialize_counted
 
-_MOVABLE = [*CONTIG, "pos", "unit"]
+_MOVABLE = ["pos", *CONTIG, "unit"]
 _FIRST_REACH = 4096
 _REACH_GROWTH = 16
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from locusflow.functions.contigs import bare_contig
 from locusflow.functions.sequence import along_strand
 from locusflow.functions.spans import shared_positions
+from locusflow.functions.text import let
 from locusflow.operators.genome import GAP, Genome
 from locusflow.operators.intervals import overlap_join
 from locusflow.operators.keyed import CONTIG
@@ -101,8 +102,8 @@ def with_segments(models: DataFrame) -> DataFrame:
             coalesce(get(exons, i + 1).lo - 1 > e.hi, false) AS spliced_hi),
         struct(e.hi + 1 AS lo, get(exons, i + 1).lo - 1 AS hi, false AS is_exon, i + 1 AS number,
             offsets[i + 1] AS before, false AS spliced_lo, false AS spliced_hi))"""
-    segments = f"""transform(array({offsets}), offsets ->
-        filter(flatten(transform(exons, (e, i) -> {exon_and_intron})), s -> s.lo <= s.hi))[0]"""
+    alternating = f"flatten(transform(exons, (e, i) -> {exon_and_intron}))"
+    segments = let(f"filter({alternating}, s -> s.lo <= s.hi)", offsets=offsets)
     return derive(turned, segments=segments).drop("exons", "cds_start", "cds_end")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusflow.functions.text import floor_div
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import accepted_files
-from locusflow.operators.keyed import ALLELE, last_wins
+from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, last_wins
 from locusflow.options import AnnotationOptions
 from locusflow.plans.small_variants import SmallVariants
 from locusflow.sinks.tables import UnitTable
@@ -35,11 +35,11 @@ def cohort_rows(variants: SmallVariants, only: DataFrame | None = None) -> DataF
 
     If ``only`` some alleles matter, the others are dropped before anything is shuffled or parsed.
     """
-    key = ["case_id", "set_id", "file_id", *ALLELE]
+    key = [*ALLELE, "case_id", "set_id", "file_id"]
     alleles = variants.alleles if only is None else variants.alleles.join(only, ALLELE, "left_semi")
     raw = alleles.selectExpr(*key, "line_no", "allele_no", "pos", "format_keys", "samples")
     unique = last_wins(raw, key, ["line_no", "allele_no"])
-    return variants.with_calls(unique).selectExpr("case_id", "set_id", *ALLELE, "calls")
+    return variants.with_calls(unique).selectExpr("case_id", "set_id", *ALLELE_COLUMNS, "calls")
 
 
 def current_variants(

@@ -1,12 +1,9 @@
 """Annotating small variants: the steps, the whole job, and a form of it that can be resumed."""
 
-from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusflow.functions.contigs import RELEASES
-from locusflow.functions.text import is_in
 from locusflow.operators.alleles import skipped_contigs, split_alleles
 from locusflow.operators.genome import Genome
 from locusflow.operators.genotypes import with_calls
@@ -18,7 +15,7 @@ from locusflow.operators.pedigrees import family_members, file_people
 from locusflow.operators.variant_table import SMALL_VARIANT_SCHEMA, annotated_variants
 from locusflow.options import AnnotationOptions
 from locusflow.plans.assembly import Assembly
-from locusflow.plans.store import self_test
+from locusflow.plans.output import Output
 from locusflow.runtime.frames import summarize
 from locusflow.runtime.parallel import concurrently, spread
 from locusflow.runtime.scratch import materialize
@@ -26,7 +23,7 @@ from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
 from locusflow.sinks.tables import UnitTable
-from locusflow.sinks.tsv import export_versions
+from locusflow.sinks.tsv import export_small_variants
 from locusflow.sources.inputs import Inputs
 
 
@@ -108,27 +105,18 @@ class SmallVariants:
         )
 
 
-def write_annotation(
-    variants: SmallVariants,
-    assembly: Assembly,
-    store: LookupStore,
-    output: str,
-    releases: Sequence[str] = RELEASES,
-    strict: bool = False,
-) -> DataFrame:
-    """Test the store, annotate, and write ``variants``, ``db_info.tsv`` and ``reports``.
-
-    All three go into the new folder ``output``. Returns the annotated table as read back.
-    """
-    reports = Reports(f"{output}/reports")
-    stored = store.read()
-    concurrently(partial(self_test, stored, reports, releases, strict), partial(variants.report, reports))
-
-    def write_variants() -> DataFrame:
-        return write_by_set(zero_for_misses(variants.annotated(assembly, stored)), f"{output}/variants")
-
-    versions = store.versions().where(is_in("genome_release", releases))
-    return concurrently(write_variants, partial(export_versions, versions, f"{output}/db_info.tsv"))[0]
+def write_annotation(variants: SmallVariants, assembly: Assembly, store: LookupStore, output: Output) -> DataFrame:
+    """Write the table ``variants`` to an output that has begun, and return it as read back."""
+    annotated = variants.annotated(assembly, store.read())
+    steps = [
+        partial(write_by_set, zero_for_misses(annotated), output.table_path("variants")),
+        partial(variants.report, output.reports),
+    ]
+    if output.tsv:
+        steps.append(partial(export_small_variants, annotated, variants.files.select("set_id"), output.export_path("variants")))
+    table, *_ = concurrently(*steps)
+    output.finish(variants.inputs.spark)
+    return table
 
 
 class AnnotationBacklog:

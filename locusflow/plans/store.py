@@ -13,10 +13,10 @@ from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS, files_of_kind
 from locusflow.operators.lookups import store_completeness
 from locusflow.operators.regions import Region, records_in_region
-from locusflow.runtime.frames import derive, union_all
+from locusflow.runtime.frames import conform, derive, union_all
 from locusflow.runtime.parallel import concurrently, spread
 from locusflow.runtime.scratch import counting
-from locusflow.sinks.lookup_store import LookupStore, as_store_rows
+from locusflow.sinks.lookup_store import STORE_SCHEMA, LookupStore
 from locusflow.sinks.reports import Reports
 from locusflow.sources.inputs import Inputs
 
@@ -49,7 +49,7 @@ def _all_rows(
         tables.append(catalogues.clinvar_alleles(_tsv_entries(inputs, "clinvar")))
     if "hgmd" in kinds:
         tables.append(catalogues.hgmd_loci(_tsv_entries(inputs, "hgmd")))
-    return as_store_rows(union_all(tables))
+    return conform(union_all(tables), STORE_SCHEMA)
 
 
 def catalogue_rows(
@@ -114,7 +114,8 @@ def build_store(
     genome: Genome | None = None,
 ) -> None:
     """``import_catalogues``, and once that has succeeded, record the release notes."""
-    import_catalogues(inputs, store, reports, kinds, region, genome)
+    if kinds:
+        import_catalogues(inputs, store, reports, kinds, region, genome)
     record_versions(inputs["release_entries"], store, reports)
 
 

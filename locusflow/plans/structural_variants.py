@@ -1,13 +1,10 @@
 """Annotating structural variants: the steps and the whole job."""
 
-from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from locusflow.functions.breakends import target_contig
-from locusflow.functions.contigs import RELEASES
-from locusflow.functions.text import is_in
 from locusflow.operators import coverage
 from locusflow.operators.headers import doubtful_builds
 from locusflow.operators.keyed import RECORD, RECORD_ALLELE
@@ -19,14 +16,13 @@ from locusflow.operators.structural.merge import merge_calls, survivor_sources
 from locusflow.operators.structural.table import GENOMIC_ORDER, annotated_svs, summarize_samples
 from locusflow.operators.transcripts import transcript_models
 from locusflow.options import SvOptions
-from locusflow.plans.store import self_test
+from locusflow.plans.output import Output
 from locusflow.runtime.frames import summarize, union_all
 from locusflow.runtime.parallel import concurrently, spread
 from locusflow.runtime.scratch import materialize
-from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
-from locusflow.sinks.tsv import export_versions
+from locusflow.sinks.tsv import export_feature_effects, export_svs
 from locusflow.sources.inputs import Inputs
 
 
@@ -160,32 +156,19 @@ class StructuralVariants:
         )
 
 
-def write_annotation(
-    svs: StructuralVariants,
-    store: LookupStore,
-    output: str,
-    releases: Sequence[str] = RELEASES,
-    strict: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Test the store, annotate, and write ``svs``, ``feature_effects``, ``db_info.tsv``, ``reports``.
-
-    All four go into the new folder ``output``. Returns the first two as read back.
-    """
-    reports = Reports(f"{output}/reports")
-    concurrently(
-        partial(self_test, store.read(), reports, releases, strict),
-        lambda: svs.checked_files,
-        lambda: svs.depth_tracks,
-    )
-    versions = store.versions().where(is_in("genome_release", releases))
-    concurrently(
-        lambda: svs.merged,
-        partial(svs.report, reports),
-        partial(svs.depth_tracks.report, reports),
-        partial(export_versions, versions, f"{output}/db_info.tsv"),
-    )
-    table, effects = concurrently(
-        lambda: write_by_set(svs.annotated(), f"{output}/svs", GENOMIC_ORDER),
-        lambda: write_by_set(svs.feature_effects(), f"{output}/feature_effects"),
+def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame, DataFrame]:
+    """Write ``svs`` and ``feature_effects`` to an output that has begun; return them as read back."""
+    concurrently(lambda: svs.kept, lambda: svs.depth_tracks)
+    table, effects, *_ = concurrently(
+        lambda: write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER),
+        lambda: write_by_set(svs.feature_effects(), output.table_path("feature_effects")),
+        partial(svs.report, output.reports),
+        partial(svs.depth_tracks.report, output.reports),
     )
+    if output.tsv:
+        concurrently(
+            partial(export_svs, table, svs.files, output.export_path("svs"), output.opt_outs),
+            partial(export_feature_effects, effects, svs.files, output.export_path("feature_effects")),
+        )
+    output.finish(svs.inputs.spark)
     return table, effects

@@ -9,7 +9,7 @@ from locusflow.analytics import ancestry, duplicates, estimates, inheritance, po
 from locusflow.analytics.common import damaged_genes, rare_alleles
 from locusflow.operators.genotypes import explode_calls, with_calls
 from locusflow.operators.headers import POPULATION_KINDS
-from locusflow.operators.keyed import ALLELE
+from locusflow.operators.keyed import ALLELE_COLUMNS
 from locusflow.operators.pedigrees import file_people
 from locusflow.operators.transcripts import transcript_models
 from locusflow.plans.assembly import Assembly
@@ -59,7 +59,7 @@ def case_set_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = CohortTable(spark, scratch_path(spark, "cohort"), Assembly(inputs).genome, OPTIONS)
     table.load_by_quarter(inputs)
     return explode_calls(table.read()).selectExpr(
-        "case_id", "set_id", *ALLELE, "sample_name", "gt", "ad", "dp", "gq", "zygosity"
+        "case_id", "set_id", *ALLELE_COLUMNS, "sample_name", "gt", "ad", "dp", "gq", "zygosity"
     )
 
 
@@ -168,4 +168,4 @@ def approx_recurrent_alleles(spark: SparkSession, folder: str) -> DataFrame:
         lambda: SmallVariants(inputs, OPTIONS, genome).alleles,
         partial(catalogue_rows, inputs, POPULATION_KINDS, genome),
     )
-    return estimates.recurrent_rare_alleles(alleles, stored).selectExpr(*ALLELE, "n_calls AS approx_count")
+    return estimates.recurrent_rare_alleles(alleles, stored).selectExpr(*ALLELE_COLUMNS, "n_calls AS approx_count")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusflow.operators import lookups
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS
+from locusflow.plans.output import Output
 from locusflow.plans.store import (
     CATALOGUE_KINDS,
     build_store,
@@ -31,12 +32,11 @@ def _new_store(spark: SparkSession) -> LookupStore:
     return LookupStore(spark, scratch_path(spark, "store"))
 
 
-def scratch_store(
-    inputs: Inputs, kinds: Sequence[str] = CATALOGUE_KINDS, genome: Genome | None = None
-) -> LookupStore:
-    """A store in scratch space, with some kinds of catalogue and the release notes."""
+def tested_store(inputs: Inputs, kinds: Sequence[str], output: Output, genome: Genome | None = None) -> LookupStore:
+    """Build a scratch store of some kinds of catalogue, and begin an annotation's output with it."""
     store = _new_store(inputs.spark)
     build_store(inputs, store, Reports.in_scratch(inputs.spark), kinds, genome=genome)
+    output.begin(inputs.spark, store)
     return store
 
 
@@ -48,7 +48,9 @@ def _imported(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
 
 def build_lookup_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build all six lookup tables of both releases, note their versions, and read them back."""
-    return scratch_store(Inputs.from_parquet(spark, folder)).read()
+    store = _new_store(spark)
+    build_store(Inputs.from_parquet(spark, folder), store, Reports.in_scratch(spark))
+    return store.read()
 
 
 def exac_import(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,11 @@ from locusflow.operators.structural.effects import FEATURE_EFFECT_COLUMNS, trans
 from locusflow.operators.structural.merge import merge_calls
 from locusflow.operators.transcripts import transcript_models
 from locusflow.plans.assembly import Assembly
+from locusflow.plans.output import Output
 from locusflow.plans.store import catalogue_rows
 from locusflow.plans.structural_variants import DepthTracks, StructuralVariants, write_annotation
 from locusflow.queries import SV_OPTIONS
-from locusflow.queries.store import scratch_store
+from locusflow.queries.store import tested_store
 from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, scratch_path
 from locusflow.sinks.parquet import write_by_set
@@ -172,10 +173,9 @@ def gene_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store, run the whole SV job, and read its table of merged and annotated SVs."""
     svs = _svs(spark, folder)
-    store, *_ = concurrently(
-        partial(scratch_store, svs.inputs, POPULATION_KINDS), lambda: svs.kept, lambda: svs.depth_tracks
-    )
-    table, _ = write_annotation(svs, store, scratch_path(spark, "annotation"))
+    output = Output(scratch_path(spark, "annotation"))
+    concurrently(partial(tested_store, svs.inputs, POPULATION_KINDS, output), lambda: svs.kept)
+    table, _ = write_annotation(svs, output)
     return table
 
 

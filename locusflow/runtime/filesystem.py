@@ -23,9 +23,12 @@ class FileSystem:
         """The absolute, percent-encoded URI of a path."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toString()
 
-    def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._hadoop.getFileStatus(self._path(path)).getLen()
+    def file_size(self, path: str) -> int:
+        """The length of a file in bytes; 0 for a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"there is no file {path}")
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else 0
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -34,14 +37,18 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
+    def first_bytes(self, path: str, limit: int) -> bytes:
+        """The beginning of a file."""
         stream = self._hadoop.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.first_bytes(path, self.file_size(path)).decode()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all. It must not exist."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

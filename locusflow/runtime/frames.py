@@ -1,7 +1,7 @@
 """Shorthands for using SQL expressions with the DataFrame API."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,25 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a DDL schema, in its order and types; absent ones are null."""
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in _parsed(schema)
+        )
+    )
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of job parameters. Going through Arrow means that no Python worker is started."""
-    struct = StructType.fromDDL(schema)
+    struct = _parsed(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -22,6 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Make a written table the broadcast side of its next join, provided that it fits."""
+    return rows.hint("broadcast") if fits_broadcast(rows) else rows
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small table out to all cores by a unique key, ahead of costly row-level work.
 

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.functions.contigs import RELEASES
 from locusflow.functions.text import is_in
 from locusflow.operators.keyed import last_wins
-from locusflow.runtime.frames import derive, local_table, union_all
+from locusflow.runtime.frames import conform, derive, local_table, union_all
 from locusflow.sinks.manifest import Manifest
 from locusflow.sinks.tables import UpsertTable
 
@@ -19,19 +20,15 @@ _VERSIONS_SCHEMA = "genome_release string, db_name string, release string, batch
 _TABLE_OF_ROW = "concat(table_name, '/', release)"
 
 
-def as_store_rows(rows: DataFrame) -> DataFrame:
-    """Rows of any of the tables with exactly the store's columns; those that they lack are null."""
-    columns = (column.split() for column in STORE_SCHEMA.split(", "))
-    return rows.selectExpr(
-        *(name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-    )
-
-
 class LookupStore:
-    """Parquet tables, partitioned by table and release and sorted by position within each file."""
+    """Parquet tables, partitioned by table and release and sorted by position within each file.
+
+    With a ``release``, only the rows and versions of that genome release are read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, release: str | None = None):
         self._spark = spark
+        self._release = release
         self._manifest = Manifest(spark, f"{path}/tables")
         self._versions = UpsertTable(
             spark,
@@ -40,6 +37,15 @@ class LookupStore:
             lambda notes: last_wins(notes, ["genome_release", "db_name"], ["batch_no", "entry_no"]),
         )
 
+    @property
+    def releases(self) -> tuple[str, ...]:
+        """The genome releases that are read."""
+        return RELEASES if self._release is None else (self._release,)
+
+    def exists(self) -> bool:
+        """Whether any import has been completed."""
+        return self._manifest.load()["version"] > 0
+
     def read(self) -> DataFrame:
         """The rows of all tables. A filter on ``table_name`` or ``release`` skips the others."""
         tables = self._manifest.load().get("tables", {})
@@ -49,7 +55,8 @@ class LookupStore:
             .where(is_in(_TABLE_OF_ROW, [table for table in tables if tables[table] == folder]))
             for folder in sorted(set(tables.values()))
         ]
-        return as_store_rows(union_all(parts or [local_table(self._spark, [], STORE_SCHEMA)]))
+        rows = conform(union_all(parts or [local_table(self._spark, [], STORE_SCHEMA)]), STORE_SCHEMA)
+        return rows.where(self._in_view("release"))
 
     def replace(self, rows: DataFrame, tables: Iterable[tuple[str, str]] = ()) -> None:
         """In one step, replace each table and release that has ``rows``, and leave the others.
@@ -60,7 +67,7 @@ class LookupStore:
         folder = self._manifest.new_folder()
         written = Observation()
         (
-            as_store_rows(rows)
+            conform(rows, STORE_SCHEMA)
             .observe(written, F.expr(f"collect_set({_TABLE_OF_ROW}) AS tables"))
             .sortWithinPartitions("table_name", "release", "chrom", "start")
             .write.partitionBy("table_name", "release")
@@ -72,8 +79,11 @@ class LookupStore:
 
     def versions(self) -> DataFrame:
         """The ``release`` that was last noted for each ``genome_release`` and ``db_name``."""
-        return self._versions.read().selectExpr("genome_release", "db_name", "release")
+        return self._versions.read().where(self._in_view("genome_release")).selectExpr("genome_release", "db_name", "release")
 
     def upsert_versions(self, notes: DataFrame) -> None:
         """Add ``parse_release_notes`` rows. Within one call, the greatest ``entry_no`` wins."""
         self._versions.upsert(derive(notes, batch_no=str(self._versions.n_commits())))
+
+    def _in_view(self, release: str) -> str:
+        return "true" if self._release is None else is_in(release, self.releases)

@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from locusflow.functions.text import quote
-from locusflow.runtime.frames import derive, local_table
+from locusflow.runtime.frames import conform, derive, local_table
 from locusflow.runtime.scratch import counting
 from locusflow.sinks.manifest import Manifest
 
@@ -29,10 +28,6 @@ class _StoredTable:
         return self._spark.read.schema(schema).parquet(*map(self._manifest.path_of, folders))
 
 
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.to(StructType.fromDDL(schema))
-
-
 class UpsertTable(_StoredTable):
     """A table to which batches are added, and which ``merge`` reduces to one row per key.
 
@@ -62,7 +57,7 @@ class UpsertTable(_StoredTable):
         last_batch = state.get("batch_id", -1)
         if batch_id is not None and batch_id <= last_batch:
             return False
-        parts = [*state.get("parts", []), self._write(self._merge(_conform(rows, self._schema)))]
+        parts = [*state.get("parts", []), self._write(self._merge(conform(rows, self._schema)))]
         if len(parts) > _MAX_PARTS:
             n_large = 0
             while n_large < _MAX_PARTS // 2 and _outweighs_rest(parts[n_large:]):
@@ -73,11 +68,11 @@ class UpsertTable(_StoredTable):
 
     def _merged(self, parts: list[dict]) -> DataFrame:
         rows = self._read([part["folder"] for part in parts], self._schema)
-        return _conform(self._merge(rows), self._schema) if len(parts) > 1 else rows
+        return conform(self._merge(rows), self._schema) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame) -> dict:
         folder = self._manifest.new_folder()
-        counted, observation = counting(_conform(rows, self._schema))
+        counted, observation = counting(conform(rows, self._schema))
         counted.write.parquet(self._manifest.path_of(folder))
         return {"folder": folder, "rows": observation.get["n"]}
 
@@ -114,14 +109,14 @@ class UnitTable(_StoredTable):
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader sees them yet, and return the folder to ``commit``."""
         folder = self._manifest.new_folder()
-        labelled = _conform(derive(rows, _folder=quote(folder)), self._schema)
+        labelled = conform(derive(rows, _folder=quote(folder)), self._schema)
         labelled.write.parquet(self._manifest.path_of(folder))
         return folder
 
     def commit(self, folder: str, entries: DataFrame) -> None:
         """In one step, replace each unit in ``entries`` by its rows in a staged folder."""
         state = self._manifest.load()
-        added = _conform(derive(entries, _folder=quote(folder)), self._ledger_schema)
+        added = conform(derive(entries, _folder=quote(folder)), self._ledger_schema)
         ledger = self._ledger(state).join(added, self._unit, "left_anti").unionByName(added)
         in_use = Observation()
         name = self._manifest.new_folder("ledger")

@@ -1,0 +1,68 @@
+"""Reading block-gzipped text in parallel.
+
+Large VCF files are nearly always BGZF: a series of small gzip members that each state their size
+(SAM specification, section 4.1). Spark would read such a file in a single task, and not at all if
+it is named ``.bgz``. Here each task finds the first block in its byte range and starts there.
+"""
+
+import gzip
+import io
+import re
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+
+from locusflow.runtime.frames import local_table
+
+SPLIT_BYTES = 8 * 2**20
+HEADER_BYTES = 18
+
+_MAX_BLOCK_BYTES = 2**16
+# The gzip magic, six free bytes, the extra field "BC", and the block's size less one.
+_BLOCK_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DOTALL)
+
+
+def is_bgzf(first_bytes: bytes) -> bool:
+    """Whether a file that begins with these ``HEADER_BYTES`` is block-gzipped."""
+    return _BLOCK_HEADER.match(first_bytes) is not None
+
+
+def read_bgzf(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The lines of files, given by URI and size, with their ``split`` and ``serial`` number in it."""
+    files = local_table(spark, sizes.items(), "file string, size bigint")
+    splits = files.selectExpr("file", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
+    n_splits = sum(size // split_bytes + 1 for size in sizes.values())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            lines = _lines_of_split(task["file"], task["split"], split_bytes)
+            columns = {name: pa.repeat(value, len(lines)) for name, value in task.items()}
+            columns |= {"serial": pa.array(range(len(lines)), pa.int64()), "line_text": pa.array(lines, pa.string())}
+            yield pa.record_batch(columns)
+
+    schema = "file string, split bigint, serial bigint, line_text string"
+    return splits.repartition(n_splits, "file", "split").mapInArrow(read, schema)
+
+
+def _lines_of_split(uri: str, offset: int, length: int) -> list[str]:
+    """The lines that follow a line feed in the blocks that start within a byte range."""
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
+    with filesystem.open_input_file(path) as file:
+        window = file.read_at(length + _MAX_BLOCK_BYTES, offset)
+        header = _BLOCK_HEADER.search(window)
+        first = beyond = header.start() if header else len(window)
+        while beyond < min(length, len(window)):
+            header = _BLOCK_HEADER.match(window, beyond)
+            if header is None:
+                raise ValueError(f"{uri} has no BGZF block at byte {offset + beyond}")
+            beyond += int.from_bytes(header[1], "little") + 1
+        text = gzip.GzipFile(fileobj=io.BytesIO(window[first:beyond])).read()
+        if offset > 0:
+            _, line_feed, text = text.partition(b"\n")
+            if not line_feed:
+                return []
+        file.seek(offset + beyond)
+        text += gzip.GzipFile(fileobj=file, mode="rb").readline()
+    return text.decode(errors="replace").removesuffix("\n").split("\n") if text else []

@@ -13,6 +13,11 @@ from locusflow.runtime.frames import local_table
 from locusflow.sources.schemas import INPUT_SCHEMAS
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One of the input tables from a Parquet file or folder."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
 class Inputs:
     """The tables of ``INPUT_SCHEMAS`` by name, as in ``inputs["sv_records"]``.
 
@@ -27,11 +32,7 @@ class Inputs:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Inputs:
         """Tables that are stored as ``<folder>/<name>.parquet``."""
-
-        def open_table(name: str) -> DataFrame:
-            return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-        return cls(spark, open_table)
+        return cls(spark, lambda name: read_table(spark, name, f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, **tables: DataFrame) -> Inputs:
@@ -52,11 +53,9 @@ class Inputs:
         """The inputs of those files that meet a SQL condition on ``input_files``."""
         return self.replacing(input_files=self["input_files"].where(condition))
 
-    def of_release(self, release: str | None) -> Inputs:
-        """The inputs of one genome release; all of them for ``None``."""
-        if release is None:
-            return self
-        condition = f"genome_release = {quote(check_release(release))}"
+    def of_release(self, release: str) -> Inputs:
+        """The inputs without the files and rows of other genome releases."""
+        condition = f"genome_release = {quote(check_release(release))} OR genome_release IS NULL"
 
         def open_table(name: str) -> DataFrame:
             table = self[name]

@@ -29,6 +29,16 @@ def _alike(a, b):
     return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-12) if inexact else a == b
 
 
+def rows_of(frame):
+    """A DataFrame as a list of dicts."""
+    return frame.toArrow().to_pylist()
+
+
+def assert_frame_equals(frame, expected):
+    """Assert that a DataFrame has the expected rows, in all of its own columns."""
+    assert_same_rows(rows_of(frame), expected, frame.columns)
+
+
 def assert_same_rows(actual, expected, columns):
     """Assert that two lists of dicts are the same multiset in the given columns."""
 

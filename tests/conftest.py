@@ -23,8 +23,17 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def event_log(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(event_log):
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_log),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimising compiler.
@@ -38,15 +47,32 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def spark_with(spark):
+    """Makes a session with other SQL settings, leaving the shared one as it is."""
+
+    def configured(settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return configured
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def tables(request, tmp_path_factory):
-    data = Path(os.environ["TEST_DATA_DIR"])
+def tables(request, data_folder, tmp_path_factory):
     if chosen := request.config.getoption("--tables", None):
-        return Tables(str(data / chosen))
+        return Tables(str(data_folder / chosen))
     folder = tmp_path_factory.mktemp("tables")
     made_up = odd_tables(request.config.getoption("--odd-seed", 7))
     for name in INPUT_SCHEMAS:
-        given = pq.read_table(data / "sf0.001" / f"{name}.parquet")
+        given = pq.read_table(data_folder / "sf0.001" / f"{name}.parquet")
         added = pa.Table.from_pylist(made_up[name], given.schema)
         pq.write_table(pa.concat_tables([given, added]), folder / f"{name}.parquet")
     return Tables(str(folder))
