@@ -37,7 +37,10 @@ def ancestry_components(cohort: DataFrame, markers_path: str, min_share: float =
     They are saved with their ``mean``, ``weight1`` and ``weight2`` at ``markers_path``, so that
     later samples can be projected. With under three samples or two markers the components are 0.
     """
-    dosage = f"if({is_autosome('chrom')} AND {is_carrier('zygosity')}, if(zygosity = 'hom_alt', 2, 1), 0)"
+    dosage = (
+        f"if({is_autosome('chrom')} AND {is_carrier('zygosity')}, if(zygosity = 'hom_alt', 2, 1), "
+        "0)"
+    )
     calls = materialize(
         explode_calls(cohort).selectExpr(*SAMPLE, *ALLELE, f"{dosage} AS dosage"), "dosages"
     )
@@ -60,15 +63,27 @@ def ancestry_components(cohort: DataFrame, markers_path: str, min_share: float =
 
     fitted = concurrently(*(partial(fit, *shape) for shape in shapes.collect()))
     weights = write_and_read(
-        union_all(fitted or [derive(markers, weight1="0D", weight2="0D")]).drop("n_samples"), markers_path
+        union_all(fitted or [derive(markers, weight1="0D", weight2="0D")]).drop("n_samples"),
+        markers_path,
     )
 
     offsets = summarize(
-        weights, ["release"], n_markers="count(*)", offset1="sum(mean * weight1)", offset2="sum(mean * weight2)"
+        weights,
+        ["release"],
+        n_markers="count(*)",
+        offset1="sum(mean * weight1)",
+        offset2="sum(mean * weight2)",
+    )
+    sums = summarize(
+        carried.join(weights, ALLELE),
+        SAMPLE,
+        sum1="sum(dosage * weight1)",
+        sum2="sum(dosage * weight2)",
     )
-    sums = summarize(carried.join(weights, ALLELE), SAMPLE, sum1="sum(dosage * weight1)", sum2="sum(dosage * weight2)")
     placed = samples.join(sums, SAMPLE, "left").join(offsets, "release", "left").fillna(0)
-    return placed.selectExpr("release", *SAMPLE, "n_markers", "sum1 - offset1 AS pc1", "sum2 - offset2 AS pc2")
+    return placed.selectExpr(
+        "release", *SAMPLE, "n_markers", "sum1 - offset1 AS pc1", "sum2 - offset2 AS pc2"
+    )
 
 
 def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
@@ -85,7 +100,9 @@ def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
         "matrix",
     )
     noise = ", ".join(f"xxhash64({i}, {marker}) / 9e18D" for i in range(_BLOCK_SIZE))
-    state = derive(markers, marker=marker, basis="CAST(array() AS ARRAY<DOUBLE>)", image=f"array({noise})")
+    state = derive(
+        markers, marker=marker, basis="CAST(array() AS ARRAY<DOUBLE>)", image=f"array({noise})"
+    )
     state, _, gram = _with_inner_products(state, 0, _BLOCK_SIZE)
     projected = np.zeros((0, 0))
     overlap = np.zeros((0, _BLOCK_SIZE))
@@ -93,7 +110,9 @@ def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
 
     for _ in range(_MAX_STEPS):
         n_old, width = len(projected), orthonormalizer.shape[1]
-        block = _combine("concat(basis, image)", np.vstack([-overlap @ orthonormalizer, orthonormalizer]))
+        block = _combine(
+            "concat(basis, image)", np.vstack([-overlap @ orthonormalizer, orthonormalizer])
+        )
         state = _with_covariance_product(derive(state, block=block), matrix, width)
         state, overlap, gram = _with_inner_products(state, n_old + width, width)
 
@@ -120,10 +139,14 @@ def _with_covariance_product(state: DataFrame, matrix: DataFrame, width: int) ->
         scores=_array([f"sum(dosage * block[{i}])" for i in columns]),
     )
     products = summarize(
-        matrix.join(scores, "sample"), ["marker"], product=_array([f"sum(dosage * scores[{i}])" for i in columns])
+        matrix.join(scores, "sample"),
+        ["marker"],
+        product=_array([f"sum(dosage * scores[{i}])" for i in columns]),
     )
     # Centring the sparse matrix would fill it, so the means' part is subtracted afterwards.
-    centres = summarize(state, ["release"], centre=_array([f"sum(mean * block[{i}])" for i in columns]))
+    centres = summarize(
+        state, ["release"], centre=_array([f"sum(mean * block[{i}])" for i in columns])
+    )
     return derive(
         state.join(products, "marker").join(centres, "release"),
         basis="concat(basis, block)",
@@ -131,7 +154,9 @@ def _with_covariance_product(state: DataFrame, matrix: DataFrame, width: int) ->
     ).drop("block", "product", "centre")
 
 
-def _with_inner_products(state: DataFrame, n_basis: int, width: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def _with_inner_products(
+    state: DataFrame, n_basis: int, width: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Write ``state``, and take the inner products of its image with its basis and with itself."""
     state = materialize(state, "lanczos")
     rows = summarize(
@@ -152,9 +177,11 @@ def _orthonormalizer(gram: np.ndarray, scale: float) -> np.ndarray:
 
 def _combine(vector: str, coefficients: np.ndarray) -> str:
     """The product of an array column with a small matrix."""
-    columns = _array([_array([f"{value!r}D" for value in column]) for column in coefficients.T.tolist()])
-    return f"""transform({columns}, factors ->
-        aggregate(zip_with({vector}, factors, (x, y) -> x * y), 0D, (total, term) -> total + term))"""
+    columns = _array(
+        [_array([f"{value!r}D" for value in column]) for column in coefficients.T.tolist()]
+    )
+    return f"""transform({columns}, factors -> aggregate(
+        zip_with({vector}, factors, (x, y) -> x * y), 0D, (total, term) -> total + term))"""
 
 
 def _array(elements: Sequence[str]) -> str:

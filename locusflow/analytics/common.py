@@ -21,7 +21,9 @@ SAMPLE = ["case_id", "sample_name"]
 
 def carried(cohort: DataFrame) -> DataFrame:
     """The cohort rows that have a carrier, with ``calls`` cut down to the carriers'."""
-    return derive(cohort, calls=f"filter(calls, c -> {is_carrier('c.zygosity')})").where("size(calls) > 0")
+    return derive(cohort, calls=f"filter(calls, c -> {is_carrier('c.zygosity')})").where(
+        "size(calls) > 0"
+    )
 
 
 def trio_calls(cohort: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,6 +50,8 @@ def rare_alleles(alleles: DataFrame, stored: DataFrame, below: float = RARE_BELO
 def damaged_genes(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Each allele once per Ensembl ``gene_id`` in which it changes a protein or a splice site."""
     ensembl = transcripts.where("gene_source = 'ensembl'")
-    pairs = with_coding_effect(with_region_terms(allele_transcript_pairs(alleles, ensembl, TOUCHING_FLANK)))
+    pairs = with_coding_effect(
+        with_region_terms(allele_transcript_pairs(alleles, ensembl, TOUCHING_FLANK))
+    )
     worst = summarize(pairs, [*ALLELE, "gene_id"], severity=f"min({severity('terms')})")
     return worst.where(f"severity <= {LEAST_DAMAGING_SEVERITY}").drop("severity")

@@ -38,7 +38,8 @@ def duplicate_samples(cohort: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
         "elements",
     )
     samples, n_samples = materialize_counted(
-        summarize(elements, ["sample"], n_alleles="count(*)", profile="bit_xor(xxhash64(allele))"), "samples"
+        summarize(elements, ["sample"], n_alleles="count(*)", profile="bit_xor(xxhash64(allele))"),
+        "samples",
     )
     representatives = summarize(samples, ["profile"], sample="min(sample)")
     profiles = elements.join(representatives, "sample").drop("sample")
@@ -47,20 +48,30 @@ def duplicate_samples(cohort: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     candidates = _band_collisions(sketches, n_samples, min_jaccard)
     plausible = materialize(_with_similar_sketches(candidates, sketches, min_jaccard), "candidates")
     similar = _exact_similarity(plausible, profiles).where(f"jaccard >= {min_jaccard!r}D")
-    equal = samples.selectExpr("profile AS a", "profile AS b", "n_alleles AS n_shared", "1D AS jaccard").distinct()
+    equal = samples.selectExpr(
+        "profile AS a", "profile AS b", "n_alleles AS n_shared", "1D AS jaccard"
+    ).distinct()
     mirrored = similar.selectExpr("b AS a", "a AS b", "n_shared", "jaccard")
 
     def side(name: str) -> DataFrame:
-        return samples.selectExpr(f"profile AS {name}", f"sample.case_id AS case_{name}", f"sample.sample_name AS sample_{name}")
+        return samples.selectExpr(
+            f"profile AS {name}",
+            f"sample.case_id AS case_{name}",
+            f"sample.sample_name AS sample_{name}",
+        )
 
     pairs = union_all([similar, mirrored, equal]).join(side("a"), "a").join(side("b"), "b")
-    return pairs.where("case_a < case_b").selectExpr("case_a", "sample_a", "case_b", "sample_b", "n_shared", "jaccard")
+    return pairs.where("case_a < case_b").selectExpr(
+        "case_a", "sample_a", "case_b", "sample_b", "n_shared", "jaccard"
+    )
 
 
 def _sketches(profiles: DataFrame) -> DataFrame:
     """Per profile, its size and the least allele hash in each slot that an allele falls into."""
     hashed = profiles.selectExpr("profile", "xxhash64(allele) AS hash")
-    slots = summarize(hashed, ["profile", f"{_slot('hash')} AS slot"], hash="min(hash)", n="count(*)")
+    slots = summarize(
+        hashed, ["profile", f"{_slot('hash')} AS slot"], hash="min(hash)", n="count(*)"
+    )
     return summarize(slots, ["profile"], n_alleles="sum(n)", sketch="collect_list(hash)")
 
 
@@ -83,11 +94,16 @@ def _band_collisions(sketches: DataFrame, n_samples: int, min_jaccard: float) ->
         .selectExpr("profile", "band", "explode(sketch) AS hash")
     )
     minima = {
-        f"min_{i}": f"min(shiftleft(xxhash64({i}, band, {_slot('hash')}), 32) | shiftrightunsigned(hash, 32))"
+        f"min_{i}": (
+            f"min(shiftleft(xxhash64({i}, band, {_slot('hash')}), 32) | shiftrightunsigned(hash, "
+            "32))"
+        )
         for i in range(band_length)
     }
     buckets = materialize(
-        summarize(rows, ["profile", "band"], **minima).selectExpr("profile", f"xxhash64({', '.join(minima)}) AS bucket"),
+        summarize(rows, ["profile", "band"], **minima).selectExpr(
+            "profile", f"xxhash64({', '.join(minima)}) AS bucket"
+        ),
         "buckets",
     )
     left, right = (buckets.withColumnRenamed("profile", name) for name in "ab")
@@ -96,17 +112,29 @@ def _band_collisions(sketches: DataFrame, n_samples: int, min_jaccard: float) ->
 
 def _with_similar_sketches(pairs: DataFrame, sketches: DataFrame, min_jaccard: float) -> DataFrame:
     for name in "ab":
-        side = sketches.selectExpr(f"profile AS {name}", f"n_alleles AS n_{name}", f"sketch AS sketch_{name}")
+        side = sketches.selectExpr(
+            f"profile AS {name}", f"n_alleles AS n_{name}", f"sketch AS sketch_{name}"
+        )
         pairs = pairs.join(side, name)
-    n_slots = f"size(array_distinct(transform(concat(sketch_a, sketch_b), hash -> {_slot('hash')})))"
+    n_slots = (
+        f"size(array_distinct(transform(concat(sketch_a, sketch_b), hash -> {_slot('hash')})))"
+    )
     agreement = f"size(array_intersect(sketch_a, sketch_b)) / {n_slots}"
-    return pairs.where(f"{agreement} >= {min_jaccard - _SKETCH_MARGIN!r}D").drop("sketch_a", "sketch_b")
+    return pairs.where(f"{agreement} >= {min_jaccard - _SKETCH_MARGIN!r}D").drop(
+        "sketch_a", "sketch_b"
+    )
 
 
 def _exact_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     of_a, of_b = (
-        pairs.join(profiles.withColumnRenamed("profile", name), name).selectExpr("a", "b", "n_a", "n_b", "allele")
+        pairs.join(profiles.withColumnRenamed("profile", name), name).selectExpr(
+            "a", "b", "n_a", "n_b", "allele"
+        )
         for name in "ab"
     )
-    shared = summarize(of_a.join(of_b, ["a", "b", "allele"], "left_semi"), ["a", "b", "n_a", "n_b"], n_shared="count(*)")
+    shared = summarize(
+        of_a.join(of_b, ["a", "b", "allele"], "left_semi"),
+        ["a", "b", "n_a", "n_b"],
+        n_shared="count(*)",
+    )
     return derive(shared, jaccard="n_shared / (n_a + n_b - n_shared)").drop("n_a", "n_b")

@@ -23,7 +23,9 @@ def _looked_up(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def rare_or_clinical(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -> DataFrame:
     """Each case's alleles that are rare in gnomAD or listed in ClinVar, with their ``carriers``."""
-    candidates = carried(cohort).selectExpr("case_id", *ALLELE_COLUMNS, "calls.sample_name AS carriers")
+    candidates = carried(cohort).selectExpr(
+        "case_id", *ALLELE_COLUMNS, "calls.sample_name AS carriers"
+    )
     return (
         _looked_up(candidates, stored)
         .selectExpr(
@@ -37,7 +39,9 @@ def rare_or_clinical(cohort: DataFrame, stored: DataFrame, below: float = RARE_B
     )
 
 
-def de_novo(cohort: DataFrame, members: DataFrame, min_depth: int = 10, min_quality: float = 20) -> DataFrame:
+def de_novo(
+    cohort: DataFrame, members: DataFrame, min_depth: int = 10, min_quality: float = 20
+) -> DataFrame:
     """Alleles of which a child has one copy while neither parent has a single read.
 
     All three calls must reach the given depth and quality.
@@ -45,17 +49,20 @@ def de_novo(cohort: DataFrame, members: DataFrame, min_depth: int = 10, min_qual
     conditions = ["child.zygosity IN ('het', 'hemi_alt')"]
     conditions += [f"{_lacks(parent)} AND {parent}.ad = 0" for parent in ("father", "mother")]
     conditions += [
-        f"{role}.dp >= {min_depth} AND {role}.gq >= {min_quality}" for role in ("child", "father", "mother")
+        f"{role}.dp >= {min_depth} AND {role}.gq >= {min_quality}"
+        for role in ("child", "father", "mother")
     ]
     return (
         trio_calls(cohort, members)
         .where(" AND ".join(conditions))
-        .selectExpr("case_id", "child.sample_name", *ALLELE_COLUMNS, "child.gt", "child.ad", "child.dp")
+        .selectExpr(
+            "case_id", "child.sample_name", *ALLELE_COLUMNS, "child.gt", "child.ad", "child.dp"
+        )
     )
 
 
 def recessive(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -> DataFrame:
-    """Rare alleles that all affected members of a case, and no unaffected one, have on every copy."""
+    """Rare alleles that all affected members, and no unaffected one, have on every copy."""
     every_copy = "c.zygosity IN ('hom_alt', 'hemi_alt')"
     segregating = cohort.where(
         f"""exists(calls, c -> c.affected)
@@ -73,7 +80,9 @@ def recessive(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -
     )
 
 
-def compound_heterozygous(cohort: DataFrame, members: DataFrame, qualifying: DataFrame) -> DataFrame:
+def compound_heterozygous(
+    cohort: DataFrame, members: DataFrame, qualifying: DataFrame
+) -> DataFrame:
     """Genes in which a child has one qualifying allele from the father and another from the mother.
 
     ``qualifying`` lists alleles with the ``gene_id`` that they count for. An allele's origin is
@@ -92,17 +101,25 @@ def compound_heterozygous(cohort: DataFrame, members: DataFrame, qualifying: Dat
     ).where("n_paternal > 0 AND n_maternal > 0")
 
 
-def second_hits(cohort: DataFrame, qualifying: DataFrame, svs: DataFrame, models: DataFrame) -> DataFrame:
+def second_hits(
+    cohort: DataFrame, qualifying: DataFrame, svs: DataFrame, models: DataFrame
+) -> DataFrame:
     """Genes in which one person has both a qualifying small variant and a deletion of exon bases.
 
     Either alone looks like a harmless carrier state. ``svs`` are described but unmerged.
     """
     key = ["set_id", *SAMPLE, "gene_id"]
-    small = carried(cohort).join(qualifying, ALLELE).selectExpr("*", "explode(calls.sample_name) AS sample_name")
+    small = (
+        carried(cohort)
+        .join(qualifying, ALLELE)
+        .selectExpr("*", "explode(calls.sample_name) AS sample_name")
+    )
     deletions = sample_evidence(svs.where("sv_type = 'DEL'")).where("contains(gt, '1')")
     losses = transcript_effects(deletions, models.where("gene_source = 'ensembl'"), flank=0).where(
         "effects[0] IN ('transcript_ablation', 'exon_loss_variant')"
     )
     n_calls = f"count(DISTINCT {', '.join(RECORD_ALLELE)})"
-    both = summarize(small, key, n_alleles="count(*)").join(summarize(losses, key, n_deletion_calls=n_calls), key)
+    both = summarize(small, key, n_alleles="count(*)").join(
+        summarize(losses, key, n_deletion_calls=n_calls), key
+    )
     return both.drop("set_id")

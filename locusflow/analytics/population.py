@@ -50,7 +50,9 @@ def newly_listed(before: DataFrame, after: DataFrame) -> DataFrame:
     """The alleles that are in the stored ClinVar table ``after`` an update but not ``before``."""
 
     def listed(table: DataFrame) -> DataFrame:
-        return table.selectExpr("release", "chrom", "start", "ref AS reference", "alt AS alternative")
+        return table.selectExpr(
+            "release", "chrom", "start", "ref AS reference", "alt AS alternative"
+        )
 
     return listed(after).join(listed(before), ALLELE, "left_anti")
 

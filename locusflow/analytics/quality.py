@@ -49,26 +49,37 @@ def sex_check(
         n_carried=f"count_if({informative})",
         het_share=f"avg(if({informative}, if(zygosity = 'het', 1D, 0D), NULL))",
     )
-    inferred = first_label({"unknown": f"n_carried < {min_alleles}", "male": f"het_share < {male_below!r}D"}, "female")
+    inferred = first_label(
+        {"unknown": f"n_carried < {min_alleles}", "male": f"het_share < {male_below!r}D"}, "female"
+    )
     return derive(shares, inferred_sex=inferred).selectExpr(
         *SAMPLE,
         "n_carried",
         "het_share",
         "inferred_sex",
         "declared_sex",
-        "'unknown' NOT IN (inferred_sex, declared_sex) AND inferred_sex != declared_sex AS conflict",
+        "'unknown' NOT IN (inferred_sex, declared_sex) "
+        "AND inferred_sex != declared_sex AS conflict",
     )
 
 
 def mendelian_errors(cohort: DataFrame, members: DataFrame) -> DataFrame:
     """Per trio, how many autosomal genotypes of the child cannot have come from the parents."""
-    copies = {f"{role}_copies": diploid_copies(f"{role}.zygosity") for role in ("child", "father", "mother")}
+    copies = {
+        f"{role}_copies": diploid_copies(f"{role}.zygosity")
+        for role in ("child", "father", "mother")
+    }
     fewest = "father_copies DIV 2 + mother_copies DIV 2"
     most = "least(father_copies, 1) + least(mother_copies, 1)"
     tested = f"{is_autosome('chrom')} AND {' + '.join(copies)} IS NOT NULL"
     rates = summarize(
         derive(trio_calls(cohort, members), **copies),
-        ["case_id", "child.sample_name AS sample_name", "father.sample_name AS father", "mother.sample_name AS mother"],
+        [
+            "case_id",
+            "child.sample_name AS sample_name",
+            "father.sample_name AS father",
+            "mother.sample_name AS mother",
+        ],
         n_tested=f"count_if({tested})",
         n_errors=f"count_if({tested} AND (child_copies < {fewest} OR child_copies > {most}))",
     )
@@ -84,12 +95,17 @@ def relatedness(cohort: DataFrame) -> DataFrame:
     """
     copies = f"if({is_autosome('chrom')}, {diploid_copies('c.zygosity')}, NULL)"
     patterns = summarize(
-        derive(cohort, pattern=f"transform(calls, c -> struct(c.sample_name AS name, {copies} AS copies))"),
+        derive(
+            cohort,
+            pattern=f"transform(calls, c -> struct(c.sample_name AS name, {copies} AS copies))",
+        ),
         ["case_id", "pattern"],
         n="count(*)",
     )
     firsts = patterns.selectExpr("*", "posexplode(pattern) AS (place, a)")
-    pairs = firsts.selectExpr("case_id", "n", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b")
+    pairs = firsts.selectExpr(
+        "case_id", "n", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b"
+    )
     both_called = "a.copies + b.copies IS NOT NULL"
     counts = summarize(
         pairs,
@@ -103,8 +119,10 @@ def relatedness(cohort: DataFrame) -> DataFrame:
 
 
 def caller_concordance(merged: DataFrame, sv_files: DataFrame) -> DataFrame:
-    """Per SV type, how many of ``caller_a``'s merged SVs ``caller_b`` confirmed where it ran too."""
-    events = summarize(merged, ["set_id", "survivor_uuid", "sv_type"], callers="collect_set(caller)")
+    """Per type, how many of ``caller_a``'s merged SVs ``caller_b`` confirmed where it ran too."""
+    events = summarize(
+        merged, ["set_id", "survivor_uuid", "sv_type"], callers="collect_set(caller)"
+    )
     ran = summarize(sv_files, ["set_id"], ran="collect_set(caller)")
     pairs = (
         events.join(ran, "set_id")

@@ -74,7 +74,9 @@ def _values(args: argparse.Namespace, *names: str) -> dict:
 
 def _submissions(args: argparse.Namespace) -> list[jobs.Submission]:
     if args.sheet is None:
-        return [jobs.Submission(args.set_id, args.calls, args.pedigree, args.coverage, args.case_id)]
+        return [
+            jobs.Submission(args.set_id, args.calls, args.pedigree, args.coverage, args.case_id)
+        ]
     with open(args.sheet, newline="", encoding="utf-8") as sheet:
         rows = csv.DictReader(sheet, delimiter="\t")
         if not {"set_id", "calls"} <= set(rows.fieldnames or ()):
@@ -92,7 +94,9 @@ def _submissions(args: argparse.Namespace) -> list[jobs.Submission]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="locusflow", description="Annotate genomic variants on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="locusflow", description="Annotate genomic variants on Spark."
+    )
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -141,12 +145,16 @@ def _add_annotation_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail if the store lacks a contig")
     parser.add_argument("--contig-pattern", default=AnnotationOptions.contig_pattern)
     parser.add_argument("--flank", type=int, default=AnnotationOptions.flank)
-    parser.add_argument("--compat", action="store_true", help="agree with existing variant databases")
+    parser.add_argument(
+        "--compat", action="store_true", help="agree with existing variant databases"
+    )
 
 
 def _add_sv_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--coverage", nargs="+", default=(), metavar="VCF")
-    parser.add_argument("--skip-filters", nargs="*", default=SvOptions.skip_filters, metavar="FILTER")
+    parser.add_argument(
+        "--skip-filters", nargs="*", default=SvOptions.skip_filters, metavar="FILTER"
+    )
     parser.add_argument("--mate-mode", choices=MATE_MODES, default=SvOptions.mate_mode)
     parser.add_argument("--min-overlap", type=float, default=SvOptions.min_overlap)
     parser.add_argument(

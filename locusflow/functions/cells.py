@@ -16,7 +16,9 @@ def cell_text(value: str, data_type: DataType) -> str:
     if isinstance(data_type, BooleanType):
         text = f"CASE WHEN {value} THEN 'TRUE' WHEN NOT {value} THEN 'FALSE' END"
     elif isinstance(data_type, ArrayType):
-        text = f"""if(size({value}) = 0, '{{}}', concat('{{"', array_join({value}, '","'), '"}}'))"""
+        text = (
+            f"""if(size({value}) = 0, '{{}}', concat('{{"', array_join({value}, '","'), '"}}'))"""
+        )
     else:
         text = f"CAST({value} AS STRING)"
     return f"coalesce({text}, '.')"
@@ -24,7 +26,9 @@ def cell_text(value: str, data_type: DataType) -> str:
 
 def parse_list_cell(cell: str) -> str:
     """The items of a ``{"a","b"}`` cell. Commas inside an item do not split it."""
-    return f"""if({cell} = '{{}}', array(), split(substring({cell}, 3, length({cell}) - 4), '","'))"""
+    return (
+        f"""if({cell} = '{{}}', array(), split(substring({cell}, 3, length({cell}) - 4), '","'))"""
+    )
 
 
 def json_cell(value: str) -> str:

@@ -39,7 +39,7 @@ def variant_type(reference: str, alternative: str) -> str:
 
 
 def subsequence(bases: str, position: str, length: str | None = None) -> str:
-    """``substring`` for long ASCII text. On bytes it seeks, where on text it walks from the start."""
+    """``substring`` for long ASCII text. On bytes it need not walk from the start."""
     return f"string(substring(binary({bases}), {position}{f', {length}' if length else ''}))"
 
 
@@ -50,7 +50,8 @@ def _shared_length(first: str, second: str, part: Callable[[str, str], str]) ->
     return f"""if({limit} = 0 OR {part(first, "1")} != {part(second, "1")}, 0, aggregate(
         sequence(length(bin({limit})) - 1, 0, -1), 0,
         (shared, power) -> if(
-            {tried} <= {limit} AND {part(first, tried)} = {part(second, tried)}, {tried}, shared)))"""
+            {tried} <= {limit} AND {part(first, tried)} = {part(second, tried)},
+            {tried}, shared)))"""
 
 
 def shared_prefix_length(first: str, second: str) -> str:

@@ -29,7 +29,9 @@ _FEATURES = {
 }
 
 
-def score_pathogenicity(clinvar: DataFrame, assembly: Assembly, stored: DataFrame, path: str) -> DataFrame:
+def score_pathogenicity(
+    clinvar: DataFrame, assembly: Assembly, stored: DataFrame, path: str
+) -> DataFrame:
     """Fit a model to ``clinvar_alleles``, save it at ``path``, and give each a ``score``.
 
     The model sees only an allele's bases, its population frequencies and its effects on
@@ -47,8 +49,14 @@ def score_pathogenicity(clinvar: DataFrame, assembly: Assembly, stored: DataFram
     in_bases = f"{is_bases('ref')} AND {is_bases('alt')}"
     normalized = materialize(normalize_alleles(listed.where(in_bases), assembly.genome), "clinvar")
     alleles = normalized.selectExpr(*ALLELE, "end").distinct()
-    effects = summarize(assembly.effects(alleles), ALLELE, terms="bit_or(terms)", exon_dist="min(exon_dist)")
-    described = normalized.join(effects, ALLELE, "left").join(catalogue_values(alleles, stored), ALLELE, "left")
+    effects = summarize(
+        assembly.effects(alleles), ALLELE, terms="bit_or(terms)", exon_dist="min(exon_dist)"
+    )
+    described = normalized.join(effects, ALLELE, "left").join(
+        catalogue_values(alleles, stored), ALLELE, "left"
+    )
     rows = union_all([described, listed.where(f"NOT ({in_bases})")])
-    scored = fit_and_score(derive(rows, start="pos"), [*CONTIG, "start", "ref", "alt"], _FEATURES, path)
+    scored = fit_and_score(
+        derive(rows, start="pos"), [*CONTIG, "start", "ref", "alt"], _FEATURES, path
+    )
     return scored.drop("predicted")

@@ -29,7 +29,9 @@ def coverage_files(files: DataFrame) -> DataFrame:
 def coverage_tracks(files: DataFrame) -> DataFrame:
     """For each set and sample, the last of its acceptable coverage files."""
     usable = coverage_files(files).where("ok")
-    tracks = usable.selectExpr("set_id", "get(sample_names, 0) AS sample_name", "release", "file_rank", "file_id")
+    tracks = usable.selectExpr(
+        "set_id", "get(sample_names, 0) AS sample_name", "release", "file_rank", "file_id"
+    )
     return last_wins(tracks, TRACK, ["file_rank", "file_id"]).drop("file_rank")
 
 
@@ -145,7 +147,9 @@ def gene_coverage(windows: DataFrame, transcripts: DataFrame, low_depth: float =
         n_low=f"sum(if(cv < {low_depth!r}D, hi - lo + 1, 0L))",
         mean_cv="sum(cv * (hi - lo + 1)) / sum(hi - lo + 1)",
     )
-    return depths.join(summarize(blocks, gene, n_exon_bases="sum(block_end - block_start + 1)"), gene)
+    return depths.join(
+        summarize(blocks, gene, n_exon_bases="sum(block_end - block_start + 1)"), gene
+    )
 
 
 def _exon_blocks(transcripts: DataFrame) -> DataFrame:

@@ -122,7 +122,9 @@ _EXON_TERMS = {
     "coding_sequence_variant": _WITHIN_CDS,
     "3_prime_UTR_exon_variant": _AFTER_CDS,
     "non_coding_transcript_exon_variant": "NOT coding",
-    "splice_region_variant": "s.spliced_lo AND hit_lo <= s.lo + 2 OR s.spliced_hi AND hit_hi >= s.hi - 2",
+    "splice_region_variant": (
+        "s.spliced_lo AND hit_lo <= s.lo + 2 OR s.spliced_hi AND hit_hi >= s.hi - 2"
+    ),
 }
 _INTRON_TERMS = {
     "5_prime_UTR_intron_variant": _BEFORE_CDS,
@@ -133,7 +135,9 @@ _INTRON_TERMS = {
     "splice_acceptor_variant": "hit_hi >= s.hi - 1",
     "splice_region_variant": f"{_hits('s.lo + 2', 's.lo + 7')} OR {_hits('s.hi - 7', 's.hi - 2')}",
 }
-_FLANK_TERMS = {"upstream_gene_variant": "hit_lo < tx_lo", "downstream_gene_variant": "hit_hi > tx_hi"}
+_FLANK_TERMS = {
+    "upstream_gene_variant": "hit_lo < tx_lo", "downstream_gene_variant": "hit_hi > tx_hi"
+}
 
 
 def with_region_terms(pairs: DataFrame) -> DataFrame:
@@ -196,7 +200,8 @@ def _changed_codons() -> str:
             cds_offset DIV 3 + 1 AS number,
             {translate_codons("old_codons", "chrom")} AS old,
             {translate_codons(new_codons, "chrom")} AS new,
-            length(old_codons) % 3 != 0 OR contains(concat(old_codons, put_in), 'N') AS unreadable)""",
+            length(old_codons) % 3 != 0 OR contains(concat(old_codons, put_in), 'N')
+                AS unreadable)""",
         exons=f"filter(segments, s -> s.is_exon AND {lo} <= {hi})",
         cds_offset=f"get(transform(exons, s -> int(s.before + {lo} - s.lo - utr5_length)), 0)",
         put_in=f"array_join(transform(exons, s -> {new_bases}), '')",
@@ -210,5 +215,7 @@ def _changed_codons() -> str:
 
 def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The pairs in which an allele affects coding sequence, with their ``coding_effect``."""
-    pairs = with_region_terms(allele_transcript_pairs(alleles, transcripts.where("coding"), TOUCHING_FLANK))
+    pairs = with_region_terms(
+        allele_transcript_pairs(alleles, transcripts.where("coding"), TOUCHING_FLANK)
+    )
     return with_coding_effect(pairs.where(has_term("region_terms", "coding_sequence_variant")))

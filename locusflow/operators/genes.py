@@ -58,11 +58,13 @@ def pair_genes(hits: DataFrame, nearest: DataFrame) -> DataFrame:
         for source in GENE_SOURCES
     )
     ids = "sort_array(array_compact(array_union(genic.gene_id, genic.alt_gene_id)))"
-    visited = derive(per_allele, visits=f"transform({ids}, id -> struct(id AS gene_key, {known_by_id}))")
+    visited = derive(
+        per_allele, visits=f"transform({ids}, id -> struct(id AS gene_key, {known_by_id}))"
+    )
 
     taken_ids = ", ".join(f"r.{source}.gene_id, r.{source}.alt_gene_id" for source in GENE_SOURCES)
-    gene_rows = f"""aggregate(visits, slice(visits, 1, 0), (found, visit) ->
-        if(exists(found, r -> visit.gene_key IN ({taken_ids})), found, concat(found, array(visit))))"""
+    gene_rows = f"""aggregate(visits, slice(visits, 1, 0), (found, visit) -> if(
+        exists(found, r -> visit.gene_key IN ({taken_ids})), found, concat(found, array(visit))))"""
     neighbours = ", ".join(f"{best('nearest', source)} AS {source}" for source in GENE_SOURCES)
     intergenic_row = f"""slice(
         array(struct('{INTERGENIC_KEY}' AS gene_key, {neighbours})), 1, least(size(nearest), 1))"""
@@ -87,7 +89,9 @@ def gene_columns() -> dict[str, str]:
 
 def join_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
     """Each row once per gene of its allele; once with ``NO_GENE_KEY`` if it has none."""
-    return derive(join_by_allele(rows, genes, "left"), gene_key=f"coalesce(gene_key, '{NO_GENE_KEY}')")
+    return derive(
+        join_by_allele(rows, genes, "left"), gene_key=f"coalesce(gene_key, '{NO_GENE_KEY}')"
+    )
 
 
 def cross_reference_groups(exon_rows: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ class Genome:
         tiles = summarize(
             pieces,
             ["tile_no", *CONTIG],
-            pieces=f"sort_array(collect_list(struct(piece_offset AS at, {upper_bases(text)} AS text)))",
+            pieces=(
+                f"sort_array(collect_list(struct(piece_offset AS at, {upper_bases(text)} AS text)))"
+            ),
         )
         joined = "array_join(pieces.text, '')"
         padded = f"""aggregate(pieces, '',

@@ -80,7 +80,9 @@ def with_hgvs_p(pairs: DataFrame) -> DataFrame:
         WHEN 'start_lost' THEN 'p.0?'
         WHEN 'stop_lost' THEN concat({substitution}, 'ext*?')
         ELSE {substitution} END"""
-    in_intron = f"exists(segments, s -> NOT s.is_exon AND {overlaps('s.lo', 's.hi', 'hit_lo', 'hit_hi')})"
+    in_intron = (
+        f"exists(segments, s -> NOT s.is_exon AND {overlaps('s.lo', 's.hi', 'hit_lo', 'hit_hi')})"
+    )
     in_transcript = overlaps("hit_lo", "hit_hi", "tx_lo", "tx_hi")
     hgvs_p = f"""CASE
         WHEN NOT coding OR reference = alternative OR NOT {in_transcript} THEN NULL
@@ -117,7 +119,9 @@ def _protein_change() -> str:
         _name_of_difference(),
         kept_bases=f"int(s.before + hit_lo - s.lo + if({_N_REMOVED} = 0, 1, 0))",
         skipped="int(greatest((kept_bases - utr5_length - length(alternative)) DIV 3 - 1, 0L))",
-        lead_in=translate_codons(subsequence("spliced", read_from, f"{codon_start} - {read_from}"), "chrom"),
+        lead_in=translate_codons(
+            subsequence("spliced", read_from, f"{codon_start} - {read_from}"), "chrom"
+        ),
         new_protein=protein(changed),
         old_protein=protein(subsequence("spliced", codon_start, old_length)),
         same=shared_prefix_length("old_protein", "new_protein"),
@@ -140,7 +144,10 @@ def _name_of_difference() -> str:
         return f"concat(substring(old_protein, {index}, 1), skipped + {index})"
 
     def residues(first: str, last: str) -> str:
-        return f"if({first} = {last}, {residue(first)}, concat({residue(first)}, '_', {residue(last)}))"
+        return (
+            f"if({first} = {last}, {residue(first)}, concat({residue(first)}, '_', "
+            f"{residue(last)}))"
+        )
 
     def stop_at(distance: str) -> str:
         return f"if(endswith(new_protein, '*'), string({distance}), '?')"
@@ -150,7 +157,8 @@ def _name_of_difference() -> str:
     n_new = "length(new_protein) - same"
     lost_span = residues("same + 1", "same + length(lost)")
     name = f"""CASE
-        WHEN old_protein = new_protein THEN if(contains(new_protein, '{UNKNOWN_RESIDUE}'), NULL, 'p.=')
+        WHEN old_protein = new_protein
+            THEN if(contains(new_protein, '{UNKNOWN_RESIDUE}'), NULL, 'p.=')
         WHEN skipped + same = 0 THEN 'p.0?'
         WHEN {old} IN ('', '{UNKNOWN_RESIDUE}') OR {new} IN ('', '{UNKNOWN_RESIDUE}') THEN NULL
         WHEN {old} = '*' AND lost != ''

@@ -35,7 +35,9 @@ def overlap_join(
     return (
         binned(left, left_span)
         .join(binned(right, right_span), ["_bin", *on])
-        .where(f"{overlaps(*left_span, *right_span)} AND _bin = {join_bin(first_shared, bin_shift)}")
+        .where(
+            f"{overlaps(*left_span, *right_span)} AND _bin = {join_bin(first_shared, bin_shift)}"
+        )
         .drop("_bin")
     )
 

@@ -29,7 +29,8 @@ def catalogue_values(alleles: DataFrame, stored: DataFrame) -> DataFrame:
     wanted alleles first, so a small case never shuffles the catalogues.
     """
     consulted = stored.where(
-        f"table_name != 'hgmd_locus' AND (release = 'GRCh37' OR NOT {is_in('table_name', _GRCH37_ONLY)})"
+        "table_name != 'hgmd_locus' AND (release = 'GRCh37' "
+        f"OR NOT {is_in('table_name', _GRCH37_ONLY)})"
     ).withColumnsRenamed({"ref": "reference", "alt": "alternative"})
     return summarize(
         consulted.join(alleles, ALLELE, "left_semi"),
@@ -79,10 +80,14 @@ def with_clinical_counts(spans: DataFrame, stored: DataFrame) -> DataFrame:
         entries,
         CONTIG,
         totals={
-            "clinvar_begun": lambda low, high: f"if(item_start BETWEEN {low} AND {high}, clinvar, 0)",
+            "clinvar_begun": (
+                lambda low, high: f"if(item_start BETWEEN {low} AND {high}, clinvar, 0)"
+            ),
             "hgmd_begun": lambda low, high: f"if(item_start BETWEEN {low} AND {high}, hgmd, 0)",
         },
-        at_end={"clinvar_out": f"if({runs_out}, clinvar, 0)", "hgmd_out": f"if({runs_out}, hgmd, 0)"},
+        at_end={
+            "clinvar_out": f"if({runs_out}, clinvar, 0)", "hgmd_out": f"if({runs_out}, hgmd, 0)"
+        },
     )
     return spans.join(materialize(counts, "counts"), [*CONTIG, "start", "end"], "left").selectExpr(
         *spans.columns,
@@ -92,7 +97,7 @@ def with_clinical_counts(spans: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def store_statistics(stored: DataFrame) -> DataFrame:
-    """Per table, release and contig: ``n_rows``, the range of starts, and ``row_no`` for display."""
+    """Per table, release and contig: ``n_rows``, the range of starts, and a ``row_no``."""
     counts = summarize(
         stored,
         ["table_name", *CONTIG],
@@ -100,7 +105,9 @@ def store_statistics(stored: DataFrame) -> DataFrame:
         min_start="min(start)",
         max_start="max(start)",
     )
-    return derive(counts, row_no="row_number() OVER (PARTITION BY table_name ORDER BY release, chrom)")
+    return derive(
+        counts, row_no="row_number() OVER (PARTITION BY table_name ORDER BY release, chrom)"
+    )
 
 
 def store_completeness(stored: DataFrame) -> DataFrame:
@@ -118,6 +125,8 @@ def store_completeness(stored: DataFrame) -> DataFrame:
         if (release, table, chrom) != ("GRCh37", "gnomad_genome_var", "Y")
     ]
     key = ["release", "table_name", "chrom"]
-    wanted = local_table(stored.sparkSession, expected, "release string, table_name string, chrom string")
+    wanted = local_table(
+        stored.sparkSession, expected, "release string, table_name string, chrom string"
+    )
     found = wanted.join(summarize(stored, key, n_rows="count(*)"), key, "left")
     return derive(found, n_rows="coalesce(n_rows, 0L)", ok="n_rows IS NOT NULL")

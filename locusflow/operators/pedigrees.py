@@ -12,7 +12,9 @@ def family_members(pedigree_rows: DataFrame, files: DataFrame) -> DataFrame:
 
     The last line about a person holds. Unknown parents and affection are null.
     """
-    rows = pedigree_rows.join(files_of_kind(files, "pedigree").select("file_id", "set_id"), "file_id")
+    rows = pedigree_rows.join(
+        files_of_kind(files, "pedigree").select("file_id", "set_id"), "file_id"
+    )
     first_families = summarize(
         pedigree_rows, ["file_id"], family_name="min_by(family_name, line_no)"
     )

@@ -88,7 +88,8 @@ def range_totals(
     )
 
     end_bins = f"""transform(
-        array_distinct(array(_first, _last)), bin -> struct({_ITEM_LEVEL} AS _level, bin AS _bin))"""
+        array_distinct(array(_first, _last)),
+        bin -> struct({_ITEM_LEVEL} AS _level, bin AS _bin))"""
     probes = derive(spans.selectExpr(*span_key).distinct(), _first=_FIRST_BIN, _last=_LAST_BIN)
     probes = probes.selectExpr("*", f"inline(concat({end_bins}, {_bins_between_ends()}))")
 

@@ -44,7 +44,9 @@ def _junction_is_stop() -> str:
 _CONSEQUENCES = {
     "transcript_ablation": f"{_WHOLE} AND sv_type = 'DEL'",
     "transcript_amplification": f"{_WHOLE} AND sv_type = 'DUP'",
-    "feature_truncation": f"sv_type = 'BND' OR sv_type IN ('DEL', 'INV') AND NOT {_WHOLE} AND NOT {_INTERNAL}",
+    "feature_truncation": (
+        f"sv_type = 'BND' OR sv_type IN ('DEL', 'INV') AND NOT {_WHOLE} AND NOT {_INTERNAL}"
+    ),
     "start_lost": f"{_REMOVES} AND {_HITS_START}",
     "stop_lost": f"{_REMOVES} AND {_HITS_STOP}",
     "frameshift_variant": "growth % 3 != 0",
@@ -84,7 +86,9 @@ def coding_consequences(svs: DataFrame, transcripts: DataFrame) -> DataFrame:
     spans = derive(svs, end="if(sv_type = 'INS', start, `end`)")
     measured = derive(
         derive(nearby_transcripts(spans, transcripts, flank=0), sv_lo=sv_lo, sv_hi=sv_hi),
-        exons_hit=f"filter(segments, s -> s.is_exon AND {overlaps('s.lo', 's.hi', 'sv_lo', 'sv_hi')})",
+        exons_hit=(
+            f"filter(segments, s -> s.is_exon AND {overlaps('s.lo', 's.hi', 'sv_lo', 'sv_hi')})"
+        ),
         coding_before=coding_bases("tx_lo", "sv_lo - 1"),
         coding_bases=coding_bases("sv_lo", "sv_hi"),
     )

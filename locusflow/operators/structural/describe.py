@@ -45,7 +45,9 @@ def judge_records(records: DataFrame, sv_files: DataFrame, options: SvOptions) -
     verdict = first_label(
         {
             "wrong_build": "NOT ok",
-            "filtered": f"arrays_overlap(split(filters, ';'), {string_array(options.skip_filters)})",
+            "filtered": (
+                f"arrays_overlap(split(filters, ';'), {string_array(options.skip_filters)})"
+            ),
             "no_alt": is_missing("alt_alleles"),
             "contig": f"NOT {matches_whole('chrom', options.contig_pattern)}",
             "bad_breakend": f"NOT {breakends.is_breakend(first_alt)} AND {is_bnd}",
@@ -70,8 +72,13 @@ def describe_alleles(judged: DataFrame) -> DataFrame:
         sv_type=f"if(alt LIKE '<%>', {symbol}, {declared})",
         stated_end=to_long(info_value("info", "END")),
     )
-    end = "CASE sv_type WHEN 'BND' THEN pos WHEN 'INS' THEN coalesce(stated_end, pos) ELSE stated_end END"
-    intervals = [f"get({info_list('info', key)}, {i})" for key in ("CIPOS", "CIEND") for i in (0, 1)]
+    end = (
+        "CASE sv_type WHEN 'BND' THEN pos WHEN 'INS' THEN coalesce(stated_end, pos) "
+        "ELSE stated_end END"
+    )
+    intervals = [
+        f"get({info_list('info', key)}, {i})" for key in ("CIPOS", "CIEND") for i in (0, 1)
+    ]
     numbers = dict(zip(INTERVAL_COLUMNS, intervals))
     numbers |= {name: info_value("info", name.upper()) for name in CARRIER_COLUMNS}
     placed = derive(
@@ -92,7 +99,9 @@ def describe_alleles(judged: DataFrame) -> DataFrame:
         "no_end": "`end` IS NULL",
         "end_before_start": "`end` < start",
     }
-    described = derive(placed, chromosome2=bare_contig("chromosome2"), rejection=first_label(faults))
+    described = derive(
+        placed, chromosome2=bare_contig("chromosome2"), rejection=first_label(faults)
+    )
     return described.drop("verdict", "pos", "stated_end", "info", "vcf_id", "alt_alleles")
 
 
@@ -140,8 +149,12 @@ def assign_ids(svs: DataFrame, options: SvOptions) -> DataFrame:
     """
     if options.sequential_ids:
         chunk = f"struct(file_rank, file_id, {LINE_RUN} AS run)"
-        numbered = with_row_number(svs, "sv_uuid", ["set_id"], chunk, ["line_no", "is_mate", "allele_no"])
-        return derive(numbered, sv_uuid="format_string('00000000-0000-0000-0000-%012x', sv_uuid - 1)")
+        numbered = with_row_number(
+            svs, "sv_uuid", ["set_id"], chunk, ["line_no", "is_mate", "allele_no"]
+        )
+        return derive(
+            numbered, sv_uuid="format_string('00000000-0000-0000-0000-%012x', sv_uuid - 1)"
+        )
     digest = "md5(concat_ws('/', set_id, file_id, line_no, allele_no, is_mate))"
     groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
     return derive(svs, sv_uuid=f"regexp_replace({digest}, '{groups}', '$1-$2-3$3-8$4-$5')")

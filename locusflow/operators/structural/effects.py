@@ -64,7 +64,9 @@ def feature_effects(effects: DataFrame) -> DataFrame:
     context = {}
     for source in GENE_SOURCES:
         first = f"if({source} IS NULL, NULL, struct(gene_key, {source} AS hit))"
-        context |= {f"n_{source}": f"count({source}) {per_sv}", f"first_{source}": f"min({first}) {per_sv}"}
+        context |= {
+            f"n_{source}": f"count({source}) {per_sv}", f"first_{source}": f"min({first}) {per_sv}"
+        }
     lone = first_label(
         {"refseq": "n_refseq = 1 AND n_ensembl > 0", "ensembl": "n_ensembl = 1 AND n_refseq > 0"}
     )
@@ -75,7 +77,10 @@ def feature_effects(effects: DataFrame) -> DataFrame:
 
     columns = []
     for source, other in zip(GENE_SOURCES, reversed(GENE_SOURCES)):
-        hit = f"if(lone = '{source}' AND gene_key = first_{other}.gene_key, first_{source}.hit, {source})"
+        hit = (
+            f"if(lone = '{source}' AND gene_key = first_{other}.gene_key, first_{source}.hit, "
+            f"{source})"
+        )
         columns += [
             f"{hit}.gene_id AS {source}_gene_id",
             f"{hit}.accession AS {source}_transcript_id",

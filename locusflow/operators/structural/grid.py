@@ -20,7 +20,10 @@ def _mesh(slack: str) -> str:
 def home_cell(first: str, second: str, slack: str) -> str:
     """The cell of an SV with two positions."""
     mesh = _mesh(slack)
-    return f"struct({mesh} AS mesh, shiftright({first}, {mesh}) AS x, shiftright({second}, {mesh}) AS y)"
+    return (
+        f"struct({mesh} AS mesh, shiftright({first}, {mesh}) AS x, shiftright({second}, "
+        f"{mesh}) AS y)"
+    )
 
 
 def partner_cells(

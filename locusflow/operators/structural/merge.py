@@ -81,7 +81,9 @@ def merge_calls(svs: DataFrame, sv_files: DataFrame, options: SvOptions) -> Data
     best = f"""array_min(transform(
         filter(_rivals, r -> r.turn < _call.turn AND {matching.matches("r", "_call")}),
         r -> struct({matching.distance("r", "_call")} AS distance, r.start, r.pos2, r.id AS id)))"""
-    merged = derive(_with_rivals(calls, kept, matching), survivor_uuid=f"coalesce({best}.id, sv_uuid)")
+    merged = derive(
+        _with_rivals(calls, kept, matching), survivor_uuid=f"coalesce({best}.id, sv_uuid)"
+    )
     return derive(merged, kept="survivor_uuid = sv_uuid").drop("_orientation", "_call", "_rivals")
 
 
@@ -119,7 +121,10 @@ def _sweep(pending: DataFrame, matching: _Matching) -> DataFrame:
     queues = summarize(
         earliest,
         block,
-        queue=f"sort_array(collect_list(struct(place, _call AS call, {at_home} AS home, false AS sure)))",
+        queue=(
+            f"sort_array(collect_list(struct(place, _call AS call, {at_home} AS home, "
+            "false AS sure)))"
+        ),
     )
     rival = matching.matches("s.call", "next.call")
     standing = f"""aggregate(queue, slice(queue, 1, 0), (standing, next) -> if(
@@ -147,7 +152,9 @@ def _with_rivals(calls: DataFrame, kept: DataFrame, matching: _Matching) -> Data
         (matching.slack("_call", ratio), matching.slack("_call", 1 / ratio)),
     )
     key = [*_KIND, "_cell"]
-    nearby = summarize(kept.selectExpr("*", f"explode({cells}) AS _cell"), key, _rivals="collect_list(_call)")
+    nearby = summarize(
+        kept.selectExpr("*", f"explode({cells}) AS _cell"), key, _rivals="collect_list(_call)"
+    )
     placed = derive(calls, _cell=home_cell("_call.start", "_call.pos2", matching.slack("_call")))
     return placed.join(nearby, key, "left").drop("_cell")
 

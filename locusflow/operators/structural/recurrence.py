@@ -30,7 +30,9 @@ def _matches(start: str, end: str, min_overlap: float) -> str:
 def _with_clique(spans: DataFrame, min_overlap: float) -> DataFrame:
     mesh = floor_log2(f"{_LENGTH} * {(1 - min_overlap) / 2!r}D")
     place = f"{mesh}, shiftright(start, {mesh}), shiftright(`end`, {mesh})"
-    return materialize(derive(spans, clique=f"concat_ws(' ', {', '.join(_KIND)}, {place})"), "spans")
+    return materialize(
+        derive(spans, clique=f"concat_ws(' ', {', '.join(_KIND)}, {place})"), "spans"
+    )
 
 
 def _nearby_cliques(probes: DataFrame, spans: DataFrame, min_overlap: float) -> DataFrame:
@@ -58,7 +60,9 @@ def _nearby_cliques(probes: DataFrame, spans: DataFrame, min_overlap: float) ->
     )
     placed = derive(probes, cell=home_cell("start", "`end`", overlap_slack(_LENGTH, min_overlap)))
     pairs = placed.join(boxes.selectExpr("*", f"explode({cells}) AS cell"), [*_KIND, "cell"])
-    closest = ("least(greatest(start, start_lo), start_hi)", "least(greatest(`end`, end_lo), end_hi)")
+    closest = (
+        "least(greatest(start, start_lo), start_hi)", "least(greatest(`end`, end_lo), end_hi)"
+    )
     wholly = " AND ".join(
         _matches(start, end, min_overlap)
         for start in ("start_lo", "start_hi")
@@ -125,7 +129,9 @@ def with_other_case_count(svs: DataFrame, min_overlap: float = 0.75) -> DataFram
     return calls.join(materialize(others, "carriers"), span).drop("clique")
 
 
-def _count_borderline_cases(spans: DataFrame, borderline: DataFrame, min_overlap: float) -> DataFrame:
+def _count_borderline_cases(
+    spans: DataFrame, borderline: DataFrame, min_overlap: float
+) -> DataFrame:
     """For each different span, count the cases that match it but not its whole clique.
 
     Among the spans with one start, a probe matches those whose end lies in some range. The ranges
@@ -138,15 +144,25 @@ def _count_borderline_cases(spans: DataFrame, borderline: DataFrame, min_overlap
         "low <= least(`end`, end_hi) AND high >= end_lo"
     )
     per_case = summarize(
-        ranges, [*column, "case_id", "greatest(low, end_lo) AS low"], high="max(least(high, end_hi))"
+        ranges,
+        [*column, "case_id", "greatest(low, end_lo) AS low"],
+        high="max(least(high, end_hi))",
     )
     steps = without_overlaps(per_case, [*column, "case_id"], "low", "high").selectExpr(
         *column, "stack(2, low, 1, high + 1, -1) AS (at_end, step)", "false AS is_span"
     )
-    asked = spans.selectExpr("clique", "start AS at_start", "`end` AS at_end", "0 AS step", "true AS is_span")
-    net = summarize(union_all([steps, asked]), [*column, "at_end"], step="sum(step)", is_span="bool_or(is_span)")
-    swept = derive(net, n_borderline="sum(step) OVER (PARTITION BY clique, at_start ORDER BY at_end)")
-    return swept.where("is_span").selectExpr("clique", "at_start AS start", "at_end AS `end`", "n_borderline")
+    asked = spans.selectExpr(
+        "clique", "start AS at_start", "`end` AS at_end", "0 AS step", "true AS is_span"
+    )
+    net = summarize(
+        union_all([steps, asked]), [*column, "at_end"], step="sum(step)", is_span="bool_or(is_span)"
+    )
+    swept = derive(
+        net, n_borderline="sum(step) OVER (PARTITION BY clique, at_start ORDER BY at_end)"
+    )
+    return swept.where("is_span").selectExpr(
+        "clique", "at_start AS start", "at_end AS `end`", "n_borderline"
+    )
 
 
 def _matching_ends(min_overlap: Fraction) -> tuple[str, str]:

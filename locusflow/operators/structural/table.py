@@ -43,7 +43,9 @@ def summarize_samples(calls: DataFrame, members: DataFrame, options: SvOptions)
     ``calls`` are rows of ``sample_evidence`` with their mean depth. A caller's own normalised
     coverage takes precedence over the track's.
     """
-    sexed = calls.join(members.selectExpr("set_id", "sample_name", "sex"), ["set_id", "sample_name"], "left")
+    sexed = calls.join(
+        members.selectExpr("set_id", "sample_name", "sex"), ["set_id", "sample_name"], "left"
+    )
     single_copy = f"sex = 'male' AND {is_x_specific('release', 'chrom', 'start', options.par)}"
     entries = derive(
         sexed,

@@ -55,5 +55,7 @@ def annotated_variants(calls: DataFrame, values: DataFrame, genes: DataFrame) ->
     per_gene = derive(genes, **gene_columns()).drop(*GENE_SOURCES)
     per_allele = per_gene.join(values, ALLELE, "full")
     summarized = with_genotype_cell(with_genotype_counts(calls))
-    rows = derive(join_genes(summarized, per_allele), bin=browser_bin("start", "`end`"), info="'{}'")
+    rows = derive(
+        join_genes(summarized, per_allele), bin=browser_bin("start", "`end`"), info="'{}'"
+    )
     return rows.selectExpr(*_ROW_KEY, *_EXPORTED)

@@ -46,4 +46,6 @@ class Assembly:
         pairs = self.effects(alleles, flank)
         if hgvs:
             pairs = with_hgvs_p(with_hgvs_c(pairs))
-        return pair_genes(worst_hit_per_gene(pairs), nearest_transcripts(alleles, self.transcripts, flank))
+        return pair_genes(
+            worst_hit_per_gene(pairs), nearest_transcripts(alleles, self.transcripts, flank)
+        )

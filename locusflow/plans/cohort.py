@@ -21,7 +21,9 @@ COHORT_SCHEMA = (
     "gt: string, zygosity: string, ad: int, dp: int, gq: double, gq_is_decimal: boolean>>"
 )
 
-_UTC_QUARTER = f"trunc(date_from_unix_date(int({floor_div('unix_seconds(received_at)', 86_400)})), 'quarter')"
+_UTC_QUARTER = (
+    f"trunc(date_from_unix_date(int({floor_div('unix_seconds(received_at)', 86_400)})), 'quarter')"
+)
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -52,8 +54,16 @@ def current_variants(
 class CohortTable:
     """Stored cohort rows. A case that is sent again replaces all its earlier rows at once."""
 
-    def __init__(self, spark: SparkSession, path: str, genome: Genome, options: AnnotationOptions = AnnotationOptions()):
-        self._table = UnitTable(spark, path, "case_id", COHORT_SCHEMA, "case_id bigint, set_id bigint")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        genome: Genome,
+        options: AnnotationOptions = AnnotationOptions(),
+    ):
+        self._table = UnitTable(
+            spark, path, "case_id", COHORT_SCHEMA, "case_id bigint, set_id bigint"
+        )
         self._genome = genome
         self._options = options
 
@@ -70,7 +80,9 @@ class CohortTable:
         """Work through a backlog, one UTC quarter of arrival at a time."""
         call_files = inputs["input_files"].where("kind = 'small_variants'")
         for (quarter,) in sorted(call_files.selectExpr(_UTC_QUARTER).distinct().collect()):
-            self.load(inputs.of_files(f"kind != 'small_variants' OR {_UTC_QUARTER} = DATE '{quarter}'"))
+            self.load(
+                inputs.of_files(f"kind != 'small_variants' OR {_UTC_QUARTER} = DATE '{quarter}'")
+            )
 
     def read(self) -> DataFrame:
         """The cohort rows of all cases."""

@@ -76,7 +76,9 @@ class SmallVariants:
     @cached_property
     def alleles(self) -> DataFrame:
         """The same rows, normalised."""
-        return normalize_alleles(self.split, self._genome or Genome.from_lines(self.inputs["genome_lines"]))
+        return normalize_alleles(
+            self.split, self._genome or Genome.from_lines(self.inputs["genome_lines"])
+        )
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -105,7 +107,9 @@ class SmallVariants:
         )
 
 
-def write_annotation(variants: SmallVariants, assembly: Assembly, store: LookupStore, output: Output) -> DataFrame:
+def write_annotation(
+    variants: SmallVariants, assembly: Assembly, store: LookupStore, output: Output
+) -> DataFrame:
     """Write the table ``variants`` to an output that has begun, and return it as read back."""
     annotated = variants.annotated(assembly, store.read())
     steps = [
@@ -113,7 +117,14 @@ def write_annotation(variants: SmallVariants, assembly: Assembly, store: LookupS
         partial(variants.report, output.reports),
     ]
     if output.tsv:
-        steps.append(partial(export_small_variants, annotated, variants.files.select("set_id"), output.export_path("variants")))
+        steps.append(
+            partial(
+                export_small_variants,
+                annotated,
+                variants.files.select("set_id"),
+                output.export_path("variants"),
+            )
+        )
     table, *_ = concurrently(*steps)
     output.finish(variants.inputs.spark)
     return table
@@ -127,7 +138,14 @@ class AnnotationBacklog:
     of the output, and their files are annotated again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, assembly: Assembly, stored: DataFrame, options: AnnotationOptions = AnnotationOptions()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        assembly: Assembly,
+        stored: DataFrame,
+        options: AnnotationOptions = AnnotationOptions(),
+    ):
         ledger_schema = "file_id bigint, set_id bigint, status string, run_no int"
         self._table = UnitTable(spark, path, "file_id", SMALL_VARIANT_SCHEMA, ledger_schema)
         self._assembly = assembly
@@ -143,7 +161,9 @@ class AnnotationBacklog:
     def pending(self, inputs: Inputs) -> SmallVariants:
         """The calls of the files that have no ledger entry."""
         files = inputs["input_files"].join(self._table.ledger(), "file_id", "left_anti")
-        return SmallVariants(inputs.replacing(input_files=files), self._options, self._assembly.genome)
+        return SmallVariants(
+            inputs.replacing(input_files=files), self._options, self._assembly.genome
+        )
 
     def stage(self, pending: SmallVariants) -> str:
         """Annotate into a folder that is not yet part of the output, and return its name."""
@@ -165,5 +185,12 @@ class AnnotationBacklog:
 
     def progress(self) -> DataFrame:
         """The ledger, with each file's ``n_rows`` and ``n_alleles`` counted from the output."""
-        counts = summarize(self.read(), ["file_id"], n_rows="count(*)", n_alleles="count(DISTINCT line_no, allele_no)")
-        return self._table.ledger().join(counts, "file_id", "left").fillna(0, ["n_rows", "n_alleles"])
+        counts = summarize(
+            self.read(),
+            ["file_id"],
+            n_rows="count(*)",
+            n_alleles="count(DISTINCT line_no, allele_no)",
+        )
+        return (
+            self._table.ledger().join(counts, "file_id", "left").fillna(0, ["n_rows", "n_alleles"])
+        )

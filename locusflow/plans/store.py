@@ -44,7 +44,9 @@ def _all_rows(
             records = records_in_region(records, region)
         files = inputs["input_files"].where(is_in("kind", kinds))
         genome = genome or Genome.from_lines(inputs["genome_lines"])
-        tables.append(catalogues.latest_statements(catalogues.frequency_statements(records, files, genome)))
+        tables.append(
+            catalogues.latest_statements(catalogues.frequency_statements(records, files, genome))
+        )
     if "clinvar" in kinds:
         tables.append(catalogues.clinvar_alleles(_tsv_entries(inputs, "clinvar")))
     if "hgmd" in kinds:
@@ -92,7 +94,10 @@ def import_catalogues(
         partial(reports.write_all, **findings),
     )
     counted, too_long = counting(rows, TOO_LONG)
-    store.replace(counted.where(f"NOT {TOO_LONG}"), [(TABLE_OF_KIND[kind], release) for kind, release in tables])
+    store.replace(
+        counted.where(f"NOT {TOO_LONG}"),
+        [(TABLE_OF_KIND[kind], release) for kind, release in tables],
+    )
     reports.note("too_long_alleles", too_long.get["n"], "left out of the store")
 
 
@@ -101,7 +106,9 @@ def record_versions(entries: DataFrame, store: LookupStore, reports: Reports) ->
     notes = catalogues.parse_release_notes(entries)
     concurrently(
         partial(store.upsert_versions, notes.where("ok")),
-        partial(reports.write, "rejected_notes", notes.where("NOT ok").selectExpr(*entries.columns)),
+        partial(
+            reports.write, "rejected_notes", notes.where("NOT ok").selectExpr(*entries.columns)
+        ),
     )
 
 
@@ -126,4 +133,6 @@ def self_test(
     gaps = store_completeness(stored).where(f"NOT ok AND {is_in('release', releases)}")
     if reports.write("store_gaps", gaps) and strict:
         names = derive(gaps, name="concat_ws(' ', release, table_name, chrom)").select("name")
-        raise IncompleteStoreError(f"the store lacks {', '.join(sorted(row.name for row in names.collect()))}")
+        raise IncompleteStoreError(
+            f"the store lacks {', '.join(sorted(row.name for row in names.collect()))}"
+        )

@@ -119,7 +119,8 @@ class StructuralVariants:
     def copy_number_calls(self) -> DataFrame:
         """Each sample's evidence and mean track depth for the unmerged copy-number variants."""
         changes, _ = concurrently(
-            lambda: materialize(self.described.where("depth_relevant"), "svs"), lambda: self.depth_tracks
+            lambda: materialize(self.described.where("depth_relevant"), "svs"),
+            lambda: self.depth_tracks,
         )
         return self._evidence_with_depth(changes)
 
@@ -133,7 +134,9 @@ class StructuralVariants:
     def feature_effects(self) -> DataFrame:
         """The genes that the merged SVs affect. SVs that were merged away give no rows."""
         models = transcript_models(self.inputs["transcript_exons"])
-        return feature_effects(transcript_effects(self.merged.where("kept"), models, self.options.flank))
+        return feature_effects(
+            transcript_effects(self.merged.where("kept"), models, self.options.flank)
+        )
 
     def report(self, reports: Reports) -> None:
         """Report doubtful files and skipped contigs, and quarantine unusable records and ALTs."""
@@ -157,7 +160,7 @@ class StructuralVariants:
 
 
 def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame, DataFrame]:
-    """Write ``svs`` and ``feature_effects`` to an output that has begun; return them as read back."""
+    """Write ``svs`` and ``feature_effects`` to an output that has begun; read them back."""
     concurrently(lambda: svs.kept, lambda: svs.depth_tracks)
     table, effects, *_ = concurrently(
         lambda: write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER),
@@ -168,7 +171,9 @@ def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame
     if output.tsv:
         concurrently(
             partial(export_svs, table, svs.files, output.export_path("svs"), output.opt_outs),
-            partial(export_feature_effects, effects, svs.files, output.export_path("feature_effects")),
+            partial(
+                export_feature_effects, effects, svs.files, output.export_path("feature_effects")
+            ),
         )
     output.finish(svs.inputs.spark)
     return table, effects

@@ -47,7 +47,10 @@ def _with_rare_damaging(spark: SparkSession, folder: str) -> tuple[SmallVariants
         partial(catalogue_rows, inputs, POPULATION_KINDS, assembly.genome),
         lambda: assembly.transcripts,
     )
-    return variants, materialize(damaged_genes(rare_alleles(alleles, stored), transcripts), "qualifying")
+    return (
+        variants,
+        materialize(damaged_genes(rare_alleles(alleles, stored), transcripts), "qualifying"),
+    )
 
 
 def case_set_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +91,17 @@ def recessive_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def compound_het_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Find genes in which a child has inherited a rare damaging allele from each parent."""
     variants, qualifying = _with_rare_damaging(spark, folder)
-    return inheritance.compound_heterozygous(cohort_rows(variants, qualifying), variants.members, qualifying)
+    return inheritance.compound_heterozygous(
+        cohort_rows(variants, qualifying), variants.members, qualifying
+    )
 
 
 def deletion_second_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Find genes in which one person has both an exon deletion and a rare damaging allele."""
     inputs = Inputs.from_parquet(spark, folder)
     (variants, qualifying), svs = concurrently(
-        partial(_with_rare_damaging, spark, folder), lambda: StructuralVariants(inputs, SV_OPTIONS).described
+        partial(_with_rare_damaging, spark, folder),
+        lambda: StructuralVariants(inputs, SV_OPTIONS).described,
     )
     models = transcript_models(inputs["transcript_exons"])
     return inheritance.second_hits(cohort_rows(variants, qualifying), qualifying, svs, models)
@@ -113,7 +119,8 @@ def clinvar_update_impact(spark: SparkSession, folder: str) -> DataFrame:
     before = catalogue_rows(variants.inputs.of_files(RECEIVED_EARLY), ["clinvar"])
     after = catalogue_rows(variants.inputs, ["clinvar"])
     added, _ = concurrently(
-        lambda: materialize(population.newly_listed(before, after), "listed"), lambda: variants.alleles
+        lambda: materialize(population.newly_listed(before, after), "listed"),
+        lambda: variants.alleles,
     )
     return population.carrier_counts(cohort_rows(variants, added))
 
@@ -146,18 +153,24 @@ def duplicate_sample_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def ancestry_components(spark: SparkSession, folder: str) -> DataFrame:
     """Place every sample on two principal components of common alleles; save the markers."""
-    return ancestry.ancestry_components(cohort_rows(_current(spark, folder)), scratch_path(spark, "markers"))
+    return ancestry.ancestry_components(
+        cohort_rows(_current(spark, folder)), scratch_path(spark, "markers")
+    )
 
 
 def approx_distinct_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many different alleles the call files hold, per contig and in all."""
-    return estimates.distinct_allele_counts(SmallVariants(Inputs.from_parquet(spark, folder)).alleles)
+    return estimates.distinct_allele_counts(
+        SmallVariants(Inputs.from_parquet(spark, folder)).alleles
+    )
 
 
 def approx_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the low, middle and high read depth of each sample's calls."""
     variants = SmallVariants(Inputs.from_parquet(spark, folder))
-    return estimates.depth_quantiles(explode_calls(with_calls(variants.split, file_people(variants.files))))
+    return estimates.depth_quantiles(
+        explode_calls(with_calls(variants.split, file_people(variants.files)))
+    )
 
 
 def approx_recurrent_alleles(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,4 +181,6 @@ def approx_recurrent_alleles(spark: SparkSession, folder: str) -> DataFrame:
         lambda: SmallVariants(inputs, OPTIONS, genome).alleles,
         partial(catalogue_rows, inputs, POPULATION_KINDS, genome),
     )
-    return estimates.recurrent_rare_alleles(alleles, stored).selectExpr(*ALLELE_COLUMNS, "n_calls AS approx_count")
+    return estimates.recurrent_rare_alleles(alleles, stored).selectExpr(
+        *ALLELE_COLUMNS, "n_calls AS approx_count"
+    )

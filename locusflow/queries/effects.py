@@ -29,7 +29,9 @@ def _with_exon_structure(spark: SparkSession, folder: str) -> tuple[SmallVariant
     inputs = Inputs.from_parquet(spark, folder)
     variants = SmallVariants(inputs, OPTIONS)
     models = with_segments(transcript_models(inputs["transcript_exons"]))
-    _, transcripts = concurrently(lambda: variants.distinct, lambda: materialize(models, "transcripts"))
+    _, transcripts = concurrently(
+        lambda: variants.distinct, lambda: materialize(models, "transcripts")
+    )
     return variants, transcripts
 
 
@@ -63,7 +65,9 @@ def nearest_transcript_join(spark: SparkSession, folder: str) -> DataFrame:
 def region_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Say where each allele falls in each transcript: flank, UTR, intron, splice site or CDS."""
     variants, transcripts = _with_exon_structure(spark, folder)
-    pairs = effects.with_region_terms(effects.allele_transcript_pairs(variants.distinct, transcripts))
+    pairs = effects.with_region_terms(
+        effects.allele_transcript_pairs(variants.distinct, transcripts)
+    )
     names = effects.term_list("region_terms", sorted(effects.TERMS))
     return _per_record(variants, pairs, *_TRANSCRIPT, f"{names} AS effects")
 
@@ -121,7 +125,9 @@ def gene_pairing(spark: SparkSession, folder: str) -> DataFrame:
         for field, name in (("gene_id", "gene_id"), ("accession", "transcript_id"))
     ]
     paired = assembly.genes(variants.distinct, hgvs=False).selectExpr(*ALLELE, "gene_key", *taken)
-    return genes.join_genes(variants.alleles.selectExpr(*RECORD_ALLELE, *ALLELE), paired).drop(*ALLELE)
+    return (
+        genes.join_genes(variants.alleles.selectExpr(*RECORD_ALLELE, *ALLELE), paired).drop(*ALLELE)
+    )
 
 
 def gene_xref_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ def queries_with_sql() -> list[str]:
 
 
 def plain_sql(query: str) -> str:
-    """One self-contained statement for a query, with all that it reads as common table expressions."""
+    """One self-contained statement for a query, with all that it reads in a WITH clause."""
     files = {path.stem: path for path in _FOLDER.rglob("*.sql")}
     needed: dict[str, str] = {}
 

@@ -32,8 +32,10 @@ def _new_store(spark: SparkSession) -> LookupStore:
     return LookupStore(spark, scratch_path(spark, "store"))
 
 
-def tested_store(inputs: Inputs, kinds: Sequence[str], output: Output, genome: Genome | None = None) -> LookupStore:
-    """Build a scratch store of some kinds of catalogue, and begin an annotation's output with it."""
+def tested_store(
+    inputs: Inputs, kinds: Sequence[str], output: Output, genome: Genome | None = None
+) -> LookupStore:
+    """Build a scratch store of some catalogues, and begin an annotation's output with it."""
     store = _new_store(inputs.spark)
     build_store(inputs, store, Reports.in_scratch(inputs.spark), kinds, genome=genome)
     output.begin(inputs.spark, store)
@@ -86,17 +88,24 @@ def lookup_store_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_region_rebuild(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
-    """Replace a full store's GRCh37 gnomAD exomes by one region of them, and summarise the store."""
+    """Replace a full store's GRCh37 gnomAD exomes by one region, and summarise the store."""
     inputs = Inputs.from_parquet(spark, folder)
     genome = Genome.from_lines(inputs["genome_lines"]).materialized()
     store = _new_store(spark)
     import_catalogues(inputs, store, Reports.in_scratch(spark), genome=genome)
-    import_catalogues(inputs.of_release("GRCh37"), store, Reports.in_scratch(spark), ["gnomad_exomes"], region, genome)
+    import_catalogues(
+        inputs.of_release("GRCh37"),
+        store,
+        Reports.in_scratch(spark),
+        ["gnomad_exomes"],
+        region,
+        genome,
+    )
     return lookups.store_statistics(store.read()).drop("row_no")
 
 
 def store_completeness(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Check that every frequency table has rows on every main contig; fail if ``strict`` and not."""
+    """Check that every frequency table has rows on every main contig; if ``strict``, insist."""
     rows = catalogue_rows(Inputs.from_parquet(spark, folder), POPULATION_KINDS)
     if strict:
         self_test(rows, Reports.in_scratch(spark), strict=True)
@@ -116,7 +125,9 @@ def release_info_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def db_info_export(spark: SparkSession, folder: str, tool_version: str = "1.0.0") -> DataFrame:
     """Write each release's catalogue versions as the provenance TSV, and read it back."""
     store = _new_store(spark)
-    record_versions(Inputs.from_parquet(spark, folder)["release_entries"], store, Reports.in_scratch(spark))
+    record_versions(
+        Inputs.from_parquet(spark, folder)["release_entries"], store, Reports.in_scratch(spark)
+    )
     path = f"{scratch_path(spark, 'db-info')}.tsv"
     export_versions(store.versions(), path, tool_version)
     columns = ["genomebuild", "db_name", "release"]

@@ -52,7 +52,9 @@ def _merged(svs: StructuralVariants, condition: str) -> DataFrame:
 
 def caller_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Recognise from its header which tool wrote each SV file."""
-    return detect_callers(Inputs.from_parquet(spark, folder)["input_files"]).select("file_id", "caller")
+    return detect_callers(Inputs.from_parquet(spark, folder)["input_files"]).select(
+        "file_id", "caller"
+    )
 
 
 def caller_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +110,14 @@ def sv_merge_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def sv_merge_breakends(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each set's breakends and insertions by their distance at both loci."""
     return _merged(_svs(spark, folder), IS_POINT).selectExpr(
-        *_SV, "chrom AS chromosome", "start", "chromosome2", "pos2", "sv_type", "kept", "survivor_uuid"
+        *_SV,
+        "chrom AS chromosome",
+        "start",
+        "chromosome2",
+        "pos2",
+        "sv_type",
+        "kept",
+        "survivor_uuid",
     )
 
 
@@ -127,7 +136,9 @@ def sv_coding_consequences(spark: SparkSession, folder: str) -> DataFrame:
     such as truncation, frameshift, a lost start or stop codon, or a broken splice site.
     """
     svs = _svs(spark, folder)
-    identified, transcripts = concurrently(lambda: svs.identified, lambda: Assembly(svs.inputs).transcripts)
+    identified, transcripts = concurrently(
+        lambda: svs.identified, lambda: Assembly(svs.inputs).transcripts
+    )
     return coding_consequences(identified, transcripts).selectExpr(
         *(*_SV, "gene_source", "accession", "gene_id", "sv_type", "first_exon", "last_exon"),
         *("coding_bases", "first_codon", "last_codon", "consequences"),
@@ -136,7 +147,9 @@ def sv_coding_consequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def sv_caller_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how often two callers that ran on the same sets confirm each other's SVs."""
-    svs = StructuralVariants(Inputs.from_parquet(spark, folder), replace(SV_OPTIONS, sequential_ids=False))
+    svs = StructuralVariants(
+        Inputs.from_parquet(spark, folder), replace(SV_OPTIONS, sequential_ids=False)
+    )
     return caller_concordance(svs.merged, svs.files)
 
 
@@ -144,7 +157,9 @@ def sv_background_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Count for each merged SV the other cases that have a matching one, to spot common events."""
     kept = _merged(_svs(spark, folder), f"NOT {IS_POINT}").where("kept AND case_id IS NOT NULL")
     spans = kept.selectExpr(*_SV, "case_id", *CONTIG, "start", "end", "sv_type")
-    return recurrence.with_other_case_count(spans).selectExpr(*_SV, "case_id", "release", *_SPAN, "n_other_cases")
+    return recurrence.with_other_case_count(spans).selectExpr(
+        *_SV, "case_id", "release", *_SPAN, "n_other_cases"
+    )
 
 
 def sv_cohort_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +196,9 @@ def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotate_sv_feature_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per merged SV and gene, pairing RefSeq with Ensembl, and read them back."""
-    return write_by_set(_svs(spark, folder).feature_effects(), scratch_path(spark, "feature-effects"))
+    return write_by_set(
+        _svs(spark, folder).feature_effects(), scratch_path(spark, "feature-effects")
+    )
 
 
 def _exported_svs(spark: SparkSession, folder: str, opt_outs: tuple[str, ...]) -> DataFrame:
@@ -216,7 +233,9 @@ def sv_tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "layouts")
     layouts = {f"{root}/full": (), f"{root}/legacy": SV_OPT_OUTS}
     concurrently(*(partial(export_svs, table, svs.files, *layout) for layout in layouts.items()))
-    calls = read_sv_tsv(spark, list(layouts)).selectExpr("*", "explode(genotype) AS (sample_name, call)")
+    calls = read_sv_tsv(spark, list(layouts)).selectExpr(
+        "*", "explode(genotype) AS (sample_name, call)"
+    )
     return calls.selectExpr(
         "split_part(document, '/', -2) AS layout",
         *(*_SV, "sample_name", "case_id", "chromosome", "start", "end", "sv_type", "chromosome2"),

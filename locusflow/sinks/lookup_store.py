@@ -16,7 +16,9 @@ STORE_SCHEMA = (
     "table_name string, release string, chrom string, start bigint, end bigint, ref string, "
     "alt string, het int, hom int, hemi int, af double, variation_name string"
 )
-_VERSIONS_SCHEMA = "genome_release string, db_name string, release string, batch_no int, entry_no bigint"
+_VERSIONS_SCHEMA = (
+    "genome_release string, db_name string, release string, batch_no int, entry_no bigint"
+)
 _TABLE_OF_ROW = "concat(table_name, '/', release)"
 
 
@@ -55,7 +57,9 @@ class LookupStore:
             .where(is_in(_TABLE_OF_ROW, [table for table in tables if tables[table] == folder]))
             for folder in sorted(set(tables.values()))
         ]
-        rows = conform(union_all(parts or [local_table(self._spark, [], STORE_SCHEMA)]), STORE_SCHEMA)
+        rows = conform(
+            union_all(parts or [local_table(self._spark, [], STORE_SCHEMA)]), STORE_SCHEMA
+        )
         return rows.where(self._in_view("release"))
 
     def replace(self, rows: DataFrame, tables: Iterable[tuple[str, str]] = ()) -> None:
@@ -74,12 +78,18 @@ class LookupStore:
             .parquet(self._manifest.path_of(folder))
         )
         emptied = {"/".join(table) for table in tables}
-        kept = {name: place for name, place in state.get("tables", {}).items() if name not in emptied}
+        kept = {
+            name: place for name, place in state.get("tables", {}).items() if name not in emptied
+        }
         self._manifest.publish(state, tables=kept | dict.fromkeys(written.get["tables"], folder))
 
     def versions(self) -> DataFrame:
         """The ``release`` that was last noted for each ``genome_release`` and ``db_name``."""
-        return self._versions.read().where(self._in_view("genome_release")).selectExpr("genome_release", "db_name", "release")
+        return (
+            self._versions.read()
+            .where(self._in_view("genome_release"))
+            .selectExpr("genome_release", "db_name", "release")
+        )
 
     def upsert_versions(self, notes: DataFrame) -> None:
         """Add ``parse_release_notes`` rows. Within one call, the greatest ``entry_no`` wins."""

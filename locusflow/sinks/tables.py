@@ -63,7 +63,9 @@ class UpsertTable(_StoredTable):
             while n_large < _MAX_PARTS // 2 and _outweighs_rest(parts[n_large:]):
                 n_large += 1
             parts = [*parts[:n_large], self._write(self._merged(parts[n_large:]))]
-        self._manifest.publish(state, parts=parts, batch_id=last_batch if batch_id is None else batch_id)
+        self._manifest.publish(
+            state, parts=parts, batch_id=last_batch if batch_id is None else batch_id
+        )
         return True
 
     def _merged(self, parts: list[dict]) -> DataFrame:

@@ -29,8 +29,10 @@ def is_bgzf(first_bytes: bytes) -> bool:
     return _BLOCK_HEADER.match(first_bytes) is not None
 
 
-def read_bgzf(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The lines of files, given by URI and size, with their ``split`` and ``serial`` number in it."""
+def read_bgzf(
+    spark: SparkSession, sizes: Mapping[str, int], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The lines of files, given by URI and size, with their ``split`` and ``serial`` in it."""
     files = local_table(spark, sizes.items(), "file string, size bigint")
     splits = files.selectExpr("file", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
     n_splits = sum(size // split_bytes + 1 for size in sizes.values())
@@ -39,7 +41,10 @@ def read_bgzf(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int =
         for task in (task for batch in batches for task in batch.to_pylist()):
             lines = _lines_of_split(task["file"], task["split"], split_bytes)
             columns = {name: pa.repeat(value, len(lines)) for name, value in task.items()}
-            columns |= {"serial": pa.array(range(len(lines)), pa.int64()), "line_text": pa.array(lines, pa.string())}
+            columns |= {
+                "serial": pa.array(range(len(lines)), pa.int64()),
+                "line_text": pa.array(lines, pa.string()),
+            }
             yield pa.record_batch(columns)
 
     schema = "file string, split bigint, serial bigint, line_text string"

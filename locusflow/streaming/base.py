@@ -15,7 +15,9 @@ from locusflow.sources.schemas import INPUT_SCHEMAS
 _REPLAY_FILE_BYTES = 64 * 2**20
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of an input table as a stream of the Parquet files that appear in a folder."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     if files_per_batch is not None:
@@ -67,7 +69,9 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).foreachBatch(self.process).start()
+        return (
+            writer.option("checkpointLocation", self._checkpoint).foreachBatch(self.process).start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

@@ -47,7 +47,9 @@ class _CallStream(StreamJob):
         self._options = options
 
     def _alleles(self, batch: DataFrame) -> DataFrame:
-        return normalize_alleles(split_alleles(batch, self._files, self._options.contig_pattern), self._genome)
+        return normalize_alleles(
+            split_alleles(batch, self._files, self._options.contig_pattern), self._genome
+        )
 
     def _counted(self, alleles: DataFrame) -> DataFrame:
         return with_genotype_counts(with_calls(alleles, self._people, self._options.par))
@@ -56,16 +58,28 @@ class _CallStream(StreamJob):
 class AlleleAnnotation(_CallStream):
     """Appends each called allele with its genotype counts and its frequencies in a store's rows."""
 
-    def __init__(self, inputs: Inputs, path: str, genome: Genome, stored: DataFrame, options: AnnotationOptions = AnnotationOptions()):
+    def __init__(
+        self,
+        inputs: Inputs,
+        path: str,
+        genome: Genome,
+        stored: DataFrame,
+        options: AnnotationOptions = AnnotationOptions(),
+    ):
         super().__init__(inputs, path, genome, options)
-        schema = f"{_CALLED_SCHEMA}, {_typed(COUNT_COLUMNS, 'int')}, in_clinvar boolean, {_typed(FREQUENCY_COLUMNS, 'double')}"
+        schema = (
+            f"{_CALLED_SCHEMA}, {_typed(COUNT_COLUMNS, 'int')}, in_clinvar boolean, "
+            f"{_typed(FREQUENCY_COLUMNS, 'double')}"
+        )
         self._annotated = UpsertTable(inputs.spark, f"{path}/alleles", schema)
         self._stored = stored
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alleles = self._alleles(batch)
         distinct = alleles.selectExpr(*ALLELE).distinct()
-        self._annotated.upsert(with_catalogue_values(self._counted(alleles), distinct, self._stored), batch_id)
+        self._annotated.upsert(
+            with_catalogue_values(self._counted(alleles), distinct, self._stored), batch_id
+        )
 
     def read(self) -> DataFrame:
         return self._annotated.read()
@@ -78,12 +92,21 @@ class CohortCounts(_CallStream):
     record, and a batch adds to the totals only the difference that it makes.
     """
 
-    def __init__(self, inputs: Inputs, path: str, genome: Genome, options: AnnotationOptions = AnnotationOptions()):
+    def __init__(
+        self,
+        inputs: Inputs,
+        path: str,
+        genome: Genome,
+        options: AnnotationOptions = AnnotationOptions(),
+    ):
         super().__init__(inputs, path, genome, options)
         totals = ["n_files", *CARRIER_COUNTS]
         self._latest = partial(last_wins, key=["file_id", *ALLELE], order=["line_no", "allele_no"])
         self._leaders = UpsertTable(
-            inputs.spark, f"{path}/leaders", f"{_CALLED_SCHEMA}, {_typed(CARRIER_COUNTS, 'int')}", self._latest
+            inputs.spark,
+            f"{path}/leaders",
+            f"{_CALLED_SCHEMA}, {_typed(CARRIER_COUNTS, 'int')}",
+            self._latest,
         )
         self._totals = UpsertTable(
             inputs.spark,
@@ -97,7 +120,9 @@ class CohortCounts(_CallStream):
         arrived = self._latest(self._counted(self._alleles(batch)).selectExpr(*key, *record))
         arrived = materialize(arrived, "arrived")
         known = history_of(self._leaders.read(), arrived, "file_id")
-        leading = arrived.join(known.selectExpr(*key, f"struct({', '.join(record)}) AS old"), key, "left").where(
+        leading = arrived.join(
+            known.selectExpr(*key, f"struct({', '.join(record)}) AS old"), key, "left"
+        ).where(
             "old IS NULL OR (line_no, allele_no) > (old.line_no, old.allele_no)"
         )
         changes = leading.selectExpr(
@@ -122,7 +147,9 @@ class FrequencyUpsert(StreamJob):
 
     def __init__(self, inputs: Inputs, path: str, genome: Genome):
         super().__init__(path)
-        self._tables = UpsertTable(inputs.spark, f"{path}/frequencies", _STATEMENTS_SCHEMA, catalogues.latest_statements)
+        self._tables = UpsertTable(
+            inputs.spark, f"{path}/frequencies", _STATEMENTS_SCHEMA, catalogues.latest_statements
+        )
         self._files = inputs["input_files"]
         self._genome = genome
 

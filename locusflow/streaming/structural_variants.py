@@ -19,7 +19,9 @@ _CALLS_SCHEMA = (
     f"{_ORIGIN}, file_rank int, sv_uuid string, sv_type string, chrom string, start bigint, "
     "end bigint, chromosome2 string, pos2 bigint, pe_orientation string"
 )
-_MERGED_SCHEMA = f"{_ORIGIN}, chromosome string, start bigint, end bigint, sv_type string, n_absorbed bigint"
+_MERGED_SCHEMA = (
+    f"{_ORIGIN}, chromosome string, start bigint, end bigint, sv_type string, n_absorbed bigint"
+)
 
 
 class SvMerge(StreamJob):
@@ -35,18 +37,27 @@ class SvMerge(StreamJob):
         self._options = replace(options, sequential_ids=False)
         self._files = StructuralVariants(inputs).checked_files
         self._calls = UpsertTable(inputs.spark, f"{path}/calls", _CALLS_SCHEMA)
-        self._merged = UnitTable(inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, "set_id bigint")
+        self._merged = UnitTable(
+            inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, "set_id bigint"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         options = self._options
         described = describe.describe_alleles(describe.judge_records(batch, self._files, options))
-        self._calls.upsert(describe.assign_ids(describe.add_mates(describe.accepted_svs(described), options), options), batch_id)
+        self._calls.upsert(
+            describe.assign_ids(
+                describe.add_mates(describe.accepted_svs(described), options), options
+            ),
+            batch_id,
+        )
 
         touched = self._files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
         sets = materialize(touched.select("set_id").distinct(), "sets")
         calls = history_of(self._calls.read(), sets, "set_id")
         survivors = summarize(
-            merge_calls(calls, self._files, options), ["set_id", "survivor_uuid AS sv_uuid"], n_absorbed="count(*) - 1"
+            merge_calls(calls, self._files, options),
+            ["set_id", "survivor_uuid AS sv_uuid"],
+            n_absorbed="count(*) - 1",
         )
         kept = calls.join(survivors, ["set_id", "sv_uuid"]).withColumnRenamed("chrom", "chromosome")
         self._merged.replace(kept, sets)

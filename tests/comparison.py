@@ -52,5 +52,7 @@ def assert_same_rows(actual, expected, columns):
                 for name, a, b in zip(columns, found, wanted)
                 if len(a) != len(b) or not all(map(_alike, a, b))
             }
-            assert not differing, f"(found, wanted) near {[c[0][1] for c in found[:6]]}: {differing}"
+            assert not differing, (
+                f"(found, wanted) near {[c[0][1] for c in found[:6]]}: {differing}"
+            )
     assert len(actual) == len(expected)

@@ -81,7 +81,9 @@ def tables(request, data_folder, tmp_path_factory):
 @pytest.fixture(scope="session")
 def results(request, spark, tables):
     """The result of each query on ``tables``. Those that selected tests name are started early."""
-    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    parameters = [
+        item.callspec.params for item in request.session.items if hasattr(item, "callspec")
+    ]
     with QueryRuns(spark, tables.folder) as runs:
         for query in (given["query"] for given in parameters if "query" in given):
             runs.start(query)

@@ -11,7 +11,9 @@ from locusflow.sources.schemas import INPUT_SCHEMAS
 from tests.naive.values import reverse_complement
 
 _INTRON = "GT" + "C" * 26 + "AG"
-_EXONS = ["GGCACC" + "ATGAAAGCTGCCGGTTGTTGGTAT", "CTGTTAGAAT", "CTACTCGTCAATAA" + "GGTCCTTGACTAGCTA"]
+_EXONS = [
+    "GGCACC" + "ATGAAAGCTGCCGGTTGTTGGTAT", "CTGTTAGAAT", "CTACTCGTCAATAA" + "GGTCCTTGACTAGCTA"
+]
 SEQUENCE = "C" * 10 + _INTRON.join(_EXONS) + "C" * 10
 
 
@@ -25,8 +27,15 @@ def example_assembly(spark):
     exons = []
     for exon in ((11, 40), (71, 80), (111, 140)):
         exons.append(("plus", "GRCh37", "refseq", "1", None, "1", "+", 17, 124, *exon))
-        exons.append(("minus", "GRCh37", "refseq", "2", None, "2", "-", *mirrored(17, 124), *mirrored(*exon)))
+        exons.append(
+            ("minus", "GRCh37", "refseq", "2", None, "2", "-", *mirrored(17, 124), *mirrored(*exon))
+        )
     tables = {"genome_lines": lines, "transcript_exons": exons}
     return Assembly(
-        Inputs.from_tables(spark, **{name: local_table(spark, rows, INPUT_SCHEMAS[name]) for name, rows in tables.items()})
+        Inputs.from_tables(
+            spark,
+            **{
+                name: local_table(spark, rows, INPUT_SCHEMAS[name]) for name, rows in tables.items()
+            },
+        )
     )

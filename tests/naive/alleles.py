@@ -38,7 +38,14 @@ def _call(name, cell, allele_no, hemizygous):
     depth = element(cell.get("AD"), allele_no)
     ad = 0 if missing(cell.get("AD")) else -1 if depth is None else integer(depth, 0)
     gq = integer(cell.get("GQ"), decimal(cell.get("SQ")) or 0)
-    return dict(sample_name=name, gt=gt, ad=ad, dp=integer(cell.get("DP"), 0), gq=gq, zygosity=zygosity(gt, hemizygous))
+    return dict(
+        sample_name=name,
+        gt=gt,
+        ad=ad,
+        dp=integer(cell.get("DP"), 0),
+        gq=gq,
+        zygosity=zygosity(gt, hemizygous),
+    )
 
 
 @cache
@@ -49,7 +56,11 @@ def allele_split(t):
         if file["file_id"] not in builds or not MAIN_CONTIG.fullmatch(record["chrom"]):
             continue
         release, chrom = file["genome_release"], bare(record["chrom"])
-        shown = record["chrom"].removeprefix("chr") if builds[file["file_id"]] == "HG19" else record["chrom"]
+        shown = (
+            record["chrom"].removeprefix("chr")
+            if builds[file["file_id"]] == "HG19"
+            else record["chrom"]
+        )
         single_x = on_single_x(release, chrom, record["pos"])
         for allele_no, alt in enumerate((record["alt_alleles"] or "").split(","), 1):
             if is_bases(alt):
@@ -59,9 +70,13 @@ def allele_split(t):
                 ]
                 rows.append(
                     dict(file_id=file["file_id"], line_no=record["line_no"], allele_no=allele_no)
-                    | dict(set_id=file["set_id"], case_id=file["case_id"], release=release, chrom=chrom)
+                    | dict(
+                        set_id=file["set_id"], case_id=file["case_id"], release=release, chrom=chrom
+                    )
                     | dict(chromosome=shown, chromosome_no=contig_number(chrom), pos=record["pos"])
-                    | dict(reference=record["ref_allele"].upper(), alternative=alt.upper(), calls=calls)
+                    | dict(
+                        reference=record["ref_allele"].upper(), alternative=alt.upper(), calls=calls
+                    )
                 )
     return rows
 
@@ -73,7 +88,16 @@ def normalize_alleles(t):
         bases = genome(t)[row["release"], row["chrom"]]
         start, ref, alt = normalize(bases, row["pos"], row["reference"], row["alternative"])
         var_type = "indel" if len(ref) != len(alt) else "snv" if len(ref) == 1 else "mnv"
-        rows.append(row | dict(start=start, end=start + len(ref) - 1, reference=ref, alternative=alt, var_type=var_type))
+        rows.append(
+            row
+            | dict(
+                start=start,
+                end=start + len(ref) - 1,
+                reference=ref,
+                alternative=alt,
+                var_type=var_type,
+            )
+        )
     return rows
 
 
@@ -82,12 +106,19 @@ def genotype_recode(t):
 
 
 def genotype_counts(t):
-    return [row | zygosity_counts([call["zygosity"] for call in row["calls"]]) for row in allele_split(t)]
+    return [
+        row | zygosity_counts([call["zygosity"] for call in row["calls"]])
+        for row in allele_split(t)
+    ]
 
 
 def genotype_cell(calls):
     template = '"{name}":{{"gt":"{gt}","ad":{ad},"dp":{dp},"gq":{gq}}}'.replace('"', '"""')
-    return "{" + ",".join(template.format(name=c["sample_name"].replace('"""', ""), **c) for c in calls) + "}"
+    return (
+        "{"
+        + ",".join(template.format(name=c["sample_name"].replace('"""', ""), **c) for c in calls)
+        + "}"
+    )
 
 
 def genotype_map(t):
@@ -96,7 +127,15 @@ def genotype_map(t):
 
 @cache
 def frequency_join(t):
-    stored = indexed(stream_frequency_upsert(t) + clinvar_import(t), "table_name", "release", "chrom", "start", "ref", "alt")
+    stored = indexed(
+        stream_frequency_upsert(t) + clinvar_import(t),
+        "table_name",
+        "release",
+        "chrom",
+        "start",
+        "ref",
+        "alt",
+    )
     rows = []
     for row in normalize_alleles(t):
         allele = key_of(row, ALLELE)
@@ -105,7 +144,9 @@ def frequency_join(t):
             consulted = row["release"] == "GRCh37" or kind.startswith("gnomad")
             match = stored.get((table, *allele), {}) if consulted else {}
             values["listed_in"] += [kind] if match else []
-            for name, column in dict(frequency="af", homozygous="hom", heterozygous="het", hemizygous="hemi").items():
+            for name, column in dict(
+                frequency="af", homozygous="hom", heterozygous="het", hemizygous="hemi"
+            ).items():
                 values[f"{kind}_{name}"] = match.get(column, 0)
         values["max_frequency"] = max(values[f"{kind}_frequency"] for kind in FREQUENCY_TABLES)
         rows.append(row | values)
@@ -119,24 +160,40 @@ def stream_annotate_alleles(t):
 def stream_cohort_counts(t):
     last_per_file = indexed(normalize_alleles(t), "file_id", *ALLELE).values()
     return [
-        rows[0] | dict(n_files=len(rows)) | {n: sum(r[n] for r in rows) for n in ("num_het", "num_hom_alt", "num_hemi_alt")}
+        rows[0]
+        | dict(n_files=len(rows))
+        | {n: sum(r[n] for r in rows) for n in ("num_het", "num_hom_alt", "num_hemi_alt")}
         for rows in grouped(last_per_file, *ALLELE).values()
     ]
 
 
 def reference_allele_check(t):
-    counts = {i: dict(file_id=i, n_match=0, n_mismatch=0, n_unknown=0) for i in t.files("small_variants")}
+    counts = {
+        i: dict(file_id=i, n_match=0, n_mismatch=0, n_unknown=0) for i in t.files("small_variants")
+    }
     for record, file in t.with_files("small_variant_records", "small_variants"):
-        bases, ref = genome(t)[file["genome_release"], bare(record["chrom"])], record["ref_allele"].upper()
+        bases, ref = (
+            genome(t)[file["genome_release"], bare(record["chrom"])], record["ref_allele"].upper()
+        )
         found = "".join(bases.get(record["pos"] + i, "N") for i in range(len(ref)))
-        counts[file["file_id"]]["n_unknown" if "N" in found else "n_match" if found == ref else "n_mismatch"] += 1
-    return [c | dict(mismatch_rate=ratio(c["n_mismatch"], c["n_match"] + c["n_mismatch"])) for c in counts.values()]
+        counts[file["file_id"]][
+            "n_unknown" if "N" in found else "n_match" if found == ref else "n_mismatch"
+        ] += 1
+    return [
+        c | dict(mismatch_rate=ratio(c["n_mismatch"], c["n_match"] + c["n_mismatch"]))
+        for c in counts.values()
+    ]
 
 
 def hgmd_locus_overlap(t):
     loci = grouped(hgmd_import(t), "release", "chrom")
     return [
-        row | dict(locus_start=locus["start"], locus_end=locus["end"], variation_name=locus["variation_name"])
+        row
+        | dict(
+            locus_start=locus["start"],
+            locus_end=locus["end"],
+            variation_name=locus["variation_name"],
+        )
         for row in normalize_alleles(t)
         for locus in loci[row["release"], row["chrom"]]
         if shared(row["start"], row["end"], locus["start"] + 1, locus["end"])

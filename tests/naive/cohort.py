@@ -30,9 +30,15 @@ COPIES = {"hom_ref": 0, "het": 1, "hom_alt": 2}
 @cache
 def case_set_upsert(t):
     accepted, people = accepted_builds(t), indexed(pedigree_scan(t), "set_id", "sample_name")
-    files = [f for f in t.files("small_variants").values() if f["file_id"] in accepted and f["case_id"] is not None]
+    files = [
+        f
+        for f in t.files("small_variants").values()
+        if f["file_id"] in accepted and f["case_id"] is not None
+    ]
     current = {max(f["set_id"] for f in group) for group in grouped(files, "case_id").values()}
-    alleles = indexed([row for row in frequency_join(t) if row["set_id"] in current], "case_id", *ALLELE)
+    alleles = indexed(
+        [row for row in frequency_join(t) if row["set_id"] in current], "case_id", *ALLELE
+    )
     stranger = dict(sex="unknown", affected=None, father=None, mother=None)
     return [
         people.get((row["set_id"], call["sample_name"]), stranger) | row | call
@@ -54,18 +60,28 @@ def _trio_calls(t):
 
 def _qualifying_genes(t, call):
     hits = analyses(t)[key_of(call, ALLELE)]["worst"] if call["max_frequency"] < 0.01 else []
-    return [hit["gene_id"] for hit in hits if hit["gene_source"] == "ensembl" and hit["severity"] <= 9]
+    return [
+        hit["gene_id"] for hit in hits if hit["gene_source"] == "ensembl" and hit["severity"] <= 9
+    ]
 
 
 def _qualifying_calls(t):
-    return [call | dict(gene_id=gene) for call in carrier_calls(t) for gene in _qualifying_genes(t, call)]
+    return [
+        call | dict(gene_id=gene)
+        for call in carrier_calls(t)
+        for gene in _qualifying_genes(t, call)
+    ]
 
 
 def rare_or_clinvar_variants(t):
     rows = [
         calls[0]
         | dict(carriers=sorted(call["sample_name"] for call in calls))
-        | dict(gnomad_frequency=max(calls[0]["gnomad_exomes_frequency"], calls[0]["gnomad_genomes_frequency"]))
+        | dict(
+            gnomad_frequency=max(
+                calls[0]["gnomad_exomes_frequency"], calls[0]["gnomad_genomes_frequency"]
+            )
+        )
         for calls in grouped(carrier_calls(t), "case_id", *ALLELE).values()
     ]
     return [row for row in rows if row["gnomad_frequency"] < 0.01 or row["in_clinvar"]]
@@ -78,7 +94,12 @@ def cohort_allele_frequencies(t):
         row = calls[0] | zygosity_counts([call["zygosity"] for call in calls])
         n_cases = len({call["case_id"] for call in calls})
         rows.append(
-            row | dict(allele_count=len(calls) + row["num_hom_alt"], n_cases=n_cases, case_frequency=n_cases / n_all[row["release"]])
+            row
+            | dict(
+                allele_count=len(calls) + row["num_hom_alt"],
+                n_cases=n_cases,
+                case_frequency=n_cases / n_all[row["release"]],
+            )
         )
     return rows
 
@@ -96,7 +117,10 @@ def de_novo_candidates(t):
 def recessive_candidates(t):
     rows = []
     for calls in grouped(case_set_upsert(t), "case_id", *ALLELE).values():
-        ill, well = ([call["zygosity"] for call in calls if call["affected"] is state] for state in (True, False))
+        ill, well = (
+            [call["zygosity"] for call in calls if call["affected"] is state]
+            for state in (True, False)
+        )
         segregates = ill and set(ill) <= set(EVERY_COPY) and not set(well) & set(EVERY_COPY)
         if segregates and calls[0]["max_frequency"] < 0.01:
             rows.append(calls[0] | dict(n_affected=len(ill), n_unaffected_het=well.count("het")))
@@ -107,16 +131,26 @@ def compound_het_genes(t):
     counts = defaultdict(Counter)
     for child, father, mother in _trio_calls(t):
         for name, giver, other in (("n_paternal", father, mother), ("n_maternal", mother, father)):
-            if child["zygosity"] == "het" and giver["zygosity"] in CARRIER and other["zygosity"] in WITHOUT_ALLELE:
+            if (
+                child["zygosity"] == "het"
+                and giver["zygosity"] in CARRIER
+                and other["zygosity"] in WITHOUT_ALLELE
+            ):
                 for gene in _qualifying_genes(t, child):
                     counts[child["case_id"], child["sample_name"], gene][name] += 1
-    return [dict(zip(("case_id", "sample_name", "gene_id"), key), **n) for key, n in counts.items() if len(n) == 2]
+    return [
+        dict(zip(("case_id", "sample_name", "gene_id"), key), **n)
+        for key, n in counts.items()
+        if len(n) == 2
+    ]
 
 
 def deletion_second_hits(t):
     deletions = defaultdict(set)
     for hit in sv_effects(t):
-        if hit["gene_source"] == "ensembl" and hit["effects"][0] in ("transcript_ablation", "exon_loss_variant"):
+        if hit["gene_source"] == "ensembl" and hit["effects"][0] in (
+            "transcript_ablation", "exon_loss_variant"
+        ):
             for name, cell in hit["sv"]["cells"].items():
                 if "1" in evidence(hit["sv"], cell)["gt"]:
                     deletions[hit["set_id"], name, hit["gene_id"]].add(hit["sv_uuid"])
@@ -144,7 +178,11 @@ def clinvar_update_impact(t):
     before = clinvar_import(t, lambda file: file["received_at"] < CUT_OFF)
     added = set(indexed(clinvar_import(t), *key)) - set(indexed(before, *key))
     groups = grouped(carrier_calls(t), "case_id", *ALLELE)
-    return [calls[0] | dict(n_carriers=len(calls)) for group, calls in groups.items() if group[1:] in added]
+    return [
+        calls[0] | dict(n_carriers=len(calls))
+        for group, calls in groups.items()
+        if group[1:] in added
+    ]
 
 
 def sample_qc_metrics(t):
@@ -152,12 +190,21 @@ def sample_qc_metrics(t):
     for calls in grouped(case_set_upsert(t), "case_id", "sample_name").values():
         n = Counter(call["zygosity"] for call in calls)
         carried = [call for call in calls if call["zygosity"] in CARRIER]
-        snvs = [{call["reference"], call["alternative"]} for call in carried if call["var_type"] == "snv"]
+        snvs = [
+            {call["reference"], call["alternative"]}
+            for call in carried
+            if call["var_type"] == "snv"
+        ]
         transitions = sum(bases in ({"A", "G"}, {"C", "T"}) for bases in snvs)
         changes = sum(len(bases - {"N"}) == 2 for bases in snvs)
         rows.append(
             calls[0]
-            | dict(n_het=n["het"], n_hom_alt=n["hom_alt"], n_hemi_alt=n["hemi_alt"], n_uncounted=n["none"])
+            | dict(
+                n_het=n["het"],
+                n_hom_alt=n["hom_alt"],
+                n_hemi_alt=n["hemi_alt"],
+                n_uncounted=n["none"],
+            )
             | dict(n_snv=len(snvs), n_indel=sum(call["var_type"] == "indel" for call in carried))
             | dict(ts_tv=ratio(transitions, changes - transitions))
             | dict(mean_dp=ratio(sum(call["dp"] for call in carried), len(carried)))
@@ -168,12 +215,21 @@ def sample_qc_metrics(t):
 def sample_sex_check(t):
     rows = []
     for calls in grouped(case_set_upsert(t), "case_id", "sample_name").values():
-        on_x = [c["zygosity"] for c in calls if c["zygosity"] in CARRIER and on_single_x(c["release"], c["chrom"], c["start"])]
+        on_x = [
+            c["zygosity"]
+            for c in calls
+            if c["zygosity"] in CARRIER and on_single_x(c["release"], c["chrom"], c["start"])
+        ]
         share = ratio(on_x.count("het"), len(on_x))
         inferred = "unknown" if len(on_x) < 5 else "male" if share < 0.2 else "female"
         rows.append(
             calls[0]
-            | dict(n_carried=len(on_x), het_share=share, inferred_sex=inferred, declared_sex=calls[0]["sex"])
+            | dict(
+                n_carried=len(on_x),
+                het_share=share,
+                inferred_sex=inferred,
+                declared_sex=calls[0]["sex"],
+            )
             | dict(conflict={inferred, calls[0]["sex"]} == {"male", "female"})
         )
     return rows
@@ -183,25 +239,39 @@ def mendelian_error_rates(t):
     passed_on = {"hom_ref": [0], "het": [0, 1], "hom_alt": [1]}
     trios = {}
     for child, father, mother in _trio_calls(t):
-        row = trios.setdefault((child["case_id"], child["sample_name"]), child | dict(n_tested=0, n_errors=0))
-        if child["chrom"] in AUTOSOMES and all(call["zygosity"] in COPIES for call in (child, father, mother)):
-            possible = {a + b for a in passed_on[father["zygosity"]] for b in passed_on[mother["zygosity"]]}
+        row = trios.setdefault(
+            (child["case_id"], child["sample_name"]), child | dict(n_tested=0, n_errors=0)
+        )
+        if child["chrom"] in AUTOSOMES and all(
+            call["zygosity"] in COPIES for call in (child, father, mother)
+        ):
+            possible = {
+                a + b for a in passed_on[father["zygosity"]] for b in passed_on[mother["zygosity"]]
+            }
             row["n_tested"] += 1
             row["n_errors"] += COPIES[child["zygosity"]] not in possible
-    return [row | dict(error_rate=ratio(row["n_errors"], row["n_tested"])) for row in trios.values()]
+    return [
+        row | dict(error_rate=ratio(row["n_errors"], row["n_tested"])) for row in trios.values()
+    ]
 
 
 def sample_relatedness(t):
     pairs = defaultdict(list)
     for row in indexed(case_set_upsert(t), "case_id", *ALLELE).values():
         for a, b in combinations(row["calls"], 2):
-            usable = row["chrom"] in AUTOSOMES and a["zygosity"] in COPIES and b["zygosity"] in COPIES
+            usable = (
+                row["chrom"] in AUTOSOMES and a["zygosity"] in COPIES and b["zygosity"] in COPIES
+            )
             seen = [sorted([COPIES[a["zygosity"]], COPIES[b["zygosity"]]])] if usable else []
             pairs[row["case_id"], a["sample_name"], b["sample_name"]] += seen
     return [
         dict(case_id=case_id, sample_a=a, sample_b=b, n_alleles=len(seen))
         | dict(n_both_het=seen.count([1, 1]), n_opposite=seen.count([0, 2]))
-        | dict(kinship=ratio(seen.count([1, 1]) - 2 * seen.count([0, 2]), sum(copies.count(1) for copies in seen)))
+        | dict(
+            kinship=ratio(
+                seen.count([1, 1]) - 2 * seen.count([0, 2]), sum(copies.count(1) for copies in seen)
+            )
+        )
         for (case_id, a, b), seen in pairs.items()
     ]
 
@@ -216,5 +286,14 @@ def duplicate_sample_search(t):
         n_shared = len(profiles[a] & profiles[b])
         jaccard = n_shared / (len(profiles[a]) + len(profiles[b]) - n_shared)
         if a[0] != b[0] and jaccard >= 0.8:
-            rows.append(dict(case_a=a[0], sample_a=a[1], case_b=b[0], sample_b=b[1], n_shared=n_shared, jaccard=jaccard))
+            rows.append(
+                dict(
+                    case_a=a[0],
+                    sample_a=a[1],
+                    case_b=b[0],
+                    sample_b=b[1],
+                    n_shared=n_shared,
+                    jaccard=jaccard,
+                )
+            )
     return rows

@@ -16,7 +16,8 @@ SEVERITY = """frameshift_variant stop_gained stop_lost start_lost splice_accepto
     non_coding_transcript_intron_variant upstream_gene_variant downstream_gene_variant""".split()
 
 # The standard genetic code by amino acid, and how vertebrate mitochondria differ from it.
-_CODONS_OF = """A:GCT,GCC,GCA,GCG C:TGT,TGC D:GAT,GAC E:GAA,GAG F:TTT,TTC G:GGT,GGC,GGA,GGG H:CAT,CAC
+_CODONS_OF = """
+    A:GCT,GCC,GCA,GCG C:TGT,TGC D:GAT,GAC E:GAA,GAG F:TTT,TTC G:GGT,GGC,GGA,GGG H:CAT,CAC
     I:ATT,ATC,ATA K:AAA,AAG L:TTA,TTG,CTT,CTC,CTA,CTG M:ATG N:AAT,AAC P:CCT,CCC,CCA,CCG Q:CAA,CAG
     R:CGT,CGC,CGA,CGG,AGA,AGG S:TCT,TCC,TCA,TCG,AGT,AGC T:ACT,ACC,ACA,ACG V:GTT,GTC,GTA,GTG W:TGG
     Y:TAT,TAC *:TAA,TAG,TGA"""
@@ -31,7 +32,9 @@ def amino_acid(codon, chrom):
 
 def affected_bases(allele):
     same_first = allele["reference"][0] == allele["alternative"][0]
-    return list(range(allele["start"] + same_first, allele["end"] + 1)) or [allele["start"], allele["start"] + 1]
+    return list(range(allele["start"] + same_first, allele["end"] + 1)) or [
+        allele["start"], allele["start"] + 1
+    ]
 
 
 def _side(position, start, end, strand):
@@ -53,7 +56,9 @@ def _terms_of_base(position, tx):
     elif side := _side(position, tx["cds_start"], tx["cds_end"], tx["strand"]):
         terms = {f"{5 if side < 0 else 3}_prime_UTR_{part}_variant"}
     else:
-        terms = {"coding_sequence_variant" if part == "exon" else "coding_transcript_intron_variant"}
+        terms = {
+            "coding_sequence_variant" if part == "exon" else "coding_transcript_intron_variant"
+        }
     for start, end in _introns(tx):
         if start <= position <= end:
             numbers = [position - start + 1, end - position + 1]
@@ -62,7 +67,8 @@ def _terms_of_base(position, tx):
             terms |= {"splice_acceptor_variant"} if from_last <= 2 else set()
             terms |= {"splice_region_variant"} if any(3 <= n <= 8 for n in numbers) else set()
         elif any(
-            low <= position <= high and (high + 1 == start <= position + 3 or position - 3 <= end == low - 1)
+            low <= position <= high
+            and (high + 1 == start <= position + 3 or position - 3 <= end == low - 1)
             for low, high in tx["exons"]
         ):
             terms.add("splice_region_variant")
@@ -73,7 +79,14 @@ def _coding_effect(allele, tx):
     """The effect, and the touched codons as (number, residue before, residue after)."""
     growth = len(allele["alternative"]) - len(allele["reference"])
     if growth:
-        return "frameshift_variant" if growth % 3 else "inframe_insertion" if growth > 0 else "inframe_deletion", []
+        return (
+            "frameshift_variant"
+            if growth % 3
+            else "inframe_insertion"
+            if growth > 0
+            else "inframe_deletion",
+            [],
+        )
     new = {
         position: reverse_complement(base) if tx["strand"] == "-" else base
         for position, base in enumerate(allele["alternative"], allele["start"])
@@ -119,7 +132,15 @@ def _hgvs_c(allele, tx):
     if tx["strand"] == "-":
         ref, alt, bases = reverse_complement(ref), reverse_complement(alt), bases[::-1]
     where = "_".join(_position_name(p, tx) for p in dict.fromkeys([bases[0], bases[-1]]))
-    kind = f"{ref}>" if allele["var_type"] == "snv" else "del" if not alt else "delins" if ref else "ins"
+    kind = (
+        f"{ref}>"
+        if allele["var_type"] == "snv"
+        else "del"
+        if not alt
+        else "delins"
+        if ref
+        else "ins"
+    )
     return f"{'c' if tx['coding'] else 'n'}.{where}{kind}{alt}"
 
 
@@ -128,7 +149,11 @@ def _hgvs_p(allele, tx, regions, effect, codons):
     if not tx["coding"] or not tx["tx_start"] <= position <= tx["tx_end"]:
         return None
     if effect is None:
-        return "p.?" if position not in tx["base_at"] and any("splice" in term for term in regions) else "p.="
+        return (
+            "p.?"
+            if position not in tx["base_at"] and any("splice" in term for term in regions)
+            else "p.="
+        )
     ((number, before, after),) = codons
     fixed = {"start_lost": "p.0?", "synonymous_variant": "p.=", "coding_sequence_variant": "p.?"}
     return fixed.get(effect, f"p.{before}{number}{after}{'ext*?' if effect == 'stop_lost' else ''}")
@@ -137,10 +162,17 @@ def _hgvs_p(allele, tx, regions, effect, codons):
 def _describe(allele, tx):
     start, end = allele["start"], allele["end"]
     regions = set().union(*(_terms_of_base(position, tx) for position in affected_bases(allele)))
-    effect, codons = _coding_effect(allele, tx) if "coding_sequence_variant" in regions else (None, [])
-    terms = sorted({effect if term == "coding_sequence_variant" else term for term in regions}, key=SEVERITY.index)
+    effect, codons = (
+        _coding_effect(allele, tx) if "coding_sequence_variant" in regions else (None, [])
+    )
+    terms = sorted(
+        {effect if term == "coding_sequence_variant" else term for term in regions},
+        key=SEVERITY.index,
+    )
     changed_snv = allele["var_type"] == "snv" and allele["reference"] != allele["alternative"]
-    return {name: tx[name] for name in ("gene_source", "accession", "gene_id", "alt_gene_id", "coding")} | dict(
+    return {
+        name: tx[name] for name in ("gene_source", "accession", "gene_id", "alt_gene_id", "coding")
+    } | dict(
         inside=shared(start, end, tx["tx_start"], tx["tx_end"]) > 0,
         exon_dist=min(max(0, low - end, start - high) for low, high in tx["exons"]),
         regions=sorted(regions),
@@ -159,23 +191,33 @@ def _preference(hit):
 
 def _paired(hits, nearest):
     rows, done = [], set()
-    for gene_key in sorted({hit[name] for hit in hits for name in ("gene_id", "alt_gene_id")} - {None}):
+    for gene_key in sorted(
+        {hit[name] for hit in hits for name in ("gene_id", "alt_gene_id")} - {None}
+    ):
         if gene_key in done:
             continue
         row = dict(gene_key=gene_key)
         for source in SOURCES:
             own = [hit for hit in hits if hit["gene_source"] == source]
-            found = [h for h in own if h["gene_id"] == gene_key] or [h for h in own if h["alt_gene_id"] == gene_key]
+            found = [h for h in own if h["gene_id"] == gene_key] or [
+                h for h in own if h["alt_gene_id"] == gene_key
+            ]
             row[source] = min(found, key=_preference, default=None)
             done |= {row[source]["gene_id"], row[source]["alt_gene_id"]} if found else set()
         rows.append(row)
     if nearest:
-        rows.append(dict.fromkeys(SOURCES) | {h["gene_source"]: h for h in nearest} | dict(gene_key="__intergenic__"))
+        rows.append(
+            dict.fromkeys(SOURCES)
+            | {h["gene_source"]: h for h in nearest}
+            | dict(gene_key="__intergenic__")
+        )
     return rows or [dict.fromkeys(SOURCES) | dict(gene_key="__none__")]
 
 
 def _gene_columns(row):
-    names = dict(gene_id="gene_id", transcript_id="accession", transcript_coding="coding", effect="effects")
+    names = dict(
+        gene_id="gene_id", transcript_id="accession", transcript_coding="coding", effect="effects"
+    )
     names |= dict(hgvs_c="hgvs_c", hgvs_p="hgvs_p", exon_dist="exon_dist")
     without_hit = {"effects": []} if any(row[source] for source in SOURCES) else {}
     return dict(gene_key=row["gene_key"]) | {
@@ -190,7 +232,9 @@ def _analyse(allele, transcripts):
         return max(tx["tx_start"] - allele["end"], allele["start"] - tx["tx_end"])
 
     pairs = [_describe(allele, tx) for tx in transcripts if distance(tx) <= 5000]
-    worst = [min(group, key=_preference) for group in grouped(pairs, "gene_source", "gene_id").values()]
+    worst = [
+        min(group, key=_preference) for group in grouped(pairs, "gene_source", "gene_id").values()
+    ]
     closest = [
         min(group, key=lambda tx: (distance(tx), tx["accession"]))
         for group in grouped(transcripts, "gene_source").values()
@@ -201,7 +245,12 @@ def _analyse(allele, transcripts):
         for tx in closest
         if distance(tx) > 5000
     ]
-    return dict(pairs=pairs, worst=worst, nearest=nearest, genes=list(map(_gene_columns, _paired(worst, nearest))))
+    return dict(
+        pairs=pairs,
+        worst=worst,
+        nearest=nearest,
+        genes=list(map(_gene_columns, _paired(worst, nearest))),
+    )
 
 
 @cache
@@ -266,7 +315,9 @@ def gene_xref_groups(t):
     rows = []
     for (release,), exons in grouped(t.rows("transcript_exons"), "genome_release").items():
         genes = {row["gene_id"] for row in exons}
-        links = {(row["gene_id"], row["alt_gene_id"]) for row in exons if row["alt_gene_id"] is not None}
+        links = {
+            (row["gene_id"], row["alt_gene_id"]) for row in exons if row["alt_gene_id"] is not None
+        }
         rows += [
             dict(release=release, gene_id=gene, group_id=min(group), group_size=len(group))
             | dict(has_transcripts=gene in genes, ambiguous=len(group) > 2)

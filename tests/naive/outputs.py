@@ -43,7 +43,13 @@ def interval_bin(t):
 @cache
 def annotate_small_variants(t):
     return [
-        row | gene | dict(bin=browser_bin(row["start"], row["end"]), info="{}", genotype=genotype_cell(row["calls"]))
+        row
+        | gene
+        | dict(
+            bin=browser_bin(row["start"], row["end"]),
+            info="{}",
+            genotype=genotype_cell(row["calls"]),
+        )
         for row in frequency_join(t)
         for gene in analyses(t)[key_of(row, ALLELE)]["genes"]
     ]
@@ -53,8 +59,13 @@ def annotate_batch_resume(t):
     accepted, rows = accepted_builds(t), grouped(annotate_small_variants(t), "file_id")
     return [
         file
-        | dict(status="done" if file_id in accepted else "refused", run_no=1 if file["received_at"] < CUT_OFF else 2)
-        | dict(n_rows=len(rows[(file_id,)]), n_alleles=len(grouped(rows[(file_id,)], *RECORD_ALLELE)))
+        | dict(
+            status="done" if file_id in accepted else "refused",
+            run_no=1 if file["received_at"] < CUT_OFF else 2,
+        )
+        | dict(
+            n_rows=len(rows[(file_id,)]), n_alleles=len(grouped(rows[(file_id,)], *RECORD_ALLELE))
+        )
         for file_id, file in t.files("small_variants").items()
     ]
 
@@ -74,9 +85,13 @@ def _frequency_text(value):
 def small_variant_export(t):
     lines = []
     for (file_id,), rows in grouped(annotate_small_variants(t), "file_id").items():
-        for row_no, row in enumerate(sorted(rows, key=lambda r: key_of(r, (*RECORD_ALLELE, "gene_key"))), 1):
+        for row_no, row in enumerate(
+            sorted(rows, key=lambda r: key_of(r, (*RECORD_ALLELE, "gene_key"))), 1
+        ):
             frequencies = {
-                f"{kind}_frequency": _frequency_text(row[f"{kind}_frequency"]) if kind in row["listed_in"] else "0"
+                f"{kind}_frequency": _frequency_text(row[f"{kind}_frequency"])
+                if kind in row["listed_in"]
+                else "0"
                 for kind in POPULATION_KINDS
             }
             lines.append(_as_cells(row) | frequencies | dict(file_id=file_id, row_no=row_no))
@@ -84,7 +99,9 @@ def small_variant_export(t):
 
 
 def _json_cell(value):
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False).replace('"', '"""')
+    return json.dumps(
+        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    ).replace('"', '"""')
 
 
 @cache
@@ -95,31 +112,54 @@ def annotate_structural_variants(t):
         samples = {}
         for name, cell in sv["cells"].items():
             call, depth = evidence(sv, cell), depths.get((*key_of(sv, RECORD_ALLELE), name), {})
-            samples[name] = call | dict(amq=depth.get("amq"), anc=depth.get("anc") if call["anc"] is None else call["anc"])
+            samples[name] = call | dict(
+                amq=depth.get("amq"), anc=depth.get("anc") if call["anc"] is None else call["anc"]
+            )
         single_x = on_single_x(sv["release"], sv["chromosome"], sv["start"])
-        zygosities = [zygosity(c["gt"], single_x and (sv["set_id"], name) in male) for name, c in samples.items()]
-        info = {f"{kind}Carriers": sv[f"{kind}_carriers"] for kind in ("affected", "background", "unaffected")}
+        zygosities = [
+            zygosity(c["gt"], single_x and (sv["set_id"], name) in male)
+            for name, c in samples.items()
+        ]
+        info = {
+            f"{kind}Carriers": sv[f"{kind}_carriers"]
+            for kind in ("affected", "background", "unaffected")
+        }
         bins = dict.fromkeys(["bin", "bin2"], browser_bin(sv["start"], sv["end"]))
         if sv["sv_type"] == "BND":
             info |= dict(chr2=sv["chromosome2"], pos2=sv["pos2"])
             bins["bin2"] = browser_bin(sv["start"] + 1, sv["start"] + 1)
-        written = {name: {k: v for k, v in call.items() if v not in (None, [])} for name, call in samples.items()}
+        written = {
+            name: {k: v for k, v in call.items() if v not in (None, [])}
+            for name, call in samples.items()
+        }
         rows.append(
             sv
             | bins
             | zygosity_counts(zygosities)
-            | dict(chromosome_no=contig_number(sv["chromosome"]), chromosome_no2=contig_number(sv["chromosome2"]))
+            | dict(
+                chromosome_no=contig_number(sv["chromosome"]),
+                chromosome_no2=contig_number(sv["chromosome2"]),
+            )
             | dict(callers=list(dict.fromkeys(member["label"] for member in sv["members"])))
-            | dict(sv_sub_type=sv["sv_type"], info=_json_cell(info), genotype=_json_cell(written), samples=samples)
+            | dict(
+                sv_sub_type=sv["sv_type"],
+                info=_json_cell(info),
+                genotype=_json_cell(written),
+                samples=samples,
+            )
         )
     return rows
 
 
+def _genomic_order(sv):
+    return sv["chromosome_no"] or 99, sv["start"], sv["end"], sv["sv_uuid"]
+
+
 def sv_export(t):
     return [
         _as_cells(sv) | dict(row_no=row_no, caller=";".join(sv["callers"]))
         for svs in grouped(annotate_structural_variants(t), "set_id").values()
-        for row_no, sv in enumerate(sorted(svs, key=lambda sv: (sv["chromosome_no"] or 99, sv["start"], sv["end"], sv["sv_uuid"])), 1)
+        for row_no, sv in enumerate(sorted(svs, key=_genomic_order), 1)
     ]
 
 
@@ -140,4 +180,6 @@ def sv_tsv_scan(t):
         for sv in annotate_structural_variants(t)
         for name, call in sv["samples"].items()
     ]
-    return full + [row | dict(layout="legacy", chromosome2=None, pos2=None, num_het=None) for row in full]
+    return full + [
+        row | dict(layout="legacy", chromosome2=None, pos2=None, num_het=None) for row in full
+    ]

@@ -44,7 +44,9 @@ def vcf_validation(t):
     for _, line in sorted(indexed(t.rows("upload_lines"), "upload_id", "line_no").items()):
         text = (line["line_text"] or "").removesuffix("\r")
         fields = text.split("\t") if text else []
-        rows.append({**line, "fields": fields, "n_fields": len(fields), "verdict": _verdict(text, fields)})
+        rows.append(
+            {**line, "fields": fields, "n_fields": len(fields), "verdict": _verdict(text, fields)}
+        )
     return rows
 
 
@@ -53,7 +55,9 @@ def vcf_scan(t):
         return [] if missing(text) else text.split(separator)
 
     sites = []
-    for lines in grouped([r for r in vcf_validation(t) if r["verdict"] == "ok"], "upload_id").values():
+    for lines in grouped(
+        [r for r in vcf_validation(t) if r["verdict"] == "ok"], "upload_id"
+    ).values():
         for record_no, line in enumerate(lines, 1):
             chrom, pos, vcf_id, ref, alt, qual, filters, info, *rest = line["fields"]
             entries = sorted(parse_info(info).items())
@@ -79,7 +83,15 @@ def stream_upload_hourly(t):
     rows = []
     for hour, verdicts in hours.items():
         ok, bad = verdicts.count("ok"), sum(v.startswith("bad_") for v in verdicts)
-        rows.append(dict(hour_start=hour, n_lines=len(verdicts), n_ok=ok, n_bad=bad, bad_share=ratio(bad, ok + bad)))
+        rows.append(
+            dict(
+                hour_start=hour,
+                n_lines=len(verdicts),
+                n_ok=ok,
+                n_bad=bad,
+                bad_share=ratio(bad, ok + bad),
+            )
+        )
     return rows
 
 
@@ -113,12 +125,23 @@ def genome_build_check(t):
     for file_id, file in t.files("small_variants", "sv").items():
         build, release = None, file["genome_release"]
         for line in map(header_fields, file["header_lines"]):
-            if line["declared_id"] in ("1", "chr1") and line["contig_length"] in (249250621, 248956422):
+            if line["declared_id"] in ("1", "chr1") and line["contig_length"] in (
+                249250621, 248956422
+            ):
                 is_37 = line["contig_length"] == 249250621
                 names = ("GRCH37", "HG19") if is_37 else ("GRCH38", "HG38")
-                build, release = names[line["declared_id"] == "chr1"], "GRCh37" if is_37 else "GRCh38"
+                build, release = (
+                    names[line["declared_id"] == "chr1"], "GRCh37" if is_37 else "GRCh38"
+                )
                 break
-        rows.append(dict(file_id=file_id, release=file["genome_release"], build=build, ok=release == file["genome_release"]))
+        rows.append(
+            dict(
+                file_id=file_id,
+                release=file["genome_release"],
+                build=build,
+                ok=release == file["genome_release"],
+            )
+        )
     return rows
 
 
@@ -132,7 +155,10 @@ def vcf_calls(t):
         for number, (name, cell) in enumerate(cells(record, file).items(), 1):
             given = {key: value for key, value in cell.items() if not missing(value)}
             fields = [f"{key}={value}" for key, value in given.items()]
-            rows.append(record | dict(sample_name=name, sample_no=number, gt=given.get("GT"), call_fields=fields))
+            rows.append(
+                record
+                | dict(sample_name=name, sample_no=number, gt=given.get("GT"), call_fields=fields)
+            )
     return rows
 
 
@@ -142,11 +168,15 @@ def record_end(record):
 
 
 def in_region(record):
-    return bare(record["chrom"]) == "6" and shared(record["pos"], record_end(record), 1_200_000, 182_500_000) > 0
+    return bare(record["chrom"]) == "6" and shared(
+        record["pos"], record_end(record), 1_200_000, 182_500_000
+    ) > 0
 
 
 def region_scan(t):
-    pairs = t.with_files("small_variant_records", "small_variants") + t.with_files("sv_records", "sv")
+    pairs = t.with_files("small_variant_records", "small_variants") + t.with_files(
+        "sv_records", "sv"
+    )
     pairs += t.with_files("population_records", *POPULATION_KINDS)
     return [r | dict(kind=file["kind"], end=record_end(r)) for r, file in pairs if in_region(r)]
 
@@ -156,7 +186,9 @@ def genome(t):
     """For each release and contig, the base at each position."""
     contigs = defaultdict(dict)
     for line in t.rows("genome_lines"):
-        contigs[line["genome_release"], bare(line["chrom"])].update(enumerate(line["bases"].upper(), line["start_pos"]))
+        contigs[line["genome_release"], bare(line["chrom"])].update(
+            enumerate(line["bases"].upper(), line["start_pos"])
+        )
     return contigs
 
 
@@ -167,7 +199,9 @@ def genome_scan(t):
             positions = range(tile_no * 1000 + 1, tile_no * 1000 + 1001)
             text = "".join(bases.get(position, "N") for position in positions)
             n_present = sum(position in bases for position in positions)
-            rows.append(dict(release=release, chrom=chrom, tile_no=tile_no, bases=text, n_present=n_present))
+            rows.append(
+                dict(release=release, chrom=chrom, tile_no=tile_no, bases=text, n_present=n_present)
+            )
     return rows
 
 
@@ -176,7 +210,10 @@ def pedigree_scan(t):
     first_family, people = {}, {}
     for row, file in t.with_files("pedigree_rows", "pedigree"):
         if first_family.setdefault(row["file_id"], row["family_name"]) == row["family_name"]:
-            parents = {p: None if missing(row[p]) or row[p] == "0" else row[p] for p in ("father", "mother")}
+            parents = {
+                p: None if missing(row[p]) or row[p] == "0" else row[p]
+                for p in ("father", "mother")
+            }
             people[file["set_id"], row["sample_name"]] = row | parents | dict(
                 set_id=file["set_id"],
                 sex={1: "male", 2: "female"}.get(row["sex"], "unknown"),
@@ -193,7 +230,9 @@ def males(t):
 def transcript_scan(t):
     transcripts = []
     exon_rows = [row | dict(chrom=bare(row["chrom"])) for row in t.rows("transcript_exons")]
-    for (release, source, accession), rows in grouped(exon_rows, "genome_release", "gene_source", "accession").items():
+    for (release, source, accession), rows in grouped(
+        exon_rows, "genome_release", "gene_source", "accession"
+    ).items():
         model = {
             name: min((row[name] for row in rows if row[name] is not None), default=None)
             for name in ("gene_id", "alt_gene_id", "chrom", "strand", "cds_start", "cds_end")
@@ -207,16 +246,28 @@ def transcript_scan(t):
         cds = [p for p in positions if coding and model["cds_start"] <= p <= model["cds_end"]]
         transcripts.append(
             model
-            | dict(release=release, gene_source=source, accession=accession, exons=exons, n_exons=len(exons))
-            | dict(tx_start=min(positions), tx_end=max(positions), coding=coding, cds_length=len(cds))
-            | dict(spliced=spliced, base_at=dict(zip(positions, spliced)), positions=positions, cds=cds)
+            | dict(
+                release=release,
+                gene_source=source,
+                accession=accession,
+                exons=exons,
+                n_exons=len(exons),
+            )
+            | dict(
+                tx_start=min(positions), tx_end=max(positions), coding=coding, cds_length=len(cds)
+            )
+            | dict(
+                spliced=spliced, base_at=dict(zip(positions, spliced)), positions=positions, cds=cds
+            )
         )
     return transcripts
 
 
 def coverage_tracks(t):
     files = sorted(t.files("coverage").values(), key=lambda f: (f["file_rank"], f["file_id"]))
-    return {(f["set_id"], *sample_names(f)): f["file_id"] for f in files if len(sample_names(f)) == 1}
+    return {
+        (f["set_id"], *sample_names(f)): f["file_id"] for f in files if len(sample_names(f)) == 1
+    }
 
 
 @cache

@@ -3,10 +3,22 @@
 from functools import cache
 
 from tests.naive.scans import POPULATION_KINDS, genome, in_region
-from tests.naive.values import AUTOSOMES, bare, decimal, element, grouped, integer, is_bases, parse_info
+from tests.naive.values import (
+    AUTOSOMES,
+    bare,
+    decimal,
+    element,
+    grouped,
+    integer,
+    is_bases,
+    parse_info,
+)
 
 FREQUENCY_TABLES = dict(
-    zip(POPULATION_KINDS, ("exac_var", "thousand_genomes_var", "gnomad_exome_var", "gnomad_genome_var"))
+    zip(
+        POPULATION_KINDS,
+        ("exac_var", "thousand_genomes_var", "gnomad_exome_var", "gnomad_genome_var"),
+    )
 )
 
 
@@ -42,17 +54,33 @@ def _counts(kind, info, index, n_alts):
 def _frequencies(t, pairs):
     stored = {}
     for record, file in pairs:
-        release, chrom, info = file["genome_release"], bare(record["chrom"]), parse_info(record["info"])
+        release, chrom, info = (
+            file["genome_release"], bare(record["chrom"]), parse_info(record["info"])
+        )
         alts = (record["alt_alleles"] or "").split(",")
         for index, raw_alt in enumerate(alts):
             if not is_bases(raw_alt):
                 continue
-            start, ref, alt = normalize(genome(t)[release, chrom], record["pos"], record["ref_allele"].upper(), raw_alt.upper())
+            start, ref, alt = normalize(
+                genome(t)[release, chrom],
+                record["pos"],
+                record["ref_allele"].upper(),
+                raw_alt.upper(),
+            )
             if max(len(ref), len(alt)) <= 1000:
-                key = dict(table_name=FREQUENCY_TABLES[file["kind"]], release=release, chrom=chrom, start=start, ref=ref, alt=alt)
+                key = dict(
+                    table_name=FREQUENCY_TABLES[file["kind"]],
+                    release=release,
+                    chrom=chrom,
+                    start=start,
+                    ref=ref,
+                    alt=alt,
+                )
                 het, hom, hemi = _counts(file["kind"], info, index, len(alts))
                 af = decimal(element(info.get("AF"), index), 0.0)
-                stored[tuple(key.values())] = key | dict(end=start + len(ref) - 1, het=het, hom=hom, hemi=hemi, af=af)
+                stored[tuple(key.values())] = key | dict(
+                    end=start + len(ref) - 1, het=het, hom=hom, hemi=hemi, af=af
+                )
     return list(stored.values())
 
 
@@ -66,7 +94,9 @@ def exac_import(t):
 
 
 def thousand_genomes_import(t):
-    return [row for row in stream_frequency_upsert(t) if row["table_name"] == "thousand_genomes_var"]
+    return [
+        row for row in stream_frequency_upsert(t) if row["table_name"] == "thousand_genomes_var"
+    ]
 
 
 def gnomad_import(t):
@@ -75,7 +105,10 @@ def gnomad_import(t):
 
 def _complete_rows(t, kind, header_fits, *required):
     for row, file in t.with_files(f"{kind}_rows", kind):
-        values = [row[name] for name in ("genome_release", "chromosome", "start_pos", "end_pos", *required)]
+        values = [
+            row[name]
+            for name in ("genome_release", "chromosome", "start_pos", "end_pos", *required)
+        ]
         if header_fits("".join(file["header_lines"][:1]).split("\t")) and None not in values:
             release, contig, start, end = values[:4]
             yield row | dict(release=release, chrom=bare(contig), start=start, end=end, file=file)
@@ -88,7 +121,9 @@ def clinvar_import(t, wanted=lambda file: True):
         for row in _complete_rows(t, "clinvar", lambda header: header[:7] == names, *names[5:])
         if wanted(row["file"]) and max(len(row["reference"]), len(row["alternative"])) < 1000
     ]
-    return [group[-1] for group in grouped(rows, "release", "chrom", "start", "ref", "alt").values()]
+    return [
+        group[-1] for group in grouped(rows, "release", "chrom", "start", "ref", "alt").values()
+    ]
 
 
 def hgmd_import(t):
@@ -106,7 +141,9 @@ def build_lookup_store(t):
 def _statistics(rows):
     statistics = []
     for (table,), of_table in grouped(rows, "table_name").items():
-        for row_no, ((release, chrom), group) in enumerate(sorted(grouped(of_table, "release", "chrom").items()), 1):
+        for row_no, ((release, chrom), group) in enumerate(
+            sorted(grouped(of_table, "release", "chrom").items()), 1
+        ):
             starts = [row["start"] for row in group]
             statistics.append(
                 dict(table_name=table, release=release, chrom=chrom, n_rows=len(group))
@@ -122,7 +159,11 @@ def lookup_store_stats(t):
 def store_region_rebuild(t):
     pairs = t.with_files("population_records", "gnomad_exomes")
     region = [(r, file) for r, file in pairs if file["genome_release"] == "GRCh37" and in_region(r)]
-    others = [r for r in build_lookup_store(t) if (r["table_name"], r["release"]) != ("gnomad_exome_var", "GRCh37")]
+    others = [
+        r
+        for r in build_lookup_store(t)
+        if (r["table_name"], r["release"]) != ("gnomad_exome_var", "GRCh37")
+    ]
     return _statistics(others + _frequencies(t, region))
 
 
@@ -137,7 +178,11 @@ def store_completeness(t):
     ]
     expected.remove(("GRCh37", "gnomad_genome_var", "Y"))
     return [
-        dict(zip(("release", "table_name", "chrom"), key), n_rows=len(found[key]), ok=bool(found[key]))
+        dict(
+            zip(("release", "table_name", "chrom"), key),
+            n_rows=len(found[key]),
+            ok=bool(found[key]),
+        )
         for key in expected
     ]
 

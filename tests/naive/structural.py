@@ -68,8 +68,15 @@ def _caller_and_version(header_lines, first_info):
         return "MANTA", after(sources, " ")
     if {"FILTER LowQual", "INFO CT", "INFO IMPRECISE"} <= declared:
         method = parse_info(first_info).get("SVMETHOD") or ""
-        return "DELLY2_SV", method.removeprefix("EMBL.DELLYv") if method.startswith("EMBL.DELLYv") else "null"
-    if values("DRAGENVersion") and values("DRAGENCommandLine") and "FILTER cnvBinSupportRatio" in declared:
+        return (
+            "DELLY2_SV",
+            method.removeprefix("EMBL.DELLYv") if method.startswith("EMBL.DELLYv") else "null",
+        )
+    if (
+        values("DRAGENVersion")
+        and values("DRAGENCommandLine")
+        and "FILTER cnvBinSupportRatio" in declared
+    ):
         return "DRAGEN_CNV", after(values("DRAGENVersion"), 'Version="').split('"')[0]
     if values("source", "DRAGEN") and {"FILTER MinQUAL", "INFO MATEID"} <= declared:
         return "DRAGEN_SV", after(values("source", "DRAGEN"), " ")
@@ -82,11 +89,16 @@ def _caller_and_version(header_lines, first_info):
 
 @cache
 def caller_label(t):
-    first_info = {record["file_id"]: record["info"] for record, _ in reversed(t.with_files("sv_records", "sv"))}
+    first_info = {
+        record["file_id"]: record["info"]
+        for record, _ in reversed(t.with_files("sv_records", "sv"))
+    }
     rows = []
     for file_id, file in t.files("sv").items():
         caller, version = _caller_and_version(file["header_lines"], first_info.get(file_id))
-        rows.append(dict(file_id=file_id, set_id=file["set_id"], caller=caller, label=f"{caller}v{version}"))
+        rows.append(
+            dict(file_id=file_id, set_id=file["set_id"], caller=caller, label=f"{caller}v{version}")
+        )
     return rows
 
 
@@ -114,7 +126,10 @@ def _verdict(record, accepted):
 
 def sv_filter(t):
     accepted = accepted_builds(t)
-    return [r | dict(file=file, verdict=_verdict(r, accepted)) for r, file in t.with_files("sv_records", "sv")]
+    return [
+        r | dict(file=file, verdict=_verdict(r, accepted))
+        for r, file in t.with_files("sv_records", "sv")
+    ]
 
 
 def _orientation(sv_type, alt):
@@ -153,9 +168,17 @@ def sv_describe(t):
                 rows.append(
                     labels[file["file_id"]]
                     | dict(line_no=record["line_no"], allele_no=allele_no, alt=alt, is_mate=False)
-                    | dict(release=file["genome_release"], case_id=file["case_id"], file_rank=file["file_rank"])
+                    | dict(
+                        release=file["genome_release"],
+                        case_id=file["case_id"],
+                        file_rank=file["file_rank"],
+                    )
                     | dict(chromosome=bare(record["chrom"]), start=record["pos"], **loci, **numbers)
-                    | dict(pe_orientation=_orientation(loci["sv_type"], alt), fields=info, cells=cells(record, file))
+                    | dict(
+                        pe_orientation=_orientation(loci["sv_type"], alt),
+                        fields=info,
+                        cells=cells(record, file),
+                    )
                 )
     return rows
 
@@ -173,7 +196,8 @@ def bnd_mates(t):
     return sv_describe(t) + [
         _mate(sv)
         for sv in sv_describe(t)
-        if (sv["sv_type"], sv["allele_no"]) == ("BND", 1) and (sv["fields"].get("SVMETHOD") or "").startswith("EMBL.DELLYv")
+        if (sv["sv_type"], sv["allele_no"]) == ("BND", 1)
+        and (sv["fields"].get("SVMETHOD") or "").startswith("EMBL.DELLYv")
     ]
 
 
@@ -191,12 +215,22 @@ def evidence(sv, cell):
     def n(key, index=None):
         return integer(cell.get(key) if index is None else element(cell.get(key), index), 0)
 
-    manta = dict(pec=n("PR", 0) + n("PR", 1), pev=n("PR", 1), src=n("SR", 0) + n("SR", 1), srv=n("SR", 1))
+    manta = dict(
+        pec=n("PR", 0) + n("PR", 1), pev=n("PR", 1), src=n("SR", 0) + n("SR", 1), srv=n("SR", 1)
+    )
     dialects = {
-        "DELLY2_SV": dict(pec=n("DR") + n("DV"), pev=n("DV"), src=n("RR") + n("RV"), srv=n("RV"), cn=integer(cell.get("RDCN"))),
+        "DELLY2_SV": dict(
+            pec=n("DR") + n("DV"),
+            pev=n("DV"),
+            src=n("RR") + n("RV"),
+            srv=n("RV"),
+            cn=integer(cell.get("RDCN")),
+        ),
         "MANTA": manta,
         "DRAGEN_SV": manta,
-        "DRAGEN_CNV": dict(anc=decimal(cell.get("SM"), 0.0), pc=n("BC"), pev=n("PE", 0) + n("PE", 1)),
+        "DRAGEN_CNV": dict(
+            anc=decimal(cell.get("SM"), 0.0), pc=n("BC"), pev=n("PE", 0) + n("PE", 1)
+        ),
         "GATK_GCNV": dict(cn=n("CN"), pc=n("NP")),
         "XHMM": dict(anc=decimal(cell.get("RD"), 0.0)),
         "MELT": dict(pec=integer(cell.get("DP"), -1), pev=n("AD", 0), src=0, srv=0),
@@ -204,28 +238,51 @@ def evidence(sv, cell):
     }
     ft = [] if missing(cell.get("FT")) or cell["FT"] == "PASS" else cell["FT"].split(";")
     common = dict(gt=recode(cell.get("GT"), sv["allele_no"]), ft=ft, gq=integer(cell.get("GQ")))
-    return dict.fromkeys(["pec", "pev", "src", "srv", "cn", "anc", "pc"]) | common | dialects[sv["caller"]]
+    return (
+        dict.fromkeys(["pec", "pev", "src", "srv", "cn", "anc", "pc"])
+        | common
+        | dialects[sv["caller"]]
+    )
 
 
 def sv_evidence(t):
-    return [sv | evidence(sv, cell) | dict(sample_name=name) for sv in sv_describe(t) for name, cell in sv["cells"].items()]
+    return [
+        sv | evidence(sv, cell) | dict(sample_name=name)
+        for sv in sv_describe(t)
+        for name, cell in sv["cells"].items()
+    ]
 
 
 @cache
 def sv_coverage(t):
-    tracks, windows = coverage_tracks(t), grouped(coverage_scan(t), "set_id", "sample_name", "chrom")
+    tracks, windows = (
+        coverage_tracks(t), grouped(coverage_scan(t), "set_id", "sample_name", "chrom")
+    )
     rows = []
     for sv in sv_describe(t):
-        for name in sv["cells"] if (sv["fields"].get("SVTYPE") or "").startswith(("CNV", "DEL", "DUP")) else ():
+        for name in (
+            sv["cells"]
+            if (sv["fields"].get("SVTYPE") or "").startswith(("CNV", "DEL", "DUP"))
+            else ()
+        ):
             weighted = [
                 (Fraction(n_shared, w["end"] - w["start"] + 1), w)
                 for w in windows[sv["set_id"], name, sv["chromosome"]]
                 if (n_shared := shared(sv["start"], sv["end"], w["start"], w["end"]))
             ]
             total = sum(weight for weight, _ in weighted) or 1
-            cv, mq = (sum(weight * Fraction(str(w[k])) for weight, w in weighted) / total for k in ("cv", "mq"))
-            means = dict(n_windows=len(weighted), anc=float(cv), amq=math.floor(mq + Fraction(1, 2)))
-            rows.append(sv | dict(sample_name=name) | (means if (sv["set_id"], name) in tracks else dict.fromkeys(means)))
+            cv, mq = (
+                sum(weight * Fraction(str(w[k])) for weight, w in weighted) / total
+                for k in ("cv", "mq")
+            )
+            means = dict(
+                n_windows=len(weighted), anc=float(cv), amq=math.floor(mq + Fraction(1, 2))
+            )
+            rows.append(
+                sv
+                | dict(sample_name=name)
+                | (means if (sv["set_id"], name) in tracks else dict.fromkeys(means))
+            )
     return rows
 
 
@@ -248,10 +305,14 @@ def merge_sequentially(svs, min_overlap=0.75, radius=50):
         return sum(apart) if max(apart) <= 2 * radius else None
 
     merged, kept = [], defaultdict(list)
-    for sv in sorted(svs, key=lambda sv: key_of(sv, ("file_rank", "file_id", "start", "end", "sv_uuid"))):
+    for sv in sorted(
+        svs, key=lambda sv: key_of(sv, ("file_rank", "file_id", "start", "end", "sv_uuid"))
+    ):
         peers = kept[key_of(sv, ("chromosome", "sv_type", "chromosome2", "pe_orientation"))]
         matching = [peer for peer in peers if difference(peer, sv) is not None]
-        survivor = min(matching, key=lambda p: (difference(p, sv), p["start"], p["pos2"]), default=sv)
+        survivor = min(
+            matching, key=lambda p: (difference(p, sv), p["start"], p["pos2"]), default=sv
+        )
         peers += [] if matching else [sv]
         merged.append(sv | dict(kept=not matching, survivor_uuid=survivor["sv_uuid"]))
     return merged
@@ -307,9 +368,17 @@ def _first_term(sv, tx):
 def sv_effects(t):
     transcripts = grouped(transcript_scan(t), "release", "chrom")
     return [
-        {name: tx[name] for name in ("gene_source", "accession", "gene_id", "alt_gene_id", "coding")}
+        {
+            name: tx[name]
+            for name in ("gene_source", "accession", "gene_id", "alt_gene_id", "coding")
+        }
         | {name: sv[name] for name in ("case_id", "set_id", "sv_uuid", "kept")}
-        | dict(sv=sv, effects=[_first_term(sv, tx), f"{'' if tx['coding'] else 'non_'}coding_transcript_variant"])
+        | dict(
+            sv=sv,
+            effects=[
+                _first_term(sv, tx), f"{'' if tx['coding'] else 'non_'}coding_transcript_variant"
+            ],
+        )
         for sv in merged_svs(t)
         for tx in transcripts[sv["release"], sv["chromosome"]]
         if shared(sv["start"], sv["end"], tx["tx_start"] - 5000, tx["tx_end"] + 5000)
@@ -318,9 +387,13 @@ def sv_effects(t):
 
 def annotate_sv_feature_effects(t):
     rows = []
-    for hits in grouped([hit for hit in sv_effects(t) if hit["kept"]], "set_id", "sv_uuid").values():
+    for hits in grouped(
+        [hit for hit in sv_effects(t) if hit["kept"]], "set_id", "sv_uuid"
+    ).values():
         best = {source: {} for source in SOURCES}
-        for hit in sorted(hits, key=lambda hit: (_SV_TERMS.index(hit["effects"][0]), hit["accession"])):
+        for hit in sorted(
+            hits, key=lambda hit: (_SV_TERMS.index(hit["effects"][0]), hit["accession"])
+        ):
             by_xref = hit["gene_source"] == "refseq" and hit["alt_gene_id"] is not None
             best[hit["gene_source"]].setdefault(hit["alt_gene_id" if by_xref else "gene_id"], hit)
         keys = set(best["refseq"]) | set(best["ensembl"])
@@ -332,9 +405,15 @@ def annotate_sv_feature_effects(t):
         for gene_key in keys:
             row = hits[0] | dict(gene_key=gene_key)
             for source in SOURCES:
-                hit = best[source].get(gene_key, dict(gene_id=None, accession=None, coding=False, effects=[]))
-                row[f"{source}_gene_id"], row[f"{source}_transcript_id"] = hit["gene_id"], hit["accession"]
-                row[f"{source}_transcript_coding"], row[f"{source}_effect"] = hit["coding"], hit["effects"]
+                hit = best[source].get(
+                    gene_key, dict(gene_id=None, accession=None, coding=False, effects=[])
+                )
+                row[f"{source}_gene_id"], row[f"{source}_transcript_id"] = (
+                    hit["gene_id"], hit["accession"]
+                )
+                row[f"{source}_transcript_coding"], row[f"{source}_effect"] = (
+                    hit["coding"], hit["effects"]
+                )
             rows.append(row)
     return rows
 
@@ -348,33 +427,47 @@ def sv_caller_concordance(t):
                 called[a, b, sv["sv_type"]] += 1
                 confirmed[a, b, sv["sv_type"]] += b in callers
     return [
-        dict(zip(("caller_a", "caller_b", "sv_type"), key), n_called=n, n_confirmed=confirmed[key], confirmed_share=confirmed[key] / n)
+        dict(
+            zip(("caller_a", "caller_b", "sv_type"), key),
+            n_called=n,
+            n_confirmed=confirmed[key],
+            confirmed_share=confirmed[key] / n,
+        )
         for key, n in called.items()
     ]
 
 
 def count_other_cases(svs, min_overlap=0.75):
     return [
-        sv | dict(n_other_cases=len({p["case_id"] for p in peers if overlap(sv, p) >= min_overlap}) - 1)
+        sv
+        | dict(
+            n_other_cases=len({p["case_id"] for p in peers if overlap(sv, p) >= min_overlap}) - 1
+        )
         for peers in grouped(svs, "release", "chromosome", "sv_type").values()
         for sv in peers
     ]
 
 
 def sv_background_carriers(t):
-    return count_other_cases([sv for sv in sv_merge_overlap(t) if sv["kept"] and sv["case_id"] is not None])
+    return count_other_cases(
+        [sv for sv in sv_merge_overlap(t) if sv["kept"] and sv["case_id"] is not None]
+    )
 
 
 def cluster(svs, min_overlap=0.75):
     rows = []
     for peers in grouped(svs, "release", "chromosome", "sv_type").values():
         places = range(len(peers))
-        links = [(i, j) for i, j in combinations(places, 2) if overlap(peers[i], peers[j]) >= min_overlap]
+        links = [
+            (i, j) for i, j in combinations(places, 2) if overlap(peers[i], peers[j]) >= min_overlap
+        ]
         for group in components(places, links):
             members = [peers[i] for i in group]
             rows.append(
                 min(members, key=lambda sv: key_of(sv, RECORD_ALLELE))
-                | dict(start=min(sv["start"] for sv in members), end=max(sv["end"] for sv in members))
+                | dict(
+                    start=min(sv["start"] for sv in members), end=max(sv["end"] for sv in members)
+                )
                 | dict(n_calls=len(members), n_sets=len({sv["set_id"] for sv in members}))
             )
     return rows
@@ -385,11 +478,16 @@ def sv_cohort_clusters(t):
 
 
 def sv_clinical_overlap(t):
-    clinvar, hgmd = (grouped(rows, "release", "chrom") for rows in (clinvar_import(t), hgmd_import(t)))
+    clinvar, hgmd = (
+        grouped(rows, "release", "chrom") for rows in (clinvar_import(t), hgmd_import(t))
+    )
 
     def count(sv, entries, offset):
         span = range(sv["start"], sv["end"] + 1)
-        return sum(e["start"] + offset in span and e["end"] in span for e in entries[sv["release"], sv["chromosome"]])
+        return sum(
+            e["start"] + offset in span and e["end"] in span
+            for e in entries[sv["release"], sv["chromosome"]]
+        )
 
     return [
         sv | dict(n_clinvar=count(sv, clinvar, 0), n_hgmd=count(sv, hgmd, 1))
@@ -411,9 +509,15 @@ def gene_coverage_report(t):
         for position in range(w["start"], w["end"] + 1):
             for gene in genes_at.get((w["release"], w["chrom"], position), ()):
                 known = depths[w["set_id"], w["sample_name"], w["release"], gene]
-                known[w["chrom"], position] = max(w["cv"], known.get((w["chrom"], position), -math.inf))
+                known[w["chrom"], position] = max(
+                    w["cv"], known.get((w["chrom"], position), -math.inf)
+                )
     return [
         dict(set_id=set_id, sample_name=name, gene_id=gene, n_exon_bases=sizes[release, gene])
-        | dict(n_measured=len(at), n_low=sum(cv < 0.7 for cv in at.values()), mean_cv=sum(at.values()) / len(at))
+        | dict(
+            n_measured=len(at),
+            n_low=sum(cv < 0.7 for cv in at.values()),
+            mean_cv=sum(at.values()) / len(at),
+        )
         for (set_id, name, release, gene), at in depths.items()
     ]

@@ -30,7 +30,9 @@ class Tables:
     def with_files(self, table, *kinds):
         """Pairs of a row and its file, in input order."""
         files = self.files(*kinds)
-        pairs = [(row, files[row["file_id"]]) for row in self.rows(table) if row["file_id"] in files]
+        pairs = [
+            (row, files[row["file_id"]]) for row in self.rows(table) if row["file_id"] in files
+        ]
         return sorted(pairs, key=lambda p: (p[1]["file_rank"], p[1]["file_id"], p[0]["line_no"]))
 
 
@@ -124,7 +126,9 @@ def zygosity(gt, hemizygous):
         return "none"
     if pieces == ["0", "1"]:
         return "het"
-    return ("hemi" if hemizygous or len(pieces) == 1 else "hom") + ("_alt" if "1" in pieces else "_ref")
+    return ("hemi" if hemizygous or len(pieces) == 1 else "hom") + (
+        "_alt" if "1" in pieces else "_ref"
+    )
 
 
 def zygosity_counts(zygosities):

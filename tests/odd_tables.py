@@ -13,18 +13,40 @@ from itertools import count
 
 OFFSETS = {"5": 0, "X": 2_699_000, "MT": 30_000}
 SAMPLES = ["mum", "dad", "Zoë", 'a "quoted" one', "Kid 2"]
-GENOTYPES = ["0/1"] * 4 + ["0/0"] * 4 + ["1/1"] * 2 + "1|0 0|1 1/2 2/2 2|. ./1 ./. . 1 0 0/1/1 1/0|2 x/1 01/1".split() + [""]
+GENOTYPES = (
+    ["0/1"] * 4
+    + ["0/0"] * 4
+    + ["1/1"] * 2
+    + "1|0 0|1 1/2 2/2 2|. ./1 ./. . 1 0 0/1/1 1/0|2 x/1 01/1".split()
+    + [""]
+)
 NOT_INTEGERS = [".", "", "n/a", "1.5", "1e3"]
 COLUMN_LINE = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
 SV_DIALECTS = [
-    (["##FILTER=<ID=LowQual>", "##INFO=<ID=CT,Number=1>", "##INFO=<ID=IMPRECISE>"], "GT:GQ:FT:RDCN:DR:DV:RR:RV"),
-    (["##source=GenerateSVCandidates", "##source=GenerateSVCandidates 1.6.0 beta"], "GT:FT:GQ:PR:SR"),
-    (['##DRAGENVersion=<ID=d,Version="SW: 1, HW: 2">', "##DRAGENCommandLine", "##FILTER=<ID=cnvBinSupportRatio>"], "GT:SM:BC:PE"),
+    (
+        ["##FILTER=<ID=LowQual>", "##INFO=<ID=CT,Number=1>", "##INFO=<ID=IMPRECISE>"],
+        "GT:GQ:FT:RDCN:DR:DV:RR:RV",
+    ),
+    (
+        ["##source=GenerateSVCandidates", "##source=GenerateSVCandidates 1.6.0 beta"],
+        "GT:FT:GQ:PR:SR",
+    ),
+    (
+        [
+            '##DRAGENVersion=<ID=d,Version="SW: 1, HW: 2">',
+            "##DRAGENCommandLine",
+            "##FILTER=<ID=cnvBinSupportRatio>",
+        ],
+        "GT:SM:BC:PE",
+    ),
     (["##source=wrapped MELTv0.1", "##source=MELTv2.2", "##FILTER=<ID=hDP>"], "GT:DP:AD"),
     (["##source=DRAGEN", "##FILTER=<ID=MinQUAL>", "##INFO=<ID=MATEID>"], "GT:PR"),
     (["##FORMAT=<ID=QSE>", "##FORMAT=<ID=QSS>"], "GT:CN:NP"),
     (["##FORMAT=<ID=NDQ>", "##FORMAT=<ID=DSCVR>"], "RD:GT"),
-    (['##INFO=<ID=X,Description="unlike ID=CT">', "##FORMAT=<ID=QSES>", "##FORMAT=<ID=QSS>"], "GT:GQ:FT"),
+    (
+        ['##INFO=<ID=X,Description="unlike ID=CT">', "##FORMAT=<ID=QSES>", "##FORMAT=<ID=QSS>"],
+        "GT:GQ:FT",
+    ),
 ]
 
 
@@ -68,13 +90,22 @@ class _Maker:
 
     def add_file(self, kind, set_id, header, table, rows, case_id=None, rank=0):
         file_id = next(self.ids)
-        received = datetime(2024, self.pick(1, 7, 10), 1, tzinfo=UTC) - timedelta(microseconds=self.pick(0, 0, -1))
+        received = datetime(2024, self.pick(1, 7, 10), 1, tzinfo=UTC) - timedelta(
+            microseconds=self.pick(0, 0, -1)
+        )
         self.tables["input_files"].append(
             dict(file_id=file_id, kind=kind, set_id=set_id, case_id=case_id, file_rank=rank)
-            | dict(genome_release=self.release, file_path=f"made-up/{file_id}", received_at=received, header_lines=header)
+            | dict(
+                genome_release=self.release,
+                file_path=f"made-up/{file_id}",
+                received_at=received,
+                header_lines=header,
+            )
         )
         lines = sorted(self.random.sample(range(1, 300_000), len(rows)))
-        self.tables[table] += [row | dict(file_id=file_id, line_no=line) for row, line in zip(rows, lines)]
+        self.tables[table] += [
+            row | dict(file_id=file_id, line_no=line) for row, line in zip(rows, lines)
+        ]
 
     def add_release(self, release):
         self.release = release
@@ -85,13 +116,22 @@ class _Maker:
         self.sites = [self.site() for _ in range(260)]
         self.add_catalogues()
         case_id = next(self.ids)
-        for case, n_samples in ((case_id, 3), (case_id, 5), (next(self.ids), 3), (None, 2), (next(self.ids), 0)):
+        for case, n_samples in (
+            (case_id, 3), (case_id, 5), (next(self.ids), 3), (None, 2), (next(self.ids), 0)
+        ):
             self.add_set(case, self.random.sample(SAMPLES[:n_samples], n_samples))
         for note in (None, ":", "a:b:c", "tool:0.1", " tool:0.2", "dot:.", "a:later"):
-            self.tables["release_entries"].append(dict(entry_no=next(self.ids), genome_release=release, entry=note))
+            self.tables["release_entries"].append(
+                dict(entry_no=next(self.ids), genome_release=release, entry=note)
+            )
 
     def add_contig(self, chrom):
-        words = [self.pick(self.dna(20), self.dna(20).lower(), self.dna(1) * 6, self.dna(3) * 4, self.dna(9)) for _ in range(150)]
+        words = [
+            self.pick(
+                self.dna(20), self.dna(20).lower(), self.dna(1) * 6, self.dna(3) * 4, self.dna(9)
+            )
+            for _ in range(150)
+        ]
         first = ("AAAAAA" + "".join(words))[:1500]
         stretches = {1: first[:700] + "NN" + first[702:], 1601: "CA" * 2500 + self.dna(400)}
         self.bases[chrom] = {}
@@ -99,12 +139,21 @@ class _Maker:
             self.bases[chrom].update(enumerate(text.upper(), OFFSETS[chrom] + start))
             width = self.pick(61, 1200)
             self.tables["genome_lines"] += [
-                dict(genome_release=self.release, chrom=self.spelling(chrom), start_pos=OFFSETS[chrom] + start + i, bases=text[i : i + width])
+                dict(
+                    genome_release=self.release,
+                    chrom=self.spelling(chrom),
+                    start_pos=OFFSETS[chrom] + start + i,
+                    bases=text[i : i + width],
+                )
                 for i in range(0, len(text), width)
             ]
 
     def add_transcript(self, chrom):
-        source = "ensembl" if (chrom, self.release) == ("MT", "GRCh38") else self.pick("refseq", "ensembl")
+        source = (
+            "ensembl"
+            if (chrom, self.release) == ("MT", "GRCh38")
+            else self.pick("refseq", "ensembl")
+        )
         own, other = ("7", "ENSG7") if source == "refseq" else ("ENSG7", "7")
         position = OFFSETS[chrom] + self.mostly(self.random.randint(1, 1200), 20_000, 40_000)
         exons = []
@@ -113,45 +162,105 @@ class _Maker:
             position = exons[-1][1] + 1 + self.pick(0, 1, 3, 9, 17, 60)
         cds = sorted(self.random.randint(exons[0][0], exons[-1][1]) for _ in range(2))
         cds = self.pick(cds, cds, [exons[0][0], exons[-1][1]], [None, None], [cds[0], None])
-        model = dict(accession=f"T{self.random.randint(1, 99)}.{next(self.ids)}", genome_release=self.release)
-        model |= dict(gene_source=source, gene_id=f"{own}{self.pick(1, 2, 3, 4)}", strand=self.pick("+", "-"))
-        model |= dict(alt_gene_id=self.mostly(f"{other}{self.pick(1, 2, 3, 4, 5)}", None), cds_start=cds[0], cds_end=cds[1])
+        model = dict(
+            accession=f"T{self.random.randint(1, 99)}.{next(self.ids)}", genome_release=self.release
+        )
+        model |= dict(
+            gene_source=source, gene_id=f"{own}{self.pick(1, 2, 3, 4)}", strand=self.pick("+", "-")
+        )
+        model |= dict(
+            alt_gene_id=self.mostly(f"{other}{self.pick(1, 2, 3, 4, 5)}", None),
+            cds_start=cds[0],
+            cds_end=cds[1],
+        )
         for start, end in exons:
             row = model | dict(chrom=self.spelling(chrom), exon_start=start, exon_end=end)
-            self.tables["transcript_exons"] += [row | self.mostly({}, {"alt_gene_id": None}, {"cds_end": None})] * self.mostly(1, 2)
+            self.tables["transcript_exons"] += [
+                row | self.mostly({}, {"alt_gene_id": None}, {"cds_end": None})
+            ] * self.mostly(1, 2)
 
     def site(self):
         chrom, pos = self.locus()
-        pos = self.mostly(pos, *(OFFSETS[chrom] + p for p in (1, 4, 999, 1500, 1550, 1601, 6590, 12_000, 30_000, 90_000)))
-        ref = "".join(self.bases[chrom].get(pos + i, "A") for i in range(self.pick(1, 1, 1, 2, 3, 4, 7, 40)))
+        pos = self.mostly(
+            pos,
+            *(
+                OFFSETS[chrom] + p
+                for p in (1, 4, 999, 1500, 1550, 1601, 6590, 12_000, 30_000, 90_000)
+            ),
+        )
+        ref = "".join(
+            self.bases[chrom].get(pos + i, "A") for i in range(self.pick(1, 1, 1, 2, 3, 4, 7, 40))
+        )
         alts = [
-            self.pick(self.dna(len(ref)), self.dna(len(ref)), ref[0], ref[-1], ref + ref, ref + self.dna(3), self.dna(2) + ref, self.dna(3))
+            self.pick(
+                self.dna(len(ref)),
+                self.dna(len(ref)),
+                ref[0],
+                ref[-1],
+                ref + ref,
+                ref + self.dna(3),
+                self.dna(2) + ref,
+                self.dna(3),
+            )
             for _ in range(self.mostly(1, 2, 3))
         ]
-        return chrom, pos, ref, [self.mostly(alt, ref, alt.lower(), "*", "<NON_REF>", "N", "") for alt in alts]
+        return (
+            chrom,
+            pos,
+            ref,
+            [self.mostly(alt, ref, alt.lower(), "*", "<NON_REF>", "N", "") for alt in alts],
+        )
 
     def site_record(self):
         chrom, pos, ref, alts = self.pick(*self.sites)
         contig = self.mostly(self.spelling(chrom), chrom, chrom, "chrUn", "x", "23")
-        return dict(chrom=contig, pos=pos, ref_allele=self.mostly(ref, ref.lower()), alt_alleles=",".join(alts) or None), len(alts)
+        return (
+            dict(
+                chrom=contig,
+                pos=pos,
+                ref_allele=self.mostly(ref, ref.lower()),
+                alt_alleles=",".join(alts) or None,
+            ),
+            len(alts),
+        )
 
     def add_catalogues(self):
         set_id = next(self.ids)
         gnomad = "AC nhomalt AC_male AC_XY"
-        keys_of_kind = dict(exac="AC_Het AC_Hom AC_Hemi", thousand_genomes="Het Hom Hemi AC_Hom", gnomad_exomes=gnomad, gnomad_genomes=gnomad)
+        keys_of_kind = dict(
+            exac="AC_Het AC_Hom AC_Hemi",
+            thousand_genomes="Het Hom Hemi AC_Hom",
+            gnomad_exomes=gnomad,
+            gnomad_genomes=gnomad,
+        )
         for kind, keys in keys_of_kind.items():
             for rank in (1, 0):
                 rows = [self.population_record(keys.split()) for _ in range(50)]
-                self.add_file(kind, set_id, [COLUMN_LINE[:-7]], "population_records", rows, rank=rank)
+                self.add_file(
+                    kind, set_id, [COLUMN_LINE[:-7]], "population_records", rows, rank=rank
+                )
         columns = "release\tchromosome\tstart\tend\tbin\t"
-        for header in ("reference\talternative", "reference\talternative\tmore", "reference\talternatives"):
-            self.add_file("clinvar", set_id, [columns + header], "clinvar_rows", [self.clinical_row() for _ in range(40)])
+        for header in (
+            "reference\talternative", "reference\talternative\tmore", "reference\talternatives"
+        ):
+            self.add_file(
+                "clinvar",
+                set_id,
+                [columns + header],
+                "clinvar_rows",
+                [self.clinical_row() for _ in range(40)],
+            )
         for header in ([columns + "variation_name"], []):
-            self.add_file("hgmd", set_id, header, "hgmd_rows", [self.clinical_row() for _ in range(60)])
+            self.add_file(
+                "hgmd", set_id, header, "hgmd_rows", [self.clinical_row() for _ in range(60)]
+            )
 
     def population_record(self, keys):
         record, n_alts = self.site_record()
-        frequencies = ",".join(self.pick("0", "0.01", "0.5", "1e-4", "2.5E-5", "0.001", ".", "1e999", "nan") for _ in range(n_alts))
+        frequencies = ",".join(
+            self.pick("0", "0.01", "0.5", "1e-4", "2.5E-5", "0.001", ".", "1e999", "nan")
+            for _ in range(n_alts)
+        )
         entries = [f"{key}={self.numbers(n_alts)}" for key in keys] + [f"AF={frequencies}", "XAF=1"]
         entries.append(self.pick("nonpar", "nonpar", keys[0], f"{keys[1]}=7", "nonpar2"))
         self.random.shuffle(entries)
@@ -159,37 +268,78 @@ class _Maker:
 
     def clinical_row(self):
         chrom, pos, ref, alts = self.pick(*self.sites)
-        row = dict(genome_release=self.mostly(self.release, "GRCh37"), chromosome=self.spelling(chrom), start_pos=pos)
+        row = dict(
+            genome_release=self.mostly(self.release, "GRCh37"),
+            chromosome=self.spelling(chrom),
+            start_pos=pos,
+        )
         row |= dict(end_pos=pos + self.pick(len(ref) - 1, 1, 0, -5, 300, 9000), reference=ref)
-        row |= dict(alternative=self.mostly(alts[0], "A" * 999, "A" * 1000), variation_name=f"CM{next(self.ids)}")
+        row |= dict(
+            alternative=self.mostly(alts[0], "A" * 999, "A" * 1000),
+            variation_name=f"CM{next(self.ids)}",
+        )
         row |= dict(pathogenicity=self.pick("Pathogenic", "likely benign", "other"))
         return row | self.mostly({}, *({name: None} for name in row))
 
     def add_set(self, case_id, samples):
         set_id = next(self.ids)
         own_length, other_length = (249250621, 248956422)[:: 1 if self.release == "GRCh37" else -1]
-        declaration = f'##contig=<ID={self.spelling("1")},note="a,length={other_length},",length={own_length}>'
-        header = ["##contig=<ID=1,length=5>", "##flag", "# a remark", declaration, "\t".join([COLUMN_LINE, *samples])]
+        decoy = f'note="a,length={other_length},"'
+        declaration = f"##contig=<ID={self.spelling('1')},{decoy},length={own_length}>"
+        header = [
+            "##contig=<ID=1,length=5>",
+            "##flag",
+            "# a remark",
+            declaration,
+            "\t".join([COLUMN_LINE, *samples]),
+        ]
 
         records = []
         for _ in range(160):
             record, n_alts = self.site_record()
-            records.append(record | self.cells(self.pick("GT:AD:DP:GQ", "GT:AD:DP:GQ", "DP:SQ:GT:GQ:AD"), samples, n_alts))
+            records.append(
+                record
+                | self.cells(
+                    self.pick("GT:AD:DP:GQ", "GT:AD:DP:GQ", "DP:SQ:GT:GQ:AD"), samples, n_alts
+                )
+            )
         self.add_file("small_variants", set_id, header, "small_variant_records", records, case_id)
 
         people = [("Zoë", "dad", "mum", 1, 1), ("dad", "0", ".", 1, 1), ("mum", None, "mum", 2, 0)]
         people += [("Zoë", "dad", "mum", self.pick(1, 2), 2), ("Kid 2", "dad", "mum", 9, None)]
-        rows = [dict(zip(("sample_name", "father", "mother", "sex", "affected"), p), family_name="F") for p in people]
-        self.add_file("pedigree", set_id, [], "pedigree_rows", rows + [rows[2] | dict(family_name="A", sex=1)], case_id)
+        rows = [
+            dict(zip(("sample_name", "father", "mother", "sex", "affected"), p), family_name="F")
+            for p in people
+        ]
+        self.add_file(
+            "pedigree",
+            set_id,
+            [],
+            "pedigree_rows",
+            rows + [rows[2] | dict(family_name="A", sex=1)],
+            case_id,
+        )
 
         for rank in (2, 1, 1, 0)[: self.mostly(4, 1)]:
             marks, keys = self.pick(SV_DIALECTS[0], *SV_DIALECTS)
             wrong_build = self.mostly([], [f"##contig=<ID=1,length={other_length}>"])
-            rows = [self.sv_record() | self.cells(keys, samples, 1) for _ in range(self.mostly(40, 0))]
-            self.add_file("sv", set_id, wrong_build + marks + header, "sv_records", rows, case_id, rank)
+            rows = [
+                self.sv_record() | self.cells(keys, samples, 1) for _ in range(self.mostly(40, 0))
+            ]
+            self.add_file(
+                "sv", set_id, wrong_build + marks + header, "sv_records", rows, case_id, rank
+            )
         for names in (samples[:1], samples[:1], samples[1:2], samples[1:3]):
             rows = [self.window() for _ in range(self.mostly(50, 0))]
-            self.add_file("coverage", set_id, ["\t".join([COLUMN_LINE, *names])], "coverage_records", rows, case_id, self.pick(0, 1))
+            self.add_file(
+                "coverage",
+                set_id,
+                ["\t".join([COLUMN_LINE, *names])],
+                "coverage_records",
+                rows,
+                case_id,
+                self.pick(0, 1),
+            )
 
     def cells(self, keys, samples, n_alts):
         def value(key):
@@ -198,40 +348,100 @@ class _Maker:
             if key in ("SQ", "SM", "RD"):
                 return self.pick("0", "93", "45.570", ".5", "inf", ".")
             words = {"GT": GENOTYPES, "FT": ["PASS", ".", "low;PASS"]}
-            return self.pick(*words[key]) if key in words else self.number(5 if key == "RDCN" else 99)
+            return (
+                self.pick(*words[key]) if key in words else self.number(5 if key == "RDCN" else 99)
+            )
 
-        texts = [":".join(map(value, keys.split(":"))) for _ in range(self.mostly(len(samples), 1, 6))]
+        texts = [
+            ":".join(map(value, keys.split(":"))) for _ in range(self.mostly(len(samples), 1, 6))
+        ]
         texts = [self.mostly(text, text, None, text[:5], text + ":9") for text in texts]
-        return dict(format_keys=self.mostly(keys, keys, None, "."), samples=self.mostly(texts, texts, None))
+        return dict(
+            format_keys=self.mostly(keys, keys, None, "."), samples=self.mostly(texts, texts, None)
+        )
 
     def sv_record(self):
         chrom, pos = self.locus(self.pick(300, 300, 1500))
-        end = pos + self.mostly(self.pick(400, 400, 500, 9000) + self.random.randint(0, 60), 0, 2, -1, 40_000_000)
+        end = pos + self.mostly(
+            self.pick(400, 400, 500, 9000) + self.random.randint(0, 60), 0, 2, -1, 40_000_000
+        )
         target = f"{self.mostly('chr5', 'chrUn', 'M')}:{self.random.randint(1, 300)}"
-        breakends = [f"A[{target}[", f"A[{target}[", f"ac]{target}]", f"]{target}]T", f"[{target}[T"]
+        breakends = [
+            f"A[{target}[", f"A[{target}[", f"ac]{target}]", f"]{target}]T", f"[{target}[T"
+        ]
         sv_type = self.pick("DEL", "DEL", "DEL", "DUP", "INV", "INS", "CNV", "BND", "BND")
         alt = self.pick(*breakends) if sv_type == "BND" else f"<{sv_type}>"
-        alt = self.mostly(alt, "<DEL>,<DUP:TANDEM>", f"{alt},{breakends[3]}", "ACGT", "<CPX>", "<BND>", ".", None, f"A[{target}]")
-        entries = [f"SVTYPE={sv_type}", f"END={end}", f"CIPOS=-{self.numbers(2)}", f"CIEND={self.numbers(2)}"]
-        entries += ["SVMETHOD=EMBL.DELLYv1.1", f"AFFECTED_CARRIERS={self.number()}", f"UNAFFECTED_CARRIERS={self.number()}"]
+        alt = self.mostly(
+            alt,
+            "<DEL>,<DUP:TANDEM>",
+            f"{alt},{breakends[3]}",
+            "ACGT",
+            "<CPX>",
+            "<BND>",
+            ".",
+            None,
+            f"A[{target}]",
+        )
+        entries = [
+            f"SVTYPE={sv_type}",
+            f"END={end}",
+            f"CIPOS=-{self.numbers(2)}",
+            f"CIEND={self.numbers(2)}",
+        ]
+        entries += [
+            "SVMETHOD=EMBL.DELLYv1.1",
+            f"AFFECTED_CARRIERS={self.number()}",
+            f"UNAFFECTED_CARRIERS={self.number()}",
+        ]
         info = ";".join(self.mostly(entry, entry, entry, "PRECISE") for entry in entries)
         filters = self.mostly("PASS", None, "a;LowQual", "lowqual", "LowQual2")
-        return dict(chrom=self.mostly(self.spelling(chrom), chrom, "23", "Un"), pos=pos, ref_allele="A", alt_alleles=alt, filters=filters, info=info, qual=self.pick(None, 30.0, -1.0))
+        return dict(
+            chrom=self.mostly(self.spelling(chrom), chrom, "23", "Un"),
+            pos=pos,
+            ref_allele="A",
+            alt_alleles=alt,
+            filters=filters,
+            info=info,
+            qual=self.pick(None, 30.0, -1.0),
+        )
 
     def window(self):
         chrom, pos = self.locus(self.pick(1500, 1500, 30_000, 900_000))
         end = pos + self.mostly(self.pick(0, 99, 99, 700), -1, 6000, 20_000)
-        cell = f"{self.mostly(self.pick('0', '0.5', '0.7', '1.25'), '.')}:{self.mostly(self.pick('40', '45', '42.5'), '')}"
-        return dict(chrom=self.spelling(chrom), pos=pos, ref_allele="N", info=self.mostly(f"END={end}", f"END=1;END={end}", None), format_keys="CV:MQ", samples=[cell])
+        depth = self.mostly(self.pick("0", "0.5", "0.7", "1.25"), ".")
+        cell = f"{depth}:{self.mostly(self.pick('40', '45', '42.5'), '')}"
+        return dict(
+            chrom=self.spelling(chrom),
+            pos=pos,
+            ref_allele="N",
+            info=self.mostly(f"END={end}", f"END=1;END={end}", None),
+            format_keys="CV:MQ",
+            samples=[cell],
+        )
 
     def add_uploads(self):
-        good = ["1", "007", ".", "acgt", "A,", "1e3", "q;r", "B=1;A1=2;A=x=y;B;Ü", "GT:DP", "0/1:3", ""]
-        faults = [(0, "."), (1, "1234567890"), (1, "١٢"), (3, "AX"), (5, ""), (5, "nan"), (5, "1e999"), (5, " 3")]
+        good = [
+            "1", "007", ".", "acgt", "A,", "1e3", "q;r", "B=1;A1=2;A=x=y;B;Ü", "GT:DP", "0/1:3", ""
+        ]
+        faults = [
+            (0, "."),
+            (1, "1234567890"),
+            (1, "١٢"),
+            (3, "AX"),
+            (5, ""),
+            (5, "nan"),
+            (5, "1e999"),
+            (5, " 3"),
+        ]
         changes = [*faults, (2, "a\rb"), (4, "."), (5, ".5"), (6, ""), (7, "."), (8, ".")]
         texts = ["\t".join(good[:i] + [text] + good[i + 1 :]) for i, text in changes]
         texts += ["\t".join(good[:n]) + end for n in (7, 8, 9, 11) for end in ("", "\r", "\r\r")]
         texts += [None, "", "\r", " ", "#x", "\t" * 7]
         for upload_id in (next(self.ids), next(self.ids)):
             for line_no, text in zip(self.random.sample(range(1, 300_000), len(texts)), texts):
-                sent = datetime(2024, 3, 31, 1, tzinfo=UTC) + timedelta(microseconds=self.pick(0, -1, 10**12))
-                self.tables["upload_lines"] += [dict(upload_id=upload_id, line_no=line_no, line_text=text, sent_at=sent)] * self.pick(1, 2)
+                sent = datetime(2024, 3, 31, 1, tzinfo=UTC) + timedelta(
+                    microseconds=self.pick(0, -1, 10**12)
+                )
+                self.tables["upload_lines"] += [
+                    dict(upload_id=upload_id, line_no=line_no, line_text=text, sent_at=sent)
+                ] * self.pick(1, 2)

@@ -10,12 +10,17 @@ from locusflow import queries
 
 def public_functions(package, first_parameters):
     """The public functions in a package's modules whose first parameters have the given names."""
-    modules = [import_module(f"{package.__name__}.{m.name}") for m in pkgutil.iter_modules(package.__path__)]
+    modules = [
+        import_module(f"{package.__name__}.{m.name}")
+        for m in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if callable(function) and not name.startswith("_") and function.__module__ == module.__name__
+        if callable(function)
+        and not name.startswith("_")
+        and function.__module__ == module.__name__
         if list(inspect.signature(function).parameters)[: len(first_parameters)] == first_parameters
     }
 
@@ -24,7 +29,7 @@ QUERIES = public_functions(queries, ["spark", "folder"])
 
 
 class QueryRuns:
-    """Query results as Arrow tables. On tiny inputs a query mostly waits, so several run at once."""
+    """Query results as Arrow tables. Tiny queries mostly wait, so several run at once."""
 
     def __init__(self, spark, folder):
         self._run = lambda query: QUERIES[query](spark, folder).toArrow()

@@ -18,7 +18,9 @@ from tests.naive.values import ALLELE, AUTOSOMES, grouped, indexed, key_of
 
 
 def test_depth_quantiles_hold_nearly_the_right_rank(results, tables):
-    calls = grouped([call for call in genotype_recode(tables) if call["dp"] > 0], "file_id", "sample_name")
+    calls = grouped(
+        [call for call in genotype_recode(tables) if call["dp"] > 0], "file_id", "sample_name"
+    )
     found = indexed(results["approx_depth_quantiles"].to_pylist(), "file_id", "sample_name")
     assert found.keys() == calls.keys()
     for sample, row in found.items():
@@ -26,25 +28,38 @@ def test_depth_quantiles_hold_nearly_the_right_rank(results, tables):
         assert row["n_calls"] == len(depths)
         for name, quantile in (("dp_p05", 0.05), ("dp_p50", 0.5), ("dp_p95", 0.95)):
             ranks = range(bisect_left(depths, row[name]) + 1, bisect_right(depths, row[name]) + 1)
-            assert min(abs(rank - quantile * len(depths)) for rank in ranks) <= 0.01 * len(depths) + 1
+            assert (
+                min(abs(rank - quantile * len(depths)) for rank in ranks) <= 0.01 * len(depths) + 1
+            )
 
 
 def test_distinct_alleles_are_estimated_within_five_percent(results, tables):
     groups = grouped(normalize_alleles(tables), "release", "chrom")
-    groups |= {(*key, "ALL"): rows for key, rows in grouped(normalize_alleles(tables), "release").items()}
+    groups |= {
+        (*key, "ALL"): rows for key, rows in grouped(normalize_alleles(tables), "release").items()
+    }
     found = indexed(results["approx_distinct_alleles"].to_pylist(), "release", "chrom")
     assert found.keys() == groups.keys()
     for key, rows in groups.items():
         assert found[key]["n_rows"] == len(rows)
-        assert found[key]["approx_alleles"] == pytest.approx(len(grouped(rows, *ALLELE)), rel=0.05, abs=2)
+        assert found[key]["approx_alleles"] == pytest.approx(
+            len(grouped(rows, *ALLELE)), rel=0.05, abs=2
+        )
 
 
 def test_recurrent_alleles_are_the_frequent_among_the_rare(results, tables):
     rare = [row for row in frequency_join(tables) if row["max_frequency"] < 0.01]
-    totals, counts = Counter(row["release"] for row in rare), Counter(key_of(row, ALLELE) for row in rare)
-    found = {key_of(row, ALLELE): row["approx_count"] for row in results["approx_recurrent_alleles"].to_pylist()}
+    totals, counts = (
+        Counter(row["release"] for row in rare), Counter(key_of(row, ALLELE) for row in rare)
+    )
+    found = {
+        key_of(row, ALLELE): row["approx_count"]
+        for row in results["approx_recurrent_alleles"].to_pylist()
+    }
     assert all(n == counts[allele] >= 2 + 0.0001 * totals[allele[0]] for allele, n in found.items())
-    assert all(allele in found for allele, n in counts.items() if n >= 2 + 0.0002 * totals[allele[0]])
+    assert all(
+        allele in found for allele, n in counts.items() if n >= 2 + 0.0002 * totals[allele[0]]
+    )
 
 
 def assert_leading_components(dosages, rows):
@@ -63,7 +78,9 @@ def assert_leading_components(dosages, rows):
 def test_ancestry_components_explain_nearly_all_they_can(results, tables):
     found = grouped(results["ancestry_components"].to_pylist(), "release")
     for release, calls in grouped(case_set_upsert(tables), "release").items():
-        samples = {key_of(row, ("case_id", "sample_name")): i for i, row in enumerate(found[release])}
+        samples = {
+            key_of(row, ("case_id", "sample_name")): i for i, row in enumerate(found[release])
+        }
         alleles = {allele: i for i, allele in enumerate(grouped(calls, *ALLELE))}
         assert samples.keys() == grouped(calls, "case_id", "sample_name").keys()
         dosages = np.zeros((len(samples), len(alleles)))
@@ -78,25 +95,42 @@ def cohort_of(spark, dosages):
     """One case with one sample for each row of a genotype matrix."""
     zygosities = ["hom_ref", "het", "hom_alt"]
     rows = [
-        (case, case, "GRCh37", "1", marker + 1, "A", "C", [dict(sample_name="s", zygosity=zygosities[dosage])])
+        (
+            case,
+            case,
+            "GRCh37",
+            "1",
+            marker + 1,
+            "A",
+            "C",
+            [dict(sample_name="s", zygosity=zygosities[dosage])],
+        )
         for (case, marker), dosage in np.ndenumerate(dosages)
         if dosage or marker == 0
     ]
     return local_table(spark, rows, COHORT_SCHEMA)
 
 
-@pytest.mark.parametrize("shape", [(120, 200), (3, 40), (30, 2)], ids=["noise", "few samples", "few markers"])
+@pytest.mark.parametrize(
+    "shape", [(120, 200), (3, 40), (30, 2)], ids=["noise", "few samples", "few markers"]
+)
 def test_ancestry_without_structure_or_rank(spark, tmp_path, shape):
     dosages = np.random.default_rng(1).integers(0, 3, shape)
     placed = ancestry_components(cohort_of(spark, dosages), str(tmp_path / "markers"))
     assert_leading_components(dosages, rows_of(placed.orderBy("case_id")))
-    weights = np.array(spark.read.parquet(str(tmp_path / "markers")).select("weight1", "weight2").collect())
+    weights = np.array(
+        spark.read.parquet(str(tmp_path / "markers")).select("weight1", "weight2").collect()
+    )
     np.testing.assert_allclose(weights.T @ weights, np.eye(2), atol=1e-8)
 
 
 def test_two_samples_have_no_components(spark, tmp_path):
-    placed = ancestry_components(cohort_of(spark, np.array([[1, 2, 1], [2, 1, 0]])), str(tmp_path / "markers"))
-    assert [tuple(row) for row in placed.select("n_markers", "pc1", "pc2").collect()] == [(2, 0, 0)] * 2
+    placed = ancestry_components(
+        cohort_of(spark, np.array([[1, 2, 1], [2, 1, 0]])), str(tmp_path / "markers")
+    )
+    assert [
+        tuple(row) for row in placed.select("n_markers", "pc1", "pc2").collect()
+    ] == [(2, 0, 0)] * 2
 
 
 def test_duplicates_are_found_right_at_the_threshold(spark):
@@ -108,5 +142,10 @@ def test_duplicates_are_found_right_at_the_threshold(spark):
         dosages[2 * pair + 1, markers[: 80 - pair % 2]] = 2
     dosages[60] = dosages[0]
 
-    found = {(row.case_a, row.case_b): row.jaccard for row in duplicate_samples(cohort_of(spark, dosages)).collect()}
-    assert found == {(case, case + 1): 0.8 for case in range(0, 60, 4)} | {(0, 60): 1.0, (1, 60): 0.8}
+    found = {
+        (row.case_a, row.case_b): row.jaccard
+        for row in duplicate_samples(cohort_of(spark, dosages)).collect()
+    }
+    assert found == {(case, case + 1): 0.8 for case in range(0, 60, 4)} | {
+        (0, 60): 1.0, (1, 60): 0.8
+    }

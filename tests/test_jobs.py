@@ -20,7 +20,10 @@ def site(chrom, pos, ref, alt, info=".", *cells, filters="PASS"):
 def gtf(attributes):
     features = [("exon", 11, 40), ("exon", 71, 80), ("exon", 111, 140), ("gene", 11, 140)]
     features += [("CDS", 17, 40), ("CDS", 71, 80), ("CDS", 111, 121), ("stop_codon", 122, 124)]
-    return ["#!comment", *(("chr1", "test", *feature, ".", "+", ".", attributes) for feature in features)]
+    return [
+        "#!comment",
+        *(("chr1", "test", *feature, ".", "+", ".", attributes) for feature in features),
+    ]
 
 
 def untripled(cell):
@@ -31,55 +34,137 @@ def untripled(cell):
 def folder(spark, tmp_path_factory):
     """A genome, gene models, a pedigree, and a store built from two imports."""
     folder = tmp_path_factory.mktemp("jobs")
-    genome = write_text(folder / "genome.fa", [">X", "ACGT", ">1 first", *(SEQUENCE[i : i + 40].lower() for i in range(0, 150, 40))])
+    genome = write_text(
+        folder / "genome.fa",
+        [">X", "ACGT", ">1 first", *(SEQUENCE[i : i + 40].lower() for i in range(0, 150, 40))],
+    )
     write_text(folder / "genome.fa.fai", [("X", 4, 3, 4, 5), ("1", 150, 17, 40, 41)])
-    write_text(folder / "refseq.gtf.gz", gtf('gene_id "ABC"; transcript_id "NM_1.2"; db_xref "GeneID:7"; gene "ABC";'))
-    write_text(folder / "ensembl.gtf", gtf('gene_id "ENSG7"; transcript_id "ENST7"; transcript_version "3"; gene_name "ABC";'))
-    write_text(folder / "family.ped", ["# family sample father mother sex affected", "F  son 0 mum 1 2\r", ("F", "mum", 0, 0, 2, 1), "G mum 0 0 1 1"])
+    write_text(
+        folder / "refseq.gtf.gz",
+        gtf('gene_id "ABC"; transcript_id "NM_1.2"; db_xref "GeneID:7"; gene "ABC";'),
+    )
+    write_text(
+        folder / "ensembl.gtf",
+        gtf('gene_id "ENSG7"; transcript_id "ENST7"; transcript_version "3"; gene_name "ABC";'),
+    )
+    write_text(
+        folder / "family.ped",
+        [
+            "# family sample father mother sex affected",
+            "F  son 0 mum 1 2\r",
+            ("F", "mum", 0, 0, 2, 1),
+            "G mum 0 0 1 1",
+        ],
+    )
 
-    gnomad = write_text(folder / "exomes.vcf.bgz", [COLUMNS, site(1, 21, "AA", "A", "AC=5;nhomalt=1;AF=1.364e-05"), site(2, 5, "A", "C")])
-    clinvar = write_text(folder / "clinvar.tsv.gz", [(*LOCUS_COLUMNS, "reference", "alternative"), ("GRCh37", 1, 29, 29, 585, "G", "A")])
-    hgmd = write_text(folder / "hgmd.tsv", [(*LOCUS_COLUMNS, "variation_name"), *(("GRCh37", 1, 28, 29, 585, name) for name in "AB")])
+    gnomad = write_text(
+        folder / "exomes.vcf.bgz",
+        [COLUMNS, site(1, 21, "AA", "A", "AC=5;nhomalt=1;AF=1.364e-05"), site(2, 5, "A", "C")],
+    )
+    clinvar = write_text(
+        folder / "clinvar.tsv.gz",
+        [(*LOCUS_COLUMNS, "reference", "alternative"), ("GRCh37", 1, 29, 29, 585, "G", "A")],
+    )
+    hgmd = write_text(
+        folder / "hgmd.tsv",
+        [(*LOCUS_COLUMNS, "variation_name"), *(("GRCh37", 1, 28, 29, 585, name) for name in "AB")],
+    )
     build = ["build-store", "--store", str(folder / "store"), "--release", "GRCh37"]
-    assert main([*build, "--genome", genome, "--gnomad-exomes", gnomad, "--region", "chr1:1-1,000", "--notes", "tool:0", "gnomad:r2", "clinvar:old"]) == 0
+    assert main(
+        [
+            *build,
+            "--genome",
+            genome,
+            "--gnomad-exomes",
+            gnomad,
+            "--region",
+            "chr1:1-1,000",
+            "--notes",
+            "tool:0",
+            "gnomad:r2",
+            "clinvar:old",
+        ]
+    ) == 0
     assert main([*build, "--clinvar", clinvar, "--hgmd", hgmd, "--notes", "clinvar:new"]) == 0
     return folder
 
 
 def annotation_arguments(folder, output):
     paths = dict(store="store", refseq="refseq.gtf.gz", ensembl="ensembl.gtf")
-    return [f"--{name}={folder / path}" for name, path in paths.items()] + ["--release=GRCh37", f"--output={output}"]
+    return [f"--{name}={folder / path}" for name, path in paths.items()] + [
+        "--release=GRCh37", f"--output={output}"
+    ]
 
 
 def test_stats(folder, capsys):
     assert main(["stats", "--store", str(folder / "store")]) == 0
-    counted = [f"{table}\tGRCh37\t1\t1" for table in ("clinvar_var", "gnomad_exome_var", "hgmd_locus")]
+    counted = [
+        f"{table}\tGRCh37\t1\t1" for table in ("clinvar_var", "gnomad_exome_var", "hgmd_locus")
+    ]
     assert capsys.readouterr().out.splitlines()[1:] == counted
 
 
 def test_annotate(spark, folder, tmp_path):
     cells = ("GT:AD:DP:GQ", "1/1:0,9:9:27", "0/1:5,4:9:40")
-    records = [site("chr1", 29, "G", "A,*", ".", *cells), site("chr1", 20, "AA", "A", ".", *cells), "chr1\tcut short"]
-    records += [site("chrX", 2_700_000, "A", "C", ".", *cells), site("chrUn", 1, "A", "C", ".", *cells)]
-    calls = write_text(tmp_path / "calls.vcf.gz", [HG19, (*COLUMNS, "FORMAT", "son", "mum"), *records])
-    other = write_text(tmp_path / "other.vcf", ["##contig=<ID=chr1,length=248956422>", COLUMNS, site("chr1", 29, "G", "A")])
-    sheet = write_text(tmp_path / "sheet.tsv", [("set_id", "case_id", "calls", "pedigree"), (1, 8, calls, folder / "family.ped"), (2, "", other, "")])
+    records = [
+        site("chr1", 29, "G", "A,*", ".", *cells),
+        site("chr1", 20, "AA", "A", ".", *cells),
+        "chr1\tcut short",
+    ]
+    records += [
+        site("chrX", 2_700_000, "A", "C", ".", *cells), site("chrUn", 1, "A", "C", ".", *cells)
+    ]
+    calls = write_text(
+        tmp_path / "calls.vcf.gz", [HG19, (*COLUMNS, "FORMAT", "son", "mum"), *records]
+    )
+    other = write_text(
+        tmp_path / "other.vcf",
+        ["##contig=<ID=chr1,length=248956422>", COLUMNS, site("chr1", 29, "G", "A")],
+    )
+    sheet = write_text(
+        tmp_path / "sheet.tsv",
+        [
+            ("set_id", "case_id", "calls", "pedigree"),
+            (1, 8, calls, folder / "family.ped"),
+            (2, "", other, ""),
+        ],
+    )
     output = tmp_path / "out"
-    assert main(["annotate", *annotation_arguments(folder, output), f"--genome={folder / 'genome.fa'}", f"--sheet={sheet}", "--tsv=tsv.gz"]) == 0
+    assert main(
+        [
+            "annotate",
+            *annotation_arguments(folder, output),
+            f"--genome={folder / 'genome.fa'}",
+            f"--sheet={sheet}",
+            "--tsv=tsv.gz",
+        ]
+    ) == 0
 
     header, (missense, deletion, on_x) = read_export(output / "variants.tsv.gz" / "set_id=1")
     assert len(header) == 49
     genotype = "{'mum':{'gt':'0/1','ad':4,'dp':9,'gq':40},'son':{'gt':'1/1','ad':9,'dp':9,'gq':27}}"
     effect = 'TRUE c.13G>A p.G5S {"missense_variant"} 0'
     assert untripled(" ".join(missense.values())) == (
-        f"GRCh37 1 1 29 29 585 G A snv 8 1 {{}} {genotype} 1 0 1 0 0 TRUE {'0 ' * 16}7 NM_1.2 {effect} ENSG7 ENST7.3 {effect}"
+        f"GRCh37 1 1 29 29 585 G A snv 8 1 {{}} {genotype} 1 0 1 0 0 TRUE {'0 ' * 16}7 NM_1.2 "
+        f"{effect} ENSG7 ENST7.3 {effect}"
     )
-    wanted = dict(start="19", reference="GA", gnomad_exomes_frequency="1.364E-5", gnomad_exomes_heterozygous="3")
-    assert (wanted | dict(refseq_hgvs_c="c.4del", refseq_hgvs_p="p.A3Lfs*8")).items() <= deletion.items()
-    assert dict(chromosome_no="23", num_hemi_alt="1", num_het="1", refseq_effect=".").items() <= on_x.items()
+    wanted = dict(
+        start="19",
+        reference="GA",
+        gnomad_exomes_frequency="1.364E-5",
+        gnomad_exomes_heterozygous="3",
+    )
+    assert (
+        wanted | dict(refseq_hgvs_c="c.4del", refseq_hgvs_p="p.A3Lfs*8")
+    ).items() <= deletion.items()
+    assert dict(
+        chromosome_no="23", num_hemi_alt="1", num_het="1", refseq_effect="."
+    ).items() <= on_x.items()
 
     _, versions = read_export(output / "db_info.tsv.gz" / "genomebuild=GRCh37")
-    assert [(row["db_name"], row["release"]) for row in versions] == [("clinvar", "new"), ("gnomad", "r2"), ("tool", __version__)]
+    assert [(row["db_name"], row["release"]) for row in versions] == [
+        ("clinvar", "new"), ("gnomad", "r2"), ("tool", __version__)
+    ]
 
     def reported(name, column):
         return [row[column] for row in spark.read.parquet(str(output / "reports" / name)).collect()]
@@ -96,24 +181,50 @@ def test_annotate_svs(folder, tmp_path):
     columns, method = (*COLUMNS, "FORMAT", "son"), "SVMETHOD=EMBL.DELLYv1.1.3"
     cells = ("GT:GQ:FT:RDCN:DR:DV:RR:RV", "0/1:59:PASS:2:0:0:7:4")
     first = ["##FILTER=<ID=LowQual>", "##INFO=<ID=CT>", "##INFO=<ID=IMPRECISE>", HG19, columns]
-    first += [site("chr2", 10265, "A", "A[chr1:249239891[", f"SVTYPE=BND;{method};CIPOS=-5,6", *cells)]
-    first += [site("chr1", 1, "C", "<DEL>", f"SVTYPE=DEL;END=150;{method};AFFECTED_CARRIERS=1", *cells)]
+    first += [
+        site("chr2", 10265, "A", "A[chr1:249239891[", f"SVTYPE=BND;{method};CIPOS=-5,6", *cells)
+    ]
+    first += [
+        site("chr1", 1, "C", "<DEL>", f"SVTYPE=DEL;END=150;{method};AFFECTED_CARRIERS=1", *cells)
+    ]
     first += [site("chr1", 9000, "C", "<DEL>", "SVTYPE=DEL;END=9500", *cells, filters="LowQual")]
     second = [HG19, columns, site("chr1", 10, "C", "<DEL>", "SVTYPE=DEL;END=160", "GT", "1/1")]
-    windows = [site("chr1", 1, "N", "<W>", "END=100", "CV:MQ", "1.0:40"), site("chr1", 101, "N", "<W>", "END=200", "CV:MQ", "2.5:50")]
+    windows = [
+        site("chr1", 1, "N", "<W>", "END=100", "CV:MQ", "1.0:40"),
+        site("chr1", 101, "N", "<W>", "END=200", "CV:MQ", "2.5:50"),
+    ]
     output = tmp_path / "out"
-    arguments = ["--calls", write_text(tmp_path / "b.vcf.gz", first), write_text(tmp_path / "a.vcf", second)]
-    arguments += ["--coverage", write_text(tmp_path / "depth.vcf", [columns, *windows]), "--default-label=mine"]
-    assert main(["annotate-svs", *annotation_arguments(folder, output), *arguments, "--sequential-ids", "--tsv=tsv"]) == 0
+    arguments = [
+        "--calls", write_text(tmp_path / "b.vcf.gz", first), write_text(tmp_path / "a.vcf", second)
+    ]
+    arguments += [
+        "--coverage",
+        write_text(tmp_path / "depth.vcf", [columns, *windows]),
+        "--default-label=mine",
+    ]
+    assert main(
+        [
+            "annotate-svs",
+            *annotation_arguments(folder, output),
+            *arguments,
+            "--sequential-ids",
+            "--tsv=tsv",
+        ]
+    ) == 0
 
     _, (deletion, mate, breakend) = read_export(output / "svs.tsv" / "set_id=0")
     info = "{'affectedCarriers':1,'backgroundCarriers':0,'unaffectedCarriers':0}"
-    genotype = "{'son':{'amq':43,'anc':1.5,'cn':2,'gq':59,'gt':'0/1','pec':0,'pev':0,'src':11,'srv':4}}"
+    genotype = (
+        "{'son':{'amq':43,'anc':1.5,'cn':2,'gq':59,'gt':'0/1','pec':0,'pev':0,'src':11,'srv':4}}"
+    )
     uuid, callers = "00000000-0000-0000-0000-000000000002", '{"DELLY2_SVv1.1.3","mine"}'
     assert untripled(" ".join(deletion.values())) == (
-        f"GRCh37 1 1 585 1 1 585 3to5 1 150 0 0 0 0 . 0 {uuid} {callers} DEL DEL {info} 0 0 1 0 0 {genotype}"
+        f"GRCh37 1 1 585 1 1 585 3to5 1 150 0 0 0 0 . 0 {uuid} {callers} DEL DEL {info} 0 0 1 0 0 "
+        f"{genotype}"
     )
-    assert dict(start="249239891", pe_orientation="5to3", bin="2486", bin2="585", end_ci_right="6").items() <= mate.items()
+    assert dict(
+        start="249239891", pe_orientation="5to3", bin="2486", bin2="585", end_ci_right="6"
+    ).items() <= mate.items()
     assert dict(chromosome="2", pe_orientation="3to5", bin2="2486").items() <= breakend.items()
 
     _, (effect,) = read_export(output / "feature_effects.tsv" / "set_id=0")
@@ -130,6 +241,8 @@ def test_jobs_fail_before_reading_any_calls(spark, folder, tmp_path, capsys):
     assert main(["stats", f"--store={tmp_path}"]) == 1
     assert "no lookup store" in capsys.readouterr().err
 
-    paths = dict(store=str(folder / "store"), genome="", refseq="", ensembl="", output=Output(str(tmp_path)))
+    paths = dict(
+        store=str(folder / "store"), genome="", refseq="", ensembl="", output=Output(str(tmp_path))
+    )
     with pytest.raises(ValueError, match="unknown genome release"):
         jobs.annotate_small_variants(spark, [], release="hg19", **paths)

@@ -1,12 +1,13 @@
 """The general operators, and laws that hold whatever the data."""
 
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from locusflow.functions.spans import browser_bin
+from locusflow.functions.spans import browser_bin, shared_positions
 from locusflow.functions.text import quote, to_double, to_int
 from locusflow.operators.components import connected_components
 from locusflow.operators.genome import Genome
@@ -36,16 +37,30 @@ def value_of(spark, sql):
 
 @pytest.mark.parametrize(
     ("text", "integer", "decimal"),
-    [("12", 12, 12.0), ("-3", -3, -3.0), ("1.5", None, 1.5), ("1e-3", None, 0.001), ("3000000000", None, 3e9)]
+    [
+        ("12", 12, 12.0),
+        ("-3", -3, -3.0),
+        ("1.5", None, 1.5),
+        ("1e-3", None, 0.001),
+        ("3000000000", None, 3e9),
+    ]
     + [(text, None, None) for text in ("", ".", " 1", "1\n", "1d", "NaN", "1e999", "it's")],
 )
 def test_numbers_are_parsed_strictly(spark, text, integer, decimal):
-    assert tuple(value_of(spark, f"({to_int(quote(text))}, {to_double(quote(text))})")) == (integer, decimal)
+    assert tuple(value_of(spark, f"({to_int(quote(text))}, {to_double(quote(text))})")) == (
+        integer, decimal
+    )
 
 
 @pytest.mark.parametrize(
     ("start", "end", "expected"),
-    [(1, 131_072, 585), (1, 131_073, 73), (17_400_000, 17_700_000, 89), (249_239_891, 249_239_891, 2486), (1, 2**29 + 1, None)],
+    [
+        (1, 131_072, 585),
+        (1, 131_073, 73),
+        (17_400_000, 17_700_000, 89),
+        (249_239_891, 249_239_891, 2486),
+        (1, 2**29 + 1, None),
+    ],
 )
 def test_browser_bins(spark, start, end, expected):
     assert value_of(spark, browser_bin(f"{start}L", f"{end}L")) == expected
@@ -64,30 +79,46 @@ def test_malformed_regions_are_rejected(text):
 
 def random_spans(seed, n):
     chance = random.Random(seed)
-    starts = (chance.choice([1, 4096, 2**18, 2**24, 2**29]) * chance.randint(0, 3) + chance.randint(-2, 2) for _ in range(n))
-    return [(start, start + chance.choice([0, 1, 4095, 2**18, 2**26 + 5000, 2**40])) for start in starts]
+    starts = (
+        chance.choice([1, 4096, 2**18, 2**24, 2**29]) * chance.randint(0, 3) + chance.randint(-2, 2)
+        for _ in range(n)
+    )
+    return [
+        (start, start + chance.choice([0, 1, 4095, 2**18, 2**26 + 5000, 2**40])) for start in starts
+    ]
 
 
 def test_overlap_join_equals_a_nested_loop(spark):
     left, right = random_spans(1, 60), random_spans(2, 60) + [(5, 4)]
     joined = overlap_join(
-        local_table(spark, left, "a bigint, b bigint"), local_table(spark, right, "c bigint, d bigint"), ("a", "b"), ("c", "d"), on=(), bin_shift=22
+        local_table(spark, left, "a bigint, b bigint"),
+        local_table(spark, right, "c bigint, d bigint"),
+        ("a", "b"),
+        ("c", "d"),
+        on=(),
+        bin_shift=22,
     )
     expected = [(a, b, c, d) for a, b in left for c, d in right if max(a, c) <= min(b, d)]
     assert sorted(map(tuple, joined.collect())) == sorted(expected)
 
 
 def test_range_totals_equal_a_nested_loop(spark):
-    spans, items = ([(1, *span) for span in random_spans(seed, 80) if span[0] > 0] for seed in (3, 4))
+    spans, items = (
+        [(1, *span) for span in random_spans(seed, 80) if span[0] > 0] for seed in (3, 4)
+    )
     items = [item for item in items if item[2] - item[1] < 2**30]
     totals = range_totals(
         local_table(spark, spans, "key int, start bigint, end bigint"),
         local_table(spark, items, "key int, item_start bigint, item_end bigint"),
         ["key"],
-        {"bases": lambda low, high: f"greatest(0, least(item_end, {high}) - greatest(item_start, {low}) + 1)"},
+        {"bases": partial(shared_positions, "item_start", "item_end")},
     )
-    expected = {(a, b): sum(max(0, min(b, d) - max(a, c) + 1) for _, c, d in items) for _, a, b in spans}
-    assert dict.fromkeys(expected, 0) | {(row.start, row.end): row.bases for row in totals.collect()} == expected
+    expected = {
+        (a, b): sum(max(0, min(b, d) - max(a, c) + 1) for _, c, d in items) for _, a, b in spans
+    }
+    assert dict.fromkeys(expected, 0) | {
+        (row.start, row.end): row.bases for row in totals.collect()
+    } == expected
 
 
 def test_row_numbers_continue_across_chunks(spark):
@@ -100,54 +131,87 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark):
     chance = random.Random(5)
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001 + i) for i in range(300)]
     links += [tuple(chance.sample(range(2000, 2400), 2)) for _ in range(200)]
-    labelled = rows_of(connected_components(local_table(spark, [*links, (7, 7), (5000, 5000)], "a int, b int")))
-    found = [sorted(row["node"] for row in group) for group in grouped(labelled, "component").values()]
-    assert sorted(found) == sorted(map(sorted, components({node for link in links for node in link}, links)))
+    labelled = rows_of(
+        connected_components(local_table(spark, [*links, (7, 7), (5000, 5000)], "a int, b int"))
+    )
+    found = [
+        sorted(row["node"] for row in group) for group in grouped(labelled, "component").values()
+    ]
+    assert sorted(found) == sorted(
+        map(sorted, components({node for link in links for node in link}, links))
+    )
 
 
 def normalized(alleles, genome):
-    return normalize_alleles(alleles, genome).selectExpr("id", "release", "chrom", "start AS pos", "reference", "alternative")
+    return normalize_alleles(alleles, genome).selectExpr(
+        "id", "release", "chrom", "start AS pos", "reference", "alternative"
+    )
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     bases=st.text("AACN", min_size=30, max_size=60),
     width=st.integers(1, 20),
-    alleles=st.lists(st.tuples(st.integers(1, 62), *[st.text("AAC", min_size=1, max_size=6)] * 2), min_size=60, max_size=120, unique=True),
+    alleles=st.lists(
+        st.tuples(st.integers(1, 62), *[st.text("AAC", min_size=1, max_size=6)] * 2),
+        min_size=60,
+        max_size=120,
+        unique=True,
+    ),
 )
 def test_normalizing_equals_the_stepwise_rule_and_is_idempotent(spark, bases, width, alleles):
-    genome = Genome.from_lines(local_table(spark, [("r", "chr1", 1, bases.lower())], INPUT_SCHEMAS["genome_lines"]), width)
+    genome = Genome.from_lines(
+        local_table(spark, [("r", "chr1", 1, bases.lower())], INPUT_SCHEMAS["genome_lines"]), width
+    )
     rows = [(i, "r", "1", *allele) for i, allele in enumerate(alleles)]
-    schema = "id int, release string, chrom string, pos bigint, reference string, alternative string"
+    schema = (
+        "id int, release string, chrom string, pos bigint, reference string, alternative string"
+    )
     once = normalized(local_table(spark, rows, schema), genome)
-    expected = [(i, "r", "1", *normalize(dict(enumerate(bases, 1)), *allele)) for i, allele in enumerate(alleles)]
+    expected = [
+        (i, "r", "1", *normalize(dict(enumerate(bases, 1)), *allele))
+        for i, allele in enumerate(alleles)
+    ]
     assert sorted(map(tuple, once.collect())) == expected
-    assert sorted(map(tuple, normalized(local_table(spark, expected, schema), genome).collect())) == expected
+    assert sorted(
+        map(tuple, normalized(local_table(spark, expected, schema), genome).collect())
+    ) == expected
 
 
 def test_normalizing_needs_no_broadcast(spark_with, tables):
     variants = SmallVariants(Inputs.from_parquet(spark_with(NO_BROADCAST), tables.folder))
-    found = variants.alleles.select("file_id", "line_no", "allele_no", "start", "reference", "alternative")
+    found = variants.alleles.select(
+        "file_id", "line_no", "allele_no", "start", "reference", "alternative"
+    )
     assert_frame_equals(found, naive_alleles.normalize_alleles(tables))
 
 
 def test_contig_pattern_is_a_parameter(spark, tables):
-    variants = SmallVariants(Inputs.from_parquet(spark, tables.folder), AnnotationOptions(contig_pattern="X|chrX"))
+    variants = SmallVariants(
+        Inputs.from_parquet(spark, tables.folder), AnnotationOptions(contig_pattern="X|chrX")
+    )
     assert [row.chrom for row in variants.split.select("chrom").distinct().collect()] == ["X"]
 
 
 def test_mate_modes(spark, tables):
     def n_breakends(mode):
-        svs = StructuralVariants(Inputs.from_parquet(spark, tables.folder), SvOptions(mate_mode=mode))
+        svs = StructuralVariants(
+            Inputs.from_parquet(spark, tables.folder), SvOptions(mate_mode=mode)
+        )
         return svs.with_mates.where("sv_type = 'BND' AND allele_no = 1").count()
 
-    assert n_breakends("false") < n_breakends("auto") < n_breakends("true") == 2 * n_breakends("false")
+    assert (
+        n_breakends("false") < n_breakends("auto") < n_breakends("true") == 2 * n_breakends("false")
+    )
 
 
 def test_name_based_ids_are_unique_across_sets_and_repeatable(spark, spark_with, tables):
     def ids(session):
         svs = StructuralVariants(Inputs.from_parquet(session, tables.folder)).identified
-        return {row[:-1]: row.sv_uuid for row in svs.select("file_id", "line_no", "allele_no", "is_mate", "sv_uuid").collect()}
+        return {
+            row[:-1]: row.sv_uuid
+            for row in svs.select("file_id", "line_no", "allele_no", "is_mate", "sv_uuid").collect()
+        }
 
     first = ids(spark)
     assert len(set(first.values())) == len(first)

@@ -36,7 +36,9 @@ EXAMPLES = {
     "p.?": (38, 43, "T"),
 }
 
-_DESCRIPTION = re.compile(r"p\.([A-Z*])(\d+)(?:_([A-Z*])(\d+))?(delins|del|dup|ins)?([A-Z*]*)(?:(fs|ext)\*(\d+|\?))?")
+_DESCRIPTION = re.compile(
+    r"p\.([A-Z*])(\d+)(?:_([A-Z*])(\d+))?(delins|del|dup|ins)?([A-Z*]*)(?:(fs|ext)\*(\d+|\?))?"
+)
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +47,21 @@ def described(spark):
     for name, (start, end, bases) in EXAMPLES.items():
         ref = SEQUENCE[start - 1 : end]
         rows.append((name, "GRCh37", "1", start, ref, bases))
-        rows.append((name, "GRCh37", "2", mirrored(start, end)[0], *map(reverse_complement, (ref, bases))))
-    schema = "name string, release string, chrom string, pos bigint, reference string, alternative string"
+        rows.append(
+            (name, "GRCh37", "2", mirrored(start, end)[0], *map(reverse_complement, (ref, bases)))
+        )
+    schema = (
+        "name string, release string, chrom string, pos bigint, reference string, "
+        "alternative string"
+    )
     assembly = example_assembly(spark)
-    pairs = with_hgvs_p(assembly.effects(normalize_alleles(local_table(spark, rows, schema), assembly.genome)))
-    return {(row.name, row.accession): row.hgvs_p for row in pairs.select("name", "accession", "hgvs_p").collect()}
+    pairs = with_hgvs_p(
+        assembly.effects(normalize_alleles(local_table(spark, rows, schema), assembly.genome))
+    )
+    return {
+        (row.name, row.accession): row.hgvs_p
+        for row in pairs.select("name", "accession", "hgvs_p").collect()
+    }
 
 
 @pytest.mark.parametrize("strand", ["plus", "minus"])
@@ -82,7 +94,9 @@ def proteins(allele, tx):
 
 
 def assert_turns_into(description, old, new):
-    residue, first, last_residue, last, kind, added, tail, distance = _DESCRIPTION.fullmatch(description).groups()
+    residue, first, last_residue, last, kind, added, tail, distance = (
+        _DESCRIPTION.fullmatch(description).groups()
+    )
     first, last = int(first), int(last or first)
     new = through_next_stop(new, last + 1 if kind == "dup" else last if kind == "ins" else first)
     assert (old[first - 1], old[last - 1]) == (residue, last_residue or residue)
@@ -107,7 +121,9 @@ def test_applying_a_description_gives_the_changed_protein(results, tables):
         return allele["var_type"] != "snv" and allele["reference"] != allele["alternative"]
 
     key = (*RECORD_ALLELE, "gene_source", "accession", "effect", "hgvs_c")
-    assert Counter(key_of(row, key) for row in rows) == Counter(key_of(row, key) for row in filter(is_longer_change, coding_effects(tables)))
+    assert Counter(key_of(row, key) for row in rows) == Counter(
+        key_of(row, key) for row in filter(is_longer_change, coding_effects(tables))
+    )
 
     kinds = set()
     for row in rows:

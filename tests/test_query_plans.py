@@ -19,7 +19,10 @@ def operators_run(results, event_log):
         return {name for event in events for name in re.findall(r'"nodeName":"(\w+)', event)}
 
 
-@pytest.mark.parametrize("operator", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"])
+@pytest.mark.parametrize(
+    "operator",
+    ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"],
+)
 def test_no_plan_uses(operators_run, operator):
     assert "SortMergeJoin" in operators_run
     assert operator not in operators_run
@@ -31,11 +34,16 @@ def plan_of(frame, capsys):
 
 
 def test_a_region_is_pushed_down_to_parquet(spark, tables, capsys):
-    pushed = re.findall(r"PushedFilters: .*In\(chrom, \[6,chr6\]\).*LessThanOrEqual\(pos", plan_of(region_scan(spark, tables.folder), capsys))
+    pushed = re.findall(
+        r"PushedFilters: .*In\(chrom, \[6,chr6\]\).*LessThanOrEqual\(pos",
+        plan_of(region_scan(spark, tables.folder), capsys),
+    )
     assert len(pushed) == 3
 
 
-def test_large_inputs_are_normalized_without_a_shuffle_or_their_sample_cells(spark_with, tables, capsys):
+def test_large_inputs_are_normalized_without_a_shuffle_or_their_sample_cells(
+    spark_with, tables, capsys
+):
     session = spark_with({"spark.sql.files.maxPartitionBytes": "20000"})
     plan = plan_of(normalize_alleles(session, tables.folder), capsys)
     assert "hashpartitioning" not in plan

@@ -45,7 +45,9 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_upserts_are_merged_folded_and_not_replayed(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, n bigint", lambda rows: summarize(rows, ["key"], n="sum(n)"))
+    table = UpsertTable(
+        spark, str(tmp_path), "key int, n bigint", lambda rows: summarize(rows, ["key"], n="sum(n)")
+    )
     assert tuples(table.read()) == []
     for batch_id in range(20):
         batch = local_table(spark, [(0, 1), (batch_id % 2, 10)], "key int, n bigint")
@@ -59,7 +61,10 @@ def test_units_are_replaced_whole_and_only_once_committed(spark, tmp_path):
     table = UnitTable(spark, str(tmp_path), "unit", "unit int, value string", "unit int")
 
     def replace(rows, units):
-        table.replace(local_table(spark, rows, "unit int, value string"), local_table(spark, zip(units), "unit int"))
+        table.replace(
+            local_table(spark, rows, "unit int, value string"),
+            local_table(spark, zip(units), "unit int"),
+        )
 
     replace([(1, "a"), (1, "b"), (2, "c"), (3, "d")], [1, 2, 3])
     before = data_files(tmp_path)
@@ -74,7 +79,9 @@ def test_units_are_replaced_whole_and_only_once_committed(spark, tmp_path):
 
 
 def test_imports_replace_their_own_tables_and_survive_a_stop(spark, tables, tmp_path):
-    inputs, lookup_store = Inputs.from_parquet(spark, tables.folder), LookupStore(spark, str(tmp_path))
+    inputs, lookup_store = (
+        Inputs.from_parquet(spark, tables.folder), LookupStore(spark, str(tmp_path))
+    )
     reports = Reports.in_scratch(spark)
     import_catalogues(inputs, lookup_store, reports, ["clinvar", "hgmd"])
     assert reports.counts["refused_catalogue_files"] and reports.counts["incomplete_clinvar_rows"]
@@ -83,13 +90,17 @@ def test_imports_replace_their_own_tables_and_survive_a_stop(spark, tables, tmp_
     before = data_files(tmp_path)
 
     with pytest.raises(PySparkException, match="stopped"):
-        lookup_store.replace(lookup_store.read().where("start < 0 OR raise_error('stopped') IS NULL"))
+        lookup_store.replace(
+            lookup_store.read().where("start < 0 OR raise_error('stopped') IS NULL")
+        )
     import_catalogues(inputs, lookup_store, Reports.in_scratch(spark), ["hgmd"])
     assert_frame_equals(lookup_store.read(), expected)
 
     emptied = inputs.replacing(hgmd_rows=inputs["hgmd_rows"].where("false")).of_release("GRCh38")
     import_catalogues(emptied, lookup_store, Reports.in_scratch(spark), ["hgmd"])
-    remaining = [row for row in expected if (row["table_name"], row["release"]) != ("hgmd_locus", "GRCh38")]
+    remaining = [
+        row for row in expected if (row["table_name"], row["release"]) != ("hgmd_locus", "GRCh38")
+    ]
     assert_frame_equals(lookup_store.read(), remaining)
     assert before.items() <= data_files(tmp_path).items()
 
@@ -100,7 +111,9 @@ def test_a_strict_self_test_names_the_missing_contigs(spark, tmp_path):
         self_test(empty, Reports.in_scratch(spark), ["GRCh38"], strict=True)
 
 
-def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(spark, tables, tmp_path):
+def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
+    spark, tables, tmp_path
+):
     inputs, expected = Inputs.from_parquet(spark, tables.folder), cohort.case_set_upsert(tables)
     table = CohortTable(spark, str(tmp_path), Assembly(inputs).genome, OPTIONS)
     superseded = inputs.of_files(f"set_id NOT IN {tuple({row['set_id'] for row in expected})}")
@@ -116,7 +129,9 @@ def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
 
 def test_a_backlog_discards_unfinished_output_and_then_has_nothing_to_do(spark, tables, tmp_path):
     inputs = Inputs.from_parquet(spark, tables.folder)
-    backlog = AnnotationBacklog(spark, str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path)).read())
+    backlog = AnnotationBacklog(
+        spark, str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path)).read()
+    )
     backlog.stage(backlog.pending(inputs))
     assert backlog.read().isEmpty()
 

@@ -40,7 +40,9 @@ def stop_and_resume(inputs, monkeypatch, tmp_path):
                 raise RuntimeError("power cut")
 
         stream = replay(inputs, table, n_batches=3)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="power cut"
+        ):
             patch.setattr(Manifest, "publish", publish_and_fail)
             make_job(str(tmp_path)).catch_up(stream)
         resumed = make_job(str(tmp_path))
@@ -53,7 +55,9 @@ def stop_and_resume(inputs, monkeypatch, tmp_path):
 def test_site_ingest(spark, tables, stop_and_resume):
     job = stop_and_resume(lambda path: SiteIngest(spark, path), "upload_lines")
     assert_frame_equals(job.read(), scans.stream_vcf_ingest(tables))
-    malformed = [line for line in scans.vcf_validation(tables) if line["verdict"].startswith("bad_")]
+    malformed = [
+        line for line in scans.vcf_validation(tables) if line["verdict"].startswith("bad_")
+    ]
     assert_frame_equals(job.quarantined(), malformed)
 
 
@@ -64,12 +68,17 @@ def test_hourly_counts(spark, tables, stop_and_resume):
 
 def test_allele_annotation(inputs, genome, tables, stop_and_resume):
     stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, genome), "catalogues")
-    job = stop_and_resume(lambda path: AlleleAnnotation(inputs, path, genome, stored, OPTIONS), "small_variant_records")
+    job = stop_and_resume(
+        lambda path: AlleleAnnotation(inputs, path, genome, stored, OPTIONS),
+        "small_variant_records",
+    )
     assert_frame_equals(job.read(), alleles.stream_annotate_alleles(tables))
 
 
 def test_cohort_counts(inputs, genome, tables, stop_and_resume):
-    job = stop_and_resume(lambda path: CohortCounts(inputs, path, genome, OPTIONS), "small_variant_records")
+    job = stop_and_resume(
+        lambda path: CohortCounts(inputs, path, genome, OPTIONS), "small_variant_records"
+    )
     assert_frame_equals(job.read(), alleles.stream_cohort_counts(tables))
 
 

@@ -16,7 +16,8 @@ BLOCK = 2**22
 SCHEMA = (
     "set_id bigint, case_id bigint, file_rank int, file_id bigint, line_no bigint, allele_no int, "
     "is_mate boolean, sv_uuid string, release string, chrom string, chromosome string, "
-    "chromosome2 string, sv_type string, pe_orientation string, start bigint, end bigint, pos2 bigint"
+    "chromosome2 string, sv_type string, pe_orientation string, start bigint, end bigint, "
+    "pos2 bigint"
 )
 
 
@@ -37,7 +38,9 @@ def table_of(spark, calls):
 
 def merged(spark, calls, **options):
     files = local_table(spark, [(1, True)] * 2, "set_id bigint, ok boolean")
-    return merge_calls(table_of(spark, calls), files, SvOptions(**options)).select("sv_uuid", "kept", "survivor_uuid")
+    return merge_calls(table_of(spark, calls), files, SvOptions(**options)).select(
+        "sv_uuid", "kept", "survivor_uuid"
+    )
 
 
 def jittered(seed, n, types=("DEL",), n_files=4):
@@ -45,12 +48,19 @@ def jittered(seed, n, types=("DEL",), n_files=4):
     for _ in range(n):
         length = chance.choice([1, 3, 16, 250, 1000, 6_000_000])
         start = BLOCK - length // 4 + chance.randint(0, length // 2 + 3)
-        yield chance.choice(types), start, start + length - 1 + chance.randint(0, length // 2), chance.randrange(n_files)
+        yield (
+            chance.choice(types),
+            start,
+            start + length - 1 + chance.randint(0, length // 2),
+            chance.randrange(n_files),
+        )
 
 
 def test_an_absorbed_call_absorbs_nothing(spark):
     calls = calls_of([("DEL", 1000, 1999, 0), ("DEL", 1200, 2199, 1), ("DEL", 1400, 2399, 2)])
-    assert [row.survivor_uuid for row in merged(spark, calls).orderBy("sv_uuid").collect()] == ["000000", "000000", "000002"]
+    assert [row.survivor_uuid for row in merged(spark, calls).orderBy("sv_uuid").collect()] == [
+        "000000", "000000", "000002"
+    ]
 
 
 def test_a_long_chain_across_a_block_border(spark):
@@ -66,7 +76,9 @@ def test_a_crowded_locus_on_a_block_border(spark, min_overlap, radius):
 
 
 def test_breakends_can_be_left_unmerged(spark):
-    calls = calls_of([("BND", 10, 500, 0), ("BND", 10, 500, 1), ("DEL", 10, 500, 0), ("DEL", 10, 500, 1)])
+    calls = calls_of(
+        [("BND", 10, 500, 0), ("BND", 10, 500, 1), ("DEL", 10, 500, 0), ("DEL", 10, 500, 1)]
+    )
     found = merged(spark, calls, breakend_radius=None).orderBy("sv_uuid").collect()
     assert [row.kept for row in found] == [True, True, True, False]
 
@@ -75,17 +87,23 @@ def test_breakends_can_be_left_unmerged(spark):
 def test_other_cases_are_counted_exactly(spark, min_overlap):
     calls = calls_of(jittered(2, 1200, n_files=300))
     counted = with_other_case_count(table_of(spark, calls), min_overlap)
-    assert_frame_equals(counted.select("sv_uuid", "n_other_cases"), count_other_cases(calls, min_overlap))
+    assert_frame_equals(
+        counted.select("sv_uuid", "n_other_cases"), count_other_cases(calls, min_overlap)
+    )
 
 
 @pytest.mark.parametrize("min_overlap", [0.75, 0.96])
 def test_clusters_equal_the_connected_pairs(spark, min_overlap):
     chain = [("DUP", 1 + 250 * i + i // 40, 1000 + 250 * i + i // 40, 0) for i in range(200)]
     calls = calls_of([*jittered(3, 700), *chain])
-    assert_frame_equals(cluster_calls(table_of(spark, calls), min_overlap), cluster(calls, min_overlap))
+    assert_frame_equals(
+        cluster_calls(table_of(spark, calls), min_overlap), cluster(calls, min_overlap)
+    )
 
 
-@pytest.mark.parametrize("options", [{"mate_mode": "yes"}, {"min_overlap": 0}, {"breakend_radius": -1}, {"flank": -1}])
+@pytest.mark.parametrize(
+    "options", [{"mate_mode": "yes"}, {"min_overlap": 0}, {"breakend_radius": -1}, {"flank": -1}]
+)
 def test_senseless_options_are_rejected(options):
     with pytest.raises(ValueError):
         SvOptions(**options)

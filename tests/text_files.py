@@ -11,14 +11,18 @@ def block_gzipped(data, block_size):
     blocks = []
     for chunk in [*chunks, b""]:
         deflated = zlib.compress(chunk, wbits=-15)
-        header = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0" + struct.pack("<H", len(deflated) + 25)
+        header = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0" + struct.pack(
+            "<H", len(deflated) + 25
+        )
         blocks.append(header + deflated + struct.pack("<II", zlib.crc32(chunk), len(chunk)))
     return b"".join(blocks)
 
 
 def write_text(path, lines):
     """Write lines, given as text or as fields, compressed as the file's name says."""
-    data = "".join((line if isinstance(line, str) else "\t".join(map(str, line))) + "\n" for line in lines).encode()
+    data = "".join(
+        (line if isinstance(line, str) else "\t".join(map(str, line))) + "\n" for line in lines
+    ).encode()
     compress = {".gz": gzip.compress, ".bgz": lambda data: block_gzipped(data, 50)}
     path.write_bytes(compress.get(path.suffix, bytes)(data))
     return str(path)
