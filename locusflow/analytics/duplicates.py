@@ -6,6 +6,7 @@ weeds out the chance proposals, and the few that remain are compared exactly.
 """
 
 import math
+import random
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from locusflow.runtime.parallel import spread
 from locusflow.runtime.scratch import materialize, materialize_counted
 
 _SKETCH_SLOTS = 4096
+_RANKS = 2**31
 # The sketch estimates a similarity with a standard error below 0.01.
 _SKETCH_MARGIN = 0.1
 # The chance that the bands miss a pair whose similarity is just at the threshold.
@@ -88,17 +90,17 @@ def _band_collisions(sketches: DataFrame, n_samples: int, min_jaccard: float) ->
     """
     band_length = max(8, math.ceil(math.log2(n_samples + 1)))
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min_jaccard**band_length)))
+    # One real hash per band and slot, times a different odd factor for each MinHash of the band.
     rows = (
         spread(sketches, "profile")
         .selectExpr("profile", "sketch", f"explode(sequence(1, {n_bands})) AS band")
         .selectExpr("profile", "band", "explode(sketch) AS hash")
+        .selectExpr("*", f"xxhash64(band, {_slot('hash')}) & {_RANKS - 1} AS draw")
     )
+    factors = random.Random(0).sample(range(1, _RANKS, 2), band_length)
     minima = {
-        f"min_{i}": (
-            f"min(shiftleft(xxhash64({i}, band, {_slot('hash')}), 32) | shiftrightunsigned(hash, "
-            "32))"
-        )
-        for i in range(band_length)
+        f"min_{i}": f"min(shiftleft(draw * {factor}, 33) | shiftrightunsigned(hash, 31))"
+        for i, factor in enumerate(factors)
     }
     buckets = materialize(
         summarize(rows, ["profile", "band"], **minima).selectExpr(

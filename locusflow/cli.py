@@ -13,6 +13,7 @@ from locusflow.functions.contigs import RELEASES
 from locusflow.options import MATE_MODES, AnnotationOptions, SvOptions
 from locusflow.plans.output import TSV_FORMATS, Output
 from locusflow.plans.store import CATALOGUE_KINDS, IncompleteStoreError
+from locusflow.queries.index import all_queries
 from locusflow.runtime.session import create_session
 from locusflow.sinks.tsv import SV_OPT_OUTS
 
@@ -68,6 +69,10 @@ def _stats(spark: SparkSession, args: argparse.Namespace) -> None:
         print(*row, sep="\t")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    all_queries()[args.name](spark, args.tables).write.parquet(args.output)
+
+
 def _values(args: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names}
 
@@ -123,6 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_sv_arguments(structural)
 
     command("stats", _stats, "count the rows of a lookup store")
+
+    query = commands.add_parser("query", help="run a ready-made query on Parquet input tables")
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
     return parser
 
 

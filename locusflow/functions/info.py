@@ -6,10 +6,17 @@ from collections.abc import Iterable
 from locusflow.functions.text import let, quote, split_present
 
 
+def info_lookup(info: str, key: str) -> str:
+    """The text of the key that an expression names: empty if it is absent or a lone flag."""
+    # With an equals sign after every entry, a flag is found like a key whose value is empty.
+    entries = f"replace(concat(';', {info}, ';'), ';', '=;')"
+    after_key = f"substring_index({entries}, concat(';', {key}, '='), -1)"
+    return f"substring_index(substring_index({after_key}, '=;', 1), ';', 1)"
+
+
 def info_value(info: str, key: str) -> str:
-    """The text of one key: empty if the key is absent or a lone flag, null if INFO is null."""
-    pattern = rf"(?s)\A(?:.*;)?{re.escape(key)}(?:=([^;]*))?(?:;|\z)"
-    return f"regexp_extract({info}, {quote(pattern)}, 1)"
+    """``info_lookup`` of a fixed key."""
+    return info_lookup(info, quote(key))
 
 
 def info_list(info: str, key: str) -> str:

@@ -1,16 +1,18 @@
 """Turning population and clinical catalogues into the rows of the lookup tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from locusflow.functions.contigs import bare_contig
-from locusflow.functions.info import has_info_flag, info_list, info_subset
+from locusflow.functions.info import has_info_flag, info_list, info_lookup, info_subset
 from locusflow.functions.text import quote, to_double, to_int
 from locusflow.operators.alleles import sequence_alleles
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS, files_of_kind
 from locusflow.operators.keyed import CONTIG, INPUT_ORDER, last_wins
 from locusflow.operators.normalize import normalize_alleles
-from locusflow.runtime.frames import derive
+from locusflow.runtime.frames import derive, summarize
 
 # The lookup table that each kind of catalogue file fills.
 TABLE_OF_KIND = {
@@ -31,65 +33,68 @@ STATEMENT_ORDER = [*INPUT_ORDER, "allele_no"]
 # Frequency tables take alleles of up to 1000 bases, the clinical table of up to 999.
 TOO_LONG = "greatest(length(ref), length(alt)) > if(table_name = 'clinvar_var', 999, 1000)"
 
-_INFO_KEYS = (
-    *("AF", "AC_Het", "AC_Hom", "AC_Hemi", "Het", "Hom", "Hemi"),
-    *("AC", "nhomalt", "AC_male", "AC_XY", "nonpar"),
-)
-
-
-def _of_allele(key: str) -> str:
-    return f"get({info_list('info', key)}, allele_no - 1)"
-
-
-def _count(*keys: str) -> str:
-    return f"coalesce({', '.join(to_int(_of_allele(key)) for key in keys)}, 0)"
+# The INFO keys from which each catalogue's heterozygous, homozygous and hemizygous counts come.
+_GNOMAD_KEYS = {"het": "AC", "hom": "nhomalt", "hemi": "AC_male"}
+_COUNT_KEYS = {
+    "exac": {"het": "AC_Het", "hom": "AC_Hom", "hemi": "AC_Hemi"},
+    "thousand_genomes": {"het": "Het", "hom": "Hom", "hemi": "Hemi"},
+    "gnomad_exomes": _GNOMAD_KEYS,
+    "gnomad_genomes": _GNOMAD_KEYS,
+}
+_OTHER_KEYS = ("AF", "AC_XY", "nonpar")
 
 
-def _exac_count(key: str) -> str:
-    """At a site with one ALT, a list of several counts has the ALT's in second place."""
-    second = f"if(contains(alt_alleles, ','), NULL, get({info_list('info', key)}, 1))"
-    return f"coalesce({to_int(f'coalesce({second}, {_of_allele(key)})')}, 0)"
+def _by_kind(values: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{quote(kind)}, {quote(value)}" for kind, value in values.items())
+    return f"map({pairs})[kind]"
 
 
-def _by_catalogue(exac: str, thousand_genomes: str, gnomad: str) -> str:
-    return f"""CASE kind
-        WHEN 'exac' THEN {exac} WHEN 'thousand_genomes' THEN {thousand_genomes} ELSE {gnomad} END"""
+def _of_allele(values: str) -> str:
+    """An ALT's place in a list of counts. At an ExAC site with one ALT, a second count holds."""
+    takes_second = f"kind = 'exac' AND size({values}) > 1 AND NOT contains(alt_alleles, ',')"
+    return to_int(f"get({values}, if({takes_second}, 1, allele_no - 1))")
 
 
 def frequency_statements(records: DataFrame, files: DataFrame, genome: Genome) -> DataFrame:
     """What each ALT of each population record says about its normalised allele.
 
     One row per ALT with ``STORED_ALLELE``, ``end``, the counts ``het``, ``hom`` and ``hemi``, the
-    frequency ``af`` and ``STATEMENT_ORDER``. Missing values are 0. The catalogues' dialects are
-    branches of one expression, so any mix of them is read in a single scan.
+    frequency ``af`` and ``STATEMENT_ORDER``. Missing values are 0. Each file brings the names of
+    its INFO keys along, so any mix of catalogues is read in a single scan.
+
+    gnomAD states all alleles rather than the heterozygous ones, and its alleles in males are
+    hemizygous only where it flags a site as outside the pseudo-autosomal regions.
     """
+    counts = ("het", "hom", "hemi")
     sources = files_of_kind(files, *POPULATION_KINDS).selectExpr(
-        "file_id", "kind", "release", "file_rank"
-    )
-    slim = derive(records, info=info_subset("info", _INFO_KEYS)).join(sources, "file_id")
-    counted = derive(
-        normalize_alleles(sequence_alleles(slim), genome),
-        hom=_by_catalogue(_exac_count("AC_Hom"), _count("Hom"), _count("nhomalt")),
-        hemi=_by_catalogue(
-            _exac_count("AC_Hemi"),
-            _count("Hemi"),
-            f"if({has_info_flag('info', 'nonpar')}, {_count('AC_male', 'AC_XY')}, 0)",
+        *("file_id", "kind", "release", "file_rank"),
+        f"{_by_kind(TABLE_OF_KIND)} AS table_name",
+        *(
+            f"{_by_kind({kind: keys[count] for kind, keys in _COUNT_KEYS.items()})} AS {count}_key"
+            for count in counts
         ),
     )
-    remaining = f"coalesce(try_cast({_count('AC')} - 2L * hom - hemi AS INT), 0)"
-    tables = " ".join(f"WHEN '{kind}' THEN '{TABLE_OF_KIND[kind]}'" for kind in POPULATION_KINDS)
-    return counted.selectExpr(
-        f"CASE kind {tables} END AS table_name",
-        *CONTIG,
-        "start",
-        "end",
-        "reference AS ref",
-        "alternative AS alt",
-        f"{_by_catalogue(_exac_count('AC_Het'), _count('Het'), remaining)} AS het",
-        "hom",
-        "hemi",
-        f"coalesce({to_double(_of_allele('AF'))}, 0D) AS af",
-        *STATEMENT_ORDER,
+    wanted = sorted({key for keys in _COUNT_KEYS.values() for key in keys.values()})
+    slim = derive(records, info=info_subset("info", [*wanted, *_OTHER_KEYS]))
+    alleles = normalize_alleles(sequence_alleles(slim.join(sources, "file_id")), genome)
+
+    listed = derive(
+        alleles, **{n: f"split({info_lookup('info', f'{n}_key')}, ',')" for n in counts}
+    )
+    is_gnomad = "startswith(kind, 'gnomad')"
+    in_males = to_int(f"get({info_list('info', 'AC_XY')}, allele_no - 1)")
+    stated = derive(
+        listed,
+        het=f"coalesce({_of_allele('het')}, 0)",
+        hom=f"coalesce({_of_allele('hom')}, 0)",
+        hemi=f"""if({is_gnomad} AND NOT {has_info_flag("info", "nonpar")}, 0,
+            coalesce({_of_allele("hemi")}, if({is_gnomad}, {in_males}, NULL), 0))""",
+        af=to_double(f"get({info_list('info', 'AF')}, allele_no - 1)"),
+    )
+    return stated.selectExpr(
+        *("table_name", *CONTIG, "start", "end", "reference AS ref", "alternative AS alt"),
+        f"if({is_gnomad}, coalesce(try_cast(het - 2L * hom - hemi AS INT), 0), het) AS het",
+        *("hom", "hemi", "coalesce(af, 0D) AS af", *STATEMENT_ORDER),
     )
 
 
@@ -98,6 +103,21 @@ def latest_statements(statements: DataFrame) -> DataFrame:
     return last_wins(statements, STORED_ALLELE, STATEMENT_ORDER)
 
 
+def import_audit(statements: DataFrame) -> DataFrame:
+    """What becomes of each file's ``frequency_statements``.
+
+    Of its ``n_alleles``, some are too long, some are superseded by a later statement about the
+    same normalised allele, and the rest are stored. ``n_stored`` adds up to the tables' size.
+    """
+    file = ["file_id", "table_name", "release"]
+    stated = summarize(statements, file, n_alleles="count(*)", n_too_long=f"count_if({TOO_LONG})")
+    stored = summarize(
+        latest_statements(statements.where(f"NOT {TOO_LONG}")), file, n_stored="count(*)"
+    )
+    counts = stated.join(stored, file, "left").fillna({"n_stored": 0})
+    return derive(counts, n_superseded="n_alleles - n_too_long - n_stored")
+
+
 def check_tsv_headers(files: DataFrame) -> DataFrame:
     """The ClinVar and HGMD files with their ``header``, and ``ok`` if it is the expected one."""
     clinvar, hgmd = (quote("\t".join(names)) for names in ((*CLINVAR_HEADER, ""), HGMD_HEADER))

@@ -27,7 +27,12 @@ def last_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     shuffle.
     """
     values = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
-    winners = summarize(rows, key, winner=f"max_by(struct({values}), struct({', '.join(order)}))")
+    # The aggregation sorts. A hash in front of the key settles nearly every comparison at once.
+    winners = summarize(
+        rows,
+        [f"xxhash64({', '.join(key)})", *key],
+        winner=f"max_by(struct({values}), struct({', '.join(order)}))",
+    )
     return winners.selectExpr(*(name if name in key else f"winner.{name}" for name in rows.columns))
 
 

@@ -22,6 +22,7 @@ _EFFECTS = {
     "downstream_gene_variant": "true",
 }
 
+FEATURE_EFFECT_ORDER = ["sv_uuid", "gene_key"]
 FEATURE_EFFECT_COLUMNS = ["case_id", "set_id", "sv_uuid"] + [
     f"{source}_{name}"
     for source in GENE_SOURCES

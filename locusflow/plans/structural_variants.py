@@ -11,7 +11,11 @@ from locusflow.operators.keyed import RECORD, RECORD_ALLELE
 from locusflow.operators.pedigrees import family_members
 from locusflow.operators.structural import describe
 from locusflow.operators.structural.callers import detect_callers, label_callers, sample_evidence
-from locusflow.operators.structural.effects import feature_effects, transcript_effects
+from locusflow.operators.structural.effects import (
+    FEATURE_EFFECT_ORDER,
+    feature_effects,
+    transcript_effects,
+)
 from locusflow.operators.structural.merge import merge_calls, survivor_sources
 from locusflow.operators.structural.table import GENOMIC_ORDER, annotated_svs, summarize_samples
 from locusflow.operators.transcripts import transcript_models
@@ -162,18 +166,25 @@ class StructuralVariants:
 def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame, DataFrame]:
     """Write ``svs`` and ``feature_effects`` to an output that has begun; read them back."""
     concurrently(lambda: svs.kept, lambda: svs.depth_tracks)
-    table, effects, *_ = concurrently(
-        lambda: write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER),
-        lambda: write_by_set(svs.feature_effects(), output.table_path("feature_effects")),
+
+    def write_svs() -> DataFrame:
+        table = write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER)
+        if output.tsv:
+            export_svs(table, svs.files, output.export_path("svs"), output.opt_outs)
+        return table
+
+    def write_effects() -> DataFrame:
+        path = output.table_path("feature_effects")
+        table = write_by_set(svs.feature_effects(), path, FEATURE_EFFECT_ORDER)
+        if output.tsv:
+            export_feature_effects(table, svs.files, output.export_path("feature_effects"))
+        return table
+
+    annotated, effects, *_ = concurrently(
+        write_svs,
+        write_effects,
         partial(svs.report, output.reports),
         partial(svs.depth_tracks.report, output.reports),
     )
-    if output.tsv:
-        concurrently(
-            partial(export_svs, table, svs.files, output.export_path("svs"), output.opt_outs),
-            partial(
-                export_feature_effects, effects, svs.files, output.export_path("feature_effects")
-            ),
-        )
     output.finish(svs.inputs.spark)
-    return table, effects
+    return annotated, effects

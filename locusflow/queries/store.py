@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.operators import lookups
+from locusflow.operators.catalogues import frequency_statements, import_audit
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS
 from locusflow.plans.output import Output
@@ -81,6 +82,15 @@ def hgmd_import(spark: SparkSession, folder: str) -> DataFrame:
     return _imported(spark, folder, "hgmd").selectExpr(*_LOCUS, "variation_name")
 
 
+def catalogue_import_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every allele of each population file: stored, superseded or too long."""
+    inputs = Inputs.from_parquet(spark, folder)
+    genome = Genome.from_lines(inputs["genome_lines"])
+    return import_audit(
+        frequency_statements(inputs["population_records"], inputs["input_files"], genome)
+    )
+
+
 def lookup_store_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of a written store by table, release and contig."""
     statistics = lookups.store_statistics(_imported(spark, folder, *CATALOGUE_KINDS))

@@ -15,7 +15,11 @@ from locusflow.operators.structural import describe, recurrence
 from locusflow.operators.structural.callers import EVIDENCE_FIELDS, detect_callers, sample_evidence
 from locusflow.operators.structural.consequences import coding_consequences
 from locusflow.operators.structural.describe import IS_POINT
-from locusflow.operators.structural.effects import FEATURE_EFFECT_COLUMNS, transcript_effects
+from locusflow.operators.structural.effects import (
+    FEATURE_EFFECT_COLUMNS,
+    FEATURE_EFFECT_ORDER,
+    transcript_effects,
+)
 from locusflow.operators.structural.merge import merge_calls
 from locusflow.operators.transcripts import transcript_models
 from locusflow.plans.assembly import Assembly
@@ -121,6 +125,11 @@ def sv_merge_breakends(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sv_caller_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """List for each merged SV the callers that found it, its own first, and the calls absorbed."""
+    return _svs(spark, folder).kept.selectExpr(*_SV, *_SPAN, "callers", "n_absorbed")
+
+
 def sv_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Pair every SV with the transcripts within 5 kb, and name its effect on each."""
     svs = _svs(spark, folder)
@@ -196,9 +205,8 @@ def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotate_sv_feature_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per merged SV and gene, pairing RefSeq with Ensembl, and read them back."""
-    return write_by_set(
-        _svs(spark, folder).feature_effects(), scratch_path(spark, "feature-effects")
-    )
+    effects = _svs(spark, folder).feature_effects()
+    return write_by_set(effects, scratch_path(spark, "feature-effects"), FEATURE_EFFECT_ORDER)
 
 
 def _exported_svs(spark: SparkSession, folder: str, opt_outs: tuple[str, ...]) -> DataFrame:

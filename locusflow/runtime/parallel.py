@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LEAST_TASK_BYTES = 16 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,15 +30,37 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if fits_broadcast(rows) else rows
 
 
+def useful_tasks(rows: DataFrame) -> int:
+    """How many of the cluster's cores a written table can keep busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(cores, estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+
+
+def is_read_by_all_cores(rows: DataFrame) -> bool:
+    """Whether a written table is large enough for Spark to cut it into a split for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes()
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small table out to all cores by a unique key, ahead of costly row-level work.
+    """Deal a small written table out to the cores by a unique key, ahead of costly row-level work.
 
-    A table below one input split is often a single Parquet row group and would keep one core
-    busy. Larger tables come in many splits and are returned as they are.
+    Left alone, it would be read by one or two tasks. A large table is returned as it is.
     """
-    if estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
+    if is_read_by_all_cores(rows) or (n_tasks := useful_tasks(rows)) == 1:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(n_tasks, *key)
+
+
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort a written table so that its partitions, one after the other, are in order.
+
+    Choosing the ranges reads the table once more. A small table still goes to all cores, since
+    what follows is writing many files.
+    """
+    keys = [F.expr(key) for key in order]
+    n_tasks = [] if is_read_by_all_cores(rows) else [useful_tasks(rows)]
+    return rows.repartitionByRange(*n_tasks, *keys).sortWithinPartitions(*keys)
 
 
 def concurrently(*steps: Callable[[], Any]) -> list[Any]:

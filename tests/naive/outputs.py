@@ -151,6 +151,10 @@ def annotate_structural_variants(t):
     return rows
 
 
+def sv_caller_provenance(t):
+    return annotate_structural_variants(t)
+
+
 def _genomic_order(sv):
     return sv["chromosome_no"] or 99, sv["start"], sv["end"], sv["sv_uuid"]
 

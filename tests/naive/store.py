@@ -1,5 +1,6 @@
 """The lookup tables and their version notes."""
 
+from collections import Counter
 from functools import cache
 
 from tests.naive.scans import POPULATION_KINDS, genome, in_region
@@ -9,6 +10,7 @@ from tests.naive.values import (
     decimal,
     element,
     grouped,
+    indexed,
     integer,
     is_bases,
     parse_info,
@@ -51,37 +53,39 @@ def _counts(kind, info, index, n_alts):
     return count("AC") - hemi - 2 * count("nhomalt"), count("nhomalt"), hemi
 
 
-def _frequencies(t, pairs):
-    stored = {}
+def _statements(t, pairs):
     for record, file in pairs:
-        release, chrom, info = (
-            file["genome_release"], bare(record["chrom"]), parse_info(record["info"])
-        )
-        alts = (record["alt_alleles"] or "").split(",")
+        release, chrom = file["genome_release"], bare(record["chrom"])
+        info, alts = parse_info(record["info"]), (record["alt_alleles"] or "").split(",")
         for index, raw_alt in enumerate(alts):
-            if not is_bases(raw_alt):
-                continue
-            start, ref, alt = normalize(
-                genome(t)[release, chrom],
-                record["pos"],
-                record["ref_allele"].upper(),
-                raw_alt.upper(),
-            )
-            if max(len(ref), len(alt)) <= 1000:
-                key = dict(
-                    table_name=FREQUENCY_TABLES[file["kind"]],
-                    release=release,
-                    chrom=chrom,
-                    start=start,
-                    ref=ref,
-                    alt=alt,
-                )
+            if is_bases(raw_alt):
+                spelt = record["pos"], record["ref_allele"].upper(), raw_alt.upper()
+                start, ref, alt = normalize(genome(t)[release, chrom], *spelt)
                 het, hom, hemi = _counts(file["kind"], info, index, len(alts))
-                af = decimal(element(info.get("AF"), index), 0.0)
-                stored[tuple(key.values())] = key | dict(
-                    end=start + len(ref) - 1, het=het, hom=hom, hemi=hemi, af=af
+                yield (
+                    dict(file_id=file["file_id"], table_name=FREQUENCY_TABLES[file["kind"]])
+                    | dict(release=release, chrom=chrom, start=start, end=start + len(ref) - 1)
+                    | dict(ref=ref, alt=alt, too_long=max(len(ref), len(alt)) > 1000)
+                    | dict(het=het, hom=hom, hemi=hemi)
+                    | dict(af=decimal(element(info.get("AF"), index), 0.0))
                 )
-    return list(stored.values())
+
+
+def _frequencies(t, pairs):
+    usable = [row for row in _statements(t, pairs) if not row["too_long"]]
+    return list(indexed(usable, "table_name", "release", "chrom", "start", "ref", "alt").values())
+
+
+def catalogue_import_audit(t):
+    stored = Counter(row["file_id"] for row in stream_frequency_upsert(t))
+    stated = _statements(t, t.with_files("population_records", *POPULATION_KINDS))
+    return [
+        rows[0]
+        | dict(n_alleles=len(rows), n_too_long=sum(row["too_long"] for row in rows))
+        | dict(n_stored=stored[file_id])
+        | dict(n_superseded=sum(not row["too_long"] for row in rows) - stored[file_id])
+        for (file_id,), rows in grouped(stated, "file_id").items()
+    ]
 
 
 @cache

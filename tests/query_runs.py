@@ -1,31 +1,10 @@
-"""Finding the library's queries, and running each at most once per test session."""
+"""Running each of the library's queries at most once per test session."""
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
-from locusflow import queries
+from locusflow.queries.index import all_queries
 
-
-def public_functions(package, first_parameters):
-    """The public functions in a package's modules whose first parameters have the given names."""
-    modules = [
-        import_module(f"{package.__name__}.{m.name}")
-        for m in pkgutil.iter_modules(package.__path__)
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if callable(function)
-        and not name.startswith("_")
-        and function.__module__ == module.__name__
-        if list(inspect.signature(function).parameters)[: len(first_parameters)] == first_parameters
-    }
-
-
-QUERIES = public_functions(queries, ["spark", "folder"])
+QUERIES = all_queries()
 
 
 class QueryRuns:

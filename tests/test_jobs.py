@@ -1,11 +1,13 @@
-"""The four commands, from text files to text files. All file content is made up for the tests."""
+"""The commands, from text files to text files. All file content is made up for the tests."""
 
 import pytest
 
 from locusflow import __version__, jobs
 from locusflow.cli import main
 from locusflow.plans.output import Output
+from tests.comparison import assert_frame_equals
 from tests.gene_example import SEQUENCE
+from tests.naive.scans import pedigree_scan
 from tests.text_files import read_export, write_text
 
 COLUMNS = ("#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO")
@@ -104,6 +106,13 @@ def test_stats(folder, capsys):
     assert capsys.readouterr().out.splitlines()[1:] == counted
 
 
+def test_query(spark, tables, tmp_path):
+    assert main(
+        ["query", "pedigree_scan", f"--tables={tables.folder}", f"--output={tmp_path / 'out'}"]
+    ) == 0
+    assert_frame_equals(spark.read.parquet(str(tmp_path / "out")), pedigree_scan(tables))
+
+
 def test_annotate(spark, folder, tmp_path):
     cells = ("GT:AD:DP:GQ", "1/1:0,9:9:27", "0/1:5,4:9:40")
     records = [

@@ -2,11 +2,32 @@
 
 import pytest
 
-from tests import naive
 from tests.comparison import assert_same_rows
-from tests.query_runs import QUERIES, public_functions
+from tests.naive import alleles, cohort, effects, outputs, scans, store, structural
+from tests.query_runs import QUERIES
 
-BRUTE_FORCE = public_functions(naive, ["t"])
+BRUTE_FORCE = {
+    name: function
+    for module in (scans, store, alleles, effects, structural, outputs, cohort)
+    for name, function in vars(module).items()
+    if name in QUERIES
+}
+# These have no single right answer, and tests of their own.
+OPEN_ENDED = {
+    *("hgvs_protein_indels", "sv_coding_consequences", "ancestry_components"),
+    *("approx_distinct_alleles", "approx_depth_quantiles", "approx_recurrent_alleles"),
+    *("pathogenicity_model", "sv_confirmation_model", "copy_number_model"),
+}
+
+
+def test_every_exact_query_has_a_brute_force_version():
+    assert QUERIES.keys() - BRUTE_FORCE.keys() == OPEN_ENDED
+
+
+@pytest.mark.parametrize("other", [[{"a": 1.001}], [{"a": None}], [{"a": "1"}], [{"a": 1}] * 2, []])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([{"a": 1}], other, ["a"])
 
 
 def without_indel_protein_changes(rows):

@@ -44,7 +44,7 @@ def test_a_region_is_pushed_down_to_parquet(spark, tables, capsys):
 def test_large_inputs_are_normalized_without_a_shuffle_or_their_sample_cells(
     spark_with, tables, capsys
 ):
-    session = spark_with({"spark.sql.files.maxPartitionBytes": "20000"})
+    session = spark_with({"spark.sql.files.openCostInBytes": "100"})
     plan = plan_of(normalize_alleles(session, tables.folder), capsys)
     assert "hashpartitioning" not in plan
     assert "samples" not in plan
