@@ -6,10 +6,8 @@ from locusflow.functions.genotypes import is_carrier
 from locusflow.operators.effects import (
     LEAST_DAMAGING_SEVERITY,
     TOUCHING_FLANK,
-    allele_transcript_pairs,
+    predict_effects,
     severity,
-    with_coding_effect,
-    with_region_terms,
 )
 from locusflow.operators.keyed import ALLELE
 from locusflow.operators.lookups import MAX_FREQUENCY, catalogue_values
@@ -26,19 +24,21 @@ def carried(cohort: DataFrame) -> DataFrame:
     )
 
 
-def trio_calls(cohort: DataFrame, members: DataFrame) -> DataFrame:
+def trio_calls(cohort: DataFrame) -> DataFrame:
     """Each cohort row once per trio of its case, with the calls ``child``, ``father``, ``mother``.
 
     A trio is a person and both parents in the pedigree, if they are three samples of the file.
     """
-    trios = members.where("father != mother AND father != sample_name AND mother != sample_name")
-    trios = trios.selectExpr("set_id", "struct(sample_name AS child, father, mother) AS trio")
-    calls = {
-        role: f"get(calls, int(array_position(calls.sample_name, trio.{role})) - 1)"
-        for role in ("child", "father", "mother")
+    three_people = (
+        "c.father != c.mother AND c.sample_name != c.father AND c.sample_name != c.mother"
+    )
+    children = cohort.selectExpr("*", f"explode(filter(calls, c -> {three_people})) AS child")
+    parents = {
+        parent: f"get(calls, int(array_position(calls.sample_name, child.{parent})) - 1)"
+        for parent in ("father", "mother")
     }
-    picked = derive(cohort.join(trios, "set_id"), **calls).drop("calls", "trio")
-    return picked.where("child IS NOT NULL AND father IS NOT NULL AND mother IS NOT NULL")
+    trios = derive(children, **parents).drop("calls")
+    return trios.where("father IS NOT NULL AND mother IS NOT NULL")
 
 
 def rare_alleles(alleles: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -> DataFrame:
@@ -50,8 +50,6 @@ def rare_alleles(alleles: DataFrame, stored: DataFrame, below: float = RARE_BELO
 def damaged_genes(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Each allele once per Ensembl ``gene_id`` in which it changes a protein or a splice site."""
     ensembl = transcripts.where("gene_source = 'ensembl'")
-    pairs = with_coding_effect(
-        with_region_terms(allele_transcript_pairs(alleles, ensembl, TOUCHING_FLANK))
-    )
+    pairs = predict_effects(alleles, ensembl, TOUCHING_FLANK)
     worst = summarize(pairs, [*ALLELE, "gene_id"], severity=f"min({severity('terms')})")
     return worst.where(f"severity <= {LEAST_DAMAGING_SEVERITY}").drop("severity")

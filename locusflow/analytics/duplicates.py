@@ -14,7 +14,7 @@ from locusflow.analytics.common import SAMPLE, carried
 from locusflow.operators.keyed import ALLELE
 from locusflow.runtime.frames import derive, summarize, union_all
 from locusflow.runtime.parallel import spread
-from locusflow.runtime.scratch import materialize, materialize_counted
+from locusflow.runtime.scratch import materialize
 
 _SKETCH_SLOTS = 4096
 _RANKS = 2**31
@@ -39,15 +39,15 @@ def duplicate_samples(cohort: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
         .selectExpr(f"struct({', '.join(SAMPLE)}) AS sample", "allele"),
         "elements",
     )
-    samples, n_samples = materialize_counted(
-        summarize(elements, ["sample"], n_alleles="count(*)", profile="bit_xor(xxhash64(allele))"),
-        "samples",
+    fingerprints = summarize(
+        elements, ["sample"], n_alleles="count(*)", profile="bit_xor(xxhash64(allele))"
     )
+    samples = materialize(fingerprints, "samples")
     representatives = summarize(samples, ["profile"], sample="min(sample)")
     profiles = elements.join(representatives, "sample").drop("sample")
     sketches = materialize(_sketches(profiles), "sketches")
 
-    candidates = _band_collisions(sketches, n_samples, min_jaccard)
+    candidates = _band_collisions(sketches, samples.count(), min_jaccard)
     plausible = materialize(_with_similar_sketches(candidates, sketches, min_jaccard), "candidates")
     similar = _exact_similarity(plausible, profiles).where(f"jaccard >= {min_jaccard!r}D")
     equal = samples.selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from locusflow.analytics.common import RARE_BELOW, SAMPLE, carried, trio_calls
 from locusflow.functions.genotypes import is_carrier
+from locusflow.operators.genotypes import explode_calls
 from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, RECORD_ALLELE
 from locusflow.operators.lookups import MAX_FREQUENCY, with_catalogue_values
 from locusflow.operators.structural.callers import sample_evidence
@@ -39,9 +40,7 @@ def rare_or_clinical(cohort: DataFrame, stored: DataFrame, below: float = RARE_B
     )
 
 
-def de_novo(
-    cohort: DataFrame, members: DataFrame, min_depth: int = 10, min_quality: float = 20
-) -> DataFrame:
+def de_novo(cohort: DataFrame, min_depth: int = 10, min_quality: float = 20) -> DataFrame:
     """Alleles of which a child has one copy while neither parent has a single read.
 
     All three calls must reach the given depth and quality.
@@ -53,7 +52,7 @@ def de_novo(
         for role in ("child", "father", "mother")
     ]
     return (
-        trio_calls(cohort, members)
+        trio_calls(cohort)
         .where(" AND ".join(conditions))
         .selectExpr(
             "case_id", "child.sample_name", *ALLELE_COLUMNS, "child.gt", "child.ad", "child.dp"
@@ -80,16 +79,14 @@ def recessive(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -
     )
 
 
-def compound_heterozygous(
-    cohort: DataFrame, members: DataFrame, qualifying: DataFrame
-) -> DataFrame:
+def compound_heterozygous(cohort: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Genes in which a child has one qualifying allele from the father and another from the mother.
 
     ``qualifying`` lists alleles with the ``gene_id`` that they count for. An allele's origin is
     known if exactly one parent carries it and the other is called without it.
     """
     origins = derive(
-        trio_calls(cohort, members).where("child.zygosity = 'het'"),
+        trio_calls(cohort).where("child.zygosity = 'het'"),
         paternal=f"{is_carrier('father.zygosity')} AND {_lacks('mother')}",
         maternal=f"{is_carrier('mother.zygosity')} AND {_lacks('father')}",
     )
@@ -108,18 +105,18 @@ def second_hits(
 
     Either alone looks like a harmless carrier state. ``svs`` are described but unmerged.
     """
-    key = ["set_id", *SAMPLE, "gene_id"]
-    small = (
-        carried(cohort)
-        .join(qualifying, ALLELE)
-        .selectExpr("*", "explode(calls.sample_name) AS sample_name")
+    key = ["set_id", "sample_name", "gene_id"]
+    small = summarize(
+        explode_calls(carried(cohort).join(qualifying, ALLELE)),
+        ["case_id", *key],
+        n_alleles="count(*)",
     )
+
     deletions = sample_evidence(svs.where("sv_type = 'DEL'")).where("contains(gt, '1')")
-    losses = transcript_effects(deletions, models.where("gene_source = 'ensembl'"), flank=0).where(
-        "effects[0] IN ('transcript_ablation', 'exon_loss_variant')"
-    )
-    n_calls = f"count(DISTINCT {', '.join(RECORD_ALLELE)})"
-    both = summarize(small, key, n_alleles="count(*)").join(
-        summarize(losses, key, n_deletion_calls=n_calls), key
+    effects = transcript_effects(deletions, models.where("gene_source = 'ensembl'"), flank=0)
+    losses = summarize(
+        effects.where("effects[0] IN ('transcript_ablation', 'exon_loss_variant')"),
+        key,
+        n_deletion_calls=f"count(DISTINCT {', '.join(RECORD_ALLELE)})",
     )
-    return both.drop("set_id")
+    return small.join(losses, key).selectExpr(*SAMPLE, "gene_id", "n_alleles", "n_deletion_calls")

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 
 from locusflow.analytics.common import SAMPLE, carried
-from locusflow.functions.genotypes import CARRIER_ZYGOSITIES
+from locusflow.functions.genotypes import CARRIER_COUNTS
 from locusflow.operators.genotypes import explode_calls, with_genotype_counts
 from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS
 from locusflow.runtime.frames import derive, summarize
 from locusflow.runtime.scratch import materialize
 
-CARRIER_COUNTS = [f"num_{name}" for name in CARRIER_ZYGOSITIES]
-
 
 def allele_frequencies(cohort: DataFrame) -> DataFrame:
     """The in-house frequency of each allele that somebody carries.

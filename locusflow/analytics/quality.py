@@ -63,7 +63,7 @@ def sex_check(
     )
 
 
-def mendelian_errors(cohort: DataFrame, members: DataFrame) -> DataFrame:
+def mendelian_errors(cohort: DataFrame) -> DataFrame:
     """Per trio, how many autosomal genotypes of the child cannot have come from the parents."""
     copies = {
         f"{role}_copies": diploid_copies(f"{role}.zygosity")
@@ -73,7 +73,7 @@ def mendelian_errors(cohort: DataFrame, members: DataFrame) -> DataFrame:
     most = "least(father_copies, 1) + least(mother_copies, 1)"
     tested = f"{is_autosome('chrom')} AND {' + '.join(copies)} IS NOT NULL"
     rates = summarize(
-        derive(trio_calls(cohort, members), **copies),
+        derive(trio_calls(cohort), **copies),
         [
             "case_id",
             "child.sample_name AS sample_name",

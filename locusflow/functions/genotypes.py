@@ -6,6 +6,7 @@ from locusflow.functions.text import is_in, is_missing, quote, string_array, to_
 ZYGOSITIES = ("hom_alt", "hom_ref", "het", "hemi_alt", "hemi_ref")
 COUNT_COLUMNS = tuple(f"num_{name}" for name in ZYGOSITIES)
 CARRIER_ZYGOSITIES = ("het", "hom_alt", "hemi_alt")
+CARRIER_COUNTS = tuple(f"num_{name}" for name in CARRIER_ZYGOSITIES)
 
 # The zygosity of each genotype that is counted, at a locus with two copies and with one.
 _ZYGOSITY_OF = {

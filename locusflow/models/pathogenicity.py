@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 
 from locusflow.functions.sequence import is_bases, upper_bases
 from locusflow.models.training import fit_and_score
-from locusflow.operators.effects import LEAST_DAMAGING_SEVERITY, TERMS, has_term, severity
+from locusflow.operators.effects import (
+    LEAST_DAMAGING_SEVERITY,
+    TERMS,
+    has_term,
+    predict_effects,
+    severity,
+)
 from locusflow.operators.keyed import ALLELE, CONTIG
 from locusflow.operators.lookups import MAX_FREQUENCY, catalogue_values
 from locusflow.operators.normalize import normalize_alleles
@@ -50,7 +56,10 @@ def score_pathogenicity(
     normalized = materialize(normalize_alleles(listed.where(in_bases), assembly.genome), "clinvar")
     alleles = normalized.selectExpr(*ALLELE, "end").distinct()
     effects = summarize(
-        assembly.effects(alleles), ALLELE, terms="bit_or(terms)", exon_dist="min(exon_dist)"
+        predict_effects(alleles, assembly.transcripts),
+        ALLELE,
+        terms="bit_or(terms)",
+        exon_dist="min(exon_dist)",
     )
     described = normalized.join(effects, ALLELE, "left").join(
         catalogue_values(alleles, stored), ALLELE, "left"

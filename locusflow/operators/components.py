@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 
 from locusflow.runtime.frames import summarize
-from locusflow.runtime.scratch import materialize, materialize_counted
+from locusflow.runtime.scratch import materialize
 
 
-def _links(edges: DataFrame) -> tuple[DataFrame, int]:
+def _links(edges: DataFrame) -> DataFrame:
     unique = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize_counted(unique, "links")
+    return materialize(unique, "links")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in a pseudo-random order."""
-    first = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), "
-    first += f"struct(xxhash64({seed}, b) AS draw, b AS node))"
-    offers = links.selectExpr(f"{first} AS offer", "explode(array(a, b)) AS node")
+    a, b = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    offers = links.selectExpr(f"least({a}, {b}) AS offer", "explode(array(a, b)) AS node")
     return materialize(summarize(offers, ["node"], component="min(offer).node"), "leaders")
 
 
@@ -29,12 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     expectation. So even a long chain takes a logarithmic number of ever cheaper passes, and a
     hub costs no more than a partial aggregation.
     """
-    links, n_links = _links(edges)
+    links = _links(edges)
     contractions = []
-    while n_links:
+    while not links.isEmpty():
         leaders = _leaders(links, seed=len(contractions))
         contractions.append(leaders)
-        links, n_links = _links(
+        links = _links(
             links.join(leaders.selectExpr("node AS a", "component AS leader_a"), "a")
             .join(leaders.selectExpr("node AS b", "component AS leader_b"), "b")
             .selectExpr("leader_a AS a", "leader_b AS b")

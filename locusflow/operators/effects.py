@@ -213,6 +213,15 @@ def _changed_codons() -> str:
     )
 
 
+def predict_effects(
+    alleles: DataFrame, transcripts: DataFrame, flank: int = DEFAULT_FLANK
+) -> DataFrame:
+    """Each allele once per transcript near it, with its region terms and coding effect."""
+    return with_coding_effect(
+        with_region_terms(allele_transcript_pairs(alleles, transcripts, flank))
+    )
+
+
 def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The pairs in which an allele affects coding sequence, with their ``coding_effect``."""
     pairs = with_region_terms(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from locusflow.operators.components import connected_components
 from locusflow.operators.effects import severity, term_bit, term_list
-from locusflow.operators.keyed import ALLELE, join_by_allele
+from locusflow.operators.keyed import ALLELE
 from locusflow.operators.transcripts import GENE_SOURCES
 from locusflow.runtime.frames import derive, summarize, union_all
 from locusflow.runtime.scratch import materialize
@@ -71,27 +71,28 @@ def pair_genes(hits: DataFrame, nearest: DataFrame) -> DataFrame:
     return visited.selectExpr(*ALLELE, f"inline(concat({gene_rows}, {intergenic_row}))")
 
 
-def gene_columns() -> dict[str, str]:
-    """The seven output columns per source, as expressions over the rows of ``pair_genes``."""
-    columns = {}
+def gene_annotations(genes: DataFrame) -> DataFrame:
+    """The rows of ``pair_genes`` with each source's hit spread over columns, as ``refseq_effect``.
+
+    A source without a hit has nulls and an empty list of effects.
+    """
+    columns = []
     for source in GENE_SOURCES:
-        columns |= {
-            f"{source}_gene_id": f"{source}.gene_id",
-            f"{source}_transcript_id": f"{source}.accession",
-            f"{source}_transcript_coding": f"{source}.coding",
-            f"{source}_hgvs_c": f"{source}.hgvs_c",
-            f"{source}_hgvs_p": f"{source}.hgvs_p",
-            f"{source}_effect": f"if({source} IS NULL, array(), {term_list(f'{source}.terms')})",
-            f"{source}_exon_dist": f"{source}.exon_dist",
-        }
-    return columns
+        described = [name for name in genes.schema[source].dataType.names if "hgvs" in name]
+        columns += [
+            f"{source}.gene_id AS {source}_gene_id",
+            f"{source}.accession AS {source}_transcript_id",
+            f"{source}.coding AS {source}_transcript_coding",
+            *(f"{source}.{name} AS {source}_{name}" for name in described),
+            f"if({source} IS NULL, array(), {term_list(f'{source}.terms')}) AS {source}_effect",
+            f"{source}.exon_dist AS {source}_exon_dist",
+        ]
+    return genes.selectExpr(*ALLELE, "gene_key", *columns)
 
 
 def join_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
-    """Each row once per gene of its allele; once with ``NO_GENE_KEY`` if it has none."""
-    return derive(
-        join_by_allele(rows, genes, "left"), gene_key=f"coalesce(gene_key, '{NO_GENE_KEY}')"
-    )
+    """Each row once per gene of its allele in a written table; with ``NO_GENE_KEY`` if none."""
+    return derive(rows.join(genes, ALLELE, "left"), gene_key=f"coalesce(gene_key, '{NO_GENE_KEY}')")
 
 
 def cross_reference_groups(exon_rows: DataFrame) -> DataFrame:

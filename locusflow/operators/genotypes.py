@@ -18,6 +18,11 @@ from locusflow.functions.genotypes import (
 from locusflow.functions.text import is_missing, present, split_present, to_double, to_int
 from locusflow.runtime.frames import derive, derive_once
 
+CALL_TYPE = (
+    "struct<sample_name: string, sex: string, affected: boolean, father: string, mother: string, "
+    "gt: string, zygosity: string, ad: int, dp: int, gq: double, gq_is_decimal: boolean>"
+)
+
 _FORMAT_KEYS = ("GT", "AD", "DP", "GQ", "SQ")
 
 
@@ -55,7 +60,7 @@ def raw_calls(records: DataFrame, call_files: DataFrame) -> DataFrame:
 def with_calls(alleles: DataFrame, people: DataFrame, par: ParRanges = PUBLISHED_PAR) -> DataFrame:
     """Replace the raw sample cells of each allele by ``calls``, in order of sample name.
 
-    ``people`` comes from ``file_people``. A call has ``sample_name``, ``sex``, ``affected``, the
+    ``people`` comes from ``file_people``. A call has the sample's name and pedigree entry, the
     genotype ``gt`` restated for this allele, its ``zygosity``, the allele's reads ``ad``, the depth
     ``dp`` and the quality ``gq``. That is GQ, else the somatic quality SQ, else 0;
     ``gq_is_decimal`` marks a non-zero SQ.
@@ -76,6 +81,8 @@ def with_calls(alleles: DataFrame, people: DataFrame, par: ParRanges = PUBLISHED
         person.sample_name AS sample_name,
         person.sex AS sex,
         person.affected AS affected,
+        person.father AS father,
+        person.mother AS mother,
         value.gt AS gt,
         {zygosity("value.gt", "x_specific AND person.sex = 'male'")} AS zygosity,
         value.ad AS ad,

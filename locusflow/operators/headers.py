@@ -53,11 +53,6 @@ def check_builds(files: DataFrame, *kinds: str) -> DataFrame:
     return derive(described, ok=f"coalesce(map({pairs})[build] = release, true)")
 
 
-def accepted_files(files: DataFrame, kind: str) -> DataFrame:
-    """The call files of one kind that pass ``check_builds``."""
-    return check_builds(files, kind).where("ok")
-
-
 def doubtful_builds(checked: DataFrame) -> DataFrame:
     """Those results of ``check_builds`` that a person should look at, with the ``finding``."""
     return checked.where("NOT ok OR build IS NULL").selectExpr(

@@ -12,6 +12,7 @@ CONTIG = ["release", "chrom"]
 ALLELE_COLUMNS = [*CONTIG, "start", "reference", "alternative"]
 # The same as a key. Spark sorts on a prefix of the first column, so the most telling one leads.
 ALLELE = ["start", *CONTIG, "reference", "alternative"]
+ALLELE_SCHEMA = "release string, chrom string, start bigint, reference string, alternative string"
 RECORD = ["file_id", "line_no"]
 RECORD_ALLELE = [*RECORD, "allele_no"]
 INPUT_ORDER = ["file_rank", *RECORD]

@@ -21,7 +21,7 @@ from locusflow.operators.genome import GAP, Genome
 from locusflow.operators.keyed import CONTIG
 from locusflow.runtime.frames import derive, derive_once, summarize, union_all
 from locusflow.runtime.parallel import fits_broadcast
-from locusflow.runtime.scratch import materialize_counted
+from locusflow.runtime.scratch import materialize
 
 _MOVABLE = ["pos", *CONTIG, "unit"]
 _FIRST_REACH = 4096
@@ -64,13 +64,11 @@ def _measure_shifts(movable: DataFrame, genome: Genome) -> DataFrame:
     settled = []
     reach = _FIRST_REACH
     while True:
-        tried, n_open = materialize_counted(
-            _first_stop(movable, genome, reach), "shifts", "shift IS NULL"
-        )
+        tried = materialize(_first_stop(movable, genome, reach), "shifts")
         settled.append(tried.where("shift IS NOT NULL"))
-        if not n_open:
-            return union_all(settled)
         movable = tried.where("shift IS NULL").selectExpr(*_MOVABLE)
+        if movable.isEmpty():
+            return union_all(settled)
         reach *= _REACH_GROWTH
 
 

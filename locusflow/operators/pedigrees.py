@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 
 from locusflow.operators.headers import files_of_kind
-from locusflow.operators.keyed import last_wins
-from locusflow.runtime.frames import summarize
+from locusflow.operators.keyed import INPUT_ORDER, last_wins
+from locusflow.runtime.frames import conform, summarize
+
+_SAMPLES_SCHEMA = (
+    "file_id bigint, sample_name string, place int, "
+    "sex string, affected boolean, father string, mother string"
+)
 
 
 def family_members(pedigree_rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -12,14 +17,13 @@ def family_members(pedigree_rows: DataFrame, files: DataFrame) -> DataFrame:
 
     The last line about a person holds. Unknown parents and affection are null.
     """
-    rows = pedigree_rows.join(
-        files_of_kind(files, "pedigree").select("file_id", "set_id"), "file_id"
-    )
+    sets = files_of_kind(files, "pedigree").selectExpr("file_id", "set_id", "file_rank")
     first_families = summarize(
         pedigree_rows, ["file_id"], family_name="min_by(family_name, line_no)"
     )
-    people = last_wins(rows, ["file_id", "family_name", "sample_name"], ["line_no"])
-    return people.join(first_families, ["file_id", "family_name"], "left_semi").selectExpr(
+    rows = pedigree_rows.join(first_families, ["file_id", "family_name"], "left_semi")
+    people = last_wins(rows.join(sets, "file_id"), ["set_id", "sample_name"], INPUT_ORDER)
+    return people.selectExpr(
         "set_id",
         "sample_name",
         "family_name",
@@ -33,16 +37,17 @@ def family_members(pedigree_rows: DataFrame, files: DataFrame) -> DataFrame:
 def file_people(call_files: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """One row per file with ``people``: its samples in order of name.
 
-    Each has its ``sample_name``, the ``place`` of its cell from 0, and ``sex`` and ``affected``
-    from ``family_members``. A sample without a pedigree row has unknown sex and affection.
+    Each has its ``sample_name``, the ``place`` of its cell from 0, and ``sex``, ``affected``,
+    ``father`` and ``mother`` from ``family_members``. Without a pedigree row, these are unknown.
     """
     samples = call_files.selectExpr(
         "file_id", "set_id", "posexplode_outer(sample_names) AS (place, sample_name)"
     )
-    if members is None:
-        traits = "'unknown' AS sex, CAST(NULL AS BOOLEAN) AS affected"
-    else:
+    if members is not None:
         samples = samples.join(members, ["set_id", "sample_name"], "left")
-        traits = "coalesce(sex, 'unknown') AS sex, affected"
-    person = f"if(place IS NULL, NULL, struct(sample_name, place, {traits}))"
-    return summarize(samples, ["file_id"], people=f"sort_array(collect_list({person}))")
+    person = "struct(sample_name, place, coalesce(sex, 'unknown') AS sex, affected, father, mother)"
+    return summarize(
+        conform(samples, _SAMPLES_SCHEMA),
+        ["file_id"],
+        people=f"sort_array(collect_list(if(place IS NULL, NULL, {person})))",
+    )

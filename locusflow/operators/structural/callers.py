@@ -15,7 +15,7 @@ from locusflow.functions.info import info_value
 from locusflow.functions.text import first_label, quote, split_present, to_double, to_int
 from locusflow.operators.genotypes import explode_samples, sample_field
 from locusflow.operators.headers import check_builds
-from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.frames import derive, derive_once, summarize
 
 GENERIC = "GENERIC"
 DELLY_METHOD_PREFIX = "EMBL.DELLYv"
@@ -154,9 +154,8 @@ def label_callers(
     A version that cannot be found reads ``null``. ``default_label`` replaces the label of files
     from unrecognised callers.
     """
-    first_records = summarize(records, ["file_id"], info="min_by(info, line_no)").selectExpr(
-        "file_id", f"{info_value('info', 'SVMETHOD')} AS sv_method"
-    )
+    methods = derive_once(records, sv_method=info_value("info", "SVMETHOD"))
+    first_records = summarize(methods, ["file_id"], sv_method="min_by(sv_method, line_no)")
     version = _by_caller({caller.name: caller.version for caller in CALLERS}, "'UNKNOWN'")
     label = f"concat(caller, 'v', coalesce({version}, 'null'))"
     if default_label is not None:

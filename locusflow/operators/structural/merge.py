@@ -19,7 +19,7 @@ from locusflow.operators.structural.describe import IS_POINT
 from locusflow.operators.structural.grid import home_cell, overlap_slack, partner_cells
 from locusflow.options import SvOptions
 from locusflow.runtime.frames import derive, summarize, union_all
-from locusflow.runtime.scratch import materialize_counted
+from locusflow.runtime.scratch import materialize
 
 MERGE_ORDER = "struct(file_rank, file_id, start, `end`, line_no, is_mate, allele_no)"
 
@@ -92,14 +92,14 @@ def _kept_calls(calls: DataFrame, matching: _Matching) -> DataFrame:
     pending = summarize(calls, [*_KIND, "start", "pos2"], _call="min(_call)").drop("start", "pos2")
     found = []
     while True:
-        outcome, n_unsettled = materialize_counted(_sweep(pending, matching), "kept", "unsettled")
+        outcome = materialize(_sweep(pending, matching), "kept")
         found.append(outcome.where("_call IS NOT NULL").drop("unsettled"))
-        if not n_unsettled:
+        if outcome.where("unsettled").isEmpty():
             return union_all(found)
         taken = f"exists(_rivals, r -> {matching.matches('r', '_call')})"
         remaining = _with_rivals(pending, found[-1], matching).where(f"{taken} IS NOT TRUE")
-        pending, n_pending = materialize_counted(remaining.drop("_rivals"), "pending")
-        if not n_pending:
+        pending = materialize(remaining.drop("_rivals"), "pending")
+        if pending.isEmpty():
             return union_all(found)
 
 
@@ -118,25 +118,23 @@ def _sweep(pending: DataFrame, matching: _Matching) -> DataFrame:
         place=f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY _call)",
     ).where(f"place <= {_CALLS_PER_PASS}")
     at_home = f"{join_bin('_call.start', _BLOCK_SHIFT)} = block"
-    queues = summarize(
-        earliest,
-        block,
-        queue=(
-            f"sort_array(collect_list(struct(place, _call AS call, {at_home} AS home, "
-            "false AS sure)))"
-        ),
-    )
+    entry = f"struct(place, _call AS call, {at_home} AS home, false AS sure)"
+    queues = summarize(earliest, block, queue=f"sort_array(collect_list({entry}))")
+
     rival = matching.matches("s.call", "next.call")
     standing = f"""aggregate(queue, slice(queue, 1, 0), (standing, next) -> if(
         exists(standing, s -> s.sure AND {rival}),
         standing,
         concat(standing, array(struct(next.place AS place, next.call AS call, next.home AS home,
             next.home AND NOT exists(standing, s -> NOT s.sure AND {rival}) AS sure)))))"""
-    return derive(queues, standing=standing, full=f"size(queue) = {_CALLS_PER_PASS}").selectExpr(
-        *_KIND,
-        "`full` OR exists(standing, s -> s.home AND NOT s.sure) AS unsettled",
-        "filter(standing, s -> s.sure).call AS sure_calls",
-    ).selectExpr(*_KIND, "unsettled", "explode_outer(sure_calls) AS _call")
+    swept = derive(
+        derive(queues, standing=standing),
+        unsettled=(
+            f"size(queue) = {_CALLS_PER_PASS} OR exists(standing, s -> s.home AND NOT s.sure)"
+        ),
+        sure_calls="filter(standing, s -> s.sure).call",
+    )
+    return swept.selectExpr(*_KIND, "unsettled", "explode_outer(sure_calls) AS _call")
 
 
 def _with_rivals(calls: DataFrame, kept: DataFrame, matching: _Matching) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from locusflow.functions.genotypes import COUNT_COLUMNS
 from locusflow.functions.spans import browser_bin
-from locusflow.operators.genes import gene_columns, join_genes
+from locusflow.operators.genes import join_genes
 from locusflow.operators.genotypes import with_genotype_cell, with_genotype_counts
 from locusflow.operators.keyed import ALLELE
 from locusflow.operators.lookups import FREQUENCY_COLUMNS, POPULATION_COLUMNS
 from locusflow.operators.transcripts import GENE_SOURCES
 from locusflow.runtime.frames import derive
+from locusflow.runtime.parallel import fits_broadcast
+from locusflow.runtime.scratch import materialize
 
 _ROW_KEY = {"file_id": "bigint", "line_no": "bigint", "allele_no": "int", "gene_key": "string"}
 _PER_SOURCE = {
@@ -48,14 +50,18 @@ SMALL_VARIANT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_ROW_KEY |
 def annotated_variants(calls: DataFrame, values: DataFrame, genes: DataFrame) -> DataFrame:
     """One row of ``SMALL_VARIANT_SCHEMA`` per called allele and gene.
 
-    Takes the results of ``with_calls``, ``catalogue_values`` and ``pair_genes``. The last two are
-    combined first, so the calls are joined only once. The columns of a catalogue that lacks the
-    allele are null; ``zero_for_misses`` fills them.
+    Takes the result of ``with_calls``, and those of ``catalogue_values`` and ``gene_annotations``
+    as written tables. The columns of a catalogue that lacks the allele are null;
+    ``zero_for_misses`` fills them.
     """
-    per_gene = derive(genes, **gene_columns()).drop(*GENE_SOURCES)
-    per_allele = per_gene.join(values, ALLELE, "full")
-    summarized = with_genotype_cell(with_genotype_counts(calls))
     rows = derive(
-        join_genes(summarized, per_allele), bin=browser_bin("start", "`end`"), info="'{}'"
+        with_genotype_cell(with_genotype_counts(calls)),
+        bin=browser_bin("start", "`end`"),
+        info="'{}'",
     )
-    return rows.selectExpr(*_ROW_KEY, *_EXPORTED)
+    if fits_broadcast(values):
+        rows = rows.join(values, ALLELE, "left")
+    else:
+        # The calls are by far the largest table, so they are shuffled for one join, not for two.
+        genes = materialize(genes.join(values, ALLELE, "full"), "annotations")
+    return join_genes(rows, genes).selectExpr(*_ROW_KEY, *_EXPORTED)

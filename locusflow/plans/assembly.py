@@ -1,51 +1,37 @@
 """The genome and its genes, prepared once for all that is annotated against them."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from locusflow.operators.effects import (
-    allele_transcript_pairs,
-    with_coding_effect,
-    with_region_terms,
-)
-from locusflow.operators.genes import pair_genes, worst_hit_per_gene
 from locusflow.operators.genome import Genome
-from locusflow.operators.hgvs import with_hgvs_c, with_hgvs_p
-from locusflow.operators.transcripts import (
-    nearest_transcripts,
-    transcript_models,
-    with_segments,
-    with_spliced_sequence,
-)
-from locusflow.options import DEFAULT_FLANK
+from locusflow.operators.transcripts import transcript_models, with_segments, with_spliced_sequence
+from locusflow.runtime.parallel import stage
 from locusflow.runtime.scratch import materialize
 from locusflow.sources.inputs import Inputs
 
 
 class Assembly:
-    """Genome tiles and transcript models from ``genome_lines`` and ``transcript_exons``."""
+    """Tables made from ``genome_lines`` and ``transcript_exons``, each when it is first used."""
 
     def __init__(self, inputs: Inputs):
         self._inputs = inputs
-        self.genome = Genome.from_lines(inputs["genome_lines"]).materialized()
 
-    @cached_property
+    @stage
+    def genome(self) -> Genome:
+        """The genome's tiles."""
+        return Genome.from_lines(self._inputs["genome_lines"]).materialized()
+
+    @stage
+    def models(self) -> DataFrame:
+        """The ``transcript_models`` of both gene sources."""
+        return transcript_models(self._inputs["transcript_exons"])
+
+    @stage
+    def segmented(self) -> DataFrame:
+        """The transcripts with their segments, which is enough to place a variant in them."""
+        return materialize(with_segments(self.models), "transcripts")
+
+    @stage
     def transcripts(self) -> DataFrame:
-        """The transcripts of both gene sources, with their segments and spliced sequence."""
-        models = transcript_models(self._inputs["transcript_exons"])
-        return materialize(with_segments(with_spliced_sequence(models, self.genome)), "transcripts")
-
-    def effects(self, alleles: DataFrame, flank: int = DEFAULT_FLANK) -> DataFrame:
-        """Each allele once per transcript near it, with its region terms and coding effect."""
-        pairs = allele_transcript_pairs(alleles, self.transcripts, flank)
-        return with_coding_effect(with_region_terms(pairs))
-
-    def genes(self, alleles: DataFrame, flank: int = DEFAULT_FLANK, hgvs: bool = True) -> DataFrame:
-        """The ``pair_genes`` of ``distinct_alleles``, with or without HGVS descriptions."""
-        pairs = self.effects(alleles, flank)
-        if hgvs:
-            pairs = with_hgvs_p(with_hgvs_c(pairs))
-        return pair_genes(
-            worst_hit_per_gene(pairs), nearest_transcripts(alleles, self.transcripts, flank)
-        )
+        """The transcripts with their segments and sequence, for predicting coding effects."""
+        spliced = with_spliced_sequence(self.models, self.genome)
+        return materialize(with_segments(spliced), "transcripts")

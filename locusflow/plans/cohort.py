@@ -1,54 +1,54 @@
 """The cohort: the calls of each case's current set, once per allele.
 
-A cohort row has ``case_id``, ``set_id``, the allele, and the ``calls`` of all samples of the case.
-Questions about a family are then answered within the row.
+A cohort row has ``case_id``, ``set_id``, the allele, and the ``calls`` of all samples of the case,
+each with what the pedigree says about it. Questions about a family are answered within the row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.functions.text import floor_div
-from locusflow.operators.genome import Genome
-from locusflow.operators.headers import accepted_files
-from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, last_wins
+from locusflow.operators.genotypes import CALL_TYPE, with_calls
+from locusflow.operators.headers import check_builds
+from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, ALLELE_SCHEMA, last_wins
 from locusflow.options import AnnotationOptions
+from locusflow.plans.assembly import Assembly
 from locusflow.plans.small_variants import SmallVariants
+from locusflow.runtime.parallel import concurrently
 from locusflow.sinks.tables import UnitTable
 from locusflow.sources.inputs import Inputs
 
-COHORT_SCHEMA = (
-    "case_id bigint, set_id bigint, release string, chrom string, start bigint, reference string, "
-    "alternative string, calls array<struct<sample_name: string, sex: string, affected: boolean, "
-    "gt: string, zygosity: string, ad: int, dp: int, gq: double, gq_is_decimal: boolean>>"
-)
+_CASE_SCHEMA = "case_id bigint, set_id bigint"
+COHORT_SCHEMA = f"{_CASE_SCHEMA}, {ALLELE_SCHEMA}, calls array<{CALL_TYPE}>"
 
-_UTC_QUARTER = (
-    f"trunc(date_from_unix_date(int({floor_div('unix_seconds(received_at)', 86_400)})), 'quarter')"
-)
+_UTC_DAY = f"date_from_unix_date(int({floor_div('unix_seconds(received_at)', 86_400)}))"
+_UTC_QUARTER = f"trunc({_UTC_DAY}, 'quarter')"
 
 
 def current_files(files: DataFrame) -> DataFrame:
     """For each case, its accepted small-variant file with the greatest ``set_id``."""
-    accepted = accepted_files(files, "small_variants").where("case_id IS NOT NULL")
+    accepted = check_builds(files, "small_variants").where("ok AND case_id IS NOT NULL")
     return last_wins(accepted.drop("header_lines"), ["case_id"], ["set_id", "file_id"])
 
 
+def current_variants(
+    inputs: Inputs, options: AnnotationOptions = AnnotationOptions()
+) -> SmallVariants:
+    """The calls of the ``current_files``."""
+    return SmallVariants(inputs, options, only_files=current_files(inputs["input_files"]))
+
+
 def cohort_rows(variants: SmallVariants, only: DataFrame | None = None) -> DataFrame:
     """The cohort rows of calls with one file per case. Of a repeated allele, the last holds.
 
     If ``only`` some alleles matter, the others are dropped before anything is shuffled or parsed.
     """
+    alleles, people = concurrently(lambda: variants.alleles, lambda: variants.people)
+    if only is not None:
+        alleles = alleles.join(only, ALLELE, "left_semi")
     key = [*ALLELE, "case_id", "set_id", "file_id"]
-    alleles = variants.alleles if only is None else variants.alleles.join(only, ALLELE, "left_semi")
     raw = alleles.selectExpr(*key, "line_no", "allele_no", "pos", "format_keys", "samples")
-    unique = last_wins(raw, key, ["line_no", "allele_no"])
-    return variants.with_calls(unique).selectExpr("case_id", "set_id", *ALLELE_COLUMNS, "calls")
-
-
-def current_variants(
-    inputs: Inputs, options: AnnotationOptions = AnnotationOptions(), genome: Genome | None = None
-) -> SmallVariants:
-    """The calls of the ``current_files``."""
-    return SmallVariants(inputs, options, genome, current_files(inputs["input_files"]))
+    calls = with_calls(last_wins(raw, key, ["line_no", "allele_no"]), people, variants.options.par)
+    return calls.selectExpr("case_id", "set_id", *ALLELE_COLUMNS, "calls")
 
 
 class CohortTable:
@@ -58,13 +58,11 @@ class CohortTable:
         self,
         spark: SparkSession,
         path: str,
-        genome: Genome,
+        assembly: Assembly,
         options: AnnotationOptions = AnnotationOptions(),
     ):
-        self._table = UnitTable(
-            spark, path, "case_id", COHORT_SCHEMA, "case_id bigint, set_id bigint"
-        )
-        self._genome = genome
+        self._table = UnitTable(spark, path, "case_id", COHORT_SCHEMA, _CASE_SCHEMA)
+        self._assembly = assembly
         self._options = options
 
     def load(self, inputs: Inputs) -> None:
@@ -72,7 +70,7 @@ class CohortTable:
         stored = self._table.ledger().withColumnRenamed("set_id", "stored_set")
         offered = current_files(inputs["input_files"]).join(stored, "case_id", "left")
         newer = offered.where("stored_set IS NULL OR set_id > stored_set").drop("stored_set")
-        variants = SmallVariants(inputs, self._options, self._genome, newer)
+        variants = SmallVariants(inputs, self._options, self._assembly, newer)
         if not variants.files.isEmpty():
             self._table.replace(cohort_rows(variants), variants.files)
 
@@ -80,9 +78,8 @@ class CohortTable:
         """Work through a backlog, one UTC quarter of arrival at a time."""
         call_files = inputs["input_files"].where("kind = 'small_variants'")
         for (quarter,) in sorted(call_files.selectExpr(_UTC_QUARTER).distinct().collect()):
-            self.load(
-                inputs.of_files(f"kind != 'small_variants' OR {_UTC_QUARTER} = DATE '{quarter}'")
-            )
+            arrived = f"{_UTC_QUARTER} = DATE '{quarter}'"
+            self.load(inputs.of_files(f"kind != 'small_variants' OR {arrived}"))
 
     def read(self) -> DataFrame:
         """The cohort rows of all cases."""

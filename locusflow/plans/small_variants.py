@@ -1,28 +1,29 @@
-"""Annotating small variants: the steps, the whole job, and a form of it that can be resumed."""
+"""Annotating small variants: the steps and the whole job."""
 
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from locusflow.operators.alleles import skipped_contigs, split_alleles
-from locusflow.operators.genome import Genome
+from locusflow.operators.effects import predict_effects
+from locusflow.operators.genes import gene_annotations, pair_genes, worst_hit_per_gene
 from locusflow.operators.genotypes import with_calls
 from locusflow.operators.headers import check_builds, doubtful_builds
+from locusflow.operators.hgvs import with_hgvs_c, with_hgvs_p
 from locusflow.operators.keyed import RECORD, distinct_alleles
 from locusflow.operators.lookups import catalogue_values, zero_for_misses
 from locusflow.operators.normalize import normalize_alleles
 from locusflow.operators.pedigrees import family_members, file_people
-from locusflow.operators.variant_table import SMALL_VARIANT_SCHEMA, annotated_variants
+from locusflow.operators.transcripts import nearest_transcripts
+from locusflow.operators.variant_table import annotated_variants
 from locusflow.options import AnnotationOptions
 from locusflow.plans.assembly import Assembly
 from locusflow.plans.output import Output
-from locusflow.runtime.frames import summarize
-from locusflow.runtime.parallel import concurrently, spread
+from locusflow.runtime.parallel import concurrently, spread, stage
 from locusflow.runtime.scratch import materialize
 from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
-from locusflow.sinks.tables import UnitTable
 from locusflow.sinks.tsv import export_small_variants
 from locusflow.sources.inputs import Inputs
 
@@ -31,9 +32,9 @@ class SmallVariants:
     """The small-variant calls of some inputs at each stage. A stage is built when first used.
 
     Args:
-        inputs: The files, records, pedigrees and genome lines.
+        inputs: The files, records and pedigrees.
         options: What to annotate, and how.
-        genome: Tiles that are already prepared, to use instead of the genome lines.
+        assembly: A genome and genes to share with other plans; else those of ``inputs``.
         only_files: Some rows of ``check_builds``, to use instead of all small-variant files.
     """
 
@@ -41,15 +42,15 @@ class SmallVariants:
         self,
         inputs: Inputs,
         options: AnnotationOptions = AnnotationOptions(),
-        genome: Genome | None = None,
+        assembly: Assembly | None = None,
         only_files: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.options = options
-        self._genome = genome
+        self.assembly = assembly or Assembly(inputs)
         self._only_files = only_files
 
-    @cached_property
+    @stage
     def checked_files(self) -> DataFrame:
         """The small-variant files, with the outcome of ``check_builds``."""
         checked = self._only_files
@@ -62,41 +63,56 @@ class SmallVariants:
         """The files that are annotated."""
         return self.checked_files.where("ok")
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """The ``family_members`` of each set."""
-        return family_members(self.inputs["pedigree_rows"], self.inputs["input_files"])
+    @stage
+    def people(self) -> DataFrame:
+        """The ``file_people`` of those files, as their sets' pedigrees describe them."""
+        members = family_members(self.inputs["pedigree_rows"], self.inputs["input_files"])
+        return materialize(file_people(self.files, members), "people")
 
-    @cached_property
+    @stage
     def split(self) -> DataFrame:
         """One row per ALT, as the files spell it."""
         records = spread(self.inputs["small_variant_records"], *RECORD)
         return split_alleles(records, self.files, self.options.contig_pattern)
 
-    @cached_property
+    @stage
     def alleles(self) -> DataFrame:
         """The same rows, normalised."""
-        return normalize_alleles(
-            self.split, self._genome or Genome.from_lines(self.inputs["genome_lines"])
-        )
+        return normalize_alleles(*concurrently(lambda: self.split, lambda: self.assembly.genome))
+
+    @stage
+    def calls(self) -> DataFrame:
+        """The normalised rows with their sample cells parsed."""
+        alleles, people = concurrently(lambda: self.alleles, lambda: self.people)
+        return with_calls(alleles, people, self.options.par)
 
-    @cached_property
+    @stage
     def distinct(self) -> DataFrame:
         """The ``distinct_alleles`` among them."""
         return distinct_alleles(self.alleles)
 
-    def with_calls(self, alleles: DataFrame) -> DataFrame:
-        """Parse the sample cells of split or normalised alleles, using the pedigrees."""
-        return with_calls(alleles, file_people(self.files, self.members), self.options.par)
+    def distinct_with_transcripts(self) -> list[DataFrame]:
+        """``distinct``, and the assembly's transcripts to predict their effects on."""
+        return concurrently(lambda: self.distinct, lambda: self.assembly.transcripts)
+
+    @stage
+    def genes(self) -> DataFrame:
+        """The ``gene_annotations`` of the distinct alleles."""
+        alleles, transcripts = self.distinct_with_transcripts()
+        pairs = with_hgvs_p(with_hgvs_c(predict_effects(alleles, transcripts, self.options.flank)))
+        nearest = nearest_transcripts(alleles, transcripts, self.options.flank)
+        return materialize(
+            gene_annotations(pair_genes(worst_hit_per_gene(pairs), nearest)), "genes"
+        )
 
-    def annotated(self, assembly: Assembly, stored: DataFrame) -> DataFrame:
+    def annotated(self, stored: DataFrame) -> DataFrame:
         """The ``annotated_variants``, given the rows of a lookup store."""
-        distinct, _ = concurrently(lambda: self.distinct, lambda: assembly.transcripts)
-        return annotated_variants(
-            self.with_calls(self.alleles),
-            catalogue_values(distinct, stored),
-            assembly.genes(distinct, self.options.flank),
+        calls, values, genes = concurrently(
+            lambda: self.calls,
+            lambda: materialize(catalogue_values(self.distinct, stored), "frequencies"),
+            lambda: self.genes,
         )
+        return annotated_variants(calls, values, genes)
 
     def report(self, reports: Reports) -> None:
         """Report refused files, files of unknown build and records on skipped contigs."""
@@ -107,90 +123,16 @@ class SmallVariants:
         )
 
 
-def write_annotation(
-    variants: SmallVariants, assembly: Assembly, store: LookupStore, output: Output
-) -> DataFrame:
+def write_annotation(variants: SmallVariants, store: LookupStore, output: Output) -> DataFrame:
     """Write the table ``variants`` to an output that has begun, and return it as read back."""
-    annotated = variants.annotated(assembly, store.read())
-    steps = [
-        partial(write_by_set, zero_for_misses(annotated), output.table_path("variants")),
-        partial(variants.report, output.reports),
-    ]
-    if output.tsv:
-        steps.append(
-            partial(
-                export_small_variants,
-                annotated,
-                variants.files.select("set_id"),
-                output.export_path("variants"),
-            )
-        )
-    table, *_ = concurrently(*steps)
-    output.finish(variants.inputs.spark)
-    return table
-
-
-class AnnotationBacklog:
-    """Annotated variants that accumulate over several runs, each of which may be cut short.
-
-    A durable ledger says which files are ``done`` or ``refused``, and in which run. A run annotates
-    only the files that have no entry. Rows that a stopped run wrote but never entered are not part
-    of the output, and their files are annotated again.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        assembly: Assembly,
-        stored: DataFrame,
-        options: AnnotationOptions = AnnotationOptions(),
-    ):
-        ledger_schema = "file_id bigint, set_id bigint, status string, run_no int"
-        self._table = UnitTable(spark, path, "file_id", SMALL_VARIANT_SCHEMA, ledger_schema)
-        self._assembly = assembly
-        self._stored = stored
-        self._options = options
-
-    def run(self, inputs: Inputs) -> None:
-        """Annotate and settle the small-variant files of ``inputs`` that are still open."""
-        pending = self.pending(inputs)
-        if not pending.checked_files.isEmpty():
-            self.settle(self.stage(pending), pending.checked_files)
-
-    def pending(self, inputs: Inputs) -> SmallVariants:
-        """The calls of the files that have no ledger entry."""
-        files = inputs["input_files"].join(self._table.ledger(), "file_id", "left_anti")
-        return SmallVariants(
-            inputs.replacing(input_files=files), self._options, self._assembly.genome
-        )
+    def write_variants() -> DataFrame:
+        annotated = variants.annotated(store.read())
+        if output.tsv:
+            sets = variants.files.select("set_id")
+            export_small_variants(annotated, sets, output.export_path("variants"))
+        return write_by_set(zero_for_misses(annotated), output.table_path("variants"))
 
-    def stage(self, pending: SmallVariants) -> str:
-        """Annotate into a folder that is not yet part of the output, and return its name."""
-        return self._table.stage(zero_for_misses(pending.annotated(self._assembly, self._stored)))
-
-    def settle(self, staged: str, checked_files: DataFrame) -> None:
-        """Enter files of a staged folder in the ledger, which makes their rows visible."""
-        entries = checked_files.selectExpr(
-            "file_id",
-            "set_id",
-            "if(ok, 'done', 'refused') AS status",
-            f"{self._table.n_commits() + 1} AS run_no",
-        )
-        self._table.commit(staged, entries)
-
-    def read(self) -> DataFrame:
-        """The annotated variants of all finished files."""
-        return self._table.read()
-
-    def progress(self) -> DataFrame:
-        """The ledger, with each file's ``n_rows`` and ``n_alleles`` counted from the output."""
-        counts = summarize(
-            self.read(),
-            ["file_id"],
-            n_rows="count(*)",
-            n_alleles="count(DISTINCT line_no, allele_no)",
-        )
-        return (
-            self._table.ledger().join(counts, "file_id", "left").fillna(0, ["n_rows", "n_alleles"])
-        )
+    table, _ = concurrently(write_variants, partial(variants.report, output.reports))
+    output.finish(variants.inputs.spark)
+    return table

@@ -11,11 +11,12 @@ from locusflow.operators import catalogues
 from locusflow.operators.catalogues import TABLE_OF_KIND, TOO_LONG
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS, files_of_kind
+from locusflow.operators.keyed import RECORD
 from locusflow.operators.lookups import store_completeness
 from locusflow.operators.regions import Region, records_in_region
-from locusflow.runtime.frames import conform, derive, union_all
+from locusflow.plans.assembly import Assembly
+from locusflow.runtime.frames import conform, union_all
 from locusflow.runtime.parallel import concurrently, spread
-from locusflow.runtime.scratch import counting
 from locusflow.sinks.lookup_store import STORE_SCHEMA, LookupStore
 from locusflow.sinks.reports import Reports
 from locusflow.sources.inputs import Inputs
@@ -35,18 +36,17 @@ def _tsv_entries(inputs: Inputs, kind: str) -> DataFrame:
 
 
 def _all_rows(
-    inputs: Inputs, kinds: Sequence[str], genome: Genome | None, region: Region | None = None
+    inputs: Inputs, kinds: Sequence[str], assembly: Assembly | None, region: Region | None = None
 ) -> DataFrame:
     tables = []
     if set(kinds) & set(POPULATION_KINDS):
-        records = spread(inputs["population_records"], "file_id", "line_no")
+        records = spread(inputs["population_records"], *RECORD)
         if region is not None:
             records = records_in_region(records, region)
         files = inputs["input_files"].where(is_in("kind", kinds))
-        genome = genome or Genome.from_lines(inputs["genome_lines"])
-        tables.append(
-            catalogues.latest_statements(catalogues.frequency_statements(records, files, genome))
-        )
+        genome = assembly.genome if assembly else Genome.from_lines(inputs["genome_lines"])
+        statements = catalogues.frequency_statements(records, files, genome)
+        tables.append(catalogues.latest_statements(statements))
     if "clinvar" in kinds:
         tables.append(catalogues.clinvar_alleles(_tsv_entries(inputs, "clinvar")))
     if "hgmd" in kinds:
@@ -55,10 +55,10 @@ def _all_rows(
 
 
 def catalogue_rows(
-    inputs: Inputs, kinds: Sequence[str] = CATALOGUE_KINDS, genome: Genome | None = None
+    inputs: Inputs, kinds: Sequence[str], assembly: Assembly | None = None
 ) -> DataFrame:
     """The rows that a store of some kinds of catalogue would hold, without storing them."""
-    return _all_rows(inputs, kinds, genome).where(f"NOT {TOO_LONG}")
+    return _all_rows(inputs, kinds, assembly).where(f"NOT {TOO_LONG}")
 
 
 def import_catalogues(
@@ -67,13 +67,13 @@ def import_catalogues(
     reports: Reports,
     kinds: Sequence[str] = CATALOGUE_KINDS,
     region: str | None = None,
-    genome: Genome | None = None,
+    assembly: Assembly | None = None,
 ) -> None:
     """Replace each table and release for which there are files of the given kinds.
 
     A ``region`` such as ``6:1,000-2,000`` limits the population catalogues. Files with a wrong
-    header, incomplete rows and the number of overlong alleles are reported. The tables change
-    together and only once all are written, so a stopped import can simply be run again.
+    header, incomplete rows and overlong alleles are reported. The tables change together and
+    only once all are written, so a stopped import can simply be run again.
     """
     parsed_region = None if region is None else Region.parse(region)
     files = inputs["input_files"].where(is_in("kind", kinds))
@@ -89,26 +89,21 @@ def import_catalogues(
         refused = tsv_files.where("NOT ok")
         findings["refused_catalogue_files"] = refused.selectExpr("file_id", "file_path", "header")
     rows, tables, _ = concurrently(
-        partial(_all_rows, inputs, kinds, genome, parsed_region),
+        partial(_all_rows, inputs, kinds, assembly, parsed_region),
         given.selectExpr("kind", "release").distinct().collect,
         partial(reports.write_all, **findings),
     )
-    counted, too_long = counting(rows, TOO_LONG)
-    store.replace(
-        counted.where(f"NOT {TOO_LONG}"),
-        [(TABLE_OF_KIND[kind], release) for kind, release in tables],
-    )
-    reports.note("too_long_alleles", too_long.get["n"], "left out of the store")
+    too_long = store.replace(rows, [(TABLE_OF_KIND[kind], release) for kind, release in tables])
+    reports.write("too_long_alleles", too_long)
 
 
 def record_versions(entries: DataFrame, store: LookupStore, reports: Reports) -> None:
     """Upsert ``name:version`` notes into the store. They supersede all notes that it has."""
     notes = catalogues.parse_release_notes(entries)
+    rejected = notes.where("NOT ok").selectExpr(*entries.columns)
     concurrently(
         partial(store.upsert_versions, notes.where("ok")),
-        partial(
-            reports.write, "rejected_notes", notes.where("NOT ok").selectExpr(*entries.columns)
-        ),
+        partial(reports.write, "rejected_notes", rejected),
     )
 
 
@@ -118,11 +113,11 @@ def build_store(
     reports: Reports,
     kinds: Sequence[str] = CATALOGUE_KINDS,
     region: str | None = None,
-    genome: Genome | None = None,
+    assembly: Assembly | None = None,
 ) -> None:
     """``import_catalogues``, and once that has succeeded, record the release notes."""
     if kinds:
-        import_catalogues(inputs, store, reports, kinds, region, genome)
+        import_catalogues(inputs, store, reports, kinds, region, assembly)
     record_versions(inputs["release_entries"], store, reports)
 
 
@@ -130,9 +125,7 @@ def self_test(
     stored: DataFrame, reports: Reports, releases: Sequence[str] = RELEASES, strict: bool = False
 ) -> None:
     """Report the contigs that the frequency tables lack; if ``strict``, also fail on them."""
-    gaps = store_completeness(stored).where(f"NOT ok AND {is_in('release', releases)}")
-    if reports.write("store_gaps", gaps) and strict:
-        names = derive(gaps, name="concat_ws(' ', release, table_name, chrom)").select("name")
-        raise IncompleteStoreError(
-            f"the store lacks {', '.join(sorted(row.name for row in names.collect()))}"
-        )
+    expected = store_completeness(stored).where(is_in("release", releases))
+    gaps = reports.write("store_gaps", expected.where("NOT ok").drop("n_rows", "ok"))
+    if strict and (names := sorted(" ".join(gap) for gap in gaps.collect())):
+        raise IncompleteStoreError(f"the store lacks {', '.join(names)}")

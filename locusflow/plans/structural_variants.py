@@ -1,6 +1,6 @@
 """Annotating structural variants: the steps and the whole job."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,7 @@ from locusflow.operators.transcripts import transcript_models
 from locusflow.options import SvOptions
 from locusflow.plans.output import Output
 from locusflow.runtime.frames import summarize, union_all
-from locusflow.runtime.parallel import concurrently, spread
+from locusflow.runtime.parallel import concurrently, spread, stage
 from locusflow.runtime.scratch import materialize
 from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
@@ -59,11 +59,11 @@ class StructuralVariants:
         self.inputs = inputs
         self.options = options
 
-    @cached_property
+    @stage
     def _detected(self) -> DataFrame:
         return detect_callers(spread(self.inputs["input_files"], "file_id"))
 
-    @cached_property
+    @stage
     def checked_files(self) -> DataFrame:
         """All SV files, with their caller and the outcome of ``check_builds``."""
         return materialize(self._detected.drop("header_lines"), "files")
@@ -78,13 +78,13 @@ class StructuralVariants:
         """Each file's caller and version."""
         return label_callers(self._detected, self.inputs["sv_records"], self.options.default_label)
 
-    @cached_property
+    @stage
     def judged(self) -> DataFrame:
         """Each record with its verdict."""
         records = spread(self.inputs["sv_records"], *RECORD)
         return describe.judge_records(records, self.checked_files, self.options)
 
-    @cached_property
+    @stage
     def described(self) -> DataFrame:
         """One row per usable ALT of the kept records."""
         return describe.accepted_svs(describe.describe_alleles(self.judged))
@@ -94,24 +94,24 @@ class StructuralVariants:
         """The same rows, and the mirror records of breakends."""
         return describe.add_mates(self.described, self.options)
 
-    @cached_property
+    @stage
     def identified(self) -> DataFrame:
         """The same rows with their IDs, as a written table."""
         return materialize(describe.assign_ids(self.with_mates, self.options), "svs")
 
-    @cached_property
+    @stage
     def merged(self) -> DataFrame:
         """The same rows, each either kept or assigned to its survivor."""
         return merge_calls(self.identified, self.checked_files, self.options)
 
-    @cached_property
+    @stage
     def kept(self) -> DataFrame:
         """The survivors with the labels of their ``callers``, as a written table."""
         labelled = self.merged.join(self.labels.drop("caller"), "file_id")
         callers = survivor_sources(labelled, "label").withColumnRenamed("sources", "callers")
         return materialize(self.identified.join(callers, ["set_id", "sv_uuid"]), "survivors")
 
-    @cached_property
+    @stage
     def depth_tracks(self) -> DepthTracks:
         """The samples' coverage tracks."""
         return DepthTracks(self.inputs)
@@ -165,7 +165,6 @@ class StructuralVariants:
 
 def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame, DataFrame]:
     """Write ``svs`` and ``feature_effects`` to an output that has begun; read them back."""
-    concurrently(lambda: svs.kept, lambda: svs.depth_tracks)
 
     def write_svs() -> DataFrame:
         table = write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER)

@@ -29,28 +29,24 @@ def _current(spark: SparkSession, folder: str) -> SmallVariants:
 
 def _with_catalogues(spark: SparkSession, folder: str, kinds: Sequence[str]) -> list[DataFrame]:
     """The cohort, and the rows of some kinds of catalogue."""
-    inputs = Inputs.from_parquet(spark, folder)
-    genome = Assembly(inputs).genome
+    variants = _current(spark, folder)
     return concurrently(
-        partial(cohort_rows, current_variants(inputs, OPTIONS, genome)),
-        partial(catalogue_rows, inputs, kinds, genome),
+        partial(cohort_rows, variants),
+        partial(catalogue_rows, variants.inputs, kinds, variants.assembly),
     )
 
 
-def _with_rare_damaging(spark: SparkSession, folder: str) -> tuple[SmallVariants, DataFrame]:
-    """The current calls, and the genes that their rare and damaging alleles count for."""
-    inputs = Inputs.from_parquet(spark, folder)
-    assembly = Assembly(inputs)
-    variants = current_variants(inputs, OPTIONS, assembly.genome)
-    alleles, stored, transcripts = concurrently(
-        lambda: variants.distinct,
-        partial(catalogue_rows, inputs, POPULATION_KINDS, assembly.genome),
-        lambda: assembly.transcripts,
-    )
-    return (
-        variants,
-        materialize(damaged_genes(rare_alleles(alleles, stored), transcripts), "qualifying"),
+def _with_rare_damaging(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The cohort's rows of rare and damaging alleles, and the genes that these count for."""
+    variants = _current(spark, folder)
+    (alleles, transcripts), stored, _ = concurrently(
+        variants.distinct_with_transcripts,
+        partial(catalogue_rows, variants.inputs, POPULATION_KINDS, variants.assembly),
+        lambda: variants.people,
     )
+    qualifying = damaged_genes(rare_alleles(alleles, stored), transcripts)
+    qualifying = materialize(qualifying, "qualifying")
+    return cohort_rows(variants, only=qualifying), qualifying
 
 
 def case_set_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +55,7 @@ def case_set_upsert(spark: SparkSession, folder: str) -> DataFrame:
     A case that is sent again replaces its earlier set, in whatever order the two arrive.
     """
     inputs = Inputs.from_parquet(spark, folder)
-    table = CohortTable(spark, scratch_path(spark, "cohort"), Assembly(inputs).genome, OPTIONS)
+    table = CohortTable(spark, scratch_path(spark, "cohort"), Assembly(inputs), OPTIONS)
     table.load_by_quarter(inputs)
     return explode_calls(table.read()).selectExpr(
         "case_id", "set_id", *ALLELE_COLUMNS, "sample_name", "gt", "ad", "dp", "gq", "zygosity"
@@ -79,8 +75,7 @@ def cohort_allele_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def de_novo_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Find well-supported alleles that a child has and neither parent shows."""
-    variants = _current(spark, folder)
-    return inheritance.de_novo(cohort_rows(variants), variants.members)
+    return inheritance.de_novo(cohort_rows(_current(spark, folder)))
 
 
 def recessive_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,27 +85,22 @@ def recessive_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def compound_het_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Find genes in which a child has inherited a rare damaging allele from each parent."""
-    variants, qualifying = _with_rare_damaging(spark, folder)
-    return inheritance.compound_heterozygous(
-        cohort_rows(variants, qualifying), variants.members, qualifying
-    )
+    return inheritance.compound_heterozygous(*_with_rare_damaging(spark, folder))
 
 
 def deletion_second_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Find genes in which one person has both an exon deletion and a rare damaging allele."""
-    inputs = Inputs.from_parquet(spark, folder)
-    (variants, qualifying), svs = concurrently(
-        partial(_with_rare_damaging, spark, folder),
-        lambda: StructuralVariants(inputs, SV_OPTIONS).described,
+    svs = StructuralVariants(Inputs.from_parquet(spark, folder), SV_OPTIONS)
+    (cohort, qualifying), described = concurrently(
+        partial(_with_rare_damaging, spark, folder), lambda: svs.described
     )
-    models = transcript_models(inputs["transcript_exons"])
-    return inheritance.second_hits(cohort_rows(variants, qualifying), qualifying, svs, models)
+    models = transcript_models(svs.inputs["transcript_exons"])
+    return inheritance.second_hits(cohort, qualifying, described, models)
 
 
 def gene_burden(spark: SparkSession, folder: str) -> DataFrame:
     """Count per gene the affected and the unaffected people with a rare damaging allele."""
-    variants, qualifying = _with_rare_damaging(spark, folder)
-    return population.gene_burden(cohort_rows(variants, qualifying), qualifying)
+    return population.gene_burden(*_with_rare_damaging(spark, folder))
 
 
 def clinvar_update_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,8 +127,7 @@ def sample_sex_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def mendelian_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per trio how often inheritance is violated, which reveals swaps and bad calls."""
-    variants = _current(spark, folder)
-    return quality.mendelian_errors(cohort_rows(variants), variants.members)
+    return quality.mendelian_errors(cohort_rows(_current(spark, folder)))
 
 
 def sample_relatedness(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,12 +164,10 @@ def approx_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_recurrent_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """Find alleles that are called often although the catalogues say that they are rare."""
-    inputs = Inputs.from_parquet(spark, folder)
-    genome = Assembly(inputs).genome
+    variants = SmallVariants(Inputs.from_parquet(spark, folder))
     alleles, stored = concurrently(
-        lambda: SmallVariants(inputs, OPTIONS, genome).alleles,
-        partial(catalogue_rows, inputs, POPULATION_KINDS, genome),
-    )
-    return estimates.recurrent_rare_alleles(alleles, stored).selectExpr(
-        *ALLELE_COLUMNS, "n_calls AS approx_count"
+        lambda: variants.alleles,
+        partial(catalogue_rows, variants.inputs, POPULATION_KINDS, variants.assembly),
     )
+    recurrent = estimates.recurrent_rare_alleles(alleles, stored)
+    return recurrent.selectExpr(*ALLELE_COLUMNS, "n_calls AS approx_count")

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusflow.operators import effects, genes
 from locusflow.operators.hgvs import IS_SNV, with_hgvs_c, with_hgvs_p
 from locusflow.operators.keyed import ALLELE, RECORD_ALLELE, join_by_allele
-from locusflow.operators.transcripts import (
-    GENE_SOURCES,
-    nearest_transcripts,
-    transcript_models,
-    with_segments,
-)
-from locusflow.plans.assembly import Assembly
+from locusflow.operators.transcripts import GENE_SOURCES, nearest_transcripts
 from locusflow.plans.small_variants import SmallVariants
 from locusflow.queries import OPTIONS
 from locusflow.runtime.parallel import concurrently
@@ -24,23 +18,13 @@ from locusflow.sources.inputs import Inputs
 _TRANSCRIPT = ["gene_source", "accession"]
 
 
-def _with_exon_structure(spark: SparkSession, folder: str) -> tuple[SmallVariants, DataFrame]:
-    """The calls, and transcripts without the sequence that only coding effects need."""
-    inputs = Inputs.from_parquet(spark, folder)
-    variants = SmallVariants(inputs, OPTIONS)
-    models = with_segments(transcript_models(inputs["transcript_exons"]))
-    _, transcripts = concurrently(
-        lambda: variants.distinct, lambda: materialize(models, "transcripts")
-    )
-    return variants, transcripts
+def _variants(spark: SparkSession, folder: str) -> SmallVariants:
+    return SmallVariants(Inputs.from_parquet(spark, folder), OPTIONS)
 
 
-def _with_assembly(spark: SparkSession, folder: str) -> tuple[SmallVariants, Assembly]:
-    inputs = Inputs.from_parquet(spark, folder)
-    assembly = Assembly(inputs)
-    variants = SmallVariants(inputs, OPTIONS, assembly.genome)
-    concurrently(lambda: variants.distinct, lambda: assembly.transcripts)
-    return variants, assembly
+def _distinct_with_segments(variants: SmallVariants) -> list[DataFrame]:
+    """The distinct alleles, and transcripts without the sequence that only coding effects need."""
+    return concurrently(lambda: variants.distinct, lambda: variants.assembly.segmented)
 
 
 def _per_record(variants: SmallVariants, per_allele: DataFrame, *columns: str) -> DataFrame:
@@ -50,47 +34,49 @@ def _per_record(variants: SmallVariants, per_allele: DataFrame, *columns: str) -
 
 def transcript_overlap_join(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each allele with the transcripts within 5 kb, and give its distance to their exons."""
-    variants, transcripts = _with_exon_structure(spark, folder)
-    pairs = effects.allele_transcript_pairs(variants.distinct, transcripts)
+    variants = _variants(spark, folder)
+    pairs = effects.allele_transcript_pairs(*_distinct_with_segments(variants))
     return _per_record(variants, pairs, *_TRANSCRIPT, "gene_id", "inside", "exon_dist")
 
 
 def nearest_transcript_join(spark: SparkSession, folder: str) -> DataFrame:
     """Name the nearest transcript of each gene source for alleles that lie between its genes."""
-    variants, transcripts = _with_exon_structure(spark, folder)
-    nearest = nearest_transcripts(variants.distinct, transcripts)
+    variants = _variants(spark, folder)
+    nearest = nearest_transcripts(*_distinct_with_segments(variants))
     return _per_record(variants, nearest, *_TRANSCRIPT, "gene_id", "exon_dist")
 
 
 def region_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Say where each allele falls in each transcript: flank, UTR, intron, splice site or CDS."""
-    variants, transcripts = _with_exon_structure(spark, folder)
-    pairs = effects.with_region_terms(
-        effects.allele_transcript_pairs(variants.distinct, transcripts)
-    )
+    variants = _variants(spark, folder)
+    pairs = effects.allele_transcript_pairs(*_distinct_with_segments(variants))
     names = effects.term_list("region_terms", sorted(effects.TERMS))
-    return _per_record(variants, pairs, *_TRANSCRIPT, f"{names} AS effects")
+    return _per_record(
+        variants, effects.with_region_terms(pairs), *_TRANSCRIPT, f"{names} AS effects"
+    )
 
 
 def coding_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Predict what each allele in coding sequence does to the protein."""
-    variants, assembly = _with_assembly(spark, folder)
-    pairs = effects.coding_pairs(variants.distinct, assembly.transcripts)
+    variants = _variants(spark, folder)
+    pairs = effects.coding_pairs(*variants.distinct_with_transcripts())
     return _per_record(variants, pairs, *_TRANSCRIPT, "coding_effect AS effect")
 
 
 def hgvs_cdna(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each allele in the coordinates of each transcript near it."""
-    variants, transcripts = _with_exon_structure(spark, folder)
-    pairs = with_hgvs_c(effects.allele_transcript_pairs(variants.distinct, transcripts))
-    return _per_record(variants, pairs, *_TRANSCRIPT, "hgvs_c")
+    variants = _variants(spark, folder)
+    pairs = effects.allele_transcript_pairs(*_distinct_with_segments(variants))
+    return _per_record(variants, with_hgvs_c(pairs), *_TRANSCRIPT, "hgvs_c")
 
 
 def hgvs_protein(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each single-base change at protein level, for each transcript near it."""
-    variants, assembly = _with_assembly(spark, folder)
-    changes = variants.distinct.where(f"{IS_SNV} AND reference != alternative")
-    return _per_record(variants, with_hgvs_p(assembly.effects(changes)), *_TRANSCRIPT, "hgvs_p")
+    variants = _variants(spark, folder)
+    alleles, transcripts = variants.distinct_with_transcripts()
+    changes = alleles.where(f"{IS_SNV} AND reference != alternative")
+    pairs = with_hgvs_p(effects.predict_effects(changes, transcripts))
+    return _per_record(variants, pairs, *_TRANSCRIPT, "hgvs_p")
 
 
 def hgvs_protein_indels(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,18 +84,20 @@ def hgvs_protein_indels(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per allele and transcript, with the ``effect``, ``hgvs_c`` and ``hgvs_p``.
     """
-    variants, assembly = _with_assembly(spark, folder)
-    changes = variants.distinct.where(f"NOT {IS_SNV} AND reference != alternative")
-    pairs = with_hgvs_p(with_hgvs_c(effects.coding_pairs(changes, assembly.transcripts)))
+    variants = _variants(spark, folder)
+    alleles, transcripts = variants.distinct_with_transcripts()
+    changes = alleles.where(f"NOT {IS_SNV} AND reference != alternative")
+    pairs = with_hgvs_p(with_hgvs_c(effects.coding_pairs(changes, transcripts)))
     return _per_record(variants, pairs, *_TRANSCRIPT, "coding_effect AS effect", "hgvs_c", "hgvs_p")
 
 
 def worst_effect_per_gene(spark: SparkSession, folder: str) -> DataFrame:
     """Keep for each allele and gene the transcript on which the effect is most severe."""
-    variants, assembly = _with_assembly(spark, folder)
+    variants = _variants(spark, folder)
+    pairs = effects.predict_effects(*variants.distinct_with_transcripts())
     return _per_record(
         variants,
-        genes.worst_hit_per_gene(assembly.effects(variants.distinct)),
+        genes.worst_hit_per_gene(pairs),
         *("gene_source", "gene_id", "accession", "severity"),
         f"{effects.term_list('terms')} AS effects",
         "exon_dist",
@@ -118,16 +106,16 @@ def worst_effect_per_gene(spark: SparkSession, folder: str) -> DataFrame:
 
 def gene_pairing(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each allele's RefSeq and Ensembl genes, so that every gene is reported once."""
-    variants, assembly = _with_assembly(spark, folder)
-    taken = [
-        f"{source}.{field} AS {source}_{name}"
-        for source in GENE_SOURCES
-        for field, name in (("gene_id", "gene_id"), ("accession", "transcript_id"))
-    ]
-    paired = assembly.genes(variants.distinct, hgvs=False).selectExpr(*ALLELE, "gene_key", *taken)
-    return (
-        genes.join_genes(variants.alleles.selectExpr(*RECORD_ALLELE, *ALLELE), paired).drop(*ALLELE)
+    variants = _variants(spark, folder)
+    alleles, transcripts = variants.distinct_with_transcripts()
+    hits = genes.worst_hit_per_gene(effects.predict_effects(alleles, transcripts))
+    paired = genes.gene_annotations(
+        genes.pair_genes(hits, nearest_transcripts(alleles, transcripts))
     )
+    taken = [f"{source}_{name}" for source in GENE_SOURCES for name in ("gene_id", "transcript_id")]
+    per_allele = materialize(paired.selectExpr(*ALLELE, "gene_key", *taken), "genes")
+    rows = genes.join_genes(variants.alleles, per_allele)
+    return rows.selectExpr(*RECORD_ALLELE, "gene_key", *taken)
 
 
 def gene_xref_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from locusflow.operators import lookups
 from locusflow.operators.catalogues import frequency_statements, import_audit
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS
+from locusflow.plans.assembly import Assembly
 from locusflow.plans.output import Output
 from locusflow.plans.store import (
     CATALOGUE_KINDS,
@@ -34,11 +35,11 @@ def _new_store(spark: SparkSession) -> LookupStore:
 
 
 def tested_store(
-    inputs: Inputs, kinds: Sequence[str], output: Output, genome: Genome | None = None
+    inputs: Inputs, kinds: Sequence[str], output: Output, assembly: Assembly | None = None
 ) -> LookupStore:
     """Build a scratch store of some catalogues, and begin an annotation's output with it."""
     store = _new_store(inputs.spark)
-    build_store(inputs, store, Reports.in_scratch(inputs.spark), kinds, genome=genome)
+    build_store(inputs, store, Reports.in_scratch(inputs.spark), kinds, assembly=assembly)
     output.begin(inputs.spark, store)
     return store
 
@@ -100,17 +101,10 @@ def lookup_store_stats(spark: SparkSession, folder: str) -> DataFrame:
 def store_region_rebuild(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
     """Replace a full store's GRCh37 gnomAD exomes by one region, and summarise the store."""
     inputs = Inputs.from_parquet(spark, folder)
-    genome = Genome.from_lines(inputs["genome_lines"]).materialized()
-    store = _new_store(spark)
-    import_catalogues(inputs, store, Reports.in_scratch(spark), genome=genome)
-    import_catalogues(
-        inputs.of_release("GRCh37"),
-        store,
-        Reports.in_scratch(spark),
-        ["gnomad_exomes"],
-        region,
-        genome,
-    )
+    store, assembly = _new_store(spark), Assembly(inputs)
+    import_catalogues(inputs, store, Reports.in_scratch(spark), assembly=assembly)
+    grch37 = inputs.of_release("GRCh37")
+    import_catalogues(grch37, store, Reports.in_scratch(spark), ["gnomad_exomes"], region, assembly)
     return lookups.store_statistics(store.read()).drop("row_no")
 
 

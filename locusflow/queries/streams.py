@@ -1,10 +1,14 @@
 """Queries that replay an input table through a streaming job and return the job's final table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.plans.assembly import Assembly
+from locusflow.plans.small_variants import SmallVariants
 from locusflow.plans.store import ALLELE_KINDS, catalogue_rows
 from locusflow.queries import OPTIONS, SV_OPTIONS
+from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, scratch_path
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import replay
@@ -27,18 +31,23 @@ def stream_upload_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_annotate_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """Annotate arriving small-variant records with genotype counts and frequencies."""
-    inputs = Inputs.from_parquet(spark, folder)
-    genome = Assembly(inputs).genome
-    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, genome), "catalogues")
-    job = AlleleAnnotation(inputs, scratch_path(spark, "annotation"), genome, stored, OPTIONS)
-    return job.catch_up(replay(inputs, "small_variant_records"))
+    static = SmallVariants(Inputs.from_parquet(spark, folder), OPTIONS)
+    stream, stored, _ = concurrently(
+        partial(replay, static.inputs, "small_variant_records"),
+        lambda: materialize(catalogue_rows(static.inputs, ALLELE_KINDS, static.assembly), "store"),
+        lambda: static.people,
+    )
+    return AlleleAnnotation(static, scratch_path(spark, "annotation"), stored).catch_up(stream)
 
 
 def stream_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running in-house carrier counts per allele while call records arrive."""
-    inputs = Inputs.from_parquet(spark, folder)
-    job = CohortCounts(inputs, scratch_path(spark, "counts"), Assembly(inputs).genome, OPTIONS)
-    return job.catch_up(replay(inputs, "small_variant_records"))
+    static = SmallVariants(Inputs.from_parquet(spark, folder), OPTIONS)
+    stream, job = concurrently(
+        partial(replay, static.inputs, "small_variant_records"),
+        partial(CohortCounts, static, scratch_path(spark, "counts")),
+    )
+    return job.catch_up(stream)
 
 
 def stream_frequency_upsert(spark: SparkSession, folder: str) -> DataFrame:

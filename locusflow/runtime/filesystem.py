@@ -60,9 +60,18 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by another job")
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a fresh name that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(FileSystem):
+    """A newly made folder with a fresh name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/locusflow-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._hadoop.mkdirs(self._made)
+        self._hadoop.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.delete(self._made, True)
+        self._hadoop.cancelDeleteOnExit(self._made)

@@ -1,7 +1,9 @@
 """Keeping the executors busy: size checks, spreading small inputs and overlapping Spark jobs."""
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -69,3 +71,16 @@ def concurrently(*steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = [pool.submit(inheriting(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def stage(build: Callable[[Any], Any]) -> cached_property:
+    """Make a method a property that is built once, even if concurrent steps ask for it together."""
+    return _Stage(build)
+
+
+class _Stage(cached_property):
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

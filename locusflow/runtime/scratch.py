@@ -7,16 +7,19 @@ they need, and tells Spark its true size when it chooses how to join it.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from locusflow.runtime.filesystem import FileSystem
+from locusflow.runtime.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -29,15 +32,34 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir`` that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     with _lock:
         if key not in _application_folders:
-            folder = FileSystem(spark, root).make_temporary_folder(root, "locusflow")
-            _application_folders[key] = folder
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[key] = TemporaryFolder(spark, root)
+        return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path below ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``short_lived_scratch`` block ends, or else the application.
+    """
+    folder = _scoped_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when the block ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -49,17 +71,3 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
     return write_and_read(rows, scratch_path(rows.sparkSession, label))
-
-
-def counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Observation]:
-    """Have the job that writes ``rows`` count those that meet a condition, as ``get["n"]``."""
-    observation = Observation()
-    return rows.observe(observation, F.expr(f"count(if({condition}, 1, NULL)) AS n")), observation
-
-
-def materialize_counted(
-    rows: DataFrame, label: str, condition: str = "true"
-) -> tuple[DataFrame, int]:
-    """``materialize``, and count the rows that meet a condition without reading them again."""
-    observed, observation = counting(rows, condition)
-    return materialize(observed, label), observation.get["n"]

@@ -2,26 +2,33 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.functions.contigs import RELEASES
 from locusflow.functions.text import is_in
+from locusflow.operators.catalogues import TOO_LONG
 from locusflow.operators.keyed import last_wins
 from locusflow.runtime.frames import conform, derive, local_table, union_all
 from locusflow.sinks.manifest import Manifest
 from locusflow.sinks.tables import UpsertTable
 
-STORE_SCHEMA = (
+FREQUENCY_SCHEMA = (
     "table_name string, release string, chrom string, start bigint, end bigint, ref string, "
-    "alt string, het int, hom int, hemi int, af double, variation_name string"
+    "alt string, het int, hom int, hemi int, af double"
 )
+STORE_SCHEMA = f"{FREQUENCY_SCHEMA}, variation_name string"
+
+_VERSION_KEY = ["genome_release", "db_name"]
 _VERSIONS_SCHEMA = (
     "genome_release string, db_name string, release string, batch_no int, entry_no bigint"
 )
 _TABLE_OF_ROW = "concat(table_name, '/', release)"
 
 
+def _latest_notes(notes: DataFrame) -> DataFrame:
+    return last_wins(notes, _VERSION_KEY, ["batch_no", "entry_no"])
+
+
 class LookupStore:
     """Parquet tables, partitioned by table and release and sorted by position within each file.
 
@@ -32,12 +39,7 @@ class LookupStore:
         self._spark = spark
         self._release = release
         self._manifest = Manifest(spark, f"{path}/tables")
-        self._versions = UpsertTable(
-            spark,
-            f"{path}/versions",
-            _VERSIONS_SCHEMA,
-            lambda notes: last_wins(notes, ["genome_release", "db_name"], ["batch_no", "entry_no"]),
-        )
+        self._versions = UpsertTable(spark, f"{path}/versions", _VERSIONS_SCHEMA, _latest_notes)
 
     @property
     def releases(self) -> tuple[str, ...]:
@@ -50,50 +52,48 @@ class LookupStore:
 
     def read(self) -> DataFrame:
         """The rows of all tables. A filter on ``table_name`` or ``release`` skips the others."""
-        tables = self._manifest.load().get("tables", {})
-        parts = [
-            self._spark.read.schema(STORE_SCHEMA)
-            .parquet(self._manifest.path_of(folder))
-            .where(is_in(_TABLE_OF_ROW, [table for table in tables if tables[table] == folder]))
-            for folder in sorted(set(tables.values()))
-        ]
-        rows = conform(
-            union_all(parts or [local_table(self._spark, [], STORE_SCHEMA)]), STORE_SCHEMA
-        )
-        return rows.where(self._in_view("release"))
-
-    def replace(self, rows: DataFrame, tables: Iterable[tuple[str, str]] = ()) -> None:
+        folder_of = self._manifest.load().get("tables", {})
+        parts = []
+        for folder in sorted(set(folder_of.values())):
+            current = [table for table in folder_of if folder_of[table] == folder]
+            wanted = f"NOT too_long AND {is_in(_TABLE_OF_ROW, current)}"
+            parts.append(self._read_folder(folder).where(wanted))
+        rows = union_all(parts) if parts else local_table(self._spark, [], STORE_SCHEMA)
+        return conform(rows.where(self._in_view("release")), STORE_SCHEMA)
+
+    def replace(self, rows: DataFrame, tables: Iterable[tuple[str, str]] = ()) -> DataFrame:
         """In one step, replace each table and release that has ``rows``, and leave the others.
 
         Those pairs of table name and release in ``tables`` are replaced even if they have no rows.
+        Returns the rows that were not stored because their alleles are too long.
         """
         state = self._manifest.load()
         folder = self._manifest.new_folder()
-        written = Observation()
-        (
-            conform(rows, STORE_SCHEMA)
-            .observe(written, F.expr(f"collect_set({_TABLE_OF_ROW}) AS tables"))
-            .sortWithinPartitions("table_name", "release", "chrom", "start")
-            .write.partitionBy("table_name", "release")
-            .parquet(self._manifest.path_of(folder))
+        partitions = ["too_long", "table_name", "release"]
+        marked = derive(conform(rows, STORE_SCHEMA), too_long=TOO_LONG)
+        arranged = marked.sortWithinPartitions(*partitions, "chrom", "start")
+        arranged.write.partitionBy(*partitions).parquet(self._manifest.path_of(folder))
+
+        written = self._read_folder(folder)
+        filled = written.where("NOT too_long").selectExpr(_TABLE_OF_ROW).distinct().collect()
+        replaced = [table for (table,) in filled if table] + ["/".join(table) for table in tables]
+        self._manifest.publish(
+            state, tables=state.get("tables", {}) | dict.fromkeys(replaced, folder)
         )
-        emptied = {"/".join(table) for table in tables}
-        kept = {
-            name: place for name, place in state.get("tables", {}).items() if name not in emptied
-        }
-        self._manifest.publish(state, tables=kept | dict.fromkeys(written.get["tables"], folder))
+        return conform(written.where("too_long"), STORE_SCHEMA)
 
     def versions(self) -> DataFrame:
         """The ``release`` that was last noted for each ``genome_release`` and ``db_name``."""
-        return (
-            self._versions.read()
-            .where(self._in_view("genome_release"))
-            .selectExpr("genome_release", "db_name", "release")
-        )
+        notes = self._versions.read().where(self._in_view("genome_release"))
+        return notes.selectExpr(*_VERSION_KEY, "release")
 
     def upsert_versions(self, notes: DataFrame) -> None:
         """Add ``parse_release_notes`` rows. Within one call, the greatest ``entry_no`` wins."""
         self._versions.upsert(derive(notes, batch_no=str(self._versions.n_commits())))
 
+    def _read_folder(self, folder: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{STORE_SCHEMA}, too_long boolean")
+        return reader.parquet(self._manifest.path_of(folder))
+
     def _in_view(self, release: str) -> str:
         return "true" if self._release is None else is_in(release, self.releases)

@@ -1,5 +1,7 @@
 """What a job set aside, kept as tables for whoever runs it."""
 
+from __future__ import annotations
+
 import logging
 from dataclasses import dataclass, field
 from functools import partial
@@ -7,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.runtime.parallel import concurrently
-from locusflow.runtime.scratch import counting, scratch_path
+from locusflow.runtime.scratch import scratch_path, write_and_read
 
 log = logging.getLogger("locusflow")
 
@@ -24,24 +26,19 @@ class Reports:
     counts: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Reports":
+    def in_scratch(cls, spark: SparkSession) -> Reports:
         """Reports that last until the application ends."""
         return cls(scratch_path(spark, "reports"))
 
-    def write(self, name: str, findings: DataFrame) -> int:
-        """Write a table of findings, warn if it has any, and return their number."""
-        counted, observation = counting(findings)
-        counted.write.parquet(f"{self.folder}/{name}")
-        return self.note(name, observation.get["n"], f"see {self.folder}/{name}")
+    def write(self, name: str, findings: DataFrame) -> DataFrame:
+        """Write a table of findings, warn if it has any, and return it as read back."""
+        path = f"{self.folder}/{name}"
+        written = write_and_read(findings, path)
+        self.counts[name] = written.count()
+        if self.counts[name]:
+            log.warning("%s: %d (see %s)", name, self.counts[name], path)
+        return written
 
     def write_all(self, **findings: DataFrame) -> None:
         """``write`` several tables at the same time."""
-        writes = [partial(self.write, name, rows) for name, rows in findings.items()]
-        concurrently(*writes)
-
-    def note(self, name: str, count: int, detail: str) -> int:
-        """Record a number of findings that have no table, and warn if there are any."""
-        self.counts[name] = count
-        if count:
-            log.warning("%s: %d (%s)", name, count, detail)
-        return count
+        concurrently(*(partial(self.write, name, rows) for name, rows in findings.items()))

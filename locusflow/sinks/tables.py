@@ -2,16 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.functions.text import quote
 from locusflow.runtime.frames import conform, derive, local_table
-from locusflow.runtime.scratch import counting
+from locusflow.runtime.parallel import estimated_bytes
+from locusflow.runtime.scratch import write_and_read
 from locusflow.sinks.manifest import Manifest
 
 _MAX_PARTS = 16
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -41,15 +47,15 @@ class UpsertTable(_StoredTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Transformation = _unchanged,
     ):
         super().__init__(spark, path)
         self._schema = schema
         self._merge = merge
 
-    def read(self) -> DataFrame:
-        """The table's current rows; none if it has never been written."""
-        return self._merged(self._manifest.load().get("parts", []))
+    def read(self, select_keys: Transformation = _unchanged) -> DataFrame:
+        """The table's current rows. ``select_keys`` may drop whole keys before they are merged."""
+        return self._merged(self._manifest.load().get("parts", []), select_keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add a batch and return true, unless its ``batch_id`` shows that it is a replay."""
@@ -68,19 +74,18 @@ class UpsertTable(_StoredTable):
         )
         return True
 
-    def _merged(self, parts: list[dict]) -> DataFrame:
-        rows = self._read([part["folder"] for part in parts], self._schema)
+    def _merged(self, parts: list[dict], select_keys: Transformation = _unchanged) -> DataFrame:
+        rows = select_keys(self._read([part["folder"] for part in parts], self._schema))
         return conform(self._merge(rows), self._schema) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame) -> dict:
         folder = self._manifest.new_folder()
-        counted, observation = counting(conform(rows, self._schema))
-        counted.write.parquet(self._manifest.path_of(folder))
-        return {"folder": folder, "rows": observation.get["n"]}
+        written = write_and_read(conform(rows, self._schema), self._manifest.path_of(folder))
+        return {"folder": folder, "bytes": estimated_bytes(written)}
 
 
 def _outweighs_rest(parts: list[dict]) -> bool:
-    return parts[0]["rows"] > sum(part["rows"] for part in parts[1:])
+    return parts[0]["bytes"] > sum(part["bytes"] for part in parts[1:])
 
 
 class UnitTable(_StoredTable):
@@ -120,11 +125,9 @@ class UnitTable(_StoredTable):
         state = self._manifest.load()
         added = conform(derive(entries, _folder=quote(folder)), self._ledger_schema)
         ledger = self._ledger(state).join(added, self._unit, "left_anti").unionByName(added)
-        in_use = Observation()
         name = self._manifest.new_folder("ledger")
-        observed = ledger.observe(in_use, F.expr("collect_set(_folder) AS folders"))
-        observed.write.parquet(self._manifest.path_of(name))
-        self._manifest.publish(state, ledger=name, folders=sorted(in_use.get["folders"]))
+        in_use = write_and_read(ledger, self._manifest.path_of(name)).select("_folder").distinct()
+        self._manifest.publish(state, ledger=name, folders=[row[0] for row in in_use.collect()])
 
     def replace(self, rows: DataFrame, entries: DataFrame) -> None:
         """``stage`` and ``commit``."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from locusflow.runtime.parallel import estimated_bytes
-from locusflow.runtime.scratch import scratch_path
+from locusflow.runtime.scratch import scratch_path, short_lived_scratch
+from locusflow.sinks.tables import UpsertTable
 from locusflow.sources.inputs import Inputs
 from locusflow.sources.schemas import INPUT_SCHEMAS
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch. Its scratch tables end with it."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -66,24 +67,26 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
-        return (
-            writer.option("checkpointLocation", self._checkpoint).foreachBatch(self.process).start()
-        )
+        return writer.start(outputMode=self.output_mode, checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            self.process(batch, batch_id)
 
-def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose numeric ``key`` occurs in a batch.
 
-    IDs grow with time, so the batch's range of them lets Parquet skip most of the history.
+def history_of(table: UpsertTable, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose numeric ``key`` occurs in a batch.
+
+    IDs grow with time, so the batch's range of them lets Parquet skip most of the table.
     """
     low, high = batch.selectExpr(f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)").first()
-    recent = history.where(f"{key} >= {low} AND {key} <= {high}")
-    return recent.join(batch.select(key).distinct(), key, "left_semi")
+    in_range, keys = f"{key} >= {low} AND {key} <= {high}", batch.select(key).distinct()
+    return table.read(lambda rows: rows.where(in_range).join(keys, key, "left_semi"))

@@ -1,90 +1,85 @@
 """Streaming jobs over small-variant and population records. All other inputs are static."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from locusflow.analytics.population import CARRIER_COUNTS
-from locusflow.functions.genotypes import COUNT_COLUMNS
+from locusflow.functions.genotypes import CARRIER_COUNTS, COUNT_COLUMNS
 from locusflow.operators import catalogues
 from locusflow.operators.alleles import split_alleles
 from locusflow.operators.genome import Genome
 from locusflow.operators.genotypes import with_calls, with_genotype_counts
-from locusflow.operators.keyed import ALLELE, last_wins
+from locusflow.operators.keyed import ALLELE, ALLELE_SCHEMA, last_wins
 from locusflow.operators.lookups import FREQUENCY_COLUMNS, with_catalogue_values
 from locusflow.operators.normalize import normalize_alleles
-from locusflow.operators.pedigrees import file_people
-from locusflow.options import AnnotationOptions
 from locusflow.plans.small_variants import SmallVariants
-from locusflow.runtime.frames import summarize
+from locusflow.runtime.frames import conform, summarize
+from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize
+from locusflow.sinks.lookup_store import FREQUENCY_SCHEMA
 from locusflow.sinks.tables import UpsertTable
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import StreamJob, history_of
 
-_ALLELE_SCHEMA = "release string, chrom string, start bigint, reference string, alternative string"
-_CALLED_SCHEMA = f"file_id bigint, line_no bigint, allele_no int, {_ALLELE_SCHEMA}"
-_STATEMENTS_SCHEMA = (
-    "table_name string, release string, chrom string, start bigint, end bigint, ref string, "
-    "alt string, het int, hom int, hemi int, af double, "
-    "file_rank int, file_id bigint, line_no bigint, allele_no int"
+_FILE_ALLELE = [*ALLELE, "file_id"]
+_TOTALS = ["n_files", *CARRIER_COUNTS]
+
+_ORIGIN_SCHEMA = "file_id bigint, line_no bigint, allele_no int"
+_CALLED_SCHEMA = f"{_ORIGIN_SCHEMA}, {ALLELE_SCHEMA}"
+_ANNOTATED_SCHEMA = ", ".join(
+    [
+        _CALLED_SCHEMA,
+        *(f"{name} int" for name in COUNT_COLUMNS),
+        "in_clinvar boolean",
+        *(f"{name} double" for name in FREQUENCY_COLUMNS),
+    ]
 )
-
-
-def _typed(columns: list[str] | tuple[str, ...], sql_type: str) -> str:
-    return ", ".join(f"{name} {sql_type}" for name in columns)
+_LEADERS_SCHEMA = ", ".join([_CALLED_SCHEMA, *(f"{name} int" for name in CARRIER_COUNTS)])
+_TOTALS_SCHEMA = ", ".join([ALLELE_SCHEMA, *(f"{name} bigint" for name in _TOTALS)])
+_STATEMENTS_SCHEMA = f"{FREQUENCY_SCHEMA}, file_rank int, {_ORIGIN_SCHEMA}"
 
 
 class _CallStream(StreamJob):
-    """A job over ``small_variant_records``, with the static side prepared once."""
+    """A job over small-variant records whose files, people and genome are those of ``static``."""
 
-    def __init__(self, inputs: Inputs, path: str, genome: Genome, options: AnnotationOptions):
+    def __init__(self, static: SmallVariants, path: str):
         super().__init__(path)
-        static = SmallVariants(inputs, options)
-        self._files = static.files
-        self._people = materialize(file_people(static.files, static.members), "people")
-        self._genome = genome
-        self._options = options
+        self._static = static
+        concurrently(lambda: static.people, lambda: static.assembly.genome)
 
     def _alleles(self, batch: DataFrame) -> DataFrame:
-        return normalize_alleles(
-            split_alleles(batch, self._files, self._options.contig_pattern), self._genome
-        )
+        split = split_alleles(batch, self._static.files, self._static.options.contig_pattern)
+        return normalize_alleles(split, self._static.assembly.genome)
 
     def _counted(self, alleles: DataFrame) -> DataFrame:
-        return with_genotype_counts(with_calls(alleles, self._people, self._options.par))
+        calls = with_calls(alleles, self._static.people, self._static.options.par)
+        return with_genotype_counts(calls)
 
 
 class AlleleAnnotation(_CallStream):
     """Appends each called allele with its genotype counts and its frequencies in a store's rows."""
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        path: str,
-        genome: Genome,
-        stored: DataFrame,
-        options: AnnotationOptions = AnnotationOptions(),
-    ):
-        super().__init__(inputs, path, genome, options)
-        schema = (
-            f"{_CALLED_SCHEMA}, {_typed(COUNT_COLUMNS, 'int')}, in_clinvar boolean, "
-            f"{_typed(FREQUENCY_COLUMNS, 'double')}"
-        )
-        self._annotated = UpsertTable(inputs.spark, f"{path}/alleles", schema)
+    def __init__(self, static: SmallVariants, path: str, stored: DataFrame):
+        super().__init__(static, path)
+        self._annotated = UpsertTable(static.inputs.spark, f"{path}/alleles", _ANNOTATED_SCHEMA)
         self._stored = stored
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alleles = self._alleles(batch)
         distinct = alleles.selectExpr(*ALLELE).distinct()
-        self._annotated.upsert(
-            with_catalogue_values(self._counted(alleles), distinct, self._stored), batch_id
-        )
+        annotated = with_catalogue_values(self._counted(alleles), distinct, self._stored)
+        self._annotated.upsert(annotated, batch_id)
 
     def read(self) -> DataFrame:
         return self._annotated.read()
 
 
+def _last_record(rows: DataFrame) -> DataFrame:
+    return last_wins(rows, _FILE_ALLELE, ["line_no", "allele_no"])
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return summarize(rows, ALLELE, **{name: f"sum({name})" for name in _TOTALS})
+
+
 class CohortCounts(_CallStream):
     """Keeps per allele the number of files that have it, and the sums of their carrier counts.
 
@@ -92,43 +87,24 @@ class CohortCounts(_CallStream):
     record, and a batch adds to the totals only the difference that it makes.
     """
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        path: str,
-        genome: Genome,
-        options: AnnotationOptions = AnnotationOptions(),
-    ):
-        super().__init__(inputs, path, genome, options)
-        totals = ["n_files", *CARRIER_COUNTS]
-        self._latest = partial(last_wins, key=["file_id", *ALLELE], order=["line_no", "allele_no"])
-        self._leaders = UpsertTable(
-            inputs.spark,
-            f"{path}/leaders",
-            f"{_CALLED_SCHEMA}, {_typed(CARRIER_COUNTS, 'int')}",
-            self._latest,
-        )
-        self._totals = UpsertTable(
-            inputs.spark,
-            f"{path}/counts",
-            f"{_ALLELE_SCHEMA}, {_typed(totals, 'bigint')}",
-            partial(summarize, key=ALLELE, **{name: f"sum({name})" for name in totals}),
-        )
+    def __init__(self, static: SmallVariants, path: str):
+        super().__init__(static, path)
+        spark = static.inputs.spark
+        self._leaders = UpsertTable(spark, f"{path}/leaders", _LEADERS_SCHEMA, _last_record)
+        self._totals = UpsertTable(spark, f"{path}/counts", _TOTALS_SCHEMA, _added_up)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key, record = ["file_id", *ALLELE], ["line_no", "allele_no", *CARRIER_COUNTS]
-        arrived = self._latest(self._counted(self._alleles(batch)).selectExpr(*key, *record))
-        arrived = materialize(arrived, "arrived")
-        known = history_of(self._leaders.read(), arrived, "file_id")
-        leading = arrived.join(
-            known.selectExpr(*key, f"struct({', '.join(record)}) AS old"), key, "left"
-        ).where(
-            "old IS NULL OR (line_no, allele_no) > (old.line_no, old.allele_no)"
+        counted = conform(self._counted(self._alleles(batch)), _LEADERS_SCHEMA)
+        arrived = materialize(_last_record(counted), "arrived")
+        known = history_of(self._leaders, arrived, "file_id").selectExpr(
+            *_FILE_ALLELE, f"struct(line_no, allele_no, {', '.join(CARRIER_COUNTS)}) AS old"
         )
+        takes_lead = "old IS NULL OR (line_no, allele_no) > (old.line_no, old.allele_no)"
+        leading = arrived.join(known, _FILE_ALLELE, "left").where(takes_lead)
         changes = leading.selectExpr(
             *ALLELE,
-            "if(old IS NULL, 1L, 0L) AS n_files",
-            *(f"bigint({name} - coalesce(old.{name}, 0)) AS {name}" for name in CARRIER_COUNTS),
+            "if(old IS NULL, 1, 0) AS n_files",
+            *(f"{name} - coalesce(old.{name}, 0) AS {name}" for name in CARRIER_COUNTS),
         )
         # In this order, a replay either skips the totals or finds the leaders as they were.
         self._totals.upsert(changes, batch_id)

@@ -8,20 +8,20 @@ from locusflow.operators.structural import describe
 from locusflow.operators.structural.merge import merge_calls
 from locusflow.options import SvOptions
 from locusflow.plans.structural_variants import StructuralVariants
-from locusflow.runtime.frames import summarize
+from locusflow.runtime.frames import derive, summarize
 from locusflow.runtime.scratch import materialize
 from locusflow.sinks.tables import UnitTable, UpsertTable
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import StreamJob, history_of
 
-_ORIGIN = "file_id bigint, line_no bigint, allele_no int, is_mate boolean, set_id bigint"
+_SET = "set_id bigint"
+_ORIGIN = f"file_id bigint, line_no bigint, allele_no int, is_mate boolean, {_SET}"
+_SPAN = "start bigint, end bigint, sv_type string"
 _CALLS_SCHEMA = (
-    f"{_ORIGIN}, file_rank int, sv_uuid string, sv_type string, chrom string, start bigint, "
-    "end bigint, chromosome2 string, pos2 bigint, pe_orientation string"
-)
-_MERGED_SCHEMA = (
-    f"{_ORIGIN}, chromosome string, start bigint, end bigint, sv_type string, n_absorbed bigint"
+    f"{_ORIGIN}, file_rank int, sv_uuid string, chrom string, {_SPAN}, "
+    "chromosome2 string, pos2 bigint, pe_orientation string"
 )
+_MERGED_SCHEMA = f"{_ORIGIN}, chromosome string, {_SPAN}, n_absorbed bigint"
 
 
 class SvMerge(StreamJob):
@@ -37,30 +37,26 @@ class SvMerge(StreamJob):
         self._options = replace(options, sequential_ids=False)
         self._files = StructuralVariants(inputs).checked_files
         self._calls = UpsertTable(inputs.spark, f"{path}/calls", _CALLS_SCHEMA)
-        self._merged = UnitTable(
-            inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, "set_id bigint"
-        )
+        self._merged = UnitTable(inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, _SET)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        options = self._options
-        described = describe.describe_alleles(describe.judge_records(batch, self._files, options))
-        self._calls.upsert(
-            describe.assign_ids(
-                describe.add_mates(describe.accepted_svs(described), options), options
-            ),
-            batch_id,
-        )
-
+        self._calls.upsert(self._identified(batch), batch_id)
         touched = self._files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
         sets = materialize(touched.select("set_id").distinct(), "sets")
-        calls = history_of(self._calls.read(), sets, "set_id")
-        survivors = summarize(
-            merge_calls(calls, self._files, options),
-            ["set_id", "survivor_uuid AS sv_uuid"],
-            n_absorbed="count(*) - 1",
-        )
-        kept = calls.join(survivors, ["set_id", "sv_uuid"]).withColumnRenamed("chrom", "chromosome")
-        self._merged.replace(kept, sets)
+        self._merged.replace(self._survivors(history_of(self._calls, sets, "set_id")), sets)
 
     def read(self) -> DataFrame:
         return self._merged.read()
+
+    def _identified(self, records: DataFrame) -> DataFrame:
+        judged = describe.judge_records(records, self._files, self._options)
+        svs = describe.accepted_svs(describe.describe_alleles(judged))
+        return describe.assign_ids(describe.add_mates(svs, self._options), self._options)
+
+    def _survivors(self, calls: DataFrame) -> DataFrame:
+        counts = summarize(
+            merge_calls(calls, self._files, self._options),
+            ["set_id", "survivor_uuid AS sv_uuid"],
+            n_absorbed="count(*) - 1",
+        )
+        return derive(calls.join(counts, ["set_id", "sv_uuid"]), chromosome="chrom")

@@ -36,6 +36,7 @@ def spark(event_log):
         "spark.eventLog.rolling.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone.

@@ -326,8 +326,9 @@ class _Maker:
             rows = [
                 self.sv_record() | self.cells(keys, samples, 1) for _ in range(self.mostly(40, 0))
             ]
+            stated_case = self.pick(case_id, case_id, None)
             self.add_file(
-                "sv", set_id, wrong_build + marks + header, "sv_records", rows, case_id, rank
+                "sv", set_id, wrong_build + marks + header, "sv_records", rows, stated_case, rank
             )
         for names in (samples[:1], samples[:1], samples[1:2], samples[1:3]):
             rows = [self.window() for _ in range(self.mostly(50, 0))]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from locusflow.operators.effects import predict_effects
 from locusflow.operators.hgvs import with_hgvs_p
 from locusflow.operators.normalize import normalize_alleles
 from locusflow.runtime.frames import local_table
@@ -55,9 +56,8 @@ def described(spark):
         "alternative string"
     )
     assembly = example_assembly(spark)
-    pairs = with_hgvs_p(
-        assembly.effects(normalize_alleles(local_table(spark, rows, schema), assembly.genome))
-    )
+    alleles = normalize_alleles(local_table(spark, rows, schema), assembly.genome)
+    pairs = with_hgvs_p(predict_effects(alleles, assembly.transcripts))
     return {
         (row.name, row.accession): row.hgvs_p
         for row in pairs.select("name", "accession", "hgvs_p").collect()

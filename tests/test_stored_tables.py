@@ -7,12 +7,13 @@ from pyspark.errors import PySparkException
 
 from locusflow.operators.genotypes import explode_calls
 from locusflow.plans.assembly import Assembly
+from locusflow.plans.backlog import AnnotationBacklog
 from locusflow.plans.cohort import CohortTable
-from locusflow.plans.small_variants import AnnotationBacklog
 from locusflow.plans.store import IncompleteStoreError, import_catalogues, self_test
 from locusflow.queries import OPTIONS
+from locusflow.runtime.filesystem import FileSystem
 from locusflow.runtime.frames import local_table, summarize
-from locusflow.runtime.scratch import scratch_path
+from locusflow.runtime.scratch import materialize, scratch_path, short_lived_scratch
 from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.manifest import Manifest
 from locusflow.sinks.reports import Reports
@@ -35,6 +36,15 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert scratch_path(spark, "table").startswith(shared or "file:")
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_scratch(spark):
+        (file,) = materialize(spark.range(3, numPartitions=1), "brief").inputFiles()
+        assert FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+    assert lasting.count() == 3
+
+
 def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     seen_by_both = manifest.load()
@@ -115,7 +125,7 @@ def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
     spark, tables, tmp_path
 ):
     inputs, expected = Inputs.from_parquet(spark, tables.folder), cohort.case_set_upsert(tables)
-    table = CohortTable(spark, str(tmp_path), Assembly(inputs).genome, OPTIONS)
+    table = CohortTable(spark, str(tmp_path), Assembly(inputs), OPTIONS)
     superseded = inputs.of_files(f"set_id NOT IN {tuple({row['set_id'] for row in expected})}")
     table.load(superseded)
     table.load(inputs)
@@ -130,7 +140,7 @@ def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
 def test_a_backlog_discards_unfinished_output_and_then_has_nothing_to_do(spark, tables, tmp_path):
     inputs = Inputs.from_parquet(spark, tables.folder)
     backlog = AnnotationBacklog(
-        spark, str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path)).read()
+        str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path)).read()
     )
     backlog.stage(backlog.pending(inputs))
     assert backlog.read().isEmpty()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from locusflow.plans.assembly import Assembly
+from locusflow.plans.small_variants import SmallVariants
 from locusflow.plans.store import ALLELE_KINDS, catalogue_rows
 from locusflow.queries import OPTIONS, SV_OPTIONS
 from locusflow.runtime.scratch import materialize
@@ -23,8 +23,8 @@ def inputs(spark, tables):
 
 
 @pytest.fixture(scope="module")
-def genome(inputs):
-    return Assembly(inputs).genome
+def static(inputs):
+    return SmallVariants(inputs, OPTIONS)
 
 
 @pytest.fixture
@@ -66,24 +66,26 @@ def test_hourly_counts(spark, tables, stop_and_resume):
     assert_frame_equals(job.read(), scans.stream_upload_hourly(tables))
 
 
-def test_allele_annotation(inputs, genome, tables, stop_and_resume):
-    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, genome), "catalogues")
+def test_allele_annotation(inputs, static, tables, stop_and_resume):
+    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, static.assembly), "catalogues")
     job = stop_and_resume(
-        lambda path: AlleleAnnotation(inputs, path, genome, stored, OPTIONS),
+        lambda path: AlleleAnnotation(static, path, stored),
         "small_variant_records",
     )
     assert_frame_equals(job.read(), alleles.stream_annotate_alleles(tables))
 
 
-def test_cohort_counts(inputs, genome, tables, stop_and_resume):
+def test_cohort_counts(static, tables, stop_and_resume):
     job = stop_and_resume(
-        lambda path: CohortCounts(inputs, path, genome, OPTIONS), "small_variant_records"
+        lambda path: CohortCounts(static, path), "small_variant_records"
     )
     assert_frame_equals(job.read(), alleles.stream_cohort_counts(tables))
 
 
-def test_frequency_upsert(inputs, genome, tables, stop_and_resume):
-    job = stop_and_resume(lambda path: FrequencyUpsert(inputs, path, genome), "population_records")
+def test_frequency_upsert(inputs, static, tables, stop_and_resume):
+    job = stop_and_resume(
+        lambda path: FrequencyUpsert(inputs, path, static.assembly.genome), "population_records"
+    )
     assert_frame_equals(job.read(), store.stream_frequency_upsert(tables))
 
 
