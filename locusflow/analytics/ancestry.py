@@ -17,7 +17,7 @@ from locusflow.functions.contigs import is_autosome
 from locusflow.functions.genotypes import is_carrier
 from locusflow.functions.text import quote
 from locusflow.operators.genotypes import explode_calls
-from locusflow.operators.keyed import ALLELE
+from locusflow.operators.keyed import ALLELE, join_by_release
 from locusflow.runtime.frames import derive, summarize, union_all
 from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, write_and_read
@@ -37,50 +37,55 @@ def ancestry_components(cohort: DataFrame, markers_path: str, min_share: float =
     They are saved with their ``mean``, ``weight1`` and ``weight2`` at ``markers_path``, so that
     later samples can be projected. With under three samples or two markers the components are 0.
     """
-    dosage = (
-        f"if({is_autosome('chrom')} AND {is_carrier('zygosity')}, if(zygosity = 'hom_alt', 2, 1), "
-        "0)"
-    )
+    counts = f"{is_autosome('chrom')} AND {is_carrier('zygosity')}"
+    dosage = f"if({counts}, if(zygosity = 'hom_alt', 2, 1), 0)"
     calls = materialize(
         explode_calls(cohort).selectExpr(*SAMPLE, *ALLELE, f"{dosage} AS dosage"), "dosages"
     )
-    samples = calls.selectExpr("release", *SAMPLE).distinct()
+    samples = materialize(calls.selectExpr("release", *SAMPLE).distinct(), "samples")
     carried = calls.where("dosage > 0")
-    markers = materialize(
-        summarize(carried, ALLELE, n_carriers="count(*)", total="sum(dosage)")
-        .join(summarize(samples, ["release"], n_samples="count(*)"), "release")
+    markers = materialize(_markers(carried, samples, min_share), "markers")
+    return _project(samples, carried, write_and_read(_with_weights(carried, markers), markers_path))
+
+
+def _markers(carried: DataFrame, samples: DataFrame, min_share: float) -> DataFrame:
+    alleles = summarize(carried, ALLELE, n_carriers="count(*)", total="sum(dosage)")
+    return (
+        join_by_release(alleles, summarize(samples, ["release"], n_samples="count(*)"))
         .where(f"n_carriers >= 2 AND n_carriers >= {min_share!r}BD * n_samples")
-        .selectExpr(*ALLELE, "n_samples", "total / n_samples AS mean"),
-        "markers",
+        .selectExpr(*ALLELE, "n_samples", "total / n_samples AS mean")
     )
-    shapes = summarize(markers, ["release", "n_samples"], n_markers="count(*)")
+
+
+def _with_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
+    """Fit each release on its own."""
+    unweighted = derive(markers, weight1="0D", weight2="0D")
 
     def fit(release: str, n_samples: int, n_markers: int) -> DataFrame:
         own = f"release = {quote(release)}"
         if n_samples < 3 or n_markers < 2:
-            return derive(markers.where(own), weight1="0D", weight2="0D")
+            return unweighted.where(own)
         return _leading_weights(carried.where(own), markers.where(own))
 
-    fitted = concurrently(*(partial(fit, *shape) for shape in shapes.collect()))
-    weights = write_and_read(
-        union_all(fitted or [derive(markers, weight1="0D", weight2="0D")]).drop("n_samples"),
-        markers_path,
-    )
+    shapes = summarize(markers, ["release", "n_samples"], n_markers="count(*)").collect()
+    fitted = concurrently(*(partial(fit, *shape) for shape in shapes))
+    return union_all(fitted or [unweighted]).drop("n_samples")
 
+
+def _project(samples: DataFrame, carried: DataFrame, weights: DataFrame) -> DataFrame:
+    """A sample's score is the weighted sum of its dosages, less that of the mean dosages."""
+    sums = summarize(
+        carried.join(weights, ALLELE),
+        SAMPLE,
+        **{f"sum{i}": f"sum(dosage * weight{i})" for i in (1, 2)},
+    )
     offsets = summarize(
         weights,
         ["release"],
         n_markers="count(*)",
-        offset1="sum(mean * weight1)",
-        offset2="sum(mean * weight2)",
-    )
-    sums = summarize(
-        carried.join(weights, ALLELE),
-        SAMPLE,
-        sum1="sum(dosage * weight1)",
-        sum2="sum(dosage * weight2)",
+        **{f"offset{i}": f"sum(mean * weight{i})" for i in (1, 2)},
     )
-    placed = samples.join(sums, SAMPLE, "left").join(offsets, "release", "left").fillna(0)
+    placed = join_by_release(samples.join(sums, SAMPLE, "left"), offsets, "left").fillna(0)
     return placed.selectExpr(
         "release", *SAMPLE, "n_markers", "sum1 - offset1 AS pc1", "sum2 - offset2 AS pc2"
     )
@@ -90,7 +95,8 @@ def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
     """The markers with the two leading eigenvectors of their covariance, as ``weight1`` and 2.
 
     Each marker's row holds its entries of all orthonormal Lanczos vectors so far in ``basis``, and
-    of the covariance times the newest block in ``image``.
+    of the covariance times the newest block in ``image``. The next block is what the image has
+    beyond the basis. The eigenvectors are taken from the covariance ``projected`` on the basis.
     """
     marker = f"xxhash64({', '.join(ALLELE)})"
     matrix = materialize(
@@ -139,7 +145,7 @@ def _with_covariance_product(state: DataFrame, matrix: DataFrame, width: int) ->
         scores=_array([f"sum(dosage * block[{i}])" for i in columns]),
     )
     products = summarize(
-        matrix.join(scores, "sample"),
+        matrix.join(materialize(scores, "scores"), "sample"),
         ["marker"],
         product=_array([f"sum(dosage * scores[{i}])" for i in columns]),
     )
@@ -148,7 +154,7 @@ def _with_covariance_product(state: DataFrame, matrix: DataFrame, width: int) ->
         state, ["release"], centre=_array([f"sum(mean * block[{i}])" for i in columns])
     )
     return derive(
-        state.join(products, "marker").join(centres, "release"),
+        join_by_release(state.join(products, "marker"), centres),
         basis="concat(basis, block)",
         image="zip_with(product, centre, (p, c) -> p - n_samples * mean * c)",
     ).drop("block", "product", "centre")

@@ -19,9 +19,8 @@ SAMPLE = ["case_id", "sample_name"]
 
 def carried(cohort: DataFrame) -> DataFrame:
     """The cohort rows that have a carrier, with ``calls`` cut down to the carriers'."""
-    return derive(cohort, calls=f"filter(calls, c -> {is_carrier('c.zygosity')})").where(
-        "size(calls) > 0"
-    )
+    carriers = derive(cohort, calls=f"filter(calls, c -> {is_carrier('c.zygosity')})")
+    return carriers.where("size(calls) > 0")
 
 
 def trio_calls(cohort: DataFrame) -> DataFrame:

@@ -122,9 +122,8 @@ def _with_similar_sketches(pairs: DataFrame, sketches: DataFrame, min_jaccard: f
         f"size(array_distinct(transform(concat(sketch_a, sketch_b), hash -> {_slot('hash')})))"
     )
     agreement = f"size(array_intersect(sketch_a, sketch_b)) / {n_slots}"
-    return pairs.where(f"{agreement} >= {min_jaccard - _SKETCH_MARGIN!r}D").drop(
-        "sketch_a", "sketch_b"
-    )
+    plausible = pairs.where(f"{agreement} >= {min_jaccard - _SKETCH_MARGIN!r}D")
+    return plausible.drop("sketch_a", "sketch_b")
 
 
 def _exact_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

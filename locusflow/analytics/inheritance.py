@@ -63,10 +63,8 @@ def de_novo(cohort: DataFrame, min_depth: int = 10, min_quality: float = 20) ->
 def recessive(cohort: DataFrame, stored: DataFrame, below: float = RARE_BELOW) -> DataFrame:
     """Rare alleles that all affected members, and no unaffected one, have on every copy."""
     every_copy = "c.zygosity IN ('hom_alt', 'hemi_alt')"
-    segregating = cohort.where(
-        f"""exists(calls, c -> c.affected)
-        AND forall(calls, c -> c.affected IS NULL OR c.affected = ({every_copy}))"""
-    ).selectExpr(
+    fits_family = f"forall(calls, c -> c.affected IS NULL OR c.affected = ({every_copy}))"
+    segregating = cohort.where(f"exists(calls, c -> c.affected) AND {fits_family}").selectExpr(
         "case_id",
         *ALLELE_COLUMNS,
         "size(filter(calls, c -> c.affected)) AS n_affected",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from locusflow.analytics.common import SAMPLE, carried
 from locusflow.functions.genotypes import CARRIER_COUNTS
 from locusflow.operators.genotypes import explode_calls, with_genotype_counts
-from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS
+from locusflow.operators.keyed import ALLELE, ALLELE_COLUMNS, join_by_release
 from locusflow.runtime.frames import derive, summarize
 from locusflow.runtime.scratch import materialize
 
@@ -25,7 +25,7 @@ def allele_frequencies(cohort: DataFrame) -> DataFrame:
         allele_count="sum(num_het + 2 * num_hom_alt + num_hemi_alt)",
         n_cases="count(*)",
     )
-    return derive(counts.join(totals, "release"), case_frequency="n_cases / n_all").drop("n_all")
+    return derive(join_by_release(counts, totals), case_frequency="n_cases / n_all").drop("n_all")
 
 
 def gene_burden(cohort: DataFrame, qualifying: DataFrame) -> DataFrame:

@@ -52,14 +52,10 @@ def sex_check(
     inferred = first_label(
         {"unknown": f"n_carried < {min_alleles}", "male": f"het_share < {male_below!r}D"}, "female"
     )
+    both_known = "'unknown' NOT IN (inferred_sex, declared_sex)"
     return derive(shares, inferred_sex=inferred).selectExpr(
-        *SAMPLE,
-        "n_carried",
-        "het_share",
-        "inferred_sex",
-        "declared_sex",
-        "'unknown' NOT IN (inferred_sex, declared_sex) "
-        "AND inferred_sex != declared_sex AS conflict",
+        *(*SAMPLE, "n_carried", "het_share", "inferred_sex", "declared_sex"),
+        f"{both_known} AND inferred_sex != declared_sex AS conflict",
     )
 
 

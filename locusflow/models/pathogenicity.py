@@ -61,9 +61,8 @@ def score_pathogenicity(
         terms="bit_or(terms)",
         exon_dist="min(exon_dist)",
     )
-    described = normalized.join(effects, ALLELE, "left").join(
-        catalogue_values(alleles, stored), ALLELE, "left"
-    )
+    frequencies = catalogue_values(alleles, stored)
+    described = normalized.join(effects, ALLELE, "left").join(frequencies, ALLELE, "left")
     rows = union_all([described, listed.where(f"NOT ({in_bases})")])
     scored = fit_and_score(
         derive(rows, start="pos"), [*CONTIG, "start", "ref", "alt"], _FEATURES, path

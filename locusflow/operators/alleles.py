@@ -11,6 +11,7 @@ from locusflow.functions.contigs import (
 from locusflow.functions.sequence import is_bases, upper_bases
 from locusflow.functions.text import matches_whole
 from locusflow.operators.genome import GAP, Genome
+from locusflow.operators.keyed import join_by_file
 from locusflow.runtime.frames import derive, derive_once, summarize
 
 
@@ -43,7 +44,7 @@ def split_alleles(
     ``chromosome_no``. HG19 names lose their ``chr``, as is usual for GRCh37.
     """
     files = call_files.selectExpr("file_id", "release", "build", "set_id", "case_id")
-    wanted = records.where(matches_whole("chrom", contig_pattern)).join(files, "file_id")
+    wanted = join_by_file(records.where(matches_whole("chrom", contig_pattern)), files)
     named = derive(
         wanted,
         chromosome=f"if(build = 'HG19', {without_chr('chrom')}, chrom)",
@@ -67,7 +68,7 @@ def check_reference_alleles(records: DataFrame, call_files: DataFrame, genome: G
     Many mismatches mean that a file was called against another genome. A record cannot be checked
     if the genome has a gap or an N anywhere under its REF.
     """
-    placed = records.join(call_files.selectExpr("file_id", "release"), "file_id").selectExpr(
+    placed = join_by_file(records, call_files.selectExpr("file_id", "release")).selectExpr(
         "file_id",
         "line_no",
         "release",

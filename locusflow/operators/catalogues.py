@@ -10,7 +10,7 @@ from locusflow.functions.text import quote, to_double, to_int
 from locusflow.operators.alleles import sequence_alleles
 from locusflow.operators.genome import Genome
 from locusflow.operators.headers import POPULATION_KINDS, files_of_kind
-from locusflow.operators.keyed import CONTIG, INPUT_ORDER, last_wins
+from locusflow.operators.keyed import CONTIG, INPUT_ORDER, join_by_file, last_wins
 from locusflow.operators.normalize import normalize_alleles
 from locusflow.runtime.frames import derive, summarize
 
@@ -76,7 +76,7 @@ def frequency_statements(records: DataFrame, files: DataFrame, genome: Genome) -
     )
     wanted = sorted({key for keys in _COUNT_KEYS.values() for key in keys.values()})
     slim = derive(records, info=info_subset("info", [*wanted, *_OTHER_KEYS]))
-    alleles = normalize_alleles(sequence_alleles(slim.join(sources, "file_id")), genome)
+    alleles = normalize_alleles(sequence_alleles(join_by_file(slim, sources)), genome)
 
     listed = derive(
         alleles, **{n: f"split({info_lookup('info', f'{n}_key')}, ',')" for n in counts}

@@ -10,7 +10,7 @@ from locusflow.functions.spans import shared_positions
 from locusflow.functions.text import first_label, let, to_double, to_long
 from locusflow.operators.headers import files_of_kind
 from locusflow.operators.intervals import overlap_join, without_overlaps
-from locusflow.operators.keyed import CONTIG, last_wins
+from locusflow.operators.keyed import CONTIG, join_by_file, last_wins
 from locusflow.operators.range_totals import Share, range_totals
 from locusflow.runtime.frames import derive, derive_once, summarize
 from locusflow.runtime.scratch import materialize
@@ -46,7 +46,7 @@ def read_windows(records: DataFrame, tracks: DataFrame) -> DataFrame:
         return to_double(f"get(split(get(samples, 0), ':'), {place})")
 
     parsed = derive_once(
-        records.join(tracks, "file_id"),
+        join_by_file(records, tracks),
         end=to_long(info_value("info", "END")),
         cv=decimal("CV"),
         mq=decimal("MQ"),
@@ -80,10 +80,8 @@ def with_mean_depth(calls: DataFrame, windows: DataFrame, tracks: DataFrame) ->
     """
 
     def weighted(value: str) -> Share:
-        return lambda low, high: (
-            f"{value} * {shared_positions('item_start', 'item_end', low, high)}"
-            " / (item_end - item_start + 1)"
-        )
+        per_position = f"{value} / (item_end - item_start + 1)"
+        return lambda *span: f"{per_position} * {shared_positions('item_start', 'item_end', *span)}"
 
     on = [*TRACK, "chrom"]
     sums = range_totals(
@@ -108,9 +106,8 @@ def with_mean_depth(calls: DataFrame, windows: DataFrame, tracks: DataFrame) ->
         "round(cv_sum / nullif(weight, 0D), 12) AS track_anc",
         "try_cast(floor(round(mq_sum / nullif(weight, 0D), 9) + 0.5D) AS INT) AS amq",
     )
-    measured = calls.join(tracks.selectExpr(*TRACK, "true AS has_track"), TRACK, "left").join(
-        materialize(means, "depths"), [*on, "start", "end"], "left"
-    )
+    tracked = calls.join(tracks.selectExpr(*TRACK, "true AS has_track"), TRACK, "left")
+    measured = tracked.join(materialize(means, "depths"), ["start", "end", *on], "left")
     return derive(
         measured,
         **{

@@ -16,6 +16,7 @@ from locusflow.functions.genotypes import (
     zygosity,
 )
 from locusflow.functions.text import is_missing, present, split_present, to_double, to_int
+from locusflow.operators.keyed import join_by_file
 from locusflow.runtime.frames import derive, derive_once
 
 CALL_TYPE = (
@@ -44,7 +45,7 @@ def sample_field(key: str) -> str:
 
 def raw_calls(records: DataFrame, call_files: DataFrame) -> DataFrame:
     """One row per record and sample, with the values of its cell as ``KEY=value`` text."""
-    named = records.join(call_files.selectExpr("file_id", "sample_names"), "file_id")
+    named = join_by_file(records, call_files.selectExpr("file_id", "sample_names"))
     pairs = f"""zip_with(keys, fields,
         (key, value) -> if({is_missing("value")}, NULL, concat(key, '=', value)))"""
     return explode_samples(named).selectExpr(
@@ -65,7 +66,7 @@ def with_calls(alleles: DataFrame, people: DataFrame, par: ParRanges = PUBLISHED
     ``dp`` and the quality ``gq``. That is GQ, else the somatic quality SQ, else 0;
     ``gq_is_decimal`` marks a non-zero SQ.
     """
-    keyed = derive(alleles.join(people, "file_id"), keys="split(format_keys, ':')")
+    keyed = derive(join_by_file(alleles, people), keys="split(format_keys, ':')")
     places = {f"{key}_at": format_index("keys", key) for key in _FORMAT_KEYS}
     located = derive(keyed, x_specific=is_x_specific("release", "chrom", "pos", par), **places)
     gt, ad, dp, gq, sq = (f"get(fields, {place})" for place in places)

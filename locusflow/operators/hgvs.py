@@ -144,10 +144,8 @@ def _name_of_difference() -> str:
         return f"concat(substring(old_protein, {index}, 1), skipped + {index})"
 
     def residues(first: str, last: str) -> str:
-        return (
-            f"if({first} = {last}, {residue(first)}, concat({residue(first)}, '_', "
-            f"{residue(last)}))"
-        )
+        until = f"if({first} = {last}, '', concat('_', {residue(last)}))"
+        return f"concat({residue(first)}, {until})"
 
     def stop_at(distance: str) -> str:
         return f"if(endswith(new_protein, '*'), string({distance}), '?')"

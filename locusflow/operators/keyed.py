@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from locusflow.runtime.frames import derive, summarize
-from locusflow.runtime.parallel import spread
+from locusflow.runtime.parallel import broadcast_if_small, spread
 from locusflow.runtime.scratch import materialize
 
 CONTIG = ["release", "chrom"]
@@ -37,6 +37,20 @@ def last_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return winners.selectExpr(*(name if name in key else f"winner.{name}" for name in rows.columns))
 
 
+def join_by_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Inner join with a table that has one row per file.
+
+    The alternative to broadcasting that table is shuffling all records, so it may be larger than
+    Spark would otherwise allow. Beyond that the join shuffles, and Spark splits huge files.
+    """
+    return rows.join(broadcast_if_small(per_file, allowance=4), "file_id")
+
+
+def join_by_release(rows: DataFrame, per_release: DataFrame, how: str = "inner") -> DataFrame:
+    """Join with a table that has one row per genome release, of which there are two."""
+    return rows.join(per_release.hint("broadcast"), "release", how)
+
+
 def distinct_alleles(rows: DataFrame) -> DataFrame:
     """The different alleles among ``rows``, with their ``end``, as a scratch table.
 

@@ -28,12 +28,14 @@ def catalogue_values(alleles: DataFrame, stored: DataFrame) -> DataFrame:
     lacks the allele. All five tables are consulted in one join, and the store is cut down to the
     wanted alleles first, so a small case never shuffles the catalogues.
     """
-    consulted = stored.where(
-        "table_name != 'hgmd_locus' AND (release = 'GRCh37' "
-        f"OR NOT {is_in('table_name', _GRCH37_ONLY)})"
-    ).withColumnsRenamed({"ref": "reference", "alt": "alternative"})
+    published = f"release = 'GRCh37' OR NOT {is_in('table_name', _GRCH37_ONLY)}"
+    consulted = (
+        stored.where(f"table_name != 'hgmd_locus' AND ({published})")
+        .withColumnsRenamed({"ref": "reference", "alt": "alternative"})
+        .join(alleles, ALLELE, "left_semi")
+    )
     return summarize(
-        consulted.join(alleles, ALLELE, "left_semi"),
+        consulted,
         ALLELE,
         in_clinvar="bool_or(table_name = 'clinvar_var')",
         **{

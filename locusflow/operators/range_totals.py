@@ -11,7 +11,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from locusflow.functions.spans import POSITION_LIMIT, join_bin, join_bins
-from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.frames import derive, summarize, union_all
 
 _BIN_SHIFT = 12
 # How many smallest bins make one bin of each level, as powers of two.
@@ -83,9 +83,7 @@ def range_totals(
         [*on, "_parent.level AS _level", "_parent.bin AS _bin"],
         **{name: f"sum({share(_BIN_START, _BIN_END)})" for name, share in totals.items()},
     )
-    index = derive(pieces, _level=str(_ITEM_LEVEL)).unionByName(
-        bin_totals, allowMissingColumns=True
-    )
+    index = union_all([derive(pieces, _level=str(_ITEM_LEVEL)), bin_totals])
 
     end_bins = f"""transform(
         array_distinct(array(_first, _last)),

@@ -15,7 +15,7 @@ from locusflow.functions.text import (
     to_long,
 )
 from locusflow.operators.alleles import explode_alts
-from locusflow.operators.keyed import LINE_RUN, with_row_number
+from locusflow.operators.keyed import LINE_RUN, join_by_file, with_row_number
 from locusflow.operators.structural.callers import DELLY_METHOD_PREFIX
 from locusflow.options import SvOptions
 from locusflow.runtime.frames import derive, derive_once
@@ -55,7 +55,7 @@ def judge_records(records: DataFrame, sv_files: DataFrame, options: SvOptions) -
         },
         otherwise="kept",
     )
-    slim = derive(records, info=info_subset("info", _INFO_KEYS)).join(files, "file_id")
+    slim = join_by_file(derive(records, info=info_subset("info", _INFO_KEYS)), files)
     return derive_once(slim, verdict=verdict).drop("ok")
 
 
@@ -72,10 +72,8 @@ def describe_alleles(judged: DataFrame) -> DataFrame:
         sv_type=f"if(alt LIKE '<%>', {symbol}, {declared})",
         stated_end=to_long(info_value("info", "END")),
     )
-    end = (
-        "CASE sv_type WHEN 'BND' THEN pos WHEN 'INS' THEN coalesce(stated_end, pos) "
-        "ELSE stated_end END"
-    )
+    end = """CASE sv_type
+        WHEN 'BND' THEN pos WHEN 'INS' THEN coalesce(stated_end, pos) ELSE stated_end END"""
     intervals = [
         f"get({info_list('info', key)}, {i})" for key in ("CIPOS", "CIEND") for i in (0, 1)
     ]

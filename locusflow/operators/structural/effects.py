@@ -71,17 +71,16 @@ def feature_effects(effects: DataFrame) -> DataFrame:
     lone = first_label(
         {"refseq": "n_refseq = 1 AND n_ensembl > 0", "ensembl": "n_ensembl = 1 AND n_refseq > 0"}
     )
-    rows = derive(derive(genes, **context), lone=lone).where(
-        "CASE lone WHEN 'refseq' THEN ensembl IS NOT NULL "
-        "WHEN 'ensembl' THEN refseq IS NOT NULL ELSE true END"
-    )
+    deserves_row = """CASE lone
+        WHEN 'refseq' THEN ensembl IS NOT NULL
+        WHEN 'ensembl' THEN refseq IS NOT NULL
+        ELSE true END"""
+    rows = derive(derive(genes, **context), lone=lone).where(deserves_row)
 
     columns = []
     for source, other in zip(GENE_SOURCES, reversed(GENE_SOURCES)):
-        hit = (
-            f"if(lone = '{source}' AND gene_key = first_{other}.gene_key, first_{source}.hit, "
-            f"{source})"
-        )
+        attached_here = f"lone = '{source}' AND gene_key = first_{other}.gene_key"
+        hit = f"if({attached_here}, first_{source}.hit, {source})"
         columns += [
             f"{hit}.gene_id AS {source}_gene_id",
             f"{hit}.accession AS {source}_transcript_id",

@@ -20,10 +20,8 @@ def _mesh(slack: str) -> str:
 def home_cell(first: str, second: str, slack: str) -> str:
     """The cell of an SV with two positions."""
     mesh = _mesh(slack)
-    return (
-        f"struct({mesh} AS mesh, shiftright({first}, {mesh}) AS x, shiftright({second}, "
-        f"{mesh}) AS y)"
-    )
+    x, y = (f"shiftright({position}, {mesh})" for position in (first, second))
+    return f"struct({mesh} AS mesh, {x} AS x, {y} AS y)"
 
 
 def partner_cells(

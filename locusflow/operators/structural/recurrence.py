@@ -121,9 +121,8 @@ def with_other_case_count(svs: DataFrame, min_overlap: float = 0.75) -> DataFram
     certain = near.where("wholly").selectExpr("clique", "case_id").distinct()
     borderline = near.join(certain, ["clique", "case_id"], "left_anti")
     span = ["clique", "start", "end"]
-    counts = _count_borderline_cases(calls.selectExpr(*span), borderline, min_overlap).join(
-        summarize(certain, ["clique"], n_certain="count(*)"), "clique"
-    )
+    per_span = _count_borderline_cases(calls.selectExpr(*span), borderline, min_overlap)
+    counts = per_span.join(summarize(certain, ["clique"], n_certain="count(*)"), "clique")
     # A call's own case is always among the certain ones of its clique.
     others = counts.selectExpr(*span, "n_certain + n_borderline - 1 AS n_other_cases")
     return calls.join(materialize(others, "carriers"), span).drop("clique")

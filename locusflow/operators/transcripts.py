@@ -95,10 +95,8 @@ def with_segments(models: DataFrame) -> DataFrame:
         utr5_length=f"if(coding, {before_cds}, 0L)",
         exons=f"sort_array(transform(exons, e -> struct({exon_lo} AS lo, {exon_hi} AS hi)))",
     )
-    offsets = (
-        "aggregate(exons, array(0L), (at, e) -> array_append(at, element_at(at, "
-        "-1) + e.hi - e.lo + 1))"
-    )
+    offsets = """aggregate(exons, array(0L),
+        (sums, e) -> array_append(sums, element_at(sums, -1) + e.hi - e.lo + 1))"""
     exon_and_intron = """array(
         struct(e.lo AS lo, e.hi AS hi, true AS is_exon, i + 1 AS number, offsets[i] AS before,
             coalesce(get(exons, i - 1).hi + 1 < e.lo, false) AS spliced_lo,

@@ -60,6 +60,5 @@ def stream_frequency_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sv_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each set's merged SVs current while its callers' records arrive in any order."""
     inputs = Inputs.from_parquet(spark, folder)
-    return SvMerge(inputs, scratch_path(spark, "merge"), SV_OPTIONS).catch_up(
-        replay(inputs, "sv_records")
-    )
+    job = SvMerge(inputs, scratch_path(spark, "merge"), SV_OPTIONS)
+    return job.catch_up(replay(inputs, "sv_records"))

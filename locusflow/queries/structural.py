@@ -56,9 +56,8 @@ def _merged(svs: StructuralVariants, condition: str) -> DataFrame:
 
 def caller_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Recognise from its header which tool wrote each SV file."""
-    return detect_callers(Inputs.from_parquet(spark, folder)["input_files"]).select(
-        "file_id", "caller"
-    )
+    files = Inputs.from_parquet(spark, folder)["input_files"]
+    return detect_callers(files).select("file_id", "caller")
 
 
 def caller_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +99,8 @@ def sv_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def sv_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Average each sample's read depth and mapping quality over every copy-number variant."""
-    return _svs(spark, folder).copy_number_calls().selectExpr(
-        *RECORD_ALLELE, "sample_name", "n_windows", "track_anc AS anc", "amq"
-    )
+    calls = _svs(spark, folder).copy_number_calls()
+    return calls.selectExpr(*RECORD_ALLELE, "sample_name", "n_windows", "track_anc AS anc", "amq")
 
 
 def sv_merge_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +164,8 @@ def sv_background_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Count for each merged SV the other cases that have a matching one, to spot common events."""
     kept = _merged(_svs(spark, folder), f"NOT {IS_POINT}").where("kept AND case_id IS NOT NULL")
     spans = kept.selectExpr(*_SV, "case_id", *CONTIG, "start", "end", "sv_type")
-    return recurrence.with_other_case_count(spans).selectExpr(
-        *_SV, "case_id", "release", *_SPAN, "n_other_cases"
-    )
+    counted = recurrence.with_other_case_count(spans)
+    return counted.selectExpr(*_SV, "case_id", "release", *_SPAN, "n_other_cases")
 
 
 def sv_cohort_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,9 +238,8 @@ def sv_tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "layouts")
     layouts = {f"{root}/full": (), f"{root}/legacy": SV_OPT_OUTS}
     concurrently(*(partial(export_svs, table, svs.files, *layout) for layout in layouts.items()))
-    calls = read_sv_tsv(spark, list(layouts)).selectExpr(
-        "*", "explode(genotype) AS (sample_name, call)"
-    )
+    read_back = read_sv_tsv(spark, list(layouts))
+    calls = read_back.selectExpr("*", "explode(genotype) AS (sample_name, call)")
     return calls.selectExpr(
         "split_part(document, '/', -2) AS layout",
         *(*_SV, "sample_name", "case_id", "chromosome", "start", "end", "sv_type", "chromosome2"),

@@ -22,14 +22,14 @@ def _sql_settings(rows: DataFrame) -> Any:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a written table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether a written table is within ``allowance`` times Spark's threshold for broadcasting."""
+    return estimated_bytes(rows) <= allowance * _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
     """Make a written table the broadcast side of its next join, provided that it fits."""
-    return rows.hint("broadcast") if fits_broadcast(rows) else rows
+    return rows.hint("broadcast") if fits_broadcast(rows, allowance) else rows
 
 
 def useful_tasks(rows: DataFrame) -> int:

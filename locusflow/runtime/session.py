@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     # Split a hot allele, file or bin even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets the per-file and per-transcript tables of a large cohort join without a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A job generates several hundred classes; the default cache would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
