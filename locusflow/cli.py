@@ -42,7 +42,7 @@ def _annotate(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.annotate_small_variants(
         spark,
         _submissions(args),
-        output=Output(args.output, args.tsv, strict=args.strict),
+        output=_output(args),
         options=AnnotationOptions(**_values(args, "contig_pattern", "flank", "compat")),
         **_values(args, "release", "store", "genome", "refseq", "ensembl"),
     )
@@ -57,7 +57,7 @@ def _annotate_svs(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.annotate_structural_variants(
         spark,
         _submissions(args),
-        output=Output(args.output, args.tsv, tuple(args.opt_out), args.strict),
+        output=_output(args),
         options=options,
         **_values(args, "release", "store", "refseq", "ensembl"),
     )
@@ -77,6 +77,10 @@ def _values(args: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names}
 
 
+def _output(args: argparse.Namespace) -> Output:
+    return Output(args.output, args.tsv, tuple(args.opt_out), args.strict, args.sets_per_folder)
+
+
 def _submissions(args: argparse.Namespace) -> list[jobs.Submission]:
     if args.sheet is None:
         return [
@@ -107,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(run=run, coverage=())
+        subparser.set_defaults(run=run, coverage=(), opt_out=())
         subparser.add_argument("--store", required=True, help="folder of the lookup store")
         return subparser
 
@@ -153,6 +157,7 @@ def _add_annotation_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--ensembl", required=True, metavar="GTF")
     parser.add_argument("--output", required=True, help="a new folder")
     parser.add_argument("--tsv", choices=TSV_FORMATS, help="also export for a database")
+    parser.add_argument("--sets-per-folder", type=int, default=1, help="raise for many small sets")
     parser.add_argument("--strict", action="store_true", help="fail if the store lacks a contig")
     parser.add_argument("--contig-pattern", default=AnnotationOptions.contig_pattern)
     parser.add_argument("--flank", type=int, default=AnnotationOptions.flank)

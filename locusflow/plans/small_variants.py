@@ -22,7 +22,6 @@ from locusflow.plans.output import Output
 from locusflow.runtime.parallel import concurrently, spread, stage
 from locusflow.runtime.scratch import materialize
 from locusflow.sinks.lookup_store import LookupStore
-from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
 from locusflow.sinks.tsv import export_small_variants
 from locusflow.sources.inputs import Inputs
@@ -131,7 +130,7 @@ def write_annotation(variants: SmallVariants, store: LookupStore, output: Output
         if output.tsv:
             sets = variants.files.select("set_id")
             export_small_variants(annotated, sets, output.export_path("variants"))
-        return write_by_set(zero_for_misses(annotated), output.table_path("variants"))
+        return output.write_table("variants", zero_for_misses(annotated))
 
     table, _ = concurrently(write_variants, partial(variants.report, output.reports))
     output.finish(variants.inputs.spark)

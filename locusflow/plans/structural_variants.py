@@ -24,7 +24,6 @@ from locusflow.plans.output import Output
 from locusflow.runtime.frames import summarize, union_all
 from locusflow.runtime.parallel import concurrently, spread, stage
 from locusflow.runtime.scratch import materialize
-from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
 from locusflow.sinks.tsv import export_feature_effects, export_svs
 from locusflow.sources.inputs import Inputs
@@ -167,14 +166,13 @@ def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame
     """Write ``svs`` and ``feature_effects`` to an output that has begun; read them back."""
 
     def write_svs() -> DataFrame:
-        table = write_by_set(svs.annotated(), output.table_path("svs"), GENOMIC_ORDER)
+        table = output.write_table("svs", svs.annotated(), GENOMIC_ORDER)
         if output.tsv:
             export_svs(table, svs.files, output.export_path("svs"), output.opt_outs)
         return table
 
     def write_effects() -> DataFrame:
-        path = output.table_path("feature_effects")
-        table = write_by_set(svs.feature_effects(), path, FEATURE_EFFECT_ORDER)
+        table = output.write_table("feature_effects", svs.feature_effects(), FEATURE_EFFECT_ORDER)
         if output.tsv:
             export_feature_effects(table, svs.files, output.export_path("feature_effects"))
         return table

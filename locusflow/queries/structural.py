@@ -26,7 +26,7 @@ from locusflow.plans.assembly import Assembly
 from locusflow.plans.output import Output
 from locusflow.plans.store import catalogue_rows
 from locusflow.plans.structural_variants import DepthTracks, StructuralVariants, write_annotation
-from locusflow.queries import SV_OPTIONS
+from locusflow.queries import SETS_PER_FOLDER, SV_OPTIONS
 from locusflow.queries.store import tested_store
 from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, scratch_path
@@ -194,7 +194,7 @@ def gene_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store, run the whole SV job, and read its table of merged and annotated SVs."""
     svs = _svs(spark, folder)
-    output = Output(scratch_path(spark, "annotation"))
+    output = Output(scratch_path(spark, "annotation"), sets_per_folder=SETS_PER_FOLDER)
     concurrently(partial(tested_store, svs.inputs, POPULATION_KINDS, output), lambda: svs.kept)
     table, _ = write_annotation(svs, output)
     return table
@@ -203,7 +203,8 @@ def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_sv_feature_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per merged SV and gene, pairing RefSeq with Ensembl, and read them back."""
     effects = _svs(spark, folder).feature_effects()
-    return write_by_set(effects, scratch_path(spark, "feature-effects"), FEATURE_EFFECT_ORDER)
+    path = scratch_path(spark, "feature-effects")
+    return write_by_set(effects, path, FEATURE_EFFECT_ORDER, SETS_PER_FOLDER)
 
 
 def _exported_svs(spark: SparkSession, folder: str, opt_outs: tuple[str, ...]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The lookup store: six catalogue tables per genome release, and the versions they came from."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from locusflow.functions.contigs import RELEASES
 from locusflow.functions.text import is_in
 from locusflow.operators.catalogues import TOO_LONG
 from locusflow.operators.keyed import last_wins
+from locusflow.runtime.filesystem import FileSystem
 from locusflow.runtime.frames import conform, derive, local_table, union_all
 from locusflow.sinks.manifest import Manifest
 from locusflow.sinks.tables import UpsertTable
@@ -74,13 +76,9 @@ class LookupStore:
         arranged = marked.sortWithinPartitions(*partitions, "chrom", "start")
         arranged.write.partitionBy(*partitions).parquet(self._manifest.path_of(folder))
 
-        written = self._read_folder(folder)
-        filled = written.where("NOT too_long").selectExpr(_TABLE_OF_ROW).distinct().collect()
-        replaced = [table for (table,) in filled if table] + ["/".join(table) for table in tables]
-        self._manifest.publish(
-            state, tables=state.get("tables", {}) | dict.fromkeys(replaced, folder)
-        )
-        return conform(written.where("too_long"), STORE_SCHEMA)
+        replaced = {"/".join(table): folder for table in [*self._tables_in(folder), *tables]}
+        self._manifest.publish(state, tables=state.get("tables", {}) | replaced)
+        return conform(self._read_folder(folder).where("too_long"), STORE_SCHEMA)
 
     def versions(self) -> DataFrame:
         """The ``release`` that was last noted for each ``genome_release`` and ``db_name``."""
@@ -95,5 +93,15 @@ class LookupStore:
         reader = self._spark.read.schema(f"{STORE_SCHEMA}, too_long boolean")
         return reader.parquet(self._manifest.path_of(folder))
 
+    def _tables_in(self, folder: str) -> list[tuple[str, str]]:
+        """The tables and releases that a data folder has partitions for."""
+        stored = f"{self._manifest.path_of(folder)}/too_long=false"
+        files = FileSystem(self._spark, stored)
+        return [
+            (table.removeprefix("table_name="), unquote(release.removeprefix("release=")))
+            for table in files.names(stored)
+            for release in files.names(f"{stored}/{table}")
+        ]
+
     def _in_view(self, release: str) -> str:
         return "true" if self._release is None else is_in(release, self.releases)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -16,6 +17,7 @@ from locusflow.runtime.frames import local_table, summarize
 from locusflow.runtime.scratch import materialize, scratch_path, short_lived_scratch
 from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.manifest import Manifest
+from locusflow.sinks.parquet import write_by_set
 from locusflow.sinks.reports import Reports
 from locusflow.sinks.tables import UnitTable, UpsertTable
 from locusflow.sources.inputs import Inputs
@@ -45,6 +47,21 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize(
+    ("sets_per_folder", "folders"),
+    [(1, "set_id=3 set_id=4 set_id=5"), (4, "first_set=0 first_set=4")],
+)
+def test_results_are_written_by_set_and_in_order(spark, tmp_path, sets_per_folder, folders):
+    rows = spark.range(60_000).selectExpr("id", "id % 3 + 3 AS set_id")
+    read_back = write_by_set(rows, str(tmp_path / "out"), ["-id"], sets_per_folder)
+    assert read_back.schema.simpleString() == rows.schema.simpleString()
+
+    files = sorted(tmp_path.glob("out/*/part-*"))
+    assert sorted({file.parent.name for file in files}) == folders.split()
+    written = [i for file in files for i in pq.ParquetFile(file).read()["id"].to_pylist()]
+    assert written == sorted(range(60_000), key=lambda i: (i % 3, -i))
+
+
 def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     seen_by_both = manifest.load()

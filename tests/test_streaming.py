@@ -1,11 +1,14 @@
 """A streaming job that is stopped at the worst moment resumes without losing or doubling rows."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from locusflow.plans.small_variants import SmallVariants
 from locusflow.plans.store import ALLELE_KINDS, catalogue_rows
 from locusflow.queries import OPTIONS, SV_OPTIONS
+from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize
 from locusflow.sinks.manifest import Manifest
 from locusflow.sources.inputs import Inputs
@@ -16,79 +19,57 @@ from locusflow.streaming.uploads import HourlyUploadCounts, SiteIngest
 from tests.comparison import assert_frame_equals
 from tests.naive import alleles, scans, store, structural
 
-
-@pytest.fixture(scope="module")
-def inputs(spark, tables):
-    return Inputs.from_parquet(spark, tables.folder)
+EXPECTED = {
+    SiteIngest: scans.stream_vcf_ingest,
+    HourlyUploadCounts: scans.stream_upload_hourly,
+    AlleleAnnotation: alleles.stream_annotate_alleles,
+    CohortCounts: alleles.stream_cohort_counts,
+    FrequencyUpsert: store.stream_frequency_upsert,
+    SvMerge: structural.stream_sv_merge,
+}
 
 
 @pytest.fixture(scope="module")
-def static(inputs):
-    return SmallVariants(inputs, OPTIONS)
-
-
-@pytest.fixture
-def stop_and_resume(inputs, monkeypatch, tmp_path):
-    """Runs a job that fails right after its second batch has updated one table, then once more."""
-
-    def run(make_job, table):
-        publish = Manifest.publish
-
-        def publish_and_fail(manifest, loaded, **changes):
-            publish(manifest, loaded, **changes)
-            if loaded["version"] == 1 and str(tmp_path) in manifest.path_of(""):
-                raise RuntimeError("power cut")
-
-        stream = replay(inputs, table, n_batches=3)
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="power cut"
-        ):
-            patch.setattr(Manifest, "publish", publish_and_fail)
-            make_job(str(tmp_path)).catch_up(stream)
-        resumed = make_job(str(tmp_path))
-        resumed.catch_up(stream)
-        return resumed
-
-    return run
-
-
-def test_site_ingest(spark, tables, stop_and_resume):
-    job = stop_and_resume(lambda path: SiteIngest(spark, path), "upload_lines")
-    assert_frame_equals(job.read(), scans.stream_vcf_ingest(tables))
-    malformed = [
-        line for line in scans.vcf_validation(tables) if line["verdict"].startswith("bad_")
+def resumed(spark, tables, tmp_path_factory):
+    """Each job, after failing once its second batch had updated a table and being started anew."""
+    inputs = Inputs.from_parquet(spark, tables.folder)
+    static = SmallVariants(inputs, OPTIONS)
+    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, static.assembly), "catalogues")
+    jobs = [
+        (partial(SiteIngest, spark), "upload_lines"),
+        (partial(HourlyUploadCounts, spark), "upload_lines"),
+        (partial(AlleleAnnotation, static, stored=stored), "small_variant_records"),
+        (partial(CohortCounts, static), "small_variant_records"),
+        (partial(FrequencyUpsert, inputs, genome=static.assembly.genome), "population_records"),
+        (partial(SvMerge, inputs, options=SV_OPTIONS), "sv_records"),
     ]
-    assert_frame_equals(job.quarantined(), malformed)
+    folder, publish = str(tmp_path_factory.mktemp("streams")), Manifest.publish
 
+    def publish_and_fail(manifest, loaded, **changes):
+        publish(manifest, loaded, **changes)
+        if loaded["version"] == 1 and manifest.path_of("").startswith(folder):
+            raise RuntimeError("power cut")
 
-def test_hourly_counts(spark, tables, stop_and_resume):
-    job = stop_and_resume(lambda path: HourlyUploadCounts(spark, path), "upload_lines")
-    assert_frame_equals(job.read(), scans.stream_upload_hourly(tables))
-
-
-def test_allele_annotation(inputs, static, tables, stop_and_resume):
-    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, static.assembly), "catalogues")
-    job = stop_and_resume(
-        lambda path: AlleleAnnotation(static, path, stored),
-        "small_variant_records",
-    )
-    assert_frame_equals(job.read(), alleles.stream_annotate_alleles(tables))
-
+    def stop_and_resume(make_job, table):
+        path, stream = f"{folder}/{make_job.func.__name__}", replay(inputs, table, n_batches=3)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            make_job(path).catch_up(stream)
+        job = make_job(path)
+        job.catch_up(stream)
+        return job
 
-def test_cohort_counts(static, tables, stop_and_resume):
-    job = stop_and_resume(
-        lambda path: CohortCounts(static, path), "small_variant_records"
-    )
-    assert_frame_equals(job.read(), alleles.stream_cohort_counts(tables))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Manifest, "publish", publish_and_fail)
+        finished = concurrently(*(partial(stop_and_resume, *job) for job in jobs))
+    return {type(job): job for job in finished}
 
 
-def test_frequency_upsert(inputs, static, tables, stop_and_resume):
-    job = stop_and_resume(
-        lambda path: FrequencyUpsert(inputs, path, static.assembly.genome), "population_records"
-    )
-    assert_frame_equals(job.read(), store.stream_frequency_upsert(tables))
+@pytest.mark.parametrize("job", EXPECTED)
+def test_the_result_is_that_of_one_batch_run(job, resumed, tables):
+    assert_frame_equals(resumed[job].read(), EXPECTED[job](tables))
 
 
-def test_sv_merge(inputs, tables, stop_and_resume):
-    job = stop_and_resume(lambda path: SvMerge(inputs, path, SV_OPTIONS), "sv_records")
-    assert_frame_equals(job.read(), structural.stream_sv_merge(tables))
+def test_malformed_lines_are_quarantined_once(resumed, tables):
+    lines = scans.vcf_validation(tables)
+    malformed = [line for line in lines if line["verdict"].startswith("bad_")]
+    assert_frame_equals(resumed[SiteIngest].quarantined(), malformed)
