@@ -143,7 +143,9 @@ def detect_callers(files: DataFrame) -> DataFrame:
         )
 
     detected = first_label({caller.name: recognised(caller) for caller in CALLERS}, GENERIC)
-    return derive(check_builds(files, "sv"), caller=detected)
+    # Contig lines say nothing about the caller, and there can be thousands.
+    telling = "filter(header_lines, line -> NOT startswith(line, '##contig='))"
+    return derive(derive(check_builds(files, "sv"), header_lines=telling), caller=detected)
 
 
 def label_callers(

@@ -58,14 +58,10 @@ class StructuralVariants:
         self.inputs = inputs
         self.options = options
 
-    @stage
-    def _detected(self) -> DataFrame:
-        return detect_callers(spread(self.inputs["input_files"], "file_id"))
-
     @stage
     def checked_files(self) -> DataFrame:
         """All SV files, with their caller and the outcome of ``check_builds``."""
-        return materialize(self._detected.drop("header_lines"), "files")
+        return materialize(detect_callers(self.inputs["input_files"]), "files")
 
     @property
     def files(self) -> DataFrame:
@@ -75,7 +71,9 @@ class StructuralVariants:
     @property
     def labels(self) -> DataFrame:
         """Each file's caller and version."""
-        return label_callers(self._detected, self.inputs["sv_records"], self.options.default_label)
+        return label_callers(
+            self.checked_files, self.inputs["sv_records"], self.options.default_label
+        )
 
     @stage
     def judged(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping the executors busy: size checks, spreading small inputs and overlapping Spark jobs."""
 
+import math
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LEAST_TASK_BYTES = 16 * 2**10
+_SINGLE_TASK_BYTES = 4096
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,9 +34,12 @@ def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
 
 
 def useful_tasks(rows: DataFrame) -> int:
-    """How many of the cluster's cores a written table can keep busy."""
+    """How many of the cluster's cores a written table can keep busy.
+
+    Tasks grow in number and in size alike, so a large cluster does not cut a table into crumbs.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(cores, estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+    return min(cores, math.isqrt(estimated_bytes(rows) // _SINGLE_TASK_BYTES + 1))
 
 
 def is_read_by_all_cores(rows: DataFrame) -> bool:

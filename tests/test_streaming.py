@@ -44,16 +44,20 @@ def resumed(spark, tables, tmp_path_factory):
         (partial(SvMerge, inputs, options=SV_OPTIONS), "sv_records"),
     ]
     folder, publish = str(tmp_path_factory.mktemp("streams")), Manifest.publish
+    restarted = []
 
     def publish_and_fail(manifest, loaded, **changes):
         publish(manifest, loaded, **changes)
-        if loaded["version"] == 1 and manifest.path_of("").startswith(folder):
+        table = manifest.path_of("")
+        in_first_run = table.startswith(folder) and not table.startswith(tuple(restarted))
+        if in_first_run and loaded["version"] == 1:
             raise RuntimeError("power cut")
 
     def stop_and_resume(make_job, table):
         path, stream = f"{folder}/{make_job.func.__name__}", replay(inputs, table, n_batches=3)
         with pytest.raises(StreamingQueryException, match="power cut"):
             make_job(path).catch_up(stream)
+        restarted.append(path)
         job = make_job(path)
         job.catch_up(stream)
         return job
