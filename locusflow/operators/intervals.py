@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from locusflow.functions.spans import join_bin, join_bins, overlaps
 from locusflow.operators.keyed import CONTIG
 from locusflow.runtime.frames import derive
+from locusflow.runtime.parallel import fits_broadcast
 
 Span = tuple[str, str]
 
@@ -24,6 +25,9 @@ def overlap_join(
     Both sides are copied to the bins of ``2 ** bin_shift`` positions that they touch. A pair is
     kept only in the bin of its first shared position, so it comes once without a ``distinct``.
     Apart from ``on``, the two sides must have different column names.
+
+    ``right`` is broadcast if it is small, and otherwise both sides are shuffled. Spark is not left
+    to choose, because its estimates do not know how often a long span on the left is copied.
     """
 
     def binned(rows: DataFrame, span: Span) -> DataFrame:
@@ -31,13 +35,12 @@ def overlap_join(
         bins = f"explode({join_bins(start, end, bin_shift)}) AS _bin"
         return rows.where(f"{start} <= {end}").selectExpr("*", bins)
 
-    first_shared = f"greatest({left_span[0]}, {right_span[0]})"
+    strategy = "broadcast" if fits_broadcast(right) else "merge"
+    first_shared_bin = join_bin(f"greatest({left_span[0]}, {right_span[0]})", bin_shift)
     return (
         binned(left, left_span)
-        .join(binned(right, right_span), ["_bin", *on])
-        .where(
-            f"{overlaps(*left_span, *right_span)} AND _bin = {join_bin(first_shared, bin_shift)}"
-        )
+        .join(binned(right, right_span).hint(strategy), ["_bin", *on])
+        .where(f"{overlaps(*left_span, *right_span)} AND _bin = {first_shared_bin}")
         .drop("_bin")
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from locusflow.runtime.frames import derive, summarize
-from locusflow.runtime.parallel import broadcast_if_small, spread
+from locusflow.runtime.parallel import fits_broadcast, spread
 from locusflow.runtime.scratch import materialize
 
 CONTIG = ["release", "chrom"]
@@ -43,7 +43,9 @@ def join_by_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
     The alternative to broadcasting that table is shuffling all records, so it may be larger than
     Spark would otherwise allow. Beyond that the join shuffles, and Spark splits huge files.
     """
-    return rows.join(broadcast_if_small(per_file, allowance=4), "file_id")
+    if fits_broadcast(per_file, allowance=4):
+        per_file = per_file.hint("broadcast")
+    return rows.join(per_file, "file_id")
 
 
 def join_by_release(rows: DataFrame, per_release: DataFrame, how: str = "inner") -> DataFrame:

@@ -62,7 +62,7 @@ def touched_loci(alleles: DataFrame, stored: DataFrame) -> DataFrame:
         *CONTIG, "start AS locus_start", "end AS locus_end", "variation_name"
     )
     locus_span = ("locus_start + 1", "locus_end")
-    return overlap_join(alleles, loci, ("start", "end"), locus_span, bin_shift=8)
+    return overlap_join(alleles, loci, ("start", "end"), locus_span, bin_shift=10)
 
 
 def with_clinical_counts(spans: DataFrame, stored: DataFrame) -> DataFrame:

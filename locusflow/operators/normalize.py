@@ -8,7 +8,6 @@ others are trimmed where they are.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locusflow.functions.sequence import (
     rotate_right,
@@ -45,7 +44,7 @@ def normalize_alleles(alleles: DataFrame, genome: Genome) -> DataFrame:
     movable = with_unit.where("unit IS NOT NULL")
     shifts = _measure_shifts(movable.selectExpr(*_MOVABLE).distinct(), genome)
     if fits_broadcast(shifts):
-        with_shift = with_unit.join(F.broadcast(shifts), _MOVABLE, "left")
+        with_shift = with_unit.join(shifts.hint("broadcast"), _MOVABLE, "left")
     else:
         with_shift = union_all([movable.join(shifts, _MOVABLE), with_unit.where("unit IS NULL")])
     return derive(

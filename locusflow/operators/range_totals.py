@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from locusflow.functions.spans import POSITION_LIMIT, join_bin, join_bins
 from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.scratch import materialize
 
 _BIN_SHIFT = 12
 # How many smallest bins make one bin of each level, as powers of two.
@@ -94,7 +95,7 @@ def range_totals(
     low, high = f"greatest(start, {_BIN_START})", f"least(`end`, {_BIN_END})"
     is_item = f"_level = {_ITEM_LEVEL}"
     return summarize(
-        probes.join(index, [*on, "_level", "_bin"]),
+        materialize(probes, "probes").join(index, ["_bin", "_level", *on]),
         span_key,
         **{name: f"sum(if({is_item}, {part(low, high)}, {name}))" for name, part in totals.items()},
         **{name: f"sum(if({is_item} AND _bin = _last, {sql}, 0))" for name, sql in at_end.items()},

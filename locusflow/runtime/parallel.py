@@ -28,11 +28,6 @@ def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     return estimated_bytes(rows) <= allowance * _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
-    """Make a written table the broadcast side of its next join, provided that it fits."""
-    return rows.hint("broadcast") if fits_broadcast(rows, allowance) else rows
-
-
 def useful_tasks(rows: DataFrame) -> int:
     """How many of the cluster's cores a written table can keep busy.
 

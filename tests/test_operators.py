@@ -19,11 +19,11 @@ from locusflow.operators.regions import Region
 from locusflow.options import AnnotationOptions, SvOptions
 from locusflow.plans.small_variants import SmallVariants
 from locusflow.plans.structural_variants import StructuralVariants
+from locusflow.queries.small_variants import annotate_small_variants
 from locusflow.runtime.frames import local_table
 from locusflow.sources.inputs import Inputs
 from locusflow.sources.schemas import INPUT_SCHEMAS
 from tests.comparison import assert_frame_equals, rows_of
-from tests.naive import alleles as naive_alleles
 from tests.naive.effects import components
 from tests.naive.store import normalize
 from tests.naive.values import grouped
@@ -178,12 +178,9 @@ def test_normalizing_equals_the_stepwise_rule_and_is_idempotent(spark, bases, wi
     ) == expected
 
 
-def test_normalizing_needs_no_broadcast(spark_with, tables):
-    variants = SmallVariants(Inputs.from_parquet(spark_with(NO_BROADCAST), tables.folder))
-    found = variants.alleles.select(
-        "file_id", "line_no", "allele_no", "start", "reference", "alternative"
-    )
-    assert_frame_equals(found, naive_alleles.normalize_alleles(tables))
+def test_annotating_gives_the_same_when_no_table_fits_a_broadcast(spark_with, results, tables):
+    annotated = annotate_small_variants(spark_with(NO_BROADCAST), tables.folder)
+    assert_frame_equals(annotated, results["annotate_small_variants"].to_pylist())
 
 
 def test_contig_pattern_is_a_parameter(spark, tables):
