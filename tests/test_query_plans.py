@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from locusflow.operators.intervals import overlap_join
+from locusflow.operators.keyed import distinct_alleles, join_by_allele
 from locusflow.queries.scans import region_scan
 from locusflow.queries.small_variants import normalize_alleles
 from tests.query_runs import QUERIES
@@ -48,3 +50,37 @@ def test_large_inputs_are_normalized_without_a_shuffle_or_their_sample_cells(
     plan = plan_of(normalize_alleles(session, tables.folder), capsys)
     assert "hashpartitioning" not in plan
     assert "samples" not in plan
+
+
+@pytest.fixture
+def skewed(spark_with):
+    """Alleles of which a third are the same, in a session that takes them for a huge table."""
+    session = spark_with(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    rows = session.range(90_000, numPartitions=8).selectExpr(
+        *("sha(string(id)) AS cells", "'GRCh37' AS release", "'1' AS chrom"),
+        *("if(id % 3 = 0, 1, id * 1000) AS start", "'A' AS reference", "'C' AS alternative"),
+    )
+    return rows, distinct_alleles(rows)
+
+
+def test_a_hot_allele_is_split_among_tasks(skewed, capsys):
+    rows, alleles = skewed
+    joined = join_by_allele(rows, alleles, "left")
+    assert len(joined.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined, capsys)
+
+
+def test_a_hot_bin_is_split_among_tasks(skewed, capsys):
+    rows, alleles = skewed
+    sites = alleles.selectExpr("release", "chrom", "start AS site")
+    joined = overlap_join(rows, sites, ("start", "start"), ("site", "site"))
+    assert len(joined.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined, capsys)
