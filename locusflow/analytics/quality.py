@@ -8,6 +8,7 @@ from locusflow.functions.genotypes import CARRIER_ZYGOSITIES, diploid_copies, is
 from locusflow.functions.text import first_label, is_in
 from locusflow.operators.genotypes import explode_calls
 from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.parallel import lookup_side
 
 _TRANSITIONS = ("A>G", "G>A", "C>T", "T>C")
 _TRANSVERSIONS = ("A>C", "C>A", "A>T", "T>A", "C>G", "G>C", "G>T", "T>G")
@@ -121,7 +122,7 @@ def caller_concordance(merged: DataFrame, sv_files: DataFrame) -> DataFrame:
     )
     ran = summarize(sv_files, ["set_id"], ran="collect_set(caller)")
     pairs = (
-        events.join(ran, "set_id")
+        events.join(lookup_side(ran), "set_id")
         .selectExpr("*", "explode(callers) AS caller_a")
         .selectExpr("*", "explode(array_remove(ran, caller_a)) AS caller_b")
     )

@@ -7,6 +7,7 @@ from locusflow.operators.effects import severity, term_bit, term_list
 from locusflow.operators.keyed import ALLELE
 from locusflow.operators.transcripts import GENE_SOURCES
 from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.parallel import lookup_side
 from locusflow.runtime.scratch import materialize
 
 INTERGENIC_KEY = "__intergenic__"
@@ -115,7 +116,7 @@ def cross_reference_groups(exon_rows: DataFrame) -> DataFrame:
     )
     members = materialize(members, "members")
     groups = summarize(members, ["component"], group_id="min(gene_id)", group_size="count(*)")
-    return members.join(groups, "component").selectExpr(
+    return members.join(lookup_side(groups), "component").selectExpr(
         "release",
         "gene_id",
         "group_id",

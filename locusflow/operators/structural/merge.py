@@ -19,6 +19,7 @@ from locusflow.operators.structural.describe import IS_POINT
 from locusflow.operators.structural.grid import home_cell, overlap_slack, partner_cells
 from locusflow.options import SvOptions
 from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.parallel import lookup_side
 from locusflow.runtime.scratch import materialize
 
 MERGE_ORDER = "struct(file_rank, file_id, start, `end`, line_no, is_mate, allele_no)"
@@ -72,7 +73,7 @@ def merge_calls(svs: DataFrame, sv_files: DataFrame, options: SvOptions) -> Data
     radius = options.breakend_radius
     matching = _Matching(options.min_overlap, -1 if radius is None else 2 * radius)
     calls = derive(
-        svs.join(multi_caller_sets(sv_files), "set_id", "left"),
+        svs.join(lookup_side(multi_caller_sets(sv_files)), "set_id", "left"),
         multi_caller="multi_caller IS NOT NULL",
         _orientation="coalesce(pe_orientation, '')",
         _call=f"struct({MERGE_ORDER} AS turn, start, pos2, sv_uuid AS id)",
@@ -154,7 +155,7 @@ def _with_rivals(calls: DataFrame, kept: DataFrame, matching: _Matching) -> Data
         kept.selectExpr("*", f"explode({cells}) AS _cell"), key, _rivals="collect_list(_call)"
     )
     placed = derive(calls, _cell=home_cell("_call.start", "_call.pos2", matching.slack("_call")))
-    return placed.join(nearby, key, "left").drop("_cell")
+    return placed.join(lookup_side(nearby), key, "left").drop("_cell")
 
 
 def survivor_sources(merged: DataFrame, source: str) -> DataFrame:

@@ -17,6 +17,7 @@ from locusflow.operators.intervals import without_overlaps
 from locusflow.operators.keyed import CONTIG
 from locusflow.operators.structural.grid import home_cell, overlap_slack, partner_cells
 from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.parallel import lookup_side
 from locusflow.runtime.scratch import materialize
 
 _KIND = [*CONTIG, "sv_type"]
@@ -84,13 +85,8 @@ def cluster_calls(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     near = _nearby_cliques(spans.withColumnRenamed("clique", "a"), calls, min_overlap)
     near = near.where("a < clique").withColumnRenamed("clique", "b")
 
-    certain = near.where("wholly").selectExpr("a", "b").distinct()
-    others = spans.selectExpr("clique", "start AS other_start", "`end` AS other_end")
-    witnessed = near.join(certain, ["a", "b"], "left_anti").join(
-        others,
-        F.expr(f"b = clique AND {_matches('other_start', 'other_end', min_overlap)}"),
-        "left_semi",
-    )
+    certain = lookup_side(near.where("wholly").selectExpr("a", "b").distinct())
+    witnessed = _matching_a_member(near.join(certain, ["a", "b"], "left_anti"), calls, min_overlap)
     components = connected_components(union_all([certain, witnessed.selectExpr("a", "b")]))
 
     extent = {"start": "min(start)", "end": "max(`end`)"}
@@ -112,6 +108,17 @@ def cluster_calls(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     return clusters.selectExpr("member.*", *_KIND, "start", "end", "n_calls", "n_sets")
 
 
+def _matching_a_member(borderline: DataFrame, spans: DataFrame, min_overlap: float) -> DataFrame:
+    """The probes that match some span of clique ``b``. A probe meets each start, not each span."""
+    columns = summarize(
+        spans, ["clique", "start AS at_start"], ends="sort_array(collect_set(`end`))"
+    )
+    low, high = _matching_ends(min_overlap)
+    in_reach = f"{low} <= least(`end`, element_at(ends, -1)) AND {high} >= ends[0]"
+    found = f"exists(ends, other -> other >= {low} AND other <= {high})"
+    return borderline.join(columns, F.expr(f"b = clique AND {in_reach} AND {found}"), "left_semi")
+
+
 def with_other_case_count(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     """Add ``n_other_cases``: exactly how many other cases have a matching span of the same type."""
     calls = _with_clique(svs, min_overlap)
@@ -137,8 +144,8 @@ def _count_borderline_cases(
     are counted in one sweep over the ends, so a probe meets each start of a clique, not each span.
     """
     column = ["clique", "at_start"]
-    starts = spans.selectExpr("clique", "start AS at_start").distinct()
-    low, high = _matching_ends(Fraction(str(min_overlap)))
+    starts = lookup_side(spans.selectExpr("clique", "start AS at_start").distinct())
+    low, high = _matching_ends(min_overlap)
     ranges = derive(borderline.join(starts, "clique"), low=low, high=high).where(
         "low <= least(`end`, end_hi) AND high >= end_lo"
     )
@@ -164,13 +171,13 @@ def _count_borderline_cases(
     )
 
 
-def _matching_ends(min_overlap: Fraction) -> tuple[str, str]:
+def _matching_ends(min_overlap: float) -> tuple[str, str]:
     """The least and greatest end with which a span from ``at_start`` matches the probe.
 
     The least end makes the shared part large enough for both the probe and the span. Beyond the
     greatest, the span is too long for the part that it can share.
     """
-    p, q = min_overlap.as_integer_ratio()
+    p, q = Fraction(min_overlap).limit_denominator(10**6).as_integer_ratio()
     shared_from = "greatest(at_start, start)"
     spare = max(q - p, 1)
     enough_for_probe = f"{shared_from} - 1 + ({p} * {_LENGTH} + {q - 1}) DIV {q}"

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.runtime.scratch import materialize
+
 _SINGLE_TASK_BYTES = 4096
 
 
@@ -28,6 +30,15 @@ def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     return estimated_bytes(rows) <= allowance * _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def lookup_side(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to rows among which its key may be hot.
+
+    A small one will be broadcast. A large one is written first: Spark cannot split a hot key in a
+    join that inherits its partitioning from an aggregation.
+    """
+    return per_key if fits_broadcast(per_key) else materialize(per_key, "lookup")
+
+
 def useful_tasks(rows: DataFrame) -> int:
     """How many of the cluster's cores a written table can keep busy.
 
