@@ -13,11 +13,13 @@ WITH hits AS (
     WHERE kept
 ), genes AS (
     SELECT case_id, set_id, sv_uuid, gene_key,
-        min(hit) FILTER (gene_source = 'refseq') AS r, min(hit) FILTER (gene_source = 'ensembl') AS e
+        min(hit) FILTER (gene_source = 'refseq') AS r, min(hit)
+            FILTER (gene_source = 'ensembl') AS e
     FROM hits GROUP BY ALL
 ), per_sv AS (
     SELECT set_id, sv_uuid, min(r) AS only_r, min(e) AS only_e,
-        min(gene_key) FILTER (r IS NOT NULL) AS first_r, min(gene_key) FILTER (e IS NOT NULL) AS first_e,
+        min(gene_key) FILTER (r IS NOT NULL) AS first_r, min(gene_key)
+            FILTER (e IS NOT NULL) AS first_e,
         count(r) = 1 AND count(e) > 0 AS r_joins, count(e) = 1 AND count(r) > 1 AS e_joins
     FROM genes GROUP BY ALL
 ), paired AS (
@@ -31,6 +33,7 @@ SELECT case_id, set_id, sv_uuid,
     r.gene_id AS refseq_gene_id, r.accession AS refseq_transcript_id,
     coalesce(r.coding, false) AS refseq_transcript_coding, coalesce(r.effects, []) AS refseq_effect,
     e.gene_id AS ensembl_gene_id, e.accession AS ensembl_transcript_id,
-    coalesce(e.coding, false) AS ensembl_transcript_coding, coalesce(e.effects, []) AS ensembl_effect,
+    coalesce(e.coding, false) AS ensembl_transcript_coding,
+    coalesce(e.effects, []) AS ensembl_effect,
     gene_key
 FROM paired

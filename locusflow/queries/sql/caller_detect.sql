@@ -2,7 +2,8 @@ SELECT file_id, CASE
     WHEN list_has_all(marks, ['MELTv', 'FILTER hDP']) THEN 'MELT'
     WHEN list_has_all(marks, ['GenerateSVCandidates']) THEN 'MANTA'
     WHEN list_has_all(marks, ['FILTER LowQual', 'INFO CT', 'INFO IMPRECISE']) THEN 'DELLY2_SV'
-    WHEN list_has_all(marks, ['##DRAGENVersion', '##DRAGENCommandLine', 'FILTER cnvBinSupportRatio'])
+    WHEN list_has_all(marks,
+        ['##DRAGENVersion', '##DRAGENCommandLine', 'FILTER cnvBinSupportRatio'])
         THEN 'DRAGEN_CNV'
     WHEN list_has_all(marks, ['DRAGEN', 'FILTER MinQUAL', 'INFO MATEID']) THEN 'DRAGEN_SV'
     WHEN list_has_all(marks, ['FORMAT QSE', 'FORMAT QSS']) THEN 'GATK_GCNV'

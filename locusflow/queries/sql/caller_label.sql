@@ -15,7 +15,8 @@ SELECT file_id, caller, caller || 'v' || CASE
     WHEN caller = 'XHMM' THEN '2016_01_04.cc14e52'
     WHEN caller IN ('GATK_GCNV', 'GENERIC') THEN 'UNKNOWN'
     ELSE coalesce(
-        arg_min(regexp_extract(text, pattern, 1), place) FILTER (regexp_matches(text, pattern)), 'null'
+        arg_min(regexp_extract(text, pattern, 1), place) FILTER (regexp_matches(text, pattern)),
+        'null'
     ) END AS label
 FROM caller_detect LEFT JOIN patterns USING (caller) LEFT JOIN clues USING (file_id)
 GROUP BY file_id, caller

@@ -9,7 +9,8 @@ WITH RECURSIVE names AS (
 ), visits AS MATERIALIZED (
     SELECT file_id, line_no, allele_no, id,
         row_number() OVER (PARTITION BY file_id, line_no, allele_no ORDER BY id) AS turn,
-        min(hit) FILTER (gene_source = 'refseq') AS r, min(hit) FILTER (gene_source = 'ensembl') AS e
+        min(hit) FILTER (gene_source = 'refseq') AS r, min(hit)
+            FILTER (gene_source = 'ensembl') AS e
     FROM names WHERE id IS NOT NULL GROUP BY file_id, line_no, allele_no, id
 ), walk AS (
     SELECT *, false AS skipped, [r.gene_id, r.alt_gene_id, e.gene_id, e.alt_gene_id] AS done
@@ -25,8 +26,10 @@ WITH RECURSIVE names AS (
     FROM walk WHERE NOT skipped
     UNION ALL
     SELECT file_id, line_no, allele_no, '__intergenic__',
-        max(gene_id) FILTER (gene_source = 'refseq'), max(accession) FILTER (gene_source = 'refseq'),
-        max(gene_id) FILTER (gene_source = 'ensembl'), max(accession) FILTER (gene_source = 'ensembl')
+        max(gene_id) FILTER (gene_source = 'refseq'), max(accession)
+            FILTER (gene_source = 'refseq'),
+        max(gene_id) FILTER (gene_source = 'ensembl'), max(accession)
+            FILTER (gene_source = 'ensembl')
     FROM nearest_transcript_join GROUP BY file_id, line_no, allele_no
 )
 SELECT file_id, line_no, allele_no, coalesce(id, '__none__') AS gene_key,

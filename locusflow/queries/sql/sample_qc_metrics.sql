@@ -8,5 +8,6 @@ SELECT case_id, sample_name,
     count(*) FILTER (carrier AND change IN ('AG', 'CT'))
         / nullif(count(*) FILTER (carrier AND change IN ('AC', 'AT', 'CG', 'GT')), 0) AS ts_tv,
     avg(dp) FILTER (carrier) AS mean_dp
-FROM (SELECT *, least(reference, alternative) || greatest(reference, alternative) AS change FROM cohort)
+FROM (SELECT *, least(reference, alternative) || greatest(reference, alternative) AS change
+FROM cohort)
 GROUP BY ALL

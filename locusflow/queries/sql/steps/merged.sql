@@ -15,7 +15,8 @@ WITH RECURSIVE queue AS MATERIALIZED (
         ) USING (set_id)
     )
 ), walk(group_id, turn, survivor_uuid, survivors) AS (
-    SELECT group_id, turn, sv_uuid, [{start: start, pos2: pos2, id: sv_uuid}] FROM queue WHERE turn = 1
+    SELECT group_id, turn, sv_uuid, [{start: start, pos2: pos2, id: sv_uuid}] FROM queue
+    WHERE turn = 1
     UNION ALL
     SELECT group_id, turn, coalesce(best.id, sv_uuid),
         survivors || if(best IS NULL, [{start: start, pos2: pos2, id: sv_uuid}], [])

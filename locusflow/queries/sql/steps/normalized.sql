@@ -1,6 +1,7 @@
 -- The raw alleles, normalised one base at a time. "flank" is the unbroken sequence before "start".
 WITH RECURSIVE stretches AS (
-    SELECT release, chrom, min(pos) AS lo, max(pos) AS hi, string_agg(base, '' ORDER BY pos) AS bases
+    SELECT release, chrom, min(pos) AS lo, max(pos) AS hi,
+        string_agg(base, '' ORDER BY pos) AS bases
     FROM (
         SELECT *, pos - row_number() OVER (PARTITION BY release, chrom ORDER BY pos) AS stretch
         FROM genome_bases

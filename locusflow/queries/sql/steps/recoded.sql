@@ -4,7 +4,8 @@ SELECT *, if(
 ) AS gt
 FROM (
     SELECT *, [
-        if(regexp_full_match(piece, '[0-9]+'), if(TRY_CAST(piece AS INT) = allele_no, '1', '0'), '.')
+        if(regexp_full_match(piece, '[0-9]+'), if(TRY_CAST(piece AS INT) = allele_no, '1', '0'),
+            '.')
         FOR piece IN regexp_split_to_array(coalesce(cell['GT'], '.'), '[/|]')
     ] AS pieces
     FROM sample_cells JOIN (

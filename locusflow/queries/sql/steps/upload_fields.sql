@@ -7,7 +7,8 @@ SELECT *, CASE
     WHEN NOT regexp_full_match(f[2], '[0-9]{1,9}') THEN 'bad_pos'
     WHEN NOT regexp_full_match(f[4], '[ACGTNacgtn]+') THEN 'bad_ref'
     WHEN f[6] != '.' AND NOT (
-        regexp_full_match(f[6], '[-+0-9.eE]+') AND coalesce(isfinite(TRY_CAST(f[6] AS DOUBLE)), false)
+        regexp_full_match(f[6], '[-+0-9.eE]+')
+        AND coalesce(isfinite(TRY_CAST(f[6] AS DOUBLE)), false)
     ) THEN 'bad_qual'
     ELSE 'ok' END AS verdict
 FROM (

@@ -1,5 +1,6 @@
 WITH stated AS (
-    SELECT n.*, info_text, info_ints, if(n.kind = 'exac' AND alt_alleles NOT LIKE '%,%', 2, 0) AS rather
+    SELECT n.*, info_text, info_ints,
+        if(n.kind = 'exac' AND alt_alleles NOT LIKE '%,%', 2, 0) AS rather
     FROM normalized AS n JOIN info_records USING (file_id, line_no)
     WHERE n.kind != 'small_variants' AND greatest(len(reference), len(alternative)) <= 1000
     QUALIFY row_number() OVER (
@@ -28,6 +29,7 @@ SELECT if(kind LIKE 'gnomad%', kind[:-2], kind) || '_var' AS table_name,
     END, 0) AS het,
     hom, hemi,
     coalesce([
-        x FOR x IN [TRY_CAST(string_split(info_text['AF'], ',')[allele_no] AS DOUBLE)] IF isfinite(x)
+        x FOR x IN [TRY_CAST(string_split(info_text['AF'], ',')[allele_no]
+            AS DOUBLE)] IF isfinite(x)
     ][1], 0) AS af
 FROM counted

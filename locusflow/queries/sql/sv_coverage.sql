@@ -1,6 +1,8 @@
 WITH weighted AS (
-    SELECT s.file_id, s.line_no, s.allele_no, c.sample_name, t.file_id IS NOT NULL AS tracked, cv, mq,
-        (least(s."end", w."end") - greatest(s.start, w.start) + 1) / (w."end" - w.start + 1) AS weight
+    SELECT s.file_id, s.line_no, s.allele_no, c.sample_name, t.file_id IS NOT NULL AS tracked, cv,
+        mq,
+        (least(s."end", w."end") - greatest(s.start, w.start) + 1) / (w."end" - w.start + 1)
+            AS weight
     FROM sv_describe AS s
     JOIN info_records AS r USING (file_id, line_no)
     JOIN sample_cells AS c USING (file_id, line_no)

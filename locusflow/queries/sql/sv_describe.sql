@@ -3,7 +3,8 @@ SELECT file_id, line_no, allele_no, set_id, bare AS chromosome, pos AS start,
         END AS "end",
     sv_type, alt,
     if(sv_type = 'BND',
-        regexp_replace(regexp_replace(target.contig, '^chr', ''), '^M$', 'MT'), bare) AS chromosome2,
+        regexp_replace(regexp_replace(target.contig, '^chr', ''), '^M$', 'MT'), bare)
+            AS chromosome2,
     if(sv_type = 'BND', TRY_CAST(target.pos AS BIGINT), "end") AS pos2,
     CASE WHEN sv_type != 'BND' THEN MAP {'DEL': '3to5', 'DUP': '5to3', 'INV': '3to3'}[sv_type]
         WHEN contains(alt, '[') THEN '3to5' WHEN alt[1] = ']' THEN '5to3' ELSE '3to3'

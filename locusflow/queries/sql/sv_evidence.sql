@@ -1,13 +1,16 @@
 WITH fields AS (
     SELECT *, caller = 'DELLY2_SV' AS delly, caller IN ('MANTA', 'DRAGEN_SV') AS manta,
         caller = 'DRAGEN_CNV' AS dragen, caller = 'GATK_GCNV' AS gcnv, caller = 'MELT' AS melt,
-        map_from_entries([(k, coalesce(ints[k], 0)) FOR k IN ['DR', 'DV', 'RR', 'RV', 'BC', 'CN', 'NP']])
+        map_from_entries([(k, coalesce(ints[k], 0))
+        FOR k IN ['DR', 'DV', 'RR', 'RV', 'BC', 'CN', 'NP']])
             AS n,
         map_from_entries([(k, [
-            coalesce(TRY_CAST(regexp_extract(string_split(cell[k], ',')[i], '^[+-]?[0-9]+$') AS INT), 0)
+            coalesce(TRY_CAST(regexp_extract(string_split(cell[k], ',')[i], '^[+-]?[0-9]+$')
+                AS INT), 0)
             FOR i IN [1, 2]
         ]) FOR k IN ['PR', 'SR', 'PE', 'AD']]) AS pair
-    FROM sv_describe JOIN recoded USING (file_id, line_no, allele_no) JOIN caller_detect USING (file_id)
+    FROM sv_describe JOIN recoded USING (file_id, line_no, allele_no)
+    JOIN caller_detect USING (file_id)
 )
 SELECT file_id, line_no, allele_no, sample_name, caller, gt,
     coalesce(string_split(nullif(cell['FT'], 'PASS'), ';'), []) AS ft,

@@ -1,5 +1,6 @@
 SELECT file_id, place::INT AS header_no,
-    CASE WHEN line LIKE '#CHROM%' THEN 'CHROM' WHEN line LIKE '##%' THEN split_part(line[3:], '=', 1)
+    CASE WHEN line LIKE '#CHROM%' THEN 'CHROM' WHEN line LIKE '##%' THEN split_part(line[3:], '=',
+        1)
         END AS header_key,
     CASE WHEN line LIKE '##%=%' THEN line[strpos(line, '=') + 1:] END AS header_value,
     CASE WHEN header_value LIKE '<ID=%' THEN regexp_extract(header_value, '<ID=([^,>]*)', 1)

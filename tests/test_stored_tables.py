@@ -1,6 +1,7 @@
 """Stored tables survive stops and replays, and an update touches only what it must."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,13 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert scratch_path(spark, "table").startswith(shared or "file:")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "table")
+
+
 def test_short_lived_scratch_removes_only_its_own_tables(spark):
     lasting = materialize(spark.range(3), "lasting")
     with short_lived_scratch(spark):
