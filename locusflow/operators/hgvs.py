@@ -134,7 +134,7 @@ def _protein_change() -> str:
 
 
 def _name_of_difference() -> str:
-    """How ``new_protein`` differs from ``old_protein``; null if they cannot be compared.
+    """How ``new_protein`` differs from ``old_protein``; null if that cannot be told.
 
     Both begin after ``skipped`` codons. They agree in their first ``same`` residues and in their
     last ``same_tail``.
@@ -163,6 +163,7 @@ def _name_of_difference() -> str:
             THEN concat({first_change}, {new}, 'ext*', {stop_at(f"{n_new} - 1")})
         WHEN {new} = '*' AND gained != '' THEN concat({first_change}, '*')
         WHEN {GROWTH} % 3 != 0 THEN concat({first_change}, {new}, 'fs*', {stop_at(n_new)})
+        WHEN endswith(lost, '*') AND NOT endswith(new_protein, '*') THEN NULL
         WHEN 3 * (length(new_protein) - length(old_protein)) < {GROWTH}
             THEN concat({first_change}, 'delins', gained)
         WHEN gained = '' THEN concat('p.', {lost_span}, 'del')

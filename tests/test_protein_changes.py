@@ -34,7 +34,8 @@ EXAMPLES = {
     "p.*16Qext*3": (122, 124, "CAG"),
     "p.0?": (17, 19, "A"),
     "p.=": (71, 73, "TTA"),
-    "p.?": (38, 43, "T"),
+    "p.? across a splice site": (38, 43, "T"),
+    "p.? with no stop codon left": (118, 133, "T"),
 }
 
 _DESCRIPTION = re.compile(
@@ -67,7 +68,7 @@ def described(spark):
 @pytest.mark.parametrize("strand", ["plus", "minus"])
 @pytest.mark.parametrize("description", EXAMPLES)
 def test_example(described, description, strand):
-    assert described[description, strand] == description
+    assert described[description, strand] == description.split()[0]
 
 
 def translated(bases, chrom):
