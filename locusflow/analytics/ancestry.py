@@ -23,7 +23,6 @@ from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, write_and_read
 
 _BLOCK_SIZE = 8
-_MAX_STEPS = 30
 # A component has converged when its residual is this share of the greatest variance.
 _TOLERANCE = 0.03
 # Directions with less than this share of a block's squared length are rounding noise.
@@ -97,6 +96,7 @@ def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
     Each marker's row holds its entries of all orthonormal Lanczos vectors so far in ``basis``, and
     of the covariance times the newest block in ``image``. The next block is what the image has
     beyond the basis. The eigenvectors are taken from the covariance ``projected`` on the basis.
+    Steps go on until both have converged, which they have at the latest when nothing is left over.
     """
     marker = f"xxhash64({', '.join(ALLELE)})"
     matrix = materialize(
@@ -114,7 +114,7 @@ def _leading_weights(carried: DataFrame, markers: DataFrame) -> DataFrame:
     overlap = np.zeros((0, _BLOCK_SIZE))
     orthonormalizer = _orthonormalizer(gram, np.trace(gram))
 
-    for _ in range(_MAX_STEPS):
+    while True:
         n_old, width = len(projected), orthonormalizer.shape[1]
         block = _combine(
             "concat(basis, image)", np.vstack([-overlap @ orthonormalizer, orthonormalizer])
