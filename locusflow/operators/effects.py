@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from locusflow.functions.sequence import along_strand, subsequence, translate_codons
 from locusflow.functions.spans import overlaps
 from locusflow.functions.text import first_label, let
-from locusflow.operators.transcripts import nearby_transcripts, strand_span
+from locusflow.operators.transcripts import nearby_transcripts, strand_span, with_sequence_where
 from locusflow.options import DEFAULT_FLANK
 from locusflow.runtime.frames import derive, derive_once
 
@@ -91,7 +91,7 @@ def allele_transcript_pairs(
         f"if({inserts}, start + 1, `end`)",
     )
     placed = derive(
-        nearby_transcripts(alleles, transcripts, flank),
+        nearby_transcripts(alleles, transcripts.drop("spliced"), flank),
         inside=overlaps("start", "`end`", "tx_start", "tx_end"),
         ref_lo=ref_lo,
         ref_hi=ref_hi,
@@ -149,18 +149,17 @@ def with_region_terms(pairs: DataFrame) -> DataFrame:
     return derive_once(pairs, region_terms=terms)
 
 
-def with_coding_effect(pairs: DataFrame) -> DataFrame:
+def with_coding_effect(pairs: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Add ``coding_effect``, null outside coding sequence, and with it the final ``terms``.
 
-    Needs ``region_terms`` and the transcript's ``spliced`` sequence. A substitution also gets
+    Needs ``region_terms``. Coding hits get the ``spliced`` sequence, and a substitution also gets
     ``codons``: the ``number`` of the first codon that it touches, and the ``old`` and ``new``
     residues of all. The genome, not REF, gives the bases before the change.
     """
     in_cds = has_term("region_terms", "coding_sequence_variant")
     translated = derive(
-        pairs,
+        with_sequence_where(pairs, transcripts, in_cds),
         codons=f"if({in_cds} AND {GROWTH} = 0, {_changed_codons()}, NULL)",
-        spliced=f"if({in_cds}, spliced, NULL)",
     )
 
     def stop_only_in(residues: str, other: str) -> str:
@@ -216,9 +215,8 @@ def predict_effects(
     alleles: DataFrame, transcripts: DataFrame, flank: int = DEFAULT_FLANK
 ) -> DataFrame:
     """Each allele once per transcript near it, with its region terms and coding effect."""
-    return with_coding_effect(
-        with_region_terms(allele_transcript_pairs(alleles, transcripts, flank))
-    )
+    pairs = with_region_terms(allele_transcript_pairs(alleles, transcripts, flank))
+    return with_coding_effect(pairs, transcripts)
 
 
 def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
@@ -226,4 +224,5 @@ def coding_pairs(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     pairs = with_region_terms(
         allele_transcript_pairs(alleles, transcripts.where("coding"), TOUCHING_FLANK)
     )
-    return with_coding_effect(pairs.where(has_term("region_terms", "coding_sequence_variant")))
+    in_cds = pairs.where(has_term("region_terms", "coding_sequence_variant"))
+    return with_coding_effect(in_cds, transcripts)

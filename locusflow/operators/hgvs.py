@@ -13,7 +13,7 @@ from locusflow.functions.sequence import (
 )
 from locusflow.functions.spans import overlaps
 from locusflow.functions.text import let
-from locusflow.operators.effects import GROWTH, SHARES_FIRST_BASE, has_term
+from locusflow.operators.effects import SHARES_FIRST_BASE, has_term
 from locusflow.runtime.frames import derive
 
 IS_SNV = "(length(reference) = 1 AND length(alternative) = 1)"
@@ -89,10 +89,8 @@ def with_hgvs_p(pairs: DataFrame) -> DataFrame:
         WHEN coding_effect IS NULL
             THEN if({has_term("region_terms", *_SPLICE_TERMS)} AND {in_intron}, 'p.?', 'p.=')
         WHEN {IS_SNV} THEN {of_snv}
-        WHEN hit_lo < cds_lo AND {_N_REMOVED} > 0 THEN 'p.0?'
-        WHEN {_N_REMOVED} = 0 AND (hit_lo < cds_lo OR hit_hi > cds_hi) AND NOT {in_intron}
-            THEN 'p.='
-        ELSE coalesce({_protein_change()}, 'p.?') END"""
+        WHEN {_N_REMOVED} = 0 AND (hit_lo < cds_lo OR hit_hi > cds_hi) THEN 'p.='
+        ELSE coalesce({_protein_change()}, if(hit_lo < cds_lo, 'p.0?', 'p.?')) END"""
     return derive(pairs, hgvs_p=hgvs_p)
 
 
@@ -100,24 +98,30 @@ def _protein_change() -> str:
     """Translate the transcript without and with a longer allele, and name the difference.
 
     Reading starts a few codons before the change, enough to recognise a duplication, and ends at
-    the next stop. The result is null unless the allele lies within one exon.
+    the next stop. The result is null unless the allele lies within one exon, or is inserted at its
+    edge, which leaves the splice site whole.
     """
 
     def protein(bases: str) -> str:
         return f"concat(lead_in, {translate_codons(through_first_stop(bases, 'chrom'), 'chrom')})"
 
+    inserts = f"if({_N_REMOVED} = 0, 1, 0)"
     read_from = "int(utr5_length + 3 * skipped + 1)"
     codon_start = "int(kept_bases - (kept_bases - utr5_length) % 3 + 1)"
     changed = f"""concat(
         {subsequence("spliced", codon_start, f"kept_bases - {codon_start} + 1")},
-        {_INSERTED},
-        {subsequence("spliced", f"kept_bases + {_N_REMOVED} + 1")})"""
+        put_in,
+        {subsequence("spliced", "kept_bases + n_replaced + 1")})"""
     # After a frameshift only the first difference matters, so the old protein is cut short.
-    old_length = f"if({GROWTH} % 3 = 0, octet_length(spliced), 3 * length(new_protein) + 3)"
-    stop_remains = f"3 * (length(new_protein) - length(old_protein)) = {GROWTH}"
+    old_length = "if(growth % 3 = 0, octet_length(spliced), 3 * length(new_protein) + 3)"
+    stop_remains = "3 * (length(new_protein) - length(old_protein)) = growth"
     change = let(
         _name_of_difference(),
-        kept_bases=f"int(s.before + hit_lo - s.lo + if({_N_REMOVED} = 0, 1, 0))",
+        untouched=f"int(s.before + hit_lo - s.lo + {inserts})",
+        kept_bases="int(greatest(untouched, utr5_length))",
+        n_replaced=f"{_N_REMOVED} - (kept_bases - untouched)",
+        put_in=_coding_part_of_new_bases(),
+        growth="length(put_in) - n_replaced",
         skipped="int(greatest((kept_bases - utr5_length - length(alternative)) DIV 3 - 1, 0L))",
         lead_in=translate_codons(
             subsequence("spliced", read_from, f"{codon_start} - {read_from}"), "chrom"
@@ -129,8 +133,22 @@ def _protein_change() -> str:
             if({stop_remains}, {shared_suffix_length("old_protein", "new_protein")}, 0),
             length(old_protein) - same, length(new_protein) - same)""",
     )
-    exon = "filter(segments, s -> s.is_exon AND s.lo <= hit_lo AND hit_hi <= s.hi)"
-    return f"get(transform({exon}, s -> {change}), 0)"
+    inside = f"s.lo - {inserts} <= hit_lo AND hit_hi <= s.hi + {inserts}"
+    return f"get(transform(filter(segments, s -> s.is_exon AND {inside}), s -> {change}), 0)"
+
+
+def _coding_part_of_new_bases() -> str:
+    """The bases that replace the ``n_replaced`` coding ones, of an allele that may begin before.
+
+    Such an allele can leave a start codon in frame with what follows it. Otherwise, reading begins
+    as far into the transcript as it did.
+    """
+    in_frame = f"right(concat({subsequence('spliced', '1', 'untouched')}, {_INSERTED}), n_replaced)"
+    following = subsequence("spliced", "kept_bases + n_replaced + 1", "3")
+    start_codon = subsequence("spliced", "kept_bases + 1", "3")
+    starts_in_frame = f"startswith(concat({in_frame}, {following}), {start_codon})"
+    return f"""if(kept_bases > untouched AND {starts_in_frame},
+        {in_frame}, substring({_INSERTED}, kept_bases - untouched + 1))"""
 
 
 def _name_of_difference() -> str:
@@ -162,9 +180,9 @@ def _name_of_difference() -> str:
         WHEN {old} = '*' AND lost != ''
             THEN concat({first_change}, {new}, 'ext*', {stop_at(f"{n_new} - 1")})
         WHEN {new} = '*' AND gained != '' THEN concat({first_change}, '*')
-        WHEN {GROWTH} % 3 != 0 THEN concat({first_change}, {new}, 'fs*', {stop_at(n_new)})
+        WHEN growth % 3 != 0 THEN concat({first_change}, {new}, 'fs*', {stop_at(n_new)})
         WHEN endswith(lost, '*') AND NOT endswith(new_protein, '*') THEN NULL
-        WHEN 3 * (length(new_protein) - length(old_protein)) < {GROWTH}
+        WHEN 3 * (length(new_protein) - length(old_protein)) < growth
             THEN concat({first_change}, 'delins', gained)
         WHEN gained = '' THEN concat('p.', {lost_span}, 'del')
         WHEN lost = '' AND endswith(left(old_protein, same), gained)

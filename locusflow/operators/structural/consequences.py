@@ -1,44 +1,97 @@
-"""Finer consequences of structural variants for a transcript's reading frame and splicing."""
+"""Finer consequences of structural variants for a transcript's reading frame and splicing.
+
+An SV is first restated as an edit of the spliced sequence: the exon bases that it hits get a
+``replacement``. The terms for the protein follow from translating the edited codons.
+"""
 
 from pyspark.sql import DataFrame
 
-from locusflow.functions.sequence import is_bases, translate_codons
+from locusflow.functions.sequence import (
+    along_strand,
+    is_bases,
+    subsequence,
+    translate_codons,
+    upper_bases,
+)
 from locusflow.functions.spans import overlaps, shared_positions
-from locusflow.operators.transcripts import nearby_transcripts, strand_span
-from locusflow.runtime.frames import derive
+from locusflow.operators.transcripts import nearby_transcripts, strand_span, with_sequence_where
+from locusflow.runtime.frames import derive, derive_once
 
 _WHOLE = "(sv_lo <= tx_lo AND sv_hi >= tx_hi AND sv_type NOT IN ('BND', 'INS'))"
 _INTERNAL = "(sv_lo > tx_lo AND sv_hi < tx_hi)"
-# Inverted exons are skipped by splicing, so an inversion within a transcript acts as a deletion.
-_REMOVES = f"(NOT {_WHOLE} AND (sv_type = 'DEL' OR sv_type = 'INV' AND {_INTERNAL}))"
-_HITS_START = "(coding_bases > 0 AND coding_before < 3)"
-_HITS_STOP = "(coding_bases > 0 AND coding_before + coding_bases > cds_length - 3)"
-_INSIDE_FRAME = f"(coding_bases > 0 AND NOT {_HITS_START} AND NOT {_HITS_STOP})"
-
-# How many bases the coding sequence gains, where that is known and the start and stop remain.
-# A duplication is taken to be in tandem.
-_GROWTH = f"""if({_INSIDE_FRAME}, CASE
-    WHEN {_REMOVES} THEN -coding_bases
-    WHEN sv_type = 'DUP' THEN coding_bases
-    WHEN sv_type = 'INS' AND {is_bases("alt")} THEN length(alt) - length(ref_allele) END, NULL)"""
+_IN_ONE_EXON = "exists(exons_hit, s -> s.lo <= sv_lo AND sv_hi <= s.hi)"
+_TURNS = f"(sv_type = 'INV' AND {_INTERNAL} AND {_IN_ONE_EXON})"
+# Splicing skips what is inverted together with a splice site, as if it were deleted.
+_REMOVES = f"(NOT {_WHOLE} AND (sv_type = 'DEL' OR sv_type = 'INV' AND {_INTERNAL} AND NOT turns))"
+_INTERRUPTS = (
+    "(sv_type = 'INS' AND size(exons_hit) > 0 AND coding_before BETWEEN 1 AND cds_length - 1)"
+)
+_HITS_START = "(in_cds AND coding_before < 3)"
+_HITS_STOP = "(in_cds AND coding_before + coding_bases > cds_length - 3)"
+
+
+def _replacement() -> str:
+    """What stands in place of the exon bases that are hit; null if that is not known."""
+
+    def spelt(n_bases: str) -> str:
+        return along_strand(upper_bases(f"substring(alt, 2, {n_bases})"), "strand")
+
+    hit = subsequence("spliced", "exon_before + 1", "exon_bases")
+    return f"""CASE
+        WHEN turns THEN {along_strand(hit, "'-'")}
+        WHEN removes THEN if({is_bases("alt")} AND {_IN_ONE_EXON}, {spelt("length(alt)")}, '')
+        WHEN sv_type = 'DUP' THEN repeat({hit}, 2)
+        WHEN sv_type = 'INS' AND {is_bases("alt")} AND length(alt) > length(ref_allele)
+            THEN {spelt("length(alt) - length(ref_allele)")} END"""
+
+
+def _residues(sequence: str, coding_offset: str, n_bases: str) -> str:
+    codons = subsequence(sequence, f"int(utr5_length + {coding_offset} + 1)", f"int({n_bases})")
+    return translate_codons(codons, "chrom")
+
+
+def _loses_codon(coding_offset: str) -> str:
+    """Whether a codon that is hit is gone or reads otherwise. A duplication leaves one copy."""
+    old, new = (_residues(sequence, coding_offset, "3") for sequence in ("spliced", "edited"))
+    return f"(removes OR (turns OR sv_type = 'INS') AND {old} IS DISTINCT FROM {new})"
+
+
+def _with_protein_change(hits: DataFrame) -> DataFrame:
+    """Add the fate of both ends, the ``growth`` between them, and the residues that change."""
+    edited = derive_once(
+        hits,
+        edited=f"""if(in_cds, concat(
+            {subsequence("spliced", "1", "exon_before")},
+            {_replacement()},
+            {subsequence("spliced", "exon_before + exon_bases + 1")}), NULL)""",
+    )
+    judged = derive_once(
+        edited,
+        start_lost=f"{_HITS_START} AND {_loses_codon('0')}",
+        stop_lost=f"{_HITS_STOP} AND {_loses_codon('cds_length - 3')}",
+    )
+    between_ends = f"NOT {_HITS_STOP} AND (sv_type = 'INS' OR NOT {_HITS_START})"
+    growth = "octet_length(edited) - octet_length(spliced)"
+    grown = derive(
+        judged, growth=f"if(NOT start_lost AND (turns OR {between_ends}), {growth}, NULL)"
+    )
+    first = "(coding_before - coding_before % 3)"
+    n_bases = f"least((coding_before + coding_bases + 2) DIV 3 * 3, cds_length - 3) - {first}"
+    residues = {
+        "old_residues": _residues("spliced", first, n_bases),
+        "new_residues": _residues("edited", first, f"{n_bases} + growth"),
+    }
+    in_frame = {name: f"if(growth % 3 = 0, {value}, NULL)" for name, value in residues.items()}
+    return derive_once(grown, **in_frame).drop("edited", "spliced")
 
 
 def _breaks_splice_site(spliced_end: str, site_lo: str, site_hi: str) -> str:
     """Whether the SV destroys a splice site whose exon is, at least in part, still there."""
-    return f"""({_REMOVES} OR sv_type IN ('INS', 'BND')) AND exists(segments, s -> s.{spliced_end}
+    return f"""(removes OR sv_type IN ('INS', 'BND')) AND exists(segments, s -> s.{spliced_end}
         AND {overlaps("sv_lo", "sv_hi", site_lo, site_hi)} AND (sv_lo > s.lo OR sv_hi < s.hi))"""
 
 
-def _junction_is_stop() -> str:
-    """Whether the codon that forms across an in-frame junction is a stop."""
-    first, beyond = "coding_before", "coding_before + coding_bases"
-    leaves_at = f"int(utr5_length + if(growth < 0, {first}, {beyond}))"
-    resumes_at = f"int(utr5_length + if(growth < 0, {beyond}, {first}) + 1)"
-    phase = "int(coding_before % 3)"
-    codon = f"""concat(substring(spliced, {leaves_at} - {phase} + 1, {phase}),
-        substring(spliced, {resumes_at}, 3 - {phase}))"""
-    return f"{phase} > 0 AND {translate_codons(codon, 'chrom')} = '*'"
-
+_GAINS_STOP = "instr(new_residues, '*') NOT IN (0, instr(old_residues, '*'))"
 
 # All that apply are reported, in this order.
 _CONSEQUENCES = {
@@ -47,15 +100,18 @@ _CONSEQUENCES = {
     "feature_truncation": (
         f"sv_type = 'BND' OR sv_type IN ('DEL', 'INV') AND NOT {_WHOLE} AND NOT {_INTERNAL}"
     ),
-    "start_lost": f"{_REMOVES} AND {_HITS_START}",
-    "stop_lost": f"{_REMOVES} AND {_HITS_STOP}",
+    "start_lost": "start_lost",
+    "stop_lost": "stop_lost",
     "frameshift_variant": "growth % 3 != 0",
-    "stop_gained": f"growth % 3 = 0 AND sv_type != 'INS' AND {_junction_is_stop()}",
+    "stop_gained": _GAINS_STOP,
     "splice_acceptor_variant": _breaks_splice_site("spliced_lo", "s.lo - 2", "s.lo - 1"),
     "splice_donor_variant": _breaks_splice_site("spliced_hi", "s.hi + 1", "s.hi + 2"),
-    "exon_loss_variant": f"{_REMOVES} AND exists(exons_hit, s -> sv_lo <= s.lo AND s.hi <= sv_hi)",
+    "exon_loss_variant": "removes AND exists(exons_hit, s -> sv_lo <= s.lo AND s.hi <= sv_hi)",
     "inframe_deletion": "growth < 0 AND growth % 3 = 0",
     "inframe_insertion": "growth > 0 AND growth % 3 = 0",
+    "missense_variant": f"growth = 0 AND old_residues != new_residues AND NOT {_GAINS_STOP}",
+    "synonymous_variant": "growth = 0 AND old_residues = new_residues AND NOT stop_lost "
+    "AND NOT contains(old_residues, 'X')",
     "copy_number_change": "sv_type = 'CNV'",
     "partial_transcript_duplication": f"sv_type = 'DUP' AND NOT {_WHOLE} AND NOT {_INTERNAL}",
     "transcript_inversion": f"{_WHOLE} AND sv_type = 'INV'",
@@ -63,42 +119,63 @@ _CONSEQUENCES = {
 
 # If none of them applies, the place of the SV is all that can be said.
 _PLACE = """CASE
-    WHEN coding_bases > 0 THEN 'coding_sequence_variant'
+    WHEN in_cds THEN 'coding_sequence_variant'
     WHEN size(exons_hit) = 0 THEN 'intron_variant'
     WHEN NOT coding THEN 'non_coding_transcript_exon_variant'
-    WHEN sv_lo < cds_lo THEN '5_prime_UTR_variant'
+    WHEN sv_hi < cds_lo THEN '5_prime_UTR_variant'
     ELSE '3_prime_UTR_variant' END"""
 
 
-def coding_consequences(svs: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Each SV once per transcript that it shares a position with, and what becomes of that.
+def _placed(svs: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Pair SVs with transcripts, and count the exon and coding bases before and within them.
 
-    ``transcripts`` need their segments and sequence. Adds ``first_exon`` and ``last_exon`` among
-    those hit, the number of ``coding_bases`` hit, their ``first_codon`` and ``last_codon``, and
-    ``consequences``, which is never empty. An insertion counts at its start only.
+    The affected bases are ``sv_lo`` to ``sv_hi``. For an insertion that is the empty span at its
+    gap.
     """
-    sv_lo, sv_hi = strand_span("start", "`end`")
+
+    def exon_bases(lo: str, hi: str) -> str:
+        shared = shared_positions("s.lo", "s.hi", lo, hi)
+        return f"aggregate(segments, 0L, (n, s) -> n + if(s.is_exon, {shared}, 0L))"
 
     def coding_bases(lo: str, hi: str) -> str:
-        shared = shared_positions("s.lo", "s.hi", f"greatest({lo}, cds_lo)", f"least({hi}, cds_hi)")
-        return f"aggregate(segments, 0L, (n, s) -> n + if(coding AND s.is_exon, {shared}, 0L))"
+        return f"if(coding, {exon_bases(f'greatest({lo}, cds_lo)', f'least({hi}, cds_hi)')}, 0L)"
 
+    first = "CASE sv_type WHEN 'INS' THEN start + 1 ELSE least(start + 1, `end`) END"
+    sv_lo, sv_hi = strand_span(first, "`end`")
     spans = derive(svs, end="if(sv_type = 'INS', start, `end`)")
-    measured = derive(
-        derive(nearby_transcripts(spans, transcripts, flank=0), sv_lo=sv_lo, sv_hi=sv_hi),
-        exons_hit=(
-            f"filter(segments, s -> s.is_exon AND {overlaps('s.lo', 's.hi', 'sv_lo', 'sv_hi')})"
-        ),
+    pairs = nearby_transcripts(spans, transcripts.drop("spliced"), flank=0)
+    # An insertion at an exon's edge leaves the splice site whole, and so lengthens the exon.
+    touched = overlaps("s.lo", "s.hi", "least(sv_lo, sv_hi)", "greatest(sv_lo, sv_hi)")
+    return derive_once(
+        derive(pairs, sv_lo=sv_lo, sv_hi=sv_hi).where(overlaps("sv_lo", "sv_hi", "tx_lo", "tx_hi")),
+        exons_hit=f"filter(segments, s -> s.is_exon AND {touched})",
+        exon_before=f"int({exon_bases('tx_lo', 'sv_lo - 1')})",
+        exon_bases=f"int({exon_bases('sv_lo', 'sv_hi')})",
         coding_before=coding_bases("tx_lo", "sv_lo - 1"),
         coding_bases=coding_bases("sv_lo", "sv_hi"),
     )
+
+
+def coding_consequences(svs: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Each SV once per transcript that it changes, and what becomes of that.
+
+    As in VCF, the base at ``start`` only pads the event: a span begins after it, and an insertion
+    lies between it and the next base. A duplication is taken to be in tandem.
+
+    ``transcripts`` need their segments and sequence. Adds ``first_exon`` and ``last_exon`` among
+    those hit, the number of ``coding_bases`` hit (none by an insertion), the ``first_codon`` and
+    ``last_codon`` that change, and ``consequences``, which is never empty.
+    """
+    hits = derive(
+        _placed(svs, transcripts), in_cds=f"coding_bases > 0 OR {_INTERRUPTS}", turns=_TURNS
+    )
+    hits = with_sequence_where(derive(hits, removes=_REMOVES), transcripts, "in_cds")
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _CONSEQUENCES.items())
-    named = derive(derive(measured, growth=_GROWTH), found=f"concat_ws(',', {names})")
     return derive(
-        named,
+        derive(_with_protein_change(hits), found=f"concat_ws(',', {names})"),
         first_exon="array_min(exons_hit.number)",
         last_exon="array_max(exons_hit.number)",
-        first_codon="if(coding_bases > 0, coding_before DIV 3 + 1, NULL)",
-        last_codon="if(coding_bases > 0, (coding_before + coding_bases + 2) DIV 3, NULL)",
+        first_codon="if(in_cds, coding_before DIV 3 + 1, NULL)",
+        last_codon="if(in_cds, (coding_before + greatest(coding_bases, 1) + 2) DIV 3, NULL)",
         consequences=f"split(if(found = '', {_PLACE}, found), ',')",
     )

@@ -10,7 +10,9 @@ from locusflow.operators.genome import GAP, Genome
 from locusflow.operators.intervals import overlap_join
 from locusflow.operators.keyed import CONTIG
 from locusflow.options import DEFAULT_FLANK
-from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.frames import derive, summarize, union_all
+from locusflow.runtime.parallel import fits_broadcast
+from locusflow.runtime.scratch import materialize
 
 GENE_SOURCES = ("refseq", "ensembl")
 TRANSCRIPT = ["release", "gene_source", "accession"]
@@ -63,6 +65,21 @@ def with_spliced_sequence(models: DataFrame, genome: Genome) -> DataFrame:
     return derive(models.join(sequences, TRANSCRIPT), spliced=spliced)
 
 
+def with_sequence_where(pairs: DataFrame, transcripts: DataFrame, needed: str) -> DataFrame:
+    """Add the transcript's ``spliced`` sequence to the pairs that need it, and null to the others.
+
+    Sequences are long and few pairs need one, so they stay out of interval joins. Unless they can
+    be broadcast, only those pairs are shuffled to meet them.
+    """
+    sequences = transcripts.where("coding").selectExpr(*TRANSCRIPT, "spliced", "true AS _needed")
+    marked, key = derive(pairs, _needed=f"({needed}) IS TRUE"), [*TRANSCRIPT, "_needed"]
+    if fits_broadcast(transcripts):
+        return marked.join(sequences.hint("broadcast"), key, "left").drop("_needed")
+    marked = materialize(marked, "pairs")
+    served = marked.where("_needed").join(sequences.hint("merge"), key, "left")
+    return union_all([served, marked.where("NOT _needed")]).drop("_needed")
+
+
 def strand_span(start: str, end: str) -> tuple[str, str]:
     """A span in strand coordinates, which are negated on ``-`` and so always grow from 5' to 3'.
 

@@ -33,6 +33,13 @@ EXAMPLES = {
     "p.G5Rfs*?": (28, 28, "CC"),
     "p.*16Qext*3": (122, 124, "CAG"),
     "p.0?": (17, 19, "A"),
+    "p.0? from before the start": (15, 18, "G"),
+    "p.K2Q with its start codon rewritten": (16, 20, "GATGC"),
+    "p.K2Q behind a longer leader": (16, 20, "GGATGC"),
+    "p.K2Pfs*? with its start codon rewritten": (16, 20, "GATGCC"),
+    "p.= behind another leader": (15, 19, "TTTATG"),
+    "p.L9Pfs*? before a donor": (40, 40, "TC"),
+    "p.L9Tfs*? behind an acceptor": (70, 70, "GA"),
     "p.=": (71, 73, "TTA"),
     "p.? across a splice site": (38, 43, "T"),
     "p.? with no stop codon left": (118, 133, "T"),
@@ -81,17 +88,25 @@ def through_next_stop(residues, number):
 
 
 def proteins(allele, tx):
-    """The protein that a transcript gives without and with an allele."""
-    forward = reverse_complement if tx["strand"] == "-" else str
-    edited = {position: "" for position in range(allele["start"], allele["end"] + 1)}
+    """A transcript's protein without and with an allele; None if that is not in one exon."""
+    low, high = affected_bases(allele)[0], affected_bases(allele)[-1]
     anchored = allele["reference"][0] == allele["alternative"][0]
-    if anchored:
-        edited[allele["start"]] = forward(tx["base_at"].get(allele["start"], ""))
-    edited[affected_bases(allele)[0]] += allele["alternative"][anchored:]
-    positions = tx["positions"][tx["positions"].index(tx["cds"][0]) :]
-    before = "".join(tx["base_at"][p] for p in positions)
-    after = "".join(forward(edited[p]) if p in edited else tx["base_at"][p] for p in positions)
-    return translated(before, tx["chrom"]), translated(after, tx["chrom"])
+    inserts = anchored and len(allele["reference"]) == 1
+    if not any(start - inserts <= low and high <= end + inserts for start, end in tx["exons"]):
+        return None
+    forward = reverse_complement if tx["strand"] == "-" else str
+    bases = {position: forward(tx["base_at"][position]) for position in sorted(tx["positions"])}
+    before = forward("".join(bases.values()))
+    after = forward(
+        "".join(base for p, base in bases.items() if p < low + inserts)
+        + allele["alternative"][anchored:]
+        + "".join(base for p, base in bases.items() if p > high - inserts)
+    )
+    start = new_start = tx["positions"].index(tx["cds"][0])
+    if (high > tx["cds"][0]) if tx["strand"] == "-" else (low < tx["cds"][0]):
+        moved = max(start + len(after) - len(before), 0)
+        new_start = moved if after[moved:].startswith(before[start : start + 3]) else start
+    return translated(before[start:], tx["chrom"]), translated(after[new_start:], tx["chrom"])
 
 
 def assert_turns_into(description, old, new):
@@ -128,8 +143,19 @@ def test_applying_a_description_gives_the_changed_protein(results, tables):
 
     kinds = set()
     for row in rows:
-        if row["hgvs_p"] not in ("p.?", "p.0?", "p.="):
-            allele = alleles[key_of(row, RECORD_ALLELE)]
-            tx = transcripts[allele["release"], row["gene_source"], row["accession"]]
-            kinds.add(assert_turns_into(row["hgvs_p"], *proteins(allele, tx)))
+        allele = alleles[key_of(row, RECORD_ALLELE)]
+        tx = transcripts[allele["release"], row["gene_source"], row["accession"]]
+        if (both := proteins(allele, tx)) is None:
+            assert row["hgvs_p"] in ("p.?", "p.0?")
+            continue
+        old, new = (through_next_stop(protein, 1) for protein in both)
+        if row["hgvs_p"] == "p.=":
+            assert old == new
+        elif row["hgvs_p"] == "p.0?":
+            assert old[:1] != new[:1]
+        elif row["hgvs_p"] == "p.?":
+            ends = (through_next_stop(protein, len(tx["cds"]) // 3) for protein in both)
+            assert any("X" in protein or not protein.endswith("*") for protein in ends)
+        else:
+            kinds.add(assert_turns_into(row["hgvs_p"], *both))
     assert {"fs", "del", "delins"} <= kinds
