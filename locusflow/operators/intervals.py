@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from locusflow.functions.spans import join_bin, join_bins, overlaps
 from locusflow.operators.keyed import CONTIG
 from locusflow.runtime.frames import derive
-from locusflow.runtime.parallel import fits_broadcast
+from locusflow.runtime.parallel import broadcast_threshold, fits_broadcast
 
 Span = tuple[str, str]
 
+# Spark's threshold is meant for compressed files; rows as text are about this much larger.
+_TEXT_PER_FILE_BYTE = 8
+
 
 def overlap_join(
     left: DataFrame,
@@ -26,8 +29,9 @@ def overlap_join(
     kept only in the bin of its first shared position, so it comes once without a ``distinct``.
     Apart from ``on``, the two sides must have different column names.
 
-    ``right`` is broadcast if it is small, and otherwise both sides are shuffled. Spark is not left
-    to choose, because its estimates do not know how often a long span on the left is copied.
+    ``right`` is broadcast if it is small with all its copies, and otherwise both sides are
+    shuffled. Spark is not left to choose, because its estimates do not know how often a long span
+    is copied.
     """
 
     def binned(rows: DataFrame, span: Span) -> DataFrame:
@@ -35,7 +39,7 @@ def overlap_join(
         bins = f"explode({join_bins(start, end, bin_shift)}) AS _bin"
         return rows.where(f"{start} <= {end}").selectExpr("*", bins)
 
-    strategy = "broadcast" if fits_broadcast(right) else "merge"
+    strategy = "broadcast" if _copies_fit_broadcast(right, right_span, bin_shift) else "merge"
     first_shared_bin = join_bin(f"greatest({left_span[0]}, {right_span[0]})", bin_shift)
     return (
         binned(left, left_span)
@@ -45,6 +49,14 @@ def overlap_join(
     )
 
 
+def _copies_fit_broadcast(rows: DataFrame, span: Span, bin_shift: int) -> bool:
+    if not fits_broadcast(rows):
+        return False
+    n_copies = f"greatest({join_bin(span[1], bin_shift)} - {join_bin(span[0], bin_shift)} + 1, 0)"
+    (n_bytes,) = rows.selectExpr(f"sum({n_copies} * octet_length(string(struct(*))))").first()
+    return (n_bytes or 0) <= _TEXT_PER_FILE_BYTE * broadcast_threshold(rows)
+
+
 def without_overlaps(spans: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """Trim the spans of each group so that every position they cover is covered once.
 

@@ -25,9 +25,14 @@ def _sql_settings(rows: DataFrame) -> Any:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The size up to which the session of ``rows`` broadcasts a table."""
+    return _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     """Whether a written table is within ``allowance`` times Spark's threshold for broadcasting."""
-    return estimated_bytes(rows) <= allowance * _sql_settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= allowance * broadcast_threshold(rows)
 
 
 def lookup_side(per_key: DataFrame) -> DataFrame:
