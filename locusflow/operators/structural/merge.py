@@ -4,10 +4,11 @@ Calls are taken in merge order: by file, then position. A call is absorbed if it
 call that was kept; otherwise it is kept. This is not clustering. If A matches B and B matches C,
 but A does not match C, then A and C are both kept.
 
-That rule is sequential, but only among calls that are close together. So the genome is cut into
-blocks, and each block settles a bounded number of its earliest calls at once. Whatever matches a
-newly kept call then drops out, and the rest goes into another pass. One pass is usual; more are
-needed where a chain of calls crosses a block's border or a block is crowded.
+That rule is sequential, but only among calls that are close together. So it is applied within small
+regions at once; whatever matches a newly kept call then drops out, and the rest goes into another
+pass. The first pass works in the cells of a grid, and keeps every call without an earlier rival,
+however densely calls lie. Only real conflicts remain, such as chains of calls that each match the
+next. Further passes follow those through blocks of the genome.
 """
 
 from dataclasses import dataclass
@@ -27,8 +28,18 @@ MERGE_ORDER = "struct(file_rank, file_id, start, `end`, line_no, is_mate, allele
 # Calls can match only if they agree in all of these.
 _KIND = ["set_id", "chrom", "sv_type", "chromosome2", "_orientation"]
 _BLOCK_SHIFT = 22
-# Up to this limit, Spark applies a top-k per group before the shuffle as well as after it.
-_CALLS_PER_PASS = 1000
+# How many of its earliest calls a region settles in one pass. Up to 1000, Spark applies such a
+# limit before the shuffle as well as after it, so a crowded locus never gathers in one task.
+_CALLS_PER_CELL, _CALLS_PER_BLOCK = 100, 1000
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """SQL for the region that ``_call`` is at ``home`` in, and for all its partners' homes."""
+
+    home: str
+    visited: str
+    calls_per_pass: int
 
 
 @dataclass(frozen=True)
@@ -51,6 +62,21 @@ class _Matching:
         apart = f"abs({a}.start - {b}.start) + abs({a}.pos2 - {b}.pos2)"
         return f"if({IS_POINT}, double({apart}), -{self._overlap(a, b)})"
 
+    def cells(self) -> _Regions:
+        ratio, slack = self.min_overlap, self.slack("_call")
+        visited = partner_cells(
+            ("_call.start", "_call.start"),
+            ("_call.pos2", "_call.pos2"),
+            slack,
+            (self.slack("_call", ratio), self.slack("_call", 1 / ratio)),
+        )
+        return _Regions(home_cell("_call.start", "_call.pos2", slack), visited, _CALLS_PER_CELL)
+
+    def blocks(self) -> _Regions:
+        reach = f"(CAST({self.slack('_call')} AS BIGINT) + 1)"
+        visited = join_bins(f"_call.start - {reach}", f"_call.start + {reach}", _BLOCK_SHIFT)
+        return _Regions(join_bin("_call.start", _BLOCK_SHIFT), visited, _CALLS_PER_BLOCK)
+
     @staticmethod
     def _overlap(a: str, b: str) -> str:
         return reciprocal_overlap(f"{a}.start", f"{a}.pos2", f"{b}.start", f"{b}.pos2")
@@ -93,7 +119,8 @@ def _kept_calls(calls: DataFrame, matching: _Matching) -> DataFrame:
     pending = summarize(calls, [*_KIND, "start", "pos2"], _call="min(_call)").drop("start", "pos2")
     found = []
     while True:
-        outcome = materialize(_sweep(pending, matching), "kept")
+        regions = matching.blocks() if found else matching.cells()
+        outcome = materialize(_sweep(pending, matching, regions), "kept")
         found.append(outcome.where("_call IS NOT NULL").drop("unsettled"))
         if outcome.where("unsettled").isEmpty():
             return union_all(found)
@@ -104,23 +131,20 @@ def _kept_calls(calls: DataFrame, matching: _Matching) -> DataFrame:
             return union_all(found)
 
 
-def _sweep(pending: DataFrame, matching: _Matching) -> DataFrame:
-    """Apply the rule within each block, and return the calls that are surely kept.
+def _sweep(pending: DataFrame, matching: _Matching, regions: _Regions) -> DataFrame:
+    """Apply the rule within each region, and return the calls that are surely kept.
 
-    A call is at home in the block of its start, and a guest in every other block where it could
-    have a partner. So a block knows all rivals of its own calls, but not those of its guests. A
-    call is ``sure`` if it is at home and no earlier call that may be kept matches it.
+    A call is at home in one region, and a guest in every other where it could have a partner. So a
+    region knows all rivals of its own calls, but not those of its guests. A call is ``sure`` if it
+    is at home and no earlier call that may be kept matches it.
     """
-    reach = f"(CAST({matching.slack('_call')} AS BIGINT) + 1)"
-    blocks = join_bins(f"_call.start - {reach}", f"_call.start + {reach}", _BLOCK_SHIFT)
-    block = [*_KIND, "block"]
+    region, limit = [*_KIND, "region"], regions.calls_per_pass
     earliest = derive(
-        pending.selectExpr("*", f"explode({blocks}) AS block"),
-        place=f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY _call)",
-    ).where(f"place <= {_CALLS_PER_PASS}")
-    at_home = f"{join_bin('_call.start', _BLOCK_SHIFT)} = block"
-    entry = f"struct(place, _call AS call, {at_home} AS home, false AS sure)"
-    queues = summarize(earliest, block, queue=f"sort_array(collect_list({entry}))")
+        pending.selectExpr("*", f"explode({regions.visited}) AS region"),
+        place=f"row_number() OVER (PARTITION BY {', '.join(region)} ORDER BY _call)",
+    ).where(f"place <= {limit}")
+    entry = f"struct(place, _call AS call, {regions.home} = region AS home, false AS sure)"
+    queues = summarize(earliest, region, queue=f"sort_array(collect_list({entry}))")
 
     rival = matching.matches("s.call", "next.call")
     standing = f"""aggregate(queue, slice(queue, 1, 0), (standing, next) -> if(
@@ -130,9 +154,7 @@ def _sweep(pending: DataFrame, matching: _Matching) -> DataFrame:
             next.home AND NOT exists(standing, s -> NOT s.sure AND {rival}) AS sure)))))"""
     swept = derive(
         derive(queues, standing=standing),
-        unsettled=(
-            f"size(queue) = {_CALLS_PER_PASS} OR exists(standing, s -> s.home AND NOT s.sure)"
-        ),
+        unsettled=f"size(queue) = {limit} OR exists(standing, s -> s.home AND NOT s.sure)",
         sure_calls="filter(standing, s -> s.sure).call",
     )
     return swept.selectExpr(*_KIND, "unsettled", "explode_outer(sure_calls) AS _call")
@@ -143,18 +165,10 @@ def _with_rivals(calls: DataFrame, kept: DataFrame, matching: _Matching) -> Data
 
     Kept calls do not match each other, so only a few of them fit near one grid cell.
     """
-    ratio = matching.min_overlap
-    cells = partner_cells(
-        ("_call.start", "_call.start"),
-        ("_call.pos2", "_call.pos2"),
-        matching.slack("_call"),
-        (matching.slack("_call", ratio), matching.slack("_call", 1 / ratio)),
-    )
-    key = [*_KIND, "_cell"]
-    nearby = summarize(
-        kept.selectExpr("*", f"explode({cells}) AS _cell"), key, _rivals="collect_list(_call)"
-    )
-    placed = derive(calls, _cell=home_cell("_call.start", "_call.pos2", matching.slack("_call")))
+    cells, key = matching.cells(), [*_KIND, "_cell"]
+    visits = kept.selectExpr("*", f"explode({cells.visited}) AS _cell")
+    nearby = summarize(visits, key, _rivals="collect_list(_call)")
+    placed = derive(calls, _cell=cells.home)
     return placed.join(lookup_side(nearby), key, "left").drop("_cell")
 
 

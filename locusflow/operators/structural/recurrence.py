@@ -4,16 +4,16 @@ A common deletion is called in most cases, each time with slightly other ends, s
 would be quadratic in the cohort's size. Instead, calls are grouped into *cliques*: cells of a grid
 so fine that all spans in one match each other. A call is compared with the bounding box of each
 clique near it. Mostly it matches the whole box or none of it, and the members are never looked at.
+Otherwise the box is cut into smaller ones, again and again, so a call meets only the boxes along
+the border of what it matches: about the square root of a crowded locus.
 """
 
-from fractions import Fraction
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locusflow.functions.spans import floor_log2, reciprocal_overlap
 from locusflow.operators.components import connected_components
-from locusflow.operators.intervals import without_overlaps
 from locusflow.operators.keyed import CONTIG
 from locusflow.operators.structural.grid import home_cell, overlap_slack, partner_cells
 from locusflow.runtime.frames import derive, summarize, union_all
@@ -22,6 +22,14 @@ from locusflow.runtime.scratch import materialize
 
 _KIND = [*CONTIG, "sv_type"]
 _LENGTH = "(`end` - start + 1)"
+_BOX = {
+    "start_lo": "min(start)",
+    "start_hi": "max(start)",
+    "end_lo": "min(`end`)",
+    "end_hi": "max(`end`)",
+}
+# A box is cut into this many parts along either side, or into its spans if those are no more.
+_CUTS = 6
 
 
 def _matches(start: str, end: str, min_overlap: float) -> str:
@@ -36,19 +44,26 @@ def _with_clique(spans: DataFrame, min_overlap: float) -> DataFrame:
     )
 
 
-def _nearby_cliques(probes: DataFrame, spans: DataFrame, min_overlap: float) -> DataFrame:
-    """Each probe once per clique of ``spans`` whose box it matches in part, or ``wholly``.
+def _touching(pairs: DataFrame, min_overlap: float) -> DataFrame:
+    """The pairs of a probe and a box that it matches in part, or ``wholly``.
 
     The spans that match a probe form a convex set, so the corners of a box decide for all of it.
     """
-    boxes = summarize(
-        spans,
-        [*_KIND, "clique"],
-        start_lo="min(start)",
-        start_hi="max(start)",
-        end_lo="min(`end`)",
-        end_hi="max(`end`)",
+    closest = (
+        "least(greatest(start, start_lo), start_hi)", "least(greatest(`end`, end_lo), end_hi)"
     )
+    wholly = " AND ".join(
+        _matches(start, end, min_overlap)
+        for start in ("start_lo", "start_hi")
+        for end in ("end_lo", "end_hi")
+    )
+    near = derive(pairs.where(_matches(*closest, min_overlap)), wholly=wholly)
+    return materialize(near.drop(*_BOX), "nearby")
+
+
+def _nearby_cliques(probes: DataFrame, spans: DataFrame, min_overlap: float) -> DataFrame:
+    """Each probe once per ``clique`` of ``spans`` that it is ``_touching``, also as ``box``."""
+    boxes = derive(summarize(spans, [*_KIND, "clique"], **_BOX), box="clique")
     shortest, longest = "(end_lo - start_hi + 1)", "(end_hi - start_lo + 1)"
     cells = partner_cells(
         ("start_lo", "start_hi"),
@@ -61,16 +76,41 @@ def _nearby_cliques(probes: DataFrame, spans: DataFrame, min_overlap: float) ->
     )
     placed = derive(probes, cell=home_cell("start", "`end`", overlap_slack(_LENGTH, min_overlap)))
     pairs = placed.join(boxes.selectExpr("*", f"explode({cells}) AS cell"), [*_KIND, "cell"])
-    closest = (
-        "least(greatest(start, start_lo), start_hi)", "least(greatest(`end`, end_lo), end_hi)"
+    return _touching(pairs.drop(*_KIND, "cell"), min_overlap)
+
+
+def _whole_matches(
+    near: DataFrame, calls: DataFrame, question: Sequence[str], min_overlap: float
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Cut boxes until no probe is left that matches one in part.
+
+    One probe that matches wholly answers for all probes that agree with it in the columns
+    ``question``. Each level yields its answered questions, and its spans with their ``box``.
+    """
+    spans = calls.selectExpr("clique", "start", "end", "clique AS box").distinct()
+    cell = ", ".join(
+        f"{_CUTS} * (`{side}` - {side}_lo) DIV ({side}_hi - {side}_lo + 1)"
+        for side in ("start", "end")
     )
-    wholly = " AND ".join(
-        _matches(start, end, min_overlap)
-        for start in ("start_lo", "start_hi")
-        for end in ("end_lo", "end_hi")
+    part = (
+        f"if(n_spans > {_CUTS**2}, concat_ws(' ', box, {cell}), concat_ws(' ', box, start, `end`))"
     )
-    near = derive(pairs.where(_matches(*closest, min_overlap)), wholly=wholly)
-    return materialize(near.drop(*_KIND, "cell"), "nearby")
+    while True:
+        answered = lookup_side(near.where("wholly").select(*question).distinct())
+        yield answered, spans
+        undecided = near.where("NOT wholly").join(answered, list(question), "left_anti")
+        undecided = materialize(undecided.withColumnRenamed("box", "parent"), "borderline")
+        if undecided.isEmpty():
+            return
+        parents = summarize(spans, ["box"], n_spans="count(*)", **_BOX).join(
+            undecided.selectExpr("parent AS box").distinct(), "box"
+        )
+        cut = spans.join(lookup_side(parents), "box")
+        spans = materialize(
+            cut.selectExpr("clique", "start", "end", "box AS parent", f"{part} AS box"), "boxes"
+        )
+        boxes = summarize(spans, ["parent", "box"], **_BOX)
+        near = _touching(undecided.join(boxes, "parent").drop("parent"), min_overlap)
 
 
 def cluster_calls(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
@@ -83,11 +123,8 @@ def cluster_calls(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     calls = _with_clique(svs.selectExpr(*member, "set_id", *_KIND, "start", "end"), min_overlap)
     spans = calls.selectExpr(*_KIND, "start", "end", "clique").distinct()
     near = _nearby_cliques(spans.withColumnRenamed("clique", "a"), calls, min_overlap)
-    near = near.where("a < clique").withColumnRenamed("clique", "b")
-
-    certain = lookup_side(near.where("wholly").selectExpr("a", "b").distinct())
-    witnessed = _matching_a_member(near.join(certain, ["a", "b"], "left_anti"), calls, min_overlap)
-    components = connected_components(union_all([certain, witnessed.selectExpr("a", "b")]))
+    levels = _whole_matches(near.where("a < clique"), calls, ["a", "clique"], min_overlap)
+    components = connected_components(union_all(linked.toDF("a", "b") for linked, _ in levels))
 
     extent = {"start": "min(start)", "end": "max(`end`)"}
     per_set = summarize(
@@ -108,79 +145,17 @@ def cluster_calls(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     return clusters.selectExpr("member.*", *_KIND, "start", "end", "n_calls", "n_sets")
 
 
-def _matching_a_member(borderline: DataFrame, spans: DataFrame, min_overlap: float) -> DataFrame:
-    """The probes that match some span of clique ``b``. A probe meets each start, not each span."""
-    columns = summarize(
-        spans, ["clique", "start AS at_start"], ends="sort_array(collect_set(`end`))"
-    )
-    low, high = _matching_ends(min_overlap)
-    in_reach = f"{low} <= least(`end`, element_at(ends, -1)) AND {high} >= ends[0]"
-    found = f"exists(ends, other -> other >= {low} AND other <= {high})"
-    return borderline.join(columns, F.expr(f"b = clique AND {in_reach} AND {found}"), "left_semi")
-
-
 def with_other_case_count(svs: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     """Add ``n_other_cases``: exactly how many other cases have a matching span of the same type."""
     calls = _with_clique(svs, min_overlap)
     carriers = calls.selectExpr(*_KIND, "start", "end", "case_id").distinct()
     near = _nearby_cliques(carriers, calls, min_overlap)
 
-    certain = near.where("wholly").selectExpr("clique", "case_id").distinct()
-    borderline = near.join(certain, ["clique", "case_id"], "left_anti")
+    # A case counts for a span in the largest of the span's boxes that it matches wholly.
+    per_level = union_all(
+        spans.join(lookup_side(summarize(cases, ["box"], n_cases="count(*)")), "box")
+        for cases, spans in _whole_matches(near, calls, ["box", "case_id"], min_overlap)
+    )
     span = ["clique", "start", "end"]
-    per_span = _count_borderline_cases(calls.selectExpr(*span), borderline, min_overlap)
-    counts = per_span.join(summarize(certain, ["clique"], n_certain="count(*)"), "clique")
-    # A call's own case is always among the certain ones of its clique.
-    others = counts.selectExpr(*span, "n_certain + n_borderline - 1 AS n_other_cases")
+    others = summarize(per_level, span, n_other_cases="sum(n_cases) - 1")
     return calls.join(materialize(others, "carriers"), span).drop("clique")
-
-
-def _count_borderline_cases(
-    spans: DataFrame, borderline: DataFrame, min_overlap: float
-) -> DataFrame:
-    """For each different span, count the cases that match it but not its whole clique.
-
-    Among the spans with one start, a probe matches those whose end lies in some range. The ranges
-    are counted in one sweep over the ends, so a probe meets each start of a clique, not each span.
-    """
-    column = ["clique", "at_start"]
-    starts = lookup_side(spans.selectExpr("clique", "start AS at_start").distinct())
-    low, high = _matching_ends(min_overlap)
-    ranges = derive(borderline.join(starts, "clique"), low=low, high=high).where(
-        "low <= least(`end`, end_hi) AND high >= end_lo"
-    )
-    per_case = summarize(
-        ranges,
-        [*column, "case_id", "greatest(low, end_lo) AS low"],
-        high="max(least(high, end_hi))",
-    )
-    steps = without_overlaps(per_case, [*column, "case_id"], "low", "high").selectExpr(
-        *column, "stack(2, low, 1, high + 1, -1) AS (at_end, step)", "false AS is_span"
-    )
-    asked = spans.selectExpr(
-        "clique", "start AS at_start", "`end` AS at_end", "0 AS step", "true AS is_span"
-    )
-    net = summarize(
-        union_all([steps, asked]), [*column, "at_end"], step="sum(step)", is_span="bool_or(is_span)"
-    )
-    swept = derive(
-        net, n_borderline="sum(step) OVER (PARTITION BY clique, at_start ORDER BY at_end)"
-    )
-    return swept.where("is_span").selectExpr(
-        "clique", "at_start AS start", "at_end AS `end`", "n_borderline"
-    )
-
-
-def _matching_ends(min_overlap: float) -> tuple[str, str]:
-    """The least and greatest end with which a span from ``at_start`` matches the probe.
-
-    The least end makes the shared part large enough for both the probe and the span. Beyond the
-    greatest, the span is too long for the part that it can share.
-    """
-    p, q = Fraction(min_overlap).limit_denominator(10**6).as_integer_ratio()
-    shared_from = "greatest(at_start, start)"
-    spare = max(q - p, 1)
-    enough_for_probe = f"{shared_from} - 1 + ({p} * {_LENGTH} + {q - 1}) DIV {q}"
-    enough_for_span = f"at_start - 1 + ({q} * ({shared_from} - at_start) + {spare - 1}) DIV {spare}"
-    longest = f"at_start - 1 + {q} * (`end` - {shared_from} + 1) DIV {p}"
-    return f"greatest({enough_for_probe}, {enough_for_span})", longest

@@ -1,9 +1,11 @@
 """Merging and counting structural variants where they are chained, crowded or borderline."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
+from locusflow.operators.structural import merge, recurrence
 from locusflow.operators.structural.merge import merge_calls
 from locusflow.operators.structural.recurrence import cluster_calls, with_other_case_count
 from locusflow.options import SvOptions
@@ -75,6 +77,19 @@ def test_a_crowded_locus_on_a_block_border(spark, min_overlap, radius):
     assert_frame_equals(found, merge_sequentially(calls, min_overlap, radius))
 
 
+@pytest.mark.parametrize("n_callers", [1, 3])
+def test_dense_calls_without_conflicts_settle_in_one_pass(spark, n_callers):
+    spans = [(300 * i + 1, 300 * i + 290) for i in range(12_000)]
+    calls = calls_of(
+        ("DEL", start + 5 * file, end, file) for file in range(n_callers) for start, end in spans
+    )
+    with patch.object(merge, "_sweep", wraps=merge._sweep) as sweep:
+        found = merged(spark, calls).collect()
+    assert sweep.call_count == 1
+    assert len(found) == len(calls)
+    assert all(int(row.survivor_uuid) == int(row.sv_uuid) % len(spans) for row in found)
+
+
 def test_breakends_can_be_left_unmerged(spark):
     calls = calls_of(
         [("BND", 10, 500, 0), ("BND", 10, 500, 1), ("DEL", 10, 500, 0), ("DEL", 10, 500, 1)]
@@ -92,6 +107,30 @@ def test_other_cases_are_counted_exactly(spark, min_overlap):
     )
 
 
+def common_deletion(n_cases):
+    chance = random.Random(4)
+    return calls_of(
+        ("DEL", 1 + chance.randrange(200_000), 1_000_000 + chance.randrange(200_000), case)
+        for case in range(n_cases)
+    )
+
+
+def test_cases_are_counted_exactly_at_a_crowded_locus(spark):
+    calls = common_deletion(1500)
+    counted = with_other_case_count(table_of(spark, calls)).select("sv_uuid", "n_other_cases")
+    assert_frame_equals(counted, count_other_cases(calls))
+
+
+@pytest.mark.parametrize("operator", [with_other_case_count, cluster_calls])
+def test_twice_the_calls_at_a_locus_take_under_three_times_the_comparisons(spark, operator):
+    def n_comparisons(n_cases):
+        with patch.object(recurrence, "_touching", wraps=recurrence._touching) as compare:
+            operator(table_of(spark, common_deletion(n_cases)))
+        return sum(call.args[0].count() for call in compare.call_args_list)
+
+    assert n_comparisons(8000) < 3 * n_comparisons(4000)
+
+
 @pytest.mark.parametrize("min_overlap", [0.75, 0.96])
 def test_clusters_equal_the_connected_pairs(spark, min_overlap):
     chain = [("DUP", 1 + 250 * i + i // 40, 1000 + 250 * i + i // 40, 0) for i in range(200)]
