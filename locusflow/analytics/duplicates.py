@@ -6,18 +6,20 @@ weeds out the chance proposals, and the few that remain are compared exactly.
 """
 
 import math
-import random
 
 from pyspark.sql import DataFrame
 
 from locusflow.analytics.common import SAMPLE, carried
+from locusflow.functions.text import let
 from locusflow.operators.keyed import ALLELE
 from locusflow.runtime.frames import derive, summarize, union_all
-from locusflow.runtime.parallel import spread
+from locusflow.runtime.parallel import lookup_side, spread
 from locusflow.runtime.scratch import materialize
 
 _SKETCH_SLOTS = 4096
-_RANKS = 2**31
+# A MinHash tries this many slots before it ranks all that are filled.
+_SLOT_TRIES = 24
+_PROFILES_PER_TILE = 256
 # The sketch estimates a similarity with a standard error below 0.01.
 _SKETCH_MARGIN = 0.1
 # The chance that the bands miss a pair whose similarity is just at the threshold.
@@ -74,7 +76,8 @@ def _sketches(profiles: DataFrame) -> DataFrame:
     slots = summarize(
         hashed, ["profile", f"{_slot('hash')} AS slot"], hash="min(hash)", n="count(*)"
     )
-    return summarize(slots, ["profile"], n_alleles="sum(n)", sketch="collect_list(hash)")
+    by_slot = "sort_array(collect_list(struct(slot, hash))).hash"
+    return summarize(slots, ["profile"], n_alleles="sum(n)", sketch=by_slot)
 
 
 def _slot(allele_hash: str) -> str:
@@ -86,30 +89,43 @@ def _band_collisions(sketches: DataFrame, n_samples: int, min_jaccard: float) ->
 
     Unrelated people share up to half their alleles. The bands are made long enough that a profile
     meets about one stranger per band, and numerous enough to keep to ``_MISS_RATE``. Each MinHash
-    ranks the slots at random and takes the hash in the first, so it needs only the sketch.
+    takes the hash in the first filled slot of its own random order. In a full sketch, as of an
+    exome or genome, that is a single lookup.
     """
     band_length = max(8, math.ceil(math.log2(n_samples + 1)))
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min_jaccard**band_length)))
-    # One real hash per band and slot, times a different odd factor for each MinHash of the band.
-    rows = (
-        spread(sketches, "profile")
-        .selectExpr("profile", "sketch", f"explode(sequence(1, {n_bands})) AS band")
-        .selectExpr("profile", "band", "explode(sketch) AS hash")
-        .selectExpr("*", f"xxhash64(band, {_slot('hash')}) & {_RANKS - 1} AS draw")
+    gap = f"int({_slot('hash')} - coalesce({_slot('get(sketch, i - 1)')}, -1) - 1)"
+    tries = ", ".join(f"get(slots, int({_slot(f'hash(draw, {i})')}))" for i in range(_SLOT_TRIES))
+    ranked = f"shiftleft(xxhash64(draw, {_slot('hash')}), 33) | shiftrightunsigned(hash, 31)"
+    min_hash = f"""coalesce(shiftrightunsigned(coalesce({tries}), 31),
+        array_min(transform(sketch, hash -> {ranked})) & {2**33 - 1})"""
+    draws = f"sequence(band * {band_length} + 1, (band + 1) * {band_length})"
+    bucket = f"xxhash64(band, transform({draws}, draw -> {min_hash}))"
+    after_gap = f"array_append(array_repeat(bigint(NULL), {gap}), hash)"
+    bands = let(
+        f"transform(sequence(1, {n_bands}), band -> {bucket})",
+        slots=f"flatten(transform(sketch, (hash, i) -> {after_gap}))",
     )
-    factors = random.Random(0).sample(range(1, _RANKS, 2), band_length)
-    minima = {
-        f"min_{i}": f"min(shiftleft(draw * {factor}, 33) | shiftrightunsigned(hash, 31))"
-        for i, factor in enumerate(factors)
-    }
-    buckets = materialize(
-        summarize(rows, ["profile", "band"], **minima).selectExpr(
-            "profile", f"xxhash64({', '.join(minima)}) AS bucket"
-        ),
-        "buckets",
+    buckets = spread(sketches, "profile").selectExpr("profile", f"explode({bands}) AS bucket")
+    return _pairs_in_buckets(materialize(buckets, "buckets"))
+
+
+def _pairs_in_buckets(buckets: DataFrame) -> DataFrame:
+    """The different pairs that share a bucket. A crowded one is cut into tiles for many tasks."""
+    sizes = summarize(buckets, ["bucket"], n="count(*)").where("n > 1")
+    parts = sizes.selectExpr("bucket", f"ceil(n / {_PROFILES_PER_TILE}) AS n_parts")
+    placed = materialize(buckets.join(lookup_side(parts), "bucket"), "shared-buckets")
+    left, right = (
+        placed.selectExpr(
+            "bucket",
+            f"profile AS {own}",
+            f"pmod(xxhash64(profile), n_parts) AS part_{own}",
+            f"explode(sequence(0, n_parts - 1)) AS part_{other}",
+        )
+        for own, other in ("ab", "ba")
     )
-    left, right = (buckets.withColumnRenamed("profile", name) for name in "ab")
-    return left.join(right, "bucket").where("a < b").selectExpr("a", "b").distinct()
+    tiles = left.join(right.hint("merge"), ["bucket", "part_a", "part_b"])
+    return tiles.where("a < b").selectExpr("a", "b").distinct()
 
 
 def _with_similar_sketches(pairs: DataFrame, sketches: DataFrame, min_jaccard: float) -> DataFrame:

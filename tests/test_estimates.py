@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from locusflow.analytics import duplicates
 from locusflow.analytics.ancestry import ancestry_components
 from locusflow.analytics.duplicates import duplicate_samples
 from locusflow.plans.cohort import COHORT_SCHEMA
@@ -149,3 +150,17 @@ def test_duplicates_are_found_right_at_the_threshold(spark):
     assert found == {(case, case + 1): 0.8 for case in range(0, 60, 4)} | {
         (0, 60): 1.0, (1, 60): 0.8
     }
+
+
+def test_large_profiles_collide_if_they_are_similar_and_hardly_ever_otherwise(spark):
+    # Profiles 2k and 2k + 1 have 16,000 of their 20,000 alleles in common, and none with the rest.
+    profiles = spark.range(40 * 18_000).selectExpr(
+        "id % 40 AS profile", "concat(id % 40 DIV 2, ':', id DIV 40 + id % 2 * 2000) AS allele"
+    )
+    pairs = duplicates._band_collisions(duplicates._sketches(profiles), 1_000_000, 0.8)
+    assert sorted(map(tuple, pairs.collect())) == [(a, a + 1) for a in range(0, 40, 2)]
+
+
+def test_a_crowded_bucket_is_split_without_losing_a_pair(spark):
+    buckets = spark.range(700).selectExpr("id AS profile", "if(id < 600, -1, id DIV 2) AS bucket")
+    assert duplicates._pairs_in_buckets(buckets).count() == 600 * 599 // 2 + 50
