@@ -9,14 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from locusflow import __version__, jobs
-from locusflow.functions.contigs import RELEASES
+from locusflow.functions.contigs import NUCLEAR_CONTIGS, RELEASES
 from locusflow.options import MATE_MODES, AnnotationOptions, SvOptions
 from locusflow.plans.output import TSV_FORMATS, Output
+from locusflow.plans.runs import RefusedInputError
 from locusflow.plans.store import CATALOGUE_KINDS, IncompleteStoreError
 from locusflow.queries.index import all_queries
 from locusflow.runtime.session import create_session
 from locusflow.sinks.tsv import SV_OPT_OUTS
 
+_USER_ERRORS = (
+    ValueError,
+    FileExistsError,
+    FileNotFoundError,
+    IncompleteStoreError,
+    RefusedInputError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -24,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.run(SparkSession.getActiveSession() or create_session(), args)
-    except (ValueError, FileExistsError, FileNotFoundError, IncompleteStoreError) as error:
+    except _USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -38,13 +47,23 @@ def _build_store(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    paths = _values(args, "assembly", "genome", "refseq", "ensembl")
+    jobs.prepare_assembly(spark, release=args.release, **paths)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    output = Output(args.output, args.tsv)
+    jobs.refresh_annotation(spark, args.exports, store=args.store, output=output)
+
+
 def _annotate(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.annotate_small_variants(
         spark,
         _submissions(args),
         output=_output(args),
         options=AnnotationOptions(**_values(args, "contig_pattern", "flank", "compat")),
-        **_values(args, "release", "store", "genome", "refseq", "ensembl"),
+        **_values(args, "release", "store", "assembly", "genome", "refseq", "ensembl"),
     )
 
 
@@ -59,7 +78,7 @@ def _annotate_svs(spark: SparkSession, args: argparse.Namespace) -> None:
         _submissions(args),
         output=_output(args),
         options=options,
-        **_values(args, "release", "store", "refseq", "ensembl"),
+        **_values(args, "release", "store", "assembly", "refseq", "ensembl"),
     )
 
 
@@ -78,7 +97,7 @@ def _values(args: argparse.Namespace, *names: str) -> dict:
 
 
 def _output(args: argparse.Namespace) -> Output:
-    return Output(args.output, args.tsv, tuple(args.opt_out), args.strict, args.sets_per_folder)
+    return Output(args.output, args.tsv, tuple(args.opt_out), args.strict, tuple(args.test_contigs))
 
 
 def _submissions(args: argparse.Namespace) -> list[jobs.Submission]:
@@ -92,11 +111,11 @@ def _submissions(args: argparse.Namespace) -> list[jobs.Submission]:
             raise ValueError(f"{args.sheet} needs the columns set_id and calls")
         return [
             jobs.Submission(
-                set_id=int(row["set_id"]),
+                set_id=row["set_id"],
                 calls=row["calls"].split(","),
                 pedigree=row.get("pedigree"),
                 coverage=row["coverage"].split(",") if row.get("coverage") else (),
-                case_id=int(row["case_id"]) if row.get("case_id") else None,
+                case_id=row.get("case_id") or None,
             )
             for row in rows
         ]
@@ -123,14 +142,27 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--region", help="import only population records in CONTIG:START-END")
     build.add_argument("--notes", nargs="+", default=(), metavar="NAME:VERSION")
 
+    prepare = commands.add_parser("prepare", help="tile a genome and splice its transcripts, once")
+    prepare.set_defaults(run=_prepare)
+    prepare.add_argument("--assembly", required=True, help="a new folder")
+    prepare.add_argument("--release", required=True, choices=RELEASES)
+    prepare.add_argument("--genome", required=True, help="indexed FASTA file")
+    prepare.add_argument("--refseq", required=True, metavar="GTF")
+    prepare.add_argument("--ensembl", required=True, metavar="GTF")
+
     small = command("annotate", _annotate, "annotate small variants")
     _add_annotation_arguments(small)
-    small.add_argument("--genome", required=True, help="indexed FASTA file")
+    small.add_argument("--genome", help="indexed FASTA file")
 
     structural = command("annotate-svs", _annotate_svs, "merge and annotate structural variants")
     _add_annotation_arguments(structural)
     _add_sv_arguments(structural)
 
+    refresh = command("refresh", _refresh, "renew the catalogue cells of small-variant exports")
+    refresh.add_argument("--exports", required=True, nargs="+", help="TSV files or their folders")
+    refresh.add_argument("--output", required=True, help="a new folder")
+    refresh.add_argument("--tsv", choices=TSV_FORMATS, default="tsv")
+
     command("stats", _stats, "count the rows of a lookup store")
 
     query = commands.add_parser("query", help="run a ready-made query on Parquet input tables")
@@ -150,15 +182,26 @@ def _add_annotation_arguments(parser: argparse.ArgumentParser) -> None:
         "pedigree and coverage; several files are separated by commas",
     )
     parser.add_argument("--pedigree", metavar="PED")
-    parser.add_argument("--set-id", type=int, default=0)
-    parser.add_argument("--case-id", type=int)
+    parser.add_argument("--set-id", default=".")
+    parser.add_argument("--case-id")
     parser.add_argument("--release", required=True, choices=RELEASES)
-    parser.add_argument("--refseq", required=True, metavar="GTF")
-    parser.add_argument("--ensembl", required=True, metavar="GTF")
+    parser.add_argument(
+        "--assembly", help="folder from 'prepare', in place of genome and GTF files"
+    )
+    parser.add_argument("--refseq", metavar="GTF")
+    parser.add_argument("--ensembl", metavar="GTF")
     parser.add_argument("--output", required=True, help="a new folder")
     parser.add_argument("--tsv", choices=TSV_FORMATS, help="also export for a database")
-    parser.add_argument("--sets-per-folder", type=int, default=1, help="raise for many small sets")
-    parser.add_argument("--strict", action="store_true", help="fail if the store lacks a contig")
+    parser.add_argument(
+        "--strict", action="store_true", help="fail if the store lacks a contig or a set is refused"
+    )
+    parser.add_argument(
+        "--test-contigs",
+        nargs="+",
+        default=NUCLEAR_CONTIGS,
+        metavar="CONTIG",
+        help="where the store should have rows; all main contigs by default",
+    )
     parser.add_argument("--contig-pattern", default=AnnotationOptions.contig_pattern)
     parser.add_argument("--flank", type=int, default=AnnotationOptions.flank)
     parser.add_argument(

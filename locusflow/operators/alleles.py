@@ -53,13 +53,27 @@ def split_alleles(
     return sequence_alleles(named).drop("build", "vcf_id", "alt_alleles", "qual", "filters", "info")
 
 
-def skipped_contigs(
+def survey_sites(
     records: DataFrame, call_files: DataFrame, contig_pattern: str = MAIN_CONTIG_PATTERN
 ) -> DataFrame:
-    """How many records of each file lie on each contig that does not match the pattern."""
-    skipped = records.where(f"NOT {matches_whole('chrom', contig_pattern)}")
-    counts = summarize(skipped, ["file_id", "chrom"], n_records="count(*)")
-    return counts.join(call_files, "file_id", "left_semi")
+    """All that must be known before the calls themselves are read, from one scan without them.
+
+    Records on a wanted contig are reduced to their different sites. The others are reduced to their
+    file and contig, and only those rows have a ``file_id``.
+    """
+    wanted = matches_whole("chrom", contig_pattern)
+    site = (f"if(wanted, {name}, NULL) AS {name}" for name in ("pos", "ref_allele", "alt_alleles"))
+    placed = join_by_file(derive(records, wanted=wanted), call_files.select("file_id", "release"))
+    return summarize(
+        placed.selectExpr(*site, "release", "chrom", "if(wanted, NULL, file_id) AS file_id"),
+        ["pos", "release", "chrom", "ref_allele", "alt_alleles", "file_id"],
+        n_records="count(*)",
+    )
+
+
+def skipped_contigs(sites: DataFrame) -> DataFrame:
+    """From ``survey_sites``: how many records of each file lie on each unwanted contig."""
+    return sites.where("file_id IS NOT NULL").select("file_id", "chrom", "n_records")
 
 
 def check_reference_alleles(records: DataFrame, call_files: DataFrame, genome: Genome) -> DataFrame:

@@ -57,12 +57,23 @@ class Genome:
         """The same genome as a written table, for plans that look up sequence several times."""
         return Genome(materialize(self.tiles, "genome"), self.width)
 
-    def padded_tiles(self) -> DataFrame:
-        """The tiles with N in their gaps, and ``n_present``, the number of sequenced positions."""
+    def as_table(self) -> DataFrame:
+        """The tiles with N in their gaps, and ``n_present``, the number of sequenced positions.
+
+        A tile that has gaps also keeps its text with the gaps marked, in ``with_gaps``.
+        """
         return derive(
             self.tiles,
             bases=f"replace(bases, '{GAP}', 'N')",
             n_present=f"length(replace(bases, '{GAP}', ''))",
+            with_gaps=f"if(contains(bases, '{GAP}'), bases, NULL)",
+        )
+
+    @classmethod
+    def from_table(cls, table: DataFrame, width: int = DEFAULT_TILE_WIDTH) -> Genome:
+        """The genome whose ``as_table`` is given."""
+        return cls(
+            table.selectExpr(*CONTIG, "tile_no", "coalesce(with_gaps, bases) AS bases"), width
         )
 
     def pieces(self, rows: DataFrame, start: str, end: str) -> DataFrame:

@@ -20,6 +20,8 @@ INPUT_ORDER = ["file_rank", *RECORD]
 # A run of consecutive lines of one file. Line numbers are unique, so no run can be hot.
 LINE_RUN = "shiftright(line_no, 16)"
 
+_KEYS_PER_FILTER = 1000
+
 
 def last_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the last by ``order``, with all its values.
@@ -37,6 +39,19 @@ def last_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return winners.selectExpr(*(name if name in key else f"winner.{name}" for name in rows.columns))
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric ``key`` occurs in ``wanted``.
+
+    Few keys become a filter, by which a scan skips all that a table clustered by them has of
+    others.
+    """
+    keys = wanted.select(key).distinct()
+    listed = [row[0] for row in keys.limit(_KEYS_PER_FILTER + 1).collect()]
+    if len(listed) > _KEYS_PER_FILTER:
+        return rows.join(keys, key, "left_semi")
+    return rows.where(f"{key} IN ({', '.join(map(str, listed)) or 'NULL'})")
+
+
 def join_by_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
     """Inner join with a table that has one row per file.
 

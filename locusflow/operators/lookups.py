@@ -1,5 +1,7 @@
 """Looking up alleles and spans in the rows of the lookup store, and auditing those rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from locusflow.functions.contigs import NUCLEAR_CONTIGS, RELEASES
@@ -18,6 +20,7 @@ _MEASURES = {"frequency": "af", "homozygous": "hom", "heterozygous": "het", "hem
 
 FREQUENCY_COLUMNS = [f"{kind}_frequency" for kind in POPULATION_KINDS]
 POPULATION_COLUMNS = [f"{kind}_{measure}" for kind in POPULATION_KINDS for measure in _MEASURES]
+CATALOGUE_COLUMNS = ["in_clinvar", *POPULATION_COLUMNS]
 MAX_FREQUENCY = f"greatest({', '.join(FREQUENCY_COLUMNS)})"
 
 
@@ -51,6 +54,21 @@ def zero_for_misses(rows: DataFrame) -> DataFrame:
     return rows.fillna({"in_clinvar": False, **dict.fromkeys(POPULATION_COLUMNS, 0)})
 
 
+def with_listing(rows: DataFrame) -> DataFrame:
+    """``zero_for_misses``, with ``listed_in`` to say which catalogues have the allele."""
+    names = ", ".join(f"if({kind}_frequency IS NULL, NULL, '{kind}')" for kind in POPULATION_KINDS)
+    return zero_for_misses(derive(rows, listed_in=f"concat_ws(',', {names})"))
+
+
+def null_for_misses(rows: DataFrame) -> DataFrame:
+    """Turn the frequencies that ``with_listing`` has filled in back into nulls."""
+    listed = {
+        column: f"if(find_in_set('{kind}', listed_in) > 0, {column}, NULL)"
+        for kind, column in zip(POPULATION_KINDS, FREQUENCY_COLUMNS)
+    }
+    return derive(rows, **listed).drop("listed_in")
+
+
 def with_catalogue_values(rows: DataFrame, alleles: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``catalogue_values`` to ``rows``, whose ``distinct_alleles`` are given; 0 for a miss."""
     return zero_for_misses(join_by_allele(rows, catalogue_values(alleles, stored), "left"))
@@ -112,23 +130,24 @@ def store_statistics(stored: DataFrame) -> DataFrame:
     )
 
 
-def store_completeness(stored: DataFrame) -> DataFrame:
-    """Each contig on which a frequency table is expected to have rows, with ``n_rows`` and ``ok``.
+def store_completeness(extents: DataFrame, contigs: Sequence[str] = NUCLEAR_CONTIGS) -> DataFrame:
+    """Each of ``contigs`` on which a frequency table should have rows, with ``n_rows`` and ``ok``.
 
-    A catalogue that was imported in part would silently make common alleles look new.
+    A catalogue that was imported in part would silently make common alleles look new. The counts
+    come from a store's ``extents``.
     """
     expected = [
         (release, table, chrom)
         for release in RELEASES
         for table in (TABLE_OF_KIND[kind] for kind in POPULATION_KINDS)
-        for chrom in NUCLEAR_CONTIGS
+        for chrom in dict.fromkeys(contig.removeprefix("chr") for contig in contigs)
         if release == "GRCh37" or table not in _GRCH37_ONLY
         # The gnomAD genomes of GRCh37 were never called on Y.
         if (release, table, chrom) != ("GRCh37", "gnomad_genome_var", "Y")
     ]
     key = ["release", "table_name", "chrom"]
     wanted = local_table(
-        stored.sparkSession, expected, "release string, table_name string, chrom string"
+        extents.sparkSession, expected, "release string, table_name string, chrom string"
     )
-    found = wanted.join(summarize(stored, key, n_rows="count(*)"), key, "left")
+    found = wanted.join(summarize(extents, key, n_rows="sum(n_rows)"), key, "left")
     return derive(found, n_rows="coalesce(n_rows, 0L)", ok="n_rows IS NOT NULL")

@@ -33,16 +33,24 @@ def normalize_alleles(alleles: DataFrame, genome: Genome) -> DataFrame:
     Replaces both alleles, adds ``start``, ``end`` and ``var_type``, and keeps all other columns
     and all rows. REF is not checked against the genome, and equal alleles stay as they are.
     """
+    return shift_alleles(alleles, measure_shifts(alleles, genome))
+
+
+def _with_unit(alleles: DataFrame) -> DataFrame:
     surplus = "length(reference) - length(alternative)"
-    with_unit = derive_once(
+    return derive_once(
         alleles,
         unit=f"""CASE
             WHEN {surplus} > 0 AND endswith(reference, alternative) THEN left(reference, {surplus})
             WHEN {surplus} < 0 AND endswith(alternative, reference)
                 THEN left(alternative, -({surplus})) END""",
     )
+
+
+def shift_alleles(alleles: DataFrame, shifts: DataFrame) -> DataFrame:
+    """``normalize_alleles``, given what ``measure_shifts`` found for these alleles or for more."""
+    with_unit = _with_unit(alleles)
     movable = with_unit.where("unit IS NOT NULL")
-    shifts = _measure_shifts(movable.selectExpr(*_MOVABLE).distinct(), genome)
     if fits_broadcast(shifts):
         with_shift = with_unit.join(shifts.hint("broadcast"), _MOVABLE, "left")
     else:
@@ -54,12 +62,13 @@ def normalize_alleles(alleles: DataFrame, genome: Genome) -> DataFrame:
     )
 
 
-def _measure_shifts(movable: DataFrame, genome: Genome) -> DataFrame:
+def measure_shifts(alleles: DataFrame, genome: Genome) -> DataFrame:
     """How far each allele moves (``shift``), and the base or gap that stops it (``anchor``).
 
     Alleles in a repeat that is longer than the reach are tried again with a longer one. The gap
     before the first base of a contig stops every allele at the latest.
     """
+    movable = _with_unit(alleles).where("unit IS NOT NULL").selectExpr(*_MOVABLE).distinct()
     settled = []
     reach = _FIRST_REACH
     while True:

@@ -1,11 +1,14 @@
 """The genome and its genes, prepared once for all that is annotated against them."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.operators.genome import Genome
 from locusflow.operators.transcripts import transcript_models, with_segments, with_spliced_sequence
+from locusflow.runtime.filesystem import FileSystem
 from locusflow.runtime.parallel import stage
-from locusflow.runtime.scratch import materialize
+from locusflow.runtime.scratch import materialize, write_and_read
 from locusflow.sources.inputs import Inputs
 
 
@@ -23,7 +26,7 @@ class Assembly:
     @stage
     def models(self) -> DataFrame:
         """The ``transcript_models`` of both gene sources."""
-        return transcript_models(self._inputs["transcript_exons"])
+        return materialize(transcript_models(self._inputs["transcript_exons"]), "models")
 
     @stage
     def segmented(self) -> DataFrame:
@@ -33,5 +36,31 @@ class Assembly:
     @stage
     def transcripts(self) -> DataFrame:
         """The transcripts with their segments and sequence, for predicting coding effects."""
-        spliced = with_spliced_sequence(self.models, self.genome)
-        return materialize(with_segments(spliced), "transcripts")
+        return materialize(with_segments(self._with_sequence()), "transcripts")
+
+    def _with_sequence(self) -> DataFrame:
+        return with_spliced_sequence(self.models, self.genome)
+
+
+class StoredAssembly(Assembly):
+    """The tables ``tiles`` and ``transcripts`` in a folder, which any number of jobs can share."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        if not FileSystem(spark, folder).exists(f"{folder}/transcripts/_SUCCESS"):
+            raise FileNotFoundError(f"there is no prepared assembly at {folder}")
+        super().__init__(Inputs.from_tables(spark))
+        self.genome = Genome.from_table(spark.read.parquet(f"{folder}/tiles"))
+        self._stored = spark.read.parquet(f"{folder}/transcripts")
+        self.models = self._stored.drop("spliced")
+
+    @classmethod
+    def write(cls, inputs: Inputs, folder: str) -> StoredAssembly:
+        """Tile the genome of ``inputs`` and splice their transcripts, into a new folder."""
+        tiles = Genome.from_lines(inputs["genome_lines"]).as_table()
+        genome = Genome.from_table(write_and_read(tiles, f"{folder}/tiles"))
+        models = transcript_models(inputs["transcript_exons"])
+        with_spliced_sequence(models, genome).write.parquet(f"{folder}/transcripts")
+        return cls(inputs.spark, folder)
+
+    def _with_sequence(self) -> DataFrame:
+        return self._stored

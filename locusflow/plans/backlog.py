@@ -1,13 +1,17 @@
 """Annotating a backlog of call files over several runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from locusflow.operators.headers import check_builds
+from locusflow.operators.keyed import with_keys_of
 from locusflow.operators.lookups import zero_for_misses
 from locusflow.operators.variant_table import SMALL_VARIANT_SCHEMA
 from locusflow.options import AnnotationOptions
 from locusflow.plans.assembly import Assembly
 from locusflow.plans.small_variants import SmallVariants
-from locusflow.runtime.frames import summarize
+from locusflow.runtime.frames import derive, summarize
+from locusflow.runtime.scratch import materialize
+from locusflow.sinks.lookup_store import LookupStore
 from locusflow.sinks.tables import UnitTable
 from locusflow.sources.inputs import Inputs
 
@@ -17,49 +21,52 @@ _LEDGER_SCHEMA = "file_id bigint, set_id bigint, status string, run_no int"
 class AnnotationBacklog:
     """Annotated variants that accumulate at ``path`` over runs, each of which may be cut short.
 
-    A durable ledger says which files are ``done`` or ``refused``, and in which run. A run annotates
-    only the files that have no entry. Rows that a stopped run wrote but never entered are not part
-    of the output, and their files are annotated again.
+    A durable ledger says which files are ``done`` or ``refused``, and in which run. A run takes the
+    files that have no entry, oldest first, in groups of ``files_per_commit``. Each group is written
+    to a folder of its own and then entered, so a stop costs one group at most. A folder that was
+    never entered is not part of the output.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         path: str,
         assembly: Assembly,
-        stored: DataFrame,
+        store: LookupStore,
         options: AnnotationOptions = AnnotationOptions(),
     ):
-        self._table = UnitTable(
-            stored.sparkSession, path, "file_id", SMALL_VARIANT_SCHEMA, _LEDGER_SCHEMA
-        )
+        self._table = UnitTable(spark, path, "file_id", SMALL_VARIANT_SCHEMA, _LEDGER_SCHEMA)
         self._assembly = assembly
-        self._stored = stored
+        self._store = store
         self._options = options
 
-    def run(self, inputs: Inputs) -> None:
-        """Annotate and settle the small-variant files of ``inputs`` that are still open."""
-        pending = self.pending(inputs)
-        if not pending.checked_files.isEmpty():
-            self.settle(self.stage(pending), pending.checked_files)
+    def run(self, inputs: Inputs, files_per_commit: int = 1000, run_no: int | None = None) -> None:
+        """Annotate and settle the small-variant files of ``inputs`` that are still open.
 
-    def pending(self, inputs: Inputs) -> SmallVariants:
-        """The calls of the files that have no ledger entry."""
-        files = inputs["input_files"].join(self._table.ledger(), "file_id", "left_anti")
-        return SmallVariants(inputs.replacing(input_files=files), self._options, self._assembly)
+        Unless it is given a number, the run follows the last one that settled a file.
+        """
+        if run_no is None:
+            (run_no,) = self._table.ledger().selectExpr("coalesce(max(run_no), 0) + 1").first()
+        while staged := self.stage_next(inputs, files_per_commit):
+            folder, files = staged
+            status = "if(ok, 'done', 'refused')"
+            self._table.commit(folder, derive(files, status=status, run_no=str(run_no)))
 
-    def stage(self, pending: SmallVariants) -> str:
-        """Annotate into a folder that is not yet part of the output, and return its name."""
-        return self._table.stage(zero_for_misses(pending.annotated(self._stored)))
+    def stage_next(self, inputs: Inputs, n_files: int) -> tuple[str, DataFrame] | None:
+        """Annotate the oldest open files, if there are any, without entering them in the ledger.
 
-    def settle(self, staged: str, checked_files: DataFrame) -> None:
-        """Enter files of a staged folder in the ledger, which makes their rows visible."""
-        entries = checked_files.selectExpr(
-            "file_id",
-            "set_id",
-            "if(ok, 'done', 'refused') AS status",
-            f"{self._table.n_commits() + 1} AS run_no",
+        Returns the folder with their rows, and the files as ``check_builds`` judges them.
+        """
+        files = check_builds(inputs["input_files"], "small_variants").drop("header_lines")
+        still_open = files.join(self._table.ledger(), "file_id", "left_anti")
+        group = materialize(still_open.orderBy("received_at", "file_id").limit(n_files), "group")
+        if group.isEmpty():
+            return None
+        records = with_keys_of(inputs["small_variant_records"], group, "file_id")
+        variants = SmallVariants(
+            inputs.replacing(small_variant_records=records), self._options, self._assembly, group
         )
-        self._table.commit(staged, entries)
+        return self._table.stage(zero_for_misses(variants.annotated(self._store))), group
 
     def read(self) -> DataFrame:
         """The annotated variants of all finished files."""

@@ -4,15 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from locusflow.operators.alleles import skipped_contigs, split_alleles
+from locusflow.operators.alleles import (
+    sequence_alleles,
+    skipped_contigs,
+    split_alleles,
+    survey_sites,
+)
 from locusflow.operators.effects import predict_effects
 from locusflow.operators.genes import gene_annotations, pair_genes, worst_hit_per_gene
 from locusflow.operators.genotypes import with_calls
 from locusflow.operators.headers import check_builds, doubtful_builds
 from locusflow.operators.hgvs import with_hgvs_c, with_hgvs_p
 from locusflow.operators.keyed import RECORD, distinct_alleles
-from locusflow.operators.lookups import catalogue_values, zero_for_misses
-from locusflow.operators.normalize import normalize_alleles
+from locusflow.operators.lookups import catalogue_values, null_for_misses, with_listing
+from locusflow.operators.normalize import measure_shifts, shift_alleles
 from locusflow.operators.pedigrees import family_members, file_people
 from locusflow.operators.transcripts import nearest_transcripts
 from locusflow.operators.variant_table import annotated_variants
@@ -74,10 +79,22 @@ class SmallVariants:
         records = spread(self.inputs["small_variant_records"], *RECORD)
         return split_alleles(records, self.files, self.options.contig_pattern)
 
+    @stage
+    def sites(self) -> DataFrame:
+        """The ``survey_sites`` of the records, so that only ``split`` reads them again."""
+        records = self.inputs["small_variant_records"]
+        return materialize(survey_sites(records, self.files, self.options.contig_pattern), "sites")
+
+    @stage
+    def shifts(self) -> DataFrame:
+        """How far normalising moves each different insertion and deletion."""
+        sites, genome = concurrently(lambda: self.sites, lambda: self.assembly.genome)
+        return measure_shifts(sequence_alleles(sites), genome)
+
     @stage
     def alleles(self) -> DataFrame:
-        """The same rows, normalised."""
-        return normalize_alleles(*concurrently(lambda: self.split, lambda: self.assembly.genome))
+        """The rows of ``split``, normalised."""
+        return shift_alleles(self.split, self.shifts)
 
     @stage
     def calls(self) -> DataFrame:
@@ -88,7 +105,7 @@ class SmallVariants:
     @stage
     def distinct(self) -> DataFrame:
         """The ``distinct_alleles`` among them."""
-        return distinct_alleles(self.alleles)
+        return distinct_alleles(shift_alleles(sequence_alleles(self.sites), self.shifts))
 
     def distinct_with_transcripts(self) -> list[DataFrame]:
         """``distinct``, and the assembly's transcripts to predict their effects on."""
@@ -104,21 +121,20 @@ class SmallVariants:
             gene_annotations(pair_genes(worst_hit_per_gene(pairs), nearest)), "genes"
         )
 
-    def annotated(self, stored: DataFrame) -> DataFrame:
-        """The ``annotated_variants``, given the rows of a lookup store."""
-        calls, values, genes = concurrently(
-            lambda: self.calls,
-            lambda: materialize(catalogue_values(self.distinct, stored), "frequencies"),
-            lambda: self.genes,
-        )
-        return annotated_variants(calls, values, genes)
+    def annotated(self, store: LookupStore) -> DataFrame:
+        """The ``annotated_variants``, with the values that a lookup store has for them."""
+
+        def values() -> DataFrame:
+            found = catalogue_values(self.distinct, store.read_near(self.distinct))
+            return materialize(found, "frequencies")
+
+        return annotated_variants(*concurrently(lambda: self.calls, values, lambda: self.genes))
 
     def report(self, reports: Reports) -> None:
         """Report refused files, files of unknown build and records on skipped contigs."""
-        records = self.inputs["small_variant_records"]
         reports.write_all(
             doubtful_builds=doubtful_builds(self.checked_files),
-            skipped_contigs=skipped_contigs(records, self.files, self.options.contig_pattern),
+            skipped_contigs=skipped_contigs(self.sites),
         )
 
 
@@ -126,11 +142,11 @@ def write_annotation(variants: SmallVariants, store: LookupStore, output: Output
     """Write the table ``variants`` to an output that has begun, and return it as read back."""
 
     def write_variants() -> DataFrame:
-        annotated = variants.annotated(store.read())
+        table = output.write_table("variants", with_listing(variants.annotated(store)))
         if output.tsv:
             sets = variants.files.select("set_id")
-            export_small_variants(annotated, sets, output.export_path("variants"))
-        return output.write_table("variants", zero_for_misses(annotated))
+            export_small_variants(null_for_misses(table), sets, output.export_path("variants"))
+        return table.drop("listed_in")
 
     table, _ = concurrently(write_variants, partial(variants.report, output.reports))
     output.finish(variants.inputs.spark)

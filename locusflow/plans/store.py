@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from locusflow.functions.contigs import RELEASES
+from locusflow.functions.contigs import NUCLEAR_CONTIGS
 from locusflow.functions.text import is_in
 from locusflow.operators import catalogues
 from locusflow.operators.catalogues import TABLE_OF_KIND, TOO_LONG
@@ -122,10 +122,17 @@ def build_store(
 
 
 def self_test(
-    stored: DataFrame, reports: Reports, releases: Sequence[str] = RELEASES, strict: bool = False
-) -> None:
-    """Report the contigs that the frequency tables lack; if ``strict``, also fail on them."""
-    expected = store_completeness(stored).where(is_in("release", releases))
+    store: LookupStore,
+    reports: Reports,
+    contigs: Sequence[str] = NUCLEAR_CONTIGS,
+    strict: bool = False,
+) -> DataFrame:
+    """Report and return the ``contigs`` that a frequency table lacks; if ``strict``, fail on them.
+
+    No row of the store is read.
+    """
+    expected = store_completeness(store.extents(), contigs).where(is_in("release", store.releases))
     gaps = reports.write("store_gaps", expected.where("NOT ok").drop("n_rows", "ok"))
     if strict and (names := sorted(" ".join(gap) for gap in gaps.collect())):
         raise IncompleteStoreError(f"the store lacks {', '.join(names)}")
+    return gaps

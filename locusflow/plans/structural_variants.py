@@ -18,8 +18,8 @@ from locusflow.operators.structural.effects import (
 )
 from locusflow.operators.structural.merge import merge_calls, survivor_sources
 from locusflow.operators.structural.table import GENOMIC_ORDER, annotated_svs, summarize_samples
-from locusflow.operators.transcripts import transcript_models
 from locusflow.options import SvOptions
+from locusflow.plans.assembly import Assembly
 from locusflow.plans.output import Output
 from locusflow.runtime.frames import summarize, union_all
 from locusflow.runtime.parallel import concurrently, spread, stage
@@ -35,7 +35,8 @@ class DepthTracks:
     def __init__(self, inputs: Inputs):
         self._files = inputs["input_files"]
         self.tracks = materialize(coverage.coverage_tracks(self._files), "tracks")
-        self._read = coverage.read_windows(spread(inputs["coverage_records"], *RECORD), self.tracks)
+        records = spread(inputs["coverage_records"], *RECORD)
+        self._read = materialize(coverage.read_windows(records, self.tracks), "windows")
 
     @property
     def windows(self) -> DataFrame:
@@ -54,9 +55,12 @@ class DepthTracks:
 class StructuralVariants:
     """The SV calls of some inputs at each stage. A stage is built when first used."""
 
-    def __init__(self, inputs: Inputs, options: SvOptions = SvOptions()):
+    def __init__(
+        self, inputs: Inputs, options: SvOptions = SvOptions(), assembly: Assembly | None = None
+    ):
         self.inputs = inputs
         self.options = options
+        self.assembly = assembly or Assembly(inputs)
 
     @stage
     def checked_files(self) -> DataFrame:
@@ -71,16 +75,19 @@ class StructuralVariants:
     @property
     def labels(self) -> DataFrame:
         """Each file's caller and version."""
-        return label_callers(
-            self.checked_files, self.inputs["sv_records"], self.options.default_label
-        )
+        return label_callers(self.checked_files, self.judged, self.options.default_label)
 
-    @stage
-    def judged(self) -> DataFrame:
-        """Each record with its verdict."""
+    @property
+    def verdicts(self) -> DataFrame:
+        """Each record with its verdict, straight from the input, for plans that need one pass."""
         records = spread(self.inputs["sv_records"], *RECORD)
         return describe.judge_records(records, self.checked_files, self.options)
 
+    @stage
+    def judged(self) -> DataFrame:
+        """The same as a written table, so that no later stage parses the records again."""
+        return materialize(self.verdicts, "judged")
+
     @stage
     def described(self) -> DataFrame:
         """One row per usable ALT of the kept records."""
@@ -134,10 +141,8 @@ class StructuralVariants:
 
     def feature_effects(self) -> DataFrame:
         """The genes that the merged SVs affect. SVs that were merged away give no rows."""
-        models = transcript_models(self.inputs["transcript_exons"])
-        return feature_effects(
-            transcript_effects(self.merged.where("kept"), models, self.options.flank)
-        )
+        kept, models = concurrently(lambda: self.kept, lambda: self.assembly.models)
+        return feature_effects(transcript_effects(kept, models, self.options.flank))
 
     def report(self, reports: Reports) -> None:
         """Report doubtful files and skipped contigs, and quarantine unusable records and ALTs."""
@@ -179,7 +184,7 @@ def write_annotation(svs: StructuralVariants, output: Output) -> tuple[DataFrame
         write_svs,
         write_effects,
         partial(svs.report, output.reports),
-        partial(svs.depth_tracks.report, output.reports),
+        lambda: svs.depth_tracks.report(output.reports),
     )
     output.finish(svs.inputs.spark)
     return annotated, effects

@@ -11,7 +11,6 @@ from locusflow.options import AnnotationOptions, SvOptions
 
 OPTIONS = AnnotationOptions(compat=True)
 SV_OPTIONS = SvOptions(compat=True, sequential_ids=True)
-SETS_PER_FOLDER = 32
 REGION = "6:1,200,000-182,500,000"
 # Splits the files into those of an earlier and a later delivery.
 RECEIVED_EARLY = "received_at < TIMESTAMP '2024-07-01 00:00:00Z'"

@@ -14,11 +14,12 @@ from locusflow.queries import (
     store,
     streams,
     structural,
+    submissions,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (scans, store, small_variants, effects, structural, cohort, streams, models)
+_MODULES = (scans, store, small_variants, effects, structural, submissions, cohort, streams, models)
 
 
 def all_queries() -> dict[str, Query]:

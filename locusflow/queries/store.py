@@ -13,7 +13,6 @@ from locusflow.plans.output import Output
 from locusflow.plans.store import (
     CATALOGUE_KINDS,
     build_store,
-    catalogue_rows,
     import_catalogues,
     record_versions,
     self_test,
@@ -34,27 +33,40 @@ def _new_store(spark: SparkSession) -> LookupStore:
     return LookupStore(spark, scratch_path(spark, "store"))
 
 
-def tested_store(
-    inputs: Inputs, kinds: Sequence[str], output: Output, assembly: Assembly | None = None
+def built_store(
+    inputs: Inputs, kinds: Sequence[str] = CATALOGUE_KINDS, assembly: Assembly | None = None
 ) -> LookupStore:
-    """Build a scratch store of some catalogues, and begin an annotation's output with it."""
+    """A scratch store of some catalogues, with the versions that the release notes give."""
     store = _new_store(inputs.spark)
     build_store(inputs, store, Reports.in_scratch(inputs.spark), kinds, assembly=assembly)
+    return store
+
+
+def imported_store(
+    inputs: Inputs, kinds: Sequence[str], assembly: Assembly | None = None
+) -> LookupStore:
+    """A scratch store of some catalogues, without versions."""
+    store = _new_store(inputs.spark)
+    import_catalogues(inputs, store, Reports.in_scratch(inputs.spark), kinds, assembly=assembly)
+    return store
+
+
+def tested_store(
+    inputs: Inputs, kinds: Sequence[str], output: Output, assembly: Assembly | None = None
+) -> LookupStore:
+    """A ``built_store``, with which an annotation's output has begun."""
+    store = built_store(inputs, kinds, assembly)
     output.begin(inputs.spark, store)
     return store
 
 
 def _imported(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
-    store = _new_store(spark)
-    import_catalogues(Inputs.from_parquet(spark, folder), store, Reports.in_scratch(spark), kinds)
-    return store.read()
+    return imported_store(Inputs.from_parquet(spark, folder), kinds).read()
 
 
 def build_lookup_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build all six lookup tables of both releases, note their versions, and read them back."""
-    store = _new_store(spark)
-    build_store(Inputs.from_parquet(spark, folder), store, Reports.in_scratch(spark))
-    return store.read()
+    return built_store(Inputs.from_parquet(spark, folder)).read()
 
 
 def exac_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,10 +122,10 @@ def store_region_rebuild(spark: SparkSession, folder: str, region: str = REGION)
 
 def store_completeness(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Check that every frequency table has rows on every main contig; if ``strict``, insist."""
-    rows = catalogue_rows(Inputs.from_parquet(spark, folder), POPULATION_KINDS)
+    store = imported_store(Inputs.from_parquet(spark, folder), POPULATION_KINDS)
     if strict:
-        self_test(rows, Reports.in_scratch(spark), strict=True)
-    return lookups.store_completeness(rows)
+        self_test(store, Reports.in_scratch(spark), strict=True)
+    return lookups.store_completeness(store.extents())
 
 
 def release_info_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.plans.assembly import Assembly
 from locusflow.plans.small_variants import SmallVariants
-from locusflow.plans.store import ALLELE_KINDS, catalogue_rows
+from locusflow.plans.store import ALLELE_KINDS
 from locusflow.queries import OPTIONS, SV_OPTIONS
+from locusflow.queries.store import imported_store
 from locusflow.runtime.parallel import concurrently
-from locusflow.runtime.scratch import materialize, scratch_path
+from locusflow.runtime.scratch import scratch_path
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import replay
 from locusflow.streaming.small_variants import AlleleAnnotation, CohortCounts, FrequencyUpsert
@@ -32,12 +33,12 @@ def stream_upload_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_annotate_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """Annotate arriving small-variant records with genotype counts and frequencies."""
     static = SmallVariants(Inputs.from_parquet(spark, folder), OPTIONS)
-    stream, stored, _ = concurrently(
+    stream, store, _ = concurrently(
         partial(replay, static.inputs, "small_variant_records"),
-        lambda: materialize(catalogue_rows(static.inputs, ALLELE_KINDS, static.assembly), "store"),
+        partial(imported_store, static.inputs, ALLELE_KINDS, static.assembly),
         lambda: static.people,
     )
-    return AlleleAnnotation(static, scratch_path(spark, "annotation"), stored).catch_up(stream)
+    return AlleleAnnotation(static, scratch_path(spark, "annotation"), store).catch_up(stream)
 
 
 def stream_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:

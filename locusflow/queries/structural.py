@@ -6,13 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.analytics.quality import caller_concordance
+from locusflow.analytics.sv_inheritance import sv_origins
 from locusflow.functions.text import is_in
 from locusflow.operators.coverage import gene_coverage
 from locusflow.operators.headers import POPULATION_KINDS
 from locusflow.operators.keyed import CONTIG, RECORD, RECORD_ALLELE
 from locusflow.operators.lookups import with_clinical_counts
+from locusflow.operators.pedigrees import family_members
 from locusflow.operators.structural import describe, recurrence
-from locusflow.operators.structural.callers import EVIDENCE_FIELDS, detect_callers, sample_evidence
+from locusflow.operators.structural.callers import (
+    EVIDENCE_FIELDS,
+    detect_callers,
+    label_callers,
+    sample_evidence,
+)
 from locusflow.operators.structural.consequences import coding_consequences
 from locusflow.operators.structural.describe import IS_POINT
 from locusflow.operators.structural.effects import (
@@ -22,11 +29,10 @@ from locusflow.operators.structural.effects import (
 )
 from locusflow.operators.structural.merge import merge_calls
 from locusflow.operators.transcripts import transcript_models
-from locusflow.plans.assembly import Assembly
 from locusflow.plans.output import Output
 from locusflow.plans.store import catalogue_rows
 from locusflow.plans.structural_variants import DepthTracks, StructuralVariants, write_annotation
-from locusflow.queries import SETS_PER_FOLDER, SV_OPTIONS
+from locusflow.queries import SV_OPTIONS
 from locusflow.queries.store import tested_store
 from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize, scratch_path
@@ -62,7 +68,8 @@ def caller_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 def caller_label(spark: SparkSession, folder: str) -> DataFrame:
     """Label each SV file with its caller and that caller's version."""
-    return _svs(spark, folder).labels
+    svs = _svs(spark, folder)
+    return label_callers(svs.checked_files, svs.inputs["sv_records"])
 
 
 def sv_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +99,8 @@ def sv_assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def sv_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Translate every caller's per-sample fields into one schema of evidence."""
-    return sample_evidence(_svs(spark, folder).described).selectExpr(
+    svs = describe.accepted_svs(describe.describe_alleles(_svs(spark, folder).verdicts))
+    return sample_evidence(svs).selectExpr(
         *RECORD_ALLELE, "sample_name", "caller", "gt", "ft", "gq", *EVIDENCE_FIELDS
     )
 
@@ -131,8 +139,8 @@ def sv_caller_provenance(spark: SparkSession, folder: str) -> DataFrame:
 def sv_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Pair every SV with the transcripts within 5 kb, and name its effect on each."""
     svs = _svs(spark, folder)
-    identified = describe.assign_ids(svs.with_mates, SV_OPTIONS)
-    effects = transcript_effects(identified, transcript_models(svs.inputs["transcript_exons"]))
+    with_mates, models = concurrently(lambda: svs.with_mates, lambda: svs.assembly.models)
+    effects = transcript_effects(describe.assign_ids(with_mates, SV_OPTIONS), models)
     return effects.selectExpr(*_SV, "gene_source", "accession", "gene_id", "effects")
 
 
@@ -143,9 +151,7 @@ def sv_coding_consequences(spark: SparkSession, folder: str) -> DataFrame:
     such as truncation, frameshift, a lost start or stop codon, or a broken splice site.
     """
     svs = _svs(spark, folder)
-    identified, transcripts = concurrently(
-        lambda: svs.identified, lambda: Assembly(svs.inputs).transcripts
-    )
+    identified, transcripts = concurrently(lambda: svs.identified, lambda: svs.assembly.transcripts)
     return coding_consequences(identified, transcripts).selectExpr(
         *(*_SV, "gene_source", "accession", "gene_id", "sv_type", "first_exon", "last_exon"),
         *("coding_bases", "first_codon", "last_codon", "consequences"),
@@ -174,6 +180,14 @@ def sv_cohort_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return recurrence.cluster_calls(spans).withColumnRenamed("chrom", "chromosome")
 
 
+def sv_trio_inheritance(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell whether each merged SV of a child is new or inherited, and whose exons it hits."""
+    svs = _svs(spark, folder)
+    merged, models = concurrently(lambda: svs.merged, lambda: svs.assembly.models)
+    members = family_members(svs.inputs["pedigree_rows"], svs.inputs["input_files"])
+    return sv_origins(merged, members, models.where("gene_source = 'ensembl'"))
+
+
 def sv_clinical_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Count the ClinVar alleles and HGMD loci inside each deletion, duplication and CNV."""
     svs = _svs(spark, folder)
@@ -194,8 +208,12 @@ def gene_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_structural_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store, run the whole SV job, and read its table of merged and annotated SVs."""
     svs = _svs(spark, folder)
-    output = Output(scratch_path(spark, "annotation"), sets_per_folder=SETS_PER_FOLDER)
-    concurrently(partial(tested_store, svs.inputs, POPULATION_KINDS, output), lambda: svs.kept)
+    output = Output(scratch_path(spark, "annotation"))
+    concurrently(
+        partial(tested_store, svs.inputs, POPULATION_KINDS, output),
+        lambda: svs.kept,
+        lambda: svs.depth_tracks,
+    )
     table, _ = write_annotation(svs, output)
     return table
 
@@ -204,7 +222,7 @@ def annotate_sv_feature_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per merged SV and gene, pairing RefSeq with Ensembl, and read them back."""
     effects = _svs(spark, folder).feature_effects()
     path = scratch_path(spark, "feature-effects")
-    return write_by_set(effects, path, FEATURE_EFFECT_ORDER, SETS_PER_FOLDER)
+    return write_by_set(effects, path, FEATURE_EFFECT_ORDER)
 
 
 def _exported_svs(spark: SparkSession, folder: str, opt_outs: tuple[str, ...]) -> DataFrame:

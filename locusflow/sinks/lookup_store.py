@@ -1,16 +1,16 @@
 """The lookup store: six catalogue tables per genome release, and the versions they came from."""
 
+from collections import defaultdict
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.functions.contigs import RELEASES
+from locusflow.functions.spans import join_bin
 from locusflow.functions.text import is_in
 from locusflow.operators.catalogues import TOO_LONG
-from locusflow.operators.keyed import last_wins
-from locusflow.runtime.filesystem import FileSystem
-from locusflow.runtime.frames import conform, derive, local_table, union_all
+from locusflow.operators.keyed import CONTIG, last_wins
+from locusflow.runtime.frames import conform, derive, local_table, summarize
 from locusflow.sinks.manifest import Manifest
 from locusflow.sinks.tables import UpsertTable
 
@@ -24,7 +24,15 @@ _VERSION_KEY = ["genome_release", "db_name"]
 _VERSIONS_SCHEMA = (
     "genome_release string, db_name string, release string, batch_no int, entry_no bigint"
 )
-_TABLE_OF_ROW = "concat(table_name, '/', release)"
+_EXTENT = {
+    "table_name": "string",
+    "release": "string",
+    "chrom": "string",
+    "n_rows": "bigint",
+    "min_start": "bigint",
+    "max_start": "bigint",
+}
+_LOCUS_BIN_SHIFT = 20
 
 
 def _latest_notes(notes: DataFrame) -> DataFrame:
@@ -32,14 +40,19 @@ def _latest_notes(notes: DataFrame) -> DataFrame:
 
 
 class LookupStore:
-    """Parquet tables, partitioned by table and release and sorted by position within each file.
+    """Parquet files that each hold one range of loci of one table, with ``rows_per_file`` at most.
 
-    With a ``release``, only the rows and versions of that genome release are read.
+    An import notes each file's *extent* on each contig. So a lookup opens only the files that can
+    have its alleles, and counting a contig's rows reads none. With a ``release``, only the rows and
+    versions of that genome release are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, release: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, release: str | None = None, rows_per_file: int = 2**19
+    ):
         self._spark = spark
         self._release = release
+        self._rows_per_file = rows_per_file
         self._manifest = Manifest(spark, f"{path}/tables")
         self._versions = UpsertTable(spark, f"{path}/versions", _VERSIONS_SCHEMA, _latest_notes)
 
@@ -52,16 +65,36 @@ class LookupStore:
         """Whether any import has been completed."""
         return self._manifest.load()["version"] > 0
 
+    def extents(self) -> DataFrame:
+        """Per file and contig: its table and release, ``n_rows``, and the range of their starts."""
+        rows = ([extent[name] for name in _EXTENT] for extent in self._extents())
+        return local_table(self._spark, rows, ", ".join(map(" ".join, _EXTENT.items())))
+
     def read(self) -> DataFrame:
-        """The rows of all tables. A filter on ``table_name`` or ``release`` skips the others."""
-        folder_of = self._manifest.load().get("tables", {})
-        parts = []
-        for folder in sorted(set(folder_of.values())):
-            current = [table for table in folder_of if folder_of[table] == folder]
-            wanted = f"NOT too_long AND {is_in(_TABLE_OF_ROW, current)}"
-            parts.append(self._read_folder(folder).where(wanted))
-        rows = union_all(parts) if parts else local_table(self._spark, [], STORE_SCHEMA)
-        return conform(rows.where(self._in_view("release")), STORE_SCHEMA)
+        """The rows of all tables."""
+        return self._read_files(self._extents())
+
+    def read_near(self, alleles: DataFrame) -> DataFrame:
+        """The rows of the files that could have an entry where one of ``alleles`` starts."""
+        extents = self._extents()
+        # One row per megabase of the store's contigs, however many alleles there are.
+        bins = summarize(
+            alleles.where(is_in("chrom", {extent["chrom"] for extent in extents})),
+            [*CONTIG, join_bin("start", _LOCUS_BIN_SHIFT)],
+            low="min(start)",
+            high="max(start)",
+        )
+        wanted = defaultdict(list)
+        for release, chrom, _, low, high in bins.collect():
+            wanted[release, chrom].append((low, high))
+        return self._read_files(
+            extent
+            for extent in extents
+            if any(
+                low <= extent["max_start"] and extent["min_start"] <= high
+                for low, high in wanted[extent["release"], extent["chrom"]]
+            )
+        )
 
     def replace(self, rows: DataFrame, tables: Iterable[tuple[str, str]] = ()) -> DataFrame:
         """In one step, replace each table and release that has ``rows``, and leave the others.
@@ -71,14 +104,32 @@ class LookupStore:
         """
         state = self._manifest.load()
         folder = self._manifest.new_folder()
-        partitions = ["too_long", "table_name", "release"]
-        marked = derive(conform(rows, STORE_SCHEMA), too_long=TOO_LONG)
-        arranged = marked.sortWithinPartitions(*partitions, "chrom", "start")
-        arranged.write.partitionBy(*partitions).parquet(self._manifest.path_of(folder))
-
-        replaced = {"/".join(table): folder for table in [*self._tables_in(folder), *tables]}
+        path = self._manifest.path_of(folder)
+        # Releases are replaced separately, so they share no file. A row may name any release.
+        marked = derive(
+            conform(rows, STORE_SCHEMA),
+            part=f"if({TOO_LONG}, 'too_long', concat(table_name, '-', left(md5(release), 12)))",
+        )
+        order = ["part", *CONTIG, "start"]
+        arranged = marked.repartitionByRange(*order).sortWithinPartitions(*order)
+        arranged.write.option(
+            "maxRecordsPerFile", self._rows_per_file
+        ).parquet(path, partitionBy="part")
+
+        written = self._spark.read.schema(marked.schema).parquet(path)
+        file = f"concat('{folder}/part=', part, '/', _metadata.file_name) AS file"
+        extents = summarize(
+            written.where("part != 'too_long'").selectExpr("*", file),
+            ["file", "table_name", *CONTIG],
+            n_rows="count(*)",
+            min_start="min(start)",
+            max_start="max(start)",
+        )
+        replaced = defaultdict(list, {"/".join(table): [] for table in tables})
+        for extent in extents.collect():
+            replaced[f"{extent.table_name}/{extent.release}"].append(extent.asDict())
         self._manifest.publish(state, tables=state.get("tables", {}) | replaced)
-        return conform(self._read_folder(folder).where("too_long"), STORE_SCHEMA)
+        return conform(written.where("part = 'too_long'"), STORE_SCHEMA)
 
     def versions(self) -> DataFrame:
         """The ``release`` that was last noted for each ``genome_release`` and ``db_name``."""
@@ -89,19 +140,18 @@ class LookupStore:
         """Add ``parse_release_notes`` rows. Within one call, the greatest ``entry_no`` wins."""
         self._versions.upsert(derive(notes, batch_no=str(self._versions.n_commits())))
 
-    def _read_folder(self, folder: str) -> DataFrame:
-        reader = self._spark.read.schema(f"{STORE_SCHEMA}, too_long boolean")
-        return reader.parquet(self._manifest.path_of(folder))
-
-    def _tables_in(self, folder: str) -> list[tuple[str, str]]:
-        """The tables and releases that a data folder has partitions for."""
-        stored = f"{self._manifest.path_of(folder)}/too_long=false"
-        files = FileSystem(self._spark, stored)
-        return [
-            (table.removeprefix("table_name="), unquote(release.removeprefix("release=")))
-            for table in files.names(stored)
-            for release in files.names(f"{stored}/{table}")
-        ]
+    def _extents(self) -> list[dict]:
+        tables = self._manifest.load().get("tables", {})
+        if outdated := sorted(name for name, table in tables.items() if isinstance(table, str)):
+            raise ValueError(f"the tables {outdated} have an older layout; import them again")
+        extents = (extent for table in tables.values() for extent in table)
+        return [extent for extent in extents if self._release in (None, extent["release"])]
+
+    def _read_files(self, extents: Iterable[dict]) -> DataFrame:
+        files = sorted({self._manifest.path_of(extent["file"]) for extent in extents})
+        if not files:
+            return local_table(self._spark, [], STORE_SCHEMA)
+        return self._spark.read.schema(STORE_SCHEMA).parquet(*files, recursiveFileLookup=True)
 
     def _in_view(self, release: str) -> str:
         return "true" if self._release is None else is_in(release, self.releases)

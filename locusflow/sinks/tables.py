@@ -3,11 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from locusflow.functions.text import quote
+from locusflow.functions.text import is_in, quote
 from locusflow.runtime.frames import conform, derive, local_table
 from locusflow.runtime.parallel import estimated_bytes
-from locusflow.runtime.scratch import write_and_read
+from locusflow.runtime.scratch import materialize, write_and_read
 from locusflow.sinks.manifest import Manifest
 
 _MAX_PARTS = 16
@@ -39,7 +40,8 @@ class UpsertTable(_StoredTable):
 
     A batch is written beside the earlier ones, and they are merged on reading. When too many have
     gathered, the smaller ones are folded into one. ``merge`` must therefore be associative, like
-    a sum or a last-wins. Without it, the table is append-only.
+    a sum or a last-wins. Without it, the table is append-only. With ``cluster_by``, each part is
+    sorted by that column, so that a filter on it reads little else.
     """
 
     def __init__(
@@ -48,10 +50,12 @@ class UpsertTable(_StoredTable):
         path: str,
         schema: str,
         merge: Transformation = _unchanged,
+        cluster_by: str | None = None,
     ):
         super().__init__(spark, path)
         self._schema = schema
         self._merge = merge
+        self._cluster_by = cluster_by
 
     def read(self, select_keys: Transformation = _unchanged) -> DataFrame:
         """The table's current rows. ``select_keys`` may drop whole keys before they are merged."""
@@ -65,9 +69,7 @@ class UpsertTable(_StoredTable):
             return False
         parts = [*state.get("parts", []), self._write(self._merge(conform(rows, self._schema)))]
         if len(parts) > _MAX_PARTS:
-            n_large = 0
-            while n_large < _MAX_PARTS // 2 and _outweighs_rest(parts[n_large:]):
-                n_large += 1
+            n_large = _n_large([part["bytes"] for part in parts])
             parts = [*parts[:n_large], self._write(self._merged(parts[n_large:]))]
         self._manifest.publish(
             state, parts=parts, batch_id=last_batch if batch_id is None else batch_id
@@ -80,12 +82,20 @@ class UpsertTable(_StoredTable):
 
     def _write(self, rows: DataFrame) -> dict:
         folder = self._manifest.new_folder()
+        if self._cluster_by:
+            # The hash lets a large key span several tasks.
+            order = self._cluster_by, F.xxhash64(*rows.columns)
+            rows = (
+                materialize(rows, "part").repartitionByRange(*order).sortWithinPartitions(order[0])
+            )
         written = write_and_read(conform(rows, self._schema), self._manifest.path_of(folder))
         return {"folder": folder, "bytes": estimated_bytes(written)}
 
 
-def _outweighs_rest(parts: list[dict]) -> bool:
-    return parts[0]["bytes"] > sum(part["bytes"] for part in parts[1:])
+def _n_large(sizes: list[int]) -> int:
+    """How many leading parts outweigh all after them, and so are not worth rewriting yet."""
+    limit = _MAX_PARTS // 2
+    return next((i for i in range(limit) if sizes[i] <= sum(sizes[i + 1 :])), limit)
 
 
 class UnitTable(_StoredTable):
@@ -109,7 +119,10 @@ class UnitTable(_StoredTable):
     def read(self) -> DataFrame:
         """The current rows of all units."""
         state = self._manifest.load()
-        rows = self._read(state.get("folders", []), self._schema)
+        return self._current(state, state.get("folders", []))
+
+    def _current(self, state: dict, folders: list[str]) -> DataFrame:
+        rows = self._read(folders, self._schema)
         current = rows.join(self._ledger(state), [self._unit, "_folder"], "left_semi")
         return current.selectExpr(*rows.columns).drop("_folder")
 
@@ -137,5 +150,16 @@ class UnitTable(_StoredTable):
         """Copy the current rows into one folder, after which no earlier folder is needed."""
         self.replace(self.read(), self.ledger())
 
+    def fold_small_folders(self) -> None:
+        """Keep the number of folders bounded, by copying those with the fewest units into one."""
+        state = self._manifest.load()
+        if len(state.get("folders", [])) > _MAX_PARTS:
+            ledger = self._ledger(state)
+            names, sizes = zip(
+                *ledger.groupBy("_folder").count().orderBy(F.desc("count")).collect()
+            )
+            small = list(names[_n_large(sizes) :])
+            self.replace(self._current(state, small), ledger.where(is_in("_folder", small)))
+
     def _ledger(self, state: dict) -> DataFrame:
         return self._read([state["ledger"]] if "ledger" in state else [], self._ledger_schema)

@@ -1,12 +1,16 @@
 """Stream sources, and what all streaming jobs have in common."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from locusflow.operators.keyed import with_keys_of
 from locusflow.runtime.parallel import estimated_bytes
 from locusflow.runtime.scratch import scratch_path, short_lived_scratch
 from locusflow.sinks.tables import UpsertTable
@@ -14,6 +18,13 @@ from locusflow.sources.inputs import Inputs
 from locusflow.sources.schemas import INPUT_SCHEMAS
 
 _REPLAY_FILE_BYTES = 64 * 2**20
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
 def read_stream(
@@ -70,7 +81,8 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.foreachBatch(self._process_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(outputMode=self.output_mode, checkpointLocation=self._checkpoint)
+        with _state_on_disk(stream.sparkSession):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -83,10 +95,19 @@ class StreamJob(ABC):
 
 
 def history_of(table: UpsertTable, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a table whose numeric ``key`` occurs in a batch.
-
-    IDs grow with time, so the batch's range of them lets Parquet skip most of the table.
-    """
-    low, high = batch.selectExpr(f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)").first()
-    in_range, keys = f"{key} >= {low} AND {key} <= {high}", batch.select(key).distinct()
-    return table.read(lambda rows: rows.where(in_range).join(keys, key, "left_semi"))
+    """The rows whose ``key`` occurs in a batch, from a table that is clustered by that key."""
+    return table.read(lambda rows: with_keys_of(rows, batch, key))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that start in this block RocksDB, unless the session names a state store."""
+    with _starting:
+        unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _ROCKSDB_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

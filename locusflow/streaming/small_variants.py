@@ -7,14 +7,14 @@ from locusflow.operators import catalogues
 from locusflow.operators.alleles import split_alleles
 from locusflow.operators.genome import Genome
 from locusflow.operators.genotypes import with_calls, with_genotype_counts
-from locusflow.operators.keyed import ALLELE, ALLELE_SCHEMA, last_wins
+from locusflow.operators.keyed import ALLELE, ALLELE_SCHEMA, distinct_alleles, last_wins
 from locusflow.operators.lookups import FREQUENCY_COLUMNS, with_catalogue_values
 from locusflow.operators.normalize import normalize_alleles
 from locusflow.plans.small_variants import SmallVariants
 from locusflow.runtime.frames import conform, summarize
 from locusflow.runtime.parallel import concurrently
 from locusflow.runtime.scratch import materialize
-from locusflow.sinks.lookup_store import FREQUENCY_SCHEMA
+from locusflow.sinks.lookup_store import FREQUENCY_SCHEMA, LookupStore
 from locusflow.sinks.tables import UpsertTable
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import StreamJob, history_of
@@ -55,17 +55,18 @@ class _CallStream(StreamJob):
 
 
 class AlleleAnnotation(_CallStream):
-    """Appends each called allele with its genotype counts and its frequencies in a store's rows."""
+    """Appends each called allele with its genotype counts and its frequencies in a store."""
 
-    def __init__(self, static: SmallVariants, path: str, stored: DataFrame):
+    def __init__(self, static: SmallVariants, path: str, store: LookupStore):
         super().__init__(static, path)
         self._annotated = UpsertTable(static.inputs.spark, f"{path}/alleles", _ANNOTATED_SCHEMA)
-        self._stored = stored
+        self._store = store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alleles = self._alleles(batch)
-        distinct = alleles.selectExpr(*ALLELE).distinct()
-        annotated = with_catalogue_values(self._counted(alleles), distinct, self._stored)
+        distinct = distinct_alleles(alleles)
+        stored = self._store.read_near(distinct)
+        annotated = with_catalogue_values(self._counted(alleles), distinct, stored)
         self._annotated.upsert(annotated, batch_id)
 
     def read(self) -> DataFrame:
@@ -90,7 +91,9 @@ class CohortCounts(_CallStream):
     def __init__(self, static: SmallVariants, path: str):
         super().__init__(static, path)
         spark = static.inputs.spark
-        self._leaders = UpsertTable(spark, f"{path}/leaders", _LEADERS_SCHEMA, _last_record)
+        self._leaders = UpsertTable(
+            spark, f"{path}/leaders", _LEADERS_SCHEMA, _last_record, cluster_by="file_id"
+        )
         self._totals = UpsertTable(spark, f"{path}/counts", _TOTALS_SCHEMA, _added_up)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

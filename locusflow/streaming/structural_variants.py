@@ -36,7 +36,7 @@ class SvMerge(StreamJob):
         # Sequential IDs would depend on records that have not arrived yet.
         self._options = replace(options, sequential_ids=False)
         self._files = StructuralVariants(inputs).checked_files
-        self._calls = UpsertTable(inputs.spark, f"{path}/calls", _CALLS_SCHEMA)
+        self._calls = UpsertTable(inputs.spark, f"{path}/calls", _CALLS_SCHEMA, cluster_by="set_id")
         self._merged = UnitTable(inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, _SET)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +44,7 @@ class SvMerge(StreamJob):
         touched = self._files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
         sets = materialize(touched.select("set_id").distinct(), "sets")
         self._merged.replace(self._survivors(history_of(self._calls, sets, "set_id")), sets)
+        self._merged.fold_small_folders()
 
     def read(self) -> DataFrame:
         return self._merged.read()

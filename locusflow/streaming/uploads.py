@@ -1,8 +1,8 @@
 """Streaming jobs over the raw lines of uploaded VCF files.
 
 A copy of a line may come any time later and must still be recognised, so no watermark is set and
-Spark's state holds one small key per line. For a long-running stream, choose the RocksDB state
-store, which keeps that state on disk.
+Spark's state holds one small key per line. That state lives in RocksDB, on the executors' disks,
+and a batch checkpoints only its own changes.
 """
 
 from functools import partial

@@ -127,8 +127,12 @@ def genotype_map(t):
 
 @cache
 def frequency_join(t):
+    return looked_up(t, stream_frequency_upsert(t) + clinvar_import(t))
+
+
+def looked_up(t, catalogue_rows):
     stored = indexed(
-        stream_frequency_upsert(t) + clinvar_import(t),
+        catalogue_rows,
         "table_name",
         "release",
         "chrom",

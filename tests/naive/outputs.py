@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cache
 
-from tests.naive.alleles import frequency_join, genotype_cell, normalize_alleles
+from tests.naive.alleles import frequency_join, genotype_cell, looked_up, normalize_alleles
 from tests.naive.effects import analyses
 from tests.naive.scans import POPULATION_KINDS, accepted_builds, males
+from tests.naive.store import allele_tables, db_info_export, store_completeness
 from tests.naive.structural import (
     annotate_sv_feature_effects,
     evidence,
@@ -88,16 +89,30 @@ def small_variant_export(t):
         for row_no, row in enumerate(
             sorted(rows, key=lambda r: key_of(r, (*RECORD_ALLELE, "gene_key"))), 1
         ):
-            frequencies = {
-                f"{kind}_frequency": _frequency_text(row[f"{kind}_frequency"])
-                if kind in row["listed_in"]
-                else "0"
-                for kind in POPULATION_KINDS
-            }
-            lines.append(_as_cells(row) | frequencies | dict(file_id=file_id, row_no=row_no))
+            lines.append(_variant_cells(row) | dict(file_id=file_id, row_no=row_no))
     return lines
 
 
+def _variant_cells(row):
+    return _as_cells(row) | {
+        f"{kind}_frequency": _frequency_text(row[f"{kind}_frequency"])
+        if kind in row["listed_in"]
+        else "0"
+        for kind in POPULATION_KINDS
+    }
+
+
+def annotation_refresh(t):
+    early = looked_up(t, allele_tables(t, lambda file: file["received_at"] < CUT_OFF))
+    old_cells = {key_of(row, RECORD_ALLELE): _variant_cells(row) for row in early}
+    return [
+        line | dict(start=int(line["start"]), column_name=name, old_value=old, new_value=line[name])
+        for line in small_variant_export(t)
+        for name, old in old_cells[tuple(map(int, key_of(line, RECORD_ALLELE)))].items()
+        if name.startswith(("in_clinvar", *POPULATION_KINDS)) and old != line[name]
+    ]
+
+
 def _json_cell(value):
     return json.dumps(
         value, sort_keys=True, separators=(",", ":"), ensure_ascii=False
@@ -187,3 +202,37 @@ def sv_tsv_scan(t):
     return full + [
         row | dict(layout="legacy", chromosome2=None, pos2=None, num_het=None) for row in full
     ]
+
+
+def annotate_submissions(t):
+    accepted, versions = accepted_builds(t), grouped(db_info_export(t), "genomebuild")
+    gaps = {
+        row["release"] for row in store_completeness(t) if row["chrom"] == "22" and not row["ok"]
+    }
+    documents = {
+        "small_variants": [annotate_small_variants(t), []],
+        "sv": [annotate_structural_variants(t), annotate_sv_feature_effects(t)],
+    }
+    runs = []
+    for (set_id, kind), files in grouped(t.files(*documents).values(), "set_id", "kind").items():
+        release = files[0]["genome_release"]
+        status = "incomplete_store" if release in gaps else "done"
+        status = status if all(file["file_id"] in accepted for file in files) else "wrong_build"
+        done = status == "done"
+        variants, effects = (
+            [row for row in rows if done and row["set_id"] == set_id] for rows in documents[kind]
+        )
+        lines = variants + effects
+        runs.append(
+            dict(set_id=set_id, kind=kind, status=status, exit_status=int(not done))
+            | dict(n_variant_rows=len(variants), n_effect_rows=len(effects))
+            | dict(n_version_rows=done * len(versions[(release,)]))
+            | dict(n_genes=len({row.get("ensembl_gene_id") for row in lines} - {None, "."}))
+            | dict(set_cells=[f"set-{set_id}"] * bool(lines))
+            | dict(
+                case_cells=sorted(
+                    {"." if row["case_id"] is None else f"case-{row['case_id']}" for row in lines}
+                )
+            )
+        )
+    return runs

@@ -130,6 +130,14 @@ def clinvar_import(t, wanted=lambda file: True):
     ]
 
 
+def allele_tables(t, wanted):
+    """The frequency and ClinVar rows from the files for which ``wanted`` holds."""
+    pairs = [
+        pair for pair in t.with_files("population_records", *POPULATION_KINDS) if wanted(pair[1])
+    ]
+    return _frequencies(t, pairs) + clinvar_import(t, wanted)
+
+
 def hgmd_import(t):
     names = ["release", "chromosome", "start", "end", "bin", "variation_name"]
     rows = _complete_rows(t, "hgmd", lambda header: header == names, "variation_name")

@@ -13,6 +13,7 @@ from tests.naive.scans import (
     coverage_scan,
     coverage_tracks,
     header_fields,
+    pedigree_scan,
     transcript_scan,
 )
 from tests.naive.store import clinvar_import, hgmd_import
@@ -521,3 +522,47 @@ def gene_coverage_report(t):
         )
         for (set_id, name, release, gene), at in depths.items()
     ]
+
+
+def sv_trio_inheritance(t):
+    families = grouped(pedigree_scan(t), "set_id")
+    transcripts = grouped(transcript_scan(t), "release", "chrom", "gene_source")
+    origins = {
+        ("carries", "carries"): "both",
+        ("carries", "clear"): "paternal",
+        ("clear", "carries"): "maternal",
+        ("clear", "clear"): "de_novo",
+    }
+
+    def genotypes(sv, name):
+        return [
+            evidence(call, call["cells"][name])["gt"]
+            for call in sv["members"]
+            if name in call["cells"]
+        ]
+
+    def state(sv, name):
+        if any("1" in gt for gt in genotypes(sv, name)):
+            return "carries"
+        return "clear" if any("." not in gt for gt in genotypes(sv, name)) else None
+
+    return [
+        sv
+        | dict(sample_name=child, n_calls=sum("1" in gt for gt in genotypes(sv, child)))
+        | dict(origin=origins.get((state(sv, father), state(sv, mother)), "unknown"))
+        | dict(
+            gene_ids=sorted(
+                {
+                    tx["gene_id"]
+                    for tx in transcripts[sv["release"], sv["chromosome"], "ensembl"]
+                    if any(shared(sv["start"], sv["end"], *exon) for exon in tx["exons"])
+                }
+            )
+        )
+        for sv in stream_sv_merge(t)
+        for child, father, mother in (
+            key_of(person, ("sample_name", "father", "mother"))
+            for person in families[(sv["set_id"],)]
+        )
+        if len({child, father, mother} - {None}) == 3 and state(sv, child) == "carries"
+    ]

@@ -5,6 +5,7 @@ import pytest
 from locusflow import __version__, jobs
 from locusflow.cli import main
 from locusflow.plans.output import Output
+from locusflow.sources.assembly import read_genome
 from tests.comparison import assert_frame_equals
 from tests.gene_example import SEQUENCE
 from tests.naive.scans import pedigree_scan
@@ -65,7 +66,8 @@ def folder(spark, tmp_path_factory):
     )
     clinvar = write_text(
         folder / "clinvar.tsv.gz",
-        [(*LOCUS_COLUMNS, "reference", "alternative"), ("GRCh37", 1, 29, 29, 585, "G", "A")],
+        [(*LOCUS_COLUMNS, "reference", "alternative"), ("GRCh37", 1, 29, 29, 585, "G", "A")]
+        + [("GRCh38", 1, 31, 31, 585, "T", "A")],
     )
     hgmd = write_text(
         folder / "hgmd.tsv",
@@ -106,6 +108,18 @@ def test_stats(folder, capsys):
     assert capsys.readouterr().out.splitlines()[1:] == counted
 
 
+def test_catalogue_rows_of_another_release_are_reported(spark, folder):
+    (report,) = folder.glob("store/reports/*/clinvar_rows_of_other_releases")
+    assert [row.start_pos for row in spark.read.parquet(str(report)).collect()] == [31]
+
+
+def test_a_genome_index_that_lacks_a_contig_is_refused(spark, tmp_path):
+    genome = write_text(tmp_path / "genome.fa", [">1", "ACGT", ">2", "ACGT"])
+    write_text(tmp_path / "genome.fa.fai", [("1", 4, 3, 4, 5)])
+    with pytest.raises(ValueError, match="lacks the contig 2"):
+        read_genome(spark, genome, "GRCh37")
+
+
 def test_query(spark, tables, tmp_path):
     assert main(
         ["query", "pedigree_scan", f"--tables={tables.folder}", f"--output={tmp_path / 'out'}"]
@@ -178,7 +192,7 @@ def test_annotate(spark, folder, tmp_path):
     def reported(name, column):
         return [row[column] for row in spark.read.parquet(str(output / "reports" / name)).collect()]
 
-    assert reported("doubtful_builds", "file_path") == [other]
+    assert reported("refused_runs", "wrong_files") == [[other]]
     assert reported("skipped_contigs", "chrom") == ["chrUn"]
     assert reported("malformed_lines", "line_no") == [5]
     assert len(reported("store_gaps", "chrom")) == 94
@@ -217,6 +231,7 @@ def test_annotate_svs(folder, tmp_path):
             *annotation_arguments(folder, output),
             *arguments,
             "--sequential-ids",
+            "--set-id=0",
             "--tsv=tsv",
         ]
     ) == 0
@@ -255,3 +270,121 @@ def test_jobs_fail_before_reading_any_calls(spark, folder, tmp_path, capsys):
     )
     with pytest.raises(ValueError, match="unknown genome release"):
         jobs.annotate_small_variants(spark, [], release="hg19", **paths)
+
+
+@pytest.fixture(scope="module")
+def prepared(folder):
+    """Arguments that name the store and an assembly that was prepared once."""
+    files = dict(genome="genome.fa", refseq="refseq.gtf.gz", ensembl="ensembl.gtf")
+    shared = [f"--assembly={folder / 'assembly'}", "--release=GRCh37"]
+    assert main(
+        ["prepare", *shared, *(f"--{name}={folder / path}" for name, path in files.items())]
+    ) == 0
+    return [*shared, f"--store={folder / 'store'}"]
+
+
+@pytest.fixture(scope="module")
+def exported(folder, prepared):
+    """The export of a set with text IDs, annotated from the prepared assembly."""
+    records = [site("1", 29, "G", "A"), site("1", 20, "AA", "A")]
+    arguments = ["--calls", write_text(folder / "panel.vcf", [COLUMNS, *records]), "--tsv=tsv.gz"]
+    names = ["--set-id=run 7/b+1", "--case-id=007", f"--output={folder / 'panel'}"]
+    assert main(["annotate", *prepared, *arguments, *names]) == 0
+    (document,) = folder.glob("panel/variants.tsv.gz/set_id=*")
+    return document
+
+
+def test_both_jobs_take_a_prepared_assembly_and_text_ids(prepared, exported, tmp_path):
+    wanted = ("set_id", "case_id", "start", "refseq_hgvs_p", "gnomad_exomes_frequency")
+    assert [[row[name] for name in wanted] for row in read_export(exported)[1]] == [
+        ["run 7/b+1", "007", "29", "p.G5S", "0"],
+        ["run 7/b+1", "007", "19", "p.A3Lfs*8", "1.364E-5"],
+    ]
+
+    calls = write_text(tmp_path / "sv.vcf", [COLUMNS, site("1", 1, "C", "<DEL>", "END=150")])
+    output = tmp_path / "out"
+    assert (
+        main(["annotate-svs", *prepared, "--calls", calls, "--tsv=tsv", f"--output={output}"]) == 0
+    )
+    _, (effect,) = read_export(output / "feature_effects.tsv" / "set_id=.")
+    assert (effect["set_id"], effect["case_id"], effect["ensembl_gene_id"]) == (".", ".", "ENSG7")
+
+
+@pytest.mark.parametrize("command", ["annotate", "annotate-svs"])
+def test_a_command_whose_only_run_is_refused_fails(prepared, tmp_path, capsys, command):
+    calls = write_text(tmp_path / "other.vcf", ["##contig=<ID=chr1,length=248956422>", COLUMNS])
+    assert main([command, *prepared, "--calls", calls, f"--output={tmp_path / 'out'}"]) == 1
+    assert "refused runs: 1" in capsys.readouterr().err
+    assert not (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_strict_tests_the_chosen_contigs_and_fails_on_any_refusal(
+    folder, prepared, tmp_path, capsys
+):
+    fine = write_text(tmp_path / "fine.vcf", [COLUMNS, site(1, 29, "G", "A", "AF=0.5")])
+    other = write_text(tmp_path / "other.vcf", ["##contig=<ID=chr1,length=248956422>", COLUMNS])
+    store = f"--store={tmp_path / 'store'}"
+    catalogues = [
+        f"--{kind}={fine}"
+        for kind in ("exac", "thousand-genomes", "gnomad-exomes", "gnomad-genomes")
+    ]
+    assert main(
+        ["build-store", store, "--release=GRCh37", f"--genome={folder / 'genome.fa'}", *catalogues]
+    ) == 0
+
+    sheet = write_text(tmp_path / "sheet.tsv", [("set_id", "calls"), ("a", fine), ("b", other)])
+    arguments = [store, f"--sheet={sheet}", f"--output={tmp_path / 'out'}", "--strict"]
+    assert main(["annotate", *prepared, *arguments, "--test-contigs", "1"]) == 1
+    assert "refused runs: 1" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.glob("out/variants/set_id=*")] == ["set_id=a"]
+
+
+def test_a_refresh_renews_only_catalogue_cells_and_a_second_one_nothing(
+    spark, folder, exported, tmp_path
+):
+    gnomad = write_text(tmp_path / "new.vcf", [COLUMNS, site(1, 29, "G", "A", "AC=0;AF=0")])
+    store = str(tmp_path / "store")
+    jobs.build_store(
+        spark,
+        store=store,
+        release="GRCh37",
+        sources={"gnomad_exomes": [gnomad]},
+        genome=str(folder / "genome.fa"),
+        notes=["gnomad:r3"],
+    )
+    header, (missense, deletion) = read_export(exported)
+    empty = write_text(tmp_path / "empty.tsv", [header])
+    arguments = [
+        f"--store={store}", f"--output={tmp_path / 'once'}", "--exports", str(exported), empty
+    ]
+    assert main(["refresh", *arguments]) == 0
+
+    lost = dict.fromkeys(
+        [f"gnomad_exomes_{name}" for name in ("frequency", "homozygous", "heterozygous")], "0"
+    )
+    expected = [missense | dict(in_clinvar="FALSE", gnomad_exomes_frequency="0.0"), deletion | lost]
+    name = exported.name.replace("set_id", "export")
+    assert read_export(tmp_path / "once" / "variants.tsv" / name) == (header, expected)
+    assert read_export(tmp_path / "once" / "variants.tsv" / "export=empty.tsv") == (header, [])
+    assert read_export(
+        tmp_path / "once" / "db_info.tsv" / "genomebuild=GRCh37"
+    )[1][0]["release"] == "r3"
+    assert read_export(exported) == (header, [missense, deletion])
+    assert spark.read.parquet(str(tmp_path / "once" / "changes")).count() == 5
+
+    again = Output(str(tmp_path / "twice"))
+    refreshed = [str(tmp_path / "once" / "variants.tsv")]
+    assert jobs.refresh_annotation(spark, refreshed, store=store, output=again).isEmpty()
+    assert read_export(tmp_path / "twice" / "variants.tsv" / name) == (header, expected)
+
+
+@pytest.mark.parametrize("fault", ["the header", "line 2"])
+def test_a_refresh_rejects_what_is_no_export(folder, exported, tmp_path, capsys, fault):
+    header, _ = read_export(exported)
+    lines = [header[::-1]] if fault == "the header" else [header, header[1:]]
+    arguments = [
+        f"--exports={write_text(tmp_path / 'bad.tsv', lines)}", f"--output={tmp_path / 'out'}"
+    ]
+    assert main(["refresh", f"--store={folder / 'store'}", *arguments]) == 1
+    assert fault in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()

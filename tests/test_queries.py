@@ -1,6 +1,10 @@
 """Every query with an exact answer gives the same rows as its brute-force version."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.comparison import assert_same_rows
 from tests.naive import alleles, cohort, effects, outputs, scans, store, structural
@@ -38,9 +42,19 @@ def without_indel_protein_changes(rows):
 
 @pytest.mark.parametrize("query", [name for name in QUERIES if name in BRUTE_FORCE])
 def test_query_equals_brute_force(query, results, tables):
-    result = results[query]
+    result, expected = results[query], BRUTE_FORCE[query](tables)
+    assert expected
     assert_same_rows(
         without_indel_protein_changes(result.to_pylist()),
-        without_indel_protein_changes(BRUTE_FORCE[query](tables)),
+        without_indel_protein_changes(expected),
         result.column_names,
     )
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_has_its_whole_schema(query, results):
+    listed = ConfigParser()
+    listed.read(Path(__file__).with_name("query_schemas.ini"))
+    expected = [column.split() for column in listed["schemas"][query].split(",")]
+    schema = from_arrow_schema(results[query].schema)
+    assert [[field.name, field.dataType.simpleString()] for field in schema] == expected

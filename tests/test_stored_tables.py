@@ -1,7 +1,7 @@
 """Stored tables survive stops and replays, and an update touches only what it must."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,17 +55,13 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize(
-    ("sets_per_folder", "folders"),
-    [(1, "set_id=3 set_id=4 set_id=5"), (4, "first_set=0 first_set=4")],
-)
-def test_results_are_written_by_set_and_in_order(spark, tmp_path, sets_per_folder, folders):
+def test_results_are_written_by_set_and_in_order(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "id % 3 + 3 AS set_id")
-    read_back = write_by_set(rows, str(tmp_path / "out"), ["-id"], sets_per_folder)
+    read_back = write_by_set(rows, str(tmp_path / "out"), ["-id"])
     assert read_back.schema.simpleString() == rows.schema.simpleString()
 
     files = sorted(tmp_path.glob("out/*/part-*"))
-    assert sorted({file.parent.name for file in files}) == folders.split()
+    assert sorted({file.parent.name for file in files}) == ["set_id=3", "set_id=4", "set_id=5"]
     written = [i for file in files for i in pq.ParquetFile(file).read()["id"].to_pylist()]
     assert written == sorted(range(60_000), key=lambda i: (i % 3, -i))
 
@@ -113,6 +109,19 @@ def test_units_are_replaced_whole_and_only_once_committed(spark, tmp_path):
     assert len(Manifest(spark, str(tmp_path)).load()["folders"]) == 1
 
 
+def test_small_folders_are_folded_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = UnitTable(spark, str(tmp_path), "id", "id bigint", "id bigint")
+    table.replace(spark.range(100), spark.range(100))
+    (large,) = Manifest(spark, str(tmp_path)).load()["folders"]
+    with patch("locusflow.sinks.tables._MAX_PARTS", 2):
+        for unit in range(98, 102):
+            table.replace(spark.range(unit, unit + 1), spark.range(unit, unit + 1))
+            table.fold_small_folders()
+    folders = Manifest(spark, str(tmp_path)).load()["folders"]
+    assert len(folders) == 2 and large in folders
+    assert tuples(table.read()) == tuples(spark.range(102))
+
+
 def test_imports_replace_their_own_tables_and_survive_a_stop(spark, tables, tmp_path):
     inputs, lookup_store = (
         Inputs.from_parquet(spark, tables.folder), LookupStore(spark, str(tmp_path))
@@ -141,9 +150,9 @@ def test_imports_replace_their_own_tables_and_survive_a_stop(spark, tables, tmp_
 
 
 def test_a_strict_self_test_names_the_missing_contigs(spark, tmp_path):
-    empty = LookupStore(spark, str(tmp_path)).read()
+    empty = LookupStore(spark, str(tmp_path), "GRCh38")
     with pytest.raises(IncompleteStoreError, match="GRCh38 gnomad_exome_var X"):
-        self_test(empty, Reports.in_scratch(spark), ["GRCh38"], strict=True)
+        self_test(empty, Reports.in_scratch(spark), strict=True)
 
 
 def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
@@ -162,15 +171,34 @@ def test_an_older_set_that_arrives_late_or_a_batch_loaded_twice_changes_nothing(
     assert_frame_equals(explode_calls(table.read()).drop("gq_is_decimal"), expected)
 
 
-def test_a_backlog_discards_unfinished_output_and_then_has_nothing_to_do(spark, tables, tmp_path):
-    inputs = Inputs.from_parquet(spark, tables.folder)
+def test_a_backlog_that_fails_midway_resumes_with_the_files_that_are_left(spark, tables, tmp_path):
+    inputs, n_files = Inputs.from_parquet(spark, tables.folder), len(tables.files("small_variants"))
     backlog = AnnotationBacklog(
-        str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path)).read()
+        spark, str(tmp_path), Assembly(inputs), LookupStore(spark, str(tmp_path))
     )
-    backlog.stage(backlog.pending(inputs))
-    assert backlog.read().isEmpty()
+    commit = UnitTable.commit
+
+    def commit_twice(table, *arguments):
+        if table.n_commits() == 2:
+            raise RuntimeError("power cut")
+        commit(table, *arguments)
+
+    with patch.object(
+        UnitTable, "commit", commit_twice
+    ), pytest.raises(RuntimeError, match="power"):
+        backlog.run(inputs, files_per_commit=3)
+    settled = {row.file_id for row in backlog.progress().collect()}
+    assert len(settled) == 6 < n_files - 3
+    assert {row.file_id for row in backlog.read().select("file_id").collect()} <= settled
+    before = {path: path.read_bytes() for path in data_files(tmp_path)}
+    folders = set(tmp_path.glob("data-*"))
 
     backlog.run(inputs)
+    assert all(path.read_bytes() == content for path, content in before.items())
+    (added,) = set(tmp_path.glob("data-*")) - folders
+    assert settled.isdisjoint(pq.read_table(added)["file_id"].to_pylist())
+    assert {row.file_id for row in backlog.progress().where("run_no = 1").collect()} == settled
+
     finished = data_files(tmp_path)
     backlog.run(inputs)
     assert data_files(tmp_path) == finished

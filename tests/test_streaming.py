@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from locusflow.plans.small_variants import SmallVariants
-from locusflow.plans.store import ALLELE_KINDS, catalogue_rows
+from locusflow.plans.store import ALLELE_KINDS
 from locusflow.queries import OPTIONS, SV_OPTIONS
+from locusflow.queries.store import imported_store
 from locusflow.runtime.parallel import concurrently
-from locusflow.runtime.scratch import materialize
 from locusflow.sinks.manifest import Manifest
 from locusflow.sources.inputs import Inputs
 from locusflow.streaming.base import replay
@@ -34,11 +34,11 @@ def resumed(spark, tables, tmp_path_factory):
     """Each job, after failing once its second batch had updated a table and being started anew."""
     inputs = Inputs.from_parquet(spark, tables.folder)
     static = SmallVariants(inputs, OPTIONS)
-    stored = materialize(catalogue_rows(inputs, ALLELE_KINDS, static.assembly), "catalogues")
+    catalogues = imported_store(inputs, ALLELE_KINDS, static.assembly)
     jobs = [
         (partial(SiteIngest, spark), "upload_lines"),
         (partial(HourlyUploadCounts, spark), "upload_lines"),
-        (partial(AlleleAnnotation, static, stored=stored), "small_variant_records"),
+        (partial(AlleleAnnotation, static, store=catalogues), "small_variant_records"),
         (partial(CohortCounts, static), "small_variant_records"),
         (partial(FrequencyUpsert, inputs, genome=static.assembly.genome), "population_records"),
         (partial(SvMerge, inputs, options=SV_OPTIONS), "sv_records"),
