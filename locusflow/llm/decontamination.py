@@ -148,8 +148,9 @@ def find_contamination(
 ) -> DataFrame:
     """Every place where a window of ``benchmark`` (``item_id``, ``text``) occurs in a document.
 
-    Returns a row per input row: ``doc_id``, ``text``, ``n_words``, the merged ``spans`` of hit words
-    (from 0, end exclusive), their total ``n_hit``, and the distinct ``item_ids`` as sorted strings.
+    Returns a row per input row: ``doc_id``, ``text``, ``n_words``, the merged ``spans`` of hit
+    words (from 0, end exclusive), their total ``n_hit``, and the distinct ``item_ids`` as sorted
+    strings.
 
     Each row is judged by its whole text alone, so repeated rows and null IDs are like any other. A
     null text has no words, here or in the benchmark. An item without an ID is listed as ``""``, and

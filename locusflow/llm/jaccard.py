@@ -6,8 +6,8 @@
 2. Similar sets are put into groups of bounded size, and each group stores the union of its tokens:
    its row of the token-group matrix.
 3. A query's overlap with a union bounds its overlap with all members, and a group is opened only
-   for queries whose bound is high enough. The matrix is looked up by each set's rarest tokens alone:
-   sets that have none of these in common cannot reach the threshold (Chaudhuri et al. 2006).
+   for queries whose bound is high enough. The matrix is looked up by each set's rarest tokens
+   alone: sets that have none of these in common cannot reach the threshold (Chaudhuri et al. 2006).
 4. An opened group yields numbers of links and a spanning forest, never a row per pair.
 
 Shingles are compared by 64-bit hashes.
@@ -166,7 +166,7 @@ def _map_rows(rows: DataFrame, compute: Callable[..., tuple], schema: str) -> Da
 
 
 def _build_group(threshold: Fraction, members: list[dict]) -> tuple:
-    """Store a group, and join it with itself. A set's link with itself is that between its twins."""
+    """Store a group, and join it with itself. A set's link with itself is that of its twins."""
     ids, copies, sizes = (np.array([m[name] for m in members]) for name in ("id", "copies", "size"))
     group = TokenGroup.of([np.frombuffer(m["tokens"], np.uint64) for m in members], sizes)
     linked = group.links_from(group, threshold)
@@ -210,7 +210,9 @@ def _meetings(left: DataFrame, right: DataFrame, condition: str, threshold: Frac
         left.alias("l")
         .join(right.alias("r"), "token")
         .where(condition)
-        .where(f"l.largest * {far} >= r.smallest * {near} AND r.largest * {far} >= l.smallest * {near}")
+        .where(
+            f"l.largest * {far} >= r.smallest * {near} AND r.largest * {far} >= l.smallest * {near}"
+        )
         .selectExpr("least(l.group_id, r.group_id) AS a", "greatest(l.group_id, r.group_id) AS b")
         .distinct()
     )

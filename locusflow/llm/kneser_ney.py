@@ -44,12 +44,15 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     lead = " " * (ORDER - 1)
     units = [
-        (lead + text.decode(errors="replace")).encode("utf-16-le") for text in utf8(texts).to_pylist()
+        (lead + text.decode(errors="replace")).encode("utf-16-le")
+        for text in utf8(texts).to_pylist()
     ]
     counts = np.array([len(own) // 2 - len(lead) for own in units], np.int64)
     symbols = _FOLD.take(np.frombuffer(b"".join([*units, bytes(8)]), "<u2")).astype(">u2")
     grams = np.ndarray(len(symbols) - ORDER, ">u8", symbols, strides=2).astype(np.uint64)
-    is_own = np.repeat(np.tile([True, False], len(counts)), np.insert(counts[:, None], 1, len(lead), 1).ravel())
+    is_own = np.repeat(
+        np.tile([True, False], len(counts)), np.insert(counts[:, None], 1, len(lead), 1).ravel()
+    )
     return grams[is_own], arrays.offsets_of(counts)
 
 
@@ -61,8 +64,8 @@ def _hashes(grams: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
 class CharacterModel:
     """One language's model, as sorted arrays of hashes with a value beside each.
 
-    The probability of a character is the ``own`` share of its n-gram, plus the ``backoff`` weight of
-    its context times its probability in the next shorter context.
+    The probability of a character is the ``own`` share of its n-gram, plus the ``backoff`` weight
+    of its context times its probability in the next shorter context.
     """
 
     grams: np.ndarray
@@ -102,7 +105,9 @@ def _count_grams(examples: DataFrame) -> DataFrame:
         pending = [make([[], [], []])]
         for block in text_blocks(batches, BLOCK_BYTES):
             for language in pc.unique(block["language"]).to_pylist():
-                grams, _ = character_grams(block["text"].filter(pc.equal(block["language"], language)))
+                grams, _ = character_grams(
+                    block["text"].filter(pc.equal(block["language"], language))
+                )
                 grams, counts = np.unique(grams.view(np.int64), return_counts=True)
                 pending.append(make([np.full(len(grams), language), grams, counts]))
             if sum(map(len, pending)) > _COUNTS_PER_FLUSH:
@@ -120,7 +125,9 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     """
     masks = [f"gram & {(1 << _BITS * order) - 1}" for order in range(1, ORDER)] + ["gram"] * 2
     pairs = ", ".join(f"{i + 1}, {masks[i]}, {masks[i + 1]}" for i in range(ORDER))
-    suffixes = counts.selectExpr("language", "n", f"stack({ORDER}, {pairs}) AS (length, gram, longer)")
+    suffixes = counts.selectExpr(
+        "language", "n", f"stack({ORDER}, {pairs}) AS (length, gram, longer)"
+    )
     return summarize(
         suffixes,
         ["language", "length", "gram"],

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from locusflow.llm import arrays
 from locusflow.llm.kneser_ney import CharacterModel, character_grams, fit_character_models
-from locusflow.llm.tasks import Columns, collect_at_most, filter_by_text, map_blocks, share, texts_of
+from locusflow.llm.tasks import (
+    Columns,
+    collect_at_most,
+    filter_by_text,
+    map_blocks,
+    share,
+    texts_of,
+)
 from locusflow.runtime.frames import local_table
 
 UNDETERMINED = "und"
@@ -117,7 +124,9 @@ def fit_language_identifier(
     labelled = examples.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").where(
         r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
     )
-    sizes = sorted(collect_at_most(labelled.groupBy("lang").count(), options.max_languages, "languages"))
+    sizes = sorted(
+        collect_at_most(labelled.groupBy("lang").count(), options.max_languages, "languages")
+    )
     plan = [
         (lang, number, min(0.1, options.calibration_rows / n) * (n >= _MIN_EXAMPLES_TO_HOLD_OUT))
         for number, (lang, n) in enumerate(sizes)
@@ -143,8 +152,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     Returns a row per input row: ``doc_id``, ``lang_pred``, its ``score`` from 0 to 1 against the
     other languages, its ``bits`` per character, and ``rejected``. A tie goes to the first name.
 
-    A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text if
-    no language was learned. Repeated rows and null IDs are like any other; no rows give no rows.
+    A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text
+    if no language was learned. Repeated rows and null IDs are like any other; no rows give no rows.
     """
     shared = share(docs.sparkSession, identifier)
     return map_blocks(

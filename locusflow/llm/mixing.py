@@ -46,7 +46,9 @@ class Mixer:
         listed = F.col(sources)
         if not isinstance(docs.select(listed).schema[0].dataType, ArrayType):
             listed = F.array(listed)
-        members = F.array_sort(F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array())))
+        members = F.array_sort(
+            F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array()))
+        )
         self._rows = docs.select(
             F.to_json(members).alias("pool"),
             F.col("doc_id").cast("bigint").alias("doc_id"),
@@ -74,7 +76,9 @@ class Mixer:
             share * sum(pool.size for pool in self._pools),
         )
         quotas = {source: round(target) for source, target in targets.items()}
-        flows = min_cost_flow([pool.size for pool in self._pools], self._members, quotas, max_epochs)
+        flows = min_cost_flow(
+            [pool.size for pool in self._pools], self._members, quotas, max_epochs
+        )
         rows = []
         for pool, flow in zip(self._pools, flows):
             ends = zip(flow.items(), accumulate(flow.values()))
@@ -103,7 +107,9 @@ class Mixer:
         # A source takes a copy of each document whose middle lies in its stretch.
         inside = "middle + epoch * pool_size BETWEEN s.low AND s.high - 1"
         copies = f"size(filter(sequence(0, {max_epochs - 1}), epoch -> size > 0 AND {inside}))"
-        uses = f"transform(shares, s -> struct(s.source, s.source_size, s.target, {copies} AS copies))"
+        uses = (
+            f"transform(shares, s -> struct(s.source, s.source_size, s.target, {copies} AS copies))"
+        )
         return (
             placed.join(plan, "pool")
             .selectExpr(*_ROW, "size", f"{uses} AS uses")
@@ -111,22 +117,31 @@ class Mixer:
         )
 
     def select(
-        self, weights: Mapping[Source, float], share: float = 1.0, max_epochs: int = 2, seed: int = 0
+        self,
+        weights: Mapping[Source, float],
+        share: float = 1.0,
+        max_epochs: int = 2,
+        seed: int = 0,
     ) -> DataFrame:
         """Decide how often each document is used, for a mix with ``share`` of the corpus's words.
 
-        A source's target follows its weight (0 if it has none), up to ``max_epochs`` times its size;
-        the excess goes to the others. Documents are taken whole and at most ``max_epochs`` times, so
-        a source gets its target to within one document per pool, unless sources overlap so much
-        that their targets cannot all be met. The same seed gives the same selection.
+        A source's target follows its weight (0 if it has none), up to ``max_epochs`` times its
+        size; the excess goes to the others. Documents are taken whole and at most ``max_epochs``
+        times, so a source gets its target to within one document per pool, unless sources overlap
+        so much that their targets cannot all be met. The same seed gives the same selection.
 
-        Returns a row per input row: ``doc_id``, ``size``, ``copies``, and in ``uses`` for each of its
-        sources the ``source``, ``source_size``, ``target`` and the ``copies`` that count towards it.
+        Returns a row per input row: ``doc_id``, ``size``, ``copies``, and in ``uses`` for each of
+        its sources the ``source``, ``source_size``, ``target`` and the ``copies`` that count
+        towards it.
         """
         return self._selection(weights, share, max_epochs, seed).drop("pool", "fingerprint")
 
     def mix(
-        self, weights: Mapping[Source, float], share: float = 1.0, max_epochs: int = 2, seed: int = 0
+        self,
+        weights: Mapping[Source, float],
+        share: float = 1.0,
+        max_epochs: int = 2,
+        seed: int = 0,
     ) -> DataFrame:
         """The rows, unchanged and with all columns, each as often as ``select`` says."""
         identity = f"struct({', '.join(_ROW)}) AS identity"

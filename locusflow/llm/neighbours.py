@@ -154,7 +154,9 @@ class _Tiles:
         blocks = tiled(self.queries, "block", n_blocks, "shard", n_shards)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
         hits = shards.cogroup(blocks).applyInArrow(search_tile, _HITS)
-        return hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+        return hits.selectExpr(
+            "query_id", f"{rank} AS rank", "vec_id", "score"
+        ).where(f"rank <= {k}")
 
 
 def nearest_neighbours(

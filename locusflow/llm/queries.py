@@ -81,7 +81,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [rule.kind for rule in BASE_RULES]
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        return (
+            f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        )
 
     base = f"filter(findings, f -> f.kind IN ({', '.join(map(quote, kinds))}))"
     return scanned.selectExpr(
@@ -120,7 +122,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its language, and whether it is rejected. A quarter is held out from training."""
+    """Per document: its language, and whether it is rejected. A quarter is not trained on."""
     docs = _documents(spark, folder)
     identifier = fit_language_identifier(docs.where(f"NOT ({_LANGUAGE_TEST_FOLD})"))
     return identify_languages(docs, identifier).selectExpr(
@@ -131,7 +133,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: where the base phrases stand, all licence labels, and the best similarity."""
     scanned = scan_licenses(_documents(spark, folder))
-    return derive(scanned, base=f"filter(matches, m -> m.template < {len(BASE_TEMPLATES)})").selectExpr(
+    base = f"filter(matches, m -> m.template < {len(BASE_TEMPLATES)})"
+    return derive(scanned, base=base).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",

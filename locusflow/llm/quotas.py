@@ -33,10 +33,12 @@ class _Network:
         self._dead_ends: set[Source] = set()
 
     def push(self, pool: int, amount: int) -> None:
-        """Send as much as possible of ``amount`` from a pool, diverting other pools if that helps."""
+        """Send as much as possible of ``amount`` from a pool, diverting others if that helps."""
         while amount and (path := self._path_from(pool)):
             given, withdrawn = path[0::2], path[1::2]
-            step = min(amount, self._lacking[given[0][1]], *(self.flows[p][s] for p, s in withdrawn))
+            step = min(
+                amount, self._lacking[given[0][1]], *(self.flows[p][s] for p, s in withdrawn)
+            )
             for sign, arcs in ((1, given), (-1, withdrawn)):
                 for supplier, source in arcs:
                     self.flows[supplier][source] += sign * step
@@ -70,16 +72,18 @@ def min_cost_flow(
 ) -> list[dict[Source, int]]:
     """How many words each pool gives to each of its sources: the cheapest of the largest flows.
 
-    Pool ``i`` has ``sizes[i]`` words and may serve the sources ``members[i]``. Its capacity comes in
-    steps of a fraction of an epoch, and a word of the n-th step costs n. That cost is convex, so
+    Pool ``i`` has ``sizes[i]`` words and may serve the sources ``members[i]``. Its capacity comes
+    in steps of a fraction of an epoch, and a word of the n-th step costs n. That cost is convex, so
     repetition is spread as evenly as the memberships allow.
 
-    Only steps have a cost, so the cheapest augmenting path always starts at the lowest step that can
-    still reach an open quota. Filling the steps in order is thus the method of successive shortest
-    paths.
+    Only steps have a cost, so the cheapest augmenting path always starts at the lowest step that
+    can still reach an open quota. Filling the steps in order is thus the method of successive
+    shortest paths.
     """
     network = _Network(members, quotas)
     for step in range(max_epochs * steps_per_epoch):
         for pool, size in enumerate(sizes):
-            network.push(pool, size * (step + 1) // steps_per_epoch - size * step // steps_per_epoch)
+            network.push(
+                pool, size * (step + 1) // steps_per_epoch - size * step // steps_per_epoch
+            )
     return network.flows

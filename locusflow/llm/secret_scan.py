@@ -20,7 +20,7 @@ from locusflow.sinks.tables import UpsertTable
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java pattern that never matches empty text. Its leftmost, non-overlapping matches are found.
+    """A Java pattern whose leftmost, non-overlapping matches are found. None may be empty.
 
     If ``confirm`` is given, a match is reported only if that pattern occurs in it.
     """
@@ -101,7 +101,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 class SecretLedger:
-    """A ledger of scanned blobs in a folder that all executors reach. Updates are all or nothing."""
+    """A ledger of scanned blobs in a shared folder. Updates are all or nothing."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
         if len({rule.kind for rule in rules}) != len(rules) or not rules:
@@ -110,7 +110,7 @@ class SecretLedger:
         self._table = UpsertTable(spark, path, _LEDGER, _one_row_per_blob)
 
     def pending(self, versions: DataFrame) -> DataFrame:
-        """Each ``blob`` of ``versions`` that lacks a scan, and the rule versions that are ``due``."""
+        """Each ``blob`` of ``versions`` that lacks a scan, with the rule versions ``due``."""
         current = F.lit([rule.version for rule in self._rules])
         blobs = versions.select(_blob().alias("blob")).distinct()
         due = F.coalesce(F.array_except(current, "scanned"), current)
@@ -131,9 +131,9 @@ class SecretLedger:
     def scan(self, versions: DataFrame, key: Sequence[str] = ("path", "version")) -> DataFrame:
         """Bring the ledger up to date, and give each row of ``versions`` the findings in its text.
 
-        Returns the ``key`` columns and ``findings``, a list of ``kind``, ``start`` and ``end`` (code
-        points from 0, end exclusive), ordered by start and then as the rules are. Findings of rule
-        versions that are no longer in use stay in the ledger but are not returned.
+        Returns the ``key`` columns and ``findings``, a list of ``kind``, ``start`` and ``end``
+        (code points from 0, end exclusive), ordered by start and then as the rules are. Findings of
+        rule versions that are no longer in use stay in the ledger but are not returned.
 
         There is a result for every input row, also for repeated rows and null keys. A null text is
         the empty blob. Other columns are ignored, and an empty table gives no rows.

@@ -85,7 +85,9 @@ def assign_shards(
     return placed.join(F.broadcast(table), "slot").select("row.*", "shard")
 
 
-def in_shard_order(assigned: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
+def in_shard_order(
+    assigned: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0
+) -> DataFrame:
     """Sort rows by ``shard``, and shuffle them within it. A large shard spans many partitions."""
     order = F.col("shard"), _hash(key, seed)
     return assigned.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -56,13 +56,17 @@ class Bags:
     def mean(self, table: np.ndarray) -> np.ndarray:
         """For each text, the mean over its subwords of their entries in ``table``."""
         per_word = arrays.row_sums(table.take(self.subwords), self.word_offsets)
-        return arrays.row_sums(per_word.take(self.words) * self.counts, self.text_offsets) / self.sizes
+        return (
+            arrays.row_sums(per_word.take(self.words) * self.counts, self.text_offsets) / self.sizes
+        )
 
     def spread(self, gradient: np.ndarray, n_entries: int) -> np.ndarray:
         """The gradient for ``table``, given that for the result of ``mean``."""
         per_pair = np.repeat(gradient / self.sizes, np.diff(self.text_offsets)) * self.counts
         per_word = np.bincount(self.words, per_pair, len(self.word_offsets) - 1)
-        return np.bincount(self.subwords, np.repeat(per_word, np.diff(self.word_offsets)), n_entries)
+        return np.bincount(
+            self.subwords, np.repeat(per_word, np.diff(self.word_offsets)), n_entries
+        )
 
     def holders(self) -> tuple[np.ndarray, np.ndarray]:
         """The different pairs of a text and a subword in it."""

@@ -11,8 +11,10 @@ from locusflow.runtime.frames import summarize, union_all
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> pa.Table:
-    """Different whole texts of each class, drawn by their hashes. No text is shuffled to draw them."""
-    texts = texts_of(docs).selectExpr("doc_id", "coalesce(text, '') AS text", "xxhash64(text) AS draw")
+    """Different whole texts of each class, drawn by their hashes without shuffling the rest."""
+    texts = texts_of(docs).selectExpr(
+        "doc_id", "coalesce(text, '') AS text", "xxhash64(text) AS draw"
+    )
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
     examples = summarize(
         texts.selectExpr("doc_id", "draw", "octet_length(text) AS size").join(known, "doc_id"),
@@ -37,8 +39,8 @@ def fit_toxicity_model(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Training runs in this process, on a repeatable sample of at most ``rows_per_class`` whole texts
-    and ``bytes_per_class`` of each class. Copies of a text count once. Labels that are null, have no
-    ID or name no document are ignored, and a text with both labels counts for both.
+    and ``bytes_per_class`` of each class. Copies of a text count once. Labels that are null, have
+    no ID or name no document are ignored, and a text with both labels counts for both.
 
     With examples of one class only, every text gets that class; with none, every score is 0.5.
     """
@@ -53,8 +55,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """A row per input row: ``doc_id`` and a ``score`` from 0 to 1, where 0.5 or more means toxic.
 
-    A score depends on the whole text and on nothing else, so repeated rows and null IDs are like any
-    other. A null or empty text scores like one without any telling subword. No rows give no rows.
+    A score depends on the whole text and on nothing else, so repeated rows and null IDs are like
+    any other. A null or empty text scores like one without any telling subword. No rows give no
+    rows.
     """
     shared = share(docs.sparkSession, model)
     return map_blocks(

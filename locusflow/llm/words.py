@@ -35,8 +35,8 @@ def utf8(texts: pa.Array) -> pa.Array:
 class Words:
     """The words of a column of texts, numbered through from the first text to the last.
 
-    Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has ``counts[t]`` words, the first of which
-    has the number ``offsets[t]``.
+    Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has ``counts[t]`` words, the first of
+    which has the number ``offsets[t]``.
     """
 
     def __init__(self, texts: pa.Array, spelling: bytes):

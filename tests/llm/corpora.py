@@ -23,7 +23,10 @@ def lower(text):
 
 
 def prose(draw: random.Random, n_words, vocabulary=5000):
-    return [f"w{draw.randrange(vocabulary)}" + "ing" * draw.choice([0] * 9 + [5]) for _ in range(n_words)]
+    return [
+        f"w{draw.randrange(vocabulary)}" + "ing" * draw.choice([0] * 9 + [5])
+        for _ in range(n_words)
+    ]
 
 
 def edited(draw: random.Random, words, n_edits):

@@ -63,7 +63,9 @@ def test_keys_meet_whatever_the_number_of_hops(spark, fan_out):
         counts = np.unique(keys, return_counts=True)[1]
         return np.repeat(counts - 1, counts)
 
-    marks = exchange.mark_positions(corpora.corpus(spark, rows), entries, n_others, np.uint64, 20, fan_out)
+    marks = exchange.mark_positions(
+        corpora.corpus(spark, rows), entries, n_others, np.uint64, 20, fan_out
+    )
     counts = Counter(word for _, text in rows for word in text.split())
     expected = {i: bytes(counts[w] - 1 for w in text.split()).rstrip(b"\0") for i, text in rows}
     assert dict(marks.collect()) == {i: own for i, own in expected.items() if own}

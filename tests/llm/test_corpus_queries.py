@@ -46,7 +46,9 @@ def test_query_equals_its_sql(spark, folder, texts, name):
 
 def test_neighbours_reach_their_recall(spark, data_folder):
     folder = str(data_folder / "sf0.1")
-    found, vectors = queries.embedding_neighbours(spark, folder), queries.read_table(spark, folder, "embeddings")
+    found, vectors = (
+        queries.embedding_neighbours(spark, folder), queries.read_table(spark, folder, "embeddings")
+    )
     assert columns(found) == "query_id bigint, rank int, vec_id bigint, score double"
     assert measure_recall(found, vectors, vectors.where("vec_id % 20 = 0")) >= 0.95
 
@@ -54,7 +56,8 @@ def test_neighbours_reach_their_recall(spark, data_folder):
 def test_secret_findings(spark, folder, texts):
     result = queries.secret_findings(spark, folder)
     assert columns(result) == (
-        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
+        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, "
+        "base_sha256 string, spans string"
     )
     expected = []
     for doc_id, text in texts:
@@ -75,7 +78,9 @@ def test_license_mentions(spark, folder, texts):
     expected = []
     for doc_id, n_words, matches in test_licenses.brute_force(texts, BASE_TEMPLATES):
         starts, labels = [match[0] for match in matches] or [None], {match[3] for match in matches}
-        expected.append((doc_id, n_words, len(matches), starts[0], starts[-1], ",".join(sorted(labels))))
+        expected.append(
+            (doc_id, n_words, len(matches), starts[0], starts[-1], ",".join(sorted(labels)))
+        )
     rows = tuples(result)
     assert in_any_order(row[:6] for row in rows) == in_any_order(expected)
     assert {row[5:] for row in rows} >= {("", "", 0), ("gpl", "gpl,gpl-3.0", 1), ("", "mit", 1)}
@@ -97,9 +102,13 @@ def test_toxicity_of_held_out_documents(spark, data_folder):
 
 def test_languages_of_held_out_documents(spark, folder):
     judged = queries.language_predictions(spark, folder)
-    assert columns(judged).startswith("doc_id bigint, held_out boolean, lang_pred string, score double")
+    assert columns(judged).startswith(
+        "doc_id bigint, held_out boolean, lang_pred string, score double"
+    )
     tested = judged.where("held_out").join(queries.read_table(spark, folder, "documents"), "doc_id")
-    accuracy, rejected = tested.selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
+    accuracy, rejected = tested.selectExpr(
+        "avg(int(lang = lang_pred))", "avg(int(rejected))"
+    ).first()
     assert accuracy > 0.97
     assert rejected < 0.05
 
@@ -118,4 +127,6 @@ def test_source_mix(spark, folder, texts):
     assert ((sources.taken.sum() - targets).abs() <= sources["size"].max() / 2 + 1).all()
     weights = np.resize([5, 2, 1], len(sizes))
     assert targets.sum() == pytest.approx(1.5 * sizes.sum())
-    assert list(targets) == pytest.approx(list(np.minimum(2 * sizes, weights * (targets / weights).max())))
+    assert list(targets) == pytest.approx(
+        list(np.minimum(2 * sizes, weights * (targets / weights).max()))
+    )

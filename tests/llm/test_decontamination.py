@@ -14,7 +14,16 @@ from locusflow.llm.decontamination import (
     find_contamination,
 )
 from locusflow.llm.fm_index import FmIndex
-from tests.llm.corpora import ALPHANUMERIC, ODD_TEXTS, corpus, in_any_order, lower, numbered, prose, tuples
+from tests.llm.corpora import (
+    ALPHANUMERIC,
+    ODD_TEXTS,
+    corpus,
+    in_any_order,
+    lower,
+    numbered,
+    prose,
+    tuples,
+)
 
 ITEMS = "item_id bigint, text string"
 SMALL_PORTIONS = SearchOptions(shard_bytes=500, pass_bytes=1000)
@@ -39,7 +48,9 @@ def brute_force(rows, items):
     for item_id, text in items:
         words = ALPHANUMERIC.findall(lower(text))
         for at in range(max(len(words) - 9, 1)) if words else ():
-            windows.setdefault(tuple(words[at : at + 10]), set()).add("" if item_id is None else str(item_id))
+            windows.setdefault(tuple(words[at : at + 10]), set()).add(
+                "" if item_id is None else str(item_id)
+            )
     widths = {len(window) for window in windows}
     for doc_id, text in rows:
         words, hit, found = tuple(ALPHANUMERIC.findall(lower(text))), set(), set()
@@ -54,7 +65,9 @@ def brute_force(rows, items):
 def findings(docs, items, options=SearchOptions()):
     return in_any_order(
         (doc_id, text, n_words, [at for span in spans for at in range(*span)], *rest)
-        for doc_id, text, n_words, spans, *rest in find_contamination(docs, items, options).collect()
+        for doc_id, text, n_words, spans, *rest in find_contamination(
+            docs, items, options
+        ).collect()
     )
 
 
@@ -63,14 +76,24 @@ def planted():
     draw = random.Random(5)
     questions = [prose(draw, n) for n in (1, 3, 9, 10, 11, 30, 30, 30, 60, 60, 60, 60)]
     items = [(i, " ".join(words)) for i, words in enumerate(questions)]
-    items += [items[5], (20, items[6][1]), (21, None), (22, "?!"), (None, "no id"), (23, "la " * 12)]
+    items += [
+        items[5], (20, items[6][1]), (21, None), (22, "?!"), (None, "no id"), (23, "la " * 12)
+    ]
     texts = [
         draw.choice([" ", ", ", "_\n"]).join(
-            prose(draw, n % 4) + draw.choice(questions)[n % 3 : 8 + n] + draw.choice(questions)[: n % 13]
+            prose(draw, n % 4)
+            + draw.choice(questions)[n % 3 : 8 + n]
+            + draw.choice(questions)[: n % 13]
         )
         for n in range(80)
     ]
-    texts += [*ODD_TEXTS, "LA " * 3000, "No ID", items[5][1].upper(), " ".join(prose(draw, 400_000) + questions[8])]
+    texts += [
+        *ODD_TEXTS,
+        "LA " * 3000,
+        "No ID",
+        items[5][1].upper(),
+        " ".join(prose(draw, 400_000) + questions[8]),
+    ]
     # Halves of a window in neighbouring rows are no occurrence.
     halves = [(900, " ".join(questions[3][:5])), (901, " ".join(questions[3][5:]))]
     rows = numbered(draw, texts)

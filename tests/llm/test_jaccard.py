@@ -9,7 +9,17 @@ import pytest
 
 from locusflow.llm.jaccard import JoinOptions, drop_near_duplicates, jaccard_join
 from locusflow.llm.token_groups import TokenGroup
-from tests.llm.corpora import ODD_TEXTS, SPACED, corpus, edited, in_any_order, lower, numbered, prose, tuples
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SPACED,
+    corpus,
+    edited,
+    in_any_order,
+    lower,
+    numbered,
+    prose,
+    tuples,
+)
 
 TINY_GROUPS = JoinOptions(group_members=4, group_tokens=600, bucket_size=512)
 
@@ -17,7 +27,9 @@ TINY_GROUPS = JoinOptions(group_members=4, group_tokens=600, bucket_size=512)
 def brute_force(rows, options=JoinOptions()):
     def shingles(text):
         words, width = SPACED.findall(lower(text)), options.shingle_words
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words
+        }
 
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     links, component = dict.fromkeys(sets, 0), {doc_id: doc_id for doc_id in sets}
@@ -27,7 +39,9 @@ def brute_force(rows, options=JoinOptions()):
             links[b] += 1
             low, high = sorted((component[a], component[b]))
             component = {i: low if own == high else own for i, own in component.items()}
-    return in_any_order((i, len(shingles(text)), component.get(i), links.get(i, 0)) for i, text in rows)
+    return in_any_order(
+        (i, len(shingles(text)), component.get(i), links.get(i, 0)) for i, text in rows
+    )
 
 
 def tangled_texts(draw):
@@ -45,7 +59,9 @@ def tangled_texts(draw):
     return [" ".join(words) for words in texts] + ["\n".join(crowd).upper(), "É", "é"]
 
 
-@pytest.mark.parametrize("options", [JoinOptions(), TINY_GROUPS, JoinOptions(2, 0.5, group_members=8)])
+@pytest.mark.parametrize(
+    "options", [JoinOptions(), TINY_GROUPS, JoinOptions(2, 0.5, group_members=8)]
+)
 def test_no_link_is_lost_or_added_however_sets_are_grouped(spark, options):
     draw = random.Random(options.group_members)
     rows = numbered(draw, tangled_texts(draw))
@@ -83,7 +99,9 @@ def test_empty_table(spark):
 
 def test_a_group_is_not_opened_if_its_union_rules_the_query_out():
     def group(*sets):
-        return TokenGroup.of([np.array(own, np.uint64) for own in sets], np.array([len(own) for own in sets]))
+        return TokenGroup.of(
+            [np.array(own, np.uint64) for own in sets], np.array([len(own) for own in sets])
+        )
 
     stored = group(range(10), range(2, 12))
     assert stored.links_from(group(range(9)), Fraction(4, 5)).tolist() == [[True, False]]

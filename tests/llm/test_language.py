@@ -33,14 +33,18 @@ def kneser_ney(texts):
         discount = (rare[1] + 1) / (rare[1] + 2 * rare[2] + 3)
         seen = [n for other, n in own.items() if other[:-1] == gram[:-1]]
         shorter = probability(gram[1:])
-        return (max(own[gram] - discount, 0) + discount * len(seen) * shorter) / sum(seen) if seen else shorter
+        return (
+            max(own[gram] - discount, 0) + discount * len(seen) * shorter
+        ) / sum(seen) if seen else shorter
 
     return probability
 
 
 def model_of(spark, texts, max_grams):
     examples = corpus(spark, [(0, text) for text in texts], "language_no int, text string")
-    return fit_character_models(examples.selectExpr("language_no AS language", "text"), 1, max_grams)[0]
+    return fit_character_models(
+        examples.selectExpr("language_no AS language", "text"), 1, max_grams
+    )[0]
 
 
 def test_probabilities_are_those_of_interpolated_kneser_ney(spark):
@@ -64,15 +68,21 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
 def identifier(spark):
     draw = random.Random(13)
     languages = ["aa"] * 300 + ["bb"] * 200 + ["cc"] * 5
-    rows = [(i, sentence(draw, lang, draw.randint(5, 80)), lang) for i, lang in enumerate(languages)]
-    rows += [rows[0], (None, "kalo", "aa"), (900, None, "dd"), (901, "123", "dd"), (902, "zz", None)]
+    rows = [
+        (i, sentence(draw, lang, draw.randint(5, 80)), lang) for i, lang in enumerate(languages)
+    ]
+    rows += [
+        rows[0], (None, "kalo", "aa"), (900, None, "dd"), (901, "123", "dd"), (902, "zz", None)
+    ]
     return fit_language_identifier(corpus(spark, rows, SCHEMA))
 
 
 def test_new_texts_get_their_language_and_are_kept(spark, identifier):
     draw = random.Random(14)
     languages = list(SYLLABLES) * 40
-    rows = [(i, sentence(draw, lang, 300_000 if i == 0 else 4 + i)) for i, lang in enumerate(languages)]
+    rows = [
+        (i, sentence(draw, lang, 300_000 if i == 0 else 4 + i)) for i, lang in enumerate(languages)
+    ]
     result = identify_languages(corpus(spark, rows), identifier).orderBy("doc_id").collect()
     assert identifier.languages == list(SYLLABLES)
     assert [row.lang_pred for row in result] == languages

@@ -26,13 +26,16 @@ def brute_force(rows, templates):
 
 def scanned(spark, rows, *options):
     result = scan_licenses(corpus(spark, rows), *options).collect()
-    return in_any_order((doc_id, n_words, list(map(tuple, found))) for doc_id, n_words, found in result)
+    return in_any_order(
+        (doc_id, n_words, list(map(tuple, found))) for doc_id, n_words, found in result
+    )
 
 
 def test_every_verbatim_place_is_found_among_odd_rows(spark):
     draw = random.Random(9)
     templates = (*BASE_TEMPLATES, Template("echo", "by by by by by"), Template("one", "É"))
-    pieces = "CC-BY|cc|by|by by by|General Public|public license|license|all_rights|reserved|éall|É|é".split("|")
+    pieces = ["CC-BY", "cc", "by", "by by by", "General Public", "public license", "license"]
+    pieces += ["all_rights", "reserved", "éall", "É", "é"]
     texts = [" ".join(draw.choices(pieces, k=60)) for _ in range(60)]
     texts += [*ODD_TEXTS, "cc by " * 5000, " ".join(prose(draw, 200_000)) + " All rights reserved."]
     rows = numbered(draw, texts)
@@ -53,7 +56,10 @@ def test_an_edited_notice_is_followed_across_diagonals_and_verified(spark):
         ["other" if at % 4 == 0 else word for at, word in enumerate(words)],
         [*words, "and", *words],
     ]
-    rows = [(i, " ".join(["some", "preamble", *variant, "more", "text"])) for i, variant in enumerate(variants)]
+    rows = [
+        (i, " ".join(["some", "preamble", *variant, "more", "text"]))
+        for i, variant in enumerate(variants)
+    ]
     assert [matches for *_, matches in scanned(spark, rows, [NOTICE])] == [
         [(2, n + 2, 0, "mit", 1.0)],
         [(2, n + 3, 0, "mit", pytest.approx(1 - 4 / n))],

@@ -14,7 +14,9 @@ SCHEMA = "doc_id bigint, text string, source string"
 
 
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above_its_limit():
-    targets = capped_targets({"a": 5, "b": 2, "c": 1, "d": 0}, {"a": 10, "b": 50, "c": 99, "d": 9}, 100)
+    targets = capped_targets(
+        {"a": 5, "b": 2, "c": 1, "d": 0}, {"a": 10, "b": 50, "c": 99, "d": 9}, 100
+    )
     assert targets == {"a": 10, "b": 50, "c": 40, "d": 0}
     assert capped_targets({"a": 1, None: 1}, {"a": 0, None: 5}, 100) == {"a": 0, None: 5}
 
@@ -29,7 +31,9 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
         if any(sum(flow.get(source, 0) for flow in flows) > quotas[source] for source in quotas):
             return -1, 0
         used = [sum(flow.values()) for flow in flows]
-        return sum(used), -sum(word // size + 1 for n, size in zip(used, sizes) for word in range(n))
+        return sum(used), -sum(
+            word // size + 1 for n, size in zip(used, sizes) for word in range(n)
+        )
 
     choices = [
         [dict(zip(own, n)) for n in product(range(5), repeat=len(own)) if sum(n) <= 2 * size]
@@ -46,7 +50,9 @@ def rows():
     sources = ["big"] * 6 + ["Zeta", "é", None, ""]
     rows = [(i, "word " * draw.randint(1, 60), draw.choice(sources)) for i in range(1500)]
     rows += [(-1 - i, text, "big") for i, text in enumerate(ODD_TEXTS)]
-    return rows + [rows[0], rows[0], (None, "no id", "é"), (2000, "w " * 300_000, "long"), (2001, None, "void")]
+    return rows + [
+        rows[0], rows[0], (None, "no id", "é"), (2000, "w " * 300_000, "long"), (2001, None, "void")
+    ]
 
 
 def test_sources_come_near_their_targets_with_whole_documents(spark, rows):
@@ -54,7 +60,9 @@ def test_sources_come_near_their_targets_with_whole_documents(spark, rows):
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(SPACED.findall(text or ""))
-    assert list(mixer.source_sizes().items()) == [(s, sizes[s]) for s in ("", "Zeta", "big", "long", "void", "é", None)]
+    assert list(mixer.source_sizes().items()) == [
+        (s, sizes[s]) for s in ("", "Zeta", "big", "long", "void", "é", None)
+    ]
 
     weights = {"": 1, "Zeta": 5, "big": 5, "void": 1, "é": 2, None: 0.5}
     selection = mixer.select(weights, share=0.1).collect()
@@ -87,7 +95,9 @@ def test_shared_documents_go_where_they_save_repetition(spark):
     rows = [(i, "ten words " * 5, memberships[i % 4]) for i in range(400)]
     docs = corpus(spark, rows, "doc_id bigint, text string, tags array<string>")
     selection = Mixer(docs, sources="tags").select({"a": 1, "b": 1}, share=0.5).collect()
-    uses = {(row.doc_id % 4, tuple((use.source, use.copies) for use in row.uses)) for row in selection}
+    uses = {
+        (row.doc_id % 4, tuple((use.source, use.copies) for use in row.uses)) for row in selection
+    }
     assert uses == {(0, (("a", 1),)), (1, (("a", 0), ("b", 1))), (2, ()), (3, ())}
 
 

@@ -59,7 +59,9 @@ def test_recall_and_exact_scores(spark, shape):
 
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     vectors = corpus(spark, [(i, [0.1, 0.7, 0.3]) for i in range(500)], SCHEMA)
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 3, IndexOptions(shard_rows=100))
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id = 2"), 3, IndexOptions(shard_rows=100)
+    )
     assert [row[:3] for row in tuples(found)] == [(2, 1, 0), (2, 2, 1), (2, 3, 3)]
 
 

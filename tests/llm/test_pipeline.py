@@ -22,7 +22,11 @@ def planted(spark, tmp_path_factory):
         (i, sentence(draw, lang, 120), lang, ["a", "b", None][i % 3], None)
         for i, lang in enumerate(["aa", "bb"] * 100)
     ]
-    rows += [rows[5], (None, sentence(draw, "aa", 50), None, "a", 0), (200, sentence(draw, "bb", 200_000), "bb", "c", 0)]
+    rows += [
+        rows[5],
+        (None, sentence(draw, "aa", 50), None, "a", 0),
+        (200, sentence(draw, "bb", 200_000), "bb", "c", 0),
+    ]
     dropped = [
         {300: None, 301: "", 302: "1 2 3", 303: "αβγ δεζ ηθι " * 30},
         {310: rows[0][1], 311: rows[1][1].upper().replace("Ö", "ö"), 312: f"kalo {rows[2][1]}"},
@@ -30,7 +34,9 @@ def planted(spark, tmp_path_factory):
     ]
     rows += [(i, text, None, "a", 0) for stage in dropped for i, text in stage.items()]
     corpus(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    corpus(spark, [(1, question)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    corpus(
+        spark, [(1, question)], "item_id bigint, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder), dropped
 
 

@@ -7,7 +7,16 @@ import pyarrow as pa
 import pytest
 
 from locusflow.llm import repeats
-from tests.llm.corpora import ODD_TEXTS, SPACED, corpus, edited, in_any_order, numbered, prose, tuples
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SPACED,
+    corpus,
+    edited,
+    in_any_order,
+    numbered,
+    prose,
+    tuples,
+)
 
 
 def brute_force(rows, window):
@@ -31,9 +40,13 @@ def tangled_texts(draw):
     passage, original = prose(draw, 60), prose(draw, 300)
     texts = [edited(draw, original, n % 5) for n in range(25)]
     texts += [prose(draw, n) + passage[n % 9 : 20 + n] + prose(draw, n % 3) for n in range(60)]
-    texts += [["ha"] * 500, ["ha"] * 21, ["ho", "hum"] * 90, passage * 3, passage[:19], passage[:20]]
+    texts += [
+        ["ha"] * 500, ["ha"] * 21, ["ho", "hum"] * 90, passage * 3, passage[:19], passage[:20]
+    ]
     texts += [[draw.choice("aaaaaaaab") for _ in range(400)] for _ in range(6)]
-    return [" ".join(words) for words in texts] + ["\n\t".join(original), " ".join(original).upper()]
+    return (
+        [" ".join(words) for words in texts] + ["\n\t".join(original), " ".join(original).upper()]
+    )
 
 
 @pytest.mark.parametrize(("window", "group_size"), [(20, 1 << 19), (20, 512), (3, 2048), (1, 2048)])

@@ -34,7 +34,9 @@ def test_impossible_tables_are_refused(arguments):
 
 
 def test_rows_get_the_owner_of_their_slot_and_keep_their_columns(spark):
-    rows = [*enumerate(ODD_TEXTS), *((i, "text") for i in range(-500, 500)), (None, "a"), (None, "a")]
+    rows = [
+        *enumerate(ODD_TEXTS), *((i, "text") for i in range(-500, 500)), (None, "a"), (None, "a")
+    ]
     docs = corpus(spark, rows)
     placed = assign_shards(docs.selectExpr("*", "'old' AS SHARD"), 8)
     assert placed.columns == [*docs.columns, "shard"]

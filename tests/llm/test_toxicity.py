@@ -23,7 +23,9 @@ def texts(draw, n_texts, insults):
 
 
 def labelled(spark, rows):
-    return corpus(spark, rows, "doc_id bigint, label int").drop("toxic").withColumnRenamed("label", "toxic")
+    return corpus(
+        spark, rows, "doc_id bigint, label int"
+    ).drop("toxic").withColumnRenamed("label", "toxic")
 
 
 def test_a_bag_holds_the_character_grams_of_each_word():
