@@ -1,8 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it has
-kept. All but the last return the columns that they are given, unchanged; ``sf_dir`` is the folder of
-the tables ``documents`` and ``benchmark``. An empty table passes through every stage as empty.
+kept. All but the last return the columns that they are given, unchanged; ``sf_dir`` is the folder
+of the tables ``documents`` and ``benchmark``. An empty table passes through every stage as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared scratch space and reread."""
+    """Apply all stages to ``documents``. Each result is written to scratch space and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
