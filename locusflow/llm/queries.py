@@ -21,7 +21,7 @@ from locusflow.llm.mixing import Mixer, Source
 from locusflow.llm.neighbours import nearest_neighbours
 from locusflow.llm.repeats import remove_repeats
 from locusflow.llm.secret_scan import BASE_RULES, SecretLedger
-from locusflow.llm.sharding import assign_shards
+from locusflow.llm.sharding import assign_shards, write_shards
 from locusflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from locusflow.llm.words import SPACED_WORD
 from locusflow.runtime.frames import derive
@@ -108,8 +108,10 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: which of 64 shards it belongs to."""
-    return assign_shards(read_table(spark, folder, "documents").select("doc_id"), N_SHARDS)
+    """Write the documents as 64 shards. Per document, as read back: its shard and text digest."""
+    assigned = assign_shards(read_table(spark, folder, "documents"), N_SHARDS)
+    written = write_shards(assigned, scratch_path(spark, "shards"))
+    return written.selectExpr("doc_id", "shard", "sha2(text, 256) AS text_sha256")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

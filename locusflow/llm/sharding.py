@@ -98,8 +98,7 @@ def write_shards(
 ) -> DataFrame:
     """Write a folder ``shard=N`` of Parquet files per shard, to a path that must not exist.
 
-    Returns ``shard`` and ``n_rows`` for the shards that have rows, as read from the files.
+    Returns the rows as read back. A shard without rows has no folder.
     """
     in_shard_order(assigned, key, seed).write.partitionBy("shard").parquet(path)
-    written = assigned.sparkSession.read.schema(assigned.schema).parquet(path)
-    return written.groupBy("shard").agg(F.count("*").alias("n_rows"))
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(path)

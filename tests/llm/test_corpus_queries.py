@@ -87,9 +87,10 @@ def test_license_mentions(spark, folder, texts):
 
 
 def test_shard_placement(spark, folder, texts):
-    placed = dict(queries.shard_placement(spark, folder).collect())
-    assert placed.keys() == dict(texts).keys()
-    assert set(placed.values()) == set(range(queries.N_SHARDS))
+    placed = queries.shard_placement(spark, folder)
+    digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
+    assert tuples(placed.drop("shard")) == in_any_order(digests)
+    assert {row.shard for row in placed.collect()} == set(range(queries.N_SHARDS))
 
 
 def test_toxicity_of_held_out_documents(spark, data_folder):

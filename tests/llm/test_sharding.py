@@ -51,7 +51,6 @@ def test_rows_get_the_owner_of_their_slot_and_keep_their_columns(spark):
 @pytest.mark.parametrize("n_rows", [0, 200])
 def test_shards_are_written_as_folders(spark, tmp_path, n_rows):
     placed = assign_shards(corpus(spark, [(i, f"text {i}") for i in range(n_rows)]), 4)
-    counts = dict(write_shards(placed, str(tmp_path / "out")).collect())
-    assert counts == Counter(row.shard for row in placed.collect())
-    assert {path.name for path in tmp_path.glob("out/shard=*")} == {f"shard={s}" for s in counts}
-    assert tuples(spark.read.schema(placed.schema).parquet(str(tmp_path / "out"))) == tuples(placed)
+    assert tuples(write_shards(placed, str(tmp_path / "out"))) == tuples(placed)
+    folders = {f"shard={row.shard}" for row in placed.collect()}
+    assert {path.name for path in tmp_path.glob("out/shard=*")} == folders
