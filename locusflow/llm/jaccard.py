@@ -10,6 +10,9 @@
    alone: sets that have none of these in common cannot reach the threshold (Chaudhuri et al. 2006).
 4. An opened group yields numbers of links and a spanning forest, never a row per pair.
 
+Counting links is quadratic in a crowd of different texts that are all alike, though it is spread
+over pairs of groups. Deduplication needs no counts, and skips groups that are already connected.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -31,14 +34,14 @@ from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle, share,
 from locusflow.llm.token_groups import TokenGroup, smallest_reachable
 from locusflow.llm.words import SPACED_LOWER, Words
 from locusflow.operators.components import connected_components
-from locusflow.runtime.frames import summarize
+from locusflow.runtime.frames import derive, summarize
 
 _CROWDED = 255
 _SETS = "doc_id bigint, size bigint, twin binary, anchor bigint, tokens binary, probes binary"
 _GROUPS = (
     "group_id bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, "
     "labels array<bigint>, n_links array<bigint>, tokens binary, holders binary, "
-    "probes array<bigint>"
+    "probes array<bigint>, anchor bigint"
 )
 _LINKS = "ids array<bigint>, labels array<bigint>, roots array<bigint>, n_links array<bigint>"
 
@@ -165,7 +168,7 @@ def _map_rows(rows: DataFrame, compute: Callable[..., tuple], schema: str) -> Da
     return rows.mapInArrow(apply, schema)
 
 
-def _build_group(threshold: Fraction, members: list[dict]) -> tuple:
+def _build_group(threshold: Fraction, anchor: int, members: list[dict]) -> tuple:
     """Store a group, and join it with itself. A set's link with itself is that of its twins."""
     ids, copies, sizes = (np.array([m[name] for m in members]) for name in ("id", "copies", "size"))
     group = TokenGroup.of([np.frombuffer(m["tokens"], np.uint64) for m in members], sizes)
@@ -174,7 +177,7 @@ def _build_group(threshold: Fraction, members: list[dict]) -> tuple:
     probes = arrays.distinct(np.frombuffer(b"".join(m["probes"] for m in members), np.int64))
     n_links = linked @ copies - linked.diagonal()
     stored = group.union.tobytes(), group.holders.tobytes()
-    return ids.min(), ids, copies, sizes, labels, n_links, *stored, probes
+    return ids.min(), ids, copies, sizes, labels, n_links, *stored, probes, anchor
 
 
 def _groups(sets: DataFrame, twins: DataFrame, options: JoinOptions) -> DataFrame:
@@ -190,30 +193,31 @@ def _groups(sets: DataFrame, twins: DataFrame, options: JoinOptions) -> DataFram
         members="collect_list(struct(id, copies, size, tokens, probes))",
     )
     build = partial(_build_group, options.exact_threshold)
-    return settle(_map_rows(members.select("members"), build, _GROUPS), "groups")
+    return settle(_map_rows(members.select("anchor", "members"), build, _GROUPS), "groups")
+
 
+def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of groups from different ``camp``s with a common probe and compatible sizes.
 
-def _probe_columns(groups: DataFrame) -> DataFrame:
-    """The matrix by token, for the tokens that some member of a group probes with."""
-    return groups.selectExpr(
+    Camps are paired before their groups are, so the pairs within a camp are never formed.
+    """
+    columns = groups.selectExpr(
+        "camp",
         "group_id",
         "array_min(sizes) AS smallest",
         "array_max(sizes) AS largest",
         "explode(probes) AS token",
     )
-
-
-def _meetings(left: DataFrame, right: DataFrame, condition: str, threshold: Fraction) -> DataFrame:
-    """The pairs of groups that have a probe in common, and sizes that allow a link."""
-    near, far = threshold.numerator, threshold.denominator
+    camps = columns.select("token", "camp").distinct()
+    camp_pairs = camps.join(camps.toDF("token", "other"), "token").where("camp < other")
+    left = camp_pairs.join(columns, ["token", "camp"]).alias("l")
+    right = columns.withColumnRenamed("camp", "other").alias("r")
+    part, whole = threshold.numerator, threshold.denominator
     return (
-        left.alias("l")
-        .join(right.alias("r"), "token")
-        .where(condition)
-        .where(
-            f"l.largest * {far} >= r.smallest * {near} AND r.largest * {far} >= l.smallest * {near}"
-        )
-        .selectExpr("least(l.group_id, r.group_id) AS a", "greatest(l.group_id, r.group_id) AS b")
+        left.join(right, ["token", "other"])
+        .where(f"l.largest * {whole} >= r.smallest * {part}")
+        .where(f"r.largest * {whole} >= l.smallest * {part}")
+        .selectExpr("l.group_id AS a", "r.group_id AS b")
         .distinct()
     )
 
@@ -236,7 +240,7 @@ def _links_between(pairs: DataFrame, groups: DataFrame, threshold: Fraction) ->
         content = "struct(ids, copies, sizes, labels, tokens, holders)"
         return groups.selectExpr(f"group_id AS {key}", f"{content} AS {name}")
 
-    both = pairs.join(side("a", "queries"), "a").join(side("b", "group"), "b")
+    both = settle(pairs, "pairs").join(side("a", "queries"), "a").join(side("b", "group"), "b")
     opened = _map_rows(both.select("queries", "group"), partial(_open_group, threshold), _LINKS)
     links = opened.selectExpr("inline(arrays_zip(*)) AS (id, label, root, n_links)")
     return settle(summarize(links, ["id", "label", "root"], n_links="sum(n_links)"), "links")
@@ -250,18 +254,33 @@ def _merged_labels(links: DataFrame) -> DataFrame:
     return nodes.join(smallest, "component").selectExpr("node AS label", "merged")
 
 
-def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """Link all documents whose sets of word shingles are similar enough, losing no link.
+def _all_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = _meetings(derive(groups, camp="group_id"), threshold)
+    return _links_between(pairs, groups, threshold)
 
-    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID that
-    links lead to) and ``n_links`` (the number of other documents that it links with).
 
-    Words are cut at ASCII white space, with A-Z in lower case. A text with fewer words than a
-    shingle is one shingle. A null or blank text links with nothing, nor does a row without an ID,
-    whose component is null. Repeated rows are one document, and each gets its result. A similarity
-    that equals the threshold links. An empty table gives no rows.
+def _connecting_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough of the links between groups to give the same components as all of them.
+
+    The groups of a crowd first meet its first group. Those whose members are then all in one
+    component form a camp, and cannot learn anything more from each other.
     """
-    threshold = options.exact_threshold
+    parts = groups.selectExpr("anchor", "group_id AS b")
+    star = parts.join(summarize(parts, ["anchor"], a="min(b)"), "anchor").where("a < b")
+    first = _links_between(star, groups, threshold)
+    labels = groups.selectExpr("group_id", "explode(array_distinct(labels)) AS label")
+    roots = derive(
+        labels.join(_merged_labels(first), "label", "left"), root="coalesce(merged, label)"
+    )
+    camp = "if(min(root) = max(root), string(min(root)), concat('mixed ', group_id))"
+    camps = settle(summarize(roots, ["group_id"], camp=camp), "camps")
+    rest = _meetings(groups.join(camps, "group_id"), threshold)
+    return first.unionByName(_links_between(rest, groups, threshold))
+
+
+def _components(
+    docs: DataFrame, options: JoinOptions, links_of: Callable[[DataFrame, Fraction], DataFrame]
+) -> DataFrame:
     sets = _token_sets(docs, options)
     twins = summarize(
         sets.where("twin IS NOT NULL").select("twin", "anchor", "size", "doc_id").distinct(),
@@ -271,9 +290,7 @@ def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataF
     )
     twins = settle(twins, "twins")
     groups = _groups(sets, twins, options)
-    columns = _probe_columns(groups)
-    pairs = _meetings(columns, columns, "l.group_id < r.group_id", threshold)
-    links = _links_between(settle(pairs, "pairs"), groups, threshold)
+    links = links_of(groups, options.exact_threshold)
 
     results = (
         groups.selectExpr("inline(arrays_zip(ids, labels, n_links)) AS (id, label, inside)")
@@ -297,13 +314,28 @@ def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataF
     )
 
 
+def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """Link all documents whose sets of word shingles are similar enough, losing no link.
+
+    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID that
+    links lead to) and ``n_links`` (the number of other documents that it links with).
+
+    Words are cut at ASCII white space, with A-Z in lower case. A text with fewer words than a
+    shingle is one shingle. A null or blank text links with nothing, nor does a row without an ID,
+    whose component is null. Repeated rows are one document, and each gets its result. A similarity
+    that equals the threshold links. An empty table gives no rows.
+    """
+    return _components(docs, options, _all_links)
+
+
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Keep the document with the smallest ID of each component of ``jaccard_join``.
 
     All columns stay as they are. Of rows that are equal in ID and text, one stays. Otherwise rows
     without words or without an ID all stay, since they link with nothing.
     """
-    dropped = jaccard_join(docs, options).where("doc_id != component_id").select("doc_id")
+    components = _components(docs, options, _connecting_links)
+    dropped = components.where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
     return (

@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from locusflow.llm import jaccard
 from locusflow.llm.jaccard import JoinOptions, drop_near_duplicates, jaccard_join
 from locusflow.llm.token_groups import TokenGroup
 from tests.llm.corpora import (
@@ -93,6 +95,18 @@ def test_the_first_document_of_each_component_stays(spark, odd_rows, options):
     assert tuples(kept) == tuples(corpus(spark, {row for row in rows if row[0] in firsts}))
 
 
+def test_deduplicating_a_crowd_of_near_copies_opens_each_of_its_groups_about_once(spark):
+    draw = random.Random(8)
+    original = prose(draw, 400)
+    rows = [(i, " ".join([*original[:i], f"edit{i}", *original[i + 1 :]])) for i in range(400)]
+    with patch.object(jaccard, "_links_between", wraps=jaccard._links_between) as opened:
+        kept = drop_near_duplicates(corpus(spark, rows), JoinOptions(group_members=4))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    n_groups = opened.call_args.args[1].count()
+    assert n_groups > 90
+    assert sum(call.args[0].count() for call in opened.call_args_list) < 5 * n_groups
+
+
 def test_empty_table(spark):
     assert tuples(jaccard_join(corpus(spark, []))) == []
 
