@@ -9,4 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with each job, so executors need numpy and pyarrow but not this package.
+# A module that task code names travels whole, so it must not import the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

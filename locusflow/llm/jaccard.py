@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusflow.llm import arrays, exchange
-from locusflow.llm.exchange import Census
+from locusflow.llm import arrays
+from locusflow.llm.exchange import Census, Sampler, mark_positions, take_census, unpack_marks
 from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle, share, texts_of
 from locusflow.llm.token_groups import TokenGroup, smallest_reachable
 from locusflow.llm.words import SPACED_LOWER, Words
@@ -105,7 +105,7 @@ class _Shingles:
         *anchor* is a MinHash of the tokens that are as common as the last probe. That passes over
         both a document's own edits and its boilerplate, so near copies tend to agree on it.
         """
-        commonness = exchange.unpack_marks(self._block["marks"], self.sizes)
+        commonness = unpack_marks(self._block["marks"], self.sizes)
         commonness[arrays.holds(census.crowded, self.tokens)] = _CROWDED
         offsets = arrays.offsets_of(self.sizes)
         needed = -(-self.sizes * threshold.numerator // threshold.denominator)
@@ -133,13 +133,13 @@ def _token_sets(docs: DataFrame, options: JoinOptions) -> DataFrame:
     texts, width, threshold = texts_of(docs), options.shingle_words, options.exact_threshold
     identified = texts.where("doc_id IS NOT NULL")
 
-    def sampled_tokens(block: pa.RecordBatch, is_sampled: exchange.Sampler) -> np.ndarray:
+    def sampled_tokens(block: pa.RecordBatch, is_sampled: Sampler) -> np.ndarray:
         shingles = _Shingles(block, width)
         return shingles.tokens[is_sampled(*shingles.addresses())]
 
-    plan = exchange.take_census(identified, sampled_tokens, options.bucket_size)
+    plan = take_census(identified, sampled_tokens, options.bucket_size)
     census = share(docs.sparkSession, plan)
-    marks = exchange.mark_positions(
+    marks = mark_positions(
         identified,
         lambda block: _Shingles(block, width).entries(census.value),
         _commonness,

@@ -22,8 +22,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locusflow.llm import arrays, exchange
-from locusflow.llm.exchange import Census
+from locusflow.llm import arrays
+from locusflow.llm.exchange import (
+    Census,
+    Sampler,
+    by_bucket,
+    mark_positions,
+    take_census,
+    unpack_marks,
+)
 from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle, share, texts_of
 from locusflow.llm.words import SPACED, Words
 from locusflow.runtime.frames import summarize
@@ -87,7 +94,7 @@ class _Suffixes:
         linear in the corpus. Equal suffixes merge into one leaf before the shuffle; the later ones
         are passed on without a path.
         """
-        state = exchange.unpack_marks(marks, self.counts)
+        state = unpack_marks(marks, self.counts)
         state[arrays.holds(census.crowded, self.windows())] = _STARTS_REPEAT
         deep = np.flatnonzero(state)
         follows_gap = np.diff(self.firsts[deep], prepend=-2) > 1
@@ -120,12 +127,12 @@ class _Suffixes:
 def _partition(texts: DataFrame, window: int, group_size: int) -> Census:
     """The number of groups, and the prefixes of any length that are too common to make one."""
 
-    def sampled_prefixes(block: pa.RecordBatch, is_sampled: exchange.Sampler) -> np.ndarray:
+    def sampled_prefixes(block: pa.RecordBatch, is_sampled: Sampler) -> np.ndarray:
         suffixes = _Suffixes(block, window)
         chosen = is_sampled(suffixes.doc_ids, suffixes.positions)
         return suffixes.all_prefixes(suffixes.firsts[chosen])
 
-    return exchange.take_census(texts, sampled_prefixes, group_size)
+    return take_census(texts, sampled_prefixes, group_size)
 
 
 def _prune(keys: np.ndarray) -> np.ndarray:
@@ -193,7 +200,7 @@ def find_repeats(docs: DataFrame, window: int = 20, group_size: int = 1 << 19) -
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     plan = _partition(texts, window, group_size)
     census = share(docs.sparkSession, plan)
-    marks = exchange.mark_positions(
+    marks = mark_positions(
         texts,
         lambda block: _Suffixes(block, window).outlines(census.value),
         _prune,
@@ -215,7 +222,7 @@ def find_repeats(docs: DataFrame, window: int = 20, group_size: int = 1 << 19) -
         for found in batched(_later_occurrences(rows, window), 10_000):
             yield make(list(zip(*found)))
 
-    in_order = exchange.by_bucket(leaves, "subtree", plan.n_buckets).sortWithinPartitions("path")
+    in_order = by_bucket(leaves, "subtree", plan.n_buckets).sortWithinPartitions("path")
     return in_order.drop("subtree").mapInArrow(walk, _REPEATS)
 
 
