@@ -79,9 +79,8 @@ def assign_shards(
     owners = lookup_table(shards, min_slots, seed)
     listed = F.split(F.lit(",".join(map(str, owners))), ",").cast("array<int>")
     table = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(listed).alias("slot", "shard"))
-    others = [rows[i] for i, name in enumerate(rows.columns) if name.lower() != "shard"]
     slot = F.pmod(_hash(key, seed), len(owners)).cast("int")
-    placed = rows.select(F.struct(*others).alias("row"), slot.alias("slot"))
+    placed = rows.drop("shard").select(F.struct("*").alias("row"), slot.alias("slot"))
     return placed.join(F.broadcast(table), "slot").select("row.*", "shard")
 
 

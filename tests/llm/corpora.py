@@ -11,7 +11,7 @@ ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Names that the operators use for their own results and intermediate columns.
 CLASHING = (
     "row size n_words score marks spans twin slot pool copies fingerprint blob words language "
-    "toxic draw findings key repeat identity item_ids component_id _1"
+    "toxic draw findings key repeat identity item_ids component_id _1 row.text"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a\0b \0 c d e f K İ 😀 ÄÖ", "x" * 70_000]
