@@ -53,7 +53,7 @@ def split_alleles(
     return sequence_alleles(named).drop("build", "vcf_id", "alt_alleles", "qual", "filters", "info")
 
 
-def survey_sites(
+def tally_sites(
     records: DataFrame, call_files: DataFrame, contig_pattern: str = MAIN_CONTIG_PATTERN
 ) -> DataFrame:
     """All that must be known before the calls themselves are read, from one scan without them.
@@ -72,7 +72,7 @@ def survey_sites(
 
 
 def skipped_contigs(sites: DataFrame) -> DataFrame:
-    """From ``survey_sites``: how many records of each file lie on each unwanted contig."""
+    """From ``tally_sites``: how many records of each file lie on each unwanted contig."""
     return sites.where("file_id IS NOT NULL").select("file_id", "chrom", "n_records")
 
 

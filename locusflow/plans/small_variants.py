@@ -8,7 +8,7 @@ from locusflow.operators.alleles import (
     sequence_alleles,
     skipped_contigs,
     split_alleles,
-    survey_sites,
+    tally_sites,
 )
 from locusflow.operators.effects import predict_effects
 from locusflow.operators.genes import gene_annotations, pair_genes, worst_hit_per_gene
@@ -81,9 +81,9 @@ class SmallVariants:
 
     @stage
     def sites(self) -> DataFrame:
-        """The ``survey_sites`` of the records, so that only ``split`` reads them again."""
+        """The ``tally_sites`` of the records, so that only ``split`` reads them again."""
         records = self.inputs["small_variant_records"]
-        return materialize(survey_sites(records, self.files, self.options.contig_pattern), "sites")
+        return materialize(tally_sites(records, self.files, self.options.contig_pattern), "sites")
 
     @stage
     def shifts(self) -> DataFrame:

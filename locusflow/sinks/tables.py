@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.text import is_in, quote
-from locusflow.runtime.frames import conform, derive, local_table
+from locusflow.runtime.frames import conform, derive
 from locusflow.runtime.parallel import estimated_bytes
 from locusflow.runtime.scratch import materialize, write_and_read
 from locusflow.sinks.manifest import Manifest
@@ -31,7 +31,7 @@ class _StoredTable:
 
     def _read(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
-            return local_table(self._spark, [], schema)
+            return conform(self._spark.range(1).limit(0), schema)
         return self._spark.read.schema(schema).parquet(*map(self._manifest.path_of, folders))
 
 
