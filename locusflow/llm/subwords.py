@@ -138,10 +138,13 @@ class SubwordClassifier:
 
     @classmethod
     def fit(
-        cls, blocks: Sequence[Bags], labels: Sequence[np.ndarray], options: TrainingOptions
+        cls, texts: Sequence[pa.Array], labels: Sequence[np.ndarray], options: TrainingOptions
     ) -> "SubwordClassifier":
-        """Train vectors and softmax together, by Adam. The two classes, 0 and 1, weigh the same."""
-        buckets = _telling_buckets(blocks, labels, options)
+        """Train vectors and softmax together, by Adam. The two classes, 0 and 1, weigh the same.
+
+        Texts and labels come in blocks, and only one block's subwords are ever held in full.
+        """
+        buckets = _telling_buckets(texts, labels, options)
         model = cls(
             options.n_buckets,
             buckets,
@@ -150,7 +153,7 @@ class SubwordClassifier:
             np.zeros(2),
         )
         rows = model._rows()
-        blocks = [block.restricted(rows) for block in blocks]
+        blocks = [Bags.of(block, options.n_buckets).restricted(rows) for block in texts]
         class_sizes = sum((np.bincount(own, minlength=2) for own in labels), np.zeros(2))
 
         parameters = model.vectors, model.output, model.bias
@@ -194,12 +197,12 @@ class SubwordClassifier:
 
 
 def _telling_buckets(
-    blocks: Sequence[Bags], labels: Sequence[np.ndarray], options: TrainingOptions
+    blocks: Sequence[pa.Array], labels: Sequence[np.ndarray], options: TrainingOptions
 ) -> np.ndarray:
     """The buckets whose numbers of texts per class are too uneven to be chance."""
     holders = np.zeros((2, options.n_buckets), np.int32)
     for block, own in zip(blocks, labels):
-        texts, subwords = block.holders()
+        texts, subwords = Bags.of(block, options.n_buckets).holders()
         np.add.at(holders.ravel(), own[texts] * options.n_buckets + subwords, np.int32(1))
     class_totals = np.maximum(holders.sum(axis=1, keepdims=True), 1)
     recurring = np.flatnonzero(holders[0] + holders[1] > 2)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.llm.subwords import Bags, SubwordClassifier, TrainingOptions
+from locusflow.llm.subwords import SubwordClassifier, TrainingOptions
 from locusflow.llm.tasks import BLOCK_BYTES, map_blocks, settle, share, text_blocks, texts_of
 from locusflow.runtime.frames import summarize, union_all
 
@@ -45,11 +45,9 @@ def fit_toxicity_model(
     With examples of one class only, every text gets that class; with none, every score is 0.5.
     """
     sample = _training_sample(docs, labels, rows_per_class, bytes_per_class)
-    bags, classes = [], []
-    for block in text_blocks(sample.to_batches(), BLOCK_BYTES):
-        bags.append(Bags.of(block["text"], options.n_buckets))
-        classes.append(block["toxic"].to_numpy().astype(np.int64))
-    return SubwordClassifier.fit(bags, classes, options)
+    blocks = list(text_blocks(sample.to_batches(), BLOCK_BYTES))
+    classes = [block["toxic"].to_numpy().astype(np.int64) for block in blocks]
+    return SubwordClassifier.fit([block["text"] for block in blocks], classes, options)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
