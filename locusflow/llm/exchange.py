@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from locusflow.llm.arrays import bucket_of, factorize, offsets_of, run_heads, scramble
 from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle
 from locusflow.llm.words import utf8
+from locusflow.runtime.frames import summarize
 
 MAX_CROWDED_KEYS = 1 << 22
 
@@ -55,9 +56,7 @@ def take_census(
         return [*values.tolist(), None], np.append(counts, len(keys))
 
     # The null key counts the sampled entries.
-    counts = (
-        map_blocks(docs, sample, "key bigint, n bigint").groupBy("key").sum("n").toDF("key", "n")
-    )
+    counts = summarize(map_blocks(docs, sample, "key bigint, n bigint"), ["key"], n="sum(n)")
     bar = _SAMPLES_OF_A_CROWD
     while True:
         found = counts.where(f"n >= {bar} OR key IS NULL").limit(MAX_CROWDED_KEYS + 1).toArrow()
@@ -158,8 +157,7 @@ def mark_positions(
 
     ``entries_of(block)`` gives the arrays bucket, doc_id, position and key. ``judge`` gets the
     sorted keys of a bucket and gives each a mark from 0 to 255. The result is a written table of
-    ``doc_id`` and ``marks``, a byte per position; trailing zeros and unmarked documents are left
-    out.
+    ``doc_id`` and ``marks``, a byte per position, without trailing zeros and unmarked documents.
     """
     out, back = _Route(key_type, n_buckets, fan_out), _Route(np.uint8, n_buckets, fan_out)
 

@@ -84,18 +84,17 @@ class MultiIndex:
         self._bases = np.arange(self._n_tables) << SUBSTRING_BITS
         slots = (codes + self._bases).ravel()
         self._rows = (np.argsort(slots, kind="stable") // self._n_tables).astype(np.int32)
-        self._counts = np.bincount(
-            slots, minlength=self._n_tables << SUBSTRING_BITS
-        ).astype(np.int32)
+        n_slots = self._n_tables << SUBSTRING_BITS
+        self._counts = np.bincount(slots, minlength=n_slots).astype(np.int32)
         self._starts = arrays.offsets_of(self._counts).astype(np.int32)
         self._flips = [_KEYS[np.bitwise_count(_KEYS) == n] for n in range(SUBSTRING_BITS + 1)]
 
     def probe(self, code: np.ndarray, radius: Callable[[], int]) -> Iterator[np.ndarray]:
         """Yield, in batches, the rows of all codes within ``radius()``, likely close ones first.
 
-        The radius may shrink between batches. By the pigeonhole principle, a code within ``m * f +
-        t`` of the query differs in at most ``f`` bits in one of the first ``t + 1`` of its ``m``
-        substrings, or in fewer in one of the others.
+        The radius may shrink between batches. By the pigeonhole principle, a code within
+        ``m * f + t`` of the query differs in at most ``f`` bits in one of the first ``t + 1`` of
+        its ``m`` substrings, or in fewer in one of the others.
         """
         seen = np.zeros(len(self._codes), bool)
         for n_flips, flips in enumerate(self._flips):

@@ -323,7 +323,8 @@ def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataF
     Words are cut at ASCII white space, with A-Z in lower case. A text with fewer words than a
     shingle is one shingle. A null or blank text links with nothing, nor does a row without an ID,
     whose component is null. Repeated rows are one document, and each gets its result. A similarity
-    that equals the threshold links. An empty table gives no rows.
+    that equals the threshold links. An empty table gives no rows. An ID should name one text:
+    different texts under one ID each get a row, but may miss links or share a component.
     """
     return _components(docs, options, _all_links)
 

@@ -50,10 +50,9 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.array([len(own) // 2 - len(lead) for own in units], np.int64)
     symbols = _FOLD.take(np.frombuffer(b"".join([*units, bytes(8)]), "<u2")).astype(">u2")
     grams = np.ndarray(len(symbols) - ORDER, ">u8", symbols, strides=2).astype(np.uint64)
-    is_own = np.repeat(
-        np.tile([True, False], len(counts)), np.insert(counts[:, None], 1, len(lead), 1).ravel()
-    )
-    return grams[is_own], arrays.offsets_of(counts)
+    # The n-grams that start in a text's last characters run on into the next text's lead.
+    straddling = np.cumsum(counts + len(lead))[:, None] - np.arange(1, ORDER)
+    return np.delete(grams, straddling.ravel()), arrays.offsets_of(counts)
 
 
 def _hashes(grams: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
@@ -105,9 +104,8 @@ def _count_grams(examples: DataFrame) -> DataFrame:
         pending = [make([[], [], []])]
         for block in text_blocks(batches, BLOCK_BYTES):
             for language in pc.unique(block["language"]).to_pylist():
-                grams, _ = character_grams(
-                    block["text"].filter(pc.equal(block["language"], language))
-                )
+                texts = block["text"].filter(pc.equal(block["language"], language))
+                grams, _ = character_grams(texts)
                 grams, counts = np.unique(grams.view(np.int64), return_counts=True)
                 pending.append(make([np.full(len(grams), language), grams, counts]))
             if sum(map(len, pending)) > _COUNTS_PER_FLUSH:

@@ -99,9 +99,8 @@ def _candidates(votes: DataFrame, templates: DataFrame, drift: int) -> DataFrame
         votes=f"sort_array(if(complete, votes, flatten(collect_list(votes) {nearby})))",
     )
     # An edit destroys the votes of at most `width` k-grams.
-    return merged.where(
-        "(complete OR is_peak) AND size(votes) > size(wording) - width * (max_edits + 1)"
-    )
+    enough_votes = "size(votes) > size(wording) - width * (max_edits + 1)"
+    return merged.where(f"(complete OR is_peak) AND {enough_votes}")
 
 
 def _spelt(words: str) -> str:

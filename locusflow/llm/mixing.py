@@ -46,11 +46,9 @@ class Mixer:
         listed = F.col(sources)
         if not isinstance(docs.select(listed).schema[0].dataType, ArrayType):
             listed = F.array(listed)
-        members = F.array_sort(
-            F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array()))
-        )
+        members = F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array()))
         self._rows = docs.select(
-            F.to_json(members).alias("pool"),
+            F.to_json(F.array_sort(members)).alias("pool"),
             F.col("doc_id").cast("bigint").alias("doc_id"),
             F.xxhash64("text").alias("fingerprint"),
             F.struct("*").alias("row"),
@@ -69,16 +67,14 @@ class Mixer:
         return dict(sorted(sizes.items(), key=lambda item: (item[0] is None, item[0])))
 
     def _plan(self, weights: Mapping[Source, float], share: float, max_epochs: int) -> DataFrame:
-        sizes = self.source_sizes()
+        sizes, pool_sizes = self.source_sizes(), [pool.size for pool in self._pools]
         targets = capped_targets(
             {source: weights.get(source, 0) for source in sizes},
             {source: max_epochs * size for source, size in sizes.items()},
-            share * sum(pool.size for pool in self._pools),
+            share * sum(pool_sizes),
         )
         quotas = {source: round(target) for source, target in targets.items()}
-        flows = min_cost_flow(
-            [pool.size for pool in self._pools], self._members, quotas, max_epochs
-        )
+        flows = min_cost_flow(pool_sizes, self._members, quotas, max_epochs)
         rows = []
         for pool, flow in zip(self._pools, flows):
             ends = zip(flow.items(), accumulate(flow.values()))
@@ -107,12 +103,10 @@ class Mixer:
         # A source takes a copy of each document whose middle lies in its stretch.
         inside = "middle + epoch * pool_size BETWEEN s.low AND s.high - 1"
         copies = f"size(filter(sequence(0, {max_epochs - 1}), epoch -> size > 0 AND {inside}))"
-        uses = (
-            f"transform(shares, s -> struct(s.source, s.source_size, s.target, {copies} AS copies))"
-        )
+        use = f"struct(s.source, s.source_size, s.target, {copies} AS copies)"
         return (
             placed.join(plan, "pool")
-            .selectExpr(*_ROW, "size", f"{uses} AS uses")
+            .selectExpr(*_ROW, "size", f"transform(shares, s -> {use}) AS uses")
             .selectExpr("*", "aggregate(uses, 0, (n, use) -> n + use.copies) AS copies")
         )
 

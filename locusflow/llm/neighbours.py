@@ -3,7 +3,7 @@
 Vectors are dealt into shards and queries into blocks, both of bounded size. A task indexes one
 shard and answers one block. For each query it retrieves every code within a Hamming radius and
 reranks those vectors exactly. The radius follows the query's k-th best score so far, so it is small
-where neighbours are close and wide where they are not; recall does not depend on the data's shape.
+where neighbours are close and wide where they are not, which keeps recall high on any data.
 
 Tables have the columns ``vec_id`` and ``embedding``.
 """
@@ -154,9 +154,8 @@ class _Tiles:
         blocks = tiled(self.queries, "block", n_blocks, "shard", n_shards)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
         hits = shards.cogroup(blocks).applyInArrow(search_tile, _HITS)
-        return hits.selectExpr(
-            "query_id", f"{rank} AS rank", "vec_id", "score"
-        ).where(f"rank <= {k}")
+        ranked = hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
+        return ranked.where(f"rank <= {k}")
 
 
 def nearest_neighbours(

@@ -81,9 +81,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [rule.kind for rule in BASE_RULES]
 
     def listed(findings: str) -> str:
-        return (
-            f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
-        )
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     base = f"filter(findings, f -> f.kind IN ({', '.join(map(quote, kinds))}))"
     return scanned.selectExpr(

@@ -36,14 +36,13 @@ class _Network:
         """Send as much as possible of ``amount`` from a pool, diverting others if that helps."""
         while amount and (path := self._path_from(pool)):
             given, withdrawn = path[0::2], path[1::2]
-            step = min(
-                amount, self._lacking[given[0][1]], *(self.flows[p][s] for p, s in withdrawn)
-            )
+            _, receiver = given[0]
+            step = min(amount, self._lacking[receiver], *(self.flows[p][s] for p, s in withdrawn))
             for sign, arcs in ((1, given), (-1, withdrawn)):
                 for supplier, source in arcs:
                     self.flows[supplier][source] += sign * step
                     self._suppliers[source][supplier] = None
-            self._lacking[given[0][1]] -= step
+            self._lacking[receiver] -= step
             amount -= step
 
     def _path_from(self, pool: int) -> list[tuple[int, Source]]:
@@ -83,7 +82,6 @@ def min_cost_flow(
     network = _Network(members, quotas)
     for step in range(max_epochs * steps_per_epoch):
         for pool, size in enumerate(sizes):
-            network.push(
-                pool, size * (step + 1) // steps_per_epoch - size * step // steps_per_epoch
-            )
+            capacity = size * (step + 1) // steps_per_epoch - size * step // steps_per_epoch
+            network.push(pool, capacity)
     return network.flows

@@ -6,8 +6,7 @@ The suffix tree of a corpus fits no machine, so it is cut into subtrees (Mansour
    resulting prefixes of varying length are dealt into groups that fit a task's memory.
 2. *Prune.* A maximal repeat is an internal node whose suffixes do not all follow the same word
    (Gusfield 1997, 7.12). From eight bytes per suffix, each group rules out the suffixes that cannot
-   lie below such a node of the wanted depth. They are the vast majority, and their words never
-   move.
+   lie below such a node of the wanted depth. They are most, and their words never move.
 3. *Build.* The others travel to their group with their words. Sorted, they are the leaves of its
    subtrees, and one bottom-up walk visits the deep internal nodes. At each, every branch but the
    one with the earliest suffix holds a later occurrence of that node's repeat.
@@ -237,9 +236,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = 1 << 19)
     loses the same words. An empty table gives no rows.
     """
     repeats = find_repeats(docs, window, group_size)
-    spans = settle(
-        summarize(repeats, ["doc_id"], spans="collect_list(struct(start, end))"), "spans"
-    )
+    spans = summarize(repeats, ["doc_id"], spans="collect_list(struct(start, end))")
 
     def cut(block: pa.RecordBatch) -> Columns:
         words = Words(block["text"], SPACED)
@@ -247,7 +244,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = 1 << 19)
         return block["doc_id"], kept, words.counts, n_removed
 
     return map_blocks(
-        texts_of(docs).join(spans, "doc_id", "left"),
+        texts_of(docs).join(settle(spans, "spans"), "doc_id", "left"),
         cut,
         "doc_id bigint, text string, n_words bigint, n_removed bigint",
     )

@@ -35,9 +35,8 @@ class TokenGroup:
     def from_bytes(cls, union: bytes, holders: bytes, sizes: list[int]) -> "TokenGroup":
         """Restore a group from the bytes of its arrays."""
         tokens = np.frombuffer(union, np.uint64)
-        return cls(
-            tokens, np.frombuffer(holders, np.uint8).reshape(len(tokens), -1), np.array(sizes)
-        )
+        bits = np.frombuffer(holders, np.uint8).reshape(len(tokens), -1)
+        return cls(tokens, bits, np.array(sizes))
 
     def _bits(self, places: np.ndarray) -> np.ndarray:
         return np.unpackbits(self.holders[places], axis=1, count=len(self.sizes))
