@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from locusflow.llm import arrays, exchange
-from locusflow.llm.tasks import collect_at_most, text_blocks
+from locusflow.llm.tasks import collect_at_most, text_blocks, texts_of
 from locusflow.llm.words import ALPHANUMERIC_LOWER, SPACED, Words
 from tests.llm import corpora
 
@@ -64,7 +64,7 @@ def test_keys_meet_whatever_the_number_of_hops(spark, fan_out):
         return np.repeat(counts - 1, counts)
 
     marks = exchange.mark_positions(
-        corpora.corpus(spark, rows), entries, n_others, np.uint64, 20, fan_out
+        texts_of(corpora.corpus(spark, rows)), entries, n_others, np.uint64, 20, fan_out
     )
     counts = Counter(word for _, text in rows for word in text.split())
     expected = {i: bytes(counts[w] - 1 for w in text.split()).rstrip(b"\0") for i, text in rows}

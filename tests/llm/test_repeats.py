@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from locusflow.llm import repeats
+from locusflow.llm.tasks import texts_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     SPACED,
@@ -77,6 +78,6 @@ def test_a_repeat_is_reported_once_at_its_full_length(spark):
 def test_prefixes_grow_until_a_common_word_is_spread_over_groups(spark):
     draw = random.Random(4)
     texts = [" ".join(f"of the {word}" for word in prose(draw, 200)) for _ in range(100)]
-    census = repeats._partition(corpus(spark, enumerate(texts)), 20, group_size=2048)
+    census = repeats._partition(texts_of(corpus(spark, enumerate(texts))), 20, group_size=2048)
     suffixes = repeats._Suffixes(pa.record_batch({"doc_id": range(100), "text": texts}), 20)
     assert np.bincount(suffixes.groups(suffixes.firsts, census)).max() < 2 * 2048
