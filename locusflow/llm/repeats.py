@@ -19,6 +19,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from locusflow.llm import arrays
@@ -144,6 +145,19 @@ def _prune(keys: np.ndarray) -> np.ndarray:
     return np.repeat(marks, sizes)
 
 
+def _leaves(marked: DataFrame, window: int, census: Broadcast) -> DataFrame:
+    """The leaves of texts with their ``marks``, each addressed to its ``subtree``.
+
+    Where a copy goes depends on its block. Sorting gives a task that is run again the same blocks,
+    so no leaf is lost between receivers that have read different attempts.
+    """
+    return map_blocks(
+        marked.sortWithinPartitions("doc_id"),
+        lambda block: _Suffixes(block, window).leaves(block["marks"], census.value),
+        _LEAVES,
+    )
+
+
 def _common_words(left: bytes, right: bytes) -> int:
     n_bytes = min(len(left), len(right))
     if not right.startswith(left):
@@ -206,11 +220,7 @@ def find_repeats(docs: DataFrame, window: int = 20, group_size: int = 1 << 19) -
         np.uint64,
         plan.n_buckets,
     )
-    leaves = map_blocks(
-        texts.join(marks, "doc_id", "left"),
-        lambda block: _Suffixes(block, window).leaves(block["marks"], census.value),
-        _LEAVES,
-    )
+    leaves = _leaves(texts.join(marks, "doc_id", "left"), window, census)
     make = batch_maker(_REPEATS)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from locusflow.llm import repeats
-from locusflow.llm.tasks import texts_of
+from locusflow.llm.exchange import Census
+from locusflow.llm.tasks import BLOCK_BYTES, share, texts_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     SPACED,
@@ -81,3 +82,17 @@ def test_prefixes_grow_until_a_common_word_is_spread_over_groups(spark):
     census = repeats._partition(texts_of(corpus(spark, enumerate(texts))), 20, group_size=2048)
     suffixes = repeats._Suffixes(pa.record_batch({"doc_id": range(100), "text": texts}), 20)
     assert np.bincount(suffixes.groups(suffixes.firsts, census)).max() < 2 * 2048
+
+
+def test_a_task_that_is_run_again_sends_each_leaf_the_same_way(spark):
+    text = " ".join(prose(random.Random(5), 2000))
+    census = share(spark, Census(8, np.empty(0, np.uint64)))
+    n_copies = 3 * BLOCK_BYTES // len(text)
+
+    def sent(*ids):
+        rows = spark.range(*ids, numPartitions=1).selectExpr(
+            "id AS doc_id", f"'{text}' AS text", "X'02' AS marks"
+        )
+        return tuples(repeats._leaves(rows, 20, census))
+
+    assert sent(0, n_copies, 1) == sent(n_copies - 1, -1, -1) != []
