@@ -5,6 +5,10 @@ shard and answers one block. For each query it retrieves every code within a Ham
 reranks those vectors exactly. The radius follows the query's k-th best score so far, so it is small
 where neighbours are close and wide where they are not, which keeps recall high on any data.
 
+A query's neighbours are scattered over the shards, so no shard alone can tell how close they are. A
+first pass therefore probes only the nearest slots of every shard. The k-th best score of them all
+is the query's *floor*, from which the second pass starts its radius.
+
 Tables have the columns ``vec_id`` and ``embedding``.
 """
 
@@ -12,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from locusflow.llm import arrays
-from locusflow.llm.hamming import Encoder, MultiIndex
-from locusflow.llm.tasks import batch_maker
+from locusflow.llm.hamming import SUBSTRING_BITS, Encoder, MultiIndex
+from locusflow.llm.tasks import batch_maker, settle
 
 _HITS = "query_id bigint, vec_id bigint, score double"
 _SMALLEST_BLOCK = 256
+# The first pass flips this many bits of a substring at most, which reaches one slot in 478.
+_FIRST_FLIPS = 2
 
 Vectors = tuple[np.ndarray, np.ndarray]
+Queries = tuple[np.ndarray, np.ndarray, np.ndarray]
 Hits = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -35,7 +43,7 @@ class IndexOptions:
 
     Codes have ``n_bits``, a multiple of 64. They are learned from at most ``sample_rows`` vectors,
     on which the radius is calibrated to hold the share ``recall`` of true neighbours. A task holds
-    about ``shard_rows`` vectors and ``block_rows`` queries, at 20 bytes per component.
+    about ``shard_rows`` vectors and ``block_rows`` queries, at 40 bytes per component.
     """
 
     n_bits: int = 128
@@ -47,17 +55,17 @@ class IndexOptions:
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    return table.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding").where(
-        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
-        "AND forall(embedding, x -> abs(x) < double('infinity'))"
+    return table.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding AS vector").where(
+        "vec_id IS NOT NULL AND exists(vector, x -> x != 0) "
+        "AND forall(vector, x -> abs(x) < double('infinity'))"
     )
 
 
 def _to_numpy(table: pa.Table, n_dimensions: int) -> Vectors:
     """IDs in ascending order and their vectors, padded with zeros. Repeated rows count once."""
-    lengths = pc.list_value_length(table["embedding"]).to_numpy()
+    lengths = pc.list_value_length(table["vector"]).to_numpy()
     vectors = np.zeros((len(table), n_dimensions))
-    vectors[np.arange(n_dimensions) < lengths[:, None]] = pc.list_flatten(table["embedding"])
+    vectors[np.arange(n_dimensions) < lengths[:, None]] = pc.list_flatten(table["vector"])
     ids = table["vec_id"].to_numpy()
     order = np.argsort(ids)
     ids, vectors = ids[order], vectors[order]
@@ -66,6 +74,13 @@ def _to_numpy(table: pa.Table, n_dimensions: int) -> Vectors:
     return ids[new], vectors[new]
 
 
+def _to_queries(block: pa.Table, n_dimensions: int) -> Queries:
+    """IDs, vectors and floors. A query without a floor accepts any score."""
+    ids, vectors = _to_numpy(block, n_dimensions)
+    floors = block["floor"].take(pc.index_in(ids, value_set=block["vec_id"]))
+    return ids, vectors, floors.fill_null(-math.inf).to_numpy()
+
+
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(rows) > k:
         high = scores >= np.partition(scores, -k)[-k]
@@ -79,31 +94,45 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(axis=1)
 
 
-def _probe_shard(encoder: Encoder, shard: Vectors, block: Vectors, k: int) -> Hits:
+def _first_copies(shard: Vectors, n_copies: int) -> Vectors:
+    """Of equal vectors, only the ``n_copies`` with the smallest IDs."""
     ids, vectors = shard
+    _, kinds, counts = np.unique(
+        vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True, return_counts=True
+    )
+    kept = np.sort(np.argsort(kinds, kind="stable")[arrays.ranges(0, counts) < n_copies])
+    return ids[kept], vectors[kept]
+
+
+def _probe_shard(encoder: Encoder, max_flips: int, shard: Vectors, block: Queries, k: int) -> Hits:
+    # A later copy loses its tie with k earlier ones, even if one more is the query itself.
+    ids, vectors = _first_copies(shard, k + 1)
     index = MultiIndex(encoder.encode(vectors))
     norms = np.linalg.norm(vectors, axis=1)
     extreme_norms = np.array([norms.min(), norms.max()])
 
-    def answer(query_id: int, query: np.ndarray, code: np.ndarray) -> Vectors:
-        radius = encoder.planes.shape[1]
+    def radius_for(query: np.ndarray, score: float) -> int:
+        # The smallest cosine at which a vector of this shard could still score as high.
+        cosine = (score / np.linalg.norm(query) / extreme_norms).min()
+        return encoder.radius(-1 if math.isnan(cosine) else cosine)
+
+    def answer(query_id: int, query: np.ndarray, floor: float, code: np.ndarray) -> Vectors:
+        radius = radius_for(query, floor)
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for rows in index.probe(code, lambda: radius):
+        for rows in islice(index.probe(code, lambda: radius), max_flips + 1):
             rows = rows[ids[rows] != query_id]
             exact = _inner_products(vectors.take(rows, axis=0), query)
             best, scores = _best(np.append(best, rows), np.append(scores, exact), k)
             if len(best) == k:
-                # The smallest cosine at which a vector of this shard could still score as high.
-                cosine = (scores[-1] / np.linalg.norm(query) / extreme_norms).min()
-                radius = min(radius, encoder.radius(np.nan_to_num(cosine, nan=-1)))
-        return ids[best], scores
+                radius = min(radius, radius_for(query, scores[-1]))
+        return ids[best[scores >= floor]], scores[scores >= floor]
 
     return map(answer, *block, encoder.encode(block[1]))
 
 
-def _scan_shard(shard: Vectors, block: Vectors, k: int) -> Hits:
+def _scan_shard(shard: Vectors, block: Queries, k: int) -> Hits:
     ids, vectors = shard
-    for query_id, query in zip(*block):
+    for query_id, query, _ in zip(*block):
         others = np.flatnonzero(ids != query_id)
         best, scores = _best(others, _inner_products(vectors, query)[others], k)
         yield ids[best], scores
@@ -114,7 +143,7 @@ class _Tiles:
 
     def __init__(self, vectors: DataFrame, queries: DataFrame, options: IndexOptions):
         self.vectors, self.queries, self.options = _usable(vectors), _usable(queries), options
-        extent = "count(*)", "coalesce(max(size(embedding)), 0)"
+        extent = "count(*)", "coalesce(max(size(vector)), 0)"
         self.n_vectors, widest = self.vectors.selectExpr(*extent).first()
         self.n_queries, widest_query = self.queries.selectExpr(*extent).first()
         self.n_dimensions = max(widest, widest_query)
@@ -122,10 +151,16 @@ class _Tiles:
     def sample(self) -> np.ndarray:
         draw, limit = f"xxhash64(vec_id, {self.options.seed})", self.options.sample_rows
         thinned = self.vectors.where(f"pmod({draw}, {max(1, self.n_vectors // limit)}) = 0")
-        drawn = thinned.selectExpr(f"{draw} AS vec_id", "embedding").orderBy("vec_id").limit(limit)
+        drawn = thinned.selectExpr(f"{draw} AS vec_id", "vector").orderBy("vec_id").limit(limit)
         return _to_numpy(drawn.toArrow(), self.n_dimensions)[1]
 
-    def search(self, search_shard: Callable[[Vectors, Vectors, int], Hits], k: int) -> DataFrame:
+    def search(
+        self,
+        search_shard: Callable[[Vectors, Queries, int], Hits],
+        k: int,
+        floors: DataFrame | None = None,
+    ) -> DataFrame:
+        """The hits of each query in each shard. ``floors`` gives some ``vec_id``s a ``floor``."""
         n_shards = max(1, math.ceil(self.n_vectors / self.options.shard_rows))
         cores = self.vectors.sparkSession.sparkContext.defaultParallelism
         for_all_cores = min(cores // n_shards, self.n_queries // _SMALLEST_BLOCK)
@@ -145,17 +180,25 @@ class _Tiles:
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not len(shard) or not len(block):
                 return pa.table(make([[], [], []]))
-            queries = _to_numpy(block, n_dimensions)
+            queries = _to_queries(block, n_dimensions)
             ids, scores = zip(*search_shard(_to_numpy(shard, n_dimensions), queries, k))
             query_ids = np.repeat(queries[0], [len(own) for own in ids])
             return pa.table(make([query_ids, np.concatenate(ids), np.concatenate(scores)]))
 
+        if floors is None:
+            asking = self.queries.selectExpr("*", "double(NULL) AS floor")
+        else:
+            asking = self.queries.join(floors, "vec_id", "left")
         shards = tiled(self.vectors, "shard", n_shards, "block", n_blocks)
-        blocks = tiled(self.queries, "block", n_blocks, "shard", n_shards)
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-        hits = shards.cogroup(blocks).applyInArrow(search_tile, _HITS)
-        ranked = hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
-        return ranked.where(f"rank <= {k}")
+        blocks = tiled(asking, "block", n_blocks, "shard", n_shards)
+        return shards.cogroup(blocks).applyInArrow(search_tile, _HITS)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best different hits."""
+    rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
+    ranked = hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
+    return ranked.where(f"rank <= {k}").distinct()
 
 
 def nearest_neighbours(
@@ -178,7 +221,11 @@ def nearest_neighbours(
     if not len(sample):
         sample = np.ones((1, max(1, tiles.n_dimensions)))
     encoder = Encoder.fit(sample, options.n_bits, k, options.recall, options.seed)
-    return tiles.search(partial(_probe_shard, encoder), k)
+    close = tiles.search(partial(_probe_shard, encoder, _FIRST_FLIPS), k)
+    close = settle(_ranked(close, k), "close")
+    floors = close.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+    rest = tiles.search(partial(_probe_shard, encoder, SUBSTRING_BITS), k, floors)
+    return _ranked(close.drop("rank").unionByName(rest), k)
 
 
 def measure_recall(
@@ -189,6 +236,6 @@ def measure_recall(
     options: IndexOptions = IndexOptions(),
 ) -> float:
     """The share of the queries' true ``k`` nearest, by brute force, that are in ``found``."""
-    exact = _Tiles(vectors, queries, options).search(_scan_shard, k).select("query_id", "vec_id")
+    exact = _ranked(_Tiles(vectors, queries, options).search(_scan_shard, k), k).drop("rank")
     matched = exact.join(found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left")
     return matched.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from locusflow.llm import neighbours
 from locusflow.llm.hamming import Encoder, MultiIndex
 from locusflow.llm.neighbours import IndexOptions, measure_recall, nearest_neighbours
 from tests.llm.corpora import corpus, tuples
@@ -57,6 +58,38 @@ def test_recall_and_exact_scores(spark, shape):
     assert measure_recall(result, vectors, queries, 20, options) == pytest.approx(recall)
 
 
+@pytest.fixture
+def reranked(spark, monkeypatch):
+    """Counts the exact inner products that tasks compute."""
+    count, inner_products = spark.sparkContext.accumulator(0), neighbours._inner_products
+
+    def counted(vectors, query):
+        count.add(len(vectors))
+        return inner_products(vectors, query)
+
+    monkeypatch.setattr(neighbours, "_inner_products", counted)
+    return count
+
+
+def test_close_neighbours_save_work_even_if_each_shard_holds_few_of_them(spark, reranked):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(100, 64)).repeat(40, axis=0) + random.normal(0, 0.25, (4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = corpus(spark, enumerate(points.tolist()), SCHEMA)
+    queries = vectors.where("vec_id % 40 = 0")
+    found = nearest_neighbours(vectors, queries, 20, IndexOptions(shard_rows=500))
+    assert len(found.collect()) == 100 * 20
+    assert 0 < reranked.value < 0.05 * 100 * 4000
+    assert measure_recall(found, vectors, queries) >= 0.95
+
+
+def test_a_crowd_of_copies_is_not_compared_with_itself(spark, reranked):
+    vectors = corpus(spark, [(i, [0.1, 0.7, 0.3]) for i in range(2000)], SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 3).collect()
+    assert {row.vec_id for row in found} == {0, 1, 2, 3}
+    assert 0 < reranked.value <= 100 * 2 * 4
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     vectors = corpus(spark, [(i, [0.1, 0.7, 0.3]) for i in range(500)], SCHEMA)
     found = nearest_neighbours(
