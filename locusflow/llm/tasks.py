@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -105,19 +106,25 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` into a shared scratch table, and let Spark free the shuffles behind it.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles behind each table that is written within the block.
 
     Left alone, shuffle files stay until a garbage collection, so a job's disk use would be the sum
     of its steps rather than that of the largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` into a shared scratch table, and free the shuffles behind it."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
