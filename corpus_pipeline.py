@@ -3,8 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it has
 kept. All but the last return the columns that they are given, unchanged; ``sf_dir`` is the folder
 of the tables ``documents`` and ``benchmark``. An empty table passes through every stage as empty.
+
+As a job: ``spark-submit corpus_pipeline.py --tables DIR --output DIR``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.llm.decontamination import drop_contaminated
@@ -13,8 +18,11 @@ from locusflow.llm.language import drop_rejected, fit_language_identifier
 from locusflow.llm.mixing import Mixer
 from locusflow.llm.queries import MIX_EPOCHS, MIX_SHARE, N_SHARDS, mix_weights, read_table
 from locusflow.llm.sharding import assign_shards, in_shard_order
-from locusflow.llm.tasks import settle
+from locusflow.llm.tasks import freeing_shuffles
 from locusflow.runtime.parallel import spread
+from locusflow.runtime.scratch import scratch_path, short_lived_scratch, write_and_read
+from locusflow.runtime.session import create_session
+from locusflow.sinks.manifest import Manifest
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +79,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to scratch space and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+def finished_stages(spark: SparkSession, output: str) -> dict[str, dict]:
+    """For each stage that is complete in ``output``: its ``folder`` there, and its ``n_rows``."""
+    return Manifest(spark, output).load().get("stages", {})
+
+
+def write(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages to ``documents``, keep each result below ``output``, and return the last.
+
+    A stage is recorded once all of its Parquet files are written, and is never run again. So a job
+    that was stopped goes on with the stage that it was in. An output belongs to one folder of
+    tables, which must not change meanwhile; giving another folder is an error.
+    """
+    manifest, tables = Manifest(spark, output), sf_dir.rstrip("/")
+    if (earlier := manifest.load().get("tables", tables)) != tables:
+        raise ValueError(f"{output} was made from {earlier}, not from {tables}")
+    docs, finished = read_table(spark, sf_dir, "documents"), finished_stages(spark, output)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        if name in finished:
+            docs = spark.read.parquet(manifest.path_of(finished[name]["folder"]))
+            continue
+        folder = manifest.new_folder(name)
+        with short_lived_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                docs = write_and_read(result, manifest.path_of(folder))
+        finished[name] = {"folder": folder, "n_rows": docs.count()}
+        manifest.publish(manifest.load(), tables=tables, stages=finished)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to scratch space and reread."""
+    return write(spark, sf_dir, scratch_path(spark, "pipeline"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--tables", required=True, help="holds documents and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped job")
+    given, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or create_session()
+    write(spark, given.tables, given.output)
+    for name, stage in finished_stages(spark, given.output).items():
+        print(name, stage["n_rows"], stage["folder"], sep="\t")
+
+
+if __name__ == "__main__":
+    main()
