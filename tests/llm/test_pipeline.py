@@ -63,3 +63,32 @@ def test_an_empty_table_stays_empty(spark, planted, stage):
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, planted[0])
     assert result.columns[: len(docs.columns)] == docs.columns
     assert result.collect() == []
+
+
+def test_a_stopped_job_goes_on_with_the_stage_that_it_was_in(
+    spark, planted, tmp_path, monkeypatch, capsys
+):
+    started, conditions = [], ["doc_id < 3", "raise_error('stopped') IS NULL"]
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return materialize(docs.where("doc_id < 5"), "short-lived")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(conditions.pop())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = ["--tables", planted[0], "--output", str(tmp_path)]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    assert list(corpus_pipeline.finished_stages(spark, str(tmp_path))) == ["first"]
+
+    corpus_pipeline.main(arguments)
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["first", "5"], ["second", "3"]]
+    result = corpus_pipeline.write(spark, planted[0], str(tmp_path))
+    assert tuples(result.select("doc_id")) == [(0,), (1,), (2,)]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.write(spark, "other-tables", str(tmp_path))
