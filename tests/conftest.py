@@ -34,6 +34,8 @@ def spark(event_log):
         "spark.eventLog.dir": str(event_log),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        # The status tracker shows each task as soon as it starts.
+        "spark.ui.liveUpdate.period": "0",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
