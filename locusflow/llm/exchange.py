@@ -19,6 +19,8 @@ from locusflow.llm.words import utf8
 from locusflow.runtime.frames import summarize
 
 MAX_CROWDED_KEYS = 1 << 22
+# Spark tracks every partition of a shuffle, so beyond this a task takes several buckets in turn.
+MAX_PARTITIONS = 1 << 17
 
 _CELLS = "destination bigint, n_entries bigint, cell binary"
 _SAMPLES_PER_BUCKET = 256
@@ -76,7 +78,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def by_bucket(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
     """Shuffle by bucket, into more partitions than the session asks for if the data needs them."""
-    n_partitions = [n_buckets] if n_buckets > _shuffle_partitions(rows) else []
+    needed = min(n_buckets, MAX_PARTITIONS)
+    n_partitions = [needed] if needed > _shuffle_partitions(rows) else []
     return rows.repartition(*n_partitions, column)
 
 

@@ -49,8 +49,12 @@ def test_blocks_keep_all_rows_in_order_and_overrun_by_one_row_at_most(batches, b
     assert all(block and len("".join(filter(None, block[:-1]))) < block_bytes for block in blocks)
 
 
-@pytest.mark.parametrize("fan_out", [512, 3])
-def test_keys_meet_whatever_the_number_of_hops(spark, fan_out):
+@pytest.mark.parametrize(("fan_out", "n_partitions"), [(512, 20), (3, 20), (3, 9)])
+def test_keys_meet_whatever_the_numbers_of_hops_and_partitions(
+    spark, monkeypatch, fan_out, n_partitions
+):
+    monkeypatch.setattr(exchange, "MAX_PARTITIONS", n_partitions)
+    assert exchange.by_bucket(spark.range(1), "id", 20).rdd.getNumPartitions() == n_partitions
     draw = random.Random(1)
     rows = corpora.numbered(draw, [" ".join(corpora.prose(draw, 30, 900)) for _ in range(40)])
 
