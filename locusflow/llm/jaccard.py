@@ -10,8 +10,10 @@
    alone: sets that have none of these in common cannot reach the threshold (Chaudhuri et al. 2006).
 4. An opened group yields numbers of links and a spanning forest, never a row per pair.
 
-Counting links is quadratic in a crowd of different texts that are all alike, though it is spread
-over pairs of groups. Deduplication needs no counts, and skips groups that are already connected.
+A *crowd* of near copies fills many groups. Jaccard distance is a metric, so all sets within half
+the allowed distance of the crowd's consensus link with each other. This *core* is counted, not
+compared. Only the sets outside it meet every group of their crowd, and not even those when
+deduplicating, which needs no counts and skips groups that are already connected.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from locusflow.llm import arrays
 from locusflow.llm.exchange import Census, Sampler, mark_positions, take_census, unpack_marks
 from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle, share, texts_of
-from locusflow.llm.token_groups import TokenGroup, smallest_reachable
+from locusflow.llm.token_groups import TokenGroup, reaches, smallest_reachable
 from locusflow.llm.words import SPACED_LOWER, Words
 from locusflow.operators.components import connected_components
 from locusflow.runtime.frames import derive, summarize
@@ -41,8 +44,9 @@ _SETS = "doc_id bigint, size bigint, twin binary, anchor bigint, tokens binary,
 _GROUPS = (
     "group_id bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, "
     "labels array<bigint>, n_links array<bigint>, tokens binary, holders binary, "
-    "probes array<bigint>, anchor bigint"
+    "probes array<bigint>, anchor bigint, in_core boolean"
 )
+_CROWD = ["anchor", "in_core"]
 _LINKS = "ids array<bigint>, labels array<bigint>, roots array<bigint>, n_links array<bigint>"
 
 
@@ -168,7 +172,73 @@ def _map_rows(rows: DataFrame, compute: Callable[..., tuple], schema: str) -> Da
     return rows.mapInArrow(apply, schema)
 
 
-def _build_group(threshold: Fraction, anchor: int, members: list[dict]) -> tuple:
+def _crowds(twins: DataFrame, options: JoinOptions) -> DataFrame:
+    """The anchors and cores that are too large for one group, and their ``n_parts``."""
+    shares = f"count(*) / {options.group_members}, sum(size) / {options.group_tokens}"
+    needs = summarize(twins, _CROWD, n_parts=f"ceil(greatest({shares}))")
+    return settle(needs.where("n_parts > 1"), "crowds")
+
+
+def _parts(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    """Deal twins that know their ``n_parts`` into bounded lists of ``members``, with tokens."""
+    contents = sets.where("twin IS NOT NULL").selectExpr("doc_id AS id", "twin", "tokens", "probes")
+    return summarize(
+        twins.join(contents, ["id", "twin"]).dropDuplicates(["id", "twin"]),
+        [*_CROWD, "pmod(xxhash64(id), coalesce(n_parts, 1)) AS part"],
+        members="collect_list(struct(id, twin, copies, size, tokens, probes))",
+    )
+
+
+def _consensus(anchor: int, members: list[dict]) -> tuple:
+    """The sorted tokens that most members hold."""
+    held = np.frombuffer(b"".join(m["tokens"] for m in members), np.int64)
+    tokens, counts = np.unique(held, return_counts=True)
+    return anchor, tokens[2 * counts > len(members)]
+
+
+def _centres(parts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """For each crowd's ``anchor``, the largest crowd (``centre``) whose ``consensus`` holds it.
+
+    That reunites the near copies whose edits have cost them the anchor of the others. Any consensus
+    gives exact results, so each is taken from the fullest part of its crowd alone.
+    """
+    fullest = summarize(parts, ["anchor"], part="max(struct(size(members.id), part)).part")
+    voters = parts.join(settle(fullest, "fullest"), ["anchor", "part"]).select("anchor", "members")
+    own = settle(_map_rows(voters, _consensus, "centre bigint, consensus array<bigint>"), "own")
+    offers = own.join(crowds.selectExpr("anchor AS centre", "n_parts"), "centre").selectExpr(
+        "explode(consensus) AS anchor", "struct(n_parts, centre) AS offer"
+    )
+    taken = offers.join(crowds, "anchor", "left_semi")
+    chosen = summarize(taken, ["anchor"], centre="max(offer).centre")
+    return settle(chosen.join(own, "centre"), "centres")
+
+
+def _core(threshold: Fraction, centre: int, consensus: list[int], members: list[dict]) -> tuple:
+    """The twins that are so close to a consensus that any two of them link."""
+    tokens = np.array(consensus, np.int64)
+    overlaps = [arrays.holds(tokens, np.frombuffer(m["tokens"], np.int64)).sum() for m in members]
+    sizes = np.array([m["size"] for m in members])
+    close = reaches(np.array(overlaps), sizes, len(tokens), (1 + threshold) / 2)
+    return centre, [m["twin"] for m in compress(members, close)]
+
+
+def _placed(sets: DataFrame, twins: DataFrame, options: JoinOptions) -> DataFrame:
+    """Tell twins whether they are ``in_core``, under which ``anchor``, and its ``n_parts``."""
+    undivided = derive(twins, in_core="false")
+    crowds = _crowds(undivided, options)
+    if crowds.isEmpty():
+        return derive(undivided, n_parts="1")
+    parts = settle(_parts(sets, undivided.join(crowds, _CROWD)), "parts")
+    judged = parts.join(_centres(parts, crowds), "anchor").select("centre", "consensus", "members")
+    find_core = partial(_core, options.exact_threshold)
+    cores = _map_rows(judged, find_core, "centre bigint, twins array<binary>")
+    divided = twins.join(cores.selectExpr("centre", "explode(twins) AS twin"), "twin", "left")
+    divided = derive(divided, anchor="coalesce(centre, anchor)", in_core="centre IS NOT NULL")
+    divided = settle(divided.drop("centre"), "divided")
+    return divided.join(_crowds(divided, options), _CROWD, "left")
+
+
+def _build_group(threshold: Fraction, anchor: int, in_core: bool, members: list[dict]) -> tuple:
     """Store a group, and join it with itself. A set's link with itself is that of its twins."""
     ids, copies, sizes = (np.array([m[name] for m in members]) for name in ("id", "copies", "size"))
     group = TokenGroup.of([np.frombuffer(m["tokens"], np.uint64) for m in members], sizes)
@@ -177,23 +247,14 @@ def _build_group(threshold: Fraction, anchor: int, members: list[dict]) -> tuple
     probes = arrays.distinct(np.frombuffer(b"".join(m["probes"] for m in members), np.int64))
     n_links = linked @ copies - linked.diagonal()
     stored = group.union.tobytes(), group.holders.tobytes()
-    return ids.min(), ids, copies, sizes, labels, n_links, *stored, probes, anchor
+    return ids.min(), ids, copies, sizes, labels, n_links, *stored, probes, anchor, in_core
 
 
 def _groups(sets: DataFrame, twins: DataFrame, options: JoinOptions) -> DataFrame:
-    """One group per anchor, or as many as keep them within their bounds."""
-    shares = f"count(*) / {options.group_members}, sum(size) / {options.group_tokens}"
-    crowds = summarize(twins, ["anchor"], n_parts=f"ceil(greatest({shares}))").where("n_parts > 1")
-    contents = sets.where("twin IS NOT NULL").selectExpr("doc_id AS id", "twin", "tokens", "probes")
-    members = summarize(
-        twins.join(settle(crowds, "crowds"), "anchor", "left")
-        .join(contents, ["id", "twin"])
-        .dropDuplicates(["id", "twin"]),
-        ["anchor", "pmod(xxhash64(id), coalesce(n_parts, 1))"],
-        members="collect_list(struct(id, copies, size, tokens, probes))",
-    )
+    """One group per anchor or core, or as many as keep them within their bounds."""
+    parts = _parts(sets, _placed(sets, twins, options)).drop("part")
     build = partial(_build_group, options.exact_threshold)
-    return settle(_map_rows(members.select("anchor", "members"), build, _GROUPS), "groups")
+    return settle(_map_rows(parts, build, _GROUPS), "groups")
 
 
 def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -254,9 +315,19 @@ def _merged_labels(links: DataFrame) -> DataFrame:
     return nodes.join(smallest, "component").selectExpr("node AS label", "merged")
 
 
+def _links_in_cores(groups: DataFrame) -> DataFrame:
+    """Each set of a core links with all documents in the core's other groups."""
+    cores = derive(groups.where("in_core"), n_own="aggregate(copies, 0L, (n, more) -> n + more)")
+    totals = summarize(cores, ["anchor"], root="min(group_id)", n_all="sum(n_own)")
+    return cores.join(settle(totals, "cores"), "anchor").selectExpr(
+        "inline(arrays_zip(ids, labels)) AS (id, label)", "root", "n_all - n_own AS n_links"
+    )
+
+
 def _all_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = _meetings(derive(groups, camp="group_id"), threshold)
-    return _links_between(pairs, groups, threshold)
+    camp = "if(in_core, concat('core ', anchor), string(group_id))"
+    pairs = _meetings(derive(groups, camp=camp), threshold)
+    return _links_between(pairs, groups, threshold).unionByName(_links_in_cores(groups))
 
 
 def _connecting_links(groups: DataFrame, threshold: Fraction) -> DataFrame:

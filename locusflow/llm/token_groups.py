@@ -52,7 +52,7 @@ class TokenGroup:
         portions = np.split(common, range(_TOKENS_PER_PRODUCT, len(common), _TOKENS_PER_PRODUCT))
         bounds = sum(queries._bits(tokens).sum(axis=0, dtype=np.int64) for tokens in portions)
         smallest = np.maximum(self.sizes.min(), bounds)
-        admitted = np.flatnonzero(_reaches(bounds, queries.sizes, smallest, threshold))
+        admitted = np.flatnonzero(reaches(bounds, queries.sizes, smallest, threshold))
 
         linked = np.zeros((len(queries.sizes), len(self.sizes)), bool)
         if len(admitted):
@@ -61,13 +61,14 @@ class TokenGroup:
                 asked = queries._bits(tokens)[:, admitted].astype(np.float32)
                 overlaps += (asked.T @ self._bits(places[tokens]).astype(np.float32)).astype(int)
             sizes = queries.sizes[admitted, None]
-            linked[admitted] = _reaches(overlaps, sizes, self.sizes, threshold)
+            linked[admitted] = reaches(overlaps, sizes, self.sizes, threshold)
         return linked
 
 
-def _reaches(
+def reaches(
     overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
+    """Whether sets of these sizes, with this overlap, are at least so similar."""
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 
 

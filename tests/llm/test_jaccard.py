@@ -107,6 +107,21 @@ def test_deduplicating_a_crowd_of_near_copies_opens_each_of_its_groups_about_onc
     assert sum(call.args[0].count() for call in opened.call_args_list) < 5 * n_groups
 
 
+def test_the_links_in_a_crowd_are_counted_without_pairing_its_groups(spark):
+    draw = random.Random(9)
+    original = prose(draw, 400)
+    # A few copies are edited so much that they link with only some of the others.
+    texts = [edited(draw, original, n) for n in [2] * 300 + [8, 9, 10, 11]]
+    rows = numbered(draw, [" ".join(words) for words in texts + texts[:30]])
+    with patch.object(jaccard, "_links_between", wraps=jaccard._links_between) as opened:
+        result = tuples(jaccard_join(corpus(spark, rows), JoinOptions(group_members=3)))
+    assert result == brute_force(rows)
+    assert any(0 < n_links < 300 for *_, n_links in result)
+    n_pairs, n_groups = (table.count() for table in opened.call_args.args[:2])
+    assert n_groups > 80
+    assert n_pairs < 5 * n_groups
+
+
 def test_empty_table(spark):
     assert tuples(jaccard_join(corpus(spark, []))) == []
 
