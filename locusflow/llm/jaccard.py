@@ -228,7 +228,8 @@ def _placed(sets: DataFrame, twins: DataFrame, options: JoinOptions) -> DataFram
     crowds = _crowds(undivided, options)
     if crowds.isEmpty():
         return derive(undivided, n_parts="1")
-    parts = settle(_parts(sets, undivided.join(crowds, _CROWD)), "parts")
+    crowded = sets.join(crowds, "anchor", "left_semi")
+    parts = settle(_parts(crowded, undivided.join(crowds, _CROWD)), "parts")
     judged = parts.join(_centres(parts, crowds), "anchor").select("centre", "consensus", "members")
     find_core = partial(_core, options.exact_threshold)
     cores = _map_rows(judged, find_core, "centre bigint, twins array<binary>")
