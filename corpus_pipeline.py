@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace the column ``shard``, and lay all rows out shard by shard.
 
-    Rows with the same ID, or with none, share a shard.
+    Rows with the same ID, or with none, share a shard. A document's copies lie apart in it.
     """
     return in_shard_order(assign_shards(docs, N_SHARDS))
 

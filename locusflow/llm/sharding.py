@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # This bounds the broadcast, to about 50 MB.
@@ -84,20 +84,29 @@ def assign_shards(
     return placed.join(F.broadcast(table), "slot").select("row.*", "shard")
 
 
-def in_shard_order(
-    assigned: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0
-) -> DataFrame:
-    """Sort rows by ``shard``, and shuffle them within it. A large shard spans many partitions."""
-    order = F.col("shard"), _hash(key, seed)
-    return assigned.repartitionByRange(*order).sortWithinPartitions(*order)
-
+def in_shard_order(assigned: DataFrame, seed: int = 0) -> DataFrame:
+    """Sort rows by ``shard``, and within it into a seeded order, with one shuffle.
 
-def write_shards(
-    assigned: DataFrame, path: str, key: Sequence[str] = ("doc_id",), seed: int = 0
-) -> DataFrame:
+    A row's partition follows from all of its values, so a large shard spans many partitions even if
+    its rows have one key. Equal rows, such as a document that a mix takes twice, share a partition
+    and are scattered over it, so that they do not end up in one training batch.
+    """
+    names = ["shard" if name == "shard" else f"_{i}" for i, name in enumerate(assigned.columns)]
+    drawn = assigned.toDF(*names).withColumn("draw", _hash(names, seed))
+    copy = F.row_number().over(Window.partitionBy("shard", "draw").orderBy("draw"))
+    return (
+        drawn.repartitionByRange("shard", "draw")
+        .withColumn("place", F.xxhash64("draw", copy))
+        .sortWithinPartitions("shard", "place")
+        .select(*names)
+        .toDF(*assigned.columns)
+    )
+
+
+def write_shards(assigned: DataFrame, path: str, seed: int = 0) -> DataFrame:
     """Write a folder ``shard=N`` of Parquet files per shard, to a path that must not exist.
 
     Returns the rows as read back. A shard without rows has no folder.
     """
-    in_shard_order(assigned, key, seed).write.partitionBy("shard").parquet(path)
+    in_shard_order(assigned, seed).write.partitionBy("shard").parquet(path)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)

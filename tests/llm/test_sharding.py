@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from locusflow.llm.sharding import assign_shards, lookup_table, write_shards
+from locusflow.llm.sharding import assign_shards, in_shard_order, lookup_table, write_shards
 from tests.llm.corpora import ODD_TEXTS, corpus, tuples
 
 
@@ -54,3 +55,28 @@ def test_shards_are_written_as_folders(spark, tmp_path, n_rows):
     assert tuples(write_shards(placed, str(tmp_path / "out"))) == tuples(placed)
     folders = {f"shard={row.shard}" for row in placed.collect()}
     assert {path.name for path in tmp_path.glob("out/shard=*")} == folders
+
+
+def test_files_keep_repeated_rows_apart_however_the_input_is_partitioned(spark, tmp_path):
+    placed = assign_shards(corpus(spark, [(i // 2, f"text {i // 2}") for i in range(2000)]), 2)
+
+    def written(rows, name, seed=0):
+        write_shards(rows, str(tmp_path / name), seed)
+        files = sorted(tmp_path.glob(f"{name}/shard=*/*.parquet"))
+        return [i for file in files for i in pq.read_table(file)["doc_id"].to_pylist()]
+
+    order = written(placed, "first")
+    assert sorted(order) == [i // 2 for i in range(2000)]
+    assert sum(a == b for a, b in zip(order, order[1:])) < 20
+    assert written(placed.repartition(5), "again") == order
+    assert written(placed, "reseeded", seed=1) != order
+
+
+def test_the_rows_of_a_hot_key_are_split_among_tasks(spark_with):
+    spark = spark_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = corpus(spark, [(None, f"text {i}") for i in range(2000)])
+    ordered = in_shard_order(assign_shards(docs.selectExpr("*", "map(1, text) AS notes"), 4))
+    rows = ordered.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 2000
+    assert len({row.shard for row in rows}) == 1
+    assert max(Counter(row.task for row in rows).values()) < 500
