@@ -1,7 +1,7 @@
 """A classifier that averages subword vectors into a linear softmax (Joulin et al. 2017).
 
-A word is the bag of its character n-grams (Bojanowski et al. 2017), so a spelling that was never
-seen still shares most of its vectors with the usual one.
+A word is the bag of itself and its character n-grams (Bojanowski et al. 2017), so a spelling that
+was never seen still shares most of its vectors with the usual one.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ _SPACE = ord(" ")
 _CONTRAST = np.array([-1.0, 1.0])
 # Telling subwords are about a hundredth of a text, so their mean is scaled up to the order of 1.
 _INPUT_SCALE = 100.0
+# A mean includes some fifty words' worth of zero vectors, lest a chance match decide a tiny text.
+_BLANK_SUBWORDS = 1000
 
 
 @dataclass
@@ -56,13 +58,13 @@ class Bags:
     def mean(self, table: np.ndarray) -> np.ndarray:
         """For each text, the mean over its subwords of their entries in ``table``."""
         per_word = arrays.row_sums(table.take(self.subwords), self.word_offsets)
-        return (
-            arrays.row_sums(per_word.take(self.words) * self.counts, self.text_offsets) / self.sizes
-        )
+        totals = arrays.row_sums(per_word.take(self.words) * self.counts, self.text_offsets)
+        return totals / (self.sizes + _BLANK_SUBWORDS)
 
     def spread(self, gradient: np.ndarray, n_entries: int) -> np.ndarray:
         """The gradient for ``table``, given that for the result of ``mean``."""
-        per_pair = np.repeat(gradient / self.sizes, np.diff(self.text_offsets)) * self.counts
+        per_text = gradient / (self.sizes + _BLANK_SUBWORDS)
+        per_pair = np.repeat(per_text, np.diff(self.text_offsets)) * self.counts
         per_word = np.bincount(self.words, per_pair, len(self.word_offsets) - 1)
         return np.bincount(
             self.subwords, np.repeat(per_word, np.diff(self.word_offsets)), n_entries
@@ -92,7 +94,10 @@ class Bags:
 
 
 def _subwords(spaced: str, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of each word in a text, with the spaces on either side as its edges."""
+    """The hashed n-grams of each word in a text, with the spaces on either side as its edges.
+
+    A word that is too long to be one of its own n-grams is added whole.
+    """
     characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     spaces = np.flatnonzero(characters == _SPACE)
     room = np.repeat(spaces[1:], np.diff(spaces)) + 1 - np.arange(len(characters) - 1)
@@ -104,7 +109,12 @@ def _subwords(spaced: str, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
             buckets.append(arrays.bucket_of(hashes, n_buckets))
     fits = room[:, None] >= np.array(_GRAM_LENGTHS)
     n_fitting = np.clip(room - _GRAM_LENGTHS.start + 1, 0, len(_GRAM_LENGTHS))
-    return np.column_stack(buckets)[fits], arrays.offsets_of(n_fitting)[spaces]
+    grams, offsets = np.column_stack(buckets)[fits], arrays.offsets_of(n_fitting)[spaces]
+
+    is_long = np.diff(spaces) >= _GRAM_LENGTHS[-1]
+    placed = arrays.scramble(symbols[: len(room)] + room.astype(np.uint64))
+    whole = arrays.bucket_of(arrays.row_sums(placed, spaces, np.uint64)[is_long], n_buckets)
+    return np.insert(grams, offsets[1:][is_long], whole), offsets + arrays.offsets_of(is_long)
 
 
 @dataclass(frozen=True)
@@ -114,9 +124,11 @@ class TrainingOptions:
     Subwords are hashed into ``n_buckets``. At most ``max_subwords`` get a vector of
     ``n_dimensions``: those most tied to a class, if their G statistic reaches ``min_evidence``.
     All others count as zero vectors, so that rare words of a few examples are not learned by heart.
+    Few labels are weak evidence for anything, so the best ``min_subwords`` always get one.
     """
 
     n_buckets: int = 1 << 22
+    min_subwords: int = 500
     max_subwords: int = 50_000
     min_evidence: float = 15.0
     n_dimensions: int = 8
@@ -199,7 +211,7 @@ class SubwordClassifier:
 def _telling_buckets(
     blocks: Sequence[pa.Array], labels: Sequence[np.ndarray], options: TrainingOptions
 ) -> np.ndarray:
-    """The buckets whose numbers of texts per class are too uneven to be chance."""
+    """The buckets whose numbers of texts per class are least likely to be uneven by chance."""
     holders = np.zeros((2, options.n_buckets), np.int32)
     for block, own in zip(blocks, labels):
         texts, subwords = Bags.of(block, options.n_buckets).holders()
@@ -209,5 +221,5 @@ def _telling_buckets(
     observed = holders[:, recurring]
     expected = observed.sum(axis=0) * class_totals / class_totals.sum()
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    strongest = np.argsort(-evidence, kind="stable")[: options.max_subwords]
-    return recurring[strongest[evidence[strongest] >= options.min_evidence]]
+    n_kept = max(options.min_subwords, np.count_nonzero(evidence >= options.min_evidence))
+    return recurring[np.argsort(-evidence, kind="stable")[: min(n_kept, options.max_subwords)]]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from locusflow.llm import toxicity
-from locusflow.llm.subwords import Bags
+from locusflow.llm.subwords import Bags, SubwordClassifier, TrainingOptions
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, tuples
 
 INSULTS = ["blorfhead", "snarglepuss", "grümbucket"]
@@ -28,14 +28,14 @@ def labelled(spark, rows):
     ).drop("toxic").withColumnRenamed("label", "toxic")
 
 
-def test_a_bag_holds_the_character_grams_of_each_word():
-    given = ["Ab, ab abc!", None, "Élan x élan", "abcdefgh"]
+def test_a_bag_holds_each_word_and_its_character_grams():
+    given = ["Ab, ab abc!", None, "Élan x élan", "abcdefgh", "Étude étude édute abcdefgh"]
     bags = Bags.of(pa.array(given), 1 << 30)
     expected = [
         Counter(
             f" {word} "[at : at + n]
             for word in (text or "").lower().replace(",", "").replace("!", "").split()
-            for n in range(3, 7)
+            for n in {3, 4, 5, 6, len(word) + 2}
             for at in range(len(word) + 3 - n)
         )
         for text in given
@@ -73,6 +73,19 @@ def test_new_texts_are_told_apart_even_with_unseen_spellings(spark, model, insul
     assert len(flagged) >= 38
 
 
+def test_insults_are_learned_from_three_examples_each():
+    draw = random.Random(19)
+
+    def drawn(n_toxic, n_clean):
+        endings = [[INSULTS[i % 3]] * 3 for i in range(n_toxic)] + [[]] * n_clean
+        given = pa.array([" ".join(prose(draw, 100, 50) + ending) for ending in endings])
+        return given, np.repeat([1, 0], [n_toxic, n_clean])
+
+    (seen, labels), (unseen, truth) = drawn(9, 30), drawn(30, 100)
+    fitted = SubwordClassifier.fit([seen], [labels], TrainingOptions())
+    assert np.mean((fitted.probabilities(unseen) >= 0.5) == truth) > 0.95
+
+
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     long = " ".join(prose(random.Random(17), 300_000) + INSULTS * 4000)
     rows = [*enumerate(ODD_TEXTS), (None, "blorfhead"), (10, long), (10, long)]
