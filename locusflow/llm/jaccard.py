@@ -32,7 +32,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusflow.llm import arrays
-from locusflow.llm.exchange import Census, Sampler, mark_positions, take_census, unpack_marks
+from locusflow.llm.exchange import (
+    MAX_PARTITIONS,
+    Census,
+    Sampler,
+    mark_positions,
+    take_census,
+    unpack_marks,
+)
 from locusflow.llm.tasks import Columns, batch_maker, map_blocks, settle, share, texts_of
 from locusflow.llm.token_groups import TokenGroup, reaches, smallest_reachable
 from locusflow.llm.words import SPACED_LOWER, Words
@@ -40,6 +47,9 @@ from locusflow.operators.components import connected_components
 from locusflow.runtime.frames import derive, summarize
 
 _CROWDED = 255
+_UNSALTED_PAIRS = 16
+# The work of opening groups is measured in their members' tokens, plus a fixed cost per group.
+_TOKENS_PER_TASK, _TOKENS_PER_OPENING = 1 << 22, 1000
 _SETS = "doc_id bigint, size bigint, twin binary, anchor bigint, tokens binary, probes binary"
 _GROUPS = (
     "group_id bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, "
@@ -297,13 +307,51 @@ def _open_group(threshold: Fraction, queries: dict, group: dict) -> tuple:
     return tuple(column[n_links > 0] for column in (ids, labels, np.concatenate(roots), n_links))
 
 
-def _links_between(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    def side(key: str, name: str) -> DataFrame:
-        content = "struct(ids, copies, sizes, labels, tokens, holders)"
-        return groups.selectExpr(f"group_id AS {key}", f"{content} AS {name}")
+def _salts(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each group on either ``side`` of the pairs: its ``n_salts``, and its total ``work``."""
+    ends = pairs.selectExpr("stack(2, 'a', a, 'b', b) AS (side, group_id)")
+    degrees = summarize(ends, ["side", "group_id"], n_pairs="count(*)")
+    salts = degrees.join(groups.select("group_id", "sizes"), "group_id").selectExpr(
+        "side",
+        "group_id",
+        f"ceil(sqrt(n_pairs / {_UNSALTED_PAIRS})) AS n_salts",
+        f"n_pairs * aggregate(sizes, {_TOKENS_PER_OPENING}L, (n, more) -> n + more) AS work",
+    )
+    return settle(salts, "salts")
+
 
-    both = settle(pairs, "pairs").join(side("a", "queries"), "a").join(side("b", "group"), "b")
-    opened = _map_rows(both.select("queries", "group"), partial(_open_group, threshold), _LINKS)
+def _with_contents(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace the IDs ``a`` and ``b`` of each pair by the stored ``queries`` and ``group``.
+
+    A pair is tiny until it has its groups, so Spark cannot see that one of them is hot. A group is
+    therefore salted by the root of its number of pairs, which bounds both the copies that one task
+    makes of it and the pairs that one copy serves.
+    """
+    pairs = settle(pairs, "pairs")
+    salts = _salts(pairs, groups)
+    work = salts.selectExpr("coalesce(sum(work), 1)").first()[0]
+    n_tasks = min(math.ceil(work / _TOKENS_PER_TASK), MAX_PARTITIONS)
+
+    copies = {}
+    for own, other, name in (("a", "b", "queries"), ("b", "a", "group")):
+        needed = salts.where(f"side = '{own}'").selectExpr(f"group_id AS {own}", "n_salts")
+        pairs = pairs.join(needed, own).selectExpr(
+            "* EXCEPT (n_salts)", f"pmod(xxhash64({other}), n_salts) AS salt_{own}"
+        )
+        stored = groups.withColumnRenamed("group_id", own).join(needed, own)
+        copies[own, f"salt_{own}"] = stored.selectExpr(
+            own,
+            f"explode(sequence(0, n_salts - 1)) AS salt_{own}",
+            f"struct(ids, copies, sizes, labels, tokens, holders) AS {name}",
+        )
+    for key, side in copies.items():
+        dealt = side.repartition(n_tasks, *key).hint("merge")
+        pairs = pairs.repartition(n_tasks, *key).join(dealt, list(key))
+    return pairs.select("queries", "group")
+
+
+def _links_between(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    opened = _map_rows(_with_contents(pairs, groups), partial(_open_group, threshold), _LINKS)
     links = opened.selectExpr("inline(arrays_zip(*)) AS (id, label, root, n_links)")
     return settle(summarize(links, ["id", "label", "root"], n_links="sum(n_links)"), "links")
 

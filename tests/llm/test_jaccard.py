@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
@@ -122,6 +123,20 @@ def test_the_links_in_a_crowd_are_counted_without_pairing_its_groups(spark):
     assert n_pairs < 5 * n_groups
 
 
+@pytest.mark.parametrize("ends", [("0L AS a", "id AS b"), ("id AS a", "0L AS b")])
+def test_the_pairs_of_a_hot_group_are_split_among_tasks(spark, ends):
+    groups = spark.range(2001).selectExpr(
+        "id AS group_id",
+        *(f"array(id) AS {name}" for name in ("ids", "copies", "labels")),
+        "array(20000L) AS sizes",
+        *(f"binary('') AS {name}" for name in ("tokens", "holders")),
+    )
+    filled = jaccard._with_contents(spark.range(1, 2001).selectExpr(*ends), groups)
+    rows = filled.selectExpr("queries.ids[0] + group.ids[0]", "spark_partition_id()").collect()
+    assert sorted(partner for partner, _ in rows) == list(range(1, 2001))
+    assert max(Counter(task for _, task in rows).values()) < 2000 / 3
+
+
 def test_empty_table(spark):
     assert tuples(jaccard_join(corpus(spark, []))) == []
 
