@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 # The length at which chance adds as much variance to a text's cross-entropy as its topic does.
 _NOISY_LENGTH = 200
 _MIN_EXAMPLES_TO_HOLD_OUT = 50
-_UNCALIBRATED_BITS = 8.0
+_UNCALIBRATED_BITS, _UNCALIBRATED_MARGIN = 8.0, 2.0
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,15 @@ class LanguageOptions:
     """Bounds and levels of a language identifier.
 
     All models together store ``max_grams`` n-grams, which bounds their broadcast. A tenth of a
-    language's examples, up to about ``calibration_rows``, is held out from counting. The limit for
-    rejection is set so that the share ``rejection_rate`` of those exceeds it, but at least
-    ``min_margin`` bits per character above their median.
+    language's examples, up to about ``calibration_rows``, is held out from counting. They alone set
+    the limit for rejection, so that about the share ``rejection_rate`` of such texts, or less,
+    exceeds it.
     """
 
     max_grams: int = 1 << 21
     max_languages: int = 1000
     calibration_rows: int = 2000
     rejection_rate: float = 0.005
-    min_margin: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -90,6 +89,17 @@ def _excess(bits: np.ndarray, typical: np.ndarray, lengths: np.ndarray) -> np.nd
     return (bits - typical) / np.sqrt(1 + _NOISY_LENGTH / lengths)
 
 
+def _margin(excess: np.ndarray, rejection_rate: float) -> float:
+    """The excess over the median that only the share ``rejection_rate`` of new texts should pass.
+
+    Few held-out texts cannot show so rare a quantile. So the margin is at least a multiple of their
+    spread above the median: the prediction limit of an exponential tail, wider the fewer they are.
+    """
+    above = excess[excess > 0]
+    predicted = above.sum() * ((0.5 / rejection_rate) ** (1 / len(above)) - 1)
+    return max(predicted, np.quantile(excess, 1 - rejection_rate))
+
+
 def _calibrated(
     identifier: LanguageIdentifier, held_out: DataFrame, options: LanguageOptions
 ) -> LanguageIdentifier:
@@ -106,9 +116,10 @@ def _calibrated(
     typical, margin = identifier.typical.copy(), identifier.margin.copy()
     for language in np.unique(languages):
         own = languages == language
-        typical[language] = np.median(bits[own])
-        excess = _excess(bits[own], typical[language], lengths[own])
-        margin[language] = max(options.min_margin, np.quantile(excess, 1 - options.rejection_rate))
+        median = np.median(bits[own])
+        excess = _excess(bits[own], median, lengths[own])
+        if (excess > 0).any():
+            typical[language], margin[language] = median, _margin(excess, options.rejection_rate)
     return replace(identifier, typical=typical, margin=margin)
 
 
@@ -119,7 +130,8 @@ def fit_language_identifier(
 
     Rows without a language or without a letter teach nothing, and repeated rows count as often as
     they occur. ``doc_id`` only helps to draw the held-out rows. A language with under 50 examples
-    holds none out, and counts 8 bits per character as typical.
+    holds none out. Without held-out texts that differ, 8 bits per character count as typical, with
+    a margin of 2.
     """
     labelled = examples.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").where(
         r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
@@ -141,7 +153,7 @@ def fit_language_identifier(
         [sizes[number].lang for number in models],
         list(models.values()),
         np.full(len(models), _UNCALIBRATED_BITS),
-        np.full(len(models), options.min_margin),
+        np.full(len(models), _UNCALIBRATED_MARGIN),
     )
     return _calibrated(identifier, labelled.where(is_held), options)
 

@@ -100,6 +100,22 @@ def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     assert tuples(drop_rejected(docs, identifier)) == tuples(corpus(spark, known))
 
 
+@pytest.mark.parametrize("left_out", ["ki", "lu", "me"])
+def test_a_related_language_that_was_not_learned_is_rejected(spark, left_out):
+    # Three made-up languages, which differ in one syllable of twelve.
+    draw, common = random.Random(15), "ka lo mi na pe tu ko la mu ne pi".split()
+
+    def text(own):
+        return " ".join("".join(draw.choices([*common, own], k=3)) for _ in range(200))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["ki", "lu", "me"] * 300)]
+    docs = corpus(spark, rows, SCHEMA)
+    identifier = fit_language_identifier(docs.where(f"lang != '{left_out}'"))
+    kept = Counter(row.lang for row in drop_rejected(docs, identifier).collect())
+    assert kept[left_out] <= 3
+    assert all(kept[lang] >= 297 for lang in identifier.languages)
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     docs = corpus(spark, [(1, "same", "y"), (2, "same", "x")], SCHEMA)
     judged = identify_languages(docs, fit_language_identifier(docs))
