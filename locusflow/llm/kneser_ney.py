@@ -2,13 +2,13 @@
 
 A character is a UTF-16 code unit, so an n-gram of up to four fits one 64-bit integer, with its last
 character in the lowest bits. Its suffixes and its context are then masks and shifts.
+
+No n-gram is dropped. Models that outgrow a broadcast stay in a table and are applied part by part.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.llm import arrays
-from locusflow.llm.tasks import BLOCK_BYTES, batch_maker, settle, text_blocks
+from locusflow.llm.tasks import (
+    BLOCK_BYTES,
+    Columns,
+    batch_maker,
+    map_blocks,
+    settle,
+    share,
+    text_blocks,
+)
 from locusflow.llm.words import utf8
-from locusflow.runtime.frames import derive, local_table, summarize
+from locusflow.runtime.frames import derive, summarize, union_all
 
 ORDER = 4
+ROW_DIGEST = "unhex(sha2(concat(coalesce(string(doc_id), ''), ':', coalesce(text, '')), 256))"
 
 _BITS = 16
+_UNIT = (1 << _BITS) - 1
+_CONTEXT_BITS = _BITS * (ORDER - 1)
 _COUNTS = "language int, gram bigint, n bigint"
 _COUNTS_PER_FLUSH = 1 << 20
 
@@ -93,6 +104,115 @@ class CharacterModel:
         return -np.log2(probabilities)
 
 
+def _context_keys(grams: np.ndarray) -> np.ndarray:
+    """Each context read backwards, so that those that end alike form a range."""
+    keys = np.zeros(len(grams), np.uint64)
+    for back in range(1, ORDER):
+        keys = keys << _BITS | (grams >> _BITS * back) & _UNIT
+    return keys.view(np.int64)
+
+
+@dataclass(frozen=True)
+class ModelPart:
+    """All that the models know of the contexts with the keys ``first`` to ``last``.
+
+    A key is a language's number followed by a context read backwards.
+    """
+
+    languages: list[int]
+    first: int
+    last: int
+    models: dict[int, CharacterModel]
+
+    def bits(self, language: int, grams: np.ndarray) -> np.ndarray:
+        """The surprise of each n-gram's last character; 0 where that is another part's to tell."""
+        keys = _context_keys(grams) | language << _CONTEXT_BITS
+        mine, bits = (self.first <= keys) & (keys <= self.last), np.zeros(len(grams))
+        if mine.any():
+            bits[mine] = self.models[language].bits(grams[mine])
+        return bits
+
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Its share of the bits per character by text (rows) and language, and the lengths."""
+        grams, offsets = character_grams(texts)
+        different, of_character = arrays.factorize(grams)
+        bits = np.zeros((len(texts), len(self.languages)))
+        for column, language in enumerate(self.languages):
+            if language in self.models:
+                surprises = self.bits(language, different).take(of_character)
+                bits[:, column] = arrays.row_sums(surprises, offsets)
+        lengths = np.maximum(np.diff(offsets), 1)
+        return bits / lengths[:, None], lengths
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of all ``languages``: a scratch table, and the key ``ranges`` of its parts."""
+
+    languages: list[int]
+    table: DataFrame
+    ranges: list[tuple[int, int]]
+
+    def part(self, first: int, last: int) -> ModelPart:
+        """Fetch the n-grams of one of the ``ranges``."""
+        found = _within(self.table, first, last).select("language", "length", "gram", "own")
+        languages, lengths, grams, own = (column.to_numpy() for column in found.toArrow().columns)
+        rows = {language: languages == language for language in np.unique(languages).tolist()}
+        models = {
+            language: CharacterModel.of(lengths[mine], grams[mine].view(np.uint64), own[mine])
+            for language, mine in rows.items()
+        }
+        return ModelPart(self.languages, first, last, models)
+
+    @cached_property
+    def last_part(self) -> ModelPart:
+        """The one part that stays in memory."""
+        return self.part(*self.ranges[-1])
+
+    def map_entropies(
+        self,
+        docs: DataFrame,
+        compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """``map_blocks``, where ``compute`` also gets the whole cross-entropies and the lengths.
+
+        Each part takes one pass over ``docs``. With a single part, nothing is shuffled.
+        """
+        passes = [self._scored(docs, self.part(*keys)) for keys in self.ranges[:-1]]
+        if is_split := bool(passes):
+            # Sorted, so that rounding does not depend on the order of arrival.
+            total = (
+                "aggregate(sort_array(collect_list(entropies)), "
+                f"array_repeat(0D, {len(self.languages)}), "
+                "(a, b) -> zip_with(a, b, (x, y) -> x + y))"
+            )
+            earlier = summarize(union_all(passes), ["digest"], earlier=total)
+            docs = derive(docs, digest=ROW_DIGEST).join(earlier, "digest", "left")
+        shared = share(docs.sparkSession, self.last_part)
+
+        def finish(block: pa.RecordBatch) -> Columns:
+            entropies, lengths = shared.value.cross_entropies(block["text"])
+            if is_split:
+                entropies += block["earlier"].flatten().to_numpy().reshape(entropies.shape)
+            return compute(block, entropies, lengths)
+
+        return map_blocks(docs, finish, schema)
+
+    @staticmethod
+    def _scored(docs: DataFrame, part: ModelPart) -> DataFrame:
+        shared = share(docs.sparkSession, part)
+
+        def score(block: pa.RecordBatch) -> Columns:
+            return block["digest"], list(shared.value.cross_entropies(block["text"])[0])
+
+        texts = docs.selectExpr(f"{ROW_DIGEST} AS digest", "text")
+        scored = map_blocks(texts, score, "digest binary, entropies array<double>")
+        scored = settle(scored.dropDuplicates(["digest"]), "entropies")
+        shared.destroy()
+        return scored
+
+
 def _count_grams(examples: DataFrame) -> DataFrame:
     make = batch_maker(_COUNTS)
 
@@ -117,7 +237,7 @@ def _count_grams(examples: DataFrame) -> DataFrame:
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:
-    """Each n-gram's number of ``occurrences``, and its Kneser-Ney count ``n``.
+    """Each n-gram's Kneser-Ney count ``n``.
 
     Below the highest order, that is the number of different characters that it has followed.
     """
@@ -129,61 +249,55 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return summarize(
         suffixes,
         ["language", "length", "gram"],
-        occurrences="sum(n)",
         n=f"if(length = {ORDER}, sum(n), count(DISTINCT longer))",
     )
 
 
-def _settings(grams: DataFrame, grams_per_language: int) -> DataFrame:
-    """Per language and order: the discount, and the rarest ``tier`` that still fits the model."""
-    tiers = summarize(
-        grams,
-        ["language", "length", "tier"],
-        n_grams="count(*)",
-        once="count_if(n = 1)",
-        twice="count_if(n = 2)",
+def _within(table: DataFrame, first: int, last: int) -> DataFrame:
+    return table.where(f"first_key <= {last} AND last_key >= {first}")
+
+
+def _key_ranges(table: DataFrame, first: int, last: int, max_grams: int) -> list[tuple[int, int]]:
+    """Halve a range of keys until each piece needs ``max_grams`` at most, or has one context."""
+    inner = f"if(first_key > {first}, first_key, NULL)"
+    size, low, middle, high = (
+        _within(table, first, last)
+        .selectExpr("count(*)", f"min({inner})", f"approx_percentile({inner}, .5)", f"max({inner})")
+        .first()
     )
-    sizes = defaultdict(lambda: defaultdict(int))
-    rare = defaultdict(lambda: np.ones(2))
-    for row in tiers.collect():
-        sizes[row.language][row.tier] += row.n_grams
-        rare[row.language, row.length] += row.once, row.twice
-
-    def lowest_tier(language: int) -> int:
-        tiers = sorted(sizes[language], reverse=True)
-        totals = accumulate(sizes[language][tier] for tier in tiers)
-        return min((t for t, n in zip(tiers, totals) if n <= grams_per_language), default=tiers[0])
-
-    rows = [
-        (language, length, once / (once + 2 * twice), lowest_tier(language))
-        for (language, length), (once, twice) in rare.items()
-    ]
-    schema = "language int, length int, discount double, lowest_tier bigint"
-    return local_table(grams.sparkSession, rows, schema)
+    if size <= max_grams or middle is None:
+        return [(first, last)]
+    # The percentile is rounded to a double.
+    cut = min(max(low, middle), high)
+    return _key_ranges(table, first, cut - 1, max_grams) + _key_ranges(table, cut, last, max_grams)
 
 
-def fit_character_models(
-    examples: DataFrame, n_languages: int, max_grams: int
-) -> dict[int, CharacterModel]:
-    """A model for each ``language`` number that has some ``text`` in ``examples``.
+def fit_character_models(examples: DataFrame, max_grams: int) -> CharacterModels:
+    """A model for each ``language`` number, below 2^15, that has some ``text`` in ``examples``.
 
-    Counts and discounts cover every character. The models together keep the ``max_grams`` commonest
-    n-grams, at 32 bytes each or less; the probability of the others goes to shorter contexts.
+    Every n-gram is kept. A part has ``max_grams`` of them at most, at 32 bytes each or less, unless
+    a single context and its shorter ones have more. Results do not depend on that bound.
     """
-    grams = derive(_all_orders(_count_grams(examples)), tier="floor(4 * log2(occurrences))")
-    grams = settle(grams, "grams")
-    settings = _settings(grams, math.floor(max_grams / max(1, n_languages)))
+    grams = settle(_all_orders(_count_grams(examples)), "grams")
+    discounts = summarize(
+        grams,
+        ["language", "length"],
+        discount="(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 3)",
+    )
     context = f"language, length, shiftrightunsigned(gram, {_BITS})"
-    kept = (
-        derive(grams, total=f"sum(n) OVER (PARTITION BY {context})")
-        .join(F.broadcast(settings), ["language", "length"])
-        .where("tier >= lowest_tier")
-        .selectExpr("language", "length", "gram", "(n - discount) / total AS own")
-        .toArrow()
+    key = f"language * {1 << _CONTEXT_BITS}L + " + " + ".join(
+        f"shiftleft(shiftright(gram, {_BITS * back}) & {_UNIT}, {_CONTEXT_BITS - _BITS * back})"
+        for back in range(1, ORDER)
+    )
+    # A shorter n-gram serves all the contexts that end in its own.
+    shares = (
+        derive(grams, total=f"sum(n) OVER (PARTITION BY {context})", first_key=key)
+        .join(F.broadcast(discounts), ["language", "length"])
+        .selectExpr(
+            *("language", "length", "gram", "(n - discount) / total AS own", "first_key"),
+            f"first_key + (shiftleft(1L, {_BITS} * ({ORDER} - length)) - 1) AS last_key",
+        )
     )
-    languages, lengths, values, own = (column.to_numpy() for column in kept.columns)
-    rows = {language: languages == language for language in np.unique(languages).tolist()}
-    return {
-        language: CharacterModel.of(lengths[mine], values[mine].view(np.uint64), own[mine])
-        for language, mine in rows.items()
-    }
+    table = settle(shares, "models")
+    languages = sorted(row.language for row in table.select("language").distinct().collect())
+    return CharacterModels(languages, table, _key_ranges(table, 0, 2**63 - 1, max_grams))

@@ -5,6 +5,7 @@ A text gets the language whose Kneser-Ney model needs the fewest bits per charac
 language, as happens with unknown languages and with junk.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,16 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.llm import arrays
-from locusflow.llm.kneser_ney import CharacterModel, character_grams, fit_character_models
-from locusflow.llm.tasks import (
-    Columns,
-    collect_at_most,
-    filter_by_text,
-    map_blocks,
-    share,
-    texts_of,
-)
+from locusflow.llm.kneser_ney import ROW_DIGEST, CharacterModels, fit_character_models
+from locusflow.llm.tasks import Columns, collect_at_most, filter_by_text, settle, share, texts_of
 from locusflow.runtime.frames import local_table
 
 UNDETERMINED = "und"
@@ -37,10 +30,10 @@ _UNCALIBRATED_BITS, _UNCALIBRATED_MARGIN = 8.0, 2.0
 class LanguageOptions:
     """Bounds and levels of a language identifier.
 
-    All models together store ``max_grams`` n-grams, which bounds their broadcast. A tenth of a
-    language's examples, up to about ``calibration_rows``, is held out from counting. They alone set
-    the limit for rejection, so that about the share ``rejection_rate`` of such texts, or less,
-    exceeds it.
+    At most ``max_grams`` n-grams are broadcast at once; larger models take several passes over the
+    texts. A tenth of a language's examples, up to about ``calibration_rows``, is held out from
+    counting. They alone set the limit for rejection, so that about the share ``rejection_rate`` of
+    such texts, or less, exceeds it.
     """
 
     max_grams: int = 1 << 21
@@ -54,35 +47,33 @@ class LanguageIdentifier:
     """Per language: its model, its ``typical`` bits per character, and the ``margin`` it allows."""
 
     languages: list[str]
-    models: list[CharacterModel]
+    models: CharacterModels
     typical: np.ndarray
     margin: np.ndarray
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits per character of each text (rows) in each language (columns), and its length."""
-        grams, offsets = character_grams(texts)
-        different, of_character = arrays.factorize(grams)
-        bits = np.empty((len(texts), len(self.models)))
-        for column, model in enumerate(self.models):
-            bits[:, column] = arrays.row_sums(model.bits(different).take(of_character), offsets)
-        lengths = np.maximum(np.diff(offsets), 1)
-        return bits / lengths[:, None], lengths
-
-    def identify(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each text's language, confidence, bits per character, and whether it is rejected."""
-        has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
-        judged = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False) & bool(self.languages))
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lowest, rejected = np.full(len(texts), None), np.ones(len(texts), bool)
-        if len(judged):
-            entropies, lengths = self.cross_entropies(texts.take(judged))
-            best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
-            names[judged], lowest[judged] = np.array(self.languages, object)[best], bits
-            # Characters are not independent, so evidence counts as the root of the length.
-            odds = np.exp2((bits[:, None] - entropies) * np.sqrt(lengths)[:, None])
-            scores[judged] = 1 / odds.sum(axis=1)
-            rejected[judged] = _excess(bits, self.typical[best], lengths) > self.margin[best]
-        return names, scores, lowest, rejected
+    def judge(self) -> Callable[[pa.Array, np.ndarray, np.ndarray], Columns]:
+        """Task code that takes texts, their cross-entropies and their lengths.
+
+        It gives each text's language, confidence, bits per character, and whether it is rejected.
+        """
+        languages, typical, margin = self.languages, self.typical, self.margin
+
+        def identify(texts: pa.Array, entropies: np.ndarray, lengths: np.ndarray) -> Columns:
+            has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
+            judged = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False) & bool(languages))
+            names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+            lowest, rejected = np.full(len(texts), None), np.ones(len(texts), bool)
+            if len(judged):
+                entropies, lengths = entropies[judged], lengths[judged]
+                best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
+                names[judged], lowest[judged] = np.array(languages, object)[best], bits
+                # Characters are not independent, so evidence counts as the root of the length.
+                odds = np.exp2((bits[:, None] - entropies) * np.sqrt(lengths)[:, None])
+                scores[judged] = 1 / odds.sum(axis=1)
+                rejected[judged] = _excess(bits, typical[best], lengths) > margin[best]
+            return names, scores, lowest, rejected
+
+        return identify
 
 
 def _excess(bits: np.ndarray, typical: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -103,15 +94,15 @@ def _margin(excess: np.ndarray, rejection_rate: float) -> float:
 def _calibrated(
     identifier: LanguageIdentifier, held_out: DataFrame, options: LanguageOptions
 ) -> LanguageIdentifier:
-    shared = share(held_out.sparkSession, identifier)
+    names = identifier.languages
 
-    def measure(block: pa.RecordBatch) -> Columns:
-        entropies, lengths = shared.value.cross_entropies(block["text"])
-        own = pc.index_in(block["lang"], value_set=pa.array(shared.value.languages)).to_numpy()
+    def measure(block: pa.RecordBatch, entropies: np.ndarray, lengths: np.ndarray) -> Columns:
+        own = pc.index_in(block["lang"], value_set=pa.array(names)).to_numpy()
         return own, entropies[np.arange(len(block)), own], lengths
 
-    known = held_out.where(F.col("lang").isin(identifier.languages)).select("lang", "text")
-    measured = map_blocks(known, measure, "language int, bits double, length bigint").toArrow()
+    known = held_out.where(F.col("lang").isin(names)).select("doc_id", "lang", "text")
+    schema = "language int, bits double, length bigint"
+    measured = identifier.models.map_entropies(known, measure, schema).toArrow()
     languages, bits, lengths = (column.to_numpy() for column in measured.columns)
     typical, margin = identifier.typical.copy(), identifier.margin.copy()
     for language in np.unique(languages):
@@ -148,12 +139,12 @@ def fit_language_identifier(
     is_held = F.expr("doc_id IS NOT NULL AND pmod(xxhash64(doc_id), 1e12) < held_share * 1e12")
 
     counted = labelled.where(~is_held).select("language", "text")
-    models = fit_character_models(counted, len(sizes), options.max_grams)
+    models = fit_character_models(counted, options.max_grams)
     identifier = LanguageIdentifier(
-        [sizes[number].lang for number in models],
-        list(models.values()),
-        np.full(len(models), _UNCALIBRATED_BITS),
-        np.full(len(models), _UNCALIBRATED_MARGIN),
+        [sizes[number].lang for number in models.languages],
+        models,
+        np.full(len(models.languages), _UNCALIBRATED_BITS),
+        np.full(len(models.languages), _UNCALIBRATED_MARGIN),
     )
     return _calibrated(identifier, labelled.where(is_held), options)
 
@@ -167,15 +158,26 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text
     if no language was learned. Repeated rows and null IDs are like any other; no rows give no rows.
     """
-    shared = share(docs.sparkSession, identifier)
-    return map_blocks(
+    judge = identifier.judge()
+    return identifier.models.map_entropies(
         texts_of(docs),
-        lambda block: (block["doc_id"], *shared.value.identify(block["text"])),
+        lambda block, *measured: (block["doc_id"], *judge(block["text"], *measured)),
         "doc_id bigint, lang_pred string, score double, bits double, rejected boolean",
     )
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, unchanged and with all columns, that ``identify_languages`` does not reject."""
-    shared = share(docs.sparkSession, identifier)
-    return filter_by_text(docs, lambda texts: ~shared.value.identify(texts)[-1])
+    judge, models = identifier.judge(), identifier.models
+    if len(models.ranges) == 1:
+        whole = share(docs.sparkSession, models.last_part)
+        return filter_by_text(
+            docs, lambda texts: ~judge(texts, *whole.value.cross_entropies(texts))[-1]
+        )
+    judged = models.map_entropies(
+        docs.selectExpr("doc_id", "string(text) AS text"),
+        lambda block, *measured: (block["digest"], judge(block["text"], *measured)[-1]),
+        "digest binary, rejected boolean",
+    )
+    rejected = settle(judged.where("rejected").select("digest"), "rejected")
+    return docs.join(rejected, F.expr(ROW_DIGEST) == rejected["digest"], "left_anti")

@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from locusflow.llm.kneser_ney import character_grams, fit_character_models
-from locusflow.llm.language import drop_rejected, fit_language_identifier, identify_languages
+from locusflow.llm.language import (
+    LanguageOptions,
+    drop_rejected,
+    fit_language_identifier,
+    identify_languages,
+)
 from tests.llm.corpora import corpus, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -40,11 +45,10 @@ def kneser_ney(texts):
     return probability
 
 
-def model_of(spark, texts, max_grams):
+def parts_of(spark, texts, max_grams):
     examples = corpus(spark, [(0, text) for text in texts], "language_no int, text string")
-    return fit_character_models(
-        examples.selectExpr("language_no AS language", "text"), 1, max_grams
-    )[0]
+    models = fit_character_models(examples.selectExpr("language_no AS language", "text"), max_grams)
+    return [models.part(*keys) for keys in models.ranges]
 
 
 def test_probabilities_are_those_of_interpolated_kneser_ney(spark):
@@ -53,15 +57,35 @@ def test_probabilities_are_those_of_interpolated_kneser_ney(spark):
     probe, probability = "kaström дане山 zz olexａ", kneser_ney([text.lower() for text in texts])
     expected = [-math.log2(probability(f"   {probe}"[at : at + 4])) for at in range(len(probe))]
     grams, _ = character_grams(pa.array([probe]))
-    assert model_of(spark, texts, 10_000).bits(grams) == pytest.approx(expected)
+    (whole,) = parts_of(spark, texts, 10_000)
+    assert whole.bits(0, grams) == pytest.approx(expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
-    model = model_of(spark, [sentence(random.Random(12), "bb", 2000)], 100)
-    assert 50 < len(model.grams) <= 100
+def test_a_split_model_keeps_its_bound_loses_nothing_and_still_sums_to_one(spark):
+    texts = [sentence(random.Random(12), "bb", 2000)]
+    parts, (whole,) = parts_of(spark, texts, 100), parts_of(spark, texts, 10_000)
+    assert 50 < max(len(part.models[0].grams) for part in parts) <= 100
     for gram in character_grams(pa.array(["kaström z"]))[0]:
         followers = gram >> 16 << 16 | np.arange(1 << 16, dtype=np.uint64)
-        assert np.exp2(-model.bits(followers)).sum() == pytest.approx(1)
+        bits = sum(part.bits(0, followers) for part in parts)
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+        assert np.allclose(bits, whole.bits(0, followers), rtol=1e-12)
+
+
+def test_results_do_not_depend_on_the_size_of_a_broadcast(spark):
+    draw = random.Random(16)
+    rows = [(i, sentence(draw, lang, 40) + "한", lang) for i, lang in enumerate([*SYLLABLES] * 80)]
+    rows += [rows[0], (0, "αβγ δεζ " * 30, None), (None, rows[1][1], None), (None, None, None)]
+    docs = corpus(spark, rows, SCHEMA).selectExpr("*", "'extra' AS digest")
+    whole = fit_language_identifier(docs)
+    split = fit_language_identifier(docs, LanguageOptions(max_grams=500))
+    expected, found = (
+        identify_languages(docs, identifier).orderBy("doc_id", "bits").collect()
+        for identifier in (whole, split)
+    )
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row)) for row in expected]
+    assert tuples(drop_rejected(docs, split)) == tuples(drop_rejected(docs, whole))
+    assert len(split.models.ranges) > 2
 
 
 @pytest.fixture(scope="module")
