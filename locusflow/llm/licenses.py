@@ -3,13 +3,16 @@
 1. Every word k-gram of a document is hashed and joined to the templates' k-grams. A hit votes for
    the *diagonal* on which it lies: its place in the document less its place in the template.
 2. A verbatim copy puts all of a template's votes on one diagonal. Inserted or missing words move
-   later votes to a neighbouring one, so each locally strongest diagonal takes in its neighbours.
-3. The passage that those votes span is verified by its word edit distance to the template.
+   later votes to a neighbouring one, so a diagonal also counts the votes of as many neighbours as
+   the template allows edits.
+3. Where there are enough votes, each run of them is extended to both sides, to the passage with the
+   least word edit distance to the template.
 
-A vote carries the few words that follow it, from which the passage is put together again. Thus the
-corpus is read once, and only votes are shuffled.
+The first vote of a run carries all the words that such a passage could span. Thus the corpus is
+read once, and only votes are shuffled.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -27,23 +30,31 @@ from locusflow.runtime.frames import derive, derive_once, summarize
 MAX_TEMPLATE_WORDS = 50_000
 
 _DOCUMENT = ["doc_id", "fingerprint"]
-_GAP_WORDS = 8
 
 
 def _words_of(template: Template) -> list[str]:
     return re.findall(ALPHANUMERIC_WORD, template.text.encode().lower().decode())
 
 
+def _max_edits(template: Template) -> int:
+    return math.floor((1 - template.min_similarity) * len(_words_of(template)) + 1e-9)
+
+
+def _width(template: Template, k: int) -> int:
+    """``k``, or less if the allowed edits could otherwise destroy all of the template's k-grams."""
+    return max(1, min(k, len(_words_of(template)) // (_max_edits(template) + 1)))
+
+
 def _template_table(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     lengths = [len(_words_of(template)) for template in templates]
     if not lengths or min(lengths) == 0 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"each template needs words, and all may have {MAX_TEMPLATE_WORDS}")
     rows = ", ".join(
-        f"({number}, {quote(template.label)}, {template.min_similarity}D, "
-        f"split({quote(' '.join(_words_of(template)))}, ' '), {min(k, length)})"
-        for number, (template, length) in enumerate(zip(templates, lengths))
+        f"({number}, {quote(template.label)}, {_max_edits(template)}, "
+        f"split({quote(' '.join(_words_of(template)))}, ' '), {_width(template, k)})"
+        for number, template in enumerate(templates)
     )
-    return spark.sql(f"VALUES {rows} AS t(template, label, min_similarity, wording, width)")
+    return spark.sql(f"VALUES {rows} AS t(template, label, max_edits, wording, width)")
 
 
 def _gram(words: str, start: str, width: int) -> str:
@@ -55,7 +66,14 @@ def _votes(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFram
     by_width = " ".join(f"WHEN {width} THEN {_gram('wording', 'place', width)}" for width in widths)
     template_grams = templates.selectExpr(
         "*", "explode(sequence(0, size(wording) - width)) AS place"
-    ).selectExpr(f"CASE width {by_width} END AS gram", "template", "place")
+    ).selectExpr(
+        f"CASE width {by_width} END AS gram",
+        "template",
+        "place",
+        "get(wording, place - 1) AS previous",
+        "place + max_edits AS n_behind",
+        "size(wording) - place + max_edits AS n_ahead",
+    )
 
     lower = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     tokenised = derive_once(
@@ -67,6 +85,10 @@ def _votes(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFram
     positions = tokenised.selectExpr(*_DOCUMENT, "words", "explode(sequence(0, size(words))) AS at")
     hashes = ", ".join(f"{width}, {_gram('words', 'at', width)}" for width in widths)
     grams = positions.selectExpr("*", f"stack({len(widths)}, {hashes}) AS (width, gram)")
+    anchor = (
+        "struct(place, slice(words, at + 1 - least(at, n_behind), least(at, n_behind)) AS behind, "
+        "slice(words, at + 1, n_ahead) AS ahead)"
+    )
     return (
         grams.join(F.broadcast(template_grams), "gram", "left")
         .where(f"template IS NOT NULL OR (at = size(words) AND width = {widths[0]})")
@@ -75,32 +97,33 @@ def _votes(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFram
             "bigint(size(words)) AS n_words",
             "template",
             "at - place AS diagonal",
-            f"struct(at, place, slice(words, at + 1, width + {_GAP_WORDS}) AS ahead) AS vote",
+            "place",
+            f"if(template IS NULL OR get(words, at - 1) = previous, NULL, {anchor}) AS anchor",
         )
     )
 
 
-def _candidates(votes: DataFrame, templates: DataFrame, drift: int) -> DataFrame:
-    """Complete diagonals, and the strongest incomplete ones merged with their neighbours."""
-    diagonals = summarize(votes, [*_DOCUMENT, "template", "diagonal"], votes="collect_set(vote)")
-    diagonals = derive(
-        diagonals.join(F.broadcast(templates), "template"),
-        complete="size(votes) > size(wording) - width",
-        max_edits="int(floor((1 - min_similarity) * size(wording) + 1e-9))",
-        strength="struct(size(votes) AS n_votes, -diagonal AS earliness)",
-    ).where("complete OR max_edits > 0")
+def _candidates(votes: DataFrame, templates: DataFrame) -> DataFrame:
+    """The first vote of each run on the diagonals that, with their neighbours, have enough."""
+    diagonals = summarize(
+        votes,
+        [*_DOCUMENT, "template", "diagonal"],
+        n_votes="size(collect_set(place))",
+        anchors="collect_set(anchor)",
+    )
+    # A frame's bounds are constants, so diagonals are measured in units of the allowed drift.
     nearby = (
-        f"OVER (PARTITION BY {', '.join(_DOCUMENT)}, template ORDER BY diagonal "
-        f"RANGE BETWEEN {drift} PRECEDING AND {drift} FOLLOWING)"
+        f"OVER (PARTITION BY {', '.join(_DOCUMENT)}, template "
+        "ORDER BY diagonal / (max_edits + 0.5D) RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
     )
-    merged = derive(
-        diagonals,
-        is_peak=f"strength = max(strength) {nearby}",
-        votes=f"sort_array(if(complete, votes, flatten(collect_list(votes) {nearby})))",
+    counted = derive(
+        diagonals.join(F.broadcast(templates), "template"),
+        n_nearby=f"sum(n_votes) {nearby}",
+        drift="if(n_votes > size(wording) - width, 0, max_edits)",
     )
     # An edit destroys the votes of at most `width` k-grams.
-    enough_votes = "size(votes) > size(wording) - width * (max_edits + 1)"
-    return merged.where(f"(complete OR is_peak) AND {enough_votes}")
+    enough_votes = "n_nearby > size(wording) - width * (max_edits + 1)"
+    return counted.where(enough_votes).selectExpr("* EXCEPT (anchors)", "inline(anchors)")
 
 
 def _spelt(words: str) -> str:
@@ -109,38 +132,64 @@ def _spelt(words: str) -> str:
     return f"decode(unhex(array_join(transform({words}, word -> {code}), '')), 'UTF-16BE')"
 
 
+def _best_extension(words: str, wanted: str, side: str) -> str:
+    """The fewest ``edits`` from one ``side`` of ``words`` to ``wanted``, and its ``n_words``."""
+    lengths = f"sequence(greatest(0, length({wanted}) - drift), length({wanted}) + drift)"
+    edits = f"levenshtein({side}({words}, n), {wanted}) AS edits"
+    n_words = f"least(n, length({words})) AS n_words"
+    return f"array_min(transform({lengths}, n -> struct({edits}, {n_words})))"
+
+
 def _verified(candidates: DataFrame) -> DataFrame:
-    # A vote supplies the words up to the next vote; the last one those that the template has left.
-    reach = "coalesce(get(votes, i + 1).at - v.at, least(size(wording) - v.place, size(v.ahead)))"
-    piece = f"transform(array_repeat(0, {reach}), (_, j) -> get(v.ahead, j))"
-    passages = derive_once(candidates, passage=f"flatten(transform(votes, (v, i) -> {piece}))")
-    compared = derive_once(passages, edits=f"levenshtein({_spelt('passage')}, {_spelt('wording')})")
+    spelt = derive_once(
+        candidates, behind=_spelt("behind"), ahead=_spelt("ahead"), spelling=_spelt("wording")
+    )
+    extended = derive_once(
+        spelt,
+        head=_best_extension("behind", "left(spelling, place)", "right"),
+        tail=_best_extension("ahead", "substr(spelling, place + 1)", "left"),
+    )
+    compared = derive(extended, edits="head.edits + tail.edits", at="bigint(diagonal + place)")
     return compared.where("edits <= max_edits").selectExpr(
         *_DOCUMENT,
-        "struct(bigint(votes[0].at) AS start, bigint(votes[0].at + size(passage)) AS end, "
+        "struct(at - head.n_words AS start, at + tail.n_words AS end, "
         "template, label, 1 - edits / size(wording) AS similarity) AS found",
     )
 
 
+def _best_readings(found: DataFrame) -> DataFrame:
+    """Per document, its ``matches`` without those that are a worse reading of the same notice."""
+    is_better = (
+        "o.template = m.template "
+        "AND 2 * (least(o.end, m.end) - greatest(o.start, m.start)) > m.end - m.start "
+        "AND array(-o.similarity, o.end - o.start, o.start) "
+        "< array(-m.similarity, m.end - m.start, m.start)"
+    )
+    return derive(
+        summarize(found, _DOCUMENT, matches="sort_array(collect_set(found))"),
+        matches=f"filter(matches, m -> m.similarity = 1 OR NOT exists(matches, o -> {is_better}))",
+    )
+
+
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES, k: int = 3, drift: int = 8
+    docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES, k: int = 3
 ) -> DataFrame:
     """Every passage that matches a template.
 
     Returns a row per input row: ``doc_id``, ``n_words`` and ``matches``, a sorted list of ``start``
     and ``end`` (words from 0, end exclusive), ``template`` (its index), ``label`` and
     ``similarity``. Words are runs of anything but ASCII non-alphanumerics, with A-Z in lower case.
-    Every verbatim place is found, even where places overlap. An edited passage is followed across
-    ``drift`` diagonals to either side; its words before the first vote count as missing.
+    Every verbatim place is found, even where places overlap. An edited notice is found wherever its
+    edits lie. Of passages that mostly overlap, the most similar, then the shortest, stands for it.
 
     A null text has no words. Each row is judged by its own whole text, so repeated rows and null
     IDs are like any other. Other columns are ignored, and an empty table gives no rows.
     """
     table = _template_table(docs.sparkSession, templates, k)
-    widths = sorted({min(k, len(_words_of(template))) for template in templates})
+    widths = sorted({_width(template, k) for template in templates})
     votes = settle(_votes(docs, table, widths), "votes")
-    found = _verified(_candidates(votes.where("template IS NOT NULL"), table, drift))
-    matches = summarize(found, _DOCUMENT, matches="sort_array(collect_list(found))")
+    found = _verified(_candidates(votes.where("template IS NOT NULL"), table))
+    matches = _best_readings(found)
     same_row = F.expr("l.doc_id <=> r.doc_id AND l.fingerprint = r.fingerprint")
     rows = votes.where("template IS NULL").alias("l").join(matches.alias("r"), same_row, "left")
     return rows.selectExpr("l.doc_id", "n_words", "coalesce(matches, array()) AS matches")

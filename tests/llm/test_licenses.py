@@ -6,7 +6,16 @@ import pytest
 
 from locusflow.llm.license_templates import BASE_TEMPLATES, DEFAULT_TEMPLATES, Template
 from locusflow.llm.licenses import scan_licenses
-from tests.llm.corpora import ALPHANUMERIC, ODD_TEXTS, corpus, in_any_order, lower, numbered, prose
+from tests.llm.corpora import (
+    ALPHANUMERIC,
+    ODD_TEXTS,
+    corpus,
+    edited,
+    in_any_order,
+    lower,
+    numbered,
+    prose,
+)
 
 NOTICE = next(t for t in DEFAULT_TEMPLATES if t.label == "mit" and t.min_similarity < 1)
 
@@ -70,6 +79,46 @@ def test_an_edited_notice_is_followed_across_diagonals_and_verified(spark):
     ]
 
 
+def test_edits_before_the_first_vote_and_long_insertions_are_verified(spark):
+    words = ALPHANUMERIC.findall(lower(NOTICE.text))
+    # The edits to these notices are made up for the test.
+    rows = [
+        (0, "This is libre and unencumbered software released into the public domain"),
+        (1, " ".join([*words[:24], *["extra"] * 9, *words[24:]])),
+    ]
+    assert [matches for *_, matches in scanned(spark, rows, [DEFAULT_TEMPLATES[-1], NOTICE])] == [
+        [(0, 11, 0, "unlicense", pytest.approx(10 / 11))],
+        [(0, 58, 1, "mit", pytest.approx(40 / 49))],
+    ]
+
+
+def fewest_edits(wording, words):
+    """The least edit distance between a wording and any passage of the words."""
+    row = [0] * (len(words) + 1)
+    for wanted in wording:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[at] + 1))
+    return min(row)
+
+
+def test_a_notice_is_found_exactly_if_some_passage_is_similar_enough(spark):
+    draw = random.Random(10)
+    templates = [t for t in DEFAULT_TEMPLATES if t.min_similarity < 1]
+    templates.append(Template("short", "do what you want with it", 0.6))
+    wordings = [ALPHANUMERIC.findall(lower(template.text)) for template in templates]
+    # Notices with random edits, made up for the test.
+    texts = [
+        prose(draw, i % 3) + edited(draw, words, draw.randint(1, len(words) // 2)) + prose(draw, 2)
+        for i, words in enumerate(wordings * 60)
+    ]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    for doc_id, _, matches in scanned(spark, rows, templates):
+        best = [1 - fewest_edits(wording, texts[doc_id]) / len(wording) for wording in wordings]
+        expected = [(i, s) for i, s in enumerate(best) if s >= templates[i].min_similarity - 1e-9]
+        assert sorted((match[2], match[4]) for match in matches) == expected
+
+
 def test_each_default_template_finds_itself(spark):
     rows = [(number, f"/* {t.text.upper()} */") for number, t in enumerate(DEFAULT_TEMPLATES)]
     assert scanned(spark, rows) == in_any_order(brute_force(rows, DEFAULT_TEMPLATES))
