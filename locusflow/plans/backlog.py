@@ -1,11 +1,14 @@
 """Annotating a backlog of call files over several runs."""
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.operators.headers import check_builds
 from locusflow.operators.keyed import with_keys_of
 from locusflow.operators.lookups import zero_for_misses
-from locusflow.operators.variant_table import SMALL_VARIANT_SCHEMA
+from locusflow.operators.variant_table import SMALL_VARIANT_SCHEMA, annotated_variants
 from locusflow.options import AnnotationOptions
 from locusflow.plans.assembly import Assembly
 from locusflow.plans.small_variants import SmallVariants
@@ -16,15 +19,17 @@ from locusflow.sinks.tables import UnitTable
 from locusflow.sources.inputs import Inputs
 
 _LEDGER_SCHEMA = "file_id bigint, set_id bigint, status string, run_no int"
+# Every group costs a pass over the records, so a longer backlog gets larger groups, not more.
+_MIN_FILES_PER_COMMIT, _MAX_COMMITS = 1000, 4
 
 
 class AnnotationBacklog:
     """Annotated variants that accumulate at ``path`` over runs, each of which may be cut short.
 
     A durable ledger says which files are ``done`` or ``refused``, and in which run. A run takes the
-    files that have no entry, oldest first, in groups of ``files_per_commit``. Each group is written
-    to a folder of its own and then entered, so a stop costs one group at most. A folder that was
-    never entered is not part of the output.
+    files that have no entry, and annotates their different alleles once. It then goes through the
+    files in groups, oldest first. Each group is written to a folder of its own and then entered, so
+    a stop loses one group's output at most. A folder that was never entered is not part of it.
     """
 
     def __init__(
@@ -40,15 +45,17 @@ class AnnotationBacklog:
         self._store = store
         self._options = options
 
-    def run(self, inputs: Inputs, files_per_commit: int = 1000, run_no: int | None = None) -> None:
+    def run(
+        self, inputs: Inputs, files_per_commit: int | None = None, run_no: int | None = None
+    ) -> None:
         """Annotate and settle the small-variant files of ``inputs`` that are still open.
 
-        Unless it is given a number, the run follows the last one that settled a file.
+        By default, a group is a quarter of those files, but at least 1,000. Unless it is given a
+        number, the run follows the last one that settled a file.
         """
         if run_no is None:
             (run_no,) = self._table.ledger().selectExpr("coalesce(max(run_no), 0) + 1").first()
-        while staged := self.stage_next(inputs, files_per_commit):
-            folder, files = staged
+        for folder, files in self._staged_groups(inputs, self._open(inputs), files_per_commit):
             status = "if(ok, 'done', 'refused')"
             self._table.commit(folder, derive(files, status=status, run_no=str(run_no)))
 
@@ -57,16 +64,32 @@ class AnnotationBacklog:
 
         Returns the folder with their rows, and the files as ``check_builds`` judges them.
         """
+        oldest = _oldest(self._open(inputs), n_files)
+        return next(self._staged_groups(inputs, oldest, n_files), None)
+
+    def _open(self, inputs: Inputs) -> DataFrame:
         files = check_builds(inputs["input_files"], "small_variants").drop("header_lines")
-        still_open = files.join(self._table.ledger(), "file_id", "left_anti")
-        group = materialize(still_open.orderBy("received_at", "file_id").limit(n_files), "group")
-        if group.isEmpty():
-            return None
-        records = with_keys_of(inputs["small_variant_records"], group, "file_id")
+        return materialize(self._unsettled(files), "open")
+
+    def _unsettled(self, files: DataFrame) -> DataFrame:
+        return files.join(self._table.ledger(), "file_id", "left_anti")
+
+    def _staged_groups(
+        self, inputs: Inputs, files: DataFrame, group_size: int | None
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """Stage ``files`` group by group. Each must be committed before the next is asked for."""
+        if not (n_files := files.count()):
+            return
+        group_size = group_size or max(_MIN_FILES_PER_COMMIT, math.ceil(n_files / _MAX_COMMITS))
+        records = with_keys_of(inputs["small_variant_records"], files, "file_id")
         variants = SmallVariants(
-            inputs.replacing(small_variant_records=records), self._options, self._assembly, group
+            inputs.replacing(small_variant_records=records), self._options, self._assembly, files
         )
-        return self._table.stage(zero_for_misses(variants.annotated(self._store))), group
+        annotations = variants.annotations(self._store)
+        for _ in range(math.ceil(n_files / group_size)):
+            group = _oldest(self._unsettled(files), group_size)
+            rows = annotated_variants(variants.calls_of(group), annotations)
+            yield self._table.stage(zero_for_misses(rows)), group
 
     def read(self) -> DataFrame:
         """The annotated variants of all finished files."""
@@ -77,3 +100,7 @@ class AnnotationBacklog:
         counts = {"n_rows": "count(*)", "n_alleles": "count(DISTINCT line_no, allele_no)"}
         written = summarize(self.read(), ["file_id"], **counts)
         return self._table.ledger().join(written, "file_id", "left").fillna(0, list(counts))
+
+
+def _oldest(files: DataFrame, n_files: int) -> DataFrame:
+    return materialize(files.orderBy("received_at", "file_id").limit(n_files), "group")
