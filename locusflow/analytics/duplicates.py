@@ -6,19 +6,21 @@ weeds out the chance proposals, and the few that remain are compared exactly.
 """
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from locusflow.analytics.common import SAMPLE, carried
-from locusflow.functions.text import let
 from locusflow.operators.keyed import ALLELE
 from locusflow.runtime.frames import derive, summarize, union_all
 from locusflow.runtime.parallel import lookup_side, spread
 from locusflow.runtime.scratch import materialize
 
 _SKETCH_SLOTS = 4096
-# A MinHash tries this many slots before it ranks all that are filled.
-_SLOT_TRIES = 24
+# So many slots are ranked at once, and so many profiles' buckets are handed back at once.
+_SLOTS_PER_STEP, _PROFILES_PER_BATCH = 16, 256
 _PROFILES_PER_TILE = 256
 # The sketch estimates a similarity with a standard error below 0.01.
 _SKETCH_MARGIN = 0.1
@@ -89,27 +91,50 @@ def _band_collisions(sketches: DataFrame, n_samples: int, min_jaccard: float) ->
 
     Unrelated people share up to half their alleles. The bands are made long enough that a profile
     meets about one stranger per band, and numerous enough to keep to ``_MISS_RATE``. Each MinHash
-    takes the hash in the first filled slot of its own random order. In a full sketch, as of an
-    exome or genome, that is a single lookup.
+    takes the hash in the first filled slot of its own random order.
     """
     band_length = max(8, math.ceil(math.log2(n_samples + 1)))
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min_jaccard**band_length)))
-    gap = f"int({_slot('hash')} - coalesce({_slot('get(sketch, i - 1)')}, -1) - 1)"
-    tries = ", ".join(f"get(slots, int({_slot(f'hash(draw, {i})')}))" for i in range(_SLOT_TRIES))
-    ranked = f"shiftleft(xxhash64(draw, {_slot('hash')}), 33) | shiftrightunsigned(hash, 31)"
-    min_hash = f"""coalesce(shiftrightunsigned(coalesce({tries}), 31),
-        array_min(transform(sketch, hash -> {ranked})) & {2**33 - 1})"""
-    draws = f"sequence(band * {band_length} + 1, (band + 1) * {band_length})"
-    bucket = f"xxhash64(band, transform({draws}, draw -> {min_hash}))"
-    after_gap = f"array_append(array_repeat(bigint(NULL), {gap}), hash)"
-    bands = let(
-        f"transform(sequence(1, {n_bands}), band -> {bucket})",
-        slots=f"flatten(transform(sketch, (hash, i) -> {after_gap}))",
+    buckets = spread(sketches, "profile").select("profile", "sketch").mapInArrow(
+        _banding(n_bands, band_length), "profile bigint, bucket bigint"
     )
-    buckets = spread(sketches, "profile").selectExpr("profile", f"explode({bands}) AS bucket")
     return _pairs_in_buckets(materialize(buckets, "buckets"))
 
 
+def _banding(n_bands: int, band_length: int) -> Callable:
+    """A task that gives each profile a bucket per band. It needs nothing else of this package."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance, n_draws = np.random.default_rng(0), n_bands * band_length
+        # A draw orders the slots by their codes times an odd factor. Its inverse turns the least
+        # product back into a code, whose low bits are the slot.
+        codes = chance.integers(2**32 // _SKETCH_SLOTS, size=_SKETCH_SLOTS, dtype=np.uint32)
+        codes = codes * np.uint32(_SKETCH_SLOTS) + np.arange(_SKETCH_SLOTS, dtype=np.uint32)
+        factors = chance.integers(2**32, size=n_draws, dtype=np.uint32) | np.uint32(1)
+        inverses = np.array([pow(factor, -1, 2**32) for factor in factors.tolist()], np.uint32)
+        weights = chance.integers(2**63, size=n_draws, dtype=np.int64) | 1
+        by_slot = np.zeros(_SKETCH_SLOTS, np.int64)
+
+        def buckets(sketch: np.ndarray) -> np.ndarray:
+            slots = sketch & (_SKETCH_SLOTS - 1)
+            by_slot[slots] = sketch
+            least = np.full(n_draws, 2**32 - 1, np.uint32)
+            for start in range(0, len(slots), _SLOTS_PER_STEP):
+                products = codes[slots[start : start + _SLOTS_PER_STEP], None] * factors
+                np.minimum(least, products.min(axis=0), out=least)
+            min_hashes = by_slot[(least * inverses) & (_SKETCH_SLOTS - 1)]
+            return (min_hashes * weights).reshape(n_bands, band_length).sum(axis=1)
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PROFILES_PER_BATCH):
+                profiles, sketches = batch.slice(start, _PROFILES_PER_BATCH).columns
+                found = np.concatenate([buckets(sketch.values.to_numpy()) for sketch in sketches])
+                owners = np.repeat(profiles.to_numpy(), n_bands)
+                yield pa.record_batch([owners, found], names=["profile", "bucket"])
+
+    return task
+
+
 def _pairs_in_buckets(buckets: DataFrame) -> DataFrame:
     """The different pairs that share a bucket. A crowded one is cut into tiles for many tasks."""
     sizes = summarize(buckets, ["bucket"], n="count(*)").where("n > 1")
