@@ -90,6 +90,19 @@ def test_dense_calls_without_conflicts_settle_in_one_pass(spark, n_callers):
     assert all(int(row.survivor_uuid) == int(row.sv_uuid) % len(spans) for row in found)
 
 
+@pytest.mark.parametrize(("min_overlap", "radius"), [(0.75, 50), (0.3, 0), (1.0, 400)])
+def test_small_islands_are_settled_without_the_grid(spark, min_overlap, radius):
+    calls = calls_of(
+        (sv_type, start + 10 * BLOCK * locus, second + 10 * BLOCK * locus, file)
+        for locus in range(10)
+        for sv_type, start, second, file in jittered(locus, 100, types=("DEL", "DEL", "BND", "INS"))
+    )
+    with patch.object(merge, "_sweep", wraps=merge._sweep) as sweep:
+        found = merged(spark, calls, min_overlap=min_overlap, breakend_radius=radius)
+    assert sweep.call_count == 0
+    assert_frame_equals(found, merge_sequentially(calls, min_overlap, radius))
+
+
 def test_breakends_can_be_left_unmerged(spark):
     calls = calls_of(
         [("BND", 10, 500, 0), ("BND", 10, 500, 1), ("DEL", 10, 500, 0), ("DEL", 10, 500, 1)]
