@@ -18,10 +18,11 @@ _SET = "set_id bigint"
 _ORIGIN = f"file_id bigint, line_no bigint, allele_no int, is_mate boolean, {_SET}"
 _SPAN = "start bigint, end bigint, sv_type string"
 _CALLS_SCHEMA = (
-    f"{_ORIGIN}, file_rank int, sv_uuid string, chrom string, {_SPAN}, "
+    f"{_ORIGIN}, file_rank int, chrom string, {_SPAN}, "
     "chromosome2 string, pos2 bigint, pe_orientation string"
 )
 _MERGED_SCHEMA = f"{_ORIGIN}, chromosome string, {_SPAN}, n_absorbed bigint"
+_SURVIVOR = "struct(file_id, line_no, allele_no, is_mate, chrom, start, `end`, sv_type)"
 
 
 class SvMerge(StreamJob):
@@ -40,7 +41,7 @@ class SvMerge(StreamJob):
         self._merged = UnitTable(inputs.spark, f"{path}/merged", "set_id", _MERGED_SCHEMA, _SET)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._calls.upsert(self._identified(batch), batch_id)
+        self._calls.upsert(self._described(batch), batch_id)
         touched = self._files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
         sets = materialize(touched.select("set_id").distinct(), "sets")
         self._merged.replace(self._survivors(history_of(self._calls, sets, "set_id")), sets)
@@ -49,15 +50,19 @@ class SvMerge(StreamJob):
     def read(self) -> DataFrame:
         return self._merged.read()
 
-    def _identified(self, records: DataFrame) -> DataFrame:
+    def _described(self, records: DataFrame) -> DataFrame:
         judged = describe.judge_records(records, self._files, self._options)
         svs = describe.accepted_svs(describe.describe_alleles(judged))
-        return describe.assign_ids(describe.add_mates(svs, self._options), self._options)
+        return describe.add_mates(svs, self._options)
 
     def _survivors(self, calls: DataFrame) -> DataFrame:
-        counts = summarize(
-            merge_calls(calls, self._files, self._options),
-            ["set_id", "survivor_uuid AS sv_uuid"],
+        # IDs follow from the calls' origin. Stored, they would outweigh all other columns.
+        identified = describe.assign_ids(calls, self._options)
+        events = summarize(
+            merge_calls(identified, self._files, self._options),
+            ["survivor_uuid", "set_id"],
+            survivors=f"collect_list(if(kept, {_SURVIVOR}, NULL))",
             n_absorbed="count(*) - 1",
         )
-        return derive(calls.join(counts, ["set_id", "sv_uuid"]), chromosome="chrom")
+        survivors = events.selectExpr("set_id", "inline(survivors)", "n_absorbed")
+        return derive(survivors, chromosome="chrom")
